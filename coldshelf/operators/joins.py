@@ -1,0 +1,45 @@
+"""Size checks that guard every broadcast and every local copy of a table."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+BROADCAST_ROWS = 500_000
+"""The most rows of per-slice or per-table facts, a few hundred bytes each, that go to every executor."""
+
+SETTINGS_ROWS = 10_000
+"""The most policies or schedules. These are written by people and do not grow with the data."""
+
+
+def broadcast_if_small(facts: DataFrame, rows: int | None = None) -> DataFrame:
+    """Mark facts for broadcast if they have few ``rows``, which are counted unless an upper bound is given.
+
+    Beyond the limit the join shuffles, and adaptive execution splits its oversized partitions.
+    """
+    rows = facts.count() if rows is None else rows
+    return F.broadcast(facts) if rows <= BROADCAST_ROWS else facts
+
+
+def join_stream(stream: DataFrame, facts: DataFrame, keys: Sequence[str], salts: int = 64) -> DataFrame:
+    """Inner-join a stream to fixed facts. Streams lack adaptive execution, so large facts are salted."""
+    if facts.count() <= BROADCAST_ROWS:
+        return stream.join(F.broadcast(facts), list(keys))
+    salted = stream.withColumn("_salt", F.expr(f"pmod(spark_partition_id(), {salts})"))
+    copies = facts.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
+    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+
+
+def collect_settings(settings: DataFrame) -> list[Row]:
+    """All rows of a settings table. Fails rather than fetch one that is too large to be settings."""
+    rows = settings.coalesce(1).take(SETTINGS_ROWS + 1)
+    if len(rows) > SETTINGS_ROWS:
+        raise ValueError(f"a settings table may have at most {SETTINGS_ROWS} rows")
+    return rows
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
