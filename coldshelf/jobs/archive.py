@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -61,17 +62,15 @@ def _per_slice(census: DataFrame) -> DataFrame:
     return census.groupBy(*SLICE, "data_id", "kind").agg(*totals)
 
 
-class Archiver:
-    """The steps of an archive run on a ``HotDatabase``.
+class Archiver(ABC):
+    """The steps of an archive run. Subclasses supply the three that touch the hot side.
 
-    However many tables and days are due, each hot table is scanned once to count, once to export and once,
-    in the affected files only, to purge. Another kind of database overrides the three public steps that
-    touch it: ``hot_rows``, ``delete`` and ``drop_emptied``.
+    However many tables and days are due, the hot rows are scanned once to count, once to export and once
+    to purge.
     """
 
-    def __init__(self, run: Run, database: HotDatabase, policies: Policies, as_of: datetime, work: DataFrame):
+    def __init__(self, run: Run, policies: Policies, as_of: datetime, work: DataFrame):
         self.run = run
-        self.database = database
         self.policies = policies
         self.as_of = as_of
         self.work = work
@@ -96,68 +95,31 @@ class Archiver:
         )
         return ArchiveReport(self.work, slices, dropped)
 
+    @abstractmethod
     def hot_rows(self) -> HotRows:
-        """The hot tables, with the file that each row lies in."""
-        self.run.remember("versions", self._versions)
-        return {kind: table.read_with_files() for kind, table in self.database.tables.items()}
+        """At least the aged rows of the work list's tables, each with the ``DATA_FILE`` that it lies in."""
 
+    @abstractmethod
     def delete(self, saved: DataFrame) -> DataFrame:
-        """Delete those saved slices whose due rows still have the saved count and fingerprint, and return them.
-
-        Data files never change, so the first census holds unless a table has had a new version since.
-        """
-        unchanged = self.run.remember(
-            "unchanged", lambda: self._versions() == self.run.remember("versions", self._versions)
-        )
-        census = self._census("census" if unchanged else "recount")
-        same = [*SLICE, "data_id", "kind", "due_rows", "fingerprint"]
-        cleared = self.run.step("cleared", lambda: saved.join(_per_slice(census), same, "left_semi"))
-        shares = (
-            census.join(cleared, SLICE, "left_semi")
-            .groupBy("kind", DATA_FILE)
-            .agg(*named(slices="count(*)", rows="sum(due_rows)", policy_ids="collect_set(data_id)"))
-            .collect()
-        )
-
-        def rewrite(table: DueRows) -> None:
-            files = [share for share in shares if share.kind == table.kind.name]
-            own = cleared.where(f"kind = {literal(table.kind.name)}")
-            slices = broadcast_if_small(own, sum(file.slices for file in files))
-            rules = table.limited_to({policy_id for file in files for policy_id in file.policy_ids})
-            self.database.tables[table.kind].rewrite(
-                [file[DATA_FILE] for file in files],
-                lambda rows: replace(rules, rows=rows).without(slices),
-                self.run.tag("purged"),
-                expect_removed=sum(file.rows for file in files),
-            )
-
-        side_by_side(self.database.spark, [partial(rewrite, table) for table in self._tables])
-        return cleared
+        """Delete those saved slices whose due rows are still the rows saved, and return them."""
 
+    @abstractmethod
     def drop_emptied(self, candidates: DataFrame) -> DataFrame:
         """Drop those of the tables that have no row left, and return them."""
-        remaining = rows_per_table(self.database.rows())
-        emptied = self.run.step("dropped", lambda: candidates.join(remaining, TABLE, "left_anti"))
-        if not emptied.isEmpty():
-            self.database.drop_tables(emptied, self.run.tag("dropped"))
-        return emptied
-
-    def _versions(self) -> list[int]:
-        return [table.current().number for table in self.database.tables.values()]
 
     @cached_property
-    def _tables(self) -> list[DueRows]:
+    def tables(self) -> list[DueRows]:
         return apply_policies(self.hot_rows(), self.policies, self.as_of.date())
 
-    def _census(self, step: str) -> DataFrame:
+    def census(self, step: str) -> DataFrame:
         """The count and fingerprint of the due rows per slice and data file."""
         return skipping_failed_conditions(
-            self._tables, lambda tables: self.run.step(step, lambda: tally_due(tables, self.work, DATA_FILE))
+            self.tables, lambda tables: self.run.step(step, lambda: tally_due(tables, self.work, DATA_FILE))
         )
 
     def _plan(self) -> DataFrame:
-        root, due = self.run.root, _per_slice(self._census("census"))
-        return plan_archive(due, self._tables, root.catalog.read(), root.store(), self.policies, self.as_of.date())
+        root, due = self.run.root, _per_slice(self.census("census"))
+        return plan_archive(due, self.tables, root.catalog.read(), root.store(), self.policies, self.as_of.date())
 
     def _save(self, slices: DataFrame) -> DataFrame:
         """Write, verify and catalog the slices, and return them with ``read_rows`` and ``problem``."""
@@ -167,7 +129,7 @@ class Archiver:
             return slices.selectExpr("*", "0L AS read_rows", "CAST(NULL AS string) AS problem")
         loads = {
             table.kind: Load(table.limited_to(share.policy_ids).within, share.slices, share.rows)
-            for table in self._tables
+            for table in self.tables
             for share in shares
             if share.kind == table.kind.name
         }
@@ -200,6 +162,58 @@ class Archiver:
         return purged, dropped
 
 
+class ParquetArchiver(Archiver):
+    """An archive run on a ``HotDatabase``. A purge rewrites only the files that hold purged rows."""
+
+    def __init__(self, database: HotDatabase, run: Run, policies: Policies, as_of: datetime, work: DataFrame):
+        super().__init__(run, policies, as_of, work)
+        self.database = database
+
+    def hot_rows(self) -> HotRows:
+        self.run.remember("versions", self._versions)
+        return {kind: table.read_with_files() for kind, table in self.database.tables.items()}
+
+    def delete(self, saved: DataFrame) -> DataFrame:
+        """Data files never change, so the first census holds unless a table has had a new version since."""
+        unchanged = self.run.remember(
+            "unchanged", lambda: self._versions() == self.run.remember("versions", self._versions)
+        )
+        census = self.census("census" if unchanged else "recount")
+        same = [*SLICE, "data_id", "kind", "due_rows", "fingerprint"]
+        cleared = self.run.step("cleared", lambda: saved.join(_per_slice(census), same, "left_semi"))
+        shares = (
+            census.join(cleared, SLICE, "left_semi")
+            .groupBy("kind", DATA_FILE)
+            .agg(*named(slices="count(*)", rows="sum(due_rows)", policy_ids="collect_set(data_id)"))
+            .collect()
+        )
+
+        def rewrite(table: DueRows) -> None:
+            files = [share for share in shares if share.kind == table.kind.name]
+            own = cleared.where(f"kind = {literal(table.kind.name)}")
+            slices = broadcast_if_small(own, sum(file.slices for file in files))
+            rules = table.limited_to({policy_id for file in files for policy_id in file.policy_ids})
+            self.database.tables[table.kind].rewrite(
+                [file[DATA_FILE] for file in files],
+                lambda rows: replace(rules, rows=rows).without(slices),
+                self.run.tag("purged"),
+                expect_removed=sum(file.rows for file in files),
+            )
+
+        side_by_side(self.database.spark, [partial(rewrite, table) for table in self.tables])
+        return cleared
+
+    def drop_emptied(self, candidates: DataFrame) -> DataFrame:
+        remaining = rows_per_table(self.database.rows())
+        emptied = self.run.step("dropped", lambda: candidates.join(remaining, TABLE, "left_anti"))
+        if not emptied.isEmpty():
+            self.database.drop_tables(emptied, self.run.tag("dropped"))
+        return emptied
+
+    def _versions(self) -> list[int]:
+        return [table.current().number for table in self.database.tables.values()]
+
+
 def run_archive(
     database: HotDatabase,
     root: ArchiveRoot,
@@ -232,4 +246,5 @@ def run_archive(
         return work_list(database.listing.read(), policies, as_of.date(), database.business_tables, policy_ids, entity)
 
     with open_run(root, "archive", arguments, listener) as run:
-        return Archiver(run, database, policies, as_of, run.step("work", select_tables)).carry_out(purge, only_actions)
+        archiver = ParquetArchiver(database, run, policies, as_of, run.step("work", select_tables))
+        return archiver.carry_out(purge, only_actions)

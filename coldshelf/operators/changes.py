@@ -44,6 +44,12 @@ def summarize_changes(changes: DataFrame) -> DataFrame:
     )
 
 
+def merge_summaries(summaries: DataFrame) -> DataFrame:
+    """Several summaries of a slice as one, as if all their reports had been summarized together."""
+    latest = {name: f"max({name})" for name in ("last_archived", "last_restored", "last_deleted")}
+    return summaries.groupBy(*SLICE).agg(*named(first_archived="min(first_archived)", **latest))
+
+
 def apply_changes(catalog: DataFrame, summary: DataFrame) -> DataFrame:
     """The catalog after the summarized reports. A stamp counts only if no archive report follows it."""
     manifest = summary.where("last_archived IS NOT NULL").selectExpr(

@@ -54,6 +54,10 @@ class Policy:
         """Days strictly before this one have aged out."""
         return cutoff_date(today, self.arch_data_after, self.arch_interval_name)
 
+    @property
+    def has_age(self) -> bool:
+        return self.cutoff(date.max) is not None
+
     @property
     def selects_records(self) -> bool:
         return self.entity == "record" and self.condition_fmt is not None

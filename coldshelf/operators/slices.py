@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldshelf.functions.sql_text import identifier, literal, named, struct_of
-from coldshelf.operators.joins import union_all
+from coldshelf.operators.joins import broadcast_if_small, union_all
 from coldshelf.schemas import SLICE, TABLE, RowKind
 from coldshelf.sources.hot import HotRows
 
 
-def sliced(rows: DataFrame, kind: RowKind, *extra: str, date_column: str | None = None) -> DataFrame:
+def sliced(rows: DataFrame, kind: RowKind) -> DataFrame:
     """A hot table as slice columns and one ``payload`` struct, whose names can then clash with nothing."""
-    day = f"CAST({identifier(date_column or kind.date_column)} AS date) AS content_date"
-    return rows.selectExpr(*TABLE, day, f"{struct_of(kind.payload.names)} AS payload", *extra)
+    day = f"CAST({identifier(kind.date_column)} AS date) AS content_date"
+    return rows.selectExpr(*TABLE, day, f"{struct_of(kind.payload.names)} AS payload")
 
 
 def unsliced(rows: DataFrame) -> DataFrame:
@@ -24,25 +22,37 @@ def unsliced(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*TABLE, "payload.*")
 
 
-def rows_of_entries(rows: DataFrame, kind: RowKind, entries: DataFrame, date_columns: Collection[str]) -> DataFrame:
-    """The sliced hot rows of catalog entries, with the entries' columns.
+class EntrySlices:
+    """The slices of some catalog entries, ready to be matched with hot rows.
 
-    An entry's day is that of its own ``date_column``, which must be null or among ``date_columns``.
+    An entry's day is that of the ``date_column`` it was archived by, or of its hot table's usual one.
     """
-    cut_by = f"coalesce(date_column, {literal(kind.date_column)})"
-    columns = [name for name in kind.date_columns if name == kind.date_column or name in date_columns]
-    return union_all(
-        sliced(rows, kind, date_column=name).join(entries.where(f"{cut_by} = {literal(name)}"), SLICE)
-        for name in columns
-    )
-
-
-def outside_slices(rows: DataFrame, kind: RowKind, slices: DataFrame) -> DataFrame:
-    """The hot table less all rows of the given slices."""
-    gone = slices.selectExpr(f"{struct_of(SLICE)} AS _gone")
-    same_slice = f"""schemaname = _gone.schemaname AND tblname = _gone.tblname
-        AND CAST({identifier(kind.date_column)} AS date) = _gone.content_date"""
-    return rows.join(gone, F.expr(same_slice), "left_anti")
+
+    def __init__(self, entries: DataFrame):
+        per_column = dict(entries.groupBy("date_column").count().collect())
+        keys = entries.selectExpr(f"{struct_of([*SLICE, 'id', 'date_column'])} AS _entry")
+        self._keys = broadcast_if_small(keys, sum(per_column.values()))
+        self._date_columns = set(per_column)
+
+    def _matches(self, kind: RowKind) -> list[Column]:
+        return [
+            F.expr(f"""schemaname = _entry.schemaname AND tblname = _entry.tblname
+                AND CAST({identifier(name)} AS date) = _entry.content_date
+                AND coalesce(_entry.date_column, {literal(kind.date_column)}) = {literal(name)}""")
+            for name in kind.date_columns
+            if name == kind.date_column or name in self._date_columns
+        ]
+
+    def rows_inside(self, rows: DataFrame, kind: RowKind, *extra: str) -> DataFrame:
+        """The hot rows of the slices, each as a ``payload`` with its table and the ``id`` of its entry."""
+        matched = union_all(rows.join(self._keys, match) for match in self._matches(kind))
+        return matched.selectExpr(*TABLE, "_entry.id", f"{struct_of(kind.payload.names)} AS payload", *extra)
+
+    def rows_outside(self, rows: DataFrame, kind: RowKind) -> DataFrame:
+        """The hot table less all rows of the slices."""
+        for match in self._matches(kind):
+            rows = rows.join(self._keys, match, "left_anti")
+        return rows
 
 
 def rows_per_slice(hot: HotRows) -> DataFrame:

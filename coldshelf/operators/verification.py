@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from coldshelf.functions.digests import fingerprint, row_digest
 from coldshelf.functions.sql_text import named
-from coldshelf.operators.joins import broadcast_if_small, union_all
-from coldshelf.operators.slices import rows_of_entries
+from coldshelf.operators.joins import union_all
+from coldshelf.operators.slices import EntrySlices
 from coldshelf.schemas import SLICE, RowKind
 from coldshelf.sources.archive_reader import check_files, check_records, read_rows
 from coldshelf.sources.hot import HotRows
+from coldshelf.sources.scratch import stage
 from coldshelf.sources.store import Store
 
 SOUND = "status = 'ok'"
@@ -35,6 +37,21 @@ def archived_rows(checked: DataFrame, store: Store, kind: RowKind, keep: Sequenc
     return read_rows(store.named_by(sound.select("file_name", *keep)), kind, keep)
 
 
+class ArchivedRows(NamedTuple):
+    """The ``rows`` of some entries, and the ``skipped`` entries that gave none, with ``status`` and ``problem``."""
+
+    rows: DataFrame
+    skipped: DataFrame
+
+
+def read_entries(
+    entries: DataFrame, store: Store, kind: RowKind, other_kinds: Sequence[RowKind] = (), keep: Sequence[str] = SLICE
+) -> ArchivedRows:
+    """Check the entries, then read the sound ones of one kind. Sound archives of ``other_kinds`` are no fault."""
+    checked = stage(check_entries(entries, store, [kind, *other_kinds]), "checked")
+    return ArchivedRows(archived_rows(checked, store, kind, keep), checked.where(f"NOT {SOUND}"))
+
+
 def compare_entries(
     entries: DataFrame, store: Store, kinds: Sequence[RowKind], counterparts: Mapping[RowKind, DataFrame]
 ) -> DataFrame:
@@ -103,8 +120,14 @@ def compare_entries(
 
 def compare_with_hot(entries: DataFrame, store: Store, kinds: Sequence[RowKind], hot: HotRows) -> DataFrame:
     """``compare_entries`` against all hot rows of each entry's slice."""
-    keys = entries.select(*SLICE, "id", "date_column")
-    per_column = dict(keys.groupBy("date_column").count().collect())
-    keys = broadcast_if_small(keys, sum(per_column.values()))
-    counterparts = {kind: rows_of_entries(rows, kind, keys, per_column) for kind, rows in hot.items()}
-    return compare_entries(entries, store, kinds, counterparts)
+    slices = EntrySlices(entries)
+    return compare_entries(entries, store, kinds, {kind: slices.rows_inside(rows, kind) for kind, rows in hot.items()})
+
+
+def reconcile_hot(entries: DataFrame, store: Store, kinds: Sequence[RowKind], hot: HotRows) -> DataFrame:
+    """The check before a purge: ``count_ok`` if a slice has as many hot rows as were saved, ``ok`` if the same."""
+    return compare_with_hot(entries, store, kinds, hot).selectExpr(
+        "*",
+        "found_rows = content_rows AS count_ok",
+        f"{SOUND} AND found_rows = content_rows AND same_rows = content_rows AS ok",
+    )

@@ -15,6 +15,7 @@ from coldshelf.schemas import BIGINT, STRING, RowKind, struct
 from coldshelf.session import task_count
 from coldshelf.sources import file_tasks
 from coldshelf.sources.store import Store
+from coldshelf.sources.tasks import map_rows
 
 _BLOCK = struct(header=STRING, block=BIGINT, text=STRING, text_bytes=BIGINT, problem=STRING)
 
@@ -34,7 +35,7 @@ def _blocks(store: Store, keep: Sequence[str]) -> DataFrame:
 
     def inflated(condition: str) -> DataFrame:
         spread = files.where(condition).repartition(tasks, "file_path", "file_offset")
-        return file_tasks.map_files(spread, partial(file_tasks.inflate, store.folder), schema)
+        return map_rows(spread, partial(file_tasks.inflate, store.folder), schema)
 
     return inflated(f"NOT ({_OVERSIZED})").union(inflated(_OVERSIZED).repartition(tasks, *keep, "block"))
 
@@ -76,10 +77,11 @@ def _payload(kind: RowKind, checked: bool) -> str:
 def read_rows(store: Store, kind: RowKind, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns of the files of one kind, with each record as a typed ``payload``.
 
-    Columns that a file lacks are null, and its other columns are ignored. Pass only files that have been
-    checked: a damaged one gives the rows before the damage.
+    Columns that a file lacks are null, and its other columns are ignored. This is for files that have been
+    checked: one that has been damaged or removed since fails the query.
     """
-    records = _fields(store, [kind], keep).where("is_record")
+    intact = "IF(problem IS NULL, is_record, raise_error(concat('archive file no longer readable: ', problem)))"
+    records = _fields(store, [kind], keep).where(intact)
     return records.selectExpr(*keep, f"{_payload(kind, checked=False)} AS payload")
 
 

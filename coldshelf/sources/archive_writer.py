@@ -18,6 +18,7 @@ from coldshelf.session import task_count
 from coldshelf.sources import file_tasks
 from coldshelf.sources.folders import Folder
 from coldshelf.sources.store import Store
+from coldshelf.sources.tasks import map_rows
 
 MAX_PART_ROWS = 2_000_000
 MIN_PART_ROWS = 10_000
@@ -67,7 +68,7 @@ def write_slices(rows: DataFrame, kind: RowKind, target: Folder, total_rows: int
 def descend(entries: DataFrame, root: Folder) -> DataFrame:
     """List, in tasks, the folders among ``entries`` (``file_path``, ``is_folder``). No file is opened."""
     spread = entries.repartition(task_count(entries.sparkSession), "file_path")
-    return file_tasks.map_files(spread, partial(file_tasks.list_children, root), _LISTED)
+    return map_rows(spread, partial(file_tasks.list_children, root), _LISTED)
 
 
 def written_parts(slices: DataFrame, root: Folder) -> DataFrame:
@@ -76,7 +77,9 @@ def written_parts(slices: DataFrame, root: Folder) -> DataFrame:
     return descend(folders, root).where("startswith(file_path, concat(part_of, '/part-'))").drop("is_folder")
 
 
-def copy_files(pieces: DataFrame, source: Folder | None, target: Folder, order: Sequence[str] = ()) -> DataFrame:
+def copy_files(
+    pieces: DataFrame, source: Folder | None, target: Folder, order: Sequence[str] = (), preamble: bytes = b""
+) -> DataFrame:
     """Copy store files to their ``target_path``. Those that share one are joined into a bundle by ``order``.
 
     Copying happens when the result is computed, so store it once. It has a row of ``schemas.FILES`` per
@@ -87,11 +90,11 @@ def copy_files(pieces: DataFrame, source: Folder | None, target: Folder, order:
         .sortWithinPartitions("target_path", *order)
         .select("target_path", "part_of", *file_tasks.BYTES_SOURCE)
     )
-    copies = file_tasks.map_files(spread, partial(file_tasks.concatenate, source, target), _CHECKSUMMED)
+    copies = map_rows(spread, partial(file_tasks.concatenate, source, target, preamble), _CHECKSUMMED)
     return copies.where(F.isnotnull("sha256"))
 
 
 def checksums(store: Store) -> DataFrame:
     """Rows of ``schemas.FILES`` with the ``size_bytes`` and ``sha256`` found by reading each file."""
     files = store.files.select(*FILES.names).repartition(task_count(store.files.sparkSession), "file_path")
-    return file_tasks.map_files(files, partial(file_tasks.checksum, store.folder), _CHECKSUMMED)
+    return map_rows(files, partial(file_tasks.checksum, store.folder), _CHECKSUMMED)

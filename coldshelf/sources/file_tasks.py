@@ -9,22 +9,18 @@ import gzip
 import hashlib
 import io
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import groupby
 from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+import pyarrow.compute as pc
 
 from coldshelf.sources.folders import Folder
 
 BLOCK_BYTES = 1 << 20
-_BATCH_BYTES = 8 << 20
-_BATCH_ROWS = 10_000
 
 # A quote that is still open after this many bytes is taken as never closed. No database row is longer.
 _LONGEST_RECORD = 1 << 30
@@ -37,30 +33,6 @@ class OpenQuote(ValueError):
     """A text ends inside a quoted field."""
 
 
-def map_files(
-    files: DataFrame, work: Callable[[Iterator[dict]], Iterator[dict]], schema: StructType
-) -> DataFrame:
-    """Run ``work`` over each partition of a frame whose rows stand for files or blocks of files.
-
-    Rows go in and out as dicts; keys outside ``schema`` are dropped and missing ones are null. Output
-    batches are bounded in bytes, so a task's memory does not depend on the size of its files.
-    """
-    arrow_schema = to_arrow_schema(schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, size = [], 0
-        for row in work(row for batch in batches for row in batch.to_pylist()):
-            pending.append({name: row.get(name) for name in arrow_schema.names})
-            size += sum(len(value) for value in pending[-1].values() if isinstance(value, (str, bytes)))
-            if size >= _BATCH_BYTES or len(pending) >= _BATCH_ROWS:
-                yield pa.RecordBatch.from_pylist(pending, arrow_schema)
-                pending, size = [], 0
-        if pending:
-            yield pa.RecordBatch.from_pylist(pending, arrow_schema)
-
-    return files.mapInArrow(run, schema)
-
-
 @contextmanager
 def open_bytes(folder: Folder | None, file: dict) -> Iterator[BinaryIO]:
     """A stream of a store file's bytes, be they packed, a file of their own or a part of a bundle."""
@@ -132,7 +104,16 @@ def checksum(folder: Folder | None, files: Iterator[dict]) -> Iterator[dict]:
         yield {**file, **_pour(folder, file)}
 
 
-def concatenate(source: Folder | None, target: Folder, pieces: Iterator[dict]) -> Iterator[dict]:
+def deflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress each run of ``line`` values with the same ``target_path`` into a gzip member, ``file_data``."""
+    for batch in batches:
+        runs = pc.run_end_encode(batch["target_path"])
+        lines = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["line"].cast(pa.binary()))
+        members = [gzip.compress(text, compresslevel=6, mtime=0) for text in pc.binary_join(lines, b"").to_pylist()]
+        yield pa.record_batch({"target_path": runs.values, "file_data": pa.array(members, pa.binary())})
+
+
+def concatenate(source: Folder | None, target: Folder, preamble: bytes, pieces: Iterator[dict]) -> Iterator[dict]:
     """Write each run of pieces with the same ``target_path`` as one file and tell where each piece went.
 
     A file that exists already is complete, since it was published by an earlier attempt, and is kept.
@@ -140,12 +121,13 @@ def concatenate(source: Folder | None, target: Folder, pieces: Iterator[dict]) -
     for path, group in groupby(pieces, itemgetter("target_path")):
         placed = []
         with pa.MockOutputStream() if target.info(path).is_file else target.publish(path) as sink:
+            sink.write(preamble)
             for piece in group:
                 place = {"file_path": path, "file_offset": sink.tell(), "file_data": None}
                 placed.append({**piece, **_pour(source, piece, sink), **place})
         modified_at = target.info(path).mtime
         for piece in placed:
-            offset = piece["file_offset"] if len(placed) > 1 else None
+            offset = piece["file_offset"] if preamble or len(placed) > 1 else None
             yield {**piece, "file_offset": offset, "modified_at": modified_at}
 
 

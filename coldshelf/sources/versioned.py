@@ -61,6 +61,10 @@ class VersionedTable:
         history = self._history()
         return Version(len(history), self.folder.read_json(f"versions/{history[-1]}")["files"] if history else [])
 
+    def files_ever(self) -> list[str]:
+        """The files of all versions. Those that the current one lacks serve only readers of the past."""
+        return sorted({file for name in self._history() for file in self.folder.read_json(f"versions/{name}")["files"]})
+
     def has(self, tag: str) -> bool:
         return any(name.partition("-")[2] == f"{tag}.json" for name in self._history())
 
