@@ -17,48 +17,48 @@ from coldshelf.sources.scratch import stage
 
 log = logging.getLogger(__name__)
 
-_NO_DATE = "CAST(NULL AS date)"
-
 
 def listed_tables(listing: DataFrame) -> DataFrame:
-    """The listing under the column names that identify a table everywhere else."""
+    """The listing under the column names that identify a table everywhere else. It may name a table twice."""
     return listing.selectExpr("schemaname", "tablename AS tblname")
 
 
+def _per_id(values: Mapping[Policy, str]) -> str:
+    return choose("data_id", {policy.id: value for policy, value in values.items()}, "CAST(NULL AS date)")
+
+
 def _cutoff(policies: Policies, today: date) -> str:
-    return choose("data_id", {policy.id: literal(policy.cutoff(today)) for policy in policies}, _NO_DATE)
+    return _per_id({policy: literal(policy.cutoff(today)) for policy in policies})
 
 
 def matching_tables(listing: DataFrame, policies: Policies) -> DataFrame:
     """Each table once for every policy of its schema whose pattern occurs in its name."""
-    return per_policy(listed_tables(listing), {policy: policies.matches(policy) for policy in policies})
-
+    return per_policy(listed_tables(listing), {policy: policies.matches(policy) for policy in policies}).distinct()
 
-def name_dated_tables(listing: DataFrame, policies: Policies, today: date) -> DataFrame:
-    """The matching tables whose name holds a ``tbl_date`` strictly before the policy's ``ref_date``.
 
-    Where names carry no day, the age counts from the first of this month, so that only whole months go.
-    """
+def _old_by_name(listing: DataFrame, policies: Policies, today: date) -> DataFrame:
     tests, table_dates, limits = {}, {}, {}
     for policy in policies:
-        name_format = policies.name_format(policy) if policy.selects_by_name and policy.cutoff(today) else None
+        name_format = policies.name_format(policy) if policy.selects_by_name and policy.has_age else None
         if name_format is None:
             continue
         finder = policy.tblname_date_fmt_sbstr
         group = min(policies.group_count(finder), 1)
         tests[policy] = policies.matches(policy)
-        table_dates[policy.id] = name_format.read(f"regexp_extract(tblname, {literal(finder)}, {group})")
-        limits[policy.id] = literal(policy.cutoff(today if name_format.has_day else today.replace(day=1)))
-    return (
-        per_policy(listed_tables(listing), tests)
-        .selectExpr(
-            "data_id",
-            *TABLE,
-            f"{choose('data_id', table_dates, _NO_DATE)} AS tbl_date",
-            f"{choose('data_id', limits, _NO_DATE)} AS ref_date",
-        )
-        .where("tbl_date < ref_date")
+        table_dates[policy] = name_format.read(f"regexp_extract(tblname, {literal(finder)}, {group})")
+        limits[policy] = literal(policy.cutoff(today if name_format.has_day else today.replace(day=1)))
+    dated = per_policy(listed_tables(listing), tests).selectExpr(
+        "data_id", *TABLE, f"{_per_id(table_dates)} AS tbl_date", f"{_per_id(limits)} AS ref_date"
     )
+    return dated.where("tbl_date < ref_date")
+
+
+def name_dated_tables(listing: DataFrame, policies: Policies, today: date) -> DataFrame:
+    """The matching tables whose name holds a ``tbl_date`` strictly before the policy's ``ref_date``.
+
+    Where names carry no day, the age counts from the first of this month, so that only whole months go.
+    """
+    return _old_by_name(listing, policies, today).distinct()
 
 
 def _queried_names(policy: Policy, policies: Policies, today: date, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -73,28 +73,34 @@ def _queried_names(policy: Policy, policies: Policies, today: date, tables: Mapp
     return policies.spark.sql(f"WITH {views} " + statement.replace("{", "{{").replace("}", "}}"), **frames)
 
 
-def query_selected_tables(
+def _named_by_query(
     listing: DataFrame, policies: Policies, today: date, business_tables: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """The listed tables that a policy's own query names. A query that fails selects nothing.
-
-    Each query runs once and its answer is stored, so later steps cannot see a different one.
-    """
     tables = listed_tables(listing)
     answers = {}
     for policy in policies:
-        if policy.selects_by_query and policy.cutoff(today):
+        if policy.selects_by_query and policy.has_age:
             try:
-                answers[policy] = _queried_names(policy, policies, today, business_tables)
+                answers[policy.id] = _queried_names(policy, policies, today, business_tables)
             except AnalysisException as error:
                 log.warning("skipping the query of policy %s: %s", policy.id, error.getCondition())
-    nothing = tables.selectExpr("CAST(NULL AS bigint) AS data_id", *TABLE).where("false")
 
-    def run(chosen: list[Policy]) -> DataFrame:
-        return stage(union_all(answers[policy] for policy in chosen), "queried-names") if chosen else nothing
+    def run(policy_ids: list[int]) -> DataFrame:
+        if not policy_ids:
+            return tables.selectExpr("CAST(NULL AS bigint) AS data_id", *TABLE).where("false")
+        return stage(union_all(map(answers.get, policy_ids)), "queried-names")
+
+    return without_failing(run, list(answers), answers.get).join(tables, TABLE, "left_semi")
+
 
-    names = without_failing(run, list(answers), answers.get)
-    selected = names.join(tables, TABLE, "left_semi").distinct()
+def query_selected_tables(
+    listing: DataFrame, policies: Policies, today: date, business_tables: Mapping[str, DataFrame]
+) -> DataFrame:
+    """The listed tables that a policy's own query names. A query that fails selects nothing.
+
+    Each query runs once and its answer is stored, so later steps cannot see a different one.
+    """
+    selected = _named_by_query(listing, policies, today, business_tables).distinct()
     return selected.selectExpr("data_id", *TABLE, f"{_cutoff(policies, today)} AS cutoff")
 
 
@@ -111,16 +117,16 @@ def work_list(
     ``selected_by`` lists all such ids, which shows overlaps. ``policy_ids`` and ``entity`` narrow the list
     after the winners are chosen, so a partial run never takes a table from the policy that owns it.
     """
-    by_record = {p: policies.matches(p) for p in policies if p.selects_records and p.cutoff(today)}
+    by_record = {p: policies.matches(p) for p in policies if p.selects_records and p.has_age}
     selections = [
         per_policy(listed_tables(listing), by_record),
-        name_dated_tables(listing, policies, today),
-        query_selected_tables(listing, policies, today, business_tables or {}),
+        _old_by_name(listing, policies, today),
+        _named_by_query(listing, policies, today, business_tables or {}),
     ]
     winners = (
         union_all(selection.selectExpr(*TABLE, "data_id") for selection in selections)
         .groupBy(*TABLE)
-        .agg(*named(data_id="min(data_id)", selected_by="sort_array(collect_list(data_id))"))
+        .agg(*named(data_id="min(data_id)", selected_by="sort_array(collect_set(data_id))"))
     )
     settings = ["entity", "date_clmn", "keep_arch_days", "restore_template", "keep_restore_days"]
     work = policies.attach(winners, *settings).selectExpr(
