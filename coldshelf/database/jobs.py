@@ -72,8 +72,8 @@ class SqlArchiver(Archiver):
                 if policy.selects_records and (cutoff := policy.cutoff(self.as_of.date()))
             }
             condition = choose("data_id", conditions, literal("1 = 1"))
-            rows = union_all(table.candidates(CHECKSUM).drop("payload") for table in self.tables)
-            checksums = rows.groupBy(*SLICE, "data_id").agg(*named(checksum=f"sum({CHECKSUM})"))
+            rows = union_all(table.candidates(checksum=CHECKSUM) for table in self.tables)
+            checksums = rows.groupBy(*SLICE, "data_id").agg(*named(checksum="sum(checksum)"))
             slices = (
                 _with_ledger_key(self.database, self.run, "delete", saved, SLICE)
                 .join(checksums, [*SLICE, "data_id"])

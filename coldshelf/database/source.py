@@ -140,7 +140,7 @@ class SqlDatabase:
 
         def of_kind(kind: RowKind) -> DataFrame:
             columns = [(f"_texts[{n}]", identifier(c.name), c.dataType) for n, c in enumerate(kind.payload)]
-            values = [f"{archive_text.from_checked_text(text, type_)} AS {name}" for text, name, type_ in columns]
+            values = [f"{archive_text.from_text(text, type_)} AS {name}" for text, name, type_ in columns]
             misfit = any_of(f"{text} IS NOT NULL AND {name} IS NULL" for text, name, _ in columns)
             own = texts.where(f"kind = {literal(kind.name)}")
             rows = own.selectExpr(*TABLE, f"checksum AS {CHECKSUM}", "texts AS _texts").selectExpr("*", *values)

@@ -1,9 +1,8 @@
 """Archive text: the CSV dialect of all archives, old and new.
 
 It is what PostgreSQL's ``COPY ... CSV HEADER DELIMITER ';' NULL 'NULL'`` writes and loads. Unquoted
-``NULL`` is null, quoted ``"NULL"`` is that text, and an empty field is the empty string. Spark's CSV
-reader cannot tell the first two apart, so fields are split and typed by the expressions below.
-Lists, maps and structs are stored as JSON.
+``NULL`` is null, quoted ``"NULL"`` is that text, and an empty field is the empty string. Lists, maps
+and structs are stored as JSON.
 """
 
 from __future__ import annotations
@@ -15,8 +14,6 @@ from coldshelf.functions.sql_text import literal, type_name
 SEPARATOR = ";"
 NULL_MARKER = "NULL"
 
-_RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
-_FIELD = r'("(?:[^"]++|"")*+"|[^";]*+);'
 _DAY = r"[+-]?[0-9]{4,}-[0-9]{2}-[0-9]{2}"
 _TIME = r" [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
 _OFFSET = r"[+-][0-9]{2}(?::[0-9]{2}){0,2}"
@@ -34,6 +31,8 @@ CSV_WRITER_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "compression": "gzip",
+    # Against the usual level 6, this is a third faster for files that are one percent larger.
+    "zlib.compress.level": "FIVE",
 }
 
 
@@ -61,15 +60,6 @@ def to_text(value: str, data_type: T.DataType) -> str:
     return f"CAST({value} AS string)"
 
 
-def from_text(text: str, data_type: T.DataType) -> str:
-    """The value that an unquoted text stands for; null if there is none."""
-    if isinstance(data_type, T.BinaryType):
-        return f"try_to_binary(substr({text}, 3), 'hex')"
-    if isinstance(data_type, _NESTED):
-        text = f"from_json({text}, {literal(type_name(_with_text_leaves(data_type)))})"
-    return f"try_cast({text} AS {type_name(data_type)})"
-
-
 def _spelling(data_type: T.DataType) -> str | None:
     if isinstance(data_type, T.IntegralType):
         return "-?[0-9]+"
@@ -81,14 +71,21 @@ def _spelling(data_type: T.DataType) -> str | None:
         T.TimestampNTZType: _DAY + _TIME,
         T.TimestampType: _DAY + _TIME + _OFFSET,
         T.BinaryType: r"\\x(?:[0-9a-fA-F]{2})*+",
+        T.StructType: r"\{.*\}",
     }.get(type(data_type))
 
 
-def from_checked_text(text: str, data_type: T.DataType) -> str:
-    """Like ``from_text``, but also null where a cast would trim, round or guess."""
+def from_text(text: str, data_type: T.DataType) -> str:
+    """The value that a text stands for; null if there is none, or if a cast would have to round or guess."""
+    if isinstance(data_type, T.BinaryType):
+        value = f"unhex(substr({text}, 3))"
+    elif isinstance(data_type, _NESTED):
+        value = f"from_json({text}, {literal(type_name(_with_text_leaves(data_type)))})"
+    else:
+        value = text
+    value = f"try_cast({value} AS {type_name(data_type)})"
     spelling = _spelling(data_type)
-    value = from_text(text, data_type)
-    whole = literal(rf"\A{spelling}\z")
+    whole = literal(rf"(?s)\A{spelling}\z")
     return f"CASE WHEN {text} RLIKE {whole} THEN {value} END" if spelling else value
 
 
@@ -103,22 +100,3 @@ def for_csv_writer(text: str) -> str:
     """What to give a writer with ``CSV_WRITER_OPTIONS`` so that it writes ``text`` as archive text."""
     return f"""CASE WHEN {text} IS NULL THEN '{NULL_MARKER}' WHEN {text} = '{NULL_MARKER}' THEN ''
         WHEN {text} <> '' THEN {text} END"""
-
-
-def from_field(field: str) -> str:
-    """The text of a field as it stands in a record; null for the null marker."""
-    return f"""CASE WHEN startswith({field}, '"') THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
-        WHEN {field} <> '{NULL_MARKER}' THEN {field} END"""
-
-
-def split_records(text: str) -> str:
-    """The records of a text that ends with a line feed. Line breaks inside quotes end none."""
-    return f"regexp_extract_all({text}, {literal(_RECORD)}, 1)"
-
-
-def split_fields(record: str) -> str:
-    """A record's fields, still quoted; null if a quote stands in the middle of one."""
-    closed = f"concat({record}, ';')"
-    well_quoted = literal(rf"\A(?:{_FIELD})*+\z")
-    return f"""CASE WHEN NOT contains({record}, '"') THEN split({record}, ';', -1)
-        WHEN {closed} RLIKE {well_quoted} THEN regexp_extract_all({closed}, {literal(_FIELD)}, 1) END"""

@@ -23,12 +23,12 @@ def row_digest(payload: str, kind: RowKind, seed: int = 0) -> str:
     return f"xxhash64({', '.join(inputs)})"
 
 
-def fingerprint(digest: str, times: str | None = None) -> str:
-    """An aggregate of row digests, each counted once or ``times`` times, that ignores their order.
+def fingerprint(digest: str, times: str = "1") -> str:
+    """An aggregate that ignores the order of rows: the exact sum of their digests, each counted ``times`` times.
 
-    The fingerprint of two sets of rows together is the sum of their fingerprints.
+    The fingerprint of two sets of rows together is the sum of their fingerprints. Digests are added in three
+    pieces, since sums of longs are much faster than sums of decimals, and these hold 2^41 rows.
     """
-    term = f"CAST({digest} AS decimal(19,0))"
-    if times:
-        term = f"{term} * CAST({times} AS decimal(18,0))"
-    return f"CAST(coalesce(sum({term}), 0) AS decimal(38,0))"
+    pieces = {0: f"{digest} & 2097151", 21: f"shiftright({digest}, 21) & 2097151", 42: f"shiftright({digest}, 42)"}
+    sums = (f"CAST(sum(({piece}) * {times}) AS decimal(19,0)) * {1 << shift}" for shift, piece in pieces.items())
+    return f"CAST(coalesce({' + '.join(sums)}, 0) AS decimal(38,0))"

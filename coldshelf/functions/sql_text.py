@@ -66,6 +66,12 @@ def one_of(subject: str, values: Iterable[object]) -> str:
     return f"{subject} IN ({listed})" if listed else "false"
 
 
+def first_listed(column: str, values: Iterable[str]) -> str:
+    """An aggregate: the earliest of ``values`` that the column takes. Unlike ``min`` of text, it needs no sort."""
+    listed = f"array({', '.join(map(literal, values))})"
+    return f"element_at({listed}, int(min(array_position({listed}, {column}))))"
+
+
 def struct_of(names: Iterable[str]) -> str:
     """The named columns as one struct."""
     return f"struct({', '.join(map(identifier, names))})"

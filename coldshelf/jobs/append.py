@@ -37,7 +37,7 @@ def append_slices(run: Run, rows: DataFrame, kind: RowKind, as_of: datetime, dat
     def count() -> DataFrame:
         tally = named(due_rows="count(*)", content_fingerprint=fingerprint(row_digest("payload", kind)))
         live = root.catalog.read().where(LIVE)
-        earlier = live.selectExpr(*SLICE, "file_name AS earlier_name", "content_rows AS earlier_rows")
+        earlier = live.selectExpr(*SLICE, "file_name AS old_file_name", "content_rows AS old_rows")
         counted = rows.groupBy(*SLICE).agg(*tally).join(earlier, SLICE, "left")
         return counted.selectExpr("*", f"{data_id}L AS data_id", f"{literal(kind.name)} AS kind")
 
@@ -52,7 +52,7 @@ def append_slices(run: Run, rows: DataFrame, kind: RowKind, as_of: datetime, dat
     if failed := receipts.where("problem IS NOT NULL").select(*SLICE, "problem").first():
         raise VerificationFailed(f"run {run.name}: {failed.asDict()}")
 
-    archive_name = "coalesce(earlier_name, file_name)"
+    archive_name = "coalesce(old_file_name, file_name)"
     names = receipts.selectExpr("file_name", f"{archive_name} AS part_of")
     root.files.append(parts.files.drop("part_of").join(names, "file_name"), tag)
     manifest = receipts.selectExpr(
@@ -60,7 +60,7 @@ def append_slices(run: Run, rows: DataFrame, kind: RowKind, as_of: datetime, dat
         "data_id",
         "false AS blsingle_tbl_arch",
         f"{archive_name} AS file_name",
-        "content_rows + coalesce(earlier_rows, 0) AS content_rows",
+        "content_rows + coalesce(old_rows, 0) AS content_rows",
         f"{literal(as_utc(as_of))} AS archived_at",
         f"{literal(kind.date_column)} AS date_column",
         f"{column_types([kind])} AS column_types",

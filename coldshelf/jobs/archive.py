@@ -58,7 +58,7 @@ class ArchiveReport:
 
 
 def _per_slice(census: DataFrame) -> DataFrame:
-    totals = named(due_rows="sum(due_rows)", fingerprint="sum(fingerprint)")
+    totals = named(due_rows="sum(due_rows)", due_fingerprint="sum(fingerprint)")
     return census.groupBy(*SLICE, "data_id", "kind").agg(*totals)
 
 
@@ -84,8 +84,9 @@ class Archiver(ABC):
         receipts = self._save(chosen.where(WRITES_ARCHIVE))
         purged, dropped = plan.limit(0), self.work.select(*TABLE).limit(0)
         if purge:
-            verified = receipts.where("problem IS NULL").selectExpr(*plan.columns)
-            purged, dropped = self._purge(chosen.where("action = 'purge'").union(verified))
+            saved = [*SLICE, "data_id", "kind", "action", "due_rows", "due_fingerprint"]
+            unarchived, verified = chosen.where("action = 'purge'"), receipts.where("problem IS NULL")
+            purged, dropped = self._purge(unarchived.selectExpr(*saved).union(verified.selectExpr(*saved)))
         written = receipts.selectExpr(*SLICE, "IF(problem IS NULL, read_rows, 0) AS archived_rows", "problem")
         slices = (
             plan.selectExpr(*SLICE, "data_id", "action", "due_rows")
@@ -137,7 +138,7 @@ class Archiver(ABC):
         written = manifest.selectExpr(
             "*",
             "due_rows + IF(action = 'merge', catalog_rows, 0) AS content_rows",
-            "fingerprint + IF(action = 'merge', old_fingerprint, 0) AS content_fingerprint",
+            "due_fingerprint + IF(action = 'merge', old_fingerprint, 0) AS content_fingerprint",
         )
         merged = written.where("action = 'merge'") if any(share.merges for share in shares) else None
         parts = list_parts(self.run, written, merged)
@@ -174,13 +175,15 @@ class ParquetArchiver(Archiver):
         return {kind: table.read_with_files() for kind, table in self.database.tables.items()}
 
     def delete(self, saved: DataFrame) -> DataFrame:
-        """Data files never change, so the first census holds unless a table has had a new version since."""
-        unchanged = self.run.remember(
-            "unchanged", lambda: self._versions() == self.run.remember("versions", self._versions)
-        )
-        census = self.census("census" if unchanged else "recount")
-        same = [*SLICE, "data_id", "kind", "due_rows", "fingerprint"]
-        cleared = self.run.step("cleared", lambda: saved.join(_per_slice(census), same, "left_semi"))
+        """Delete the slices whose due rows have the count and fingerprint that their archive was verified by.
+
+        Data files never change, so this holds for all of them unless a table has had a new version since.
+        """
+        census, cleared = self.census("census"), saved
+        if self.run.remember("changed", lambda: self._versions() != self.run.remember("versions", self._versions)):
+            census = self.census("recount")
+            same = [*SLICE, "data_id", "kind", "due_rows", "due_fingerprint"]
+            cleared = self.run.step("cleared", lambda: saved.join(_per_slice(census), same, "left_semi"))
         shares = (
             census.join(cleared, SLICE, "left_semi")
             .groupBy("kind", DATA_FILE)

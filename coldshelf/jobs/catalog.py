@@ -31,7 +31,7 @@ def _templates_by_header(columns: DataFrame) -> DataFrame:
     return (
         columns.where("startswith(table_name, '_')")
         .groupBy("table_schema", "table_name")
-        .agg(*named(header=f"to_json({ORDERED_NAMES})"))
+        .agg(*named(header=ORDERED_NAMES))
         .groupBy(*named(schemaname="table_schema"), "header")
         .agg(*named(restore_template=f"min({FULL_NAME})"))
     )
@@ -51,9 +51,9 @@ def rebuild_catalog(root: ArchiveRoot, kinds: Sequence[RowKind], policies: Polic
         checked = run.step(
             "checked", lambda: check_files(dated_files(root.store()), kinds, ["file_name", "modified_at", *SLICE])
         )
-        archiving = {policy: policies.matches(policy) for policy in policies if policy.keep_arch_days >= 0}
+        archiving = {policy: policies.matches(policy) for policy in policies if policy.keeps_archive}
         owners = per_policy(checked.select(*TABLE), archiving).groupBy(*TABLE).agg(*named(data_id="min(data_id)"))
-        owned = checked.join(policies.attach(owners, "entity = 'table' AS blsingle_tbl_arch"), TABLE, "left")
+        owned = checked.join(policies.attach(owners, blsingle_tbl_arch="whole_table"), TABLE, "left")
         return owned.join(_templates_by_header(columns), ["schemaname", "header"], "left")
 
     with open_run(root, "rebuild", {"policies": policies.to_json()}) as run:

@@ -13,9 +13,9 @@ from coldshelf.jobs.journal import Run
 from coldshelf.operators.catalog import NEW_ENTRY_ID, upsert
 from coldshelf.operators.joins import broadcast_if_small
 from coldshelf.operators.verification import check_entries
-from coldshelf.schemas import SLICE, RowKind
+from coldshelf.schemas import RowKind
 from coldshelf.session import side_by_side
-from coldshelf.sources.archive_writer import copy_files, slice_folder, write_slices, written_parts
+from coldshelf.sources.archive_writer import copy_files, write_slices, written_parts
 from coldshelf.sources.store import Store
 
 
@@ -44,24 +44,17 @@ def export_slices(run: Run, slices: DataFrame, loads: Mapping[RowKind, Load]) ->
     Each attempt writes to a folder of its own, which counts only once it is complete.
     """
 
-    def parent(path: str) -> str:
-        return f"concat({literal(path + '/')}, kind)"
-
     def write() -> str:
         target = (run.root.folder / "slices").fresh(run.name)
-        path = run.root.folder.relative(target)
-        targets = slices.selectExpr(
-            *SLICE, "data_id", "kind", f"{slice_folder(parent(path))} AS file_name", "due_rows AS slice_rows"
-        )
 
         def write_kind(kind: RowKind, load: Load) -> None:
-            own = broadcast_if_small(targets.where(f"kind = {literal(kind.name)}"), load.slices)
-            write_slices(load.rows_of(own), kind, target / kind.name, load.rows)
+            own = broadcast_if_small(slices.where(f"kind = {literal(kind.name)}"), load.slices)
+            write_slices(own, load.rows_of, kind, target / kind.name, load.rows)
 
         side_by_side(run.root.spark, [partial(write_kind, kind, load) for kind, load in loads.items()])
-        return path
+        return run.root.folder.relative(target)
 
-    return parent(run.remember("exported", write))
+    return f"concat({literal(run.remember('exported', write))}, '/', kind)"
 
 
 def list_parts(run: Run, written: DataFrame, inherited: DataFrame | None = None) -> Store:
@@ -88,35 +81,31 @@ def list_parts(run: Run, written: DataFrame, inherited: DataFrame | None = None)
 def verify_parts(run: Run, written: DataFrame, parts: Store, kinds: Sequence[RowKind]) -> DataFrame:
     """Read everything back and add ``read_rows`` and a ``problem`` to each written slice.
 
-    The problem is null only if the files hold ``content_rows`` rows with the ``content_fingerprint``.
+    The problem is null only if the files hold ``content_rows`` rows with the ``content_fingerprint``. Then
+    the slice's ``old_file_name`` is superseded, and otherwise the files just written are.
     """
 
     def verify() -> DataFrame:
-        entries = written.selectExpr(*SLICE, f"{NEW_ENTRY_ID} AS id", "file_name", "content_rows")
-        found = check_entries(entries, parts, kinds).selectExpr(
-            *SLICE, "status", "read_rows", "fingerprint AS read_fingerprint"
-        )
+        entries = written.drop("id", "kind", "fingerprint").selectExpr("*", f"{NEW_ENTRY_ID} AS id")
         problem = """CASE WHEN status <> 'ok' THEN status
-            WHEN read_fingerprint <> content_fingerprint THEN 'values_differ' END"""
-        return written.join(found, SLICE).selectExpr(*written.columns, "read_rows", f"{problem} AS problem")
+            WHEN fingerprint <> content_fingerprint THEN 'values_differ' END"""
+        return (
+            check_entries(entries, parts, kinds, fingerprints=True)
+            .selectExpr(*entries.columns, "kind", "read_rows", f"{problem} AS problem")
+            .selectExpr("*", "IF(problem IS NULL, old_file_name, file_name) AS superseded_name")
+        )
 
     return run.step("receipts", verify)
 
 
-def catalog_slices(run: Run, receipts: DataFrame, kinds: Sequence[RowKind]) -> None:
-    """Make the verified slices current: first their files, then their entries.
+def admit_parts(run: Run) -> None:
+    """Add the run's parts to the store, and note for the expiry job which files they supersede."""
+    run.root.files.link(run.location_of("parts"), run.tag("parts"))
+    run.root.superseded.link(run.location_of("receipts"), run.tag("superseded"))
 
-    The archives that they replace, and the files of slices that failed, are noted for the expiry job.
-    """
-    root = run.root
 
-    def superseded() -> DataFrame:
-        earlier = root.catalog.read().selectExpr(*SLICE, "file_name AS earlier_name")
-        name = "IF(problem IS NULL, nullif(earlier_name, file_name), file_name) AS superseded_name"
-        return receipts.join(earlier, SLICE, "left").selectExpr(name).dropna()
-
-    run.step("superseded", superseded)
-    root.files.link(run.location_of("parts"), run.tag("parts"))
-    root.superseded.link(run.location_of("superseded"), run.tag("superseded"))
+def catalog_slices(run: Run, receipts: DataFrame, kinds: Sequence[RowKind]) -> None:
+    """Make the verified slices current: first their files, then their entries."""
+    admit_parts(run)
     verified = receipts.where("problem IS NULL").selectExpr("*", f"{column_types(kinds)} AS column_types")
-    root.catalog.update(lambda catalog: upsert(catalog, verified), run.tag("archived"))
+    run.root.catalog.update(lambda catalog: upsert(catalog, verified), run.tag("archived"))

@@ -48,7 +48,7 @@ def run_scheduled(
     archived = run_archive(database, root, policies, as_of, purge=purge, policy_ids=running).slices
     expired = run_expiry(root, policies, as_of).expired
 
-    report = policies.frame.selectExpr("data_id", f"{one_of('data_id', sorted(running))} AS ran")
+    report = policies.ids().selectExpr("data_id", f"{one_of('data_id', sorted(running))} AS ran")
     moved = named(archived_slices="count_if(archived_rows > 0)", purged_rows="sum(purged_rows)")
     report = with_totals(report, archived.groupBy("data_id").agg(*moved), ["data_id"])
     return with_totals(report, expired.groupBy("data_id").agg(*named(expired_slices="count(*)")), ["data_id"])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from coldshelf.functions.dates import month_of
 from coldshelf.functions.names import TABLE_FOLDER, stays_under_root
 from coldshelf.functions.sql_text import literal, named
-from coldshelf.jobs.export import verify_parts
+from coldshelf.jobs.export import admit_parts, verify_parts
 from coldshelf.jobs.journal import Listener, open_run
 from coldshelf.operators.catalog import LIVE, set_column
 from coldshelf.operators.verification import SOUND, check_entries
@@ -75,14 +75,14 @@ def compact_archives(root: ArchiveRoot, kinds: Sequence[RowKind], *, listener: L
         month_bytes = f"sum(text_bytes) OVER (PARTITION BY schemaname, tblname, {month_of('content_date')})"
         bundle = f"concat({literal(f'bundles/{run.name}/')}, date_format(content_date, 'yyyyMM/'), {TABLE_FOLDER})"
         return (
-            check_entries(loose, root.store(), kinds)
+            check_entries(loose, root.store(), kinds, fingerprints=True)
             .where(SOUND)
             .selectExpr(
                 *SLICE,
                 "kind",
                 "content_rows",
                 "fingerprint AS content_fingerprint",
-                "file_name AS superseded_name",
+                "file_name AS old_file_name",
                 f"{bundle} AS bundle",
                 f"ceil({month_bytes} / {BUNDLE_TEXT_BYTES}) AS volumes",
             )
@@ -90,7 +90,7 @@ def compact_archives(root: ArchiveRoot, kinds: Sequence[RowKind], *, listener: L
         )
 
     def write_bundles() -> DataFrame:
-        wanted = slices.selectExpr("superseded_name AS file_name", "file_name AS heir", "bundle", "volumes")
+        wanted = slices.selectExpr("old_file_name AS file_name", "file_name AS heir", "bundle", "volumes")
         volume = "concat(bundle, '-', pmod(xxhash64(file_path), volumes), '.bundle.gz') AS target_path"
         pieces = root.store().named_by(wanted).files.drop("part_of").selectExpr("*", "heir AS part_of", volume)
         return copy_files(pieces, root.folder, root.folder, order=["part_of", "file_path", "file_offset"])
@@ -99,10 +99,7 @@ def compact_archives(root: ArchiveRoot, kinds: Sequence[RowKind], *, listener: L
         slices = run.step("slices", choose_slices)
         parts = Store(run.step("parts", write_bundles), root.folder)
         run.reached(FILES_COPIED)
-        receipts = verify_parts(run, slices, parts, kinds)
-        moved = receipts.where("problem IS NULL")
-        unused = receipts.selectExpr("IF(problem IS NULL, superseded_name, file_name) AS superseded_name")
-        root.files.link(run.location_of("parts"), run.tag("bundled"))
-        root.superseded.append(unused, run.tag("bundled"))
+        moved = verify_parts(run, slices, parts, kinds).where("problem IS NULL")
+        admit_parts(run)
         root.catalog.update(lambda catalog: set_column(catalog, moved, "file_name", "file_name"), run.tag("bundled"))
         return moved

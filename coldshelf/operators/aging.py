@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldshelf.functions.dates import cutoff_date
@@ -61,52 +61,60 @@ class DueRows:
     def limited_to(self, policy_ids: Collection[int]) -> DueRows:
         return replace(self, rules=[rule for rule in self.rules if rule.policy.id in policy_ids])
 
-    def candidates(self, *extra: str) -> DataFrame:
-        """Each row as a ``payload`` in its slice, once for every policy under which it would be due.
+    def _aged(self) -> DataFrame:
+        return self.rows.where(any_of(rule.aged for rule in self.rules))
 
-        Which policy owns the table is left to a later join, which can then work on counts instead of rows.
+    def candidates(self, **values: str) -> DataFrame:
+        """Each row's slice and ``data_id``, once for every policy under which it would be due.
+
+        ``values`` are expressions over the row or its ``payload``. Which policy owns the table is left to a
+        later join, which can then work on counts instead of rows.
         """
-        aged = self.rows.where(any_of(rule.aged for rule in self.rules))
-        flagged = aged.selectExpr(
+        days = {rule.policy: f"_day_{n}" for n, rule in enumerate(self.rules)}
+        dated = self._aged().selectExpr("*", f"{struct_of(self.kind.payload.names)} AS payload").selectExpr(
             *TABLE,
-            f"{struct_of(self.kind.payload.names)} AS payload",
-            *extra,
-            *(f"IF({rule.test}, {rule.day}, NULL) AS day_{n}" for n, rule in enumerate(self.rules)),
+            *(f"{value} AS {name}" for name, value in values.items()),
+            *(f"IF({rule.test}, {rule.day}, NULL) AS {days[rule.policy]}" for rule in self.rules),
         )
-        days = {rule.policy: f"day_{n}" for n, rule in enumerate(self.rules)}
+        due = per_policy(dated, {policy: f"{column} IS NOT NULL" for policy, column in days.items()})
         day = choose("data_id", {policy.id: column for policy, column in days.items()}, "CAST(NULL AS date)")
-        due = per_policy(flagged, {policy: f"{column} IS NOT NULL" for policy, column in days.items()})
-        return due.selectExpr(*TABLE, f"{day} AS content_date", "data_id", "payload", *extra)
-
-    def within(self, slices: DataFrame) -> DataFrame:
-        """The due rows of ``slices``, which name their policy in ``data_id``, with the slices' columns."""
-        return self.candidates().join(slices, [*SLICE, "data_id"])
-
-    def without(self, slices: DataFrame) -> DataFrame:
-        """The hot table less the due rows of ``slices``. Other rows stay, even those of the same day."""
-        gone = slices.selectExpr(f"{struct_of([*SLICE, 'data_id'])} AS _gone")
-        remaining = self.rows
-        for day in sorted({rule.day for rule in self.rules}):
-            tests = {rule.policy.id: rule.test for rule in self.rules if rule.day == day}
-            same_slice = f"schemaname = _gone.schemaname AND tblname = _gone.tblname AND {day} = _gone.content_date"
-            remaining = remaining.join(gone, F.expr(f"{same_slice} AND {choose('_gone.data_id', tests)}"), "left_anti")
-        return remaining
+        return due.selectExpr(*TABLE, f"{day} AS content_date", "data_id", *values)
 
     def tally(self, *extra: str) -> DataFrame:
         """``due_rows`` and their ``fingerprint`` per slice, policy and ``extra`` column."""
         return (
-            self.candidates(*extra)
+            self.candidates(digest=row_digest("payload", self.kind), **{name: name for name in extra})
             .groupBy(*SLICE, "data_id", *extra)
-            .agg(*named(due_rows="count(*)", fingerprint=fingerprint(row_digest("payload", self.kind))))
+            .agg(*named(due_rows="count(*)", fingerprint=fingerprint("digest")))
             .selectExpr("*", f"{literal(self.kind.name)} AS kind")
         )
 
+    def _memberships(self) -> Iterator[Column]:
+        """Per date column in use, the join condition that a row is a due row of ``_slice``."""
+        for day in sorted({rule.day for rule in self.rules}):
+            tests = {rule.policy.id: rule.test for rule in self.rules if rule.day == day}
+            yield F.expr(f"""schemaname = _slice.schemaname AND tblname = _slice.tblname
+                AND {day} = _slice.content_date AND {choose("_slice.data_id", tests)}""")
+
+    def within(self, slices: DataFrame) -> DataFrame:
+        """The columns of ``slices``, which name their policy in ``data_id``, with each due row's ``payload``."""
+        keys = slices.selectExpr("struct(*) AS _slice")
+        matched = union_all(self._aged().join(keys, membership) for membership in self._memberships())
+        return matched.selectExpr("_slice.*", f"{struct_of(self.kind.payload.names)} AS payload")
+
+    def without(self, slices: DataFrame) -> DataFrame:
+        """The hot table less the due rows of ``slices``. Other rows stay, even those of the same day."""
+        keys, remaining = slices.selectExpr(f"{struct_of([*SLICE, 'data_id'])} AS _slice"), self.rows
+        for membership in self._memberships():
+            remaining = remaining.join(keys, membership, "left_anti")
+        return remaining
+
 
 def _rule(policy: Policy, policies: Policies, rows: DataFrame, today: date) -> DueRule | None:
     cutoff = literal(policy.cutoff(today))
     in_schema = f"schemaname = {literal(policy.schemaname)}"
     aged = f"{in_schema} AND {identifier(policy.date_clmn)} < {cutoff}"
-    if policy.entity == "table":
+    if policy.whole_table:
         return DueRule(policy, aged, "true")
     if not policy.selects_records:
         return None
@@ -125,7 +133,7 @@ def apply_policies(hot: HotRows, policies: Policies, today: date) -> list[DueRow
     """Pair each hot table with the policies that have a cutoff and whose columns it has."""
     tables = []
     for kind, rows in hot.items():
-        fitting = [policy for policy in policies if policy.cutoff(today) and policy.date_clmn in kind.date_columns]
+        fitting = [policy for policy in policies if policy.has_age and policy.date_clmn in kind.date_columns]
         rules = [_rule(policy, policies, rows, today) for policy in fitting]
         tables.append(DueRows(kind, rows, [rule for rule in rules if rule]))
     return tables
@@ -142,7 +150,7 @@ def skipping_failed_conditions(
         return compute([t.limited_to({i for kind, i in pairs if kind == name}) for name, t in by_kind.items()])
 
     def alone(pair: tuple[str, int]) -> DataFrame:
-        return by_kind[pair[0]].limited_to({pair[1]}).candidates().select("data_id")
+        return by_kind[pair[0]].limited_to({pair[1]}).candidates()
 
     return without_failing(with_only, suspects, alone)
 

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from coldshelf.functions.dates import as_utc
 from coldshelf.functions.sql_text import literal, struct_of
-from coldshelf.operators.joins import broadcast_if_small
-from coldshelf.operators.policies import Policies
+from coldshelf.operators.policies import Policies, per_policy
 from coldshelf.schemas import CATALOG, SLICE
 
 LIVE = "deleted_at IS NULL"
@@ -58,33 +57,32 @@ def stamp(catalog: DataFrame, slices: DataFrame, column: str, at: datetime) -> D
     return set_column(catalog, slices, column, literal(as_utc(at)))
 
 
-def with_hold(entries: DataFrame, policies: Policies) -> DataFrame:
-    """Add ``held_through``: the last day on which a restored slice is kept from being archived again."""
-    held = policies.attach(entries, "keep_restore_days", how="left")
-    return held.selectExpr(*entries.columns, "date_add(CAST(restored_at AS date), keep_restore_days) AS held_through")
+def held_through(policies: Policies, entry: str = "") -> str:
+    """The last day on which a restored slice is kept from being archived again. ``entry`` prefixes its columns."""
+    return f"date_add(CAST({entry}restored_at AS date), {policies.setting('keep_restore_days', entry + 'data_id')})"
 
 
-def mark_held(due: DataFrame, catalog: DataFrame, policies: Policies, today: date) -> DataFrame:
-    """Add to due slices whether they are ``held``. Policies that keep no archive respect no hold."""
-    restored = with_hold(catalog.where("restored_at IS NOT NULL"), policies)
-    holds = restored.where(f"held_through >= {literal(today)}").selectExpr(*SLICE, "held_through")
-    return (
-        policies.attach(due, "keep_arch_days")
-        .join(holds, SLICE, "left")
-        .selectExpr(*due.columns, "keep_arch_days >= 0 AND held_through IS NOT NULL AS held")
-    )
+def with_entry(due: DataFrame, catalog: DataFrame, policies: Policies, today: date) -> DataFrame:
+    """Add to due slices their catalog ``entry``, live or not, and whether they are ``held``.
+
+    Policies that keep no archive respect no hold.
+    """
+    facts = ["id", "data_id", "file_name", "content_rows", "restored_at", "deleted_at", "purged_at"]
+    held = f"({policies.setting('keeps_archive')} AND {held_through(policies, 'entry.')} >= {literal(today)}) IS TRUE"
+    entries = catalog.selectExpr(*SLICE, f"{struct_of(facts)} AS entry")
+    return due.join(entries, SLICE, "left").selectExpr("*", f"{held} AS held")
 
 
 def restore_selection(
     catalog: DataFrame, policies: Policies, through: date | None = None, policy_id: int | None = None
 ) -> DataFrame:
     """The live entries of existing policies up to a day, with their policy's ``current_template``."""
-    entries = catalog.where(LIVE)
+    entries = catalog.where(f"{LIVE} AND {policies.known}")
     if through is not None:
         entries = entries.where(f"content_date <= {literal(through)}")
     if policy_id is not None:
         entries = entries.where(f"data_id = {literal(policy_id)}")
-    return policies.attach(entries, "restore_template AS current_template")
+    return policies.attach(entries, current_template="restore_template")
 
 
 def expiring_entries(catalog: DataFrame, policies: Policies) -> DataFrame:
@@ -102,8 +100,7 @@ def expired_entries(catalog: DataFrame, policies: Policies, as_of: datetime) ->
 
 def entries_by_policy_schema(catalog: DataFrame, policies: Policies) -> DataFrame:
     """Each entry once for every policy, as ``policy_id``, that has the entry's schema."""
-    schemas = policies.frame.selectExpr("data_id AS policy_id", "schemaname")
-    return catalog.join(broadcast_if_small(schemas, len(policies)), "schemaname")
+    return per_policy(catalog, dict.fromkeys(policies, "true"), "policy_id")
 
 
 def list_entries(catalog: DataFrame, policies: Policies, policy_id: int | None = None) -> DataFrame:

@@ -9,15 +9,13 @@ from datetime import date
 from functools import cached_property
 from typing import TypeVar
 
-import pyarrow as pa
 from pyspark.errors import IllegalArgumentException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from coldshelf.functions.dates import cutoff_date
 from coldshelf.functions.names import NameFormat
-from coldshelf.functions.sql_text import choose, literal
-from coldshelf.operators.joins import broadcast_if_small, collect_settings
+from coldshelf.functions.sql_text import choose, literal, one_of, type_name
+from coldshelf.operators.joins import collect_settings
 from coldshelf.schemas import POLICIES
 from coldshelf.session import prepare
 
@@ -58,23 +56,31 @@ class Policy:
     def has_age(self) -> bool:
         return self.cutoff(date.max) is not None
 
+    @property
+    def whole_table(self) -> bool:
+        return self.entity == "table"
+
+    @property
+    def keeps_archive(self) -> bool:
+        return self.keep_arch_days >= 0
+
     @property
     def selects_records(self) -> bool:
         return self.entity == "record" and self.condition_fmt is not None
 
     @property
     def selects_by_name(self) -> bool:
-        return self.entity == "table" and self.condition_fmt is None
+        return self.whole_table and self.condition_fmt is None
 
     @property
     def selects_by_query(self) -> bool:
-        return self.entity == "table" and self.condition_fmt is not None
+        return self.whole_table and self.condition_fmt is not None
 
 
 class Policies:
     """All policies, read once so that a whole run sees the same ones.
 
-    Their patterns and conditions become constants of the query plan, which Spark compiles once.
+    Their settings, patterns and conditions become constants of the query plan, which Spark compiles once.
     """
 
     def __init__(self, spark: SparkSession, policies: Iterable[Policy]):
@@ -99,16 +105,26 @@ class Policies:
     def __len__(self) -> int:
         return len(self._policies)
 
-    @cached_property
-    def frame(self) -> DataFrame:
-        """The policies as a table, with ``id`` under the name ``data_id`` that all other tables use."""
-        table = pa.Table.from_pylist(self.to_json(), to_arrow_schema(POLICIES))
-        return self.spark.createDataFrame(table).withColumnRenamed("id", "data_id")
+    def ids(self) -> DataFrame:
+        """One row per policy, with its id under the name ``data_id`` that all other tables use."""
+        listed = ", ".join(str(policy.id) for policy in self)
+        return self.spark.sql(f"SELECT explode(CAST(array({listed}) AS array<bigint>)) AS data_id")
+
+    @property
+    def known(self) -> str:
+        """Whether a row's ``data_id`` is that of a policy."""
+        return one_of("data_id", (policy.id for policy in self))
+
+    def setting(self, name: str, data_id: str = "data_id") -> str:
+        """An attribute of the policy with the given id; null if there is no such policy."""
+        pairs = ", ".join(f"{policy.id}, {literal(getattr(policy, name))}" for policy in self)
+        data_type = type_name(POLICIES[name].dataType) if name in POLICIES.names else "boolean"
+        return f"CAST(map({pairs}) AS map<bigint,{data_type}>)[{data_id}]"
 
-    def attach(self, rows: DataFrame, *settings: str, how: str = "inner") -> DataFrame:
-        """``rows`` with the given expressions over the policy that their ``data_id`` names."""
-        chosen = self.frame.selectExpr("data_id", *settings)
-        return rows.join(broadcast_if_small(chosen, len(self)), "data_id", how)
+    def attach(self, rows: DataFrame, *names: str, **renamed: str) -> DataFrame:
+        """``rows`` with some attributes of the policy that their ``data_id`` names. No join is needed."""
+        columns = {**{name: name for name in names}, **renamed}
+        return rows.selectExpr("*", *(f"{self.setting(name)} AS {column}" for column, name in columns.items()))
 
     @cached_property
     def _compile_pattern(self) -> Callable:
@@ -136,8 +152,8 @@ class Policies:
         return NameFormat.parse(policy.tblname_date_fmt_todate)
 
 
-def per_policy(rows: DataFrame, tests: Mapping[Policy, str]) -> DataFrame:
-    """Each row once, with ``data_id``, for every policy of its schema whose test it passes. No shuffle."""
+def per_policy(rows: DataFrame, tests: Mapping[Policy, str], id_column: str = "data_id") -> DataFrame:
+    """Each row once for every policy of its schema whose test it passes, with that policy's id. No shuffle."""
     by_schema: dict[str, list[str]] = {}
     for policy, test in tests.items():
         by_schema.setdefault(policy.schemaname, []).append(f"IF({test}, {policy.id}L, NULL)")
@@ -145,8 +161,8 @@ def per_policy(rows: DataFrame, tests: Mapping[Policy, str]) -> DataFrame:
     passed = choose("schemaname", lists, "CAST(NULL AS array<bigint>)")
     return (
         rows.selectExpr("*", f"{passed} AS _passed")
-        .selectExpr("* EXCEPT (_passed)", "explode_outer(_passed) AS data_id")
-        .where("data_id IS NOT NULL")
+        .selectExpr("* EXCEPT (_passed)", f"explode_outer(_passed) AS {id_column}")
+        .where(f"{id_column} IS NOT NULL")
     )
 
 

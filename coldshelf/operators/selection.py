@@ -142,10 +142,21 @@ def work_list(
     return work if entity is None else work.where(f"entity = {literal(entity)}")
 
 
-def overlapping_selections(work: DataFrame) -> DataFrame:
-    """Each table on a work list once for every policy that selects it too but is ``overruled_id``."""
-    losers = work.selectExpr(*TABLE, "data_id", "explode(selected_by) AS overruled_id")
-    return losers.where("overruled_id <> data_id")
+def overlapping_selections(work: DataFrame, policies: Policies) -> DataFrame:
+    """Each table on a work list once for every policy that selects it too but is overruled.
+
+    ``winner_keeps_less`` flags where data is gone sooner than the overruled policy promises.
+    """
+
+    def lifetime(data_id: str) -> str:
+        days = policies.setting("keep_arch_days", data_id)
+        return f"IF({days} = 0, double('infinity'), greatest({days}, 0))"
+
+    return (
+        work.selectExpr(*TABLE, "data_id AS winner_id", "explode(selected_by) AS overruled_id")
+        .where("overruled_id <> winner_id")
+        .selectExpr("*", f"{lifetime('winner_id')} < {lifetime('overruled_id')} AS winner_keeps_less")
+    )
 
 
 def with_disposition(work: DataFrame) -> DataFrame:

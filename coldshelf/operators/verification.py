@@ -8,11 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from coldshelf.functions.digests import fingerprint, row_digest
-from coldshelf.functions.sql_text import named
-from coldshelf.operators.joins import union_all
+from coldshelf.functions.sql_text import literal, named
 from coldshelf.operators.slices import EntrySlices
 from coldshelf.schemas import SLICE, RowKind
-from coldshelf.sources.archive_reader import check_files, check_records, read_rows
+from coldshelf.sources.archive_reader import check_files, check_records, file_verdict, read_rows
 from coldshelf.sources.hot import HotRows
 from coldshelf.sources.scratch import stage
 from coldshelf.sources.store import Store
@@ -25,9 +24,9 @@ _STATUS = """CASE WHEN problem = 'missing' OR problem IS NULL AND read_rows IS N
     ELSE 'ok' END AS status"""
 
 
-def check_entries(entries: DataFrame, store: Store, kinds: Sequence[RowKind]) -> DataFrame:
+def check_entries(entries: DataFrame, store: Store, kinds: Sequence[RowKind], fingerprints: bool = False) -> DataFrame:
     """Read the entries' archives and add ``status``, with the findings of ``check_files`` behind it."""
-    verdicts = check_files(store.named_by(entries.select("id", "file_name")), kinds, ["id"])
+    verdicts = check_files(store.named_by(entries.select("id", "file_name")), kinds, ["id"], fingerprints)
     return entries.join(verdicts, "id", "left").selectExpr("*", _STATUS)
 
 
@@ -67,54 +66,21 @@ def compare_entries(
     Rows are matched by 128 bits of digest. Grouping by them spreads a giant slice over all tasks, and
     copies of one row collapse before the shuffle.
     """
-    archived = check_records(store.named_by(entries.select("id", "file_name")), kinds, ["id"]).selectExpr(
-        "id",
-        "IF(is_record, NULL, kind) AS kind",
-        "problem",
-        "digest",
-        "second_digest",
-        "int(is_record) AS archived",
-        "0 AS found",
-    )
-    others = [
-        rows.selectExpr(
-            "id",
-            "NULL AS kind",
-            "NULL AS problem",
-            f"{row_digest('payload', kind)} AS digest",
-            f"{row_digest('payload', kind, seed=1)} AS second_digest",
-            "0 AS archived",
-            "1 AS found",
-        )
-        for kind, rows in counterparts.items()
-    ]
-    verdicts = (
-        union_all([archived, *others])
-        .groupBy("id", "kind", "problem", "digest", "second_digest")
-        .agg(*named(archived="sum(archived)", found="sum(found)"))
-        .groupBy("id", "kind", "problem")
-        .agg(
-            *named(
-                read_rows="sum(archived)",
-                found_rows="sum(found)",
-                same_rows="sum(least(archived, found))",
-                copies="min(IF(archived > 0, found DIV archived, NULL))",
-                fingerprint=fingerprint("digest", times="archived"),
-            )
-        )
-        .groupBy("id")
-        .agg(
-            *named(
-                problem="min(problem)",
-                kind="min(kind)",
-                read_rows="IF(min(problem) IS NULL AND min(kind) IS NOT NULL, sum(read_rows), NULL)",
-                found_rows="sum(found_rows)",
-                same_rows="sum(same_rows)",
-                copies="min(copies)",
-                fingerprint="sum(fingerprint)",
-            )
-        )
+    records = check_records(store.named_by(entries.select("id", "file_name")), kinds, ["id"], digests=True)
+    row = ["id", "kind", "problem", "digest", "second_digest"]
+    both = records.selectExpr(*row, "records", "int(isnotnull(digest)) AS archived", "0 AS found")
+    for kind, rows in counterparts.items():
+        digests = row_digest("payload", kind), row_digest("payload", kind, seed=1)
+        both = both.union(rows.selectExpr("id", literal(kind.name), "NULL", *digests, "NULL", "0", "1"))
+    comparison = named(
+        **file_verdict(kinds),
+        found_rows="sum(found)",
+        same_rows="sum(least(archived, found))",
+        copies="min(IF(archived > 0, found DIV archived, NULL))",
+        fingerprint=fingerprint("digest", times="archived"),
     )
+    counts = both.groupBy(*row).agg(*named(records="sum(records)", archived="sum(archived)", found="sum(found)"))
+    verdicts = counts.groupBy("id").agg(*comparison)
     return entries.join(verdicts, "id", "left").fillna(0, ["found_rows", "same_rows"]).selectExpr("*", _STATUS)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from coldshelf.functions.dates import as_utc
 from coldshelf.functions.sql_text import literal
 from coldshelf.operators.aging import DueRows
-from coldshelf.operators.catalog import LIVE, mark_held
+from coldshelf.operators.catalog import with_entry
 from coldshelf.operators.joins import broadcast_if_small
 from coldshelf.operators.policies import Policies
 from coldshelf.operators.verification import compare_entries
@@ -43,41 +43,45 @@ def plan_archive(
 
     Only the archives of slices that the catalog alone cannot decide are opened.
     """
-    entries = catalog.where(LIVE).selectExpr(*SLICE, "id", "file_name", "content_rows", "restored_at", "purged_at")
-    by_catalog = """CASE WHEN keep_arch_days < 0 THEN 'purge' WHEN held THEN 'held' WHEN id IS NULL THEN 'new'
-        WHEN restored_at IS NOT NULL THEN 'replace' END"""
-    marked = policies.attach(mark_held(due, catalog, policies, today), "keep_arch_days")
-    known = stage(marked.join(entries, SLICE, "left").selectExpr("*", f"{by_catalog} AS action"), "draft-plan")
+    by_catalog = f"""CASE WHEN NOT {policies.setting("keeps_archive")} THEN 'purge' WHEN held THEN 'held'
+        WHEN entry IS NULL OR entry.deleted_at IS NOT NULL THEN 'new'
+        WHEN entry.restored_at IS NOT NULL THEN 'replace' END"""
+    drafted = with_entry(due, catalog, policies, today).selectExpr(
+        *due.columns,
+        f"{by_catalog} AS action",
+        "entry.file_name AS old_file_name",
+        "IF(entry.deleted_at IS NULL, entry.content_rows, NULL) AS catalog_rows",
+        "entry.id",
+        "entry.purged_at",
+    )
+    draft = stage(drafted, "draft-plan")
+    kept = [*due.columns, "old_file_name", "catalog_rows"]
 
-    undecided = known.where("action IS NULL")
+    undecided = draft.where("action IS NULL")
     groups = undecided.groupBy("kind", "data_id").count().collect()
-    keys = broadcast_if_small(undecided.select(*SLICE, "data_id", "id"), sum(group["count"] for group in groups))
+    if not groups:
+        return draft.selectExpr(*kept, "action", "CAST(NULL AS decimal(38,0)) AS old_fingerprint")
+    keys = broadcast_if_small(undecided.selectExpr(*SLICE, "data_id", "id"), sum(group["count"] for group in groups))
     due_rows = {
         table.kind: table.limited_to(policy_ids).within(keys)
         for table in tables
         if (policy_ids := {group.data_id for group in groups if group.kind == table.kind.name})
     }
-    kept = [*due.columns, "id", "content_rows AS catalog_rows", "file_name AS old_file_name"]
-    if not due_rows:
-        return known.selectExpr(*kept, "action", "CAST(NULL AS decimal(38,0)) AS old_fingerprint")
-
-    kinds = file_kinds or [table.kind for table in tables]
-    compared = compare_entries(undecided.select(*SLICE, "id", "file_name", "content_rows"), store, kinds, due_rows)
-    findings = compared.selectExpr(
+    entries = undecided.selectExpr(*SLICE, "id", "old_file_name AS file_name", "catalog_rows AS content_rows")
+    findings = compare_entries(entries, store, file_kinds or [table.kind for table in tables], due_rows).selectExpr(
         *SLICE, "status", "same_rows = read_rows AS included", "fingerprint AS old_fingerprint"
     )
     by_content = """CASE WHEN status <> 'ok' THEN 'conflict' WHEN included THEN 'replace'
         WHEN purged_at IS NOT NULL THEN 'merge' ELSE 'conflict' END"""
-    decided = known.join(findings, SLICE, "left")
+    decided = draft.join(findings, SLICE, "left")
     return decided.selectExpr(*kept, f"coalesce(action, {by_content}) AS action", "old_fingerprint")
 
 
 def with_manifest(slices: DataFrame, policies: Policies, as_of: datetime, parent: str) -> DataFrame:
     """Add to due slices what their catalog entry would say, with files under the path expression ``parent``."""
-    described = policies.attach(
-        slices,
-        "entity = 'table' AS blsingle_tbl_arch",
-        "nullif(restore_template, '') AS restore_template",
-        "date_clmn AS date_column",
+    return policies.attach(slices, blsingle_tbl_arch="whole_table", date_column="date_clmn").selectExpr(
+        "*",
+        f"nullif({policies.setting('restore_template')}, '') AS restore_template",
+        f"{slice_folder(parent)} AS file_name",
+        f"{literal(as_utc(as_of))} AS archived_at",
     )
-    return described.selectExpr("*", f"{slice_folder(parent)} AS file_name", f"{literal(as_utc(as_of))} AS archived_at")

@@ -79,7 +79,7 @@ def purge_only_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the policies that keep no archive. Gives what each of their tables lost and kept."""
     billing = Billing(spark, folder)
     database = billing.database_copy()
-    ids = [policy.id for policy in billing.policies if policy.keep_arch_days < 0]
+    ids = [policy.id for policy in billing.policies if not policy.keeps_archive]
     report = archive.run_archive(database, billing.empty_root(), billing.policies, AS_OF, purge=True, policy_ids=ids)
     return report.tables(database.rows()).select(
         *TABLE, "data_id", "entity", "purged_slices", "purged_rows", "remaining_rows", "dropped"

@@ -32,8 +32,8 @@ def catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def catalog_mark_restored(spark: SparkSession, folder: str) -> DataFrame:
     """Stamp the slices reported as restored. Gives each entry with the end of its hold."""
     billing = Billing(spark, folder)
-    entries = catalog.with_hold(_after_reports(billing, "restored"), billing.policies)
-    return entries.select("id", *SLICE, "stamped", "restored_at", "held_through")
+    hold = f"{catalog.held_through(billing.policies)} AS held_through"
+    return _after_reports(billing, "restored").selectExpr("id", *SLICE, "stamped", "restored_at", hold)
 
 
 def catalog_mark_deleted(spark: SparkSession, folder: str) -> DataFrame:

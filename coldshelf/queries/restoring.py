@@ -124,7 +124,7 @@ def archive_restore_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     billing = Billing(spark, folder)
     database, root = billing.database_copy([CALLS]), billing.empty_root()
     calls = database.tables[CALLS]
-    archiving = [policy.id for policy in billing.policies if policy.keep_arch_days >= 0]
+    archiving = [policy.id for policy in billing.policies if policy.keeps_archive]
     run_archive(database, root, billing.policies, AS_OF, purge=True, policy_ids=archiving)
     purged = calls.current()
     restore.run_restore(database, root, billing.policies, None, AS_OF, structure=Structure.STORED)

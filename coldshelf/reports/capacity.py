@@ -117,7 +117,7 @@ def forecast_volume(
     firsts = [cutoff_date(today.replace(day=1), -ahead, "MONTH") for ahead in range(1, months + 1)]
 
     def dates_of(policy: Policy) -> str:
-        ages = policy.selects_records or policy.entity == "table"
+        ages = policy.selects_records or policy.whole_table
         cutoffs = [(ages and policy.cutoff(first)) or date.min for first in firsts]
         pairs = (f"struct({literal(a)} AS forecast_date, {literal(b)} AS cutoff)" for a, b in zip(firsts, cutoffs))
         return f"array({', '.join(pairs)})"

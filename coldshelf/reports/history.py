@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from coldshelf.functions.digests import row_digest
 from coldshelf.functions.sql_text import identifier, literal, named
-from coldshelf.operators.catalog import LIVE, SHOULD_BE_HOT, with_hold
+from coldshelf.operators.catalog import LIVE, SHOULD_BE_HOT, held_through
 from coldshelf.operators.policies import Policies
 from coldshelf.operators.slices import EntrySlices
 from coldshelf.operators.verification import SOUND, compare_with_hot, read_entries
@@ -45,11 +45,12 @@ def restored_edits(catalog: DataFrame, store: Store, hot: HotRows, policies: Pol
     An edited row counts as one added and one removed. When the hold ends, the hot rows replace the archive.
     """
     restored = catalog.where(f"{LIVE} AND restored_at IS NOT NULL")
-    return with_hold(compare_with_hot(restored, store, list(hot), hot).where(SOUND), policies).selectExpr(
+    compared = compare_with_hot(restored, store, list(hot), hot).where(SOUND)
+    return compared.selectExpr(
         *SLICE,
         "same_rows",
         "found_rows - same_rows AS added_rows",
         "read_rows - same_rows AS removed_rows",
-        "held_through",
-        f"(held_through >= {literal(today)}) IS TRUE AS held",
+        f"{held_through(policies)} AS held_through",
+        f"({held_through(policies)} >= {literal(today)}) IS TRUE AS held",
     )

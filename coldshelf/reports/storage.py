@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from coldshelf.functions.sql_text import literal, named, one_of
+from coldshelf.functions.sql_text import literal, named
 from coldshelf.operators.catalog import LIVE
 from coldshelf.operators.ordering import with_running_total
 from coldshelf.operators.policies import Policies
@@ -19,9 +19,8 @@ from coldshelf.sources.store import ArchiveRoot, Store
 
 def audit(catalog: DataFrame, store: Store, policies: Policies) -> DataFrame:
     """One ``finding`` per path on which the catalog and the store disagree. No file is opened."""
-    known_policy = one_of("data_id", (policy.id for policy in policies))
     mentions = catalog.groupBy("file_name").agg(
-        *named(entry_id="min(id)", live=f"bool_or({LIVE})", ownerless=f"bool_or({LIVE} AND NOT {known_policy})")
+        *named(entry_id="min(id)", live=f"bool_or({LIVE})", ownerless=f"bool_or({LIVE} AND NOT {policies.known})")
     )
     paths = mentions.join(store.sizes(), "file_name", "full").withColumnRenamed("file_name", "file_path")
     finding = """CASE WHEN size_bytes IS NULL THEN IF(live, 'missing_file', NULL)

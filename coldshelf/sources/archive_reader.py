@@ -1,77 +1,76 @@
-"""Reading archives: by column name, with declared types, and without failing on a damaged file."""
+"""Reading archives: by column name, with declared types, and without failing on a damaged file.
+
+Spark's CSV reader cannot tell a quoted ``"NULL"`` from the null marker, read a file out of a table, or say
+which of many files is damaged. So Spark chooses and spreads the files, and tasks read them with Arrow.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from coldshelf.functions import archive_text
+from coldshelf.functions.archive_text import from_text
 from coldshelf.functions.digests import fingerprint, row_digest
-from coldshelf.functions.sql_text import any_of, choose, identifier, literal, named
-from coldshelf.schemas import BIGINT, STRING, RowKind, struct
+from coldshelf.functions.sql_text import any_of, choose, first_listed, identifier, literal, named
+from coldshelf.schemas import BIGINT, BINARY, STRING, RowKind, struct
 from coldshelf.session import task_count
 from coldshelf.sources import file_tasks
 from coldshelf.sources.store import Store
 from coldshelf.sources.tasks import map_rows
 
-_BLOCK = struct(header=STRING, block=BIGINT, text=STRING, text_bytes=BIGINT, problem=STRING)
+_BLOCK = struct(block=BIGINT, text=BINARY, text_bytes=BIGINT, problem=STRING)
+_FINDINGS = struct(kind=STRING, header=T.ArrayType(STRING), records=BIGINT, text_bytes=BIGINT, problem=STRING)
+
+# What Arrow reads directly. Other types arrive as text, for Spark to convert.
+_PLAIN_TYPES = (T.StringType, T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 # Parts written by the archive job are bounded. Any other file can hold a whole slice of any size.
 _OVERSIZED = f"size_bytes > {file_tasks.BLOCK_BYTES} AND NOT endswith(file_path, '.csv.gz')"
 
 
-def _blocks(store: Store, keep: Sequence[str]) -> DataFrame:
-    """Decompressed blocks of whole records.
+def _as_text(kind: RowKind) -> list[str]:
+    return [column.name for column in kind.payload if not isinstance(column.dataType, _PLAIN_TYPES)]
 
-    Gzip cannot be split, so one task inflates each file. The blocks of oversized files are then spread
-    over the cluster, because parsing costs many times more than inflating.
-    """
-    files = store.files.select(*dict.fromkeys([*keep, *file_tasks.BYTES_SOURCE]))
-    schema = StructType([*(files.schema[name] for name in keep), *_BLOCK])
-    tasks = task_count(files.sparkSession)
 
-    def inflated(condition: str) -> DataFrame:
-        spread = files.where(condition).repartition(tasks, "file_path", "file_offset")
-        return map_rows(spread, partial(file_tasks.inflate, store.folder), schema)
+def _arriving(kind: RowKind) -> T.StructType:
+    return struct(**{c.name: STRING if c.name in _as_text(kind) else c.dataType for c in kind.payload})
 
-    return inflated(f"NOT ({_OVERSIZED})").union(inflated(_OVERSIZED).repartition(tasks, *keep, "block"))
 
+def _payload(record: str, kind: RowKind) -> str:
+    """A record as it arrives, with its text columns converted."""
+    if not _as_text(kind):
+        return record
+    fields = [(column, f"{record}.{identifier(column.name)}") for column in kind.payload]
+    values = (f"{literal(c.name)}, {from_text(v, c.dataType) if c.name in _as_text(kind) else v}" for c, v in fields)
+    return f"named_struct({', '.join(values)})"
 
-def _fields(store: Store, kinds: Sequence[RowKind], keep: Sequence[str]) -> DataFrame:
-    """One row per record, and a closing row per file. ``text_<n>`` is the text of its kind's n-th column."""
-    recognized = " ".join(
-        f"WHEN array_contains(header, {literal(kind.id_column)}) THEN {literal(kind.name)}" for kind in kinds
-    )
-    wanted = choose("kind", {kind.name: f"array({', '.join(map(literal, kind.payload.names))})" for kind in kinds})
-    slots = range(max(len(kind.payload) for kind in kinds))
-    passed = [*keep, "problem", "text_bytes"]
-    header = f"transform({archive_text.split_fields('header')}, name -> {archive_text.from_field('name')})"
-    return (
-        _blocks(store, keep)
-        .selectExpr(*passed, "text", f"{header} AS header")
-        .selectExpr("*", f"CASE {recognized} END AS kind")
-        .selectExpr("*", f"transform({wanted}, name -> int(array_position(header, name)) - 1) AS places")
-        .selectExpr("*", f"explode_outer({archive_text.split_records('text')}) AS record")
-        .selectExpr("*", f"{archive_text.split_fields('record')} AS fields")
-        .selectExpr("*", *(f"get(fields, get(places, {n})) AS field_{n}" for n in slots))
-        .selectExpr(
-            *passed,
-            "header",
-            "kind",
-            "record IS NOT NULL AS is_record",
-            "array_size(fields) AS width",
-            *(f"{archive_text.from_field(f'field_{n}')} AS text_{n}" for n in slots),
-        )
-    )
 
+def _parse(store: Store, kinds: Sequence[RowKind], keep: Sequence[str], with_rows: Sequence[RowKind]) -> DataFrame:
+    """Rows of ``_FINDINGS`` on each block of each file, and rows with a block's records as ``rows_<n>``.
 
-def _payload(kind: RowKind, checked: bool) -> str:
-    convert = archive_text.from_checked_text if checked else archive_text.from_text
-    values = (f"{literal(c.name)}, {convert(f'text_{n}', c.dataType)}" for n, c in enumerate(kind.payload))
-    return f"named_struct({', '.join(values)})"
+    Gzip cannot be split, so one task inflates each file. The blocks of oversized files are then spread over
+    the cluster, because all that follows costs many times more than inflating.
+    """
+    files = store.files.selectExpr(*dict.fromkeys([*keep, *file_tasks.BYTES_SOURCE]))
+    kept = [files.schema[name] for name in keep]
+    columns = {kind: f"rows_{n}" for n, kind in enumerate(with_rows)}
+    layouts = [file_tasks.Layout(k.name, k.id_column, to_arrow_schema(_arriving(k)), columns.get(k)) for k in kinds]
+    result = T.StructType([*kept, *_FINDINGS, *struct(**{c: T.ArrayType(_arriving(k)) for k, c in columns.items()})])
+    inflate, parse = partial(file_tasks.inflate, store.folder), partial(file_tasks.parse, layouts)
+    tasks = task_count(files.sparkSession)
+
+    def inflate_and_parse(rows: Iterator[dict]) -> Iterator[dict]:
+        return parse(inflate(rows))
+
+    usual, oversized = (
+        files.where(size).repartition(tasks, "file_path", "file_offset") for size in (f"NOT ({_OVERSIZED})", _OVERSIZED)
+    )
+    blocks = map_rows(oversized, inflate, T.StructType([*kept, *_BLOCK])).repartition(tasks, *keep, "block")
+    return map_rows(usual, inflate_and_parse, result).union(map_rows(blocks, parse, result))
 
 
 def read_rows(store: Store, kind: RowKind, keep: Sequence[str]) -> DataFrame:
@@ -80,66 +79,53 @@ def read_rows(store: Store, kind: RowKind, keep: Sequence[str]) -> DataFrame:
     Columns that a file lacks are null, and its other columns are ignored. This is for files that have been
     checked: one that has been damaged or removed since fails the query.
     """
-    intact = "IF(problem IS NULL, is_record, raise_error(concat('archive file no longer readable: ', problem)))"
-    records = _fields(store, [kind], keep).where(intact)
-    return records.selectExpr(*keep, f"{_payload(kind, checked=False)} AS payload")
+    intact = "IF(problem IS NULL, rows_0, raise_error(concat('archive file no longer readable: ', problem)))"
+    records = _parse(store, [kind], keep, [kind]).selectExpr(*keep, f"explode({intact}) AS record")
+    return records.selectExpr(*keep, f"{_payload('record', kind)} AS payload")
 
 
-def check_records(store: Store, kinds: Sequence[RowKind], keep: Sequence[str]) -> DataFrame:
+def check_records(store: Store, kinds: Sequence[RowKind], keep: Sequence[str], digests: bool) -> DataFrame:
     """Check every field of every record.
 
-    Gives a row per record (``is_record``) with two independent digests of its values, and a closing row
-    per file. ``problem`` is null unless the row shows its file to be unreadable.
+    Gives rows that describe a file or a block of it, with its ``kind``, ``header``, number of ``records``,
+    ``text_bytes`` and any ``problem``. With ``digests`` there is also a row per record, with two independent
+    digests of its values.
     """
-    rows = {kind: f"row_{n}" for n, kind in enumerate(kinds)}
-    typed = _fields(store, kinds, keep).selectExpr(
-        "*", *(f"IF(kind = {literal(k.name)}, {_payload(k, checked=True)}, NULL) AS {row}" for k, row in rows.items())
-    )
-    misfits = {
-        kind.name: any_of(
-            f"text_{n} IS NOT NULL AND {row}.{identifier(name)} IS NULL" for n, name in enumerate(kind.payload.names)
-        )
-        for kind, row in rows.items()
-    }
-    problem = f"""CASE WHEN problem IS NOT NULL THEN problem WHEN kind IS NULL THEN 'unknown_header'
-        WHEN NOT is_record THEN NULL WHEN width IS NULL THEN 'stray_quote'
-        WHEN width <> array_size(header) THEN 'ragged_record' WHEN {choose("kind", misfits)} THEN 'bad_value' END"""
+    needed = [kind for kind in kinds if digests or _as_text(kind)]
+    rows = _parse(store, kinds, keep, needed)
+    misfits = []
+    for n, kind in enumerate(needed):
+        rows = rows.selectExpr("*", f"explode_outer(rows_{n}) AS record_{n}")
+        misfits += [f"record_{n}.{c} IS NOT NULL AND row_{n}.{c} IS NULL" for c in map(identifier, _as_text(kind))]
 
     def digest(seed: int) -> str:
-        by_kind = {kind.name: row_digest(row, kind, seed) for kind, row in rows.items()}
-        return f"IF(is_record, {choose('kind', by_kind)}, NULL)"
+        by_kind = {k.name: f"nvl2(record_{n}, {row_digest(f'row_{n}', k, seed)}, NULL)" for n, k in enumerate(needed)}
+        return choose("kind", by_kind, "CAST(NULL AS bigint)")
 
-    return typed.selectExpr(
+    return rows.selectExpr("*", *(f"{_payload(f'record_{n}', k)} AS row_{n}" for n, k in enumerate(needed))).selectExpr(
         *keep,
-        "header",
         "kind",
-        "is_record",
+        "header",
+        "records",
         "text_bytes",
-        f"{problem} AS problem",
+        f"IF({any_of(misfits)}, 'bad_value', problem) AS problem",
         f"{digest(0)} AS digest",
         f"{digest(1)} AS second_digest",
     )
 
 
-def check_files(store: Store, kinds: Sequence[RowKind], by: Sequence[str]) -> DataFrame:
-    """One verdict per group of files.
+def file_verdict(kinds: Sequence[RowKind]) -> dict[str, str]:
+    """Aggregates over ``check_records`` for a group of files. ``read_rows`` is null unless all are readable."""
+    return {
+        "problem": first_listed("problem", file_tasks.PROBLEMS),
+        "kind": first_listed("kind", [kind.name for kind in kinds]),
+        "read_rows": "IF(count(problem) = 0, sum(records), NULL)",
+    }
 
-    ``problem`` is null if all are readable. Then ``kind``, ``header`` (a JSON list), ``read_rows``,
-    ``text_bytes`` and ``fingerprint`` describe their content.
-    """
-    return (
-        check_records(store, kinds, by)
-        .groupBy(*by, "kind", "problem", *named(header="IF(is_record, NULL, to_json(header))"))
-        .agg(*named(read_rows="count_if(is_record)", text_bytes="sum(text_bytes)", fingerprint=fingerprint("digest")))
-        .groupBy(*by)
-        .agg(
-            *named(
-                problem="min(problem)",
-                kind="min(kind)",
-                header="min(header)",
-                read_rows="IF(min(problem) IS NULL, sum(read_rows), NULL)",
-                text_bytes="IF(min(problem) IS NULL, sum(text_bytes), NULL)",
-                fingerprint="sum(fingerprint)",
-            )
-        )
-    )
+
+def check_files(store: Store, kinds: Sequence[RowKind], by: Sequence[str], fingerprints: bool = False) -> DataFrame:
+    """The ``file_verdict`` of each group of files, with ``header``, ``text_bytes`` and, if asked, ``fingerprint``."""
+    more = {"header": "min(header)", "text_bytes": "IF(count(problem) = 0, sum(text_bytes), NULL)"}
+    if fingerprints:
+        more["fingerprint"] = fingerprint("digest")
+    return check_records(store, kinds, by, fingerprints).groupBy(*by).agg(*named(**file_verdict(kinds), **more))

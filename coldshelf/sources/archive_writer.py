@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 from coldshelf.functions import archive_text
 from coldshelf.functions.digests import row_digest
 from coldshelf.functions.names import TABLE_FOLDER
-from coldshelf.functions.sql_text import identifier
-from coldshelf.schemas import BOOLEAN, FILES, STRING, RowKind, struct
+from coldshelf.functions.sql_text import identifier, named
+from coldshelf.schemas import BOOLEAN, FILES, SLICE, STRING, RowKind, struct
 from coldshelf.session import task_count
 from coldshelf.sources import file_tasks
 from coldshelf.sources.folders import Folder
@@ -29,38 +29,42 @@ _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 _CHECKSUMMED = StructType([*FILES, *struct(sha256=STRING)])
 _LISTED = StructType([*FILES, *struct(is_folder=BOOLEAN)])
 
+_PARTITIONS = {
+    "archive_month": "int(date_format(content_date, 'yyyyMM'))",
+    "archive_slice": f"concat({TABLE_FOLDER}, date_format(content_date, '-yyyyMMdd'))",
+}
+
 
 def slice_folder(parent: str) -> str:
     """The folder in which ``write_slices`` puts a slice, under the path that the expression ``parent`` gives."""
-    return f"""concat({parent}, '/archive_month=', date_format(content_date, 'yyyyMM'),
-        '/archive_slice=', {TABLE_FOLDER}, '-', date_format(content_date, 'yyyyMMdd'))"""
+    return f"concat({parent}, {', '.join(f"'/{name}=', {value}" for name, value in _PARTITIONS.items())})"
 
 
-def write_slices(rows: DataFrame, kind: RowKind, target: Folder, total_rows: int) -> None:
+def write_slices(
+    slices: DataFrame, rows_of: Callable[[DataFrame], DataFrame], kind: RowKind, target: Folder, total_rows: int
+) -> None:
     """Write each slice into a folder of its own under a new folder, in one shuffle.
 
-    ``rows`` has the ``payload``, the slice's ``file_name`` from ``slice_folder`` and its number of
-    ``slice_rows``. A slice is salted into as many parts as its size calls for, so a giant one is written,
-    and later read, by many tasks, while a small one stays a single file.
+    ``rows_of`` joins each row's ``payload`` to the slices given to it. A slice is salted into as many parts
+    as its ``due_rows`` call for, so a giant one is written, and later read, by many tasks, while a small one
+    stays a single file.
     """
-    tasks = max(task_count(rows.sparkSession), total_rows // MAX_PART_ROWS)
-    part_rows = min(max(total_rows // (4 * task_count(rows.sparkSession)), MIN_PART_ROWS), MAX_PART_ROWS)
+    tasks = task_count(slices.sparkSession)
+    part_rows = min(max(total_rows // (8 * tasks), MIN_PART_ROWS), MAX_PART_ROWS)
+    targets = slices.select(*SLICE, "data_id", *named(**_PARTITIONS, parts=f"ceil(due_rows / {part_rows})"))
     # The partition number spreads copies of one row. Like the digest, it is the same when a task is retried.
-    salt = f"""IF(slice_rows <= {part_rows}, 0,
-        pmod(xxhash64({row_digest("payload", kind)}, spark_partition_id()), ceil(slice_rows / {part_rows})))"""
+    salt = f"IF(parts = 1, 0, pmod(xxhash64({row_digest('payload', kind)}, spark_partition_id()), parts))"
     columns = list(enumerate(kind.payload))
     texts = [f"{archive_text.to_text('payload.' + identifier(c.name), c.dataType)} AS text_{n}" for n, c in columns]
+    fields = [f"{archive_text.for_csv_writer(f'text_{n}')} AS {identifier(c.name)}" for n, c in columns]
     (
-        rows.selectExpr("file_name", "payload", f"{salt} AS salt")
-        .repartition(tasks, "file_name", "salt")
-        .selectExpr("file_name", *texts)
-        .selectExpr(
-            "substring_index(substring_index(file_name, '/archive_month=', -1), '/', 1) AS archive_month",
-            "substring_index(file_name, '/archive_slice=', -1) AS archive_slice",
-            *(f"{archive_text.for_csv_writer(f'text_{n}')} AS {identifier(c.name)}" for n, c in columns),
-        )
-        .write.partitionBy("archive_month", "archive_slice")
-        .options(**archive_text.CSV_WRITER_OPTIONS, **_NO_CHECKSUM_FILES, maxRecordsPerFile=MAX_PART_ROWS)
+        rows_of(targets)
+        .selectExpr(*_PARTITIONS, "payload", f"{salt} AS salt")
+        .repartition(max(tasks, total_rows // MAX_PART_ROWS), "archive_slice", "salt")
+        .selectExpr(*_PARTITIONS, *texts)
+        .selectExpr(*_PARTITIONS, *fields)
+        .write.partitionBy(*_PARTITIONS)
+        .options(**archive_text.CSV_WRITER_OPTIONS, **_NO_CHECKSUM_FILES, maxRecordsPerFile=2 * MAX_PART_ROWS)
         .csv(target.location)
     )
 

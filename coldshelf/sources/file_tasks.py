@@ -1,6 +1,6 @@
 """The byte-level work that Spark SQL has no functions for, done in tasks over Arrow batches.
 
-These helpers list, copy, compress and decompress. Splitting, typing and checking stay in Spark SQL.
+These helpers list, copy, compress, decompress and decode files. None of them loops over records.
 """
 
 from __future__ import annotations
@@ -8,16 +8,20 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import lru_cache
 from itertools import groupby
 from operator import itemgetter
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import csv
 
+from coldshelf.functions.archive_text import NULL_MARKER, SEPARATOR
 from coldshelf.sources.folders import Folder
 
 BLOCK_BYTES = 1 << 20
@@ -28,6 +32,18 @@ _LONGEST_RECORD = 1 << 30
 BYTES_SOURCE = ["file_path", "file_offset", "size_bytes", "file_data"]
 """The columns that ``open_bytes`` needs."""
 
+PROBLEMS = ("missing", "empty", "cut_gzip", "damaged_gzip", "open_quote", "unknown_header", "ragged_record", "bad_value")
+"""Why a file can be unreadable, causes before their symptoms."""
+
+
+class Layout(NamedTuple):
+    """How to read files whose header has ``id_column``, and where to put their records if these are wanted."""
+
+    kind: str
+    id_column: str
+    schema: pa.Schema
+    rows_column: str | None
+
 
 class OpenQuote(ValueError):
     """A text ends inside a quoted field."""
@@ -53,34 +69,81 @@ def _whole_records(stream: BinaryIO, size: int) -> bytes:
             raise OpenQuote
         text += line
         quotes += line.count(b'"')
-    return text
+    return bytes(text)
 
 
 def inflate(folder: Folder | None, files: Iterator[dict]) -> Iterator[dict]:
-    """Decompress files into blocks of whole records.
+    """Decompress files into blocks, each a ``text`` of the header and some whole records.
 
-    Each block has the file's ``header`` and its own ``text``. Each file ends with a row without text
-    that has either its ``text_bytes`` or the ``problem`` that cut it short.
+    A file's last block has no records, and either the file's ``text_bytes`` or the ``problem`` that ended it.
     """
     for file in files:
         try:
             with open_bytes(folder, file) as raw, gzip.GzipFile(fileobj=raw, mode="rb") as stream:
-                file["header"] = _whole_records(stream, 0).decode().removesuffix("\n")
-                while text := _whole_records(stream, BLOCK_BYTES).decode():
-                    yield {**file, "block": stream.tell(), "text": text if text.endswith("\n") else text + "\n"}
-                file["text_bytes"] = stream.tell()
-                file["problem"] = None if file["text_bytes"] else "empty"
+                header = _whole_records(stream, 0).removesuffix(b"\n") + b"\n"
+                while records := _whole_records(stream, BLOCK_BYTES):
+                    yield {**file, "block": stream.tell(), "text": header + records}
+                end = {"text": header, "text_bytes": stream.tell()} if stream.tell() else {"problem": "empty"}
         except FileNotFoundError:
-            file["problem"] = "missing"
+            end = {"problem": "missing"}
         except EOFError:
-            file["problem"] = "cut_gzip"
+            end = {"problem": "cut_gzip"}
         except (gzip.BadGzipFile, zlib.error):
-            file["problem"] = "damaged_gzip"
-        except UnicodeDecodeError:
-            file["problem"] = "not_utf8"
+            end = {"problem": "damaged_gzip"}
         except OpenQuote:
-            file["problem"] = "open_quote"
-        yield file
+            end = {"problem": "open_quote"}
+        yield {**file, **end}
+
+
+def _read_csv(text: bytes, schema: pa.Schema) -> pa.Table:
+    """The columns of ``schema`` from archive text, or all columns if it is empty."""
+    # Arrow's vectorized scan can overlook a separator that follows a NUL character, so these get a stand-in.
+    stand_in = uuid.uuid4().hex if b"\0" in text else None
+    text = text.replace(b"\0", stand_in.encode()) if stand_in else text
+    table = csv.read_csv(
+        pa.py_buffer(text),
+        csv.ReadOptions(use_threads=False, block_size=len(text) + 1),
+        csv.ParseOptions(delimiter=SEPARATOR, newlines_in_values=True, ignore_empty_lines=False),
+        csv.ConvertOptions(
+            column_types=schema,
+            include_columns=schema.names,
+            include_missing_columns=True,
+            null_values=[NULL_MARKER],
+            strings_can_be_null=True,
+            quoted_strings_can_be_null=False,
+            true_values=["t"],
+            false_values=["f"],
+        ),
+    )
+    table.validate(full=True)
+    if not stand_in:
+        return table
+    columns = [pc.replace_substring(c, stand_in, "\0") if pa.types.is_string(c.type) else c for c in table.columns]
+    return pa.table(columns, table.schema)
+
+
+def parse(layouts: Sequence[Layout], blocks: Iterator[dict]) -> Iterator[dict]:
+    """Read each block by the first layout that fits its header.
+
+    Gives the block with its ``kind``, ``header`` and number of ``records``, or with its ``problem``. If the
+    layout asks for it, the records follow as a further row.
+    """
+    names_in = lru_cache(maxsize=256)(lambda header: _read_csv(header, pa.schema([])).column_names)
+    for block in blocks:
+        try:
+            if not block.get("problem"):
+                block["header"] = names_in(_whole_records(io.BytesIO(block["text"]), 0))
+                layout = next((layout for layout in layouts if layout.id_column in block["header"]), None)
+                block["problem"] = None if layout else "unknown_header"
+            if not block["problem"]:
+                block["kind"] = layout.kind
+                records = _read_csv(block["text"], layout.schema)
+                if layout.rows_column and len(records):
+                    yield {**block, "header": None, layout.rows_column: records}
+                block["records"] = len(records)
+        except (pa.ArrowInvalid, UnicodeDecodeError) as error:
+            block["problem"] = "ragged_record" if "CSV parse error" in str(error) else "bad_value"
+        yield block
 
 
 def _pour(folder: Folder | None, file: dict, sink: BinaryIO | None = None) -> dict:
@@ -109,7 +172,7 @@ def deflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         runs = pc.run_end_encode(batch["target_path"])
         lines = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["line"].cast(pa.binary()))
-        members = [gzip.compress(text, compresslevel=6, mtime=0) for text in pc.binary_join(lines, b"").to_pylist()]
+        members = [gzip.compress(text, compresslevel=5, mtime=0) for text in pc.binary_join(lines, b"").to_pylist()]
         yield pa.record_batch({"target_path": runs.values, "file_data": pa.array(members, pa.binary())})
 
 

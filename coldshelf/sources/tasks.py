@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,24 +14,43 @@ _BATCH_BYTES = 8 << 20
 _BATCH_ROWS = 10_000
 
 
+def _size(value: object) -> int:
+    if isinstance(value, pa.Table):
+        return value.get_total_buffer_size()
+    return len(value) if isinstance(value, (str, bytes)) else 0
+
+
+def _column(values: list, data_type: pa.DataType) -> pa.Array:
+    """Values as an Arrow column. An Arrow table stands for a list of structs, and is not taken apart."""
+    tables = [value for value in values if isinstance(value, pa.Table)]
+    if not tables:
+        return pa.array(values, data_type)
+    columns = [column.combine_chunks() for column in pa.concat_tables(tables).columns]
+    offsets = list(accumulate((0 if value is None else len(value) for value in values), initial=0))
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, fields=data_type.value_type), data_type)
+
+
 def map_rows(frame: DataFrame, work: Callable[[Iterator[dict]], Iterator[dict]], schema: StructType) -> DataFrame:
     """Run ``work`` over each partition of a frame whose rows stand for files, or for work in a database.
 
     Rows go in and out as dicts; keys outside ``schema`` are dropped and missing ones are null. Output
     batches are bounded in bytes, so a task's memory does not depend on the size of its files.
     """
-    arrow_schema = to_arrow_schema(schema)
+    fields = to_arrow_schema(schema)
     names = schema.names
 
+    def batch_of(rows: list[list]) -> pa.RecordBatch:
+        return pa.record_batch([_column(values, field.type) for values, field in zip(zip(*rows), fields)], fields)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0
         for row in work(row for batch in batches for row in batch.to_pylist()):
-            pending.append({name: row.get(name) for name in names})
-            size += sum(len(value) for value in pending[-1].values() if isinstance(value, (str, bytes)))
+            pending.append([row.get(name) for name in names])
+            size += sum(map(_size, pending[-1]))
             if size >= _BATCH_BYTES or len(pending) >= _BATCH_ROWS:
-                yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+                yield batch_of(pending)
                 pending, size = [], 0
         if pending:
-            yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+            yield batch_of(pending)
 
     return frame.mapInArrow(run, schema)
