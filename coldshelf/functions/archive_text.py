@@ -7,6 +7,8 @@ and structs are stored as JSON.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import types as T
 
 from coldshelf.functions.sql_text import literal, type_name
@@ -83,7 +85,9 @@ def from_text(text: str, data_type: T.DataType) -> str:
         value = f"from_json({text}, {literal(type_name(_with_text_leaves(data_type)))})"
     else:
         value = text
-    value = f"try_cast({value} AS {type_name(data_type)})"
+    # A map key cannot become null, so keys other than text leave only the cast that fails on a bad value.
+    cast = "CAST" if re.search("map<(?!string,)", type_name(data_type)) else "try_cast"
+    value = f"{cast}({value} AS {type_name(data_type)})"
     spelling = _spelling(data_type)
     whole = literal(rf"(?s)\A{spelling}\z")
     return f"CASE WHEN {text} RLIKE {whole} THEN {value} END" if spelling else value

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -66,10 +66,15 @@ def one_of(subject: str, values: Iterable[object]) -> str:
     return f"{subject} IN ({listed})" if listed else "false"
 
 
-def first_listed(column: str, values: Iterable[str]) -> str:
+def first_listed(column: str, values: Sequence[str]) -> str:
     """An aggregate: the earliest of ``values`` that the column takes. Unlike ``min`` of text, it needs no sort."""
-    listed = f"array({', '.join(map(literal, values))})"
-    return f"element_at({listed}, int(min(array_position({listed}, {column}))))"
+    position = choose(column, {value: str(n) for n, value in enumerate(values)})
+    return choose(f"min({position})", {n: literal(value) for n, value in enumerate(values)})
+
+
+def within_days(column: str, first: date | None, last: date | None) -> str:
+    """Whether a date or timestamp column lies in a span of days, in a form that reaches the scan."""
+    return f"{identifier(column)} >= {literal(first)} AND {identifier(column)} < date_add({literal(last)}, 1)"
 
 
 def struct_of(names: Iterable[str]) -> str:

@@ -52,6 +52,12 @@ class Run:
     def finished(self) -> bool:
         return self.folder.info("finished.json").is_file
 
+    @property
+    def state(self) -> str:
+        if self.finished:
+            return self.folder.read_json("finished.json")["how"]
+        return "in progress" if self.open_attempts() else "stopped"
+
     def finish(self, how: str) -> None:
         self.folder.create_json("finished.json", {"how": how})
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from coldshelf.functions.sql_text import literal, named, one_of
 from coldshelf.jobs.archive import run_archive
 from coldshelf.jobs.expire import run_expiry
+from coldshelf.jobs.recovery import resume
 from coldshelf.operators.calendars import Schedule, running_on
 from coldshelf.operators.catalog import LIVE
 from coldshelf.operators.joins import union_all
@@ -35,7 +36,7 @@ def run_scheduled(
     """Archive under the policies that have a slot on ``run_date``, then expire old archives of all policies.
 
     Gives per policy whether it ``ran``, and its ``archived_slices``, ``purged_rows`` and ``expired_slices``.
-    Faulty policies and schedules are logged and do not stop the others.
+    Faulty policies and schedules are logged and do not stop the others. A stopped run is finished first.
     """
     for policy in policies:
         if problems := setting_problems(policy, policies):
@@ -43,6 +44,8 @@ def run_scheduled(
     for schedule in schedules:
         if schedule.problems:
             log.warning("schedule of policy %s: %s", schedule.data_id, ", ".join(schedule.problems))
+    if stopped := resume(root, database.business_tables):
+        log.warning("finished the stopped run %s first", stopped.name)
     as_of = datetime.combine(run_date, time())
     running = running_on(root.spark, schedules, run_date)
     archived = run_archive(database, root, policies, as_of, purge=purge, policy_ids=running).slices

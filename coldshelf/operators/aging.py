@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from coldshelf.functions.dates import cutoff_date
 from coldshelf.functions.digests import fingerprint, row_digest
-from coldshelf.functions.sql_text import any_of, bind_cutoff, choose, identifier, literal, named, struct_of
+from coldshelf.functions.sql_text import any_of, bind_cutoff, choose, identifier, literal, named, struct_of, within_days
 from coldshelf.operators.joins import union_all
 from coldshelf.operators.policies import Policies, Policy, per_policy, without_failing
 from coldshelf.schemas import SLICE, TABLE, RowKind
@@ -61,6 +61,14 @@ class DueRows:
     def limited_to(self, policy_ids: Collection[int]) -> DueRows:
         return replace(self, rules=[rule for rule in self.rules if rule.policy.id in policy_ids])
 
+    def between(self, spans: Mapping[int, tuple[date, date]]) -> DueRows:
+        """Limited to some policies, and for each to its first and last day of interest, which prunes the scan."""
+        rules = [
+            replace(rule, aged=f"{rule.aged} AND {within_days(rule.policy.date_clmn, *spans[rule.policy.id])}")
+            for rule in self.limited_to(spans).rules
+        ]
+        return replace(self, rules=rules)
+
     def _aged(self) -> DataFrame:
         return self.rows.where(any_of(rule.aged for rule in self.rules))
 

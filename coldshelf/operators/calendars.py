@@ -109,14 +109,14 @@ def backlog_per_slot(rows: DataFrame, time_column: str, schedules: Iterable[Sche
     start = choose("data_id", {data_id: f"{schedule.work_start}L" for data_id, schedule in by_id.items()}, "0L")
     runs = choose("data_id", {data_id: schedule.has_slot_on("d") for data_id, schedule in by_id.items()}, "false")
     times = rows.selectExpr("schemaname", f"unix_micros(CAST({identifier(time_column)} AS timestamp)) AS micros")
-    slot_day = f"get(filter(sequence(earliest, earliest + {_LONGEST_WAIT_DAYS}), d -> {runs}), 0)"
+    next_day = f"slice(filter(sequence(earliest, earliest + {_LONGEST_WAIT_DAYS}), d -> {runs}), 1, 1)"
     return (
         per_policy(times.where("micros IS NOT NULL"), {policy: "true" for policy in policies if policy.id in by_id})
         .groupBy("data_id", *named(earliest=f"{_day_since('micros', start)} + 1"))
         .agg(*named(waiting="count(*)"))
-        .groupBy("data_id", *named(slot=f"timestamp_micros(unix_date({slot_day}) * {DAY_MICROS} + {start})"))
+        .selectExpr("*", f"explode({next_day}) AS slot_day")
+        .groupBy("data_id", *named(slot=f"timestamp_micros(unix_date(slot_day) * {DAY_MICROS} + {start})"))
         .agg(*named(backlog_rows="sum(waiting)"))
-        .where("slot IS NOT NULL")
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldshelf.functions.sql_text import identifier, literal, named, struct_of
+from coldshelf.functions.sql_text import identifier, literal, named, struct_of, within_days
 from coldshelf.operators.joins import broadcast_if_small, union_all
 from coldshelf.schemas import SLICE, TABLE, RowKind
 from coldshelf.sources.hot import HotRows
@@ -29,29 +29,36 @@ class EntrySlices:
     """
 
     def __init__(self, entries: DataFrame):
-        per_column = dict(entries.groupBy("date_column").count().collect())
+        count, self._first, self._last, self._date_columns = entries.selectExpr(
+            "count(*)", "min(content_date)", "max(content_date)", "collect_set(date_column)"
+        ).first()
         keys = entries.selectExpr(f"{struct_of([*SLICE, 'id', 'date_column'])} AS _entry")
-        self._keys = broadcast_if_small(keys, sum(per_column.values()))
-        self._date_columns = set(per_column)
+        self._keys = broadcast_if_small(keys, count)
 
-    def _matches(self, kind: RowKind) -> list[Column]:
-        return [
-            F.expr(f"""schemaname = _entry.schemaname AND tblname = _entry.tblname
+    def _memberships(self, kind: RowKind) -> dict[str, Column]:
+        return {
+            name: F.expr(f"""schemaname = _entry.schemaname AND tblname = _entry.tblname
                 AND CAST({identifier(name)} AS date) = _entry.content_date
                 AND coalesce(_entry.date_column, {literal(kind.date_column)}) = {literal(name)}""")
             for name in kind.date_columns
             if name == kind.date_column or name in self._date_columns
-        ]
+        }
 
     def rows_inside(self, rows: DataFrame, kind: RowKind, *extra: str) -> DataFrame:
-        """The hot rows of the slices, each as a ``payload`` with its table and the ``id`` of its entry."""
-        matched = union_all(rows.join(self._keys, match) for match in self._matches(kind))
+        """The hot rows of the slices, each as a ``payload`` with its table and the ``id`` of its entry.
+
+        Archived days are old and most hot rows are not, so the scan is limited to the entries' span of days.
+        """
+        matched = union_all(
+            rows.where(within_days(name, self._first, self._last)).join(self._keys, membership)
+            for name, membership in self._memberships(kind).items()
+        )
         return matched.selectExpr(*TABLE, "_entry.id", f"{struct_of(kind.payload.names)} AS payload", *extra)
 
     def rows_outside(self, rows: DataFrame, kind: RowKind) -> DataFrame:
         """The hot table less all rows of the slices."""
-        for match in self._matches(kind):
-            rows = rows.join(self._keys, match, "left_anti")
+        for membership in self._memberships(kind).values():
+            rows = rows.join(self._keys, membership, "left_anti")
         return rows
 
 

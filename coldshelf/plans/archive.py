@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from coldshelf.functions.dates import as_utc
-from coldshelf.functions.sql_text import literal
+from coldshelf.functions.sql_text import literal, named
 from coldshelf.operators.aging import DueRows
 from coldshelf.operators.catalog import with_entry
 from coldshelf.operators.joins import broadcast_if_small
@@ -58,14 +58,15 @@ def plan_archive(
     kept = [*due.columns, "old_file_name", "catalog_rows"]
 
     undecided = draft.where("action IS NULL")
-    groups = undecided.groupBy("kind", "data_id").count().collect()
+    extent = named(slices="count(*)", first="min(content_date)", last="max(content_date)")
+    groups = undecided.groupBy("kind", "data_id").agg(*extent).collect()
     if not groups:
         return draft.selectExpr(*kept, "action", "CAST(NULL AS decimal(38,0)) AS old_fingerprint")
-    keys = broadcast_if_small(undecided.selectExpr(*SLICE, "data_id", "id"), sum(group["count"] for group in groups))
+    keys = broadcast_if_small(undecided.selectExpr(*SLICE, "data_id", "id"), sum(group.slices for group in groups))
     due_rows = {
-        table.kind: table.limited_to(policy_ids).within(keys)
+        table.kind: table.between(spans).within(keys)
         for table in tables
-        if (policy_ids := {group.data_id for group in groups if group.kind == table.kind.name})
+        if (spans := {group.data_id: (group.first, group.last) for group in groups if group.kind == table.kind.name})
     }
     entries = undecided.selectExpr(*SLICE, "id", "old_file_name AS file_name", "catalog_rows AS content_rows")
     findings = compare_entries(entries, store, file_kinds or [table.kind for table in tables], due_rows).selectExpr(

@@ -3,3 +3,22 @@
 Each function takes a session and that folder and returns a frame. Jobs run on a working copy in scratch
 space, so the folder is only ever read. They double as examples of the library and as dry runs.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from coldshelf.queries import archiving, audits, catalog, files, restoring, selection, statistics, streams, timing
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The queries by name."""
+    return {
+        name: function
+        for module in (archiving, audits, catalog, files, restoring, selection, statistics, streams, timing)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -87,7 +87,8 @@ def _expected_arrivals(known: DataFrame, today: date, horizon: date) -> DataFram
     are already there with a future date, such as prices with an end, count towards their month.
     """
     this_month = literal(today.replace(day=1))
-    monthly = known.groupBy("data_id", *named(month=month_of("content_date"))).agg(*named(rows="sum(rows)"))
+    sums = named(rows="sum(rows)", ahead=f"sum(IF(content_date >= {literal(today)}, rows, 0))")
+    monthly = known.groupBy("data_id", *named(month=month_of("content_date"))).agg(*sums)
     past = monthly.where(f"month < {this_month}").groupBy("data_id").agg(*named(first="min(month)"))
     middle, mean = "unix_date(month) + (day(last_day(month)) - 1) / 2", "coalesce(rows, 0) / day(last_day(month))"
     trends = (
@@ -96,7 +97,8 @@ def _expected_arrivals(known: DataFrame, today: date, horizon: date) -> DataFram
         .groupBy("data_id")
         .agg(*named(level=f"avg({mean})", centre=f"avg({middle})", slope=f"coalesce(regr_slope({mean}, {middle}), 0)"))
     )
-    expected = f"greatest(level + slope * (unix_date(content_date) - centre) - {mean}, 0) AS rows"
+    there_already = f"coalesce(ahead, 0) / (datediff(last_day(month), greatest(month, {literal(today)})) + 1)"
+    expected = f"greatest(level + slope * (unix_date(content_date) - centre) - {there_already}, 0) AS rows"
     return (
         trends.selectExpr("*", f"explode(sequence({literal(today)}, {literal(horizon)})) AS content_date")
         .selectExpr("*", f"{month_of('content_date')} AS month")

@@ -49,18 +49,19 @@ def write_slices(
     as its ``due_rows`` call for, so a giant one is written, and later read, by many tasks, while a small one
     stays a single file.
     """
-    tasks = task_count(slices.sparkSession)
-    part_rows = min(max(total_rows // (8 * tasks), MIN_PART_ROWS), MAX_PART_ROWS)
-    targets = slices.select(*SLICE, "data_id", *named(**_PARTITIONS, parts=f"ceil(due_rows / {part_rows})"))
+    part_rows = min(max(total_rows // (8 * task_count(slices.sparkSession)), MIN_PART_ROWS), MAX_PART_ROWS)
+    tasks = max(task_count(slices.sparkSession), total_rows // MAX_PART_ROWS)
+    placing = named(first_task="bigint(hash(schemaname, tblname, content_date))", parts=f"ceil(due_rows / {part_rows})")
+    targets = slices.select(*SLICE, "data_id", *named(**_PARTITIONS), *placing)
     # The partition number spreads copies of one row. Like the digest, it is the same when a task is retried.
-    salt = f"IF(parts = 1, 0, pmod(xxhash64({row_digest('payload', kind)}, spark_partition_id()), parts))"
+    salt = f"IF(parts = 1, 0, pmod({row_digest('payload', kind)} % parts + spark_partition_id(), parts))"
     columns = list(enumerate(kind.payload))
     texts = [f"{archive_text.to_text('payload.' + identifier(c.name), c.dataType)} AS text_{n}" for n, c in columns]
     fields = [f"{archive_text.for_csv_writer(f'text_{n}')} AS {identifier(c.name)}" for n, c in columns]
     (
         rows_of(targets)
-        .selectExpr(*_PARTITIONS, "payload", f"{salt} AS salt")
-        .repartition(max(tasks, total_rows // MAX_PART_ROWS), "archive_slice", "salt")
+        .selectExpr(*_PARTITIONS, "payload", f"int(pmod(first_task + {salt}, {tasks})) AS task")
+        .repartitionById(tasks, "task")
         .selectExpr(*_PARTITIONS, *texts)
         .selectExpr(*_PARTITIONS, *fields)
         .write.partitionBy(*_PARTITIONS)

@@ -7,7 +7,7 @@ import gzip
 from pyspark.sql import DataFrame, SparkSession
 
 from coldshelf.functions import archive_text
-from coldshelf.functions.names import DATED_PATH, slice_of_dated_path, stays_under_root
+from coldshelf.functions.names import DATED_PATH, slice_of_dated_path
 from coldshelf.functions.sql_text import identifier, literal, named
 from coldshelf.schemas import FILES, RowKind
 from coldshelf.sources import file_tasks
@@ -62,8 +62,8 @@ def write_tree(rows: DataFrame, kind: RowKind, location: str | Folder) -> Store:
         for n, column in enumerate(kind.payload)
     }
     members = (
-        rows.where("content_date IS NOT NULL AND tblname <> '' AND NOT contains(concat(schemaname, tblname), '/')")
-        .where(stays_under_root("concat(schemaname, '/', tblname, '.gz')"))
+        rows.where("content_date IS NOT NULL AND schemaname NOT IN ('', '.', '..') AND tblname <> ''")
+        .where("NOT contains(schemaname, '/') AND NOT contains(tblname, '/')")
         .select(*named(target_path=DATED_PATH, **texts))
         .select("target_path", *named(line=_line(list(texts))))
         .hint("rebalance", "target_path")

@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType
 
-from coldshelf.functions.sql_text import any_of, identifier, literal
+from coldshelf.functions.sql_text import any_of, within_days
 from coldshelf.session import prepare
 
 _ONE_DAY = timedelta(days=1)
@@ -24,20 +24,18 @@ class JdbcTable:
     properties: Mapping[str, str] = field(default_factory=dict)
 
 
-def _day_ranges(days: Iterable[date]) -> list[tuple[date, date]]:
-    """Half-open ranges that cover exactly the days, with neighbours joined."""
-    ranges: list[tuple[date, date]] = []
+def _spans(days: Iterable[date]) -> list[tuple[date, date]]:
+    """The first and last day of each run of consecutive days."""
+    spans: list[tuple[date, date]] = []
     for day in sorted(set(days)):
-        start = ranges.pop()[0] if ranges and ranges[-1][1] == day else day
-        ranges.append((start, day + _ONE_DAY))
-    return ranges
+        first = spans.pop()[0] if spans and spans[-1][1] + _ONE_DAY == day else day
+        spans.append((first, day))
+    return spans
 
 
 def on_days(rows: DataFrame, date_column: str, days: Iterable[date]) -> DataFrame:
-    """The rows of the given UTC days. The filter compares the bare column, so it reaches the scan."""
-    column = identifier(date_column)
-    ranges = (f"{column} >= {literal(start)} AND {column} < {literal(end)}" for start, end in _day_ranges(days))
-    return rows.where(any_of(ranges))
+    """The rows of the given UTC days."""
+    return rows.where(any_of(within_days(date_column, *span) for span in _spans(days)))
 
 
 def _scan_database(spark: SparkSession, source: JdbcTable, date_column: str, days: Iterable[date]) -> DataFrame:

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from coldshelf.session import build_session
+from tests.shop import Shop
 
 
 def pytest_addoption(parser):
@@ -27,6 +28,11 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def shop(spark, tmp_path):
+    return Shop(spark, tmp_path)
+
+
 @pytest.fixture(scope="session")
 def tables_folder(request):
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables"))

@@ -1,24 +1,18 @@
 """Every ready-made query over the billing tables, against SQL, brute force or its error bound."""
 
-import inspect
 import math
 import statistics as stats
 from collections import Counter
 
 import pytest
 
-from coldshelf.queries import archiving, audits, catalog, files, restoring, selection, statistics, streams, timing
+from coldshelf.queries import all_queries, audits, selection, statistics
 from coldshelf.queries.sql import stated_queries, stated_result
 from tests.brute_force.expected import EXPECTED, NOW, TODAY
 from tests.brute_force.world import World, grouped
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
-QUERIES = {
-    name: function
-    for module in (archiving, audits, catalog, files, restoring, selection, statistics, streams, timing)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+QUERIES = all_queries()
 
 
 def test_no_query_goes_untested():
