@@ -2,7 +2,7 @@ WITH entries AS (
     SELECT e.*, size_bytes, blsingle_tbl_arch AND t.tablename IS NULL AS needs_table
     FROM archive_catalog e
     LEFT JOIN archive_files ON file_path = file_name
-    LEFT JOIN table_listing t ON t.schemaname = e.schemaname AND t.tablename = e.tblname
+    LEFT JOIN (SELECT DISTINCT * FROM table_listing) t ON t.schemaname = e.schemaname AND t.tablename = e.tblname
     WHERE deleted_at IS NULL AND purged_at IS NOT NULL AND restored_at IS NULL
       AND data_id IN (SELECT id FROM retention_policies)
 )

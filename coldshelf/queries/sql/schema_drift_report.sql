@@ -1,5 +1,5 @@
 WITH matches AS (
-    SELECT p.id AS data_id, schemaname, tablename AS tblname, restore_template
+    SELECT DISTINCT p.id AS data_id, schemaname, tablename AS tblname, restore_template
     FROM retention_policies p JOIN table_listing USING (schemaname)
     WHERE try(regexp_matches(tablename, tblname_pattern))
       AND restore_template IN (SELECT table_schema || '.' || table_name FROM table_columns)

@@ -40,8 +40,14 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def task_count(spark: SparkSession) -> int:
-    """The number of tasks for file work, whose cost Spark cannot tell from the size of a shuffle."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """The number of tasks for file work, whose cost Spark cannot tell from the size of a shuffle.
+
+    This is the number of shuffle partitions, but at least one per core, and on a cluster of fixed size at
+    most four.
+    """
+    cores, partitions = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    can_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true"
+    return max(cores, partitions if can_grow else min(partitions, 4 * cores))
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -17,7 +17,7 @@ from coldshelf.operators.slices import sliced
 from coldshelf.schemas import BIGINT, BOOLEAN, DATE, SLICE, STRING, TIMESTAMP, RowKind, struct
 from coldshelf.sources.store import ArchiveRoot
 from coldshelf.sources.versioned import VersionedTable
-from coldshelf.streaming.batches import Checkpoint, settle
+from coldshelf.streaming.batches import Checkpoint
 
 LATE_SLICES = struct(
     schemaname=STRING,
@@ -71,8 +71,15 @@ def watch_late_rows(
         .agg(*named(late_rows="count(*)", first_loaded_at="min(loaded_at)", last_loaded_at="max(loaded_at)"))
     )
 
+    # A slice's totals only ever grow, so the newest are the greatest.
+    newest = named(
+        late_rows="max(late_rows)", first_loaded_at="min(first_loaded_at)", last_loaded_at="max(last_loaded_at)"
+    )
+
     def apply(batch: DataFrame, tag: str) -> None:
-        changed = settle(batch, table.spark)
-        table.update(lambda known: known.join(changed, SLICE, "left_anti").unionByName(changed), tag)
+        if table.has(tag):
+            # Spark advances its state only when a batch is computed.
+            batch.write.format("noop").mode("append").save()
+        table.update(lambda known: known.unionByName(batch).groupBy(*SLICE, "archive_live").agg(*newest), tag)
 
     return checkpoint.for_each_batch(late, apply, mode="update")
