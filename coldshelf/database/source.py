@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from coldshelf.database import statements
 from coldshelf.database.dialects import Dialect, quoted
+from coldshelf.database.statements import Work
 from coldshelf.functions import archive_text
 from coldshelf.functions.sql_text import any_of, choose, identifier, literal, named, one_of
 from coldshelf.schemas import BIGINT, COLUMNS, STRING, TABLE, RowKind, struct
@@ -56,13 +57,13 @@ class SqlDatabase:
         self.connections = connections
 
     def send(
-        self, work: statements.Work, items: DataFrame, by: Sequence[str], result: T.StructType, order: Sequence[str] = ()
+        self, work: Work, items: DataFrame, by: Sequence[str], result: T.StructType, order: Sequence[str] = ()
     ) -> DataFrame:
         """Spread ``items`` over the connections ``by`` some columns. The work is done when the result is computed."""
         spread = items.repartition(self.connections, *by).sortWithinPartitions(*by, *order)
         return map_rows(spread, partial(statements.per_schema, self.dialect, work), result)
 
-    def change(self, work: statements.Work, items: DataFrame, by: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    def change(self, work: Work, items: DataFrame, by: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
         """``send`` for work that answers each item with its keys and the ``problem`` that undid it, if any."""
         return self.send(work, items, by, T.StructType([*items.select(*by).schema, *struct(problem=STRING)]), order)
 

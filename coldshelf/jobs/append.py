@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -89,22 +90,24 @@ def archive_table(
         append_slices(run, sliced, kind, as_of, data_id, run.tag("appended"))
 
 
-def read_table(root: ArchiveRoot, schemaname: str, tblname: str) -> DataFrame:
+def read_table(root: ArchiveRoot, schemaname: str, tblname: str, if_none: StructType | None = None) -> DataFrame:
     """All live archived rows of a table, typed by what its entries store. No hot table is needed.
 
-    If the columns changed over time, each day is read with its own, and those that it lacks are null.
+    If the columns changed over time, each day is read with its own, and those that it lacks are null. A table
+    without archives is an error, unless ``if_none`` gives the schema for an empty result.
     """
-    entries = root.catalog.read().where(
-        f"{LIVE} AND schemaname = {literal(schemaname)} AND tblname = {literal(tblname)}"
-    )
-    described = entries.selectExpr("file_name", "column_types", "to_json(column_types) AS layout")
-    layouts = described.select("layout", "column_types").distinct().collect()
-    if not layouts or any(layout is None for layout, _ in layouts):
+    own = f"schemaname = {literal(schemaname)} AND tblname = {literal(tblname)}"
+    entries = root.catalog.read().where(f"{LIVE} AND {own}").selectExpr("*", "to_json(column_types) AS layout")
+    layouts = dict(entries.select("layout", "column_types").distinct().collect())
+    if not layouts and if_none is not None:
+        return root.spark.createDataFrame([], if_none)
+    if not layouts or None in layouts:
         raise LookupError(f"{schemaname}.{tblname} has no archives, or some without stored column types")
-    table = None
-    for layout, columns in sorted(layouts):
-        payload = StructType.fromDDL(", ".join(f"{identifier(name)} {data_type}" for name, data_type in columns))
-        files = root.store().named_by(described.where(f"layout = {literal(layout)}").select("file_name"))
-        rows = read_rows(files, RowKind("rows", payload.names[0], "", payload), []).select("payload.*")
-        table = rows if table is None else table.unionByName(rows, allowMissingColumns=True)
-    return table
+
+    def read_layout(layout: str) -> DataFrame:
+        columns = (f"{identifier(name)} {data_type}" for name, data_type in layouts[layout])
+        payload = StructType.fromDDL(", ".join(columns))
+        files = root.store().named_by(entries.where(f"layout = {literal(layout)}").select("file_name"))
+        return read_rows(files, RowKind("rows", payload.names[0], "", payload), []).select("payload.*")
+
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(read_layout, sorted(layouts)))

@@ -35,7 +35,8 @@ def _remove_rows(
     def rewrite(kind: RowKind) -> None:
         table = database.tables[kind]
         holders = slices.rows_inside(table.read_with_files(), kind, DATA_FILE).select(DATA_FILE).distinct().collect()
-        table.rewrite([row[0] for row in holders], partial(change, slices, kind), run.tag("removed"), expected[kind.name])
+        file_names = [name for (name,) in holders]
+        table.rewrite(file_names, partial(change, slices, kind), run.tag("removed"), expected[kind.name])
 
     side_by_side(database.spark, [partial(rewrite, kind) for kind in database.kinds if kind.name in expected])
     run.reached(ROWS_REMOVED)

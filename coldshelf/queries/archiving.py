@@ -102,7 +102,8 @@ def purge_slices(spark: SparkSession, folder: str) -> DataFrame:
     database = billing.database_copy([CALLS])
     purged = purge_verified(database, billing.root_copy(), AS_OF).where("rows_removed > 0")
     removed = purged.groupBy(*TABLE).agg(*named(slices_removed="count(*)", rows_removed="sum(rows_removed)"))
-    left = database.tables[CALLS].read().groupBy(*TABLE).agg(*named(rows_left="count(*)", charge_left=money_sum("charge")))
+    calls = database.tables[CALLS].read()
+    left = calls.groupBy(*TABLE).agg(*named(rows_left="count(*)", charge_left=money_sum("charge")))
     return removed.join(left, TABLE, "full").fillna(0)
 
 

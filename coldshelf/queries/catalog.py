@@ -38,7 +38,8 @@ def catalog_mark_restored(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_mark_deleted(spark: SparkSession, folder: str) -> DataFrame:
     """Stamp the archives reported as removed. Gives each entry; those stamped stay as tombstones."""
-    return _after_reports(Billing(spark, folder), "deleted").select("id", *SLICE, "content_rows", "stamped", "deleted_at")
+    entries = _after_reports(Billing(spark, folder), "deleted")
+    return entries.select("id", *SLICE, "content_rows", "stamped", "deleted_at")
 
 
 def catalog_rebuild(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,7 +50,7 @@ def archive_and_verify_events(spark: SparkSession, folder: str) -> DataFrame:
     aged = aged_rows(billing.table("events"), "ts", *EVENTS_AGE, EVENTS_AS_OF.date())
     archive_table(root, aged, "logs", "events", "ts", EVENTS_AS_OF)
     both = aged.selectExpr("struct(*) AS event", "1 AS source", "0 AS archived").union(
-        read_table(root, "logs", "events").selectExpr("struct(*)", "0", "1")
+        read_table(root, "logs", "events", if_none=aged.schema).selectExpr("struct(*)", "0", "1")
     )
     days = (
         both.groupBy("event")
@@ -121,9 +121,9 @@ def common_column_projection(spark: SparkSession, folder: str) -> DataFrame:
 def nested_values_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the logs with their lists, structs and bytes. Gives the values read back, flattened."""
     billing = Billing(spark, folder)
-    root = billing.empty_root()
-    archive_table(root, billing.table(LOGS.name), "oplog", LOGS.name, LOGS.date_column, AS_OF)
-    return read_table(root, "oplog", LOGS.name).selectExpr(
+    root, logs = billing.empty_root(), billing.table(LOGS.name)
+    archive_table(root, logs, "oplog", LOGS.name, LOGS.date_column, AS_OF)
+    return read_table(root, "oplog", LOGS.name, if_none=logs.schema).selectExpr(
         "log_id",
         "logged_at",
         "message",

@@ -44,8 +44,9 @@ def restore_job(spark: SparkSession, folder: str) -> DataFrame:
     billing = Billing(spark, folder)
     database, root = billing.database_copy(EXPORTED_KINDS), billing.root_copy()
     report = restore.run_restore(database, root, billing.policies, RESTORE_THROUGH, AS_OF)
-    outcomes = with_totals(report.slices.select(*SLICE, "outcome", "loaded_rows"), rows_per_slice(database.rows()), SLICE)
-    return outcomes.join(root.catalog.read().select(*SLICE, "restored_at"), SLICE)
+    outcomes = report.slices.select(*SLICE, "outcome", "loaded_rows")
+    counted = with_totals(outcomes, rows_per_slice(database.rows()), SLICE)
+    return counted.join(root.catalog.read().select(*SLICE, "restored_at"), SLICE)
 
 
 def restore_job_restart(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT data_id, unnest(generate_series(min(archived_at::date), DATE '2024-08-31', INTERVAL 1 DAY))::date AS report_date
+    SELECT data_id,
+           unnest(generate_series(min(archived_at::date), DATE '2024-08-31', INTERVAL 1 DAY))::date AS report_date
     FROM archive_catalog GROUP BY data_id
 )
 SELECT data_id, report_date,

@@ -60,7 +60,8 @@ def restore_request_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Serve the restore requests in time order. Gives each restored slice with the request that brought it back."""
     billing = Billing(spark, folder)
     root = billing.root_copy()
-    start = partial(serve_requests, database=billing.database_copy(EXPORTED_KINDS), root=root, policies=billing.policies)
+    database = billing.database_copy(EXPORTED_KINDS)
+    start = partial(serve_requests, database=database, root=root, policies=billing.policies)
     replay(billing.table("restore_requests"), "unix_micros(requested_at)", start)
     restored = served_requests(root).read().where(LOADED)
     return restored.selectExpr(*SLICE, "request_id", "as_of AS restored_at", "loaded_rows")

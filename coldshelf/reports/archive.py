@@ -42,16 +42,20 @@ def date_ranges(catalog: DataFrame) -> DataFrame:
     run = f"date_sub(content_date, dense_rank() OVER ({_PER_TABLE} ORDER BY content_date)) AS run"
     gap = f"datediff(first_date, lag(last_date) OVER ({_PER_TABLE} ORDER BY first_date)) - 1 AS gap_days"
     measures = named(
-        first_date="min(content_date)", last_date="max(content_date)", slices="count(*)", content_rows="sum(content_rows)"
+        first_date="min(content_date)",
+        last_date="max(content_date)",
+        slices="count(*)",
+        content_rows="sum(content_rows)",
     )
-    return catalog.where(LIVE).selectExpr("*", run).groupBy(*TABLE, "run").agg(*measures).selectExpr("* EXCEPT (run)", gap)
+    runs = catalog.where(LIVE).selectExpr("*", run).groupBy(*TABLE, "run").agg(*measures)
+    return runs.selectExpr("* EXCEPT (run)", gap)
 
 
 def growth_timeline(catalog: DataFrame, through: date) -> DataFrame:
     """Per policy and day since its first archive: the rows added, removed and then stored."""
     events = catalog.selectExpr(
         "data_id",
-        """stack(2, true, CAST(archived_at AS date), content_rows, 0L, false, CAST(deleted_at AS date), 0L, content_rows)
+        """stack(2, true, date(archived_at), content_rows, 0L, false, date(deleted_at), 0L, content_rows)
             AS (archives, report_date, rows_added, rows_removed)""",
     )
     daily = (

@@ -68,7 +68,8 @@ class SizeModel:
         """Add ``predicted_bytes`` to slices with ``content_rows``; null only if there was nothing to learn from."""
         size = f"greatest({self.overhead}D + coalesce(rate, {self.usual_rate}D) * content_rows, 1D)"
         predicted = "CAST(NULL AS double)" if self.overhead is None else size
-        return slices.join(self.rates, "schemaname", "left").selectExpr(*slices.columns, f"{predicted} AS predicted_bytes")
+        rated = slices.join(self.rates, "schemaname", "left")
+        return rated.selectExpr(*slices.columns, f"{predicted} AS predicted_bytes")
 
 
 def _rows_per_day(policies: Policies, hot: HotRows, catalog: DataFrame) -> DataFrame:

@@ -32,7 +32,16 @@ _LONGEST_RECORD = 1 << 30
 BYTES_SOURCE = ["file_path", "file_offset", "size_bytes", "file_data"]
 """The columns that ``open_bytes`` needs."""
 
-PROBLEMS = ("missing", "empty", "cut_gzip", "damaged_gzip", "open_quote", "unknown_header", "ragged_record", "bad_value")
+PROBLEMS = (
+    "missing",
+    "empty",
+    "cut_gzip",
+    "damaged_gzip",
+    "open_quote",
+    "unknown_header",
+    "ragged_record",
+    "bad_value",
+)
 """Why a file can be unreadable, causes before their symptoms."""
 
 

@@ -39,7 +39,9 @@ class HotDatabase:
         self.kinds = [
             RowKind(**{**kind, "payload": StructType.fromJson(kind["payload"])}) for kind in described["kinds"]
         ]
-        self.tables = {kind: VersionedTable(spark, self.folder / "rows" / kind.name, kind.schema) for kind in self.kinds}
+        self.tables = {
+            kind: VersionedTable(spark, self.folder / "rows" / kind.name, kind.schema) for kind in self.kinds
+        }
         self.listing = VersionedTable(spark, self.folder / "listing", LISTING)
         self.columns = VersionedTable(spark, self.folder / "columns", COLUMNS)
 

@@ -27,7 +27,8 @@ def _column(values: list, data_type: pa.DataType) -> pa.Array:
         return pa.array(values, data_type)
     columns = [column.combine_chunks() for column in pa.concat_tables(tables).columns]
     offsets = list(accumulate((0 if value is None else len(value) for value in values), initial=0))
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, fields=data_type.value_type), data_type)
+    structs = pa.StructArray.from_arrays(columns, fields=data_type.value_type)
+    return pa.ListArray.from_arrays(offsets, structs, data_type)
 
 
 def map_rows(frame: DataFrame, work: Callable[[Iterator[dict]], Iterator[dict]], schema: StructType) -> DataFrame:

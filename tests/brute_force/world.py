@@ -142,7 +142,8 @@ class World:
         return self.matches(policy) if selects else []
 
     def selected(self, policy, today):
-        return {*self.record_selected(policy, today), *self.name_dated(policy, today), *self.query_selected(policy, today)}
+        ways = self.record_selected, self.name_dated, self.query_selected
+        return {table for way in ways for table in way(policy, today)}
 
     def work(self, today):
         return {table: policy for policy in reversed(self.policies.values()) for table in self.selected(policy, today)}

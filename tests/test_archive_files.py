@@ -18,8 +18,8 @@ from tests.brute_force.files import split_text
 from tests.comparing import assert_same_rows, rows_of
 from tests.shop import HEADER, NOW, SALES, frame, january, packed, sale
 
-AWKWARD = [None, "", "NULL", '"NULL"', "\\NULL", " NULL", "  padded ", "a;b", '"', '""', "a\nb", "a\r\nb", "\r", "tail\\"]
-AWKWARD += ["#comment", "﻿mark", "nul\0;byte", "é", "é", "🔔", "007", "long " * 40_000]
+AWKWARD = [None, "", "NULL", '"NULL"', "\\NULL", " NULL", "  padded ", "a;b", '"', '""', "a\nb", "a\r\nb", "\r"]
+AWKWARD += ["tail\\", "#comment", "﻿mark", "nul\0;byte", "é", "é", "🔔", "007", "long " * 40_000]
 
 
 def store_of(spark, files):
@@ -40,7 +40,10 @@ def test_every_type_and_awkward_value_comes_back(shop):
         "wall_clock timestamp_ntz": instants,
         "bytes binary": [b"", b"\0\xff;\n"],
         "items array<string>": [[], AWKWARD[:-1]],
-        "nested struct<at:timestamp,`a b`:array<double>,raw:binary>": [(None,) * 3, (instants[1], [float("nan")], b"\1")],
+        "nested struct<at:timestamp,`a b`:array<double>,raw:binary>": [
+            (None, None, None),
+            (instants[1], [float("nan")], b"\1"),
+        ],
         "lookup map<int,string>": [[], [(1, None), (2, "x")]],
     }
     cells = [[*values, None] for values in columns.values()]
@@ -65,7 +68,8 @@ def test_both_writers_produce_archive_text(shop):
     write_tree(sliced(shop.sales.read(), SALES), SALES, str(shop.path / "tree"))
     shop.archive()
     (part,) = (shop.path / "archive").rglob("*.csv.gz")
-    own, dated = (gzip.decompress(f.read_bytes()).decode() for f in (part, shop.path / "tree/shop/20240101/till.backup.gz"))
+    own = gzip.decompress(part.read_bytes()).decode()
+    dated = gzip.decompress((shop.path / "tree/shop/20240101/till.backup.gz").read_bytes()).decode()
     assert sorted(own.split("\n")) == sorted(dated.split("\n"))
     assert own.startswith(HEADER) and dated.startswith(HEADER)
     expected = [(str(n), "2024-01-01 12:00:00.00025+00", "2023-07-09", note) for n, note in enumerate(AWKWARD)]

@@ -44,7 +44,8 @@ def test_any_text_survives_as_a_constant(spark):
 
 def test_only_exact_dated_paths_spell_a_slice(spark):
     others = ["s/20230229/t.backup.gz", "s/00000101/t.backup.gz", "s/202301/t.backup.gz", "s/20230101/.backup.gz"]
-    others += ["/20230101/t.backup.gz", "s/20230101/x/t.backup.gz", "s/20230101/t.backup.GZ", "s/20230101/t.backup.gz\n"]
+    others += ["/20230101/t.backup.gz", "s/20230101/x/t.backup.gz"]
+    others += ["s/20230101/t.backup.GZ", "s/20230101/t.backup.gz\n"]
     paths = frame(spark, "path string", [(path,) for path in ["a b/20240229/T.1\n.backup.gz", *others]])
     slices = paths.selectExpr(*slice_of_dated_path("path")).where("content_date IS NOT NULL")
     assert rows_of(slices) == [("a b", "T.1\n", date(2024, 2, 29))]

@@ -60,9 +60,11 @@ def test_the_forecast_meets_a_held_out_year(spark):
     chance, first, today = random.Random(1), date(2023, 1, 1), date(2024, 1, 20)
     daily = {first + timedelta(n): round((40 + n / 10) * chance.uniform(0.8, 1.2)) for n in range(800)}
     cutoff = today - timedelta(60)
-    hot = [("shop", "till", 0, datetime(*d.timetuple()[:3])) for d, n in daily.items() if cutoff <= d < today for _ in range(n)]
+    recent = [day for day, rows in daily.items() if cutoff <= day < today for _ in range(rows)]
+    hot = [("shop", "till", 0, datetime(day.year, day.month, day.day)) for day in recent]
     entry = {"data_id": 1, "purged_at": datetime(2024, 1, 1)}
-    catalog = [{**entry, "content_date": d, "content_rows": n, "file_name": str(d)} for d, n in daily.items() if d < cutoff]
+    purged = [day for day in daily if day < cutoff]
+    catalog = [{**entry, "content_date": day, "content_rows": daily[day], "file_name": str(day)} for day in purged]
     files = [{"file_path": entry["file_name"], "size_bytes": 30 * entry["content_rows"]} for entry in catalog]
     forecast = forecast_volume(
         Policies(spark, [record_policy(arch_data_after=60, keep_arch_days=300)]),

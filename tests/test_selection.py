@@ -48,18 +48,21 @@ def test_a_failing_query_does_not_stop_the_others(spark):
 
 
 def test_the_lowest_id_owns_a_table_even_in_a_narrowed_list(spark):
-    policies = Policies(spark, [record_policy(5, tblname_pattern="."), table_policy(3), record_policy(1, entity="view")])
+    any_table, selects_nothing = record_policy(5, tblname_pattern="."), record_policy(1, entity="view")
+    policies = Policies(spark, [any_table, table_policy(3), selects_nothing])
     tables = listing(spark, "till", "day20240101", "day20240131")
     expected = [("till", 5, [5]), ("day20240131", 5, [5]), ("day20240101", 3, [3, 5])]
     for limits, rows in [({}, expected), ({"policy_ids": [5]}, expected[:2]), ({"entity": "table"}, expected[2:])]:
-        assert_same_rows(rows_of(work_list(tables, policies, TODAY, **limits), "tblname", "data_id", "selected_by"), rows)
+        work = work_list(tables, policies, TODAY, **limits)
+        assert_same_rows(rows_of(work, "tblname", "data_id", "selected_by"), rows)
 
 
 def test_a_failing_condition_does_not_stop_the_others(spark):
     conditions = {"a": "note <> 'keep'", "b": "nowhere > 1", "c": "sale_id / 0 > 1", "d": "int(note) = 7"}
     policies = [record_policy(n, tblname_pattern=t, condition_fmt=c) for n, (t, c) in enumerate(conditions.items())]
     policies = Policies(spark, [*policies, record_policy(9, tblname_pattern="e", date_clmn="note")])
-    sales = [sale(1, 1, note, "a") for note in ("go", "go", "keep", None)] + [sale(2, 1, "7", table) for table in "bcde"]
+    sales = [sale(1, 1, note, "a") for note in ("go", "go", "keep", None)]
+    sales += [sale(2, 1, "7", table) for table in "bcde"]
     hot = {SALES: frame(spark, SALES.schema, sales).repartition(2)}
     due = due_slices(apply_policies(hot, policies, TODAY), work_list(listing(spark, *"abcde"), policies, TODAY))
     assert_same_rows(rows_of(due, "tblname", "due_rows"), [("a", 2), ("d", 1)])
@@ -72,7 +75,8 @@ def test_no_policies_select_nothing(spark):
 
 def entries(spark, *rows):
     usual = {"schemaname": "shop", "tblname": "till", "data_id": 1}
-    return frame(spark, CATALOG, [{"id": n, "content_date": january(n), **usual, **row} for n, row in enumerate(rows, 1)])
+    numbered = [{"id": n, "content_date": january(n), **usual, **row} for n, row in enumerate(rows, 1)]
+    return frame(spark, CATALOG, numbered)
 
 
 def test_a_hold_includes_its_last_day(spark):
