@@ -6,13 +6,19 @@ import argparse
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from coldshelf import schemas
+from coldshelf.database.dialects import dialect_of
+from coldshelf.database.discovery import discover_kinds
+from coldshelf.database.jobs import archive_database, restore_database
+from coldshelf.database.source import SqlDatabase, tables_of
 from coldshelf.jobs import journal
 from coldshelf.jobs.archive import run_archive
+from coldshelf.jobs.catalog import adopt_tree, rebuild_catalog
 from coldshelf.jobs.expire import run_expiry
 from coldshelf.jobs.recovery import resume
 from coldshelf.jobs.restore import run_restore
@@ -29,10 +35,11 @@ from coldshelf.reports.policies import policy_problems
 from coldshelf.reports.storage import audit, reclaimable
 from coldshelf.session import build_session
 from coldshelf.sources.hot import HotDatabase
+from coldshelf.sources.scratch import stage
 from coldshelf.sources.store import ArchiveRoot
 
 _OPTIONS = {
-    "database": {"required": True, "help": "folder of the hot database"},
+    "database": {"required": True, "help": "folder of the hot database, postgresql://... or sqlite:FOLDER"},
     "root": {"required": True, "help": "folder of the archive"},
     "to": {"required": True, "help": "folder of the new archive"},
     "tables": {"required": True, "help": "folder of the billing tables"},
@@ -40,6 +47,7 @@ _OPTIONS = {
     "schedules": {"required": True, "help": "schedule table, as Parquet or as a .json list"},
     "as-of": {"required": True, "type": datetime.fromisoformat, "help": "the run's instant; UTC unless it has a zone"},
     "through": {"required": True, "type": date.fromisoformat, "help": "the last day to restore"},
+    "catalog": {"help": "the catalog that was kept for the tree, as Parquet; without it, one is rebuilt"},
     "policy-id": {"type": int, "help": "only this policy"},
     "entity": {"choices": ["record", "table"], "help": "only policies of this kind"},
     "structure": {"type": Structure, "choices": list(Structure), "default": Structure.TEMPLATE},
@@ -69,6 +77,7 @@ class Commands:
             return self.spark.read.json(location, schema, multiLine=True, mode="FAILFAST")
         return self.spark.read.parquet(location).to(schema)
 
+    @cached_property
     def _policies(self) -> Policies:
         return Policies.from_table(self._settings(self.given.policies, schemas.POLICIES))
 
@@ -76,9 +85,26 @@ class Commands:
         pairs = (pair.split("=", 1) for pair in getattr(self.given, "business_table", []))
         return {name: self.spark.read.parquet(location) for name, location in pairs}
 
-    def _database(self) -> HotDatabase:
-        return HotDatabase(self.spark, self.given.database, self._business_tables())
-
+    @cached_property
+    def _database(self) -> HotDatabase | SqlDatabase:
+        dialect = dialect_of(self.given.database)
+        if dialect is None:
+            return HotDatabase(self.spark, self.given.database, self._business_tables())
+        kinds = discover_kinds(SqlDatabase(self.spark, dialect, []), self._policies)
+        if not kinds:
+            raise SystemExit("coldshelf: no table of the database has a policy's name pattern and date column")
+        return SqlDatabase(self.spark, dialect, kinds, self._business_tables())
+
+    @property
+    def _is_live(self) -> bool:
+        return isinstance(self._database, SqlDatabase)
+
+    def _columns(self) -> DataFrame:
+        if self._is_live:
+            return stage(self._database.columns(policy.schemaname for policy in self._policies), "columns")
+        return self._database.columns.read()
+
+    @cached_property
     def _root(self) -> ArchiveRoot:
         return ArchiveRoot(self.spark, self.given.root)
 
@@ -89,72 +115,80 @@ class Commands:
         billing.database_copy(location=self.given.database)
         billing.root_copy(self.given.root)
 
+    @_command("database", "root", "policies", "catalog")
+    def adopt(self) -> DataFrame | None:
+        """Take over the dated export tree that lies in the root's folder."""
+        if self.given.catalog:
+            return adopt_tree(self._root, self.spark.read.parquet(self.given.catalog))
+        adopt_tree(self._root)
+        return rebuild_catalog(self._root, self._database.kinds, self._policies, self._columns())
+
     @_command("database", "policies")
     def validate(self) -> DataFrame:
         """Name what would make each policy fail or do nothing."""
-        database = self._database()
-        return policy_problems(self._policies(), database.listing.read(), database.columns.read())
+        columns = self._columns()
+        listing = tables_of(columns) if self._is_live else self._database.listing.read()
+        return policy_problems(self._policies, listing, columns)
 
     @_command("database", "root", "policies", "as-of", "purge", "policy-id", "entity", "business-table")
     def archive(self) -> DataFrame:
         """Export, verify and catalog what is due, and purge it if asked."""
         given = self.given
         limits = {"policy_ids": None if given.policy_id is None else [given.policy_id], "entity": given.entity}
-        report = run_archive(self._database(), self._root(), self._policies(), given.as_of, purge=given.purge, **limits)
-        return report.slices
+        job = archive_database if self._is_live else run_archive
+        return job(self._database, self._root, self._policies, given.as_of, purge=given.purge, **limits).slices
 
     @_command("database", "root", "policies", "through", "as-of", "policy-id", "entity", "structure")
     def restore(self) -> DataFrame:
         """Bring archived days back into their tables."""
         given = self.given
         options = {"policy_id": given.policy_id, "entity": given.entity, "structure": given.structure}
-        report = run_restore(self._database(), self._root(), self._policies(), given.through, given.as_of, **options)
+        job = restore_database if self._is_live else run_restore
+        report = job(self._database, self._root, self._policies, given.through, given.as_of, **options)
         return report.slices.select(*schemas.SLICE, "outcome", "loaded_rows", "problem")
 
     @_command("root", "policies", "as-of")
     def expire(self) -> DataFrame:
         """Take archives past their keep period out of the store."""
-        return run_expiry(self._root(), self._policies(), self.given.as_of).removed
+        return run_expiry(self._root, self._policies, self.given.as_of).removed
 
     @_command("database", "root", "policies", "schedules", "as-of", "purge", "business-table")
     def daily(self) -> DataFrame:
         """Archive under the policies scheduled for the day, then expire."""
         schedules = enabled_schedules(self._settings(self.given.schedules, schemas.SCHEDULES))
         day = self.given.as_of.date()
-        return run_scheduled(self._database(), self._root(), self._policies(), schedules, day, purge=self.given.purge)
+        return run_scheduled(self._database, self._root, self._policies, schedules, day, purge=self.given.purge)
 
     @_command("root", "policies", "policy-id")
     def entries(self) -> DataFrame:
         """List the catalog, or the part of it in one policy's schema."""
-        return list_entries(self._root().catalog.read(), self._policies(), self.given.policy_id).drop("column_types")
+        return list_entries(self._root.catalog.read(), self._policies, self.given.policy_id).drop("column_types")
 
-    @_command("database", "root")
+    @_command("database", "root", "policies")
     def verify(self) -> DataFrame:
         """Read all live archives and list those that could not be restored."""
-        root = self._root()
-        checked = check_entries(root.catalog.read().where(LIVE), root.store(), self._database().kinds)
+        checked = check_entries(self._root.catalog.read().where(LIVE), self._root.store(), self._database.kinds)
         return checked.where("status <> 'ok'").select(*schemas.SLICE, "status", "problem")
 
     @_command("root", "policies")
     def audit(self) -> DataFrame:
         """List the paths on which the catalog and the store disagree."""
-        root = self._root()
-        return audit(root.catalog.read(), root.store(), self._policies())
+        return audit(self._root.catalog.read(), self._root.store(), self._policies)
 
     @_command("root")
     def reclaimable(self) -> DataFrame:
         """List the files that the archive no longer needs and that can be erased."""
-        return reclaimable(self._root())
+        return reclaimable(self._root)
 
-    @_command("database", "root")
+    @_command("database", "root", "policies")
     def compact(self) -> DataFrame:
         """Bundle the daily archives per table and month."""
-        return compact_archives(self._root(), self._database().kinds).select(*schemas.SLICE, "file_name")
+        return compact_archives(self._root, self._database.kinds).select(*schemas.SLICE, "file_name")
 
     @_command("root", "to")
     def move(self) -> DataFrame:
         """Copy the live archives to another root."""
-        return move_archives(self._root(), ArchiveRoot(self.spark, self.given.to)).select("file_name", "copied")
+        return move_archives(self._root, ArchiveRoot(self.spark, self.given.to)).select("file_name", "copied")
 
     @_command("name", "tables")
     def query(self) -> DataFrame:
@@ -164,23 +198,23 @@ class Commands:
     @_command("root")
     def status(self) -> None:
         """Tell what the newest run is and how it stands."""
-        run = journal.Run.latest(self._root())
+        run = journal.Run.latest(self._root)
         print(f"{run.request['job']} run {run.name}: {run.state}" if run else "no run yet")
 
-    @_command("root", "business-table")
+    @_command("database", "root", "policies", "business-table")
     def resume(self) -> None:
         """Finish a stopped run."""
-        resume(self._root(), self._business_tables())
+        resume(self._root, self._database)
 
     @_command("root")
     def unlock(self) -> None:
         """Declare that the process of a run in progress is gone."""
-        journal.unlock(self._root())
+        journal.unlock(self._root)
 
     @_command("root")
     def abandon(self) -> None:
         """Give up a stopped run."""
-        journal.abandon(self._root())
+        journal.abandon(self._root)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import importlib
+import os
 import sqlite3
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from typing import Any
 from urllib.parse import quote
 
@@ -76,9 +79,10 @@ class Postgres(Dialect):
 
     def list_columns(self, cursor: Any, schema: str) -> None:
         cursor.execute(
-            """SELECT table_name, column_name, ordinal_position, data_type
-            FROM information_schema.columns JOIN information_schema.tables USING (table_schema, table_name)
-            WHERE table_schema = %s AND table_type = 'BASE TABLE'""",
+            """SELECT c.relname, a.attname, a.attnum, format_type(a.atttypid, a.atttypmod)
+            FROM pg_attribute AS a
+            JOIN pg_class AS c ON c.oid = a.attrelid JOIN pg_namespace AS n ON n.oid = c.relnamespace
+            WHERE n.nspname = %s AND c.relkind IN ('r', 'p') AND a.attnum > 0 AND NOT a.attisdropped""",
             [schema],
         )
 
@@ -135,6 +139,16 @@ class Sqlite(Dialect):
 
     def as_text(self, column: str, data_type: T.DataType) -> str:
         if isinstance(data_type, T.DecimalType):
-            fixed = f"printf('%.{data_type.scale}f', {column})"
-            return f"CASE typeof({column}) WHEN 'real' THEN {fixed} ELSE CAST({column} AS text) END"
+            fits = f"typeof({column}) = 'real' AND round({column}, {data_type.scale}) = {column}"
+            return f"CASE WHEN {fits} THEN printf('%.{data_type.scale}f', {column}) ELSE CAST({column} AS text) END"
+        if isinstance(data_type, T.DoubleType):
+            return f"CASE typeof({column}) WHEN 'real' THEN quote({column}) ELSE CAST({column} AS text) END"
         return super().as_text(column, data_type)
+
+
+def dialect_of(url: str) -> Dialect | None:
+    """The database at ``postgresql://...``, which needs psycopg, or at ``sqlite:FOLDER``. None for other URLs."""
+    scheme, _, rest = url.partition(":")
+    if scheme == "postgresql":
+        return Postgres(partial(importlib.import_module("psycopg").connect, url))
+    return Sqlite(os.path.abspath(rest)) if scheme == "sqlite" else None

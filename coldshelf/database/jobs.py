@@ -12,16 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldshelf.database import statements
-from coldshelf.database.source import CHECKSUM, SqlDatabase, parameters
+from coldshelf.database.source import CHECKSUM, SqlDatabase, parameters, tables_of
 from coldshelf.functions.dates import as_utc
 from coldshelf.functions.sql_text import bind_cutoff, choose, literal, named
 from coldshelf.jobs.archive import Archiver, ArchiveReport
 from coldshelf.jobs.journal import Listener, Run, open_run
 from coldshelf.jobs.restore import Restorer, RestoreReport
+from coldshelf.joins import union_all
 from coldshelf.operators.catalog import restore_selection
-from coldshelf.operators.joins import union_all
 from coldshelf.operators.policies import Policies
 from coldshelf.operators.selection import work_list
+from coldshelf.operators.templates import ORDERED_COLUMNS
 from coldshelf.plans.restore import LOADED, Structure
 from coldshelf.schemas import SLICE, TABLE, RowKind
 from coldshelf.sources.hot import HotRows
@@ -35,10 +36,6 @@ def _declared_columns(database: SqlDatabase, run: Run, policies: Policies) -> Da
     return run.step("columns", lambda: database.columns([*(policy.schemaname for policy in policies), *templates]))
 
 
-def _listing(columns: DataFrame) -> DataFrame:
-    return columns.selectExpr("table_schema AS schemaname", "table_name AS tablename").distinct()
-
-
 def _with_ledger_key(database: SqlDatabase, run: Run, change: str, items: DataFrame, by: list[str]) -> DataFrame:
     """Give each item the key under which its transaction is noted, and see that its schema has a ledger."""
     schemas = items.select("schemaname").distinct()
@@ -103,7 +100,7 @@ class SqlRestorer(Restorer):
 
     def metadata(self) -> tuple[DataFrame, DataFrame]:
         columns = _declared_columns(self.database, self.run, self.policies)
-        return _listing(columns), columns
+        return tables_of(columns), columns
 
     def hot_rows(self, screened: DataFrame) -> HotRows:
         def read() -> DataFrame:
@@ -119,8 +116,7 @@ class SqlRestorer(Restorer):
         return self.database.typed(self.run.step("extract", read))
 
     def create(self, columns: DataFrame) -> None:
-        ordered = named(columns="sort_array(collect_list(struct(ordinal_position, column_name, data_type)))")
-        tables = columns.groupBy(*TABLE, "template").agg(*ordered)
+        tables = columns.groupBy(*TABLE, "template").agg(*named(columns=ORDERED_COLUMNS))
         self.run.step("cloned", lambda: self.database.change(statements.clone_templates, tables, TABLE))
 
     def load(self, plan: DataFrame) -> DataFrame:
@@ -147,6 +143,7 @@ def archive_database(
     *,
     purge: bool = False,
     policy_ids: Collection[int] | None = None,
+    entity: str | None = None,
     listener: Listener | None = None,
 ) -> ArchiveReport:
     """``jobs.archive.run_archive`` on a live database.
@@ -156,12 +153,18 @@ def archive_database(
     both Spark and the database. Tables that do not fit their row structure (``fits``) keep their rows.
     """
     as_of = as_utc(as_of)
-    ids = None if policy_ids is None else sorted(policy_ids)
-    arguments = {"policies": policies.to_json(), "as_of": as_of, "purge": purge, "policy_ids": ids}
+    arguments = {
+        "database": type(database.dialect).__name__,
+        "policies": policies.to_json(),
+        "as_of": as_of,
+        "purge": purge,
+        "policy_ids": None if policy_ids is None else sorted(policy_ids),
+        "entity": entity,
+    }
 
     def select_tables() -> DataFrame:
         columns = _declared_columns(database, run, policies)
-        work = work_list(_listing(columns), policies, as_of.date(), database.business_tables, policy_ids)
+        work = work_list(tables_of(columns), policies, as_of.date(), database.business_tables, policy_ids, entity)
         return work.join(database.describe(columns), TABLE)
 
     with open_run(root, "archive-database", arguments, listener) as run:
@@ -181,17 +184,24 @@ def restore_database(
     as_of: datetime,
     *,
     policy_id: int | None = None,
-    across_templates: bool = False,
+    entity: str | None = None,
+    structure: Structure = Structure.TEMPLATE,
     listener: Listener | None = None,
 ) -> RestoreReport:
-    """``jobs.restore.run_restore`` into a live database, cloning dropped tables from their template there.
-
-    ``across_templates`` also loads archives of older templates, with the columns that both share.
-    """
+    """``jobs.restore.run_restore`` into a live database, cloning dropped tables from their template there."""
+    if structure == Structure.STORED:
+        raise ValueError("tables in a live database can only be re-created from a template")
     as_of = as_utc(as_of)
-    structure = Structure.SHARED if across_templates else Structure.TEMPLATE
-    arguments = {"policies": policies.to_json(), "through": through, "as_of": as_of, "policy_id": policy_id}
-    with open_run(root, "restore-database", {**arguments, "structure": structure}, listener) as run:
-        entries = restore_selection(root.catalog.read(), policies, through, policy_id)
+    arguments = {
+        "database": type(database.dialect).__name__,
+        "policies": policies.to_json(),
+        "through": through,
+        "as_of": as_of,
+        "policy_id": policy_id,
+        "entity": entity,
+        "structure": structure,
+    }
+    with open_run(root, "restore-database", arguments, listener) as run:
+        entries = restore_selection(root.catalog.read(), policies, through, policy_id, entity)
         restorer = SqlRestorer(database, run, policies, structure)
         return restorer.carry_out(entries.selectExpr("*", f"{literal(as_of)} AS as_of"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -12,7 +13,7 @@ from coldshelf.database import statements
 from coldshelf.database.dialects import Dialect, quoted
 from coldshelf.database.statements import Work
 from coldshelf.functions import archive_text
-from coldshelf.functions.sql_text import any_of, choose, identifier, literal, named, one_of
+from coldshelf.functions.sql_text import any_of, array_of, choose, identifier, literal, named, one_of
 from coldshelf.schemas import BIGINT, COLUMNS, STRING, TABLE, RowKind, struct
 from coldshelf.session import prepare
 from coldshelf.sources.hot import HotRows
@@ -26,6 +27,11 @@ CHECKSUM = "_checksum"
 _READ_FROM = ["kind", "date_column", "select_list"]
 
 
+def tables_of(columns: DataFrame) -> DataFrame:
+    """The table listing that goes with declared columns."""
+    return columns.selectExpr("table_schema AS schemaname", "table_name AS tablename").distinct()
+
+
 def parameters(kind: RowKind) -> str:
     """A ``payload`` as a list of texts to insert. Booleans are 1 and 0, which every database takes."""
     values = [(f"payload.{identifier(column.name)}", column.dataType) for column in kind.payload]
@@ -69,8 +75,7 @@ class SqlDatabase:
 
     def columns(self, schemas: Iterable[str]) -> DataFrame:
         """The declared columns of all tables in the given schemas, with the database's own type names."""
-        names = ", ".join(map(literal, sorted(set(schemas))))
-        wanted = self.spark.sql(f"SELECT explode(CAST(array({names}) AS array<string>)) AS schemaname")
+        wanted = self.spark.sql(f"SELECT explode({array_of(sorted(set(schemas)))}) AS schemaname")
         return self.send(statements.list_columns, wanted, ["schemaname"], COLUMNS)
 
     def describe(self, columns: DataFrame) -> DataFrame:
@@ -78,9 +83,14 @@ class SqlDatabase:
 
         A table with columns that its kind lacks does not fit, since their values would be lost.
         """
-        recognized = " ".join(
-            f"WHEN array_contains(names, {literal(kind.id_column)}) THEN {literal(kind.name)}" for kind in self.kinds
-        )
+
+        def candidate(place: int, kind: RowKind) -> str:
+            own = array_of(kind.payload.names)
+            differences = f"size(array_union(names, {own})) - size(array_intersect(names, {own}))"
+            ranked = f"struct({differences} AS differences, {place} AS place, {literal(kind.name)} AS kind)"
+            return f"IF(array_contains(names, {literal(kind.id_column)}), {ranked}, NULL)"
+
+        closest = f"array_min(array({', '.join(starmap(candidate, enumerate(self.kinds)))})).kind"
 
         def select_list(kind: RowKind) -> str:
             texts = {literal(c.name): literal(self.dialect.as_text(quoted(c.name), c.dataType)) for c in kind.payload}
@@ -90,7 +100,7 @@ class SqlDatabase:
         return (
             columns.groupBy(*named(schemaname="table_schema", tblname="table_name"))
             .agg(*named(names="collect_list(column_name)"))
-            .selectExpr("*", f"CASE {recognized} END AS kind")
+            .selectExpr("*", f"{closest} AS kind")
             .selectExpr(
                 "*",
                 f"{choose('kind', {kind.name: select_list(kind) for kind in self.kinds})} AS select_list",
@@ -100,7 +110,7 @@ class SqlDatabase:
 
     def payload_names(self) -> str:
         """The payload column names of a row's ``kind``."""
-        return choose("kind", {k.name: f"array({', '.join(map(literal, k.payload.names))})" for k in self.kinds})
+        return choose("kind", {kind.name: array_of(kind.payload.names) for kind in self.kinds})
 
     def count_days(self, tables: DataFrame) -> DataFrame:
         """The ``rows`` per day of described tables, by their ``date_column`` and before their ``cutoff``.

@@ -34,6 +34,11 @@ def literal(value: str | bool | int | date | datetime | None) -> str:
     return str(value)
 
 
+def array_of(values: Iterable[str | int], element_type: str = "string") -> str:
+    """Python values as a constant list, which has its type even if it is empty."""
+    return f"CAST(array({', '.join(map(literal, values))}) AS array<{element_type}>)"
+
+
 def type_name(data_type: T.DataType) -> str:
     """A type's SQL name, with unusual field names quoted so that it can be parsed again."""
     if isinstance(data_type, T.ArrayType):

@@ -11,12 +11,12 @@ from pyspark.sql.types import StructType
 from coldshelf.functions.dates import as_utc
 from coldshelf.functions.digests import fingerprint, row_digest
 from coldshelf.functions.sql_text import identifier, literal, named, struct_of
-from coldshelf.jobs.export import Load, column_types, export_slices, list_parts, verify_parts
+from coldshelf.jobs.export import column_types, export_slices, list_parts, verify_parts
 from coldshelf.jobs.journal import Run, open_run
 from coldshelf.operators.catalog import LIVE, upsert
 from coldshelf.schemas import SLICE, RowKind, struct
 from coldshelf.sources.archive_reader import read_rows
-from coldshelf.sources.archive_writer import slice_folder
+from coldshelf.sources.archive_writer import Load, slice_folder
 from coldshelf.sources.store import ArchiveRoot
 
 NO_POLICY = 0
@@ -43,10 +43,10 @@ def append_slices(run: Run, rows: DataFrame, kind: RowKind, as_of: datetime, dat
         return counted.selectExpr("*", f"{data_id}L AS data_id", f"{literal(kind.name)} AS kind")
 
     slices = run.step("census", count)
-    slice_count, row_count = slices.selectExpr("count(*)", "sum(due_rows)").first()
-    if not slice_count:
+    load = Load.of(rows, slices)
+    if not load.slices:
         return
-    parent = export_slices(run, slices, {kind: Load(lambda targets: rows.join(targets, SLICE), slice_count, row_count)})
+    parent = export_slices(run, slices, {kind: load})
     written = slices.selectExpr("*", f"{slice_folder(parent)} AS file_name", "due_rows AS content_rows")
     parts = list_parts(run, written)
     receipts = verify_parts(run, written, parts, [kind])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property, partial
@@ -12,17 +12,18 @@ from pyspark.sql import DataFrame
 
 from coldshelf.functions.dates import as_utc
 from coldshelf.functions.sql_text import literal, named
-from coldshelf.jobs.export import Load, catalog_slices, export_slices, list_parts, verify_parts
+from coldshelf.jobs.export import catalog_slices, export_slices, list_parts, verify_parts
 from coldshelf.jobs.journal import Listener, Run, open_run
+from coldshelf.joins import broadcast_if_small
 from coldshelf.operators.aging import DueRows, apply_policies, skipping_failed_conditions, tally_due
 from coldshelf.operators.catalog import stamp
-from coldshelf.operators.joins import broadcast_if_small
 from coldshelf.operators.policies import Policies
 from coldshelf.operators.selection import work_list
 from coldshelf.operators.slices import rows_per_table, with_totals
 from coldshelf.plans.archive import WRITES_ARCHIVE, WRITING_ACTIONS, plan_archive, with_manifest
 from coldshelf.schemas import SLICE, TABLE
 from coldshelf.session import side_by_side
+from coldshelf.sources.archive_writer import Load
 from coldshelf.sources.hot import HotDatabase, HotRows
 from coldshelf.sources.store import ArchiveRoot
 from coldshelf.sources.versioned import DATA_FILE
@@ -86,7 +87,11 @@ class Archiver(ABC):
         if purge:
             saved = [*SLICE, "data_id", "kind", "action", "due_rows", "due_fingerprint"]
             unarchived, verified = chosen.where("action = 'purge'"), receipts.where("problem IS NULL")
-            purged, dropped = self._purge(unarchived.selectExpr(*saved).union(verified.selectExpr(*saved)))
+            purged = self.delete(unarchived.selectExpr(*saved).union(verified.selectExpr(*saved)))
+            self.run.reached(ROWS_PURGED)
+            retired = self.work.where("entity = 'table'").select(*TABLE)
+            drop = partial(self.drop_emptied, retired) if only_actions is None else lambda: retired.limit(0)
+            _, dropped = side_by_side(self.run.root.spark, [partial(self._record_purge, purged), drop])
         written = receipts.selectExpr(*SLICE, "IF(problem IS NULL, read_rows, 0) AS archived_rows", "problem")
         slices = (
             plan.selectExpr(*SLICE, "data_id", "action", "due_rows")
@@ -112,14 +117,14 @@ class Archiver(ABC):
     def tables(self) -> list[DueRows]:
         return apply_policies(self.hot_rows(), self.policies, self.as_of.date())
 
-    def census(self, step: str) -> DataFrame:
+    def census(self, step: str, tables: Sequence[DueRows]) -> DataFrame:
         """The count and fingerprint of the due rows per slice and data file."""
         return skipping_failed_conditions(
-            self.tables, lambda tables: self.run.step(step, lambda: tally_due(tables, self.work, DATA_FILE))
+            tables, lambda sound: self.run.step(step, lambda: tally_due(sound, self.work, DATA_FILE))
         )
 
     def _plan(self) -> DataFrame:
-        root, due = self.run.root, _per_slice(self.census("census"))
+        root, due = self.run.root, _per_slice(self.census("census", self.tables))
         return plan_archive(due, self.tables, root.catalog.read(), root.store(), self.policies, self.as_of.date())
 
     def _save(self, slices: DataFrame) -> DataFrame:
@@ -148,19 +153,11 @@ class Archiver(ABC):
         self.run.reached(CATALOGUED)
         return receipts
 
-    def _purge(self, saved: DataFrame) -> tuple[DataFrame, DataFrame]:
-        purged = self.delete(saved)
-        self.run.reached(ROWS_PURGED)
-
-        def record() -> None:
-            archived = purged.where(WRITES_ARCHIVE)
-            if not archived.isEmpty():
-                change = partial(stamp, slices=archived, column="purged_at", at=self.as_of)
-                self.run.root.catalog.update(change, self.run.tag("purged"))
-
-        retired = self.work.where("entity = 'table'").select(*TABLE)
-        _, dropped = side_by_side(self.run.root.spark, [record, partial(self.drop_emptied, retired)])
-        return purged, dropped
+    def _record_purge(self, purged: DataFrame) -> None:
+        archived = purged.where(WRITES_ARCHIVE)
+        if not archived.isEmpty():
+            change = partial(stamp, slices=archived, column="purged_at", at=self.as_of)
+            self.run.root.catalog.update(change, self.run.tag("purged"))
 
 
 class ParquetArchiver(Archiver):
@@ -169,19 +166,21 @@ class ParquetArchiver(Archiver):
     def __init__(self, database: HotDatabase, run: Run, policies: Policies, as_of: datetime, work: DataFrame):
         super().__init__(run, policies, as_of, work)
         self.database = database
+        self.snapshot = run.remember("snapshot", database.snapshot)
 
     def hot_rows(self) -> HotRows:
-        self.run.remember("versions", self._versions)
-        return {kind: table.read_with_files() for kind, table in self.database.tables.items()}
+        return self.database.rows_at(self.snapshot)
 
     def delete(self, saved: DataFrame) -> DataFrame:
         """Delete the slices whose due rows have the count and fingerprint that their archive was verified by.
 
-        Data files never change, so this holds for all of them unless a table has had a new version since.
+        All do while the run's snapshot holds, and rows added since are left for the next run to merge. If
+        someone has edited the tables, the rows are counted again.
         """
-        census, cleared = self.census("census"), saved
-        if self.run.remember("changed", lambda: self._versions() != self.run.remember("versions", self._versions)):
-            census = self.census("recount")
+        census, cleared = self.census("census", self.tables), saved
+        if not self.run.remember("snapshot-held", lambda: self.database.still_holds(self.snapshot)):
+            current = self.database.rows_at(self.database.snapshot())
+            census = self.census("recount", [replace(table, rows=current[table.kind]) for table in self.tables])
             same = [*SLICE, "data_id", "kind", "due_rows", "due_fingerprint"]
             cleared = self.run.step("cleared", lambda: saved.join(_per_slice(census), same, "left_semi"))
         shares = (
@@ -213,9 +212,6 @@ class ParquetArchiver(Archiver):
             self.database.drop_tables(emptied, self.run.tag("dropped"))
         return emptied
 
-    def _versions(self) -> list[int]:
-        return [table.current().number for table in self.database.tables.values()]
-
 
 def run_archive(
     database: HotDatabase,
@@ -232,7 +228,8 @@ def run_archive(
     """Archive what is due on the UTC day of ``as_of``, or resume a stopped run with the same arguments.
 
     Nothing is deleted unless ``purge`` is set. ``policy_ids``, ``entity`` and ``only_actions`` narrow the
-    run. A policy whose SQL fails, and a slice that fails a check, are left out without stopping the rest.
+    run; with the last, no table is dropped. A policy whose SQL fails, and a slice that fails a check, are
+    left out without stopping the rest.
     """
     as_of = as_utc(as_of)
     arguments = {

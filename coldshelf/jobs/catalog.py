@@ -1,10 +1,11 @@
-"""Jobs on the catalog alone: recording workers' reports, and rebuilding it from the files."""
+"""Jobs on the catalog alone: recording workers' reports, adopting an export tree, and rebuilding from files."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from coldshelf.functions.sql_text import named
 from coldshelf.jobs.journal import open_run
@@ -14,7 +15,7 @@ from coldshelf.operators.policies import Policies, per_policy
 from coldshelf.operators.templates import FULL_NAME, ORDERED_NAMES
 from coldshelf.schemas import SLICE, TABLE, RowKind
 from coldshelf.sources.archive_reader import check_files
-from coldshelf.sources.dated_layout import dated_files
+from coldshelf.sources.dated_layout import dated_files, list_tree
 from coldshelf.sources.store import ArchiveRoot
 
 
@@ -26,6 +27,23 @@ def record_changes(root: ArchiveRoot, changes: DataFrame) -> DataFrame:
         return rejected
 
 
+def adopt_tree(root: ArchiveRoot, entries: DataFrame | None = None) -> None:
+    """Start an archive from the export tree that lies in the root's folder, without moving a file.
+
+    ``entries`` is the catalog that was kept for the tree, if any; without it, use ``rebuild_catalog``. It may
+    have quoted table names and absolute paths. Where it lacks ``purged_at``, each export was followed by a purge.
+    """
+    with open_run(root, "adopt", {}):
+        root.files.append(dated_files(list_tree(root.spark, root.folder)).files, "adopted")
+        if entries is not None:
+            cleaned = {
+                "tblname": F.expr("""replace(tblname, '"', '')"""),
+                "file_name": F.expr("substring_index(file_name, '/', -3)"),
+                "purged_at": F.col("purged_at" if "purged_at" in entries.columns else "archived_at"),
+            }
+            root.catalog.append(entries.withColumns(cleaned), "adopted")
+
+
 def _templates_by_header(columns: DataFrame) -> DataFrame:
     """Per schema and ordered list of column names, the first template that has exactly these columns."""
     return (

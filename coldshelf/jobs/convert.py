@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from coldshelf.functions.sql_text import identifier, literal, named
 from coldshelf.operators.catalog import restore_selection
 from coldshelf.operators.policies import Policies
-from coldshelf.operators.templates import current_templates, keep_shared, with_shared_columns
+from coldshelf.operators.templates import ORDERED_COLUMNS, current_templates, keep_shared, with_shared_columns
 from coldshelf.operators.verification import read_entries
 from coldshelf.schemas import SLICE, TABLE, RowKind
 from coldshelf.session import side_by_side
@@ -62,11 +62,8 @@ def upgrade_old_archives(
     rows = stage(keep_shared(loaded, kind), "upgraded")
 
     def write(template: str, declared: list) -> DataFrame:
-        values = [
-            f"CAST({f'payload.{identifier(name)}' if name in kind.payload.names else 'NULL'} AS {data_type})"
-            f" AS {identifier(name)}"
-            for _, name, data_type in declared
-        ]
+        sources = {name: f"payload.{identifier(name)}" for name in kind.payload.names}
+        values = [f"CAST({sources.get(name, 'NULL')} AS {type_}) AS {identifier(name)}" for _, name, type_ in declared]
         table = rows.where(f"current_template = {literal(template)}").selectExpr(*TABLE, *values)
         return store_at(table, target / f"template-{quote(template, safe='')}")
 
@@ -74,7 +71,6 @@ def upgrade_old_archives(
     used = current_templates(columns, policies).join(
         entries.selectExpr("current_template AS template"), "template", "left_semi"
     )
-    described = named(declared="sort_array(collect_list(struct(ordinal_position, column_name, data_type)))")
-    templates = dict(used.groupBy("template").agg(*described).collect())
+    templates = dict(used.groupBy("template").agg(*named(declared=ORDERED_COLUMNS)).collect())
     tables = side_by_side(rows.sparkSession, [partial(write, *template) for template in templates.items()])
     return Upgraded(rows, dict(zip(templates, tables)))

@@ -2,31 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from coldshelf.functions.sql_text import choose, literal, type_name
 from coldshelf.jobs.journal import Run
 from coldshelf.operators.catalog import NEW_ENTRY_ID, upsert
-from coldshelf.operators.joins import broadcast_if_small
 from coldshelf.operators.verification import check_entries
-from coldshelf.schemas import RowKind
+from coldshelf.schemas import SLICE, RowKind
 from coldshelf.session import side_by_side
-from coldshelf.sources.archive_writer import copy_files, write_slices, written_parts
+from coldshelf.sources.archive_writer import Load, copy_files, write_slices, written_parts
 from coldshelf.sources.store import Store
 
 
-class Load(NamedTuple):
-    """What is to be written of one row structure. ``rows_of`` joins its payloads to the slices given to it."""
-
-    rows_of: Callable[[DataFrame], DataFrame]
-    slices: int
-    rows: int
-
-
 def column_types(kinds: Sequence[RowKind]) -> str:
     """The catalog's description of the columns of each slice's ``kind``."""
 
@@ -48,8 +38,8 @@ def export_slices(run: Run, slices: DataFrame, loads: Mapping[RowKind, Load]) ->
         target = (run.root.folder / "slices").fresh(run.name)
 
         def write_kind(kind: RowKind, load: Load) -> None:
-            own = broadcast_if_small(slices.where(f"kind = {literal(kind.name)}"), load.slices)
-            write_slices(own, load.rows_of, kind, target / kind.name, load.rows)
+            own = slices.where(f"kind = {literal(kind.name)}").selectExpr(*SLICE, "data_id", "due_rows")
+            write_slices(own, load, kind, target / kind.name)
 
         side_by_side(run.root.spark, [partial(write_kind, kind, load) for kind, load in loads.items()])
         return run.root.folder.relative(target)
@@ -86,7 +76,7 @@ def verify_parts(run: Run, written: DataFrame, parts: Store, kinds: Sequence[Row
     """
 
     def verify() -> DataFrame:
-        entries = written.drop("id", "kind", "fingerprint").selectExpr("*", f"{NEW_ENTRY_ID} AS id")
+        entries = written.drop("kind").selectExpr("*", f"{NEW_ENTRY_ID} AS id")
         problem = """CASE WHEN status <> 'ok' THEN status
             WHEN fingerprint <> content_fingerprint THEN 'values_differ' END"""
         return (

@@ -16,7 +16,7 @@ from coldshelf.operators.slices import EntrySlices, unsliced
 from coldshelf.operators.verification import SOUND, archived_rows, compare_with_hot, reconcile_hot
 from coldshelf.schemas import TABLE, RowKind
 from coldshelf.session import side_by_side
-from coldshelf.sources.hot import HotDatabase
+from coldshelf.sources.hot import HotDatabase, HotRows
 from coldshelf.sources.store import ArchiveRoot
 from coldshelf.sources.versioned import DATA_FILE
 
@@ -25,16 +25,21 @@ ROWS_REMOVED = "rows_removed"
 _COPIES_PER_TASK_ROW = 10_000
 
 
+def _pinned_rows(run: Run, database: HotDatabase) -> HotRows:
+    """The hot rows as the run first saw them, so that the rows it removes are the very rows it checked."""
+    return database.rows_at(run.remember("snapshot", database.snapshot))
+
+
 def _remove_rows(
     run: Run, database: HotDatabase, entries: DataFrame, change: Callable[[EntrySlices, RowKind, DataFrame], DataFrame]
 ) -> None:
     """Apply ``change`` to the data files that hold the entries' slices. It must take out their ``rows_removed``."""
     expected = dict(entries.where("rows_removed > 0").groupBy("kind").sum("rows_removed").collect())
-    slices = EntrySlices(entries)
+    slices, hot = EntrySlices(entries), _pinned_rows(run, database)
 
     def rewrite(kind: RowKind) -> None:
         table = database.tables[kind]
-        holders = slices.rows_inside(table.read_with_files(), kind, DATA_FILE).select(DATA_FILE).distinct().collect()
+        holders = slices.rows_inside(hot[kind], kind, DATA_FILE).select(DATA_FILE).distinct().collect()
         file_names = [name for (name,) in holders]
         table.rewrite(file_names, partial(change, slices, kind), run.tag("removed"), expected[kind.name])
 
@@ -53,7 +58,7 @@ def purge_verified(
 
     def verify() -> DataFrame:
         entries = root.catalog.read().where(f"{LIVE} AND purged_at IS NULL AND restored_at IS NULL")
-        checked = reconcile_hot(entries, root.store(), database.kinds, database.rows())
+        checked = reconcile_hot(entries, root.store(), database.kinds, _pinned_rows(run, database))
         return checked.where("ok").selectExpr(*entries.columns, "kind", "found_rows AS rows_removed")
 
     with open_run(root, "purge", {"database": database.folder.location, "as_of": as_utc(as_of)}, listener) as run:
@@ -85,7 +90,7 @@ def repair_double_restores(database: HotDatabase, root: ArchiveRoot, *, listener
 
     def find() -> DataFrame:
         entries = root.catalog.read().where(f"{LIVE} AND restored_at IS NOT NULL AND content_rows > 0")
-        compared = compare_with_hot(entries, root.store(), database.kinds, database.rows())
+        compared = compare_with_hot(entries, root.store(), database.kinds, _pinned_rows(run, database))
         return compared.where(f"{SOUND} AND copies > 1").selectExpr(
             *entries.columns,
             "status",

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import date, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
-
+from coldshelf.database.jobs import archive_database, restore_database
+from coldshelf.database.source import SqlDatabase
 from coldshelf.jobs.archive import run_archive
 from coldshelf.jobs.expire import run_expiry
 from coldshelf.jobs.journal import RootBusy, Run
@@ -18,27 +18,29 @@ from coldshelf.sources.store import ArchiveRoot
 
 _JOBS = {
     "archive": run_archive,
+    "archive-database": archive_database,
     "restore": run_restore,
+    "restore-database": restore_database,
     "expire": run_expiry,
     "purge": purge_verified,
     "repair": repair_double_restores,
 }
 
 
-def resume(root: ArchiveRoot, business_tables: Mapping[str, DataFrame] | None = None) -> Run | None:
+def resume(root: ArchiveRoot, database: HotDatabase | SqlDatabase | None = None) -> Run | None:
     """Finish the root's stopped run with the policies and arguments that it began with, and return it.
 
-    Jobs that were given frames or connections can only be resumed by calling them again.
+    ``database`` is needed for runs that had one. Jobs that were given frames are resumed by calling them again.
     """
     run = Run.latest(root)
     if run is None or run.finished:
         return None
     job, arguments = run.request["job"], run.request["arguments"]
-    if job not in _JOBS:
+    if job not in _JOBS or ("database" in arguments and database is None):
         raise RootBusy(f"{job} run {run.name} was stopped; start it again as before, or abandon it")
     revive = {
-        "database": lambda location: HotDatabase(root.spark, location, business_tables),
-        "policies": lambda described: Policies.from_json(root.spark, described),
+        "database": lambda _: database,
+        "policies": partial(Policies.from_json, root.spark),
         "as_of": datetime.fromisoformat,
         "through": date.fromisoformat,
     }

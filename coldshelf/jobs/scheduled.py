@@ -8,13 +8,15 @@ from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 
+from coldshelf.database.jobs import archive_database
+from coldshelf.database.source import SqlDatabase
 from coldshelf.functions.sql_text import literal, named, one_of
 from coldshelf.jobs.archive import run_archive
 from coldshelf.jobs.expire import run_expiry
 from coldshelf.jobs.recovery import resume
+from coldshelf.joins import union_all
 from coldshelf.operators.calendars import Schedule, running_on
 from coldshelf.operators.catalog import LIVE
-from coldshelf.operators.joins import union_all
 from coldshelf.operators.policies import Policies
 from coldshelf.operators.slices import with_totals
 from coldshelf.reports.policies import setting_problems
@@ -25,7 +27,7 @@ log = logging.getLogger(__name__)
 
 
 def run_scheduled(
-    database: HotDatabase,
+    database: HotDatabase | SqlDatabase,
     root: ArchiveRoot,
     policies: Policies,
     schedules: Sequence[Schedule],
@@ -44,11 +46,12 @@ def run_scheduled(
     for schedule in schedules:
         if schedule.problems:
             log.warning("schedule of policy %s: %s", schedule.data_id, ", ".join(schedule.problems))
-    if stopped := resume(root, database.business_tables):
+    if stopped := resume(root, database):
         log.warning("finished the stopped run %s first", stopped.name)
     as_of = datetime.combine(run_date, time())
     running = running_on(root.spark, schedules, run_date)
-    archived = run_archive(database, root, policies, as_of, purge=purge, policy_ids=running).slices
+    archive = archive_database if isinstance(database, SqlDatabase) else run_archive
+    archived = archive(database, root, policies, as_of, purge=purge, policy_ids=running).slices
     expired = run_expiry(root, policies, as_of).expired
 
     report = policies.ids().selectExpr("data_id", f"{one_of('data_id', sorted(running))} AS ran")

@@ -13,9 +13,20 @@ from pyspark.sql import functions as F
 
 from coldshelf.functions.dates import cutoff_date
 from coldshelf.functions.digests import fingerprint, row_digest
-from coldshelf.functions.sql_text import any_of, bind_cutoff, choose, identifier, literal, named, struct_of, within_days
-from coldshelf.operators.joins import union_all
+from coldshelf.functions.sql_text import (
+    any_of,
+    bind_cutoff,
+    choose,
+    identifier,
+    literal,
+    named,
+    one_of,
+    struct_of,
+    within_days,
+)
+from coldshelf.joins import broadcast_if_small, union_all
 from coldshelf.operators.policies import Policies, Policy, per_policy, without_failing
+from coldshelf.operators.selection import listed_tables
 from coldshelf.schemas import SLICE, TABLE, RowKind
 from coldshelf.session import prepare
 from coldshelf.sources.hot import HotRows
@@ -75,11 +86,12 @@ class DueRows:
     def candidates(self, **values: str) -> DataFrame:
         """Each row's slice and ``data_id``, once for every policy under which it would be due.
 
-        ``values`` are expressions over the row or its ``payload``. Which policy owns the table is left to a
+        ``values`` are expressions over the row or its ``_payload``. Which policy owns the table is left to a
         later join, which can then work on counts instead of rows.
         """
         days = {rule.policy: f"_day_{n}" for n, rule in enumerate(self.rules)}
-        dated = self._aged().selectExpr("*", f"{struct_of(self.kind.payload.names)} AS payload").selectExpr(
+        rows = self._aged().selectExpr("*", f"{struct_of(self.kind.payload.names)} AS _payload")
+        dated = rows.selectExpr(
             *TABLE,
             *(f"{value} AS {name}" for name, value in values.items()),
             *(f"IF({rule.test}, {rule.day}, NULL) AS {days[rule.policy]}" for rule in self.rules),
@@ -91,7 +103,7 @@ class DueRows:
     def tally(self, *extra: str) -> DataFrame:
         """``due_rows`` and their ``fingerprint`` per slice, policy and ``extra`` column."""
         return (
-            self.candidates(digest=row_digest("payload", self.kind), **{name: name for name in extra})
+            self.candidates(digest=row_digest("_payload", self.kind), **{name: name for name in extra})
             .groupBy(*SLICE, "data_id", *extra)
             .agg(*named(due_rows="count(*)", fingerprint=fingerprint("digest")))
             .selectExpr("*", f"{literal(self.kind.name)} AS kind")
@@ -163,6 +175,18 @@ def skipping_failed_conditions(
     return without_failing(with_only, suspects, alone)
 
 
+def rows_meeting_conditions(tables: Sequence[DueRows], listing: DataFrame, policies: Policies) -> DataFrame:
+    """The ``row_id`` and slice of each aged row of a listed table, once per record policy whose condition it meets."""
+    by_record = {policy.id: policy.schemaname for policy in policies if policy.selects_records}
+    listed = broadcast_if_small(listed_tables(listing).where(one_of("schemaname", by_record.values())))
+
+    def select(sound: Sequence[DueRows]) -> DataFrame:
+        rows = union_all(table.candidates(row_id=identifier(table.kind.id_column)) for table in sound)
+        return stage(rows.join(listed, TABLE, "left_semi").select("data_id", *TABLE, "row_id", "content_date"), "rows")
+
+    return skipping_failed_conditions([table.limited_to(by_record) for table in tables], select)
+
+
 def tally_due(tables: Sequence[DueRows], work: DataFrame, *extra: str) -> DataFrame:
     """The tallies of all hot tables under the policies that own their source tables."""
     owners = work.select(*TABLE, "data_id")

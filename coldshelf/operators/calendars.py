@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from coldshelf.functions.sql_text import any_of, choose, identifier, literal, named, one_of
-from coldshelf.operators.joins import collect_settings
+from coldshelf.joins import collect_settings
 from coldshelf.operators.policies import Policies, per_policy
 from coldshelf.schemas import SCHEDULES
 from coldshelf.session import prepare

@@ -74,7 +74,11 @@ def with_entry(due: DataFrame, catalog: DataFrame, policies: Policies, today: da
 
 
 def restore_selection(
-    catalog: DataFrame, policies: Policies, through: date | None = None, policy_id: int | None = None
+    catalog: DataFrame,
+    policies: Policies,
+    through: date | None = None,
+    policy_id: int | None = None,
+    entity: str | None = None,
 ) -> DataFrame:
     """The live entries of existing policies up to a day, with their policy's ``current_template``."""
     entries = catalog.where(f"{LIVE} AND {policies.known}")
@@ -82,6 +86,8 @@ def restore_selection(
         entries = entries.where(f"content_date <= {literal(through)}")
     if policy_id is not None:
         entries = entries.where(f"data_id = {literal(policy_id)}")
+    if entity is not None:
+        entries = entries.where(f"IF(blsingle_tbl_arch, 'table', 'record') = {literal(entity)}")
     return policies.attach(entries, current_template="restore_template")
 
 

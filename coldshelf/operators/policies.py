@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coldshelf.functions.dates import cutoff_date
 from coldshelf.functions.names import NameFormat
-from coldshelf.functions.sql_text import choose, literal, one_of, type_name
-from coldshelf.operators.joins import collect_settings
+from coldshelf.functions.sql_text import array_of, choose, literal, one_of, type_name
+from coldshelf.joins import collect_settings
 from coldshelf.schemas import POLICIES
 from coldshelf.session import prepare
 
@@ -107,8 +107,7 @@ class Policies:
 
     def ids(self) -> DataFrame:
         """One row per policy, with its id under the name ``data_id`` that all other tables use."""
-        listed = ", ".join(str(policy.id) for policy in self)
-        return self.spark.sql(f"SELECT explode(CAST(array({listed}) AS array<bigint>)) AS data_id")
+        return self.spark.sql(f"SELECT explode({array_of([policy.id for policy in self], 'bigint')}) AS data_id")
 
     @property
     def known(self) -> str:

@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from coldshelf.functions.sql_text import bind_cutoff, choose, identifier, literal, named, one_of
-from coldshelf.operators.joins import union_all
+from coldshelf.joins import union_all
 from coldshelf.operators.policies import Policies, Policy, per_policy, without_failing
 from coldshelf.schemas import TABLE
 from coldshelf.sources.scratch import stage

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldshelf.functions.sql_text import identifier, literal, named, struct_of, within_days
-from coldshelf.operators.joins import broadcast_if_small, union_all
+from coldshelf.joins import broadcast_if_small, union_all
 from coldshelf.schemas import SLICE, TABLE, RowKind
 from coldshelf.sources.hot import HotRows
 

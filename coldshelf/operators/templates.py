@@ -5,22 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldshelf.functions.sql_text import identifier, literal, named, one_of
-from coldshelf.operators.joins import broadcast_if_small
+from coldshelf.functions.sql_text import any_of, identifier, literal, named, one_of
+from coldshelf.joins import broadcast_if_small
 from coldshelf.operators.policies import Policies
 from coldshelf.schemas import RowKind
 
 FULL_NAME = "concat(table_schema, '.', table_name)"
 """How policies and entries name a table of the column metadata."""
 
-ORDERED_NAMES = "transform(sort_array(collect_list(struct(ordinal_position, column_name))), c -> c.column_name)"
-"""Aggregates one table's columns to their names, by position and then by name."""
+ORDERED_COLUMNS = "sort_array(collect_list(struct(ordinal_position, column_name, data_type)))"
+"""Aggregates one table's columns, of which databases allow a few thousand at most, by position and name."""
+
+ORDERED_NAMES = f"{ORDERED_COLUMNS}.column_name"
+
+
+def _template_names(policies: Policies) -> list[str]:
+    return sorted({policy.restore_template for policy in policies if policy.restore_template})
 
 
 def current_templates(columns: DataFrame, policies: Policies) -> DataFrame:
     """The column metadata of the templates that policies name, with that name as ``template``."""
-    names = sorted({policy.restore_template for policy in policies if policy.restore_template})
-    return columns.selectExpr("*", f"{FULL_NAME} AS template").where(one_of("template", names))
+    return columns.selectExpr("*", f"{FULL_NAME} AS template").where(one_of("template", _template_names(policies)))
 
 
 def shared_columns(columns: DataFrame, policies: Policies) -> DataFrame:
@@ -30,9 +35,9 @@ def shared_columns(columns: DataFrame, policies: Policies) -> DataFrame:
         .groupBy(F.expr("template AS current_template"), "table_schema")
         .agg(*named(wanted=ORDERED_NAMES))
     )
-    schemas = {name[:at] for p in policies if (name := p.restore_template) for at, c in enumerate(name) if c == "."}
+    has_template = (f"startswith({literal(name)}, concat(table_schema, '.'))" for name in _template_names(policies))
     tables = (
-        columns.where(one_of("table_schema", sorted(schemas)))
+        columns.where(any_of(has_template))
         .groupBy("table_schema", "table_name")
         .agg(*named(present="collect_list(column_name)"))
     )

@@ -37,7 +37,7 @@ def archived_rows(checked: DataFrame, store: Store, kind: RowKind, keep: Sequenc
 
 
 class ArchivedRows(NamedTuple):
-    """The ``rows`` of some entries, and the ``skipped`` entries that gave none, with ``status`` and ``problem``."""
+    """The ``rows`` of some entries, and the ``skipped`` entries that gave none, with the ``reason``."""
 
     rows: DataFrame
     skipped: DataFrame
@@ -46,9 +46,12 @@ class ArchivedRows(NamedTuple):
 def read_entries(
     entries: DataFrame, store: Store, kind: RowKind, other_kinds: Sequence[RowKind] = (), keep: Sequence[str] = SLICE
 ) -> ArchivedRows:
-    """Check the entries, then read the sound ones of one kind. Sound archives of ``other_kinds`` are no fault."""
+    """Check the entries, then read the sound ones of one kind. ``other_kinds`` do not count as unreadable."""
     checked = stage(check_entries(entries, store, [kind, *other_kinds]), "checked")
-    return ArchivedRows(archived_rows(checked, store, kind, keep), checked.where(f"NOT {SOUND}"))
+    reason = f"""CASE WHEN NOT {SOUND} THEN coalesce(problem, status)
+        WHEN kind <> {literal(kind.name)} THEN 'other_kind' WHEN read_rows = 0 THEN 'header_only' END"""
+    skipped = checked.selectExpr(*entries.columns, f"{reason} AS reason").where("reason IS NOT NULL")
+    return ArchivedRows(archived_rows(checked, store, kind, keep), skipped)
 
 
 def compare_entries(

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 
 from coldshelf.functions.dates import as_utc
 from coldshelf.functions.sql_text import literal, named
+from coldshelf.joins import broadcast_if_small
 from coldshelf.operators.aging import DueRows
 from coldshelf.operators.catalog import with_entry
-from coldshelf.operators.joins import broadcast_if_small
 from coldshelf.operators.policies import Policies
 from coldshelf.operators.verification import compare_entries
 from coldshelf.schemas import SLICE, RowKind

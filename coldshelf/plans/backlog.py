@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from coldshelf.functions.sql_text import any_of, choose
+from coldshelf.functions.sql_text import any_of, array_of, choose
 from coldshelf.operators.ordering import with_running_total
 from coldshelf.schemas import TABLE
 from coldshelf.sources.scratch import stage
@@ -17,16 +17,18 @@ def _run_borders(placed: DataFrame, shares: int) -> dict[int, list[int]]:
     exceed a budget, so this takes at most twice ``shares`` lookups, each of one row per policy.
     """
     totals = dict(placed.where("before = 0").select("data_id", "total").collect())
+    budgets = {policy: (total + shares - 1) // shares for policy, total in totals.items()}
     borders = {policy: [0] for policy in totals}
-    while limits := {
-        policy: limit
-        for policy, total in totals.items()
-        if (limit := borders[policy][-1] + (total + shares - 1) // shares) < total
-    }:
-        crossing = any_of(f"data_id = {policy} AND before <= {n} AND after > {n}" for policy, n in limits.items())
-        for policy, before, after in placed.where(crossing).select("data_id", "before", "after").collect():
-            borders[policy].append(before if before > borders[policy][-1] else after)
-    return {policy: sorted({*found, totals[policy]}) for policy, found in borders.items()}
+    unfinished = list(totals)
+    while unfinished:
+        ends = {policy: borders[policy][-1] + budgets[policy] for policy in unfinished}
+        crossing = any_of(f"data_id = {policy} AND before <= {end} AND after > {end}" for policy, end in ends.items())
+        found = placed.where(crossing).selectExpr("data_id", "before", "after").collect()
+        for policy, before, after in found:
+            runs_alone = before == borders[policy][-1]
+            borders[policy].append(after if runs_alone else before)
+        unfinished = [row.data_id for row in found]
+    return {policy: sorted({*borders[policy], total}) for policy, total in totals.items()}
 
 
 def plan_drain(due: DataFrame, shares: int = 10) -> DataFrame:
@@ -37,10 +39,7 @@ def plan_drain(due: DataFrame, shares: int = 10) -> DataFrame:
     """
     counted = with_running_total(due, "data_id", ["content_date", *TABLE], "due_rows")
     placed = stage(counted.selectExpr("*", "before + due_rows AS after"), "backlog")
-    lists = {
-        policy: f"array({', '.join(f'{border}L' for border in borders)})"
-        for policy, borders in _run_borders(placed, shares).items()
-    }
+    lists = {policy: array_of(borders, "bigint") for policy, borders in _run_borders(placed, shares).items()}
     return (
         placed.selectExpr("*", f"{choose('data_id', lists, 'array(0L)')} AS borders")
         .selectExpr("*", "size(filter(borders, border -> border <= before)) AS run_no")

@@ -12,9 +12,9 @@ from coldshelf.jobs.append import NO_POLICY, append_slices, archive_table, read_
 from coldshelf.jobs.convert import import_dated_tree, upgrade_old_archives
 from coldshelf.jobs.journal import open_run
 from coldshelf.jobs.storage import compact_archives, move_archives
+from coldshelf.joins import union_all
 from coldshelf.operators.aging import aged_rows
 from coldshelf.operators.catalog import LIVE
-from coldshelf.operators.joins import union_all
 from coldshelf.operators.slices import sliced, with_totals
 from coldshelf.operators.verification import read_entries
 from coldshelf.queries.billing import (

@@ -10,7 +10,7 @@ from coldshelf.jobs.archive import run_archive
 from coldshelf.jobs.drills import run_with_stops
 from coldshelf.jobs.journal import Listener
 from coldshelf.jobs.purge import repair_double_restores
-from coldshelf.operators.joins import union_all
+from coldshelf.joins import union_all
 from coldshelf.operators.slices import rows_per_slice, rows_per_table, sliced, with_totals
 from coldshelf.operators.templates import ORDERED_NAMES
 from coldshelf.plans.requests import size_requests

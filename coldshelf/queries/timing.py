@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coldshelf.joins import union_all
 from coldshelf.operators.calendars import backlog_per_slot, enabled_schedules, rows_in_windows
-from coldshelf.operators.joins import union_all
 from coldshelf.operators.throttle import throttle
 from coldshelf.queries.billing import CALLS, LOGS, Billing
 from coldshelf.schemas import TABLE

@@ -105,8 +105,8 @@ or all the files that have that name in ``part_of``.
 class RowKind:
     """A row structure that many source tables share, such as calls or prices.
 
-    ``id_column`` marks an archive's header as being of this kind. ``date_column`` gives a row's day
-    wherever no policy names another column.
+    An archive can be of this kind only if its header has ``id_column``; of several such kinds it is of the
+    one whose columns are closest. ``date_column`` gives a row's day wherever no policy names another column.
     """
 
     name: str

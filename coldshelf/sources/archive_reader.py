@@ -66,9 +66,8 @@ def _parse(store: Store, kinds: Sequence[RowKind], keep: Sequence[str], with_row
     def inflate_and_parse(rows: Iterator[dict]) -> Iterator[dict]:
         return parse(inflate(rows))
 
-    usual, oversized = (
-        files.where(size).repartition(tasks, "file_path", "file_offset") for size in (f"NOT ({_OVERSIZED})", _OVERSIZED)
-    )
+    spread = files.repartition(tasks, "file_path", "file_offset", *keep)
+    usual, oversized = spread.where(f"NOT ({_OVERSIZED})"), spread.where(_OVERSIZED)
     blocks = map_rows(oversized, inflate, T.StructType([*kept, *_BLOCK])).repartition(tasks, *keep, "block")
     return map_rows(usual, inflate_and_parse, result).union(map_rows(blocks, parse, result))
 

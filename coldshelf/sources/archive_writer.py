@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from coldshelf.functions import archive_text
 from coldshelf.functions.digests import row_digest
 from coldshelf.functions.names import TABLE_FOLDER
 from coldshelf.functions.sql_text import identifier, named
+from coldshelf.joins import broadcast_if_small
 from coldshelf.schemas import BOOLEAN, FILES, SLICE, STRING, RowKind, struct
 from coldshelf.session import task_count
 from coldshelf.sources import file_tasks
@@ -35,35 +37,54 @@ _PARTITIONS = {
 }
 
 
+class Load(NamedTuple):
+    """How many ``slices`` and ``rows`` are to be written. ``rows_of`` joins each row's ``payload`` to its slice."""
+
+    rows_of: Callable[[DataFrame], DataFrame]
+    slices: int
+    rows: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, slices: DataFrame) -> Load:
+        """The load of sliced rows whose ``slices`` have been counted."""
+        totals = slices.selectExpr("count(*)", "coalesce(sum(due_rows), 0)").first()
+        return cls(lambda targets: rows.join(targets, SLICE), *totals)
+
+
 def slice_folder(parent: str) -> str:
     """The folder in which ``write_slices`` puts a slice, under the path that the expression ``parent`` gives."""
-    return f"concat({parent}, {', '.join(f"'/{name}=', {value}" for name, value in _PARTITIONS.items())})"
+    levels = ", ".join(f"'/{name}=', {value}" for name, value in _PARTITIONS.items())
+    return f"concat({parent}, {levels})"
 
 
-def write_slices(
-    slices: DataFrame, rows_of: Callable[[DataFrame], DataFrame], kind: RowKind, target: Folder, total_rows: int
-) -> None:
-    """Write each slice into a folder of its own under a new folder, in one shuffle.
+def spread_slices(slices: DataFrame, load: Load, kind: RowKind, **columns: str) -> DataFrame:
+    """Each row of ``slices`` as texts ``text_<n>``, with the given expressions over its slice, in one shuffle.
 
-    ``rows_of`` joins each row's ``payload`` to the slices given to it. A slice is salted into as many parts
-    as its ``due_rows`` call for, so a giant one is written, and later read, by many tasks, while a small one
-    stays a single file.
+    A slice is salted over as many tasks as its ``due_rows`` call for, so a giant one is shared by many tasks
+    while a small one stays together.
     """
-    part_rows = min(max(total_rows // (8 * task_count(slices.sparkSession)), MIN_PART_ROWS), MAX_PART_ROWS)
-    tasks = max(task_count(slices.sparkSession), total_rows // MAX_PART_ROWS)
+    usual_tasks = task_count(slices.sparkSession)
+    tasks = max(usual_tasks, load.rows // MAX_PART_ROWS)
+    part_rows = min(max(load.rows // (8 * usual_tasks), MIN_PART_ROWS), MAX_PART_ROWS)
     placing = named(first_task="bigint(hash(schemaname, tblname, content_date))", parts=f"ceil(due_rows / {part_rows})")
-    targets = slices.select(*SLICE, "data_id", *named(**_PARTITIONS), *placing)
+    targets = broadcast_if_small(slices.select("*", *named(**columns), *placing), load.slices)
     # The partition number spreads copies of one row. Like the digest, it is the same when a task is retried.
     salt = f"IF(parts = 1, 0, pmod({row_digest('payload', kind)} % parts + spark_partition_id(), parts))"
-    columns = list(enumerate(kind.payload))
-    texts = [f"{archive_text.to_text('payload.' + identifier(c.name), c.dataType)} AS text_{n}" for n, c in columns]
-    fields = [f"{archive_text.for_csv_writer(f'text_{n}')} AS {identifier(c.name)}" for n, c in columns]
-    (
-        rows_of(targets)
-        .selectExpr(*_PARTITIONS, "payload", f"int(pmod(first_task + {salt}, {tasks})) AS task")
+    texts = [archive_text.to_text(f"payload.{identifier(column.name)}", column.dataType) for column in kind.payload]
+    return (
+        load.rows_of(targets)
+        .selectExpr(*columns, "payload", f"int(pmod(first_task + {salt}, {tasks})) AS task")
         .repartitionById(tasks, "task")
-        .selectExpr(*_PARTITIONS, *texts)
-        .selectExpr(*_PARTITIONS, *fields)
+        .selectExpr(*columns, *(f"{text} AS text_{n}" for n, text in enumerate(texts)))
+    )
+
+
+def write_slices(slices: DataFrame, load: Load, kind: RowKind, target: Folder) -> None:
+    """Write each slice as gzip CSV parts into a folder of its own under a new folder."""
+    fields = {name: archive_text.for_csv_writer(f"text_{n}") for n, name in enumerate(kind.payload.names)}
+    (
+        spread_slices(slices, load, kind, **_PARTITIONS)
+        .select(*_PARTITIONS, *named(**fields))
         .write.partitionBy(*_PARTITIONS)
         .options(**archive_text.CSV_WRITER_OPTIONS, **_NO_CHECKSUM_FILES, maxRecordsPerFile=2 * MAX_PART_ROWS)
         .csv(target.location)

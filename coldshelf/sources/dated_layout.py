@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coldshelf.functions import archive_text
 from coldshelf.functions.names import DATED_PATH, slice_of_dated_path
-from coldshelf.functions.sql_text import identifier, literal, named
-from coldshelf.schemas import FILES, RowKind
+from coldshelf.functions.sql_text import literal, named
+from coldshelf.schemas import FILES, SLICE, RowKind
 from coldshelf.sources import file_tasks
-from coldshelf.sources.archive_writer import copy_files, descend
+from coldshelf.sources.archive_writer import Load, copy_files, descend, spread_slices
 from coldshelf.sources.folders import Folder
 from coldshelf.sources.scratch import stage
 from coldshelf.sources.store import Store
@@ -57,16 +57,12 @@ def write_tree(rows: DataFrame, kind: RowKind, location: str | Folder) -> Store:
     if target.children():
         raise FileExistsError(f"{target.location} is not empty")
     header = spark.sql(f"SELECT {_line([literal(name) for name in kind.payload.names])}").first()[0]
-    texts = {
-        f"text_{n}": archive_text.to_text(f"payload.{identifier(column.name)}", column.dataType)
-        for n, column in enumerate(kind.payload)
-    }
+    writable = rows.where("""content_date IS NOT NULL AND schemaname NOT IN ('', '.', '..') AND tblname <> ''
+        AND NOT contains(schemaname, '/') AND NOT contains(tblname, '/')""")
+    slices = stage(writable.groupBy(*SLICE).agg(*named(due_rows="count(*)")), "slices")
     members = (
-        rows.where("content_date IS NOT NULL AND schemaname NOT IN ('', '.', '..') AND tblname <> ''")
-        .where("NOT contains(schemaname, '/') AND NOT contains(tblname, '/')")
-        .select(*named(target_path=DATED_PATH, **texts))
-        .select("target_path", *named(line=_line(list(texts))))
-        .hint("rebalance", "target_path")
+        spread_slices(slices, Load.of(writable, slices), kind, target_path=DATED_PATH)
+        .select("target_path", *named(line=_line([f"text_{n}" for n in range(len(kind.payload))])))
         .sortWithinPartitions("target_path")
         .mapInArrow(file_tasks.deflate, "target_path string, file_data binary")
     )

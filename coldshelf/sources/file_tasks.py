@@ -12,7 +12,7 @@ import uuid
 import zlib
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import groupby
 from operator import itemgetter
 from typing import BinaryIO, NamedTuple
@@ -81,27 +81,35 @@ def _whole_records(stream: BinaryIO, size: int) -> bytes:
     return bytes(text)
 
 
+def _blocks(stream: gzip.GzipFile) -> Iterator[dict]:
+    if not stream.peek(1):
+        yield {"problem": "empty"}
+        return
+    header = _whole_records(stream, 0).removesuffix(b"\n") + b"\n"
+    text = header + _whole_records(stream, BLOCK_BYTES)
+    while stream.peek(1):
+        yield {"text": text, "block": stream.tell()}
+        text = header + _whole_records(stream, BLOCK_BYTES)
+    yield {"text": text, "text_bytes": stream.tell()}
+
+
 def inflate(folder: Folder | None, files: Iterator[dict]) -> Iterator[dict]:
     """Decompress files into blocks, each a ``text`` of the header and some whole records.
 
-    A file's last block has no records, and either the file's ``text_bytes`` or the ``problem`` that ended it.
+    A file's last block has its ``text_bytes``. If it is damaged, its last row has the ``problem`` instead.
     """
     for file in files:
         try:
             with open_bytes(folder, file) as raw, gzip.GzipFile(fileobj=raw, mode="rb") as stream:
-                header = _whole_records(stream, 0).removesuffix(b"\n") + b"\n"
-                while records := _whole_records(stream, BLOCK_BYTES):
-                    yield {**file, "block": stream.tell(), "text": header + records}
-                end = {"text": header, "text_bytes": stream.tell()} if stream.tell() else {"problem": "empty"}
+                yield from (file | block for block in _blocks(stream))
         except FileNotFoundError:
-            end = {"problem": "missing"}
+            yield file | {"problem": "missing"}
         except EOFError:
-            end = {"problem": "cut_gzip"}
+            yield file | {"problem": "cut_gzip"}
         except (gzip.BadGzipFile, zlib.error):
-            end = {"problem": "damaged_gzip"}
+            yield file | {"problem": "damaged_gzip"}
         except OpenQuote:
-            end = {"problem": "open_quote"}
-        yield {**file, **end}
+            yield file | {"problem": "open_quote"}
 
 
 def _read_csv(text: bytes, schema: pa.Schema) -> pa.Table:
@@ -131,28 +139,36 @@ def _read_csv(text: bytes, schema: pa.Schema) -> pa.Table:
     return pa.table(columns, table.schema)
 
 
+def _recognize(layouts: Sequence[Layout], header: bytes) -> tuple[list[str], Layout | None]:
+    """A header's names, and among the layouts whose id column it has, the one that differs least from it."""
+    names = _read_csv(header, pa.schema([])).column_names
+    fitting = [layout for layout in layouts if layout.id_column in names]
+    return names, min(fitting, key=lambda layout: len(set(names) ^ set(layout.schema.names)), default=None)
+
+
 def parse(layouts: Sequence[Layout], blocks: Iterator[dict]) -> Iterator[dict]:
-    """Read each block by the first layout that fits its header.
+    """Give each block with its ``kind``, ``header`` and number of ``records``, or with its ``problem``.
 
-    Gives the block with its ``kind``, ``header`` and number of ``records``, or with its ``problem``. If the
-    layout asks for it, the records follow as a further row.
+    If its layout asks for them, the records themselves come as a further row.
     """
-    names_in = lru_cache(maxsize=256)(lambda header: _read_csv(header, pa.schema([])).column_names)
+    recognize = lru_cache(maxsize=256)(partial(_recognize, layouts))
+
+    def findings(text: bytes) -> list[dict]:
+        names, layout = recognize(_whole_records(io.BytesIO(text), 0))
+        if layout is None:
+            return [{"problem": "unknown_header"}]
+        records = _read_csv(text, layout.schema)
+        found = [{"kind": layout.kind, "header": names, "records": len(records)}]
+        if layout.rows_column and len(records):
+            found.append({"kind": layout.kind, "text_bytes": None, layout.rows_column: records})
+        return found
+
     for block in blocks:
         try:
-            if not block.get("problem"):
-                block["header"] = names_in(_whole_records(io.BytesIO(block["text"]), 0))
-                layout = next((layout for layout in layouts if layout.id_column in block["header"]), None)
-                block["problem"] = None if layout else "unknown_header"
-            if not block["problem"]:
-                block["kind"] = layout.kind
-                records = _read_csv(block["text"], layout.schema)
-                if layout.rows_column and len(records):
-                    yield {**block, "header": None, layout.rows_column: records}
-                block["records"] = len(records)
+            rows = [{}] if block.get("problem") else findings(block["text"])
         except (pa.ArrowInvalid, UnicodeDecodeError) as error:
-            block["problem"] = "ragged_record" if "CSV parse error" in str(error) else "bad_value"
-        yield block
+            rows = [{"problem": "ragged_record" if "CSV parse error" in str(error) else "bad_value"}]
+        yield from (block | row for row in rows)
 
 
 def _pour(folder: Folder | None, file: dict, sink: BinaryIO | None = None) -> dict:

@@ -15,6 +15,9 @@ from coldshelf.sources.versioned import VersionedTable
 HotRows = Mapping[RowKind, DataFrame]
 """The rows of all source tables, one frame per row structure."""
 
+Snapshot = Mapping[str, list[str]]
+"""The data files of each hot table at one time. They never change, so they always give the same rows."""
+
 _LISTED_NAME = ["schemaname", "tblname AS tablename"]
 _DECLARED_NAME = ["schemaname AS table_schema", "tblname AS table_name"]
 
@@ -62,6 +65,17 @@ class HotDatabase:
     def rows(self) -> HotRows:
         return {kind: table.read() for kind, table in self.tables.items()}
 
+    def snapshot(self) -> Snapshot:
+        return {kind.name: table.current().files for kind, table in self.tables.items()}
+
+    def rows_at(self, snapshot: Snapshot) -> HotRows:
+        """The rows of a snapshot, each with the ``DATA_FILE`` that it lies in."""
+        return {kind: table.read_with_files(snapshot[kind.name]) for kind, table in self.tables.items()}
+
+    def still_holds(self, snapshot: Snapshot) -> bool:
+        """Whether rows have at most been added since a snapshot."""
+        return all(set(files).issuperset(snapshot[name]) for name, files in self.snapshot().items())
+
     def drop_tables(self, tables: DataFrame, tag: str) -> None:
         """Take empty source tables off the listing and forget their columns."""
         listed, declared = tables.selectExpr(*_LISTED_NAME), tables.selectExpr(*_DECLARED_NAME)

@@ -43,7 +43,7 @@ def parquet_files(source: Folder) -> list[str]:
 
 
 class VersionedTable:
-    """A table with one writer at a time and any number of readers.
+    """A table with one commit at a time and any number of readers.
 
     Every change takes a ``tag`` and does nothing if a version with that tag exists, so a step that is
     repeated after a stop takes effect once.
@@ -73,8 +73,8 @@ class VersionedTable:
         files = self.current().files if files is None else files
         return self.spark.read.schema(self.schema).parquet(*files)
 
-    def read_with_files(self) -> DataFrame:
-        return self.read().selectExpr("*", f"_metadata.file_name AS {DATA_FILE}")
+    def read_with_files(self, files: Sequence[str] | None = None) -> DataFrame:
+        return self.read(files).selectExpr("*", f"_metadata.file_name AS {DATA_FILE}")
 
     def read_added(self, since: Version) -> DataFrame:
         """The rows of the files that came after an earlier version."""
@@ -104,16 +104,21 @@ class VersionedTable:
     def rewrite(
         self, file_names: Collection[str], change: Callable[[DataFrame], DataFrame], tag: str, expect_removed: int
     ) -> None:
-        """Remove rows from the named files alone, so that the cost follows the change and not the table."""
+        """Remove rows from the named files alone, so that the cost follows the change and not the table.
+
+        Rows that are appended meanwhile stay.
+        """
         if self.has(tag) or not file_names:
             return
-        base = self.current()
         names = {*file_names, *map(unquote, file_names)}
-        touched = {file for file in base.files if posixpath.basename(file) in names}
+        touched = {file for file in self.current().files if posixpath.basename(file) in names}
         before = self.read(sorted(touched))
         written = self._write(change(before))
         signs = before.selectExpr("1L AS sign").union(self.read(written).selectExpr("-1L"))
         self._expect(signs.selectExpr("coalesce(sum(sign), 0)").first()[0], expect_removed)
+        base = self.current()
+        if not touched.issubset(base.files):
+            raise RuntimeError(f"{self.folder.location} was rewritten by another writer")
         self._commit(base, [file for file in base.files if file not in touched] + written, tag)
 
     def clear(self, tag: str) -> None:

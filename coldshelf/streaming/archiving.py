@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from coldshelf.functions.sql_text import identifier, named
 from coldshelf.jobs.append import NO_POLICY, append_slices
 from coldshelf.jobs.journal import Run, open_run
+from coldshelf.joins import join_stream
 from coldshelf.operators.catalog import LIVE
-from coldshelf.operators.joins import join_stream
 from coldshelf.operators.slices import sliced
 from coldshelf.schemas import BIGINT, BOOLEAN, DATE, SLICE, STRING, TIMESTAMP, RowKind, struct
 from coldshelf.sources.store import ArchiveRoot

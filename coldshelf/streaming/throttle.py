@@ -25,16 +25,24 @@ def _first_per_second(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield from firsts.rename_columns(["key", "second", *_ORDER]).to_batches()
 
 
-def _pass_events(period: int, _key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Hop from each passing event to the next. Memory is bounded by the seconds that the batch spans."""
-    (last,) = state.get if state.exists else (NEVER,)
-    held, limit = [], 0
+def _earliest_of_each_second(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    """A key's candidates in time order. Thinning them whenever they double bounds memory by the batch's seconds."""
+
+    def thinned(frames: list[pd.DataFrame]) -> pd.DataFrame:
+        return pd.concat(frames).sort_values(_ORDER).drop_duplicates("second")
+
+    held = [next(chunks)]
     for chunk in chunks:
         held.append(chunk)
-        if sum(map(len, held)) > limit:
-            held = [pd.concat(held).sort_values(_ORDER).drop_duplicates("second")]
-            limit = 2 * len(held[0])
-    events = held[0] if len(held) == 1 else pd.concat(held).sort_values(_ORDER)
+        if sum(map(len, held)) > 2 * len(held[0]):
+            held = [thinned(held)]
+    return thinned(held)
+
+
+def _pass_events(period: int, _key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Hop from each passing event to the next."""
+    (last,) = state.get if state.exists else (NEVER,)
+    events = _earliest_of_each_second(iter(chunks))
     seconds, passed = events["second"].to_numpy(), []
     while (position := np.searchsorted(seconds, last + period, side="right")) < len(seconds):
         passed.append(position)

@@ -8,6 +8,7 @@ import pytest
 from coldshelf.jobs.append import archive_table, read_table
 from coldshelf.jobs.convert import import_dated_tree
 from coldshelf.operators.slices import sliced
+from coldshelf.operators.verification import read_entries
 from coldshelf.schemas import FILES
 from coldshelf.sources.archive_reader import check_files, read_rows
 from coldshelf.sources.dated_layout import dated_files, list_tree, write_tree
@@ -16,7 +17,7 @@ from coldshelf.sources.folders import Folder
 from coldshelf.sources.store import Store
 from tests.brute_force.files import split_text
 from tests.comparing import assert_same_rows, rows_of
-from tests.shop import HEADER, NOW, SALES, frame, january, packed, sale
+from tests.shop import HEADER, NOW, SALES, by_day, frame, january, packed, sale
 
 AWKWARD = [None, "", "NULL", '"NULL"', "\\NULL", " NULL", "  padded ", "a;b", '"', '""', "a\nb", "a\r\nb", "\r"]
 AWKWARD += ["tail\\", "#comment", "﻿mark", "nul\0;byte", "é", "é", "🔔", "007", "long " * 40_000]
@@ -115,6 +116,14 @@ def test_reading_a_damaged_file_fails_rather_than_give_part_of_it(spark):
         read_rows(store_of(spark, {"f": HEADER + "1;NULL\n"}), SALES, []).collect()
 
 
+def test_entries_that_give_no_rows_say_why(shop):
+    one = HEADER + "1;NULL;NULL;x\n"
+    shop.inherit((1, one, {}), (2, None, {}), (3, b"", {}), (4, HEADER, {}), (5, HEADER, {"content_rows": 0}))
+    rows, skipped = read_entries(shop.root.catalog.read(), shop.root.store(), SALES)
+    assert by_day(rows, "payload.note") == {1: "x"}
+    assert by_day(skipped, "reason") == {2: "missing", 3: "empty", 4: "count_mismatch", 5: "header_only"}
+
+
 def test_a_giant_file_is_parsed_by_several_tasks(spark):
     chance = random.Random(1)
     notes = [chance.randbytes(60).hex() + chance.choice(['\n"\n', ";", "\0;", ""]) for _ in range(50_000)]
