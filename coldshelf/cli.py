@@ -175,10 +175,10 @@ class Commands:
         """List the paths on which the catalog and the store disagree."""
         return audit(self._root.catalog.read(), self._root.store(), self._policies)
 
-    @_command("root")
+    @_command("database", "root", "policies")
     def reclaimable(self) -> DataFrame:
-        """List the files that the archive no longer needs and that can be erased."""
-        return reclaimable(self._root)
+        """List the files that are no longer needed and can be erased."""
+        return reclaimable(self._root, None if self._is_live else self._database)
 
     @_command("database", "root", "policies")
     def compact(self) -> DataFrame:
@@ -236,7 +236,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("coldshelf").setLevel(logging.INFO)
     try:
         result = given.method(Commands(build_session(), given))
-    except journal.RootBusy as refusal:
+    except (journal.RootBusy, FileExistsError, FileNotFoundError) as refusal:
         raise SystemExit(f"coldshelf: {refusal}") from refusal
     if result is not None and given.output:
         result.write.parquet(given.output)

@@ -13,6 +13,7 @@ from coldshelf.operators.policies import Policies
 from coldshelf.operators.verification import check_entries
 from coldshelf.schemas import RowKind
 from coldshelf.sources.dated_layout import with_path_slice
+from coldshelf.sources.hot import HotDatabase
 from coldshelf.sources.scratch import stage
 from coldshelf.sources.store import ArchiveRoot, Store
 
@@ -43,13 +44,23 @@ def restore_drill(catalog: DataFrame, store: Store, kinds: Sequence[RowKind], on
     return check_entries(stage(drawn, "drill"), store, kinds)
 
 
-def reclaimable(root: ArchiveRoot) -> DataFrame:
-    """The ``location`` and ``size_bytes`` of each file that was once in the store and no longer is.
+def reclaimable(root: ArchiveRoot, database: HotDatabase | None = None) -> DataFrame:
+    """The ``location`` and ``size_bytes`` of each file that the archive, or the hot database, no longer needs.
 
-    The library erases nothing from the storage. This is the list for whoever does, for example as the
-    manifest of a bulk delete. A bundle shows here only when the last of its days has gone.
+    The library erases nothing from the storage. This is the list for whoever does, between runs, for example
+    as the manifest of a bulk delete. It has the archive files that left the store, a bundle once its last day
+    has, and the Parquet files of earlier table versions, which hold purged rows and expired packed archives.
+    Files that were only linked belong to someone else and are not listed.
     """
-    ever = root.files.read(root.files.files_ever()).where("file_data IS NULL")
-    gone = ever.join(root.files.read().select("file_path"), "file_path", "left_anti")
-    location = f"concat({literal(root.folder.location + '/')}, file_path)"
-    return gone.groupBy(*named(location=location)).agg(*named(size_bytes="max(coalesce(file_offset, 0) + size_bytes)"))
+    tables = [root.catalog, root.files]
+    if database is not None:
+        tables += [*database.tables.values(), database.listing, database.columns]
+    retired = {table: table.retired_files() for table in tables}
+    own = [item for table in tables for item in retired[table].items() if item[0].startswith(table.folder.location)]
+    once_stored = root.files.read(list(retired[root.files])).where("file_data IS NULL")
+    return (
+        once_stored.join(root.files.read().select("file_path"), "file_path", "left_anti")
+        .groupBy(*named(location=f"concat({literal(root.folder.location + '/')}, file_path)"))
+        .agg(*named(size_bytes="max(coalesce(file_offset, 0) + size_bytes)"))
+        .union(root.spark.createDataFrame(own, "location string, size_bytes bigint"))
+    )

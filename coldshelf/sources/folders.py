@@ -108,6 +108,6 @@ class Folder:
     def create_json(self, name: str, document: dict) -> None:
         """Publish a small document under a name that is still free."""
         if self.info(name).is_file:
-            raise FileExistsError(f"{self.location}/{name}")
+            raise FileExistsError(f"{self.location}/{name} exists already")
         with self.publish(name) as stream:
             stream.write(json.dumps(document, indent=1).encode())

@@ -35,7 +35,7 @@ def parquet_files(source: Folder) -> list[str]:
     if source.info().is_file:
         return [source.location]
     if not source.children():
-        raise FileNotFoundError(source.location)
+        raise FileNotFoundError(f"no Parquet data at {source.location}")
     found = source.data_files()
     if not all(child.is_file for child in found):
         raise ValueError(f"{source.location} is partitioned; load it with append() instead of linking it")
@@ -61,9 +61,11 @@ class VersionedTable:
         history = self._history()
         return Version(len(history), self.folder.read_json(f"versions/{history[-1]}")["files"] if history else [])
 
-    def files_ever(self) -> list[str]:
-        """The files of all versions. Those that the current one lacks serve only readers of the past."""
-        return sorted({file for name in self._history() for file in self.folder.read_json(f"versions/{name}")["files"]})
+    def retired_files(self) -> dict[str, int]:
+        """The sizes of the files that still exist but belong to earlier versions only."""
+        ever = {file for name in self._history() for file in self.folder.read_json(f"versions/{name}")["files"]}
+        found = {file: Folder(file).info() for file in sorted(ever.difference(self.current().files))}
+        return {file: info.size for file, info in found.items() if info.is_file}
 
     def has(self, tag: str) -> bool:
         return any(name.partition("-")[2] == f"{tag}.json" for name in self._history())
