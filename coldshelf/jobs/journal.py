@@ -11,12 +11,12 @@ import json
 import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from coldshelf.sources.folders import Folder
-from coldshelf.sources.scratch import store_at
 from coldshelf.sources.store import ArchiveRoot
 
 log = logging.getLogger(__name__)
@@ -69,18 +69,17 @@ class Run:
     def tag(self, change: str) -> str:
         return f"{self.name}-{change}"
 
-    def remember(self, name: str, compute: Callable[[], object]):
+    def remember(self, name: str, compute: Callable[[], Any]) -> Any:
         """A small JSON value that is computed by the first attempt to get here."""
-        if not self.folder.info(f"{name}.json").is_file:
-            self.folder.create_json(f"{name}.json", {"value": compute()})
-        return self.folder.read_json(f"{name}.json")["value"]
+        return self.folder.remember(name, compute)
 
     def step(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """A table that is computed by the first attempt to get here. A half-written one is never used."""
 
         def store() -> dict:
-            target = self.folder.fresh(name)
-            return {"folder": self.folder.relative(target), "schema": store_at(compute(), target).schema.jsonValue()}
+            frame, target = compute(), self.folder.fresh(name)
+            frame.write.parquet(target.location)
+            return {"folder": self.folder.relative(target), "schema": frame.schema.jsonValue()}
 
         schema = StructType.fromJson(self.remember(name, store)["schema"])
         return self.root.spark.read.schema(schema).parquet(self.location_of(name).location)

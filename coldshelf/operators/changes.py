@@ -44,10 +44,10 @@ def summarize_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def merge_summaries(summaries: DataFrame) -> DataFrame:
-    """Several summaries of a slice as one, as if all their reports had been summarized together."""
+def merge_summaries(summaries: DataFrame, **more: str) -> DataFrame:
+    """Several summaries of a slice as one, as if of all their reports together, with ``more`` aggregates."""
     latest = {name: f"max({name})" for name in ("last_archived", "last_restored", "last_deleted")}
-    return summaries.groupBy(*SLICE).agg(*named(first_archived="min(first_archived)", **latest))
+    return summaries.groupBy(*SLICE).agg(*named(first_archived="min(first_archived)", **latest, **more))
 
 
 def apply_changes(catalog: DataFrame, summary: DataFrame) -> DataFrame:

@@ -138,9 +138,11 @@ def expire_job_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Stop and resume expiry before and amid the removal of files. Gives the files that remain."""
     billing = Billing(spark, folder)
     root = billing.root_copy()
-    run_with_stops(
-        lambda listener: expire.run_expiry(ArchiveRoot(spark, root.folder), billing.policies, AS_OF, listener=listener),
-        [expire.TOMBSTONED, expire.LEFTOVERS_REMOVED],
-    )
+
+    def attempt(listener: Listener | None) -> expire.ExpiryReport:
+        reopened = ArchiveRoot(spark, root.folder)
+        return expire.run_expiry(reopened, billing.policies, AS_OF, leftovers_first=True, listener=listener)
+
+    run_with_stops(attempt, [expire.TOMBSTONED, expire.LEFTOVERS_REMOVED])
     in_use = root.catalog.read().where(LIVE).selectExpr("file_name", "true AS live").distinct()
     return root.store().files.join(in_use, "file_name", "left").select("file_path", "size_bytes", "live").fillna(False)

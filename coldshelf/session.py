@@ -21,6 +21,8 @@ REQUIRED_SETTINGS = {
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # One job generates more classes than the default 100, so each stream batch would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Unlike the default, this type keeps statistics, so cutoffs can skip row groups of rewritten tables.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

@@ -10,8 +10,9 @@ import json
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import Any
 
 import pyarrow as pa
 from pyarrow import fs
@@ -111,3 +112,9 @@ class Folder:
             raise FileExistsError(f"{self.location}/{name} exists already")
         with self.publish(name) as stream:
             stream.write(json.dumps(document, indent=1).encode())
+
+    def remember(self, name: str, compute: Callable[[], Any]) -> Any:
+        """A small JSON value that is computed by whoever asks for it first, and read from then on."""
+        if not self.info(f"{name}.json").is_file:
+            self.create_json(f"{name}.json", {"value": compute()})
+        return self.read_json(f"{name}.json")["value"]

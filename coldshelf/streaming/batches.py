@@ -30,12 +30,6 @@ class Checkpoint:
     trigger: Mapping[str, object] = field(default_factory=lambda: {"availableNow": True})
     listener: Listener | None = None
 
-    def remember(self, name: str, value: object):
-        """The value that was given for ``name`` when the stream first started."""
-        if not self.folder.info(f"{name}.json").is_file:
-            self.folder.create_json(f"{name}.json", {"value": value})
-        return self.folder.read_json(f"{name}.json")["value"]
-
     def writer(self, stream: DataFrame, mode: str = "append") -> DataStreamWriter:
         progress = (self.folder / "progress").location
         return stream.writeStream.outputMode(mode).option("checkpointLocation", progress).trigger(**self.trigger)
@@ -44,7 +38,7 @@ class Checkpoint:
         self, stream: DataFrame, apply: Callable[[DataFrame, str], None], mode: str = "append"
     ) -> StreamingQuery:
         """Start the stream. ``apply`` gets each batch with a tag that is the same if the batch comes again."""
-        stream_id = self.remember("stream", uuid.uuid4().hex[:12])
+        stream_id = self.folder.remember("stream", lambda: uuid.uuid4().hex[:12])
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             apply(batch, f"{stream_id}-{batch_id}")

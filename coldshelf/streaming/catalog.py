@@ -24,19 +24,25 @@ def follow_changes(changes: DataFrame, checkpoint: Checkpoint, root: ArchiveRoot
     """Apply reports as they come, with one catalog commit per batch and no watermark.
 
     A late report can belong before ones that were applied already. So the stream keeps each slice's deciding
-    reports, and derives the entries that a batch touches anew from the catalog that it first started on.
-    While it runs, it must be the only writer of the slices that it gets reports for.
+    reports and applies them anew when a batch touches the slice. An entry that the stream itself inserted is
+    built again from nothing, since even its first report may have changed.
     """
-    original = root.catalog.read(checkpoint.remember("catalog", root.catalog.current().files))
 
     def apply(batch: DataFrame, tag: str) -> None:
+        def summarize() -> DataFrame:
+            summary = summarize_changes(batch)
+            inserts = "id IS NULL AND first_archived IS NOT NULL AS is_new"
+            return summary.join(root.catalog.read(), SLICE, "left").selectExpr(*summary.columns, inserts)
+
+        def reapply(catalog: DataFrame) -> DataFrame:
+            touched = deciding.read().join(fresh, SLICE, "left_semi")
+            return apply_changes(catalog.join(touched.where("is_new"), SLICE, "left_anti"), touched)
+
         with open_run(root, "change-batch", {"batch": tag}) as run:
             rejected_reports(root).append(rejected_changes(batch), tag)
-            fresh = run.step("summary", lambda: summarize_changes(batch))
+            fresh = run.step("summary", summarize)
             deciding = VersionedTable(root.spark, checkpoint.folder / "deciding", fresh.schema)
-            deciding.update(lambda earlier: merge_summaries(earlier.union(fresh)), tag)
-            touched = deciding.read().join(fresh, SLICE, "left_semi")
-            entries = apply_changes(original.join(fresh, SLICE, "left_semi"), touched)
-            root.catalog.update(lambda catalog: catalog.join(fresh, SLICE, "left_anti").unionByName(entries), tag)
+            deciding.update(lambda earlier: merge_summaries(earlier.union(fresh), is_new="bool_or(is_new)"), tag)
+            root.catalog.update(reapply, tag)
 
     return checkpoint.for_each_batch(changes, apply)

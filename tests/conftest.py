@@ -8,6 +8,7 @@ from tests.shop import Shop
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="the folder in TEST_DATA_DIR that the queries run on")
+    parser.addoption("--seed", default=1, type=int, help="the seed of the made-up billing tables")
 
 
 @pytest.fixture(scope="session")

@@ -3,6 +3,7 @@
 import math
 import statistics as stats
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -11,23 +12,41 @@ from coldshelf.queries.sql import stated_queries, stated_result
 from tests.brute_force.expected import EXPECTED, NOW, TODAY
 from tests.brute_force.world import World, grouped
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.odd_billing import OddBilling
 
 QUERIES = all_queries()
 
 
+@pytest.fixture(scope="module")
+def folders(request, tables_folder, tmp_path_factory):
+    odd = OddBilling(request.config.getoption("--seed")).write(tmp_path_factory.mktemp("odd"))
+    return {"given": tables_folder, "odd": odd}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The frames of the selected tests. A small job leaves most cores idle, so several run at once."""
+    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(c["name"], c["tables"]): pool.submit(QUERIES[c["name"]], spark, folders[c["tables"]]) for c in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 def test_no_query_goes_untested():
     by_property = {name for name in QUERIES if any(test.startswith(f"test_{name}_") for test in globals())}
     assert {*stated_queries(), *EXPECTED, *by_property} == set(QUERIES)
 
 
+@pytest.mark.parametrize("tables", ["given", "odd"])
 @pytest.mark.parametrize("name", stated_queries())
-def test_query_matches_its_sql(spark, tables_folder, name):
-    assert_matches_sql(QUERIES[name](spark, tables_folder), stated_result(name), tables_folder)
+def test_query_matches_its_sql(results, folders, name, tables):
+    assert_matches_sql(results[name, tables].result(), stated_result(name), folders[tables])
 
 
+@pytest.mark.parametrize("tables", ["given", "odd"])
 @pytest.mark.parametrize("name", EXPECTED)
-def test_query_matches_brute_force(spark, tables_folder, name):
-    assert_same_rows(rows_of(QUERIES[name](spark, tables_folder)), EXPECTED[name](tables_folder))
+def test_query_matches_brute_force(results, folders, name, tables):
+    assert_same_rows(rows_of(results[name, tables].result()), EXPECTED[name](folders[tables]))
 
 
 def test_slice_manifest_describes_each_slice_under_its_own_file_name(spark, tables_folder):
