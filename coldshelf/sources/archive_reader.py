@@ -67,6 +67,8 @@ def _parse(store: Store, kinds: Sequence[RowKind], keep: Sequence[str], with_row
         return parse(inflate(rows))
 
     spread = files.repartition(tasks, "file_path", "file_offset", *keep)
+    if not store.may_have(_OVERSIZED):
+        return map_rows(spread, inflate_and_parse, result)
     usual, oversized = spread.where(f"NOT ({_OVERSIZED})"), spread.where(_OVERSIZED)
     blocks = map_rows(oversized, inflate, T.StructType([*kept, *_BLOCK])).repartition(tasks, *keep, "block")
     return map_rows(usual, inflate_and_parse, result).union(map_rows(blocks, parse, result))

@@ -26,7 +26,7 @@ def with_path_slice(files: DataFrame) -> DataFrame:
 
 def dated_files(store: Store) -> Store:
     """The files that lie on dated paths, with their slices. Their content is not looked at."""
-    return Store(with_path_slice(store.files).where("content_date IS NOT NULL"), store.folder)
+    return store.narrowed(with_path_slice(store.files).where("content_date IS NOT NULL"))
 
 
 def list_tree(spark: SparkSession, location: str | Folder) -> Store:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import copy
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,17 @@ class Store:
     def __init__(self, files: DataFrame, folder: Folder | None = None):
         self.files = files.withColumn("file_name", F.expr("coalesce(part_of, file_path)"))
         self.folder = folder
+        self._whole = files
+
+    def narrowed(self, files: DataFrame) -> Store:
+        """The store with some of its ``files``, which may have further columns."""
+        part = copy.copy(self)
+        part.files = files
+        return part
+
+    def may_have(self, condition: str) -> bool:
+        """Whether any file met a condition before the store was narrowed. Parquet statistics make this cheap."""
+        return not self._whole.where(condition).isEmpty()
 
     def sizes(self) -> DataFrame:
         """``size_bytes`` per ``file_name``, without touching any file's bytes."""
@@ -28,7 +41,7 @@ class Store:
 
     def named_by(self, entries: DataFrame) -> Store:
         """The files that ``entries`` name in ``file_name``, once per entry and with its other columns."""
-        return Store(self.files.join(entries, "file_name"), self.folder)
+        return self.narrowed(self.files.join(entries, "file_name"))
 
 
 class ArchiveRoot:
