@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Collection
 from dataclasses import replace
 from datetime import date, datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ from coldshelf.operators.selection import work_list
 from coldshelf.operators.templates import ORDERED_COLUMNS
 from coldshelf.plans.restore import LOADED, Structure
 from coldshelf.schemas import SLICE, TABLE, RowKind
+from coldshelf.session import side_by_side
 from coldshelf.sources.hot import HotRows
 from coldshelf.sources.store import ArchiveRoot
 from coldshelf.sources.versioned import DATA_FILE
@@ -58,8 +59,12 @@ class SqlArchiver(Archiver):
         return self.run.step("days", lambda: self.database.count_days(tables))
 
     def hot_rows(self) -> HotRows:
-        texts = self.run.step("extract", lambda: self.database.read_days(self._days))
-        return {kind: rows.selectExpr("*", f"'' AS {DATA_FILE}") for kind, rows in self.database.typed(texts).items()}
+        typed = self.database.typed(self.run.step("extract", lambda: self.database.read_days(self._days)))
+
+        def stored(kind: RowKind) -> DataFrame:
+            return self.run.step(f"typed-{kind.name}", lambda: typed[kind]).selectExpr("*", f"'' AS {DATA_FILE}")
+
+        return dict(zip(typed, side_by_side(self.database.spark, [partial(stored, kind) for kind in typed])))
 
     def delete(self, saved: DataFrame) -> DataFrame:
         def send() -> DataFrame:

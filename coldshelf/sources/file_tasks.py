@@ -112,16 +112,12 @@ def inflate(folder: Folder | None, files: Iterator[dict]) -> Iterator[dict]:
             yield file | {"problem": "open_quote"}
 
 
-def _read_csv(text: bytes, schema: pa.Schema) -> pa.Table:
-    """The columns of ``schema`` from archive text, or all columns if it is empty."""
-    # Arrow's vectorized scan can overlook a separator that follows a NUL character, so these get a stand-in.
-    stand_in = uuid.uuid4().hex if b"\0" in text else None
-    text = text.replace(b"\0", stand_in.encode()) if stand_in else text
-    table = csv.read_csv(
-        pa.py_buffer(text),
-        csv.ReadOptions(use_threads=False, block_size=len(text) + 1),
-        csv.ParseOptions(delimiter=SEPARATOR, newlines_in_values=True, ignore_empty_lines=False),
-        csv.ConvertOptions(
+class _CsvReader:
+    """Reads the columns of a schema from archive text, or all columns if the schema is empty."""
+
+    def __init__(self, schema: pa.Schema):
+        self._syntax = csv.ParseOptions(delimiter=SEPARATOR, newlines_in_values=True, ignore_empty_lines=False)
+        self._values = csv.ConvertOptions(
             column_types=schema,
             include_columns=schema.names,
             include_missing_columns=True,
@@ -130,18 +126,25 @@ def _read_csv(text: bytes, schema: pa.Schema) -> pa.Table:
             quoted_strings_can_be_null=False,
             true_values=["t"],
             false_values=["f"],
-        ),
-    )
-    table.validate(full=True)
-    if not stand_in:
+        )
+
+    def read(self, text: bytes) -> pa.Table:
+        if b"\0" in text:
+            # Arrow's vectorized scan can overlook a separator that follows a NUL character.
+            stand_in = f"<{uuid.uuid4().hex}>"
+            table = self.read(text.replace(b"\0", stand_in.encode()))
+            columns = [pc.replace_substring(c, stand_in, "\0") if c.type == pa.string() else c for c in table.columns]
+            return pa.table(columns, table.schema)
+        in_one_block = csv.ReadOptions(use_threads=False, block_size=len(text) + 1)
+        table = csv.read_csv(pa.BufferReader(text), in_one_block, self._syntax, self._values)
+        # Conversion alone lets a whole number through that has too many digits for its decimal type.
+        table.validate(full=True)
         return table
-    columns = [pc.replace_substring(c, stand_in, "\0") if pa.types.is_string(c.type) else c for c in table.columns]
-    return pa.table(columns, table.schema)
 
 
 def _recognize(layouts: Sequence[Layout], header: bytes) -> tuple[list[str], Layout | None]:
     """A header's names, and among the layouts whose id column it has, the one that differs least from it."""
-    names = _read_csv(header, pa.schema([])).column_names
+    names = _CsvReader(pa.schema([])).read(header).column_names
     fitting = [layout for layout in layouts if layout.id_column in names]
     return names, min(fitting, key=lambda layout: len(set(names) ^ set(layout.schema.names)), default=None)
 
@@ -152,12 +155,13 @@ def parse(layouts: Sequence[Layout], blocks: Iterator[dict]) -> Iterator[dict]:
     If its layout asks for them, the records themselves come as a further row.
     """
     recognize = lru_cache(maxsize=256)(partial(_recognize, layouts))
+    readers = {layout.kind: _CsvReader(layout.schema) for layout in layouts}
 
     def findings(text: bytes) -> list[dict]:
         names, layout = recognize(_whole_records(io.BytesIO(text), 0))
         if layout is None:
             return [{"problem": "unknown_header"}]
-        records = _read_csv(text, layout.schema)
+        records = readers[layout.kind].read(text)
         found = [{"kind": layout.kind, "header": names, "records": len(records)}]
         if layout.rows_column and len(records):
             found.append({"kind": layout.kind, "text_bytes": None, layout.rows_column: records})
