@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
+from collections import deque
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from itertools import starmap
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -25,7 +27,7 @@ from coldshelf.functions.sql_text import (
     within_days,
 )
 from coldshelf.joins import broadcast_if_small, union_all
-from coldshelf.operators.policies import Policies, Policy, per_policy, without_failing
+from coldshelf.operators.policies import Policies, Policy, can_be_computed, per_policy, unless_faulty
 from coldshelf.operators.selection import listed_tables
 from coldshelf.schemas import SLICE, TABLE, RowKind
 from coldshelf.session import prepare
@@ -34,6 +36,8 @@ from coldshelf.sources.scratch import stage
 
 log = logging.getLogger(__name__)
 
+_MOST_PROBES = 100
+
 
 def aged_rows(rows: DataFrame, date_column: str, amount: int, unit: str, today: date) -> DataFrame:
     """The rows dated strictly before today minus the age. A row without a date never ages."""
@@ -159,20 +163,46 @@ def apply_policies(hot: HotRows, policies: Policies, today: date) -> list[DueRow
     return tables
 
 
-def skipping_failed_conditions(
-    tables: Sequence[DueRows], compute: Callable[[Sequence[DueRows]], DataFrame]
-) -> DataFrame:
-    """``compute(tables)``, without the conditions that raise an error on a table's rows."""
-    by_kind = {table.kind.name: table for table in tables}
-    suspects = [(name, rule.policy.id) for name, table in by_kind.items() for rule in table.rules]
+def _sparing_faulty_tables(rule: DueRule, rows: DataFrame) -> DueRule:
+    """The rule without the source tables on whose rows its condition raises an error.
+
+    They are found by halving ranges of name hashes. If too many fail for that to end soon, the ranges that are
+    still in doubt are spared whole, which only leaves their rows hot.
+    """
 
-    def with_only(pairs: list[tuple[str, int]]) -> DataFrame:
-        return compute([t.limited_to({i for kind, i in pairs if kind == name}) for name, t in by_kind.items()])
+    def among(low: int, high: int) -> str:
+        return f"xxhash64(tblname) BETWEEN {low} AND {high}"
 
-    def alone(pair: tuple[str, int]) -> DataFrame:
-        return by_kind[pair[0]].limited_to({pair[1]}).candidates()
+    in_doubt, faulty = deque([(-(2**63), 2**63 - 1)]), []
+    for _ in range(_MOST_PROBES):
+        if not in_doubt:
+            break
+        probed = rows.where(f"{rule.aged} AND {among(*in_doubt.popleft())}")
+        if can_be_computed(probed.selectExpr(rule.test)):
+            continue
+        low, high, name = probed.selectExpr("min(xxhash64(tblname))", "max(xxhash64(tblname))", "min(tblname)").first()
+        if low == high:
+            log.warning("skipping table %s, on which the condition of policy %s fails", name, rule.policy.id)
+            faulty.append((low, high))
+        else:
+            in_doubt += [(low, (low + high) // 2), ((low + high) // 2 + 1, high)]
+    if in_doubt:
+        log.warning("the condition of policy %s fails on too many tables to single them out", rule.policy.id)
+    spared = any_of(starmap(among, [*faulty, *in_doubt]))
+    return replace(rule, condition=f"CASE WHEN NOT {spared} THEN {rule.condition} END")
 
-    return without_failing(with_only, suspects, alone)
+
+def skipping_failed_conditions(
+    tables: Sequence[DueRows], compute: Callable[[Sequence[DueRows]], DataFrame]
+) -> DataFrame:
+    """``compute(tables)``, which must run its plan, without the source tables on which a condition fails.
+
+    Everything is tried together first, so a healthy run pays nothing for this.
+    """
+    result = unless_faulty(lambda: compute(tables))
+    if result is not None:
+        return result
+    return compute([replace(t, rules=[_sparing_faulty_tables(rule, t.rows) for rule in t.rules]) for t in tables])
 
 
 def rows_meeting_conditions(tables: Sequence[DueRows], listing: DataFrame, policies: Policies) -> DataFrame:

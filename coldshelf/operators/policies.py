@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass
 from datetime import date
@@ -19,9 +18,10 @@ from coldshelf.joins import collect_settings
 from coldshelf.schemas import POLICIES
 from coldshelf.session import prepare
 
-log = logging.getLogger(__name__)
+Result = TypeVar("Result")
 
-Key = TypeVar("Key")
+# SQLSTATE classes: unsupported feature, cardinality violation, data exception, syntax or name error, raised error.
+_FAULTY_SQL_STATES = {"0A", "21", "22", "42", "P0"}
 
 
 @dataclass(frozen=True)
@@ -165,30 +165,21 @@ def per_policy(rows: DataFrame, tests: Mapping[Policy, str], id_column: str = "d
     )
 
 
-def is_faulty_sql(error: PySparkException) -> bool:
-    """Whether an error lies in a statement or its data, by its SQLSTATE, rather than in the cluster."""
-    return (error.getSqlState() or "")[:2] in {"0A", "21", "22", "42", "P0"}
-
-
-def without_failing(
-    compute: Callable[[list[Key]], DataFrame], suspects: list[Key], alone: Callable[[Key], DataFrame]
-) -> DataFrame:
-    """``compute(suspects)``, or, if some policy's SQL fails on the data, the same without those that fail.
-
-    All are tried together first, so a healthy run pays nothing. ``compute`` must run its plan.
-    """
+def unless_faulty(compute: Callable[[], Result]) -> Result | None:
+    """``compute()``, or None if a policy's SQL fails in it. The SQLSTATE tells this from a failing cluster."""
     try:
-        return compute(suspects)
+        return compute()
     except PySparkException as error:
-        if not is_faulty_sql(error):
+        if (error.getSqlState() or "")[:2] not in _FAULTY_SQL_STATES:
             raise
-    sound = []
-    for suspect in suspects:
-        try:
-            alone(suspect).write.format("noop").mode("append").save()
-            sound.append(suspect)
-        except PySparkException as error:
-            if not is_faulty_sql(error):
-                raise
-            log.warning("skipping %s: %s", suspect, error.getCondition())
-    return compute(sound)
+        return None
+
+
+def can_be_computed(frame: DataFrame) -> bool:
+    """Run a frame to its end and tell whether the SQL in it held on all rows."""
+
+    def run() -> bool:
+        frame.write.format("noop").mode("append").save()
+        return True
+
+    return bool(unless_faulty(run))

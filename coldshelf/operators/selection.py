@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from coldshelf.functions.sql_text import bind_cutoff, choose, identifier, literal, named, one_of
 from coldshelf.joins import union_all
-from coldshelf.operators.policies import Policies, Policy, per_policy, without_failing
+from coldshelf.operators.policies import Policies, Policy, can_be_computed, per_policy, unless_faulty
 from coldshelf.schemas import TABLE
 from coldshelf.sources.scratch import stage
 
@@ -90,7 +90,12 @@ def _named_by_query(
             return tables.selectExpr("CAST(NULL AS bigint) AS data_id", *TABLE).where("false")
         return stage(union_all(map(answers.get, policy_ids)), "queried-names")
 
-    return without_failing(run, list(answers), answers.get).join(tables, TABLE, "left_semi")
+    names = unless_faulty(lambda: run(list(answers)))
+    if names is None:
+        sound = [policy_id for policy_id, answer in answers.items() if can_be_computed(answer)]
+        log.warning("skipping the queries of policies %s, which fail on the data", sorted(answers.keys() - sound))
+        names = run(sound)
+    return names.join(tables, TABLE, "left_semi")
 
 
 def query_selected_tables(

@@ -62,10 +62,11 @@ def test_a_failing_condition_does_not_stop_the_others(spark):
     policies = [record_policy(n, tblname_pattern=t, condition_fmt=c) for n, (t, c) in enumerate(conditions.items())]
     policies = Policies(spark, [*policies, record_policy(9, tblname_pattern="e", date_clmn="note")])
     sales = [sale(1, 1, note, "a") for note in ("go", "go", "keep", None)]
-    sales += [sale(2, 1, "7", table) for table in "bcde"]
+    sales += [sale(2, 1, "7", table) for table in ("b", "c", "d", "d2", "d3", "e")] + [sale(3, 1, "seven", "d2")]
     hot = {SALES: frame(spark, SALES.schema, sales).repartition(2)}
-    due = due_slices(apply_policies(hot, policies, TODAY), work_list(listing(spark, *"abcde"), policies, TODAY))
-    assert_same_rows(rows_of(due, "tblname", "due_rows"), [("a", 2), ("d", 1)])
+    work = work_list(listing(spark, *{row[1] for row in sales}), policies, TODAY)
+    due = due_slices(apply_policies(hot, policies, TODAY), work)
+    assert_same_rows(rows_of(due, "tblname", "due_rows"), [("a", 2), ("d", 1), ("d3", 1)])
 
 
 def test_no_policies_select_nothing(spark):
