@@ -15,13 +15,12 @@ from coldshelf.database import statements
 from coldshelf.database.source import CHECKSUM, SqlDatabase, parameters, tables_of
 from coldshelf.functions.dates import as_utc
 from coldshelf.functions.sql_text import bind_cutoff, choose, literal, named
-from coldshelf.jobs.archive import Archiver, ArchiveReport
+from coldshelf.jobs.archive import Archiver, ArchiveReport, ArchiveRequest
 from coldshelf.jobs.journal import Listener, Run, open_run
 from coldshelf.jobs.restore import Restorer, RestoreReport
 from coldshelf.joins import union_all
 from coldshelf.operators.catalog import restore_selection
 from coldshelf.operators.policies import Policies
-from coldshelf.operators.selection import work_list
 from coldshelf.operators.templates import ORDERED_COLUMNS
 from coldshelf.plans.restore import LOADED, Structure
 from coldshelf.schemas import SLICE, TABLE, RowKind
@@ -45,13 +44,30 @@ def _with_ledger_key(database: SqlDatabase, run: Run, change: str, items: DataFr
     return items.selectExpr("*", f"concat_ws('/', '{token}', '{change}', {', '.join(by)}) AS ledger_key")
 
 
+def _with_refusals(slices: DataFrame, answers: DataFrame) -> DataFrame:
+    """Add the ``refusal`` of each slice that the database rolled back, which also becomes its ``problem``."""
+    refusals = answers.selectExpr(*SLICE, "problem AS refusal")
+    return slices.join(refusals, SLICE, "left").withColumn("problem", F.expr("coalesce(refusal, problem)"))
+
+
 class SqlArchiver(Archiver):
     """An archive run on a ``SqlDatabase``. The aged rows are read from it once, into the run's folder."""
 
-    def __init__(self, database: SqlDatabase, run: Run, policies: Policies, as_of: datetime, work: DataFrame):
-        super().__init__(run, policies, as_of, work)
+    def __init__(self, database: SqlDatabase, run: Run, request: ArchiveRequest):
+        super().__init__(run, request)
         self.database = database
-        self.refusals: DataFrame | None = None
+        self._answers: DataFrame | None = None
+
+    def carry_out(self) -> ArchiveReport:
+        report = super().carry_out()
+        if self._answers is None:
+            return report
+        return replace(report, slices=_with_refusals(report.slices, self._answers).drop("refusal"))
+
+    def select_tables(self) -> DataFrame:
+        columns = _declared_columns(self.database, self.run, self.policies)
+        work = self.request.work_list(tables_of(columns), self.database.business_tables)
+        return work.join(self.database.describe(columns), TABLE)
 
     @cached_property
     def _days(self) -> DataFrame:
@@ -71,7 +87,7 @@ class SqlArchiver(Archiver):
             conditions = {
                 policy.id: literal(bind_cutoff(policy.condition_fmt, self.database.dialect.date_constant(cutoff)))
                 for policy in self.policies
-                if policy.selects_records and (cutoff := policy.cutoff(self.as_of.date()))
+                if policy.selects_records and (cutoff := policy.cutoff(self.request.today))
             }
             condition = choose("data_id", conditions, literal("1 = 1"))
             rows = union_all(table.candidates(checksum=CHECKSUM) for table in self.tables)
@@ -84,9 +100,8 @@ class SqlArchiver(Archiver):
             )
             return self.database.change(statements.delete_slices, slices, SLICE)
 
-        answers = self.run.step("deleted", send)
-        self.refusals = answers.where("problem IS NOT NULL")
-        return saved.join(answers.where("problem IS NULL"), SLICE, "left_semi")
+        self._answers = self.run.step("deleted", send)
+        return saved.join(self._answers.where("problem IS NULL"), SLICE, "left_semi")
 
     def drop_emptied(self, candidates: DataFrame) -> DataFrame:
         def send() -> DataFrame:
@@ -135,9 +150,8 @@ class SqlRestorer(Restorer):
             rows = slices.unionByName(union_all(map(as_texts, self.kinds)), allowMissingColumns=True)
             return self.database.change(statements.load_slices, rows, SLICE, order=["is_row"])
 
-        refusals = self.run.step("loaded", send).where("problem IS NOT NULL").withColumnRenamed("problem", "refusal")
-        final = {"outcome": F.expr("nvl2(refusal, 'failed', outcome)"), "problem": F.expr("coalesce(refusal, problem)")}
-        return plan.join(refusals, SLICE, "left").withColumns(final).drop("refusal")
+        answered = _with_refusals(plan, self.run.step("loaded", send))
+        return answered.withColumn("outcome", F.expr("nvl2(refusal, 'failed', outcome)")).drop("refusal")
 
 
 def archive_database(
@@ -149,6 +163,7 @@ def archive_database(
     purge: bool = False,
     policy_ids: Collection[int] | None = None,
     entity: str | None = None,
+    only_actions: Collection[str] | None = None,
     listener: Listener | None = None,
 ) -> ArchiveReport:
     """``jobs.archive.run_archive`` on a live database.
@@ -157,28 +172,10 @@ def archive_database(
     checksum of the saved ones; the report then says why in ``problem``. Row conditions must be valid SQL in
     both Spark and the database. Tables that do not fit their row structure (``fits``) keep their rows.
     """
-    as_of = as_utc(as_of)
-    arguments = {
-        "database": type(database.dialect).__name__,
-        "policies": policies.to_json(),
-        "as_of": as_of,
-        "purge": purge,
-        "policy_ids": None if policy_ids is None else sorted(policy_ids),
-        "entity": entity,
-    }
-
-    def select_tables() -> DataFrame:
-        columns = _declared_columns(database, run, policies)
-        work = work_list(tables_of(columns), policies, as_of.date(), database.business_tables, policy_ids, entity)
-        return work.join(database.describe(columns), TABLE)
-
+    request = ArchiveRequest(policies, as_of, purge, policy_ids, entity, only_actions)
+    arguments = {"database": type(database.dialect).__name__, **request.to_json()}
     with open_run(root, "archive-database", arguments, listener) as run:
-        archiver = SqlArchiver(database, run, policies, as_of, run.step("work", select_tables))
-        report = archiver.carry_out(purge)
-    if archiver.refusals is None:
-        return report
-    explained = report.slices.join(archiver.refusals.withColumnRenamed("problem", "refusal"), SLICE, "left")
-    return replace(report, slices=explained.withColumn("problem", F.expr("coalesce(problem, refusal)")).drop("refusal"))
+        return SqlArchiver(database, run, request).carry_out()
 
 
 def restore_database(

@@ -78,7 +78,10 @@ def archive_table(
     as_of: datetime,
     data_id: int = NO_POLICY,
 ) -> None:
-    """Add the dated rows of a plain table, with all their columns, to the archive. The table is not changed."""
+    """Add the dated rows of a plain table, with all their columns, to the archive. The table is not changed.
+
+    Days that are archived already keep their rows. After a stop, call it again with the same rows.
+    """
     kind = RowKind("rows", rows.columns[0], date_column, struct(**{c.name: c.dataType for c in rows.schema}))
     sliced = rows.where(f"{identifier(date_column)} IS NOT NULL").selectExpr(
         f"{literal(schemaname)} AS schemaname",

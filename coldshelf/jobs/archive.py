@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import date, datetime
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
 from coldshelf.functions.dates import as_utc
-from coldshelf.functions.sql_text import literal, named
+from coldshelf.functions.sql_text import literal, named, one_of
 from coldshelf.jobs.export import catalog_slices, export_slices, list_parts, verify_parts
 from coldshelf.jobs.journal import Listener, Run, open_run
 from coldshelf.joins import broadcast_if_small
 from coldshelf.operators.aging import DueRows, apply_policies, skipping_failed_conditions, tally_due
 from coldshelf.operators.catalog import stamp
-from coldshelf.operators.policies import Policies
+from coldshelf.operators.policies import Policies, Policy
 from coldshelf.operators.selection import work_list
 from coldshelf.operators.slices import rows_per_table, with_totals
 from coldshelf.plans.archive import WRITES_ARCHIVE, WRITING_ACTIONS, plan_archive, with_manifest
@@ -63,35 +63,71 @@ def _per_slice(census: DataFrame) -> DataFrame:
     return census.groupBy(*SLICE, "data_id", "kind").agg(*totals)
 
 
+@dataclass(frozen=True)
+class ArchiveRequest:
+    """What an archive run is asked to do. See ``run_archive``."""
+
+    policies: Policies
+    as_of: datetime
+    purge: bool = False
+    policy_ids: Collection[int] | None = None
+    entity: str | None = None
+    only_actions: Collection[str] | None = None
+
+    @property
+    def today(self) -> date:
+        return as_utc(self.as_of).date()
+
+    @property
+    def running(self) -> list[Policy]:
+        return self.policies.among(self.policy_ids, self.entity)
+
+    @property
+    def actions(self) -> list[str]:
+        # A merge that is not followed by its purge would leave the late rows to be merged again.
+        possible = [*WRITING_ACTIONS, "purge"] if self.purge else ["new", "replace"]
+        return [action for action in possible if self.only_actions is None or action in self.only_actions]
+
+    @property
+    def drops_tables(self) -> bool:
+        return self.purge and self.only_actions is None and any(policy.whole_table for policy in self.running)
+
+    def to_json(self) -> dict:
+        return {
+            **vars(self),
+            "policies": self.policies.to_json(),
+            "as_of": as_utc(self.as_of),
+            "policy_ids": None if self.policy_ids is None else sorted(self.policy_ids),
+            "only_actions": None if self.only_actions is None else sorted(self.only_actions),
+        }
+
+    def work_list(self, listing: DataFrame, business_tables: Mapping[str, DataFrame]) -> DataFrame:
+        return work_list(listing, self.policies, self.today, business_tables, self.policy_ids, self.entity)
+
+
 class Archiver(ABC):
-    """The steps of an archive run. Subclasses supply the three that touch the hot side.
+    """The steps of an archive run. Subclasses supply the four that touch the hot side.
 
     However many tables and days are due, the hot rows are scanned once to count, once to export and once
     to purge.
     """
 
-    def __init__(self, run: Run, policies: Policies, as_of: datetime, work: DataFrame):
+    def __init__(self, run: Run, request: ArchiveRequest):
         self.run = run
-        self.policies = policies
-        self.as_of = as_of
-        self.work = work
+        self.request = request
+        self.policies = request.policies
 
-    def carry_out(self, purge: bool, only_actions: Collection[str] | None = None) -> ArchiveReport:
-        # A merge that is not followed by its purge would leave the late rows to be merged again.
-        allowed = {*WRITING_ACTIONS, "purge"} if purge else {"new", "replace"}
-        actions = sorted(allowed if only_actions is None else allowed & {*only_actions})
+    def carry_out(self) -> ArchiveReport:
         plan = self.run.step("plan", self._plan)
-        chosen = plan.where(plan["action"].isin(actions))
+        chosen = plan.where(one_of("action", self.request.actions))
         receipts = self._save(chosen.where(WRITES_ARCHIVE))
         purged, dropped = plan.limit(0), self.work.select(*TABLE).limit(0)
-        if purge:
+        if self.request.purge:
             saved = [*SLICE, "data_id", "kind", "action", "due_rows", "due_fingerprint"]
             unarchived, verified = chosen.where("action = 'purge'"), receipts.where("problem IS NULL")
             purged = self.delete(unarchived.selectExpr(*saved).union(verified.selectExpr(*saved)))
             self.run.reached(ROWS_PURGED)
-            retired = self.work.where("entity = 'table'").select(*TABLE)
-            drop = partial(self.drop_emptied, retired) if only_actions is None else lambda: retired.limit(0)
-            _, dropped = side_by_side(self.run.root.spark, [partial(self._record_purge, purged), drop])
+            _, dropped = side_by_side(self.run.root.spark, [partial(self._record_purge, purged), self._retire_tables])
         written = receipts.selectExpr(*SLICE, "IF(problem IS NULL, read_rows, 0) AS archived_rows", "problem")
         slices = (
             plan.selectExpr(*SLICE, "data_id", "action", "due_rows")
@@ -101,6 +137,10 @@ class Archiver(ABC):
         )
         return ArchiveReport(self.work, slices, dropped)
 
+    @abstractmethod
+    def select_tables(self) -> DataFrame:
+        """The request's work list."""
+
     @abstractmethod
     def hot_rows(self) -> HotRows:
         """At least the aged rows of the work list's tables, each with the ``DATA_FILE`` that it lies in."""
@@ -113,9 +153,14 @@ class Archiver(ABC):
     def drop_emptied(self, candidates: DataFrame) -> DataFrame:
         """Drop those of the tables that have no row left, and return them."""
 
+    @cached_property
+    def work(self) -> DataFrame:
+        return self.run.step("work", self.select_tables)
+
     @cached_property
     def tables(self) -> list[DueRows]:
-        return apply_policies(self.hot_rows(), self.policies, self.as_of.date())
+        tables = apply_policies(self.hot_rows(), self.policies, self.request.today)
+        return [table.limited_to({policy.id for policy in self.request.running}) for table in tables]
 
     def census(self, step: str, tables: Sequence[DueRows]) -> DataFrame:
         """The count and fingerprint of the due rows per slice and data file."""
@@ -125,7 +170,7 @@ class Archiver(ABC):
 
     def _plan(self) -> DataFrame:
         root, due = self.run.root, _per_slice(self.census("census", self.tables))
-        return plan_archive(due, self.tables, root.catalog.read(), root.store(), self.policies, self.as_of.date())
+        return plan_archive(due, self.tables, root.catalog.read(), root.store(), self.policies, self.request.today)
 
     def _save(self, slices: DataFrame) -> DataFrame:
         """Write, verify and catalog the slices, and return them with ``read_rows`` and ``problem``."""
@@ -139,7 +184,7 @@ class Archiver(ABC):
             for share in shares
             if share.kind == table.kind.name
         }
-        manifest = with_manifest(slices, self.policies, self.as_of, export_slices(self.run, slices, loads))
+        manifest = with_manifest(slices, self.policies, self.request.as_of, export_slices(self.run, slices, loads))
         written = manifest.selectExpr(
             "*",
             "due_rows + IF(action = 'merge', catalog_rows, 0) AS content_rows",
@@ -156,18 +201,25 @@ class Archiver(ABC):
     def _record_purge(self, purged: DataFrame) -> None:
         archived = purged.where(WRITES_ARCHIVE)
         if not archived.isEmpty():
-            change = partial(stamp, slices=archived, column="purged_at", at=self.as_of)
+            change = partial(stamp, slices=archived, column="purged_at", at=self.request.as_of)
             self.run.root.catalog.update(change, self.run.tag("purged"))
 
+    def _retire_tables(self) -> DataFrame:
+        candidates = self.work.where("entity = 'table'").select(*TABLE)
+        return self.drop_emptied(candidates) if self.request.drops_tables else candidates.limit(0)
+
 
 class ParquetArchiver(Archiver):
     """An archive run on a ``HotDatabase``. A purge rewrites only the files that hold purged rows."""
 
-    def __init__(self, database: HotDatabase, run: Run, policies: Policies, as_of: datetime, work: DataFrame):
-        super().__init__(run, policies, as_of, work)
+    def __init__(self, database: HotDatabase, run: Run, request: ArchiveRequest):
+        super().__init__(run, request)
         self.database = database
         self.snapshot = run.remember("snapshot", database.snapshot)
 
+    def select_tables(self) -> DataFrame:
+        return self.request.work_list(self.database.listing.read(), self.database.business_tables)
+
     def hot_rows(self) -> HotRows:
         return self.database.rows_at(self.snapshot)
 
@@ -206,7 +258,8 @@ class ParquetArchiver(Archiver):
         return cleared
 
     def drop_emptied(self, candidates: DataFrame) -> DataFrame:
-        remaining = rows_per_table(self.database.rows())
+        schemas = [policy.schemaname for policy in self.request.running if policy.whole_table]
+        remaining = rows_per_table(self.database.rows()).where(one_of("schemaname", schemas))
         emptied = self.run.step("dropped", lambda: candidates.join(remaining, TABLE, "left_anti"))
         if not emptied.isEmpty():
             self.database.drop_tables(emptied, self.run.tag("dropped"))
@@ -231,20 +284,6 @@ def run_archive(
     run; with the last, no table is dropped. A policy whose SQL fails, and a slice that fails a check, are
     left out without stopping the rest.
     """
-    as_of = as_utc(as_of)
-    arguments = {
-        "database": database.folder.location,
-        "policies": policies.to_json(),
-        "as_of": as_of,
-        "purge": purge,
-        "policy_ids": None if policy_ids is None else sorted(policy_ids),
-        "entity": entity,
-        "only_actions": None if only_actions is None else sorted(only_actions),
-    }
-
-    def select_tables() -> DataFrame:
-        return work_list(database.listing.read(), policies, as_of.date(), database.business_tables, policy_ids, entity)
-
-    with open_run(root, "archive", arguments, listener) as run:
-        archiver = ParquetArchiver(database, run, policies, as_of, run.step("work", select_tables))
-        return archiver.carry_out(purge, only_actions)
+    request = ArchiveRequest(policies, as_of, purge, policy_ids, entity, only_actions)
+    with open_run(root, "archive", {"database": database.folder.location, **request.to_json()}, listener) as run:
+        return ParquetArchiver(database, run, request).carry_out()

@@ -20,7 +20,10 @@ from coldshelf.sources.store import ArchiveRoot
 
 
 def record_changes(root: ArchiveRoot, changes: DataFrame) -> DataFrame:
-    """Apply reports to the catalog in one commit. Returns the rejected ones, which the run keeps in quarantine."""
+    """Apply reports to the catalog in one commit. Returns the rejected ones, which the run keeps in quarantine.
+
+    After a stop, call it again with the same reports.
+    """
     with open_run(root, "changes", {}) as run:
         rejected = run.step("quarantine", lambda: rejected_changes(changes))
         root.catalog.update(lambda catalog: apply_changes(catalog, summarize_changes(changes)), run.tag("changed"))

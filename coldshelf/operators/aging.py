@@ -105,9 +105,14 @@ class DueRows:
         return due.selectExpr(*TABLE, f"{day} AS content_date", "data_id", *values)
 
     def tally(self, *extra: str) -> DataFrame:
-        """``due_rows`` and their ``fingerprint`` per slice, policy and ``extra`` column."""
+        """``due_rows`` and their ``fingerprint`` per slice, policy and ``extra`` column.
+
+        Where no policy keeps an archive, there is nothing to verify, so the payload is not read.
+        """
+        archived = any(rule.policy.keeps_archive for rule in self.rules)
+        digest = row_digest("_payload", self.kind) if archived else "0L"
         return (
-            self.candidates(digest=row_digest("_payload", self.kind), **{name: name for name in extra})
+            self.candidates(digest=digest, **{name: name for name in extra})
             .groupBy(*SLICE, "data_id", *extra)
             .agg(*named(due_rows="count(*)", fingerprint=fingerprint("digest")))
             .selectExpr("*", f"{literal(self.kind.name)} AS kind")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass
 from datetime import date
 from functools import cached_property
@@ -105,6 +105,10 @@ class Policies:
     def __len__(self) -> int:
         return len(self._policies)
 
+    def among(self, policy_ids: Collection[int] | None = None, entity: str | None = None) -> list[Policy]:
+        """The policies that a run is limited to."""
+        return [p for p in self if (policy_ids is None or p.id in policy_ids) and entity in (None, p.entity)]
+
     def ids(self) -> DataFrame:
         """One row per policy, with its id under the name ``data_id`` that all other tables use."""
         return self.spark.sql(f"SELECT explode({array_of([policy.id for policy in self], 'bigint')}) AS data_id")

@@ -142,9 +142,7 @@ def work_list(
         "keep_arch_days >= 0 AS do_backup",
         "selected_by",
     )
-    if policy_ids is not None:
-        work = work.where(one_of("data_id", policy_ids))
-    return work if entity is None else work.where(f"entity = {literal(entity)}")
+    return work.where(one_of("data_id", (policy.id for policy in policies.among(policy_ids, entity))))
 
 
 def overlapping_selections(work: DataFrame, policies: Policies) -> DataFrame:
