@@ -56,7 +56,7 @@ def to_text(value: str, data_type: T.DataType) -> str:
     if isinstance(data_type, T.TimestampType):
         return f"concat(CAST({value} AS string), '+00')"
     if isinstance(data_type, T.BinaryType):
-        return rf"concat('\\x', lower(hex({value})))"
+        return rf"concat('\\x', hex({value}))"
     if isinstance(data_type, _NESTED):
         return f"to_json(CAST({value} AS {type_name(_with_text_leaves(data_type))}))"
     return f"CAST({value} AS string)"

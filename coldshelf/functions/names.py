@@ -19,7 +19,7 @@ DATED_PATH = f"concat(schemaname, '/', date_format(content_date, 'yyyyMMdd'), '/
 
 TABLE_FOLDER = """concat(
     left(regexp_replace(concat(schemaname, '-', tblname), '[^A-Za-z0-9_-]', '_'), 128), '-',
-    lower(hex(xxhash64(schemaname, tblname))))"""
+    hex(xxhash64(schemaname, tblname)))"""
 """A folder name for a source table: readable, safe on any file system, and different for different tables."""
 
 
