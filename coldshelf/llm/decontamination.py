@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from coldshelf.functions.sql_text import array_of, named
 from coldshelf.joins import BROADCAST_ROWS, broadcast_if_small, union_all
-from coldshelf.llm.frames import ROW_KEY, SAME_ROW, annotate, settle
+from coldshelf.llm.frames import ROW_KEY, annotate, settle
 
 SHINGLE_WORDS = 3
 
@@ -40,6 +40,12 @@ def _with_shingles(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", offsets).selectExpr("*", f"xxhash64(width, {parts}) AS shingle").drop("width")
 
 
+def _corpus_shingles(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """The documents' shingles. Widths below ``SHINGLE_WORDS`` are there only for items that are so short."""
+    words = docs.selectExpr(*ROW_KEY, f"{_WORDS} AS words")
+    return _with_shingles(words.selectExpr("*", f"explode({array_of(sorted(widths), 'int')}) AS width"))
+
+
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """The distinct pairs of an ``item_id`` and a window's ``words``, which ``window_id`` identifies."""
     starts = f"explode(sequence(1, greatest(size(words) - {window_words - 1}, 1))) AS start"
@@ -114,12 +120,6 @@ def _findings(
     )
 
 
-def _corpus_shingles(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """The documents' shingles. Widths below ``SHINGLE_WORDS`` are there only for items that are so short."""
-    words = docs.selectExpr(*ROW_KEY, f"{_WORDS} AS words")
-    return _with_shingles(words.selectExpr("*", f"explode({array_of(sorted(widths), 'int')}) AS width"))
-
-
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -154,4 +154,5 @@ def drop_contaminated(
     """The rows that ``find_contamination`` does not call contaminated, unchanged."""
     findings = _findings(docs, benchmark, window_words, containment, min_share, block_words)
     contaminated = settle(findings.where("contaminated").select("doc_id", "text_key"), "contaminated")
-    return docs.alias("doc").join(broadcast_if_small(contaminated).alias("fact"), F.expr(SAME_ROW), "left_anti")
+    same_row = F.expr("doc.doc_id <=> fact.doc_id AND xxhash64(doc.text) = fact.text_key")
+    return docs.alias("doc").join(broadcast_if_small(contaminated).alias("fact"), same_row, "left_anti")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,6 @@ ROW_BYTES = 1024
 ROW_KEY = ("doc_id", "xxhash64(text) AS text_key")
 """Tells documents apart even where ids are null or repeated."""
 
-SAME_ROW = "doc.doc_id <=> fact.doc_id AND xxhash64(doc.text) = fact.text_key"
-
 
 @contextmanager
 def shuffles_freed(spark: SparkSession) -> Iterator[None]:
@@ -46,10 +45,17 @@ def settle(frame: DataFrame, label: str) -> DataFrame:
         return stage(frame, label)
 
 
-def annotate(docs: DataFrame, facts: DataFrame, on: str = SAME_ROW, **columns: str | Column) -> DataFrame:
-    """Add or replace ``columns``. They are computed from ``doc`` and its ``fact``, which is null if it has none."""
+def annotate(docs: DataFrame, facts: DataFrame, on: str | None = None, **columns: str | Column) -> DataFrame:
+    """Add or replace ``columns``. They are computed from ``doc`` and its ``fact``, which is null if it has none.
+
+    Unless ``on`` says otherwise, facts are found by ``ROW_KEY``. Texts are hashed before the join, so they are shuffled
+    only if the result needs them.
+    """
     kept = {name.lower(): F.col(f"doc.{identifier(name)}") for name in docs.columns}
     added = {name: (F.expr(value) if isinstance(value, str) else value).alias(name) for name, value in columns.items()}
+    if on is None:
+        key = next(name for number in count() if (name := f"text_key_{number}") not in kept)
+        docs, on = docs.withColumn(key, F.xxhash64("text")), f"doc.doc_id <=> fact.doc_id AND doc.{key} = fact.text_key"
     return docs.alias("doc").join(facts.alias("fact"), F.expr(on), "left").select(*(kept | added).values())
 
 
