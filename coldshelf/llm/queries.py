@@ -15,10 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldshelf.llm.bpe import Tokenizer, Vocabulary
+from coldshelf.llm.chat import format_chats, link_replies
 from coldshelf.llm.decontamination import find_contamination
+from coldshelf.llm.html_text import extract_main_text
+from coldshelf.llm.licenses import scan_licenses
 from coldshelf.llm.near_dedup import near_duplicate_classes
+from coldshelf.llm.pii import find_pii
 from coldshelf.llm.substring_dedup import remove_repeats
-from coldshelf.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from coldshelf.llm.top_k import PivotIndex, quantized
+from coldshelf.llm.toxicity import score_toxicity, train_toxicity
 from coldshelf.session import prepare
 
 HELD_OUT = "crc32(CAST(doc_id AS string)) % 5 = 0"
@@ -35,10 +40,8 @@ def default_tokenizer(spark: SparkSession, folder: str | None = None) -> Tokeniz
     return Tokenizer(spark, Vocabulary.read(path))
 
 
-def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
-    """A model of the labels that are not held out."""
-    labels = read_table(spark, sf_dir, "labels").where(f"NOT ({HELD_OUT})")
-    return train_toxicity(read_table(spark, sf_dir, "documents"), labels)
+def training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return read_table(spark, sf_dir, "labels").where(f"NOT ({HELD_OUT})")
 
 
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -83,7 +86,44 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product, in steps of 1/256."""
+    vectors = read_table(spark, sf_dir, "embeddings").select("vec_id", quantized("embedding", 256).alias("vector"))
+    return PivotIndex.build(vectors).search(vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    return extract_main_text(read_table(spark, sf_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the certain ones."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.stop)), ',')"
+
+    kinds = "email", "ip", "card", "phone"
+    return find_pii(read_table(spark, sf_dir, "documents")).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in kinds),
+        f"sha2({listed('filter(spans, span -> span.certain)')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licences that each document states, and how strict they are."""
+    return scan_licenses(read_table(spark, sf_dir, "documents")).select("doc_id", "licenses", "category", "scope")
+
+
+def reply_ordered_chats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each conversation in reply order and without quotes, ready for training."""
+    return format_chats(link_replies(read_table(spark, sf_dir, "conversations")))
+
+
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's probability of being toxic, and whether its label was held out from the model."""
-    scored = score_toxicity(read_table(spark, sf_dir, "documents"), toxicity_model(spark, sf_dir))
+    docs = read_table(spark, sf_dir, "documents")
+    scored = score_toxicity(docs, train_toxicity(docs, training_labels(spark, sf_dir)))
     return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "int(score >= 0.5) AS predicted")
