@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections import deque
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from itertools import starmap
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -27,17 +27,15 @@ from coldshelf.functions.sql_text import (
     within_days,
 )
 from coldshelf.joins import broadcast_if_small, union_all
-from coldshelf.operators.policies import Policies, Policy, can_be_computed, per_policy, unless_faulty
+from coldshelf.operators.policies import Policies, Policy, can_be_computed, unless_faulty
 from coldshelf.operators.selection import listed_tables
 from coldshelf.schemas import SLICE, TABLE, RowKind
-from coldshelf.session import prepare
+from coldshelf.session import prepare, side_by_side
 from coldshelf.sources.hot import HotRows
 from coldshelf.sources.scratch import stage
 
 log = logging.getLogger(__name__)
 
-_MOST_PROBES = 100
-
 
 def aged_rows(rows: DataFrame, date_column: str, amount: int, unit: str, today: date) -> DataFrame:
     """The rows dated strictly before today minus the age. A row without a date never ages."""
@@ -50,15 +48,19 @@ def aged_rows(rows: DataFrame, date_column: str, amount: int, unit: str, today:
 
 @dataclass(frozen=True)
 class DueRule:
-    """When a policy finds a row due. ``aged`` can be pushed to the scan; ``condition`` is the rest."""
+    """When a policy finds a row due. ``aged`` can be pushed to the scan; ``condition`` is the rest.
+
+    No row of the ``spared`` tables is due, and the condition is not evaluated on them.
+    """
 
     policy: Policy
     aged: str
     condition: str
+    spared: Sequence[str] = ()
 
     @property
     def test(self) -> str:
-        return f"{self.aged} AND {self.condition}"
+        return f"{self.aged} AND IF({one_of('tblname', self.spared)}, false, {self.condition})"
 
     @property
     def day(self) -> str:
@@ -93,16 +95,19 @@ class DueRows:
         ``values`` are expressions over the row or its ``_payload``. Which policy owns the table is left to a
         later join, which can then work on counts instead of rows.
         """
-        days = {rule.policy: f"_day_{n}" for n, rule in enumerate(self.rules)}
-        rows = self._aged().selectExpr("*", f"{struct_of(self.kind.payload.names)} AS _payload")
-        dated = rows.selectExpr(
-            *TABLE,
-            *(f"{value} AS {name}" for name, value in values.items()),
-            *(f"IF({rule.test}, {rule.day}, NULL) AS {days[rule.policy]}" for rule in self.rules),
+        by_schema: dict[str, list[str]] = {}
+        for rule in self.rules:
+            due = f"IF({rule.test}, struct({rule.day} AS content_date, {rule.policy.id}L AS data_id), NULL)"
+            by_schema.setdefault(rule.policy.schemaname, []).append(due)
+        lists = {schema: f"array({', '.join(dues)})" for schema, dues in by_schema.items()}
+        dues = choose("schemaname", lists, "CAST(NULL AS array<struct<content_date:date,data_id:bigint>>)")
+        return (
+            self._aged()
+            .selectExpr("*", f"{struct_of(self.kind.payload.names)} AS _payload")
+            .selectExpr(*TABLE, *(f"{value} AS {name}" for name, value in values.items()), f"{dues} AS _dues")
+            .selectExpr(*TABLE, "inline_outer(_dues)", *values)
+            .where("data_id IS NOT NULL")
         )
-        due = per_policy(dated, {policy: f"{column} IS NOT NULL" for policy, column in days.items()})
-        day = choose("data_id", {policy.id: column for policy, column in days.items()}, "CAST(NULL AS date)")
-        return due.selectExpr(*TABLE, f"{day} AS content_date", "data_id", *values)
 
     def tally(self, *extra: str) -> DataFrame:
         """``due_rows`` and their ``fingerprint`` per slice, policy and ``extra`` column.
@@ -168,33 +173,35 @@ def apply_policies(hot: HotRows, policies: Policies, today: date) -> list[DueRow
     return tables
 
 
-def _sparing_faulty_tables(rule: DueRule, rows: DataFrame) -> DueRule:
-    """The rule without the source tables on whose rows its condition raises an error.
+class _Suspects(NamedTuple):
+    """So many source tables with neighbouring names. The range that picks their ``rows`` reaches the scan."""
 
-    They are found by halving ranges of name hashes. If too many fail for that to end soon, the ranges that are
-    still in doubt are spared whole, which only leaves their rows hot.
-    """
+    rows: DataFrame
+    tables: int
+
+
+def _examine(rule: DueRule, suspects: _Suspects) -> list[_Suspects | str]:
+    """Nothing if the condition holds on all the rows, else the two halves, or the name of the only table."""
+    if can_be_computed(suspects.rows.selectExpr(rule.test)):
+        return []
+    rows, lower = suspects.rows, suspects.tables // 2
+    (middle,) = rows.select("tblname").distinct().orderBy("tblname").offset(lower).first()
+    below = f"tblname < {literal(middle)}"
+    halves = [_Suspects(rows.where(below), lower), _Suspects(rows.where(f"NOT {below}"), suspects.tables - lower)]
+    return halves if lower else [middle]
 
-    def among(low: int, high: int) -> str:
-        return f"xxhash64(tblname) BETWEEN {low} AND {high}"
-
-    in_doubt, faulty = deque([(-(2**63), 2**63 - 1)]), []
-    for _ in range(_MOST_PROBES):
-        if not in_doubt:
-            break
-        probed = rows.where(f"{rule.aged} AND {among(*in_doubt.popleft())}")
-        if can_be_computed(probed.selectExpr(rule.test)):
-            continue
-        low, high, name = probed.selectExpr("min(xxhash64(tblname))", "max(xxhash64(tblname))", "min(tblname)").first()
-        if low == high:
-            log.warning("skipping table %s, on which the condition of policy %s fails", name, rule.policy.id)
-            faulty.append((low, high))
-        else:
-            in_doubt += [(low, (low + high) // 2), ((low + high) // 2 + 1, high)]
-    if in_doubt:
-        log.warning("the condition of policy %s fails on too many tables to single them out", rule.policy.id)
-    spared = any_of(starmap(among, [*faulty, *in_doubt]))
-    return replace(rule, condition=f"CASE WHEN NOT {spared} THEN {rule.condition} END")
+
+def _sparing_faulty_tables(rule: DueRule, rows: DataFrame) -> DueRule:
+    """The rule without exactly those source tables on whose rows its condition raises an error, found by halving."""
+    aged = rows.where(rule.aged)
+    in_doubt, faulty = [_Suspects(aged, aged.select("tblname").distinct().count())], []
+    while in_doubt:
+        examined = side_by_side(rows.sparkSession, [partial(_examine, rule, suspects) for suspects in in_doubt])
+        in_doubt = [found for findings in examined for found in findings if isinstance(found, _Suspects)]
+        faulty += [found for findings in examined for found in findings if isinstance(found, str)]
+    for name in faulty:
+        log.warning("skipping table %s, on which the condition of policy %s fails", name, rule.policy.id)
+    return replace(rule, spared=sorted(faulty))
 
 
 def skipping_failed_conditions(
