@@ -153,15 +153,18 @@ class Billing:
 
     @cached_property
     def store(self) -> Store:
-        return Store(self.table("archive_files"))
+        return Store.in_parquet(self.table("archive_files"))
 
     @cached_property
     def business_tables(self) -> dict[str, DataFrame]:
         return {"carrier_invoices": self.table("carrier_invoices")}
 
+    def work_on(self, day: date) -> DataFrame:
+        return work_list(self.listing, self.policies, day, self.business_tables)
+
     @cached_property
     def work(self) -> DataFrame:
-        return work_list(self.listing, self.policies, TODAY, self.business_tables)
+        return self.work_on(TODAY)
 
     @cached_property
     def due_rows(self) -> list[DueRows]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -9,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coldshelf.functions.dates import cutoff_date, month_of
 from coldshelf.functions.sql_text import choose, literal, named
+from coldshelf.joins import union_all
+from coldshelf.operators.aging import DueRows, apply_policies, due_slices
 from coldshelf.operators.catalog import SHOULD_BE_HOT
-from coldshelf.operators.policies import Policies, Policy, per_policy
-from coldshelf.operators.slices import rows_per_slice
-from coldshelf.schemas import SLICE
+from coldshelf.operators.policies import Policies, Policy
+from coldshelf.operators.slices import sliced
+from coldshelf.schemas import SLICE, TABLE
 from coldshelf.sources.folders import Folder
 from coldshelf.sources.hot import HotRows
 from coldshelf.sources.scratch import stage, store_at
@@ -72,13 +75,22 @@ class SizeModel:
         return rated.selectExpr(*slices.columns, f"{predicted} AS predicted_bytes")
 
 
-def _rows_per_day(policies: Policies, hot: HotRows, catalog: DataFrame) -> DataFrame:
-    """All rows that each policy has ever had per content day: the hot ones and those that were purged."""
-    matches = per_policy(rows_per_slice(hot), {policy: policies.matches(policy) for policy in policies})
-    still_hot = matches.groupBy(*SLICE, "hot_rows").agg(*named(data_id="min(data_id)"))
-    purged = catalog.where(f"NOT {SHOULD_BE_HOT}").selectExpr("data_id", "content_date", "content_rows")
-    rows = purged.union(still_hot.select("data_id", "content_date", "hot_rows"))
-    return rows.groupBy("data_id", "content_date").agg(*named(rows="double(sum(content_rows))"))
+def _owners(work_on: Callable[[date], DataFrame], today: date, horizon: date) -> DataFrame:
+    """Each table's policy: the one that wins it today, or else the one that will have by the horizon."""
+    both = union_all(work_on(day).selectExpr(*TABLE, "data_id", f"{literal(day)} AS day") for day in (today, horizon))
+    return stage(both.groupBy(*TABLE).agg(*named(data_id="min_by(data_id, day)")), "owners")
+
+
+def _rows_per_day(tables: Sequence[DueRows], owners: DataFrame, catalog: DataFrame) -> DataFrame:
+    """All ``rows`` that each policy has ever had per content day, and how many are ``leaving`` or have left."""
+    days = union_all(sliced(table.rows, table.kind).drop("payload") for table in tables)
+    parts = [
+        days.groupBy(*SLICE).count().join(owners, TABLE).selectExpr("*", "count AS rows", "0 AS leaving"),
+        due_slices(tables, owners).selectExpr("*", "0 AS rows", "due_rows AS leaving"),
+        catalog.where(f"NOT {SHOULD_BE_HOT}").selectExpr("*", "content_rows AS rows", "content_rows AS leaving"),
+    ]
+    rows = union_all(part.select("data_id", "content_date", "rows", "leaving") for part in parts)
+    return rows.groupBy("data_id", "content_date").agg(*named(rows="double(sum(rows))", leaving="double(sum(leaving))"))
 
 
 def _expected_arrivals(known: DataFrame, today: date, horizon: date) -> DataFrame:
@@ -109,25 +121,38 @@ def _expected_arrivals(known: DataFrame, today: date, horizon: date) -> DataFram
 
 
 def forecast_volume(
-    policies: Policies, hot: HotRows, catalog: DataFrame, store: Store, today: date, months: int = 12
+    policies: Policies,
+    work_on: Callable[[date], DataFrame],
+    hot: HotRows,
+    catalog: DataFrame,
+    store: Store,
+    today: date,
+    months: int = 12,
 ) -> DataFrame:
     """Per policy with data and per first day of the coming months: its hot rows and its archived rows and bytes.
 
-    New rows follow the policy's trend. Each day's rows are taken to leave the hot tables at the cutoff and
-    the archive at the end of the keep period, so row conditions and holds, which keep some rows hot for
-    longer, are not modelled. Bytes follow the policy's existing archives, or all archives if it has none.
+    ``work_on`` gives a day's work list, which decides whose a table's rows are. Rows that are due by the last
+    month leave the hot tables at the cutoff and the archive at the end of the keep period; all others stay hot.
+    New rows follow the policy's trend and fall due in the same share as its aged ones. Holds are not modelled.
+    Bytes follow the policy's existing archives, or all archives if it has none.
     """
     firsts = [cutoff_date(today.replace(day=1), -ahead, "MONTH") for ahead in range(1, months + 1)]
 
     def dates_of(policy: Policy) -> str:
-        ages = policy.selects_records or policy.whole_table
-        cutoffs = [(ages and policy.cutoff(first)) or date.min for first in firsts]
+        cutoffs = [policy.cutoff(first) or date.min for first in firsts]
         pairs = (f"struct({literal(a)} AS forecast_date, {literal(b)} AS cutoff)" for a, b in zip(firsts, cutoffs))
         return f"array({', '.join(pairs)})"
 
-    known = stage(_rows_per_day(policies, hot, catalog), "daily-rows")
-    arrivals = _expected_arrivals(known, today, firsts[-1] - timedelta(days=1))
-    days = known.selectExpr("*", "false AS is_new").union(arrivals.selectExpr("*", "true"))
+    horizon = firsts[-1]
+    tables = apply_policies(hot, policies, horizon)
+    known = stage(_rows_per_day(tables, _owners(work_on, today, horizon), catalog), "daily-rows")
+    cutoff = choose("data_id", {policy.id: literal(policy.cutoff(horizon)) for policy in policies})
+    share = f"coalesce(try_divide(sum(leaving), sum(IF(content_date < {cutoff}, rows, 0))), 0)"
+    arrivals = _expected_arrivals(known, today, horizon - timedelta(days=1)).join(
+        known.groupBy("data_id").agg(*named(share=f"least({share}, 1)")), "data_id"
+    )
+    expected = arrivals.selectExpr("data_id", "content_date", "rows", "rows * share", "true")
+    days = known.selectExpr("*", "false AS is_new").union(expected)
     no_dates = "CAST(NULL AS array<struct<forecast_date:date,cutoff:date>>)"
     dates = choose("data_id", {policy.id: dates_of(policy) for policy in policies}, no_dates)
     kept = "keep_arch_days = 0 OR keep_arch_days > 0 AND datediff(forecast_date, content_date) <= keep_arch_days"
@@ -139,8 +164,8 @@ def forecast_volume(
         .agg(
             *named(
                 new_rows="bigint(round(sum(IF(is_new, rows, 0))))",
-                hot_rows="bigint(round(sum(IF(content_date >= cutoff, rows, 0))))",
-                archived_rows=f"bigint(round(sum(IF(content_date < cutoff AND ({kept}), rows, 0))))",
+                hot_rows="bigint(round(sum(rows - IF(content_date < cutoff, leaving, 0))))",
+                archived_rows=f"bigint(round(sum(IF(content_date < cutoff AND ({kept}), leaving, 0))))",
             )
         )
     )

@@ -25,6 +25,15 @@ class Store:
         self.folder = folder
         self._whole = files
 
+    @classmethod
+    def in_parquet(cls, files: DataFrame, folder: Folder | None = None) -> Store:
+        """A store whose rows are read straight from Parquet. Each packed file then says where it is ``packed_at``.
+
+        Readers join and shuffle that address in place of the bytes, and fetch the bytes in the task that parses them.
+        """
+        address = "(_metadata.file_path AS holder, _metadata.file_block_start AS split, _metadata.row_index AS row)"
+        return cls(files.selectExpr("*", f"nvl2(file_data, {address}, NULL) AS packed_at"), folder)
+
     def narrowed(self, files: DataFrame) -> Store:
         """The store with some of its ``files``, which may have further columns."""
         part = copy.copy(self)
@@ -35,6 +44,10 @@ class Store:
         """Whether any file met a condition before the store was narrowed. Parquet statistics make this cheap."""
         return not self._whole.where(condition).isEmpty()
 
+    def holders(self) -> int:
+        """The number of Parquet files that the store's rows lie in."""
+        return len(self._whole.inputFiles())
+
     def sizes(self) -> DataFrame:
         """``size_bytes`` per ``file_name``, without touching any file's bytes."""
         return self.files.groupBy("file_name").agg(F.expr("sum(size_bytes) AS size_bytes"))
@@ -53,9 +66,10 @@ class ArchiveRoot:
     def __init__(self, spark: SparkSession, location: str | Folder):
         self.spark = prepare(spark)
         self.folder = Folder.at(spark, location)
-        self.catalog = VersionedTable(spark, self.folder / "_catalog", CATALOG)
+        self.catalog = VersionedTable(spark, self.folder / "_catalog", CATALOG, by_month_of="content_date")
         self.files = VersionedTable(spark, self.folder / "_files", FILES)
         self.superseded = VersionedTable(spark, self.folder / "_superseded", struct(superseded_name=STRING))
+        self.unlisted = VersionedTable(spark, self.folder / "_unlisted", struct(file_path=STRING))
 
     def store(self) -> Store:
-        return Store(self.files.read(), self.folder)
+        return Store.in_parquet(self.files.read(), self.folder)

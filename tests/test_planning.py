@@ -1,10 +1,12 @@
 import random
 from collections import Counter
 from datetime import date, datetime, timedelta
+from functools import partial
 
 import pytest
 
 from coldshelf.operators.policies import Policies
+from coldshelf.operators.selection import work_list
 from coldshelf.plans.backlog import plan_drain
 from coldshelf.reports.capacity import SizeModel, forecast_volume
 from coldshelf.reports.storage import restore_drill
@@ -12,7 +14,7 @@ from coldshelf.schemas import CATALOG, FILES
 from coldshelf.sources.folders import Folder
 from coldshelf.sources.store import Store
 from tests.comparing import rows_of
-from tests.shop import SALES, frame, january, record_policy
+from tests.shop import SALES, frame, january, listing, record_policy, sale, table_policy
 
 SIZES = "schemaname string, content_rows bigint, size_bytes bigint"
 
@@ -66,8 +68,10 @@ def test_the_forecast_meets_a_held_out_year(spark):
     purged = [day for day in daily if day < cutoff]
     catalog = [{**entry, "content_date": day, "content_rows": daily[day], "file_name": str(day)} for day in purged]
     files = [{"file_path": entry["file_name"], "size_bytes": 30 * entry["content_rows"]} for entry in catalog]
+    policies = Policies(spark, [record_policy(arch_data_after=60, keep_arch_days=300)])
     forecast = forecast_volume(
-        Policies(spark, [record_policy(arch_data_after=60, keep_arch_days=300)]),
+        policies,
+        partial(work_list, listing(spark, "till"), policies),
         {SALES: frame(spark, SALES.schema, hot)},
         frame(spark, CATALOG, catalog),
         Store(frame(spark, FILES, files)),
@@ -79,3 +83,14 @@ def test_the_forecast_meets_a_held_out_year(spark):
         assert hot_rows == pytest.approx(sum(n for d, n in daily.items() if 0 < (day - d).days <= 60), rel=0.05)
         assert archived_rows == pytest.approx(sum(n for d, n in daily.items() if 60 < (day - d).days <= 300), rel=0.05)
         assert archived_bytes == 30 * archived_rows
+
+
+def test_the_forecast_gives_rows_to_the_policy_that_wins_their_table(spark):
+    by_query = table_policy(1, tblname_pattern="^till", condition_fmt="SELECT 'named' AS tblname")
+    dateless = record_policy(3, tblname_pattern="^odd", date_clmn="no_such_column")
+    policies = Policies(spark, [by_query, record_policy(2, condition_fmt="note IS NULL"), dateless])
+    sales = [sale(1, 1, table="named"), sale(2, 1), sale(3, 1), sale(4, 1, "disputed"), sale(5, 1, table="odd")]
+    work_on = partial(work_list, listing(spark, "till", "named", "odd"), policies)
+    hot, store = {SALES: frame(spark, SALES.schema, sales)}, Store(frame(spark, FILES, []))
+    forecast = forecast_volume(policies, work_on, hot, frame(spark, CATALOG, []), store, january(20), months=1)
+    assert sorted(rows_of(forecast, "data_id", "hot_rows", "archived_rows")) == [(1, 0, 1), (2, 1, 2), (3, 1, 0)]
