@@ -22,6 +22,7 @@ from coldshelf.jobs.catalog import adopt_tree, rebuild_catalog
 from coldshelf.jobs.expire import run_expiry
 from coldshelf.jobs.recovery import resume
 from coldshelf.jobs.restore import run_restore
+from coldshelf.jobs.salvage import salvage_archives
 from coldshelf.jobs.scheduled import run_scheduled
 from coldshelf.jobs.storage import compact_archives, move_archives
 from coldshelf.operators.calendars import enabled_schedules
@@ -34,6 +35,7 @@ from coldshelf.queries.billing import Billing
 from coldshelf.reports.policies import policy_problems
 from coldshelf.reports.storage import audit, reclaimable
 from coldshelf.session import build_session
+from coldshelf.sources.folders import Folder
 from coldshelf.sources.hot import HotDatabase
 from coldshelf.sources.scratch import stage
 from coldshelf.sources.store import ArchiveRoot
@@ -41,13 +43,14 @@ from coldshelf.sources.store import ArchiveRoot
 _OPTIONS = {
     "database": {"required": True, "help": "folder of the hot database, postgresql://... or sqlite:FOLDER"},
     "root": {"required": True, "help": "folder of the archive"},
-    "to": {"required": True, "help": "folder of the new archive"},
+    "to": {"required": True, "help": "the new folder to write to"},
     "tables": {"required": True, "help": "folder of the billing tables"},
     "policies": {"required": True, "help": "policy table, as Parquet or as a .json list"},
     "schedules": {"required": True, "help": "schedule table, as Parquet or as a .json list"},
     "as-of": {"required": True, "type": datetime.fromisoformat, "help": "the run's instant; UTC unless it has a zone"},
     "through": {"required": True, "type": date.fromisoformat, "help": "the last day to restore"},
     "catalog": {"help": "the catalog that was kept for the tree, as Parquet; without it, one is rebuilt"},
+    "run": {"help": "the number of the run, if several are unfinished"},
     "policy-id": {"type": int, "help": "only this policy"},
     "entity": {"choices": ["record", "table"], "help": "only policies of this kind"},
     "structure": {"type": Structure, "choices": list(Structure), "default": Structure.TEMPLATE},
@@ -150,7 +153,7 @@ class Commands:
     @_command("root", "policies", "as-of")
     def expire(self) -> DataFrame:
         """Take archives past their keep period out of the store."""
-        return run_expiry(self._root, self._policies, self.given.as_of).removed
+        return run_expiry(self._root, self._policies, self.given.as_of).unlisted
 
     @_command("database", "root", "policies", "schedules", "as-of", "purge", "business-table")
     def daily(self) -> DataFrame:
@@ -170,6 +173,12 @@ class Commands:
         checked = check_entries(self._root.catalog.read().where(LIVE), self._root.store(), self._database.kinds)
         return checked.where("status <> 'ok'").select(*schemas.SLICE, "status", "problem")
 
+    @_command("database", "root", "policies", "to")
+    def salvage(self) -> DataFrame:
+        """Write the intact records of unreadable archives to a folder, and list what was set aside."""
+        root, target = self._root, Folder.at(self.spark, self.given.to)
+        return salvage_archives(root.catalog.read(), root.store(), self._database.kinds, target).quarantine
+
     @_command("root", "policies")
     def audit(self) -> DataFrame:
         """List the paths on which the catalog and the store disagree."""
@@ -197,24 +206,24 @@ class Commands:
 
     @_command("root")
     def status(self) -> None:
-        """Tell what the newest run is and how it stands."""
-        run = journal.Run.latest(self._root)
-        print(f"{run.request['job']} run {run.name}: {run.state}" if run else "no run yet")
+        """Tell how the unfinished runs stand, or else the newest."""
+        runs = journal.Run.unfinished(self._root) or filter(None, [journal.Run.latest(self._root)])
+        print("\n".join(f"{run.request['job']} run {run.name}: {run.state}" for run in runs) or "no run yet")
 
     @_command("database", "root", "policies", "business-table")
     def resume(self) -> None:
-        """Finish a stopped run."""
+        """Finish the stopped runs."""
         resume(self._root, self._database)
 
-    @_command("root")
+    @_command("root", "run")
     def unlock(self) -> None:
         """Declare that the process of a run in progress is gone."""
-        journal.unlock(self._root)
+        journal.unlock(self._root, self.given.run)
 
-    @_command("root")
+    @_command("root", "run")
     def abandon(self) -> None:
         """Give up a stopped run."""
-        journal.abandon(self._root)
+        journal.abandon(self._root, self.given.run)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -59,10 +59,12 @@ def to_text(value: str, data_type: T.DataType) -> str:
         return rf"concat('\\x', hex({value}))"
     if isinstance(data_type, _NESTED):
         return f"to_json(CAST({value} AS {type_name(_with_text_leaves(data_type))}))"
-    return f"CAST({value} AS string)"
+    # Unlike CAST outside ANSI mode, this never gives a decimal an exponent.
+    return f"try_cast({value} AS string)"
 
 
-def _spelling(data_type: T.DataType) -> str | None:
+def spelling_of(data_type: T.DataType) -> str | None:
+    """The pattern of a type's texts, for Java and Python alike; None if any text may do."""
     if isinstance(data_type, T.IntegralType):
         return "-?[0-9]+"
     if isinstance(data_type, T.DecimalType):
@@ -88,7 +90,7 @@ def from_text(text: str, data_type: T.DataType) -> str:
     # A map key cannot become null, so keys other than text leave only the cast that fails on a bad value.
     cast = "CAST" if re.search("map<(?!string,)", type_name(data_type)) else "try_cast"
     value = f"{cast}({value} AS {type_name(data_type)})"
-    spelling = _spelling(data_type)
+    spelling = spelling_of(data_type)
     whole = literal(rf"(?s)\A{spelling}\z")
     return f"CASE WHEN {text} RLIKE {whole} THEN {value} END" if spelling else value
 

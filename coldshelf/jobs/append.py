@@ -14,8 +14,9 @@ from coldshelf.functions.sql_text import identifier, literal, named, struct_of
 from coldshelf.jobs.export import column_types, export_slices, list_parts, verify_parts
 from coldshelf.jobs.journal import Run, open_run
 from coldshelf.operators.catalog import LIVE, upsert
+from coldshelf.operators.slices import repeated
 from coldshelf.schemas import SLICE, RowKind, struct
-from coldshelf.sources.archive_reader import read_rows
+from coldshelf.sources.archive_reader import Parsed, read_rows
 from coldshelf.sources.archive_writer import Load, slice_folder
 from coldshelf.sources.store import ArchiveRoot
 
@@ -31,14 +32,15 @@ def append_slices(run: Run, rows: DataFrame, kind: RowKind, as_of: datetime, dat
     """Add sliced rows to the archive, all of them or none, in a catalog version called ``tag``.
 
     A slice that has a live archive gets further parts and keeps the earlier ones where they are, so the
-    cost follows the new rows alone, however often late rows come.
+    cost follows the new rows alone, however often late rows come. If it was purged, it stays so, and can be restored.
     """
     root = run.root
 
     def count() -> DataFrame:
         tally = named(due_rows="count(*)", content_fingerprint=fingerprint(row_digest("payload", kind)))
         live = root.catalog.read().where(LIVE)
-        earlier = live.selectExpr(*SLICE, "file_name AS old_file_name", "content_rows AS old_rows")
+        purged_at = "IF(restored_at IS NULL, purged_at, NULL) AS purged_at"
+        earlier = live.selectExpr(*SLICE, "file_name AS old_file_name", "content_rows AS old_rows", purged_at)
         counted = rows.groupBy(*SLICE).agg(*tally).join(earlier, SLICE, "left")
         return counted.selectExpr("*", f"{data_id}L AS data_id", f"{literal(kind.name)} AS kind")
 
@@ -54,11 +56,12 @@ def append_slices(run: Run, rows: DataFrame, kind: RowKind, as_of: datetime, dat
         raise VerificationFailed(f"run {run.name}: {failed.asDict()}")
 
     archive_name = "coalesce(old_file_name, file_name)"
-    names = receipts.selectExpr("file_name", f"{archive_name} AS part_of")
-    root.files.append(parts.files.drop("part_of").join(names, "file_name"), tag)
+    names = receipts.selectExpr("file_name", f"{archive_name} AS part_of", "purged_at IS NOT NULL AS appended")
+    root.files.append(parts.files.drop("part_of", "appended").join(names, "file_name"), tag)
     manifest = receipts.selectExpr(
         *SLICE,
         "data_id",
+        "purged_at",
         "false AS blsingle_tbl_arch",
         f"{archive_name} AS file_name",
         "content_rows + coalesce(old_rows, 0) AS content_rows",
@@ -66,7 +69,24 @@ def append_slices(run: Run, rows: DataFrame, kind: RowKind, as_of: datetime, dat
         f"{literal(kind.date_column)} AS date_column",
         f"{column_types([kind])} AS column_types",
     )
-    root.catalog.update(lambda catalog: upsert(catalog, manifest), tag)
+    root.catalog.update(lambda catalog: upsert(catalog, manifest), tag, months_of=manifest)
+
+
+def _beyond_archive(run: Run, rows: DataFrame, kind: RowKind) -> DataFrame:
+    """Sliced rows less one for each equal row in their slice's live archive."""
+    row = [*SLICE, "digest", "second_digest"]
+
+    def subtract() -> DataFrame:
+        entries = run.root.catalog.read().where(LIVE).join(rows.select(*SLICE).distinct(), SLICE, "left_semi")
+        files = run.root.store().named_by(entries.select("file_name", *SLICE))
+        records = Parsed.of(files, [kind], SLICE, [kind]).records(digests=True)
+        archived = records.groupBy(*row).agg(*named(archived="count(*)"))
+        digests = named(digest=row_digest("payload", kind), second_digest=row_digest("payload", kind, seed=1))
+        given = rows.groupBy(*SLICE, *digests).agg(*named(payload="first(payload)", given="count(*)"))
+        balance = given.join(archived, row, "left").selectExpr("*", "given - coalesce(archived, 0) AS times")
+        return repeated(balance, "times", [*SLICE, "payload"])
+
+    return run.step("unarchived", subtract) if run.root.catalog.current().files else rows
 
 
 def archive_table(
@@ -80,7 +100,8 @@ def archive_table(
 ) -> None:
     """Add the dated rows of a plain table, with all their columns, to the archive. The table is not changed.
 
-    Days that are archived already keep their rows. After a stop, call it again with the same rows.
+    Days that are archived already keep their rows and gain those that they lack, so a repeated call changes
+    nothing. After a stop, call it again.
     """
     kind = RowKind("rows", rows.columns[0], date_column, struct(**{c.name: c.dataType for c in rows.schema}))
     sliced = rows.where(f"{identifier(date_column)} IS NOT NULL").selectExpr(
@@ -90,7 +111,10 @@ def archive_table(
         f"{struct_of(rows.columns)} AS payload",
     )
     with open_run(root, "append", {"table": [schemaname, tblname], "as_of": as_utc(as_of)}) as run:
-        append_slices(run, sliced, kind, as_of, data_id, run.tag("appended"))
+        append_slices(run, _beyond_archive(run, sliced, kind), kind, as_of, data_id, run.tag("appended"))
+    if run.resumed:
+        # The stopped run may have begun with other rows.
+        archive_table(root, rows, schemaname, tblname, date_column, as_of, data_id)
 
 
 def read_table(root: ArchiveRoot, schemaname: str, tblname: str, if_none: StructType | None = None) -> DataFrame:

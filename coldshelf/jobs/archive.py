@@ -7,14 +7,15 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import cached_property, partial
+from itertools import count
 
 from pyspark.sql import DataFrame
 
 from coldshelf.functions.dates import as_utc
-from coldshelf.functions.sql_text import literal, named, one_of
+from coldshelf.functions.sql_text import array_of, literal, named, one_of
 from coldshelf.jobs.export import catalog_slices, export_slices, list_parts, verify_parts
 from coldshelf.jobs.journal import Listener, Run, open_run
-from coldshelf.joins import broadcast_if_small
+from coldshelf.joins import broadcast_if_small, union_all
 from coldshelf.operators.aging import DueRows, apply_policies, skipping_failed_conditions, tally_due
 from coldshelf.operators.catalog import stamp
 from coldshelf.operators.policies import Policies, Policy
@@ -26,7 +27,7 @@ from coldshelf.session import side_by_side
 from coldshelf.sources.archive_writer import Load
 from coldshelf.sources.hot import HotDatabase, HotRows
 from coldshelf.sources.store import ArchiveRoot
-from coldshelf.sources.versioned import DATA_FILE
+from coldshelf.sources.versioned import DATA_FILE, ChangedMeanwhile
 
 FILES_WRITTEN, CATALOGUED, ROWS_PURGED = "files_written", "catalogued", "rows_purged"
 
@@ -37,12 +38,14 @@ class ArchiveReport:
 
     ``work`` is its work list and ``dropped`` the tables that it dropped. ``slices`` has a row per due
     slice: its ``action``, ``due_rows``, the ``archived_rows`` read back from its new archive, its
-    ``purged_rows``, and the ``problem`` if that archive failed verification.
+    ``purged_rows``, and the ``problem`` if that archive failed verification. ``skipped`` has the tables that could
+    not be looked at, with the ``reason``, and with a ``content_date`` if that holds for one day only.
     """
 
     work: DataFrame
     slices: DataFrame
     dropped: DataFrame
+    skipped: DataFrame
 
     def tables(self, hot: HotRows) -> DataFrame:
         """The work list with each table's totals, its ``remaining_rows`` in ``hot``, and ``dropped``."""
@@ -135,7 +138,13 @@ class Archiver(ABC):
             .join(purged.selectExpr(*SLICE, "due_rows AS purged_rows"), SLICE, "left")
             .fillna(0, ["archived_rows", "purged_rows"])
         )
-        return ArchiveReport(self.work, slices, dropped)
+        return ArchiveReport(self.work, slices, dropped, self.skipped())
+
+    def skipped(self) -> DataFrame:
+        """The tables on whose rows their policy's condition raises an error."""
+        spared = array_of(self.run.remember("census-spared", list))
+        faulty = self.work.where(f"array_contains({spared}, concat(data_id, '/', tblname))")
+        return faulty.selectExpr(*TABLE, "date(NULL) AS content_date", "data_id", "'condition_failed' AS reason")
 
     @abstractmethod
     def select_tables(self) -> DataFrame:
@@ -164,9 +173,14 @@ class Archiver(ABC):
 
     def census(self, step: str, tables: Sequence[DueRows]) -> DataFrame:
         """The count and fingerprint of the due rows per slice and data file."""
-        return skipping_failed_conditions(
-            tables, lambda sound: self.run.step(step, lambda: tally_due(sound, self.work, DATA_FILE))
-        )
+
+        def tally(sound: Sequence[DueRows]) -> DataFrame:
+            rules = [rule for table in sound for rule in table.rules]
+            if spared := [f"{rule.policy.id}/{name}" for rule in rules for name in rule.spared]:
+                self.run.remember(f"{step}-spared", lambda: spared)
+            return self.run.step(step, lambda: tally_due(sound, self.work, DATA_FILE))
+
+        return skipping_failed_conditions(tables, tally)
 
     def _plan(self) -> DataFrame:
         root, due = self.run.root, _per_slice(self.census("census", self.tables))
@@ -187,7 +201,7 @@ class Archiver(ABC):
         manifest = with_manifest(slices, self.policies, self.request.as_of, export_slices(self.run, slices, loads))
         written = manifest.selectExpr(
             "*",
-            "due_rows + IF(action = 'merge', catalog_rows, 0) AS content_rows",
+            "due_rows + IF(action = 'merge', catalog_rows - echo_rows, 0) AS content_rows",
             "due_fingerprint + IF(action = 'merge', old_fingerprint, 0) AS content_fingerprint",
         )
         merged = written.where("action = 'merge'") if any(share.merges for share in shares) else None
@@ -200,9 +214,8 @@ class Archiver(ABC):
 
     def _record_purge(self, purged: DataFrame) -> None:
         archived = purged.where(WRITES_ARCHIVE)
-        if not archived.isEmpty():
-            change = partial(stamp, slices=archived, column="purged_at", at=self.request.as_of)
-            self.run.root.catalog.update(change, self.run.tag("purged"))
+        change = partial(stamp, slices=archived, column="purged_at", at=self.request.as_of)
+        self.run.root.catalog.update(change, self.run.tag("purged"), months_of=archived)
 
     def _retire_tables(self) -> DataFrame:
         candidates = self.work.where("entity = 'table'").select(*TABLE)
@@ -226,36 +239,43 @@ class ParquetArchiver(Archiver):
     def delete(self, saved: DataFrame) -> DataFrame:
         """Delete the slices whose due rows have the count and fingerprint that their archive was verified by.
 
-        All do while the run's snapshot holds, and rows added since are left for the next run to merge. If
-        someone has edited the tables, the rows are counted again.
+        Rows added since the run's snapshot are left for the next run to merge, and other policies' purges do not
+        matter. If someone has edited a table, its rows are counted again.
         """
+        purges = [partial(self._purge, table, saved) for table in self.tables if table.rules]
+        return union_all(side_by_side(self.database.spark, purges) or [saved])
+
+    def _purge(self, table: DueRows, saved: DataFrame) -> DataFrame:
+        saved = saved.where(f"kind = {literal(table.kind.name)}")
         census, cleared = self.census("census", self.tables), saved
-        if not self.run.remember("snapshot-held", lambda: self.database.still_holds(self.snapshot)):
-            current = self.database.rows_at(self.database.snapshot())
-            census = self.census("recount", [replace(table, rows=current[table.kind]) for table in self.tables])
-            same = [*SLICE, "data_id", "kind", "due_rows", "due_fingerprint"]
-            cleared = self.run.step("cleared", lambda: saved.join(_per_slice(census), same, "left_semi"))
+        for number in count():
+            step = f"{table.kind.name}-{number}"
+            if self.run.remember(f"purged-{step}", partial(self._rewrite, table, census, cleared)):
+                return cleared
+            current = replace(table, rows=self.database.tables[table.kind].read_with_files())
+            census = self.census(f"recount-{step}", [current])
+            cleared = saved.join(_per_slice(census), [*SLICE, "data_id", "due_rows", "due_fingerprint"], "left_semi")
+
+    def _rewrite(self, table: DueRows, census: DataFrame, slices: DataFrame) -> bool:
+        """Take the slices out of the files in which the census found them, unless it is out of date."""
         shares = (
-            census.join(cleared, SLICE, "left_semi")
-            .groupBy("kind", DATA_FILE)
+            census.join(slices, [*SLICE, "kind"], "left_semi")
+            .groupBy(DATA_FILE)
             .agg(*named(slices="count(*)", rows="sum(due_rows)", policy_ids="collect_set(data_id)"))
             .collect()
         )
-
-        def rewrite(table: DueRows) -> None:
-            files = [share for share in shares if share.kind == table.kind.name]
-            own = cleared.where(f"kind = {literal(table.kind.name)}")
-            slices = broadcast_if_small(own, sum(file.slices for file in files))
-            rules = table.limited_to({policy_id for file in files for policy_id in file.policy_ids})
+        keys = broadcast_if_small(slices, sum(share.slices for share in shares))
+        rules = table.limited_to({policy_id for share in shares for policy_id in share.policy_ids})
+        try:
             self.database.tables[table.kind].rewrite(
-                [file[DATA_FILE] for file in files],
-                lambda rows: replace(rules, rows=rows).without(slices),
+                {share[DATA_FILE]: share.rows for share in shares},
+                lambda rows: replace(rules, rows=rows).without(keys),
                 self.run.tag("purged"),
-                expect_removed=sum(file.rows for file in files),
+                expect_removed=sum(share.rows for share in shares),
             )
-
-        side_by_side(self.database.spark, [partial(rewrite, table) for table in self.tables])
-        return cleared
+        except ChangedMeanwhile:
+            return False
+        return True
 
     def drop_emptied(self, candidates: DataFrame) -> DataFrame:
         schemas = [policy.schemaname for policy in self.request.running if policy.whole_table]
@@ -282,8 +302,28 @@ def run_archive(
 
     Nothing is deleted unless ``purge`` is set. ``policy_ids``, ``entity`` and ``only_actions`` narrow the
     run; with the last, no table is dropped. A policy whose SQL fails, and a slice that fails a check, are
-    left out without stopping the rest.
+    left out without stopping the rest. Runs of different policies can be under way at the same time.
     """
     request = ArchiveRequest(policies, as_of, purge, policy_ids, entity, only_actions)
-    with open_run(root, "archive", {"database": database.folder.location, **request.to_json()}, listener) as run:
+    arguments = {"database": database.folder.location, **request.to_json()}
+    with open_run(root, "archive", arguments, listener, [policy.id for policy in request.running]) as run:
         return ParquetArchiver(database, run, request).carry_out()
+
+
+def archive_side_by_side(
+    database: HotDatabase,
+    root: ArchiveRoot,
+    policies: Policies,
+    as_of: datetime,
+    policy_ids: Sequence[int],
+    *,
+    purge: bool = False,
+    listener: Listener | None = None,
+) -> dict[int, ArchiveReport]:
+    """Give each policy a run of its own, all at once, so that a slow one delays no other.
+
+    If one fails, the others still finish before its error is raised, and only that one is left to resume.
+    """
+    run = partial(run_archive, database, root, policies, as_of, purge=purge, listener=listener)
+    runs = [partial(run, policy_ids=[policy_id]) for policy_id in policy_ids]
+    return dict(zip(policy_ids, side_by_side(root.spark, runs)))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coldshelf.functions.digests import fingerprint
 from coldshelf.functions.sql_text import named
 from coldshelf.jobs.journal import open_run
 from coldshelf.operators.catalog import NEW_ENTRY_ID
@@ -22,11 +23,13 @@ from coldshelf.sources.store import ArchiveRoot
 def record_changes(root: ArchiveRoot, changes: DataFrame) -> DataFrame:
     """Apply reports to the catalog in one commit. Returns the rejected ones, which the run keeps in quarantine.
 
-    After a stop, call it again with the same reports.
+    After a stop, call it again with the same reports; others are refused until then.
     """
-    with open_run(root, "changes", {}) as run:
+    (content,) = changes.selectExpr(fingerprint("xxhash64(to_json(struct(*)))")).first()
+    with open_run(root, "changes", {"fingerprint": content}) as run:
         rejected = run.step("quarantine", lambda: rejected_changes(changes))
-        root.catalog.update(lambda catalog: apply_changes(catalog, summarize_changes(changes)), run.tag("changed"))
+        summary = summarize_changes(changes)
+        root.catalog.update(lambda catalog: apply_changes(catalog, summary), run.tag("changed"), months_of=changes)
         return rejected
 
 

@@ -9,13 +9,14 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame
 
 from coldshelf.functions.sql_text import identifier, literal, named
+from coldshelf.joins import broadcast_if_small
 from coldshelf.operators.catalog import restore_selection
 from coldshelf.operators.policies import Policies
 from coldshelf.operators.templates import ORDERED_COLUMNS, current_templates, keep_shared, with_shared_columns
 from coldshelf.operators.verification import read_entries
 from coldshelf.schemas import SLICE, TABLE, RowKind
 from coldshelf.session import side_by_side
-from coldshelf.sources.archive_reader import check_files, read_rows
+from coldshelf.sources.archive_reader import Parsed
 from coldshelf.sources.dated_layout import dated_files
 from coldshelf.sources.folders import Folder
 from coldshelf.sources.scratch import stage, store_at
@@ -41,12 +42,12 @@ def import_dated_tree(store: Store, kind: RowKind, other_kinds: list[RowKind], t
 
     A file gives all its rows or none. Readable files of ``other_kinds`` are skipped and not quarantined.
     """
-    checked = stage(check_files(dated_files(store), [kind, *other_kinds], ["file_name", *SLICE]), "checked")
-    readable = checked.where(f"problem IS NULL AND kind = {literal(kind.name)}").select("file_name", *SLICE)
-    rows = read_rows(store.named_by(readable), kind, SLICE).select(*SLICE, "payload.*")
-    unreadable = checked.where("problem IS NOT NULL").select("file_name", "problem")
-    writes = [partial(store_at, rows, target / "rows"), partial(store_at, unreadable, target / "quarantine")]
-    return Imported(*side_by_side(checked.sparkSession, writes))
+    kinds = [kind, *other_kinds]
+    parsed = Parsed.of(dated_files(store), kinds, ["file_name", *SLICE], [kind]).stored()
+    unreadable = parsed.verdicts(kinds, ["file_name"]).where("problem IS NOT NULL").select("file_name", "problem")
+    quarantine = store_at(unreadable, target / "quarantine")
+    readable = parsed.joined(broadcast_if_small(quarantine.select("file_name")), ["file_name"], "left_anti")
+    return Imported(store_at(readable.rows(kind).select(*SLICE, "payload.*"), target / "rows"), quarantine)
 
 
 def upgrade_old_archives(

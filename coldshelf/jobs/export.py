@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from coldshelf.functions.sql_text import choose, literal, type_name
 from coldshelf.jobs.journal import Run
 from coldshelf.operators.catalog import NEW_ENTRY_ID, upsert
-from coldshelf.operators.verification import check_entries
+from coldshelf.operators.verification import ECHOED, check_entries
 from coldshelf.schemas import SLICE, RowKind
 from coldshelf.session import side_by_side
 from coldshelf.sources.archive_writer import Load, copy_files, write_slices, written_parts
@@ -59,10 +59,13 @@ def list_parts(run: Run, written: DataFrame, inherited: DataFrame | None = None)
         parts = written_parts(written, root.folder)
         if inherited is None:
             return parts
-        old = root.store().named_by(inherited.selectExpr("old_file_name AS file_name", "file_name AS heir"))
+        heirs = inherited.selectExpr("old_file_name AS file_name", "file_name AS heir", "echo_rows")
+        old = root.store().named_by(heirs)
         name = """concat(heir, '/earlier-', md5(concat_ws('@', file_path, file_offset)),
             IF(endswith(file_path, '.csv.gz'), '.csv.gz', '.gz'))"""
-        pieces = old.files.drop("part_of").selectExpr("*", "heir AS part_of", f"{name} AS target_path")
+        pieces = old.files.where(f"NOT {ECHOED}").selectExpr(
+            "* EXCEPT (part_of, appended)", "heir AS part_of", "false AS appended", f"{name} AS target_path"
+        )
         return parts.unionByName(copy_files(pieces, old.folder, root.folder).drop("sha256"))
 
     return Store(run.step("parts", find), root.folder)
@@ -98,4 +101,4 @@ def catalog_slices(run: Run, receipts: DataFrame, kinds: Sequence[RowKind]) -> N
     """Make the verified slices current: first their files, then their entries."""
     admit_parts(run)
     verified = receipts.where("problem IS NULL").selectExpr("*", f"{column_types(kinds)} AS column_types")
-    run.root.catalog.update(lambda catalog: upsert(catalog, verified), run.tag("archived"))
+    run.root.catalog.update(lambda catalog: upsert(catalog, verified), run.tag("archived"), months_of=verified)

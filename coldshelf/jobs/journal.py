@@ -1,4 +1,4 @@
-"""The journal of an archive root: which job runs on it, and how far that job has come.
+"""The journal of an archive root: which jobs run on it, and how far they have come.
 
 A job stores the result of each step in its run folder and tags each table change with the run's name.
 Started again with the same arguments, it finds both and goes on from there. The folders remain as a
@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager, suppress
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -26,7 +26,7 @@ Listener = Callable[[str], None]
 
 
 class RootBusy(RuntimeError):
-    """Another job is running on the archive root, or was stopped there and has not been resumed."""
+    """A job that excludes this one is running on the archive root, or was stopped there and has not been resumed."""
 
 
 class Run:
@@ -43,11 +43,27 @@ class Run:
         started = (cls(root, child.base_name) for child in reversed(root.folder.children("_runs")))
         return next((run for run in started if run.request), None)
 
+    @classmethod
+    def unfinished(cls, root: ArchiveRoot) -> list[Run]:
+        latest = cls.latest(root)
+        return latest.still_open() if latest else []
+
     @property
     def request(self) -> dict | None:
-        """The ``job`` and its ``arguments``."""
+        """The ``job``, its ``arguments``, the ``policy_ids`` that it holds, and the runs it began ``beside``."""
         return self.folder.read_json("request.json")
 
+    def still_open(self) -> list[Run]:
+        """This run and all earlier ones, as far as they are not finished."""
+        runs = (Run(self.root, name) for name in [*self.request["beside"], self.name])
+        return [run for run in runs if not run.finished]
+
+    def refusal(self) -> RootBusy:
+        """Why this unfinished run keeps another from starting."""
+        if self.open_attempts():
+            return RootBusy(f"run {self.name} is in progress; unlock it if its process is gone")
+        return RootBusy(f"{self.request['job']} run {self.name} was stopped; resume or abandon it first")
+
     @property
     def finished(self) -> bool:
         return self.folder.info("finished.json").is_file
@@ -66,6 +82,10 @@ class Run:
         attempts = [self.folder / "attempts" / child.base_name for child in self.folder.children("attempts")]
         return [attempt for attempt in attempts if not attempt.info("ended.json").is_file]
 
+    @property
+    def resumed(self) -> bool:
+        return len(self.folder.children("attempts")) > 1
+
     def tag(self, change: str) -> str:
         return f"{self.name}-{change}"
 
@@ -81,8 +101,12 @@ class Run:
             frame.write.parquet(target.location)
             return {"folder": self.folder.relative(target), "schema": frame.schema.jsonValue()}
 
-        schema = StructType.fromJson(self.remember(name, store)["schema"])
-        return self.root.spark.read.schema(schema).parquet(self.location_of(name).location)
+        self.remember(name, store)
+        return self.result_of(name)
+
+    def result_of(self, step: str) -> DataFrame:
+        schema = StructType.fromJson(self.folder.read_json(f"{step}.json")["value"]["schema"])
+        return self.root.spark.read.schema(schema).parquet(self.location_of(step).location)
 
     def location_of(self, step: str) -> Folder:
         return self.folder / self.folder.read_json(f"{step}.json")["value"]["folder"]
@@ -93,43 +117,72 @@ class Run:
             self._listener(milestone)
 
 
-@contextmanager
-def open_run(root: ArchiveRoot, job: str, arguments: dict, listener: Listener | None = None) -> Iterator[Run]:
-    """Start a run, or resume the root's stopped one if job and arguments are the same.
+def _admit(root: ArchiveRoot, request: dict) -> str:
+    """The name of the unfinished run with this request, or of a new one if no unfinished run stands in its way.
 
-    A root takes one run at a time, so archive, restore and expiry never overlap.
+    Only one request can get the number after the latest, so none is admitted without having seen all before it.
     """
-    request = json.loads(json.dumps({"job": job, "arguments": arguments}, default=str))
-    latest = Run.latest(root)
-    resuming = latest is not None and not latest.finished
-    run = Run(root, latest.name if resuming else f"{int(latest.name) + 1 if latest else 1:09d}", listener)
-    # Two jobs that start together pick the same name. Each announces itself before it looks for the other.
-    attempt = (run.folder / "attempts").fresh("attempt")
-    attempt.create_json("began.json", {"application": root.spark.sparkContext.applicationId})
+    while True:
+        latest = Run.latest(root)
+        others = latest.still_open() if latest else []
+        for other in others:
+            if request.items() <= other.request.items():
+                return other.name
+            held, wanted = other.request["policy_ids"], request["policy_ids"]
+            if held is None or wanted is None or set(held) & set(wanted):
+                raise other.refusal()
+        run = Run(root, f"{int(latest.name) + 1 if latest else 1:09d}")
+        with suppress(FileExistsError):
+            run.folder.create_json("request.json", {**request, "beside": [other.name for other in others]})
+            return run.name
+
+
+@contextmanager
+def open_run(
+    root: ArchiveRoot,
+    job: str,
+    arguments: dict,
+    listener: Listener | None = None,
+    policy_ids: Collection[int] | None = None,
+) -> Iterator[Run]:
+    """Start a run, or resume a stopped one whose job and arguments are the same.
+
+    Runs that hold different ``policy_ids`` can share a root. Any other run needs it for itself, so archiving never
+    overlaps with a restore or an expiry.
+    """
+    request = {"job": job, "arguments": arguments, "policy_ids": None if policy_ids is None else sorted(policy_ids)}
+    run = Run(root, _admit(root, json.loads(json.dumps(request, default=str))), listener)
+    attempt = run.folder / "attempts" / f"{len(run.folder.children('attempts')) + 1:03d}"
+    try:
+        if run.open_attempts() or run.finished:
+            raise FileExistsError
+        attempt.create_json("began.json", {"application": root.spark.sparkContext.applicationId})
+    except FileExistsError:
+        raise run.refusal() from None
     try:
-        if len(run.open_attempts()) > 1 or run.finished:
-            raise RootBusy(f"run {run.name} is in progress; unlock the root if its process is gone")
-        if run.request is None:
-            run.folder.create_json("request.json", request)
-        elif run.request != request:
-            raise RootBusy(f"{run.request['job']} run {run.name} was stopped; resume or abandon it first")
         yield run
         run.finish("completed")
     finally:
         attempt.create_json("ended.json", {})
 
 
-def unlock(root: ArchiveRoot) -> None:
-    """Declare that the process of the root's newest run is gone, so that the run can be resumed."""
-    for child in root.folder.children("_runs")[-1:]:
-        for attempt in Run(root, child.base_name).open_attempts():
+def _meant(root: ArchiveRoot, name: str | None) -> Run | None:
+    runs = [run for run in Run.unfinished(root) if name is None or int(name) == int(run.name)]
+    if len(runs) > 1:
+        raise RootBusy(f"name one of the unfinished runs: {', '.join(run.name for run in runs)}")
+    return runs[0] if runs else None
+
+
+def unlock(root: ArchiveRoot, name: str | None = None) -> None:
+    """Declare that the process of the named or only unfinished run is gone, so that the run can be resumed."""
+    if run := _meant(root, name):
+        for attempt in run.open_attempts():
             attempt.create_json("ended.json", {"unlocked": True})
 
 
-def abandon(root: ArchiveRoot) -> None:
-    """Give up a stopped run. No row is lost, but later runs may report its slices as conflicts."""
-    run = Run.latest(root)
-    if run is not None and not run.finished:
+def abandon(root: ArchiveRoot, name: str | None = None) -> None:
+    """Give up the named or only stopped run. No row is lost, but later runs may report its slices as conflicts."""
+    if run := _meant(root, name):
         if run.open_attempts():
-            raise RootBusy(f"run {run.name} is in progress; unlock the root if its process is gone")
+            raise run.refusal()
         run.finish("abandoned")

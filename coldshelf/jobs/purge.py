@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -12,8 +12,8 @@ from coldshelf.functions.dates import as_utc
 from coldshelf.functions.sql_text import named
 from coldshelf.jobs.journal import Listener, Run, open_run
 from coldshelf.operators.catalog import LIVE, stamp
-from coldshelf.operators.slices import EntrySlices, unsliced
-from coldshelf.operators.verification import SOUND, archived_rows, compare_with_hot, reconcile_hot
+from coldshelf.operators.slices import EntrySlices, repeated, unsliced
+from coldshelf.operators.verification import SOUND, archived_rows, compare_with_hot, open_entries, reconcile_hot
 from coldshelf.schemas import TABLE, RowKind
 from coldshelf.session import side_by_side
 from coldshelf.sources.hot import HotDatabase, HotRows
@@ -22,8 +22,6 @@ from coldshelf.sources.versioned import DATA_FILE
 
 ROWS_REMOVED = "rows_removed"
 
-_COPIES_PER_TASK_ROW = 10_000
-
 
 def _pinned_rows(run: Run, database: HotDatabase) -> HotRows:
     """The hot rows as the run first saw them, so that the rows it removes are the very rows it checked."""
@@ -40,8 +38,8 @@ def _remove_rows(
     def rewrite(kind: RowKind) -> None:
         table = database.tables[kind]
         holders = slices.rows_inside(hot[kind], kind, DATA_FILE).select(DATA_FILE).distinct().collect()
-        file_names = [name for (name,) in holders]
-        table.rewrite(file_names, partial(change, slices, kind), run.tag("removed"), expected[kind.name])
+        files = dict.fromkeys(uri for (uri,) in holders)
+        table.rewrite(files, partial(change, slices, kind), run.tag("removed"), expected[kind.name])
 
     side_by_side(database.spark, [partial(rewrite, kind) for kind in database.kinds if kind.name in expected])
     run.reached(ROWS_REMOVED)
@@ -64,23 +62,10 @@ def purge_verified(
     with open_run(root, "purge", {"database": database.folder.location, "as_of": as_utc(as_of)}, listener) as run:
         verified = run.step("verified", verify)
         _remove_rows(run, database, verified, lambda slices, kind, rows: slices.rows_outside(rows, kind))
-        if not verified.isEmpty():
-            root.catalog.update(lambda catalog: stamp(catalog, verified, "purged_at", as_of), run.tag("purged"))
+        root.catalog.update(lambda catalog: stamp(catalog, verified, "purged_at", as_of), run.tag("purged"), verified)
         return verified
 
 
-def _repeat(rows: DataFrame, times: str, keep: Sequence[str]) -> DataFrame:
-    """Each row as often as its column ``times`` says. A row with very many copies is shared among tasks."""
-    size = _COPIES_PER_TASK_ROW
-    return (
-        rows.where(f"{times} > 0")
-        .selectExpr(*keep, times, f"explode(sequence(0, {times} - 1, {size})) AS _done")
-        .hint("rebalance", *keep, "_done")
-        .selectExpr(*keep, f"explode(sequence(1, least({times} - _done, {size}))) AS _copy")
-        .drop("_copy")
-    )
-
-
 def repair_double_restores(database: HotDatabase, root: ArchiveRoot, *, listener: Listener | None = None) -> DataFrame:
     """Find restored slices that hold their whole archive several times over, and keep it there once.
 
@@ -90,7 +75,8 @@ def repair_double_restores(database: HotDatabase, root: ArchiveRoot, *, listener
 
     def find() -> DataFrame:
         entries = root.catalog.read().where(f"{LIVE} AND restored_at IS NOT NULL AND content_rows > 0")
-        compared = compare_with_hot(entries, root.store(), database.kinds, _pinned_rows(run, database))
+        archives = open_entries(entries, root.store(), database.kinds)
+        compared = compare_with_hot(entries, archives, _pinned_rows(run, database))
         return compared.where(f"{SOUND} AND copies > 1").selectExpr(
             *entries.columns,
             "status",
@@ -105,7 +91,7 @@ def repair_double_restores(database: HotDatabase, root: ArchiveRoot, *, listener
         hot = slices.rows_inside(rows, kind).selectExpr(*row, "1L AS weight")
         surplus = archived_rows(doubled, root.store(), kind, [*TABLE, "copies"]).selectExpr(*row, "1 - copies")
         balance = hot.union(surplus).groupBy(*row).agg(*named(times="sum(weight)"))
-        return slices.rows_outside(rows, kind).unionByName(unsliced(_repeat(balance, "times", row)))
+        return slices.rows_outside(rows, kind).unionByName(unsliced(repeated(balance, "times", row)))
 
     with open_run(root, "repair", {"database": database.folder.location}, listener) as run:
         doubled = run.step("doubled", find)

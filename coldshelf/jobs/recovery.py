@@ -8,7 +8,7 @@ from functools import partial
 from coldshelf.database.jobs import archive_database, restore_database
 from coldshelf.database.source import SqlDatabase
 from coldshelf.jobs.archive import run_archive
-from coldshelf.jobs.expire import run_expiry
+from coldshelf.jobs.expire import mark_expired, run_expiry
 from coldshelf.jobs.journal import RootBusy, Run
 from coldshelf.jobs.purge import purge_verified, repair_double_restores
 from coldshelf.jobs.restore import run_restore
@@ -22,19 +22,25 @@ _JOBS = {
     "restore": run_restore,
     "restore-database": restore_database,
     "expire": run_expiry,
+    "mark-expired": mark_expired,
     "purge": purge_verified,
     "repair": repair_double_restores,
 }
 
 
-def resume(root: ArchiveRoot, database: HotDatabase | SqlDatabase | None = None) -> Run | None:
-    """Finish the root's stopped run with the policies and arguments that it began with, and return it.
+def resume(root: ArchiveRoot, database: HotDatabase | SqlDatabase | None = None) -> list[Run]:
+    """Finish the root's stopped runs with the policies and arguments that they began with, and return them.
 
     ``database`` is needed for runs that had one. Jobs that were given frames are resumed by calling them again.
     """
-    run = Run.latest(root)
-    if run is None or run.finished:
-        return None
+    stopped = [run for run in Run.unfinished(root) if not run.open_attempts()]
+    for run in stopped:
+        _start_again(run, database)
+    return stopped
+
+
+def _start_again(run: Run, database: HotDatabase | SqlDatabase | None) -> None:
+    root = run.root
     job, arguments = run.request["job"], run.request["arguments"]
     if job not in _JOBS or ("database" in arguments and database is None):
         raise RootBusy(f"{job} run {run.name} was stopped; start it again as before, or abandon it")
@@ -46,4 +52,3 @@ def resume(root: ArchiveRoot, database: HotDatabase | SqlDatabase | None = None)
     }
     revived = {name: revive[name](value) for name, value in arguments.items() if name in revive and value is not None}
     _JOBS[job](root=root, **arguments | revived)
-    return run

@@ -46,7 +46,7 @@ def run_scheduled(
     for schedule in schedules:
         if schedule.problems:
             log.warning("schedule of policy %s: %s", schedule.data_id, ", ".join(schedule.problems))
-    if stopped := resume(root, database):
+    for stopped in resume(root, database):
         log.warning("finished the stopped run %s first", stopped.name)
     as_of = datetime.combine(run_date, time())
     running = running_on(root.spark, schedules, run_date)

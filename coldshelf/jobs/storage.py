@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -27,8 +28,8 @@ def move_archives(source: ArchiveRoot, target: ArchiveRoot, *, listener: Listene
     """Copy the live archives byte for byte to an empty root, under the same paths. ``source`` is only read.
 
     The new catalog has the tombstones and those live entries whose copies read back with the SHA-256 of
-    their source. Returns all live entries with ``copied``, ``copied_bytes`` and, for an archive that is a
-    single file, ``copy_sha256``. After a stop, files that were completed are not written again.
+    their source. Returns all live entries with ``copied``, ``copied_bytes`` and ``copy_sha256``, which for
+    an archive of several parts is that of their sorted digests. After a stop, complete files are not written again.
     """
     if target.catalog.current().files and not target.catalog.has("moved"):
         raise FileExistsError(f"{target.folder.location} already has a catalog")
@@ -42,10 +43,11 @@ def move_archives(source: ArchiveRoot, target: ArchiveRoot, *, listener: Listene
         same_piece = ["file_path", "coalesce(file_offset, 0) AS position"]
         found = checksums(copies).selectExpr(*same_piece, "size_bytes AS read_bytes", "sha256 AS read_sha256")
         pairs = copies.files.selectExpr(*same_piece, "file_name", "sha256").join(found, ["file_path", "position"])
+        of_parts = "sha2(array_join(sort_array(collect_list(read_sha256)), ''), 256)"
         verdicts = named(
             copied="bool_and(read_sha256 <=> sha256)",
             copied_bytes="sum(read_bytes)",
-            copy_sha256="IF(count(*) = 1, min(read_sha256), NULL)",
+            copy_sha256=f"IF(count(*) = 1, min(read_sha256), {of_parts})",
             parts="count(*)",
         )
         expected = source.store().files.groupBy("file_name").agg(*named(parts="count(*)"))
@@ -101,5 +103,6 @@ def compact_archives(root: ArchiveRoot, kinds: Sequence[RowKind], *, listener: L
         run.reached(FILES_COPIED)
         moved = verify_parts(run, slices, parts, kinds).where("problem IS NULL")
         admit_parts(run)
-        root.catalog.update(lambda catalog: set_column(catalog, moved, "file_name", "file_name"), run.tag("bundled"))
+        repoint = partial(set_column, slices=moved, column="file_name", value="file_name")
+        root.catalog.update(repoint, run.tag("bundled"), months_of=moved)
         return moved

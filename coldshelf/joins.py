@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row
@@ -24,15 +24,6 @@ def broadcast_if_small(facts: DataFrame, rows: int | None = None) -> DataFrame:
     return F.broadcast(facts) if rows <= BROADCAST_ROWS else facts
 
 
-def join_stream(stream: DataFrame, facts: DataFrame, keys: Sequence[str], salts: int = 64) -> DataFrame:
-    """Inner-join a stream to fixed facts. Streams lack adaptive execution, so large facts are salted."""
-    if facts.count() <= BROADCAST_ROWS:
-        return stream.join(F.broadcast(facts), list(keys))
-    salted = stream.withColumn("_salt", F.expr(f"pmod(spark_partition_id(), {salts})"))
-    copies = facts.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
-    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
-
-
 def collect_settings(settings: DataFrame) -> list[Row]:
     """All rows of a settings table. Fails rather than fetch one that is too large to be settings."""
     rows = settings.coalesce(1).take(SETTINGS_ROWS + 1)

@@ -22,14 +22,13 @@ NEW_ENTRY_ID = "shiftrightunsigned(xxhash64(schemaname, tblname, content_date),
 """The id of a slice's first entry. It needs no counter, and lies above the ids that a counter would give."""
 
 _KEPT_ON_UPDATE = ["id", "data_id", "blsingle_tbl_arch"]
-_CLEARED_ON_UPDATE = ["restored_at", "deleted_at", "purged_at"]
 
 
 def upsert(catalog: DataFrame, manifest: DataFrame) -> DataFrame:
     """The catalog with one new archive per slice of ``manifest``.
 
     A known slice keeps its id, policy and whole-table flag. All else describes the new archive, so the
-    manifest's values win, nulls too, and the stamps of the old archive are cleared.
+    manifest's values win, nulls too, and columns that it lacks, such as the stamps, are cleared.
     """
     given = [name for name in CATALOG.names if name in manifest.columns and name not in [*SLICE, "id"]]
     merged = catalog.join(manifest.selectExpr(*SLICE, f"{struct_of(given)} AS new"), SLICE, "full")
@@ -39,8 +38,7 @@ def upsert(catalog: DataFrame, manifest: DataFrame) -> DataFrame:
             return name
         if name in _KEPT_ON_UPDATE:
             return f"IF(id IS NULL, {NEW_ENTRY_ID if name == 'id' else f'new.{name}'}, {name})"
-        is_given = name in given and name not in _CLEARED_ON_UPDATE
-        return f"IF(new IS NULL, {name}, {f'new.{name}' if is_given else 'NULL'})"
+        return f"IF(new IS NULL, {name}, {f'new.{name}' if name in given else 'NULL'})"
 
     return merged.selectExpr(*(f"{value(name)} AS {name}" for name in CATALOG.names))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from coldshelf.joins import broadcast_if_small, union_all
 from coldshelf.schemas import SLICE, TABLE, RowKind
 from coldshelf.sources.hot import HotRows
 
+_COPIES_PER_TASK_ROW = 10_000
+
 
 def sliced(rows: DataFrame, kind: RowKind) -> DataFrame:
     """A hot table as slice columns and one ``payload`` struct, whose names can then clash with nothing."""
@@ -62,6 +66,18 @@ class EntrySlices:
         return rows
 
 
+def repeated(rows: DataFrame, times: str, keep: Sequence[str]) -> DataFrame:
+    """Each row as often as its column ``times`` says. A row with very many copies is shared among tasks."""
+    size = _COPIES_PER_TASK_ROW
+    return (
+        rows.where(f"{times} > 0")
+        .selectExpr(*keep, times, f"explode(sequence(0, {times} - 1, {size})) AS _done")
+        .hint("rebalance", *keep, "_done")
+        .selectExpr(*keep, f"explode(sequence(1, least({times} - _done, {size}))) AS _copy")
+        .drop("_copy")
+    )
+
+
 def rows_per_slice(hot: HotRows) -> DataFrame:
     """``hot_rows`` per slice. Rows without a day are in no slice."""
     rows = union_all(sliced(rows, kind).drop("payload") for kind, rows in hot.items())

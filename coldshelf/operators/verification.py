@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 
 from coldshelf.functions.digests import fingerprint, row_digest
 from coldshelf.functions.sql_text import literal, named
+from coldshelf.joins import broadcast_if_small
 from coldshelf.operators.slices import EntrySlices
 from coldshelf.schemas import SLICE, RowKind
-from coldshelf.sources.archive_reader import check_files, check_records, file_verdict, read_rows
+from coldshelf.sources.archive_reader import Parsed, check_files, file_verdict, read_rows
 from coldshelf.sources.hot import HotRows
 from coldshelf.sources.scratch import stage
 from coldshelf.sources.store import Store
@@ -19,6 +20,9 @@ from coldshelf.sources.store import Store
 SOUND = "status = 'ok'"
 """The entry's archive exists, is readable and holds the declared number of rows."""
 
+ECHOED = "((appended AND echo_rows > 0) IS TRUE)"
+"""The file joined its archive after the purge, and its rows are known to be hot as well."""
+
 _STATUS = """CASE WHEN problem = 'missing' OR problem IS NULL AND read_rows IS NULL THEN 'missing'
     WHEN problem IS NOT NULL THEN 'unreadable' WHEN read_rows <> content_rows THEN 'count_mismatch'
     ELSE 'ok' END AS status"""
@@ -46,56 +50,66 @@ class ArchivedRows(NamedTuple):
 def read_entries(
     entries: DataFrame, store: Store, kind: RowKind, other_kinds: Sequence[RowKind] = (), keep: Sequence[str] = SLICE
 ) -> ArchivedRows:
-    """Check the entries, then read the sound ones of one kind. ``other_kinds`` do not count as unreadable."""
-    checked = stage(check_entries(entries, store, [kind, *other_kinds]), "checked")
+    """Read the sound entries of one kind, opening each file once. ``other_kinds`` do not count as unreadable."""
+    kinds, carried = [kind, *other_kinds], list(dict.fromkeys(["id", *keep]))
+    parsed = Parsed.of(store.named_by(entries.select("file_name", *carried)), kinds, carried, [kind]).stored()
+    checked = entries.join(parsed.verdicts(kinds, ["id"]), "id", "left").selectExpr("*", _STATUS)
     reason = f"""CASE WHEN NOT {SOUND} THEN coalesce(problem, status)
         WHEN kind <> {literal(kind.name)} THEN 'other_kind' WHEN read_rows = 0 THEN 'header_only' END"""
-    skipped = checked.selectExpr(*entries.columns, f"{reason} AS reason").where("reason IS NOT NULL")
-    return ArchivedRows(archived_rows(checked, store, kind, keep), skipped)
+    skipped = stage(checked.selectExpr(*entries.columns, f"{reason} AS reason").where("reason IS NOT NULL"), "skipped")
+    sound = parsed.joined(broadcast_if_small(skipped.select("id")), ["id"], "left_anti")
+    return ArchivedRows(sound.rows(kind).select(*keep, "payload"), skipped)
+
+
+def open_entries(entries: DataFrame, store: Store, kinds: Sequence[RowKind]) -> Parsed:
+    """The entries' archives with all their records, each block with the ``id`` of its entry."""
+    return Parsed.of(store.named_by(entries.select("id", "file_name")), kinds, ["id", "appended"], kinds)
 
 
-def compare_entries(
-    entries: DataFrame, store: Store, kinds: Sequence[RowKind], counterparts: Mapping[RowKind, DataFrame]
-) -> DataFrame:
-    """Check the entries' archives and compare them, as multisets, with other rows, in one pass over both.
+def compare_entries(entries: DataFrame, archives: Parsed, counterparts: Mapping[RowKind, DataFrame]) -> DataFrame:
+    """Check the entries' opened archives and compare them, as multisets, with other rows, in one pass over both.
 
     ``counterparts`` are payloads with the ``id`` of their entry. Besides ``status``, ``problem``, ``kind``,
     ``read_rows`` and ``fingerprint`` of the archive, each entry gets:
 
     - ``found_rows``: the number of its counterparts;
     - ``same_rows``: how many of them pair off with an equal archived row;
-    - ``copies``: how many times over they contain the whole archive.
+    - ``copies``: how many times over they contain the whole archive;
+    - ``echo_rows``: the rows that were appended after a purge, if the counterparts have them all, and else 0;
+    - ``purged_fingerprint``: that of the archive without such appended rows.
 
     Rows are matched by 128 bits of digest. Grouping by them spreads a giant slice over all tasks, and
     copies of one row collapse before the shuffle.
     """
-    records = check_records(store.named_by(entries.select("id", "file_name")), kinds, ["id"], digests=True)
     row = ["id", "kind", "problem", "digest", "second_digest"]
-    both = records.selectExpr(*row, "records", "int(isnotnull(digest)) AS archived", "0 AS found")
+    tallies = "int(isnotnull(digest)) AS archived", "int(isnotnull(digest) AND appended IS TRUE) AS late", "0 AS found"
+    both = archives.records(digests=True).selectExpr(*row, "records", *tallies)
     for kind, rows in counterparts.items():
         digests = row_digest("payload", kind), row_digest("payload", kind, seed=1)
-        both = both.union(rows.selectExpr("id", literal(kind.name), "NULL", *digests, "NULL", "0", "1"))
+        both = both.union(rows.selectExpr("id", literal(kind.name), "NULL", *digests, "NULL", "0", "0", "1"))
     comparison = named(
-        **file_verdict(kinds),
+        **file_verdict(archives.kinds),
         found_rows="sum(found)",
         same_rows="sum(least(archived, found))",
         copies="min(IF(archived > 0, found DIV archived, NULL))",
         fingerprint=fingerprint("digest", times="archived"),
+        echo_rows="IF(bool_and(found >= late), sum(late), 0)",
+        purged_fingerprint=fingerprint("digest", times="(archived - late)"),
     )
-    counts = both.groupBy(*row).agg(*named(records="sum(records)", archived="sum(archived)", found="sum(found)"))
+    counts = both.groupBy(*row).agg(*named(**{n: f"sum({n})" for n in ("records", "archived", "late", "found")}))
     verdicts = counts.groupBy("id").agg(*comparison)
     return entries.join(verdicts, "id", "left").fillna(0, ["found_rows", "same_rows"]).selectExpr("*", _STATUS)
 
 
-def compare_with_hot(entries: DataFrame, store: Store, kinds: Sequence[RowKind], hot: HotRows) -> DataFrame:
+def compare_with_hot(entries: DataFrame, archives: Parsed, hot: HotRows) -> DataFrame:
     """``compare_entries`` against all hot rows of each entry's slice."""
     slices = EntrySlices(entries)
-    return compare_entries(entries, store, kinds, {kind: slices.rows_inside(rows, kind) for kind, rows in hot.items()})
+    return compare_entries(entries, archives, {kind: slices.rows_inside(rows, kind) for kind, rows in hot.items()})
 
 
 def reconcile_hot(entries: DataFrame, store: Store, kinds: Sequence[RowKind], hot: HotRows) -> DataFrame:
     """The check before a purge: ``count_ok`` if a slice has as many hot rows as were saved, ``ok`` if the same."""
-    return compare_with_hot(entries, store, kinds, hot).selectExpr(
+    return compare_with_hot(entries, open_entries(entries, store, kinds), hot).selectExpr(
         "*",
         "found_rows = content_rows AS count_ok",
         f"{SOUND} AND found_rows = content_rows AND same_rows = content_rows AS ok",

@@ -13,7 +13,7 @@ from coldshelf.joins import broadcast_if_small
 from coldshelf.operators.aging import DueRows
 from coldshelf.operators.catalog import with_entry
 from coldshelf.operators.policies import Policies
-from coldshelf.operators.verification import compare_entries
+from coldshelf.operators.verification import compare_entries, open_entries
 from coldshelf.schemas import SLICE, RowKind
 from coldshelf.sources.archive_writer import slice_folder
 from coldshelf.sources.scratch import stage
@@ -61,7 +61,7 @@ def plan_archive(
     extent = named(slices="count(*)", first="min(content_date)", last="max(content_date)")
     groups = undecided.groupBy("kind", "data_id").agg(*extent).collect()
     if not groups:
-        return draft.selectExpr(*kept, "action", "CAST(NULL AS decimal(38,0)) AS old_fingerprint")
+        return draft.selectExpr(*kept, "action", "CAST(NULL AS decimal(38,0)) AS old_fingerprint", "0L AS echo_rows")
     keys = broadcast_if_small(undecided.selectExpr(*SLICE, "data_id", "id"), sum(group.slices for group in groups))
     due_rows = {
         table.kind: table.between(spans).within(keys)
@@ -69,13 +69,18 @@ def plan_archive(
         if (spans := {group.data_id: (group.first, group.last) for group in groups if group.kind == table.kind.name})
     }
     entries = undecided.selectExpr(*SLICE, "id", "old_file_name AS file_name", "catalog_rows AS content_rows")
-    findings = compare_entries(entries, store, file_kinds or [table.kind for table in tables], due_rows).selectExpr(
-        *SLICE, "status", "same_rows = read_rows AS included", "fingerprint AS old_fingerprint"
+    archives = open_entries(entries, store, file_kinds or [table.kind for table in tables])
+    findings = compare_entries(entries, archives, due_rows).selectExpr(
+        *SLICE,
+        "status",
+        "same_rows = read_rows AS included",
+        "IF(echo_rows > 0, purged_fingerprint, fingerprint) AS old_fingerprint",
+        "echo_rows",
     )
     by_content = """CASE WHEN status <> 'ok' THEN 'conflict' WHEN included THEN 'replace'
         WHEN purged_at IS NOT NULL THEN 'merge' ELSE 'conflict' END"""
     decided = draft.join(findings, SLICE, "left")
-    return decided.selectExpr(*kept, f"coalesce(action, {by_content}) AS action", "old_fingerprint")
+    return decided.selectExpr(*kept, f"coalesce(action, {by_content}) AS action", "old_fingerprint", "echo_rows")
 
 
 def with_manifest(slices: DataFrame, policies: Policies, as_of: datetime, parent: str) -> DataFrame:

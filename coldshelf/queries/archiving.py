@@ -2,24 +2,33 @@
 
 from __future__ import annotations
 
+import threading
+from dataclasses import replace
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coldshelf.functions.sql_text import named
+from coldshelf.functions.sql_text import first_listed, literal, named
 from coldshelf.jobs import archive, expire
 from coldshelf.jobs.drills import run_with_stops
 from coldshelf.jobs.journal import Listener
 from coldshelf.jobs.purge import purge_verified
 from coldshelf.jobs.scheduled import catch_up, run_scheduled
+from coldshelf.jobs.storage import compact_archives
+from coldshelf.joins import union_all
 from coldshelf.operators.calendars import enabled_schedules
 from coldshelf.operators.catalog import LIVE
-from coldshelf.operators.slices import rows_per_slice, with_totals
-from coldshelf.queries.billing import AS_OF, CALLS, RATES, TODAY, Billing, money_sum, record_columns
+from coldshelf.operators.selection import listed_tables
+from coldshelf.operators.slices import rows_per_slice, rows_per_table, with_totals
+from coldshelf.queries.billing import AS_OF, CALLS, KINDS, RATES, TODAY, Billing, money_sum, record_columns
+from coldshelf.reports.storage import reclaimable
 from coldshelf.schemas import SLICE, TABLE
 from coldshelf.sources.archive_reader import read_rows
 from coldshelf.sources.hot import HotDatabase
+from coldshelf.sources.scratch import stage, store_at
 from coldshelf.sources.store import ArchiveRoot
+from coldshelf.sources.versioned import VersionedTable
 
 MONTH_ENDS = [date(2024, 6, 30), date(2024, 7, 31), date(2024, 8, 31)]
 
@@ -120,6 +129,65 @@ def successive_archive_runs(spark: SparkSession, folder: str) -> DataFrame:
     return catch_up(billing.database_copy(), billing.empty_root(), billing.policies, MONTH_ENDS)
 
 
+def concurrent_policy_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Run each policy on its own, all at once, while this month's calls arrive. Gives each policy's final state."""
+    billing = Billing(spark, folder)
+    database, root, work = billing.database_copy(), billing.root_copy(), stage(billing.work, "work")
+    calls = database.tables[CALLS]
+    arriving = _withhold_recent_calls(billing, calls, work)
+    running = work.select("data_id").distinct()
+    once = threading.Lock()
+
+    def deliver(_milestone: str) -> None:
+        if once.acquire(blocking=False):
+            calls.append(arriving, "arrived")
+
+    ids = [policy_id for (policy_id,) in running.collect()]
+    reports = archive.archive_side_by_side(database, root, billing.policies, AS_OF, ids, purge=True, listener=deliver)
+    calls.append(arriving, "arrived")
+
+    saved = [report.slices.where("archived_rows > 0").select(*SLICE) for report in reports.values()]
+    entries = root.catalog.read().join(union_all([billing.catalog.select(*SLICE).limit(0), *saved]), SLICE, "left_semi")
+    archived = entries.groupBy(*TABLE).agg(*named(slices="count(*)", rows="sum(content_rows)"))
+    listed = listed_tables(database.listing.read()).distinct().selectExpr("*", "1 AS listed")
+    tables = reduce(partial(with_totals, keys=TABLE), [work, archived, rows_per_table(database.rows()), listed])
+    totals = named(archived_slices="sum(slices)", archived_rows="sum(rows)", hot_rows="sum(hot_rows)")
+    return tables.groupBy("data_id").agg(*totals, *named(dropped_tables="sum(1 - listed)"))
+
+
+def _withhold_recent_calls(billing: Billing, calls: VersionedTable, work: DataFrame) -> DataFrame:
+    """Take this month's arrivals out of the tables of record policies, unless they are due, and return them."""
+    due = next(table for table in billing.due_rows if table.kind == CALLS)
+    recent = due.rows.where(f"loaded_at >= {literal(TODAY.replace(day=1))}")
+    recent = recent.join(work.where("entity = 'record'"), TABLE, "left_semi")
+    withheld = stage(replace(due, rows=recent).without(billing.due), "withheld")
+    calls.update(lambda rows: rows.exceptAll(withheld.select(*rows.columns)), "withheld")
+    return withheld
+
+
+def reclaimable_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive, compact and expire, and write the list of spare files. Gives the given ones and what freed them."""
+    billing = Billing(spark, folder)
+    database, root = billing.database_copy(), billing.root_copy()
+    catalogs = {"earlier": root.catalog.read()}
+    archive.run_archive(database, root, billing.policies, AS_OF, purge=True)
+    catalogs["archive"] = root.catalog.read()
+    compact_archives(root, KINDS)
+    catalogs["compaction"] = root.catalog.read()
+    expire.mark_expired(root, billing.policies, AS_OF)
+    catalogs["expiry"] = root.catalog.read()
+
+    spare = store_at(reclaimable(root, database), root.folder / "reclaimable").where("role = 'archive'")
+    mentions = billing.catalog.groupBy("file_name").agg(*named(entry_id="min(id)"))
+    given = spare.selectExpr("file_path AS file_name", "size_bytes").join(mentions, "file_name")
+    unnamed = union_all(
+        given.join(catalog.where(LIVE), "file_name", "left_anti").selectExpr("*", f"'{after}' AS after")
+        for after, catalog in catalogs.items()
+    )
+    freed = unnamed.groupBy(*given.columns).agg(*named(freed_by=first_listed("after", list(catalogs))))
+    return freed.selectExpr("file_name AS file_path", "size_bytes", "freed_by", "entry_id")
+
+
 def expire_job(spark: SparkSession, folder: str) -> DataFrame:
     """Expire the archives past their keep period. Gives each entry afterwards and whether its file is left."""
     billing = Billing(spark, folder)

@@ -7,10 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from coldshelf.functions.dates import month_of
+from coldshelf.functions.digests import row_digest
 from coldshelf.functions.sql_text import named
 from coldshelf.jobs.append import NO_POLICY, append_slices, archive_table, read_table
 from coldshelf.jobs.convert import import_dated_tree, upgrade_old_archives
 from coldshelf.jobs.journal import open_run
+from coldshelf.jobs.salvage import salvage_archives
 from coldshelf.jobs.storage import compact_archives, move_archives
 from coldshelf.joins import union_all
 from coldshelf.operators.aging import aged_rows
@@ -49,18 +51,20 @@ def archive_and_verify_events(spark: SparkSession, folder: str) -> DataFrame:
     root = billing.empty_root()
     aged = aged_rows(billing.table("events"), "ts", *EVENTS_AGE, EVENTS_AS_OF.date())
     archive_table(root, aged, "logs", "events", "ts", EVENTS_AS_OF)
+    kind = RowKind("events", "event_id", "ts", aged.schema)
     both = aged.selectExpr("struct(*) AS event", "1 AS source", "0 AS archived").union(
         read_table(root, "logs", "events", if_none=aged.schema).selectExpr("struct(*)", "0", "1")
     )
+    digests = named(digest=row_digest("event", kind), second_digest=row_digest("event", kind, seed=1))
     days = (
-        both.groupBy("event")
+        both.groupBy(*named(ts="CAST(event.ts AS timestamp_ntz)"), *digests)
         .agg(*named(source="sum(source)", archived="sum(archived)"))
-        .groupBy(*named(content_date="CAST(event.ts AS date)"))
+        .groupBy(*named(content_date="CAST(ts AS date)"))
         .agg(
             *named(
                 read_rows="sum(archived)",
-                first_ts="CAST(min(IF(archived > 0, event.ts, NULL)) AS timestamp_ntz)",
-                last_ts="CAST(max(IF(archived > 0, event.ts, NULL)) AS timestamp_ntz)",
+                first_ts="min(IF(archived > 0, ts, NULL))",
+                last_ts="max(IF(archived > 0, ts, NULL))",
                 ok="bool_and(source = archived)",
             )
         )
@@ -156,3 +160,14 @@ def archive_compaction(spark: SparkSession, folder: str) -> DataFrame:
     totals = named(content_rows="count(*)", amount_sum=money_sum("amount"))
     read_back = union_all(map(amounts, EXPORTED_KINDS)).groupBy(*bundle).agg(*totals)
     return with_totals(moved.groupBy(*bundle).agg(*days), read_back, bundle)
+
+
+def archive_salvage_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Recover the intact records of unreadable archives. Gives per entry what was saved and what is still missing."""
+    billing = Billing(spark, folder)
+    salvage = salvage_archives(billing.catalog, billing.store, EXPORTED_KINDS, scratch_folder(spark, "salvage"))
+    saved = union_all(rows.selectExpr("id", f"payload.{AMOUNT[kind]} AS amount") for kind, rows in salvage.rows.items())
+    totals = saved.groupBy("id").agg(*named(salvaged_rows="count(*)", amount_sum=money_sum("amount")))
+    missing = "greatest(content_rows - salvaged_rows, 0) AS missing_rows"
+    damaged = with_totals(salvage.damaged, totals, ["id"])
+    return damaged.selectExpr("id", *SLICE, "gzip_ok", "salvaged_rows", missing, "amount_sum")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from coldshelf.functions.sql_text import named
 from coldshelf.plans.restore import LOADED
@@ -17,7 +16,7 @@ from coldshelf.sources.archive_reader import read_rows
 from coldshelf.sources.scratch import scratch_folder
 from coldshelf.sources.versioned import VersionedTable
 from coldshelf.streaming.archiving import LATE_SLICES, archive_stream, watch_late_rows
-from coldshelf.streaming.batches import Checkpoint, replay
+from coldshelf.streaming.batches import replay
 from coldshelf.streaming.catalog import follow_changes
 from coldshelf.streaming.restoring import serve_requests, served_requests
 from coldshelf.streaming.throttle import throttle_stream
@@ -27,13 +26,9 @@ from coldshelf.streaming.verifying import VERDICTS, verify_arrivals
 def event_throttle_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Throttle the log lines as a stream in time order. Gives the lines that passed."""
     logs = Billing(spark, folder).table(LOGS.name).select("log_key", "logged_at", "log_id")
-    passed = scratch_folder(spark, "throttled").location
-
-    def start(stream: DataFrame, checkpoint: Checkpoint) -> StreamingQuery:
-        return checkpoint.writer(throttle_stream(stream, **LOG_THROTTLE)).format("parquet").start(passed)
-
-    replay(logs, "unix_micros(logged_at)", start)
-    return spark.read.schema(logs.schema).parquet(passed)
+    passed = VersionedTable(spark, scratch_folder(spark, "throttled"), logs.schema)
+    replay(logs, "unix_micros(logged_at)", partial(throttle_stream, passed=passed, **LOG_THROTTLE))
+    return passed.read()
 
 
 def incremental_archive_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +74,7 @@ def archive_verify_stream(spark: SparkSession, folder: str) -> DataFrame:
 def late_row_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Watch the calls arrive. Gives the slices that got rows after they were archived."""
     billing = Billing(spark, folder)
-    late = VersionedTable(spark, scratch_folder(spark, "late-slices"), LATE_SLICES)
+    late = VersionedTable(spark, scratch_folder(spark, "late-slices"), LATE_SLICES, by_month_of="content_date")
     start = partial(watch_late_rows, catalog=billing.catalog, kind=CALLS, arrival="loaded_at", table=late)
     replay(billing.table(CALLS.name), "unix_micros(loaded_at)", start)
     return late.read()

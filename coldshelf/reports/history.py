@@ -12,7 +12,7 @@ from coldshelf.functions.sql_text import identifier, literal, named
 from coldshelf.operators.catalog import LIVE, SHOULD_BE_HOT, held_through
 from coldshelf.operators.policies import Policies
 from coldshelf.operators.slices import EntrySlices
-from coldshelf.operators.verification import SOUND, compare_with_hot, read_entries
+from coldshelf.operators.verification import SOUND, compare_with_hot, open_entries, read_entries
 from coldshelf.schemas import SLICE, RowKind
 from coldshelf.sources.hot import HotRows
 from coldshelf.sources.store import Store
@@ -45,7 +45,7 @@ def restored_edits(catalog: DataFrame, store: Store, hot: HotRows, policies: Pol
     An edited row counts as one added and one removed. When the hold ends, the hot rows replace the archive.
     """
     restored = catalog.where(f"{LIVE} AND restored_at IS NOT NULL")
-    compared = compare_with_hot(restored, store, list(hot), hot).where(SOUND)
+    compared = compare_with_hot(restored, open_entries(restored, store, list(hot)), hot).where(SOUND)
     return compared.selectExpr(
         *SLICE,
         "same_rows",

@@ -3,19 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from coldshelf.functions.names import stays_under_root
 from coldshelf.functions.sql_text import literal, named
+from coldshelf.joins import union_all
 from coldshelf.operators.catalog import LIVE
 from coldshelf.operators.ordering import with_running_total
 from coldshelf.operators.policies import Policies
 from coldshelf.operators.verification import check_entries
-from coldshelf.schemas import RowKind
+from coldshelf.schemas import BIGINT, STRING, RowKind, struct
+from coldshelf.session import task_count
+from coldshelf.sources import file_tasks
 from coldshelf.sources.dated_layout import with_path_slice
+from coldshelf.sources.folders import Folder
 from coldshelf.sources.hot import HotDatabase
 from coldshelf.sources.scratch import stage
 from coldshelf.sources.store import ArchiveRoot, Store
+from coldshelf.sources.tasks import map_rows
+from coldshelf.sources.versioned import VersionedTable
 
 
 def audit(catalog: DataFrame, store: Store, policies: Policies) -> DataFrame:
@@ -44,23 +53,39 @@ def restore_drill(catalog: DataFrame, store: Store, kinds: Sequence[RowKind], on
     return check_entries(stage(drawn, "drill"), store, kinds)
 
 
+def _measured(paths: DataFrame, folder: Folder) -> DataFrame:
+    """Those of the ``file_path`` values that exist under a folder, with their sizes. Tasks do the looking."""
+    spread = paths.repartition(task_count(paths.sparkSession), "file_path")
+    found = map_rows(spread, partial(file_tasks.measure, folder), struct(file_path=STRING, size_bytes=BIGINT))
+    return found.selectExpr("*", f"concat({literal(folder.location + '/')}, file_path) AS location")
+
+
+def _retired(folder: Folder, *tables: VersionedTable) -> DataFrame:
+    paths = [folder.relative(Folder(file)) for table in tables for file in table.retired_files()]
+    return _measured(tables[0].spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())})), folder)
+
+
 def reclaimable(root: ArchiveRoot, database: HotDatabase | None = None) -> DataFrame:
-    """The ``location`` and ``size_bytes`` of each file that the archive, or the hot database, no longer needs.
+    """Each file that the archive, or the hot database, no longer needs, with its ``role`` and ``size_bytes``.
 
     The library erases nothing from the storage. This is the list for whoever does, between runs, for example
-    as the manifest of a bulk delete. It has the archive files that left the store, a bundle once its last day
-    has, and the Parquet files of earlier table versions, which hold purged rows and expired packed archives.
-    Files that were only linked belong to someone else and are not listed.
+    as the manifest of a bulk delete of each ``location``. It has the archives that an entry once named and no live
+    one does, a bundle once that is true of all its days, and the Parquet files of earlier table versions, which hold
+    purged rows. A packed archive has no location of its own: the next expiry run retires the Parquet file that holds
+    it. Files that were only linked belong to someone else and are not listed.
     """
-    tables = [root.catalog, root.files]
+    catalog, files = root.catalog.read(), root.store().files
+    once_named = catalog.where(f"NOT {LIVE}").select("file_name").union(root.superseded.read())
+    unwanted = once_named.join(catalog.where(LIVE), "file_name", "left_anti")
+    spare = files.join(unwanted, "file_name", "left_semi")
+    packed = spare.where("file_data IS NOT NULL").selectExpr("file_path", "size_bytes", "string(NULL) AS location")
+    loose = spare.where("file_data IS NULL").select("file_path").union(root.unlisted.read()).distinct()
+    unshared = loose.join(files.join(unwanted, "file_name", "left_anti"), "file_path", "left_anti")
+    found = {
+        "archive": packed.unionByName(_measured(unshared.where(stays_under_root("file_path")), root.folder)),
+        "old_store_version": _retired(root.folder, root.catalog, root.files),
+    }
     if database is not None:
-        tables += [*database.tables.values(), database.listing, database.columns]
-    retired = {table: table.retired_files() for table in tables}
-    own = [item for table in tables for item in retired[table].items() if item[0].startswith(table.folder.location)]
-    once_stored = root.files.read(list(retired[root.files])).where("file_data IS NULL")
-    return (
-        once_stored.join(root.files.read().select("file_path"), "file_path", "left_anti")
-        .groupBy(*named(location=f"concat({literal(root.folder.location + '/')}, file_path)"))
-        .agg(*named(size_bytes="max(coalesce(file_offset, 0) + size_bytes)"))
-        .union(root.spark.createDataFrame(own, "location string, size_bytes bigint"))
-    )
+        tables = *database.tables.values(), database.listing, database.columns
+        found["old_hot_version"] = _retired(database.folder, *tables)
+    return union_all(part.selectExpr(f"'{role}' AS role", "*") for role, part in found.items())

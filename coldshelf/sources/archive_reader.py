@@ -7,18 +7,20 @@ which of many files is damaged. So Spark chooses and spreads the files, and task
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from coldshelf.functions.archive_text import from_text
+from coldshelf.functions.archive_text import from_text, spelling_of
 from coldshelf.functions.digests import fingerprint, row_digest
 from coldshelf.functions.sql_text import any_of, choose, first_listed, identifier, literal, named
 from coldshelf.schemas import BIGINT, BINARY, STRING, RowKind, struct
 from coldshelf.session import task_count
 from coldshelf.sources import file_tasks
+from coldshelf.sources.scratch import stage
 from coldshelf.sources.store import Store
 from coldshelf.sources.tasks import map_rows
 
@@ -49,70 +51,143 @@ def _payload(record: str, kind: RowKind) -> str:
     return f"named_struct({', '.join(values)})"
 
 
-def _parse(store: Store, kinds: Sequence[RowKind], keep: Sequence[str], with_rows: Sequence[RowKind]) -> DataFrame:
-    """Rows of ``_FINDINGS`` on each block of each file, and rows with a block's records as ``rows_<n>``.
+def _misfit(record: str, payload: str, kind: RowKind) -> str:
+    """Whether one of a record's text columns could not be converted."""
+    return any_of(f"{record}.{c} IS NOT NULL AND {payload}.{c} IS NULL" for c in map(identifier, _as_text(kind)))
 
-    Gzip cannot be split, so one task inflates each file. The blocks of oversized files are then spread over
-    the cluster, because all that follows costs many times more than inflating.
-    """
-    files = store.files.selectExpr(*dict.fromkeys([*keep, *file_tasks.BYTES_SOURCE]))
-    kept = [files.schema[name] for name in keep]
+
+def task_layouts(
+    kinds: Sequence[RowKind], with_rows: Sequence[RowKind]
+) -> tuple[list[file_tasks.Layout], T.StructType]:
+    """The kinds as tasks know them, and the columns in which tasks return findings and records."""
     columns = {kind: f"rows_{n}" for n, kind in enumerate(with_rows)}
-    layouts = [file_tasks.Layout(k.name, k.id_column, to_arrow_schema(_arriving(k)), columns.get(k)) for k in kinds]
-    result = T.StructType([*kept, *_FINDINGS, *struct(**{c: T.ArrayType(_arriving(k)) for k, c in columns.items()})])
-    inflate, parse = partial(file_tasks.inflate, store.folder), partial(file_tasks.parse, layouts)
-    tasks = task_count(files.sparkSession)
 
-    def inflate_and_parse(rows: Iterator[dict]) -> Iterator[dict]:
-        return parse(inflate(rows))
+    def layout(kind: RowKind) -> file_tasks.Layout:
+        arriving = _arriving(kind)
+        spellings = {column.name: spelling_of(column.dataType) for column in arriving}
+        return file_tasks.Layout(kind.name, kind.id_column, to_arrow_schema(arriving), spellings, columns.get(kind))
 
-    spread = files.repartition(tasks, "file_path", "file_offset", *keep)
-    if not store.may_have(_OVERSIZED):
-        return map_rows(spread, inflate_and_parse, result)
-    usual, oversized = spread.where(f"NOT ({_OVERSIZED})"), spread.where(_OVERSIZED)
-    blocks = map_rows(oversized, inflate, T.StructType([*kept, *_BLOCK])).repartition(tasks, *keep, "block")
-    return map_rows(usual, inflate_and_parse, result).union(map_rows(blocks, parse, result))
+    records = struct(**{column: T.ArrayType(_arriving(kind)) for kind, column in columns.items()})
+    return list(map(layout, kinds)), T.StructType([*_FINDINGS, *records])
 
 
-def read_rows(store: Store, kind: RowKind, keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns of the files of one kind, with each record as a typed ``payload``.
+def spread_files(store: Store, keep: Sequence[str]) -> DataFrame:
+    """The files, dealt out over tasks by their paths and addresses. Their bytes are never shuffled.
 
-    Columns that a file lacks are null, and its other columns are ignored. This is for files that have been
-    checked: one that has been damaged or removed since fails the query.
+    Packed files without an address are read in the task that scanned them.
+    """
+    tasks = task_count(store.files.sparkSession)
+    files = store.files.selectExpr(*dict.fromkeys([*keep, *file_tasks.BYTES_SOURCE]))
+    without_bytes = [name if name != "file_data" else "binary(NULL) AS file_data" for name in files.columns]
+    if "packed_at" not in store.files.columns:
+        loose = files.where("file_data IS NULL").selectExpr(*without_bytes)
+        return loose.repartition(tasks, "file_path", "file_offset", *keep).union(files.where("file_data IS NOT NULL"))
+    # One task reads a Parquet split, unless the store is too small to keep all tasks busy that way.
+    share = f"packed_at.row % {max(4 * tasks // max(store.holders(), 1), 1)}"
+    place = f"nvl2(packed_at, hash(packed_at.holder, packed_at.split, {share}), hash(file_path, file_offset))"
+    addressed = store.files.selectExpr(*without_bytes, "packed_at")
+    return addressed.repartition(tasks, *named(place=place)).sortWithinPartitions("packed_at")
+
+
+@dataclass(frozen=True)
+class Parsed:
+    """Files in ``blocks``: rows of findings, and rows with the records of each of the ``kinds`` as ``rows_<n>``.
+
+    Every row has the ``keep`` columns of its file. Once ``stored``, the files can be judged and their rows read
+    without opening them again.
     """
-    intact = "IF(problem IS NULL, rows_0, raise_error(concat('archive file no longer readable: ', problem)))"
-    records = _parse(store, [kind], keep, [kind]).selectExpr(*keep, f"explode({intact}) AS record")
-    return records.selectExpr(*keep, f"{_payload('record', kind)} AS payload")
 
+    blocks: DataFrame
+    kinds: Sequence[RowKind]
+    keep: Sequence[str]
+
+    @classmethod
+    def of(cls, store: Store, kinds: Sequence[RowKind], keep: Sequence[str], with_rows: Sequence[RowKind]) -> Parsed:
+        """Check the files against all ``kinds``, and return the records of those in ``with_rows``.
+
+        Gzip cannot be split, so one task inflates each file. The blocks of oversized files are then spread over
+        the cluster, because all that follows costs many times more than inflating.
+        """
+        with_rows = [kind for kind in kinds if kind in with_rows or _as_text(kind)]
+        layouts, findings = task_layouts(kinds, with_rows)
+        files = spread_files(store, keep)
+        kept = [files.schema[name] for name in keep]
+        result = T.StructType([*kept, *findings])
+        inflate, parse = partial(file_tasks.inflate, store.folder), partial(file_tasks.parse, layouts)
+
+        def inflate_and_parse(rows: Iterator[dict]) -> Iterator[dict]:
+            return parse(inflate(rows))
+
+        if not store.may_have(_OVERSIZED):
+            return cls(map_rows(files, inflate_and_parse, result), with_rows, keep)
+        usual = map_rows(files.where(f"NOT ({_OVERSIZED})"), inflate_and_parse, result)
+        blocks = map_rows(files.where(_OVERSIZED), inflate, T.StructType([*kept, *_BLOCK]))
+        blocks = blocks.repartition(task_count(files.sparkSession), *keep, "block")
+        return cls(usual.union(map_rows(blocks, parse, result)), with_rows, keep)
+
+    def stored(self) -> Parsed:
+        return replace(self, blocks=stage(self.blocks, "parsed"))
+
+    def joined(self, facts: DataFrame, on: Sequence[str], how: str) -> Parsed:
+        """The blocks that a join with facts about their files leaves, with any columns that it adds."""
+        blocks = self.blocks.join(facts, list(on), how)
+        return replace(self, blocks=blocks, keep=[*self.keep, *blocks.columns[len(self.blocks.columns) :]])
+
+    def rows(self, kind: RowKind) -> DataFrame:
+        """Each record of one kind as a typed ``payload``. A block with a problem fails the query."""
+        failure = "raise_error(concat('archive file no longer readable: ', problem))"
+        intact = f"IF(problem IS NULL, rows_{self.kinds.index(kind)}, {failure})"
+        records = self.blocks.selectExpr(*self.keep, f"explode({intact}) AS record")
+        return records.selectExpr(*self.keep, f"{_payload('record', kind)} AS payload")
+
+    def conversions(self, kind: RowKind) -> DataFrame:
+        """Each ``record`` of one kind as it was parsed, its ``payload``, and whether a value is a ``misfit``."""
+        records = self.blocks.selectExpr(*self.keep, f"explode(rows_{self.kinds.index(kind)}) AS record")
+        converted = records.selectExpr("*", f"{_payload('record', kind)} AS payload")
+        return converted.selectExpr("*", f"{_misfit('record', 'payload', kind)} AS misfit")
+
+    def records(self, digests: bool) -> DataFrame:
+        """Rows that describe a file or a block: ``kind``, ``header``, ``records``, ``text_bytes``, ``problem``.
+
+        With ``digests`` there is also a row per record, with two independent digests of its values.
+        """
+        needed = {n: kind for n, kind in enumerate(self.kinds) if digests or _as_text(kind)}
+        rows = self.blocks
+        for n in needed:
+            rows = rows.selectExpr("*", f"explode_outer(rows_{n}) AS record_{n}")
+        rows = rows.selectExpr("*", *(f"{_payload(f'record_{n}', kind)} AS row_{n}" for n, kind in needed.items()))
+        misfit = any_of(_misfit(f"record_{n}", f"row_{n}", kind) for n, kind in needed.items())
+
+        def digest(seed: int) -> str:
+            by_kind = {k.name: f"nvl2(record_{n}, {row_digest(f'row_{n}', k, seed)}, NULL)" for n, k in needed.items()}
+            return choose("kind", by_kind, "CAST(NULL AS bigint)")
+
+        return rows.selectExpr(
+            *self.keep,
+            "kind",
+            "header",
+            "records",
+            "text_bytes",
+            f"IF({misfit}, 'bad_value', problem) AS problem",
+            f"{digest(0)} AS digest",
+            f"{digest(1)} AS second_digest",
+        )
+
+    def verdicts(self, kinds: Sequence[RowKind], by: Sequence[str], fingerprints: bool = False) -> DataFrame:
+        """The ``file_verdict`` of each group of files, with ``header``, ``text_bytes`` and perhaps ``fingerprint``."""
+        more = {"header": "min(header)", "text_bytes": "IF(count(problem) = 0, sum(text_bytes), NULL)"}
+        if fingerprints:
+            more["fingerprint"] = fingerprint("digest")
+        return self.records(fingerprints).groupBy(*by).agg(*named(**file_verdict(kinds), **more))
 
-def check_records(store: Store, kinds: Sequence[RowKind], keep: Sequence[str], digests: bool) -> DataFrame:
-    """Check every field of every record.
 
-    Gives rows that describe a file or a block of it, with its ``kind``, ``header``, number of ``records``,
-    ``text_bytes`` and any ``problem``. With ``digests`` there is also a row per record, with two independent
-    digests of its values.
+def read_rows(store: Store, kind: RowKind, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns of the files of one kind, with each record as a typed ``payload``.
+
+    Columns that a file lacks are null, and its other columns are ignored. This is for files that have been
+    checked: one that has been damaged or removed since fails the query.
     """
-    needed = [kind for kind in kinds if digests or _as_text(kind)]
-    rows = _parse(store, kinds, keep, needed)
-    misfits = []
-    for n, kind in enumerate(needed):
-        rows = rows.selectExpr("*", f"explode_outer(rows_{n}) AS record_{n}")
-        misfits += [f"record_{n}.{c} IS NOT NULL AND row_{n}.{c} IS NULL" for c in map(identifier, _as_text(kind))]
-
-    def digest(seed: int) -> str:
-        by_kind = {k.name: f"nvl2(record_{n}, {row_digest(f'row_{n}', k, seed)}, NULL)" for n, k in enumerate(needed)}
-        return choose("kind", by_kind, "CAST(NULL AS bigint)")
-
-    return rows.selectExpr("*", *(f"{_payload(f'record_{n}', k)} AS row_{n}" for n, k in enumerate(needed))).selectExpr(
-        *keep,
-        "kind",
-        "header",
-        "records",
-        "text_bytes",
-        f"IF({any_of(misfits)}, 'bad_value', problem) AS problem",
-        f"{digest(0)} AS digest",
-        f"{digest(1)} AS second_digest",
-    )
+    return Parsed.of(store, [kind], keep, [kind]).rows(kind)
 
 
 def file_verdict(kinds: Sequence[RowKind]) -> dict[str, str]:
@@ -125,8 +200,5 @@ def file_verdict(kinds: Sequence[RowKind]) -> dict[str, str]:
 
 
 def check_files(store: Store, kinds: Sequence[RowKind], by: Sequence[str], fingerprints: bool = False) -> DataFrame:
-    """The ``file_verdict`` of each group of files, with ``header``, ``text_bytes`` and, if asked, ``fingerprint``."""
-    more = {"header": "min(header)", "text_bytes": "IF(count(problem) = 0, sum(text_bytes), NULL)"}
-    if fingerprints:
-        more["fingerprint"] = fingerprint("digest")
-    return check_records(store, kinds, by, fingerprints).groupBy(*by).agg(*named(**file_verdict(kinds), **more))
+    """Check every field of every record, and give the ``Parsed.verdicts`` of each group of files."""
+    return Parsed.of(store, kinds, by, kinds if fingerprints else []).verdicts(kinds, by, fingerprints)

@@ -114,7 +114,7 @@ def copy_files(
     spread = (
         pieces.repartition(task_count(pieces.sparkSession), "target_path")
         .sortWithinPartitions("target_path", *order)
-        .select("target_path", "part_of", *file_tasks.BYTES_SOURCE)
+        .select("target_path", "part_of", "appended", *file_tasks.BYTES_SOURCE)
     )
     copies = map_rows(spread, partial(file_tasks.concatenate, source, target, preamble), _CHECKSUMMED)
     return copies.where(F.isnotnull("sha256"))

@@ -1,6 +1,7 @@
 """The byte-level work that Spark SQL has no functions for, done in tasks over Arrow batches.
 
-These helpers list, copy, compress, decompress and decode files. None of them loops over records.
+These helpers list, copy, compress, decompress and decode files.
+None of them loops over the records of a sound file.
 """
 
 from __future__ import annotations
@@ -8,25 +9,27 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import re
 import uuid
 import zlib
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import lru_cache, partial
+from functools import lru_cache
 from itertools import groupby
 from operator import itemgetter
 from typing import BinaryIO, NamedTuple
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import csv
+from pyarrow import csv, parquet
 
 from coldshelf.functions.archive_text import NULL_MARKER, SEPARATOR
 from coldshelf.sources.folders import Folder
 
 BLOCK_BYTES = 1 << 20
 
-# A quote that is still open after this many bytes is taken as never closed. No database row is longer.
+# Arrow cannot parse a block much longer than this.
 _LONGEST_RECORD = 1 << 30
 
 BYTES_SOURCE = ["file_path", "file_offset", "size_bytes", "file_data"]
@@ -37,7 +40,9 @@ PROBLEMS = (
     "empty",
     "cut_gzip",
     "damaged_gzip",
+    "record_too_long",
     "open_quote",
+    "bad_quoting",
     "unknown_header",
     "ragged_record",
     "bad_value",
@@ -51,11 +56,38 @@ class Layout(NamedTuple):
     kind: str
     id_column: str
     schema: pa.Schema
+    spellings: dict[str, str | None]
     rows_column: str | None
 
 
-class OpenQuote(ValueError):
-    """A text ends inside a quoted field."""
+class Unreadable(ValueError):
+    """A text has one of the ``PROBLEMS``, which is the message."""
+
+
+def _packed_batches(holder: str, first_row: int) -> Iterator[tuple[range, pa.Array]]:
+    """Row numbers with their ``file_data``, from the Parquet row group of ``first_row`` on."""
+    with Folder(unquote(holder)).open("") as source:
+        table, start = parquet.ParquetFile(source, buffer_size=BLOCK_BYTES), 0
+        for group in range(table.num_row_groups):
+            if start + (rows := table.metadata.row_group(group).num_rows) <= first_row:
+                start += rows
+                continue
+            for batch in table.iter_batches(16, [group], ["file_data"], use_threads=False):
+                yield range(start, start := start + len(batch)), batch[0]
+
+
+def fetch_packed(files: Iterator[dict]) -> Iterator[dict]:
+    """Give files that are ``packed_at`` an address, and sorted by it, their ``file_data``."""
+    split_of = itemgetter("holder", "split")
+    for split, group in groupby(files, lambda file: file.get("packed_at") and split_of(file["packed_at"])):
+        batches, rows = None, range(0)
+        for file in group:
+            if split:
+                batches = batches or _packed_batches(split[0], file["packed_at"]["row"])
+                while (row := file["packed_at"]["row"]) not in rows:
+                    rows, data = next(batches)
+                file["file_data"] = data[row - rows.start].as_py()
+            yield file
 
 
 @contextmanager
@@ -75,7 +107,7 @@ def _whole_records(stream: BinaryIO, size: int) -> bytes:
     while quotes % 2:
         line = stream.readline()
         if not line or len(text) > _LONGEST_RECORD:
-            raise OpenQuote
+            raise Unreadable("record_too_long" if line else "open_quote")
         text += line
         quotes += line.count(b'"')
     return bytes(text)
@@ -98,7 +130,7 @@ def inflate(folder: Folder | None, files: Iterator[dict]) -> Iterator[dict]:
 
     A file's last block has its ``text_bytes``. If it is damaged, its last row has the ``problem`` instead.
     """
-    for file in files:
+    for file in fetch_packed(files):
         try:
             with open_bytes(folder, file) as raw, gzip.GzipFile(fileobj=raw, mode="rb") as stream:
                 yield from (file | block for block in _blocks(stream))
@@ -108,8 +140,8 @@ def inflate(folder: Folder | None, files: Iterator[dict]) -> Iterator[dict]:
             yield file | {"problem": "cut_gzip"}
         except (gzip.BadGzipFile, zlib.error):
             yield file | {"problem": "damaged_gzip"}
-        except OpenQuote:
-            yield file | {"problem": "open_quote"}
+        except Unreadable as problem:
+            yield file | {"problem": str(problem)}
 
 
 class _CsvReader:
@@ -142,11 +174,46 @@ class _CsvReader:
         return table
 
 
-def _recognize(layouts: Sequence[Layout], header: bytes) -> tuple[list[str], Layout | None]:
-    """A header's names, and among the layouts whose id column it has, the one that differs least from it."""
-    names = _CsvReader(pa.schema([])).read(header).column_names
-    fitting = [layout for layout in layouts if layout.id_column in names]
-    return names, min(fitting, key=lambda layout: len(set(names) ^ set(layout.schema.names)), default=None)
+_ANY_FIELD = r'(?:"[^"]*+")++|[^;"\r\n]*+'
+_WELL_QUOTED = re.compile(rf"(?:(?:{_ANY_FIELD})(?:;|\r?\n|\Z))*+".encode())
+
+
+def _records_pattern(spellings: Sequence[str | None]) -> re.Pattern:
+    """Records whose fields are spelled so. Arrow alone would take ``"a"b`` for text and ``0x10`` for 16."""
+    fields = (f'(?>{text}|"{text}"|{NULL_MARKER})' if text else f"(?>{_ANY_FIELD})" for text in spellings)
+    return re.compile(rf"(?:{SEPARATOR.join(fields)}(?:\r?\n|\Z))*+".encode())
+
+
+class BlockParser:
+    """Turns a header and some records into a table, strictly."""
+
+    def __init__(self, layouts: Sequence[Layout]):
+        self._layouts = layouts
+        self._readers = {layout.kind: _CsvReader(layout.schema) for layout in layouts}
+        self._recognized = lru_cache(maxsize=256)(self._recognize)
+
+    def _recognize(self, header: bytes) -> tuple[list[str], Layout, re.Pattern]:
+        """A header's names, and among the layouts whose id column it has, the one that differs least from it."""
+        names = _CsvReader(pa.schema([])).read(header).column_names
+        fitting = [layout for layout in self._layouts if layout.id_column in names]
+        if not fitting or not _WELL_QUOTED.fullmatch(header):
+            raise Unreadable("unknown_header")
+        layout = min(fitting, key=lambda layout: len(set(names) ^ set(layout.schema.names)))
+        return names, layout, _records_pattern([layout.spellings.get(name) for name in names])
+
+    def parse(self, text: bytes) -> tuple[list[str], Layout, pa.Table]:
+        header = _whole_records(io.BytesIO(text), 0)
+        try:
+            names, layout, pattern = self._recognized(header)
+            well_spelled = pattern.fullmatch(text, len(header))
+            if not well_spelled and not _WELL_QUOTED.fullmatch(text):
+                raise Unreadable("bad_quoting")
+            records = self._readers[layout.kind].read(text)
+        except (pa.ArrowInvalid, UnicodeDecodeError) as error:
+            raise Unreadable("ragged_record" if "CSV parse error" in str(error) else "bad_value") from error
+        if not well_spelled:
+            raise Unreadable("bad_value")
+        return names, layout, records
 
 
 def parse(layouts: Sequence[Layout], blocks: Iterator[dict]) -> Iterator[dict]:
@@ -154,14 +221,10 @@ def parse(layouts: Sequence[Layout], blocks: Iterator[dict]) -> Iterator[dict]:
 
     If its layout asks for them, the records themselves come as a further row.
     """
-    recognize = lru_cache(maxsize=256)(partial(_recognize, layouts))
-    readers = {layout.kind: _CsvReader(layout.schema) for layout in layouts}
+    parser = BlockParser(layouts)
 
     def findings(text: bytes) -> list[dict]:
-        names, layout = recognize(_whole_records(io.BytesIO(text), 0))
-        if layout is None:
-            return [{"problem": "unknown_header"}]
-        records = readers[layout.kind].read(text)
+        names, layout, records = parser.parse(text)
         found = [{"kind": layout.kind, "header": names, "records": len(records)}]
         if layout.rows_column and len(records):
             found.append({"kind": layout.kind, "text_bytes": None, layout.rows_column: records})
@@ -170,8 +233,8 @@ def parse(layouts: Sequence[Layout], blocks: Iterator[dict]) -> Iterator[dict]:
     for block in blocks:
         try:
             rows = [{}] if block.get("problem") else findings(block["text"])
-        except (pa.ArrowInvalid, UnicodeDecodeError) as error:
-            rows = [{"problem": "ragged_record" if "CSV parse error" in str(error) else "bad_value"}]
+        except Unreadable as problem:
+            rows = [{"problem": str(problem)}]
         yield from (block | row for row in rows)
 
 
@@ -223,6 +286,13 @@ def concatenate(source: Folder | None, target: Folder, preamble: bytes, pieces:
             yield {**piece, "file_offset": offset, "modified_at": modified_at}
 
 
+def measure(folder: Folder, files: Iterator[dict]) -> Iterator[dict]:
+    """Those files that exist, with their ``size_bytes``."""
+    for file in files:
+        if (found := folder.info(file["file_path"])).is_file:
+            yield {**file, "size_bytes": found.size}
+
+
 def list_children(folder: Folder, parents: Iterator[dict]) -> Iterator[dict]:
     """Replace each row that ``is_folder`` by rows for what lies directly in it, and pass files on."""
     for parent in parents:

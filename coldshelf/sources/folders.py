@@ -7,6 +7,7 @@ damaged one, and writing a file under a given name. A ``Folder`` can be handed t
 from __future__ import annotations
 
 import json
+import os
 import posixpath
 import re
 import uuid
@@ -20,10 +21,17 @@ from pyspark.sql import SparkSession
 
 _LOCATION = re.compile(r"(?:([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?)?(/.*|)", re.DOTALL)
 
+_HIDDEN = re.compile(r"(?:^|/)(?:\.|_[^=/]*(?:/|$))")
+
 # Hadoop URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+def path_of(location: str) -> str:
+    """A full location without its scheme and host, which can be spelled in several ways."""
+    return _LOCATION.fullmatch(location)[3]
+
+
 def hadoop_path(spark: SparkSession, location: str):
     """The Hadoop file system of a location and its full path there."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -31,6 +39,27 @@ def hadoop_path(spark: SparkSession, location: str):
     return system, system.makeQualified(path)
 
 
+def _claim(system: fs.FileSystem, draft: str, path: str) -> None:
+    """Give a file that was just written a name, unless that is taken.
+
+    A hard link cannot replace a file, nor can a move on HDFS. On object stores only the check guards the name.
+    """
+    try:
+        if isinstance(system, fs.LocalFileSystem):
+            os.link(draft, path)
+        elif system.get_file_info(path).is_file:
+            raise FileExistsError
+        else:
+            system.move(draft, path)
+    except OSError as error:
+        if system.get_file_info(path).is_file:
+            raise FileExistsError(f"{path} exists already") from error
+        raise
+    finally:
+        if system.get_file_info(draft).is_file:
+            system.delete_file(draft)
+
+
 class Folder:
     """A folder on a local or shared file system or in an object store, given by its full location."""
 
@@ -84,20 +113,30 @@ class Folder:
         """The children of a subfolder without markers, checksums and unfinished files."""
         return [child for child in self.children(name) if not child.base_name.startswith(("_", "."))]
 
+    def partitioned_files(self) -> list[str]:
+        """The paths of the data files in this folder and in its ``column=value`` folders at any depth."""
+        system, path = self._resolve("")
+        found = system.get_file_info(fs.FileSelector(path, recursive=True))
+        names = (child.path.removeprefix(f"{path}/") for child in found if child.is_file)
+        return sorted(name for name in names if not _HIDDEN.search(name))
+
     def open(self, name: str) -> pa.NativeFile:
         system, path = self._resolve(name)
         return system.open_input_file(path)
 
     @contextmanager
-    def publish(self, name: str) -> Iterator[pa.NativeFile]:
-        """Write a file that gets its name only when it is complete."""
+    def publish(self, name: str, exclusive: bool = False) -> Iterator[pa.NativeFile]:
+        """Write a file that gets its name only when it is complete, and if ``exclusive``, only if that is free."""
         system, path = self._resolve(name)
         parent = posixpath.dirname(path)
         unfinished = f"{parent}/.{uuid.uuid4().hex}.unfinished"
         system.create_dir(parent)
         with system.open_output_stream(unfinished, compression=None) as stream:
             yield stream
-        system.move(unfinished, path)
+        if exclusive:
+            _claim(system, unfinished, path)
+        else:
+            system.move(unfinished, path)
 
     def read_json(self, name: str) -> dict | None:
         """A small document, or None if there is none."""
@@ -107,10 +146,8 @@ class Folder:
             return json.loads(stream.read())
 
     def create_json(self, name: str, document: dict) -> None:
-        """Publish a small document under a name that is still free."""
-        if self.info(name).is_file:
-            raise FileExistsError(f"{self.location}/{name} exists already")
-        with self.publish(name) as stream:
+        """Publish a small document under a free name. Of several who try at once, all but one get FileExistsError."""
+        with self.publish(name, exclusive=True) as stream:
             stream.write(json.dumps(document, indent=1).encode())
 
     def remember(self, name: str, compute: Callable[[], Any]) -> Any:

@@ -43,7 +43,8 @@ class HotDatabase:
             RowKind(**{**kind, "payload": StructType.fromJson(kind["payload"])}) for kind in described["kinds"]
         ]
         self.tables = {
-            kind: VersionedTable(spark, self.folder / "rows" / kind.name, kind.schema) for kind in self.kinds
+            kind: VersionedTable(spark, self.folder / "rows" / kind.name, kind.schema, kind.date_column)
+            for kind in self.kinds
         }
         self.listing = VersionedTable(spark, self.folder / "listing", LISTING)
         self.columns = VersionedTable(spark, self.folder / "columns", COLUMNS)
@@ -72,10 +73,6 @@ class HotDatabase:
         """The rows of a snapshot, each with the ``DATA_FILE`` that it lies in."""
         return {kind: table.read_with_files(snapshot[kind.name]) for kind, table in self.tables.items()}
 
-    def still_holds(self, snapshot: Snapshot) -> bool:
-        """Whether rows have at most been added since a snapshot."""
-        return all(set(files).issuperset(snapshot[name]) for name, files in self.snapshot().items())
-
     def drop_tables(self, tables: DataFrame, tag: str) -> None:
         """Take empty source tables off the listing and forget their columns."""
         listed, declared = tables.selectExpr(*_LISTED_NAME), tables.selectExpr(*_DECLARED_NAME)

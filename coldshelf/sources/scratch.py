@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 
 from coldshelf.sources.folders import Folder, hadoop_path
@@ -16,13 +14,14 @@ def _shared_location(spark: SparkSession) -> str:
     location = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if location:
         return location
-    if not context.master.startswith("local"):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return f"file:{tempfile.gettempdir()}"
+    return warehouse
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
-    """A new folder under ``spark.checkpoint.dir``.
+    """A new folder under ``spark.checkpoint.dir``, or in the session's warehouse if that is not set.
 
     All of them lie in one folder that this application makes for itself and removes when it ends.
     """

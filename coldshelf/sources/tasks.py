@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate
+from operator import methodcaller
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,11 +32,16 @@ def _column(values: list, data_type: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, structs, data_type)
 
 
-def map_rows(frame: DataFrame, work: Callable[[Iterator[dict]], Iterator[dict]], schema: StructType) -> DataFrame:
+def map_rows(
+    frame: DataFrame,
+    work: Callable[[Iterator[dict]], Iterator[dict]],
+    schema: StructType,
+    unpack: Callable[[pa.RecordBatch], Iterable[dict]] = methodcaller("to_pylist"),
+) -> DataFrame:
     """Run ``work`` over each partition of a frame whose rows stand for files, or for work in a database.
 
-    Rows go in and out as dicts; keys outside ``schema`` are dropped and missing ones are null. Output
-    batches are bounded in bytes, so a task's memory does not depend on the size of its files.
+    Rows go in, by ``unpack``, and out as dicts; keys outside ``schema`` are dropped and missing ones are null.
+    Output batches are bounded in bytes, so a task's memory does not depend on the size of its files.
     """
     fields = to_arrow_schema(schema)
     names = schema.names
@@ -45,7 +51,7 @@ def map_rows(frame: DataFrame, work: Callable[[Iterator[dict]], Iterator[dict]],
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0
-        for row in work(row for batch in batches for row in batch.to_pylist()):
+        for row in work(row for batch in batches for row in unpack(batch)):
             pending.append([row.get(name) for name in names])
             size += sum(map(_size, pending[-1]))
             if size >= _BATCH_BYTES or len(pending) >= _BATCH_ROWS:

@@ -1,24 +1,37 @@
 """Parquet tables that change all at once or not at all.
 
 Spark cannot overwrite a Parquet table from itself, and a stop in the middle of a write must not show.
-So data files are never changed: a write adds new ones and then publishes a numbered list of the files
-that make up the table. The highest number is current.
+So data files are never changed: a write adds new ones and then claims the next version number with a note
+of the files that come and go. Only one writer can get a number; the others look again and take the next.
 """
 
 from __future__ import annotations
 
-import posixpath
-from collections.abc import Callable, Collection, Sequence
+import re
+import threading
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import suppress
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coldshelf.sources.folders import Folder
+from coldshelf.functions.sql_text import identifier
+from coldshelf.joins import union_all
+from coldshelf.sources.folders import Folder, path_of
 
 DATA_FILE = "_data_file"
-"""The column in which ``read_with_files`` names each row's Parquet file."""
+"""The column in which ``read_with_files`` gives the URI of each row's Parquet file."""
+
+_MONTH = "_month"
+_MONTH_FOLDER = re.compile(f"/{_MONTH}=([^/]+)/[^/]+$")
+_PARTITION_FOLDERS = re.compile("(?:/[^/=]+=[^/]*)+/[^/]+$")
+
+# Threads of one process queue up to replace files, instead of all writing and all but one starting over.
+_TURNS: dict[str, threading.Lock] = {}
 
 
 class Version(NamedTuple):
@@ -26,118 +39,192 @@ class Version(NamedTuple):
     files: list[str]
 
 
+class Commit(NamedTuple):
+    """``thinned`` means that the added files have only rows of the removed ones."""
+
+    tag: str
+    added: Sequence[str] = ()
+    removed: Sequence[str] = ()
+    thinned: bool = False
+
+
 class UnexpectedRowCount(RuntimeError):
     """A change would add or remove other than the verified number of rows, and was not committed."""
 
 
+class ChangedMeanwhile(RuntimeError):
+    """Rows that were to be removed may no longer be the ones that were checked. Nothing was committed."""
+
+
 def parquet_files(source: Folder) -> list[str]:
-    """The locations of a Parquet file, or of the files in an unpartitioned Parquet folder."""
+    """The locations of a Parquet file, or of the files in a Parquet folder and its partitions."""
     if source.info().is_file:
         return [source.location]
     if not source.children():
         raise FileNotFoundError(f"no Parquet data at {source.location}")
-    found = source.data_files()
-    if not all(child.is_file for child in found):
-        raise ValueError(f"{source.location} is partitioned; load it with append() instead of linking it")
-    return [f"{source.location}/{child.base_name}" for child in found]
+    return [f"{source.location}/{name}" for name in source.partitioned_files()]
+
+
+def _base_path(file: str) -> str | None:
+    """The folder above a linked file's partition folders, whose names hold some of its columns."""
+    partitions = not _MONTH_FOLDER.search(file) and _PARTITION_FOLDERS.search(file)
+    return file[: partitions.start()] if partitions else None
 
 
 class VersionedTable:
-    """A table with one commit at a time and any number of readers.
+    """A table with any number of readers and writers.
 
     Every change takes a ``tag`` and does nothing if a version with that tag exists, so a step that is
-    repeated after a stop takes effect once.
+    repeated after a stop takes effect once. With ``by_month_of``, each written file holds one month of that
+    column in time order, so that changes to some months leave the files of the others alone.
     """
 
-    def __init__(self, spark: SparkSession, location: str | Folder, schema: StructType):
+    def __init__(self, spark: SparkSession, location: str | Folder, schema: StructType, by_month_of: str | None = None):
         self.spark = spark
         self.folder = Folder.at(spark, location)
         self.schema = schema
+        self._time = by_month_of and identifier(by_month_of)
+        self._commits: list[Commit] = []
 
-    def _history(self) -> list[str]:
-        return [child.base_name for child in self.folder.data_files("versions")]
+    def _history(self) -> list[Commit]:
+        commits = list(self._commits)
+        while noted := self.folder.read_json(f"versions/{len(commits) + 1:09d}.json"):
+            commits.append(Commit(**noted))
+        self._commits = commits
+        return commits
 
     def current(self) -> Version:
-        history = self._history()
-        return Version(len(history), self.folder.read_json(f"versions/{history[-1]}")["files"] if history else [])
+        history, files = self._history(), {}
+        for commit in history:
+            files |= dict.fromkeys(commit.removed, False) | dict.fromkeys(commit.added, True)
+        return Version(len(history), [file for file, listed in files.items() if listed])
 
-    def retired_files(self) -> dict[str, int]:
-        """The sizes of the files that still exist but belong to earlier versions only."""
-        ever = {file for name in self._history() for file in self.folder.read_json(f"versions/{name}")["files"]}
-        found = {file: Folder(file).info() for file in sorted(ever.difference(self.current().files))}
-        return {file: info.size for file, info in found.items() if info.is_file}
+    def retired_files(self) -> list[str]:
+        """The files that the table wrote itself and no longer has."""
+        removed = {file for commit in self._history() for file in commit.removed}
+        return sorted(file for file in removed if file.startswith(f"{self.folder.location}/"))
 
     def has(self, tag: str) -> bool:
-        return any(name.partition("-")[2] == f"{tag}.json" for name in self._history())
+        return any(commit.tag == tag for commit in self._history())
+
+    def _scan(self, files: Sequence[str] | None, *extra: str) -> DataFrame:
+        by_base = defaultdict(list)
+        for file in self.current().files if files is None else files:
+            by_base[_base_path(file)].append(file)
+        scans = (
+            self.spark.read.schema(self.schema).options(**{"basePath": base} if base else {}).parquet(*group)
+            for base, group in (by_base or {None: []}).items()
+        )
+        return union_all(scan.selectExpr(*map(identifier, self.schema.names), *extra) for scan in scans)
 
     def read(self, files: Sequence[str] | None = None) -> DataFrame:
         """The current rows, or those in the given files. Later changes do not affect the result."""
-        files = self.current().files if files is None else files
-        return self.spark.read.schema(self.schema).parquet(*files)
+        return self._scan(files)
 
     def read_with_files(self, files: Sequence[str] | None = None) -> DataFrame:
-        return self.read(files).selectExpr("*", f"_metadata.file_name AS {DATA_FILE}")
+        return self._scan(files, f"_metadata.file_path AS {DATA_FILE}")
 
     def read_added(self, since: Version) -> DataFrame:
         """The rows of the files that came after an earlier version."""
         earlier = set(since.files)
         return self.read([file for file in self.current().files if file not in earlier])
 
+    def read_tagged(self, tag: str) -> DataFrame:
+        """The rows that one change wrote."""
+        return self.read([file for commit in self._history() if commit.tag == tag for file in commit.added])
+
     def link(self, source: str | Folder, tag: str) -> None:
-        """Add existing Parquet data without copying it. It is only ever read."""
+        """Add existing Parquet data, partitioned or not, without copying it. It is only ever read."""
         if not self.has(tag):
-            base = self.current()
-            self._commit(base, base.files + parquet_files(Folder.at(self.spark, source)), tag)
+            self._commit(Commit(tag, parquet_files(Folder.at(self.spark, source))))
 
     def append(self, rows: DataFrame, tag: str, expect_rows: int | None = None) -> None:
         if not self.has(tag):
             written = self._write(rows)
-            if expect_rows is not None:
-                self._expect(self.read(written).count(), expect_rows)
-            base = self.current()
-            self._commit(base, base.files + written, tag)
+            if expect_rows is not None and (count := self.read(written).count()) != expect_rows:
+                raise UnexpectedRowCount(f"{self.folder.location}: {count} rows were added instead of {expect_rows}")
+            self._commit(Commit(tag, written))
 
-    def update(self, change: Callable[[DataFrame], DataFrame], tag: str) -> None:
-        """Replace all rows by ``change(rows)``."""
-        if not self.has(tag):
-            base = self.current()
-            self._commit(base, self._write(change(self.read(base.files))), tag)
+    def update(self, change: Callable[[DataFrame], DataFrame], tag: str, months_of: DataFrame | None = None) -> None:
+        """Replace all rows by ``change(rows)``, or at least those in the months that occur in ``months_of``."""
+        if self.has(tag):
+            return
+        by_month = self._time and months_of is not None
+        months = {month for (month,) in months_of.select(self._month).distinct().collect()} if by_month else None
+
+        def affected(files: list[str]) -> list[str]:
+            folders = ((file, _MONTH_FOLDER.search(file)) for file in files)
+            return [file for file, folder in folders if months is None or not folder or folder[1] in months]
+
+        while months != set() and not self.has(tag):
+            with self._turn:
+                files = affected(self.current().files)
+                written = self._write(change(self.read(files)), gathered=True)
+                self._commit(Commit(tag, written, files), lambda current: affected(current) == files)
 
     def rewrite(
-        self, file_names: Collection[str], change: Callable[[DataFrame], DataFrame], tag: str, expect_removed: int
+        self,
+        removals: Mapping[str, int | None],
+        change: Callable[[DataFrame], DataFrame],
+        tag: str,
+        expect_removed: int,
     ) -> None:
-        """Remove rows from the named files alone, so that the cost follows the change and not the table.
+        """Remove rows from some files alone, so that the cost follows the change and not the table.
 
-        Rows that are appended meanwhile stay.
+        ``removals`` tells for each ``DATA_FILE`` how many rows it loses, if that is known. One that loses all is merely
+        unlisted. Rows that are appended meanwhile stay, and rows that others remove meanwhile stay away.
         """
-        if self.has(tag) or not file_names:
-            return
-        names = {*file_names, *map(unquote, file_names)}
-        touched = {file for file in self.current().files if posixpath.basename(file) in names}
-        before = self.read(sorted(touched))
-        written = self._write(change(before))
-        signs = before.selectExpr("1L AS sign").union(self.read(written).selectExpr("-1L"))
-        self._expect(signs.selectExpr("coalesce(sum(sign), 0)").first()[0], expect_removed)
-        base = self.current()
-        if not touched.issubset(base.files):
-            raise RuntimeError(f"{self.folder.location} was rewritten by another writer")
-        self._commit(base, [file for file in base.files if file not in touched] + written, tag)
+        losses = {path_of(unquote(uri)): rows for uri, rows in removals.items()}
+        named = {file for commit in self._history() for file in commit.added if path_of(file) in losses}
+        while removals and not self.has(tag):
+            with self._turn:
+                files = self._successors(named)
+                sizes = self._row_counts(files)
+                remaining = [file for file in sorted(files) if sizes.get(path_of(file), 0) != losses.get(path_of(file))]
+                written = self._write(change(self.read(remaining))) if remaining else []
+                removed = sum(sizes.values()) - sum(self._row_counts(written).values())
+                if removed != expect_removed:
+                    error = UnexpectedRowCount if files == named else ChangedMeanwhile
+                    raise error(f"{self.folder.location}: {removed} rows would be removed instead of {expect_removed}")
+                self._commit(Commit(tag, written, sorted(files), thinned=True), files.issubset)
 
     def clear(self, tag: str) -> None:
-        base = self.current()
-        if base.files and not self.has(tag):
-            self._commit(base, [], tag)
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        target = self.folder.fresh("data")
-        rows.to(self.schema).write.parquet(target.location)
+        if files := self.current().files:
+            self._commit(Commit(tag, removed=files))
+
+    @property
+    def _turn(self) -> threading.Lock:
+        return _TURNS.setdefault(self.folder.location, threading.Lock())
+
+    @property
+    def _month(self) -> Column:
+        return F.expr(f"coalesce(string(year({self._time}) * 100 + month({self._time})), 'none')")
+
+    def _successors(self, files: set[str]) -> set[str]:
+        """The files that now have what is left of the rows of some files."""
+        for commit in self._history():
+            if not files.isdisjoint(commit.removed):
+                if not commit.thinned:
+                    raise ChangedMeanwhile(f"{self.folder.location} was edited by {commit.tag}")
+                files = files.difference(commit.removed).union(commit.added)
+        return files
+
+    def _row_counts(self, files: Collection[str]) -> dict[str, int]:
+        """Rows per path. Only the files' footers are read."""
+        counts = self.read_with_files(sorted(files)).groupBy(DATA_FILE).count().collect() if files else []
+        return {path_of(unquote(uri)): rows for uri, rows in counts}
+
+    def _write(self, rows: DataFrame, gathered: bool = False) -> list[str]:
+        """``gathered`` spends a shuffle on having few files per month."""
+        target, rows = self.folder.fresh("data"), rows.to(self.schema)
+        if self._time:
+            rows = rows.withColumn(_MONTH, self._month)
+            rows = (rows.hint("rebalance", _MONTH) if gathered else rows).sortWithinPartitions(_MONTH, self._time)
+        rows.write.parquet(target.location, partitionBy=self._time and _MONTH)
         return parquet_files(target)
 
-    def _expect(self, found: int, expected: int) -> None:
-        if found != expected:
-            raise UnexpectedRowCount(f"{self.folder.location}: {found} rows changed instead of {expected}")
-
-    def _commit(self, base: Version, files: list[str], tag: str) -> None:
-        if len(self._history()) != base.number:
-            raise RuntimeError(f"{self.folder.location} was changed by another writer")
-        self.folder.create_json(f"versions/{base.number + 1:09d}-{tag}.json", {"files": files})
+    def _commit(self, commit: Commit, still_fits: Callable[[list[str]], bool] = lambda files: True) -> None:
+        """Claim the next version, unless the tag has been used or the current files no longer fit the change."""
+        while still_fits((base := self.current()).files) and not self.has(commit.tag):
+            with suppress(FileExistsError):
+                return self.folder.create_json(f"versions/{base.number + 1:09d}.json", commit._asdict())

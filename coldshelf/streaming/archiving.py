@@ -11,10 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from coldshelf.functions.sql_text import identifier, named
 from coldshelf.jobs.append import NO_POLICY, append_slices
 from coldshelf.jobs.journal import Run, open_run
-from coldshelf.joins import join_stream
+from coldshelf.joins import broadcast_if_small
 from coldshelf.operators.catalog import LIVE
 from coldshelf.operators.slices import sliced
 from coldshelf.schemas import BIGINT, BOOLEAN, DATE, SLICE, STRING, TIMESTAMP, RowKind, struct
+from coldshelf.sources.scratch import stage
 from coldshelf.sources.store import ArchiveRoot
 from coldshelf.sources.versioned import VersionedTable
 from coldshelf.streaming.batches import Checkpoint
@@ -62,24 +63,20 @@ def watch_late_rows(
     rows: DataFrame, checkpoint: Checkpoint, catalog: DataFrame, kind: RowKind, arrival: str, table: VersionedTable
 ) -> StreamingQuery:
     """Keep a table of ``LATE_SLICES``: those with rows whose ``arrival`` lies after their slice was archived."""
-    arrivals = sliced(rows, kind).selectExpr(*SLICE, f"payload.{identifier(arrival)} AS loaded_at")
     entries = catalog.selectExpr(*SLICE, "archived_at", f"{LIVE} AS archive_live")
-    late = (
-        join_stream(arrivals, entries, SLICE)
-        .where("loaded_at > archived_at")
-        .groupBy(*SLICE, "archive_live")
-        .agg(*named(late_rows="count(*)", first_loaded_at="min(loaded_at)", last_loaded_at="max(loaded_at)"))
-    )
-
-    # A slice's totals only ever grow, so the newest are the greatest.
-    newest = named(
-        late_rows="max(late_rows)", first_loaded_at="min(first_loaded_at)", last_loaded_at="max(last_loaded_at)"
+    totals = named(
+        late_rows="sum(late_rows)", first_loaded_at="min(first_loaded_at)", last_loaded_at="max(last_loaded_at)"
     )
 
     def apply(batch: DataFrame, tag: str) -> None:
         if table.has(tag):
-            # Spark advances its state only when a batch is computed.
-            batch.write.format("noop").mode("append").save()
-        table.update(lambda known: known.unionByName(batch).groupBy(*SLICE, "archive_live").agg(*newest), tag)
+            return
+        arrivals = sliced(batch, kind).selectExpr(*SLICE, f"payload.{identifier(arrival)} AS loaded_at")
+        # Only the batch's own entries are shuffled, and within a batch Spark splits the join of a giant slice.
+        concerned = entries.join(broadcast_if_small(arrivals.select(*SLICE).distinct()), SLICE, "left_semi")
+        late = arrivals.join(concerned, SLICE).where("loaded_at > archived_at")
+        figures = named(late_rows="count(*)", first_loaded_at="min(loaded_at)", last_loaded_at="max(loaded_at)")
+        fresh = stage(late.groupBy(*SLICE, "archive_live").agg(*figures), "late")
+        table.update(lambda known: known.unionByName(fresh).groupBy(*SLICE, "archive_live").agg(*totals), tag, fresh)
 
-    return checkpoint.for_each_batch(late, apply, mode="update")
+    return checkpoint.for_each_batch(rows, apply)

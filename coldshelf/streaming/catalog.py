@@ -21,7 +21,7 @@ def rejected_reports(root: ArchiveRoot) -> VersionedTable:
 
 
 def follow_changes(changes: DataFrame, checkpoint: Checkpoint, root: ArchiveRoot) -> StreamingQuery:
-    """Apply reports as they come, with one catalog commit per batch and no watermark.
+    """Apply reports as they come, with no watermark. A batch rewrites only the catalog months that it touches.
 
     A late report can belong before ones that were applied already. So the stream keeps each slice's deciding
     reports and applies them anew when a batch touches the slice. An entry that the stream itself inserted is
@@ -41,8 +41,8 @@ def follow_changes(changes: DataFrame, checkpoint: Checkpoint, root: ArchiveRoot
         with open_run(root, "change-batch", {"batch": tag}) as run:
             rejected_reports(root).append(rejected_changes(batch), tag)
             fresh = run.step("summary", summarize)
-            deciding = VersionedTable(root.spark, checkpoint.folder / "deciding", fresh.schema)
-            deciding.update(lambda earlier: merge_summaries(earlier.union(fresh), is_new="bool_or(is_new)"), tag)
-            root.catalog.update(reapply, tag)
+            deciding = VersionedTable(root.spark, checkpoint.folder / "deciding", fresh.schema, "content_date")
+            deciding.update(lambda known: merge_summaries(known.union(fresh), is_new="bool_or(is_new)"), tag, fresh)
+            root.catalog.update(reapply, tag, months_of=fresh)
 
     return checkpoint.for_each_batch(changes, apply)

@@ -2,76 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from coldshelf.functions.sql_text import identifier
-from coldshelf.operators.throttle import NEVER, timed_events
-
-_ORDER = ["micros", "tiebreak"]
-
-
-def _first_per_second(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Only a second's first event can pass, so a flood shrinks to one row a second before the shuffle."""
-    for batch in batches:
-        ordered = pa.table(batch).sort_by([(name, "ascending") for name in _ORDER])
-        firsts = ordered.group_by(["key", "second"], use_threads=False).aggregate([(name, "first") for name in _ORDER])
-        yield from firsts.rename_columns(["key", "second", *_ORDER]).to_batches()
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from coldshelf.functions.sql_text import identifier, named
+from coldshelf.operators.throttle import NEVER, throttle, timed_events
+from coldshelf.schemas import BIGINT, struct
+from coldshelf.sources.versioned import VersionedTable
+from coldshelf.streaming.batches import Checkpoint
 
-def _earliest_of_each_second(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    """A key's candidates in time order. Thinning them whenever they double bounds memory by the batch's seconds."""
 
-    def thinned(frames: list[pd.DataFrame]) -> pd.DataFrame:
-        return pd.concat(frames).sort_values(_ORDER).drop_duplicates("second")
-
-    held = [next(chunks)]
-    for chunk in chunks:
-        held.append(chunk)
-        if sum(map(len, held)) > 2 * len(held[0]):
-            held = [thinned(held)]
-    return thinned(held)
-
-
-def _pass_events(period: int, _key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Hop from each passing event to the next."""
-    (last,) = state.get if state.exists else (NEVER,)
-    events = _earliest_of_each_second(iter(chunks))
-    seconds, passed = events["second"].to_numpy(), []
-    while (position := np.searchsorted(seconds, last + period, side="right")) < len(seconds):
-        passed.append(position)
-        last = int(seconds[position])
-    state.update((last,))
-    yield events.iloc[passed]
+def throttle_stream(
+    events: DataFrame, checkpoint: Checkpoint, passed: VersionedTable, key: str, time: str, tiebreak: str, period: int
+) -> StreamingQuery:
+    """Append to ``passed`` the events that come more than ``period`` whole seconds after the last that passed.
 
+    Each batch goes through ``operators.throttle``, less the events that its keys' stored seconds still hide, so a
+    flooding key is spread over tasks. If batches come in time order, the result is that of one batch. An event older
+    than its key's last passed one is suppressed.
+    """
+    schema = StructType([events.schema[key], *struct(_last=BIGINT)])
+    state = VersionedTable(passed.spark, checkpoint.folder / "last-seconds", schema)
 
-def throttle_stream(events: DataFrame, key: str, time: str, tiebreak: str, period: int) -> DataFrame:
-    """The events that come more than ``period`` whole seconds after the last one that passed for their key.
+    def apply(batch: DataFrame, tag: str) -> None:
+        seeded = timed_events(batch, key, time).join(state.read(), key, "left")
+        fresh = seeded.where(f"_second > coalesce(_last, {NEVER}L) + {period}").drop("_second", "_last")
+        passed.append(throttle(fresh, key, time, tiebreak, period), tag)
+        seconds = timed_events(passed.read_tagged(tag), key, time).selectExpr(identifier(key), "_second AS _last")
+        state.update(lambda known: known.union(seconds).groupBy(identifier(key)).agg(*named(_last="max(_last)")), tag)
 
-    If batches come in time order, these are the events that ``operators.throttle`` lets through. An event
-    older than its key's last passed one is suppressed. ``tiebreak`` is an integer column without nulls.
-    """
-    candidates = timed_events(events, key, time).selectExpr(
-        f"{identifier(key)} AS key",
-        "_second AS second",
-        f"unix_micros(CAST({identifier(time)} AS timestamp)) AS micros",
-        f"{identifier(tiebreak)} AS tiebreak",
-    )
-    return (
-        candidates.mapInArrow(_first_per_second, candidates.schema)
-        .groupBy("key")
-        .applyInPandasWithState(
-            partial(_pass_events, period), candidates.schema, "last bigint", "append", GroupStateTimeout.NoTimeout
-        )
-        .selectExpr(
-            f"key AS {identifier(key)}",
-            f"timestamp_micros(micros) AS {identifier(time)}",
-            f"tiebreak AS {identifier(tiebreak)}",
-        )
-    )
+    return checkpoint.for_each_batch(events, apply)

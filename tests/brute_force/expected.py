@@ -4,7 +4,7 @@ from collections import Counter
 from datetime import date, timedelta
 from types import SimpleNamespace
 
-from tests.brute_force.files import read_archive
+from tests.brute_force.files import read_archive, salvage_archive
 from tests.brute_force.world import HotRow, World, bag, cutoff_of, grouped, is_name_format, is_pattern, midnight, search
 
 TODAY = date(2024, 8, 31)
@@ -462,3 +462,41 @@ def retention_compliance_report(world):
         rows, oldest = sum(row[4] for row in overdue), min((row[2] for row in overdue), default=None)
         held, stale = sum(row[4] for row in due[n]) - rows, sum(entry.content_rows for entry in expired[n])
         yield n, won[n], len(overdue), rows, oldest, held, len(expired[n]), stale, not overdue and not expired[n]
+
+
+@expects(kinds=[])
+def archive_salvage_job(world):
+    for key, entry in world.live().items():
+        if world.check(key)[0] == "unreadable":
+            gzip_ok, rows = salvage_archive(world.files[entry.file_name].file_data)
+            amount = sum(row.get("charge") or row.get("price") or 0 for row in rows)
+            yield entry.id, *key, gzip_ok, len(rows), max(entry.content_rows - len(rows), 0), amount
+
+
+@expects()
+def reclaimable_files(world):
+    def live_names():
+        return {entry.file_name for entry in world.live().values()}
+
+    given = grouped(world.catalog.values(), lambda entry: entry.file_name)
+    named = {"earlier": live_names()}
+    world.archive(TODAY)
+    named["archive"] = live_names()
+    for _, entry, _ in world.sound():
+        entry.file_name = None
+    named["compaction"] = live_names()
+    world.expire(TODAY)
+    named["expiry"] = live_names()
+    for path in given.keys() & world.files.keys() - named["expiry"]:
+        freed_by = next(stage for stage, names in named.items() if path not in names)
+        yield path, world.files[path].size_bytes, freed_by, min(entry.id for entry in given[path])
+
+
+@expects()
+def concurrent_policy_runs(world):
+    work = world.work(TODAY)
+    results, dropped = world.archive(TODAY)
+    for policy_id, tables in grouped(work, lambda table: work[table].id).items():
+        saved = [len(result.saved) for result in results.values() if result.policy.id == policy_id and result.saved]
+        hot = world.by_table()
+        yield policy_id, len(saved), sum(saved), sum(len(hot[table]) for table in tables), len(dropped & set(tables))

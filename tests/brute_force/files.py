@@ -1,7 +1,9 @@
 """Reading an archive one character at a time."""
 
 import gzip
+import io
 import zlib
+from contextlib import suppress
 from datetime import date, datetime
 from decimal import Decimal
 from types import SimpleNamespace
@@ -65,3 +67,18 @@ def read_archive(data):
     except (OSError, EOFError, zlib.error, ValueError, KeyError, ArithmeticError, StopIteration):
         return None
     return SimpleNamespace(kind=kind, header=header, rows=rows, text_bytes=len(text))
+
+
+def salvage_archive(data):
+    """Whether a file is sound gzip, and the rows of each record that is readable alone under its header."""
+    inflater, text = zlib.decompressobj(wbits=31), b""
+    with suppress(zlib.error):
+        for byte in data:
+            text += inflater.decompress(bytes([byte]))
+    records = [b""]
+    for line in io.BytesIO(text):
+        records[-1] += line
+        if line.endswith(b"\n") and records[-1].count(b'"') % 2 == 0:
+            records.append(b"")
+    alone = (read_archive(gzip.compress(records[0] + record)) for record in records[1:-1])
+    return inflater.eof, [row for archive in alone if archive for row in archive.rows]

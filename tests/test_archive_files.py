@@ -7,8 +7,10 @@ import pytest
 
 from coldshelf.jobs.append import archive_table, read_table
 from coldshelf.jobs.convert import import_dated_tree
+from coldshelf.jobs.salvage import salvage_archives
 from coldshelf.operators.slices import sliced
 from coldshelf.operators.verification import read_entries
+from coldshelf.queries.billing import RATES
 from coldshelf.schemas import FILES
 from coldshelf.sources.archive_reader import check_files, read_rows
 from coldshelf.sources.dated_layout import dated_files, list_tree, write_tree
@@ -63,6 +65,17 @@ def test_days_written_before_and_after_a_new_column_read_as_one_table(shop):
     assert_same_rows(rows_of(read_table(shop.root, "s", "t"), "n", "extra"), [(1, None), (2, "x")])
 
 
+def test_archiving_a_table_again_adds_only_the_rows_that_are_new(shop):
+    def archive(*numbers):
+        rows = frame(shop.spark, "n int, day date", [(number, january(1)) for number in numbers])
+        archive_table(shop.root, rows, "s", "t", "day", NOW)
+        return shop.versions()
+
+    assert archive(1, 2, 2) == archive(1, 2, 2)
+    archive(2, 2, 2, 3)
+    assert sorted(rows_of(read_table(shop.root, "s", "t"), "n")) == [(1,), (2,), (2,), (2,), (3,)]
+
+
 def test_both_writers_produce_archive_text(shop):
     sales = [sale(n, 1, note, paid_on=date(2023, 7, 9)) for n, note in enumerate(AWKWARD)]
     shop.sell(*sales)
@@ -93,10 +106,11 @@ def test_each_kind_of_damage_is_named(spark):
         "cut_gzip": [whole[:-1], whole[:20]],
         "damaged_gzip": [whole[:-8] + bytes(8), b"plain text", whole + b"junk"],
         "open_quote": [good + '2;NULL;NULL;"never closed\n'],
+        "bad_quoting": [good + '2;NULL;a"b;"open\n', good + '2;NULL;NULL;"a"b\n'],
         "unknown_header": ["a;b\n1;2\n", "SALE_ID\n", "\n"],
         "ragged_record": [good + "2;NULL\n", good + "2;NULL;NULL;x;y\n"],
         "bad_value": [
-            *(f"{good}{number};NULL;NULL;x\n" for number in ("n/a", "", "1.5", 2**63)),
+            *(f"{good}{number};NULL;NULL;x\n" for number in ("n/a", "", "1.5", "0x10", " 1", 2**63)),
             good + "2;2024-01-01 00:00:00;NULL;x\n",
             good + "2;NULL;2023-02-30;x\n",
             good + "\n",
@@ -111,6 +125,26 @@ def test_each_kind_of_damage_is_named(spark):
     assert_same_rows(rows_of(verdicts, "file_path", "problem", "read_rows"), expected)
 
 
+def test_a_decimal_with_an_exponent_is_a_bad_value(spark):
+    verdicts = check_files(store_of(spark, {"f": "rate_id;price\n1;1e3\n"}), [RATES], ["file_path"])
+    assert rows_of(verdicts, "problem") == [("bad_value",)]
+
+
+def test_salvage_keeps_every_record_that_is_readable_on_its_own(shop):
+    # All of these files are corrupted on purpose, for this test.
+    stored = gzip.compress(f'{HEADER}1;NULL;NULL;"a\nb"\n2;NULL;NULL;cut off\n'.encode(), compresslevel=0)
+    wrong_checksum = stored[:-8] + bytes(8) + gzip.compress(b"3;NULL;NULL;x\n")
+    mixed = HEADER + 'x;NULL;NULL;x\n4;NULL;NULL;x\n5\n6;NULL;NULL;x\n7;NULL;NULL;"open\n8;NULL;NULL;x\n'
+    contents = stored[:-12], wrong_checksum, mixed, b"", "a;b\n1;2\n", stored, None
+    shop.inherit(*((day, content, {}) for day, content in enumerate(contents, 1)))
+    found = salvage_archives(shop.root.catalog.read(), shop.root.store(), [SALES], shop.root.folder / "salvage")
+    assert by_day(found.damaged, "gzip_ok") == {1: False, 2: False, 3: True, 4: False, 5: True}
+    saved = rows_of(found.rows[SALES], "day(content_date)", "payload.sale_id")
+    assert_same_rows(saved, [(1, 1), (2, 1), (2, 2), (2, 3), (3, 4), (3, 6)])
+    reasons = [(1, "unfinished"), (3, "bad_value"), (3, "ragged_record"), (3, "unfinished"), (5, "unknown_header")]
+    assert_same_rows(rows_of(found.quarantine, "day(content_date)", "reason"), reasons)
+
+
 def test_reading_a_damaged_file_fails_rather_than_give_part_of_it(spark):
     with pytest.raises(Exception, match="no longer readable: ragged_record"):
         read_rows(store_of(spark, {"f": HEADER + "1;NULL\n"}), SALES, []).collect()

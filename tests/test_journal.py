@@ -1,11 +1,12 @@
-from pathlib import Path
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from coldshelf.jobs.drills import Stopped
 from coldshelf.jobs.journal import RootBusy, Run, abandon, open_run, unlock
 from coldshelf.sources.scratch import scratch_folder
-from coldshelf.sources.versioned import UnexpectedRowCount
+from coldshelf.sources.versioned import UnexpectedRowCount, VersionedTable
 from tests.shop import SALES, frame, sale
 
 
@@ -23,6 +24,40 @@ def test_no_job_starts_while_another_runs(shop):
     assert run.state == "completed"
 
 
+def test_only_runs_of_different_policies_share_a_root(shop):
+    with pytest.raises(Stopped), open_run(shop.root, "archive", {}, policy_ids=[3]):
+        raise Stopped
+    with open_run(shop.root, "archive", {}, policy_ids=[1]), open_run(shop.root, "archive", {}, policy_ids=[2]):
+        for job, policy_ids in ("archive", [1]), ("archive", [2, 4]), ("archive", [3, 4]), ("restore", None):
+            with pytest.raises(RootBusy), open_run(shop.root, job, {}, policy_ids=policy_ids):
+                pass
+    assert [run.state for run in Run.unfinished(shop.root)] == ["stopped"]
+
+
+def test_simultaneous_commits_are_all_kept(shop):
+    writers, start = 8, threading.Barrier(8)
+
+    def commit(number):
+        (file := shop.path / f"{number}.parquet").touch()
+        table = VersionedTable(shop.spark, shop.sales.folder, SALES.schema)
+        start.wait()
+        table.link(str(file), f"load-{number}")
+
+    with ThreadPoolExecutor(writers) as pool:
+        list(pool.map(commit, range(10 * writers)))
+    assert len(shop.sales.current().files) == shop.sales.current().number == 10 * writers
+
+
+def test_an_update_starts_over_if_another_writer_came_first(shop):
+    def change(rows):
+        shop.sales.append(frame(shop.spark, SALES.schema, [sale(2, 1)]), "meanwhile")
+        return rows.where("sale_id <> 1")
+
+    shop.sell(sale(1, 1), sale(3, 1))
+    shop.sales.update(change, "edit")
+    assert sorted(shop.hot()) == [sale(2, 1), sale(3, 1)]
+
+
 def test_only_the_same_request_resumes_a_stopped_run(shop):
     stop_a_run(shop.root)
     with pytest.raises(RootBusy, match="was stopped"), open_run(shop.root, "archive", {"day": 2}):
@@ -53,7 +88,7 @@ def test_a_change_with_the_same_tag_takes_effect_once(shop):
 
 def test_a_failed_or_miscounted_write_never_becomes_current(shop):
     shop.sell(sale(1, 1), sale(2, 2))
-    names = [Path(file).name for file in shop.sales.current().files]
+    names = dict.fromkeys(shop.sales.current().files)
     with pytest.raises(Exception, match="disk full"):
         shop.sales.update(lambda rows: rows.where("IF(sale_id = 1, true, raise_error('disk full'))"), "broken")
     with pytest.raises(UnexpectedRowCount):

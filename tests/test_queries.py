@@ -4,17 +4,26 @@ import math
 import statistics as stats
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
-from coldshelf.queries import all_queries, audits, selection, statistics
+from coldshelf.queries import all_queries
 from coldshelf.queries.sql import stated_queries, stated_result
 from tests.brute_force.expected import EXPECTED, NOW, TODAY
-from tests.brute_force.world import World, grouped
+from tests.brute_force.world import DAY_COLUMNS, World, grouped
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.odd_billing import OddBilling
 
 QUERIES = all_queries()
+COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines()[1:])
+
+
+def run(name, spark, folder):
+    """A query's result, which must have the promised column names and types."""
+    result = QUERIES[name](spark, folder)
+    assert ", ".join(f"{column} {data_type}" for column, data_type in result.dtypes) == COLUMNS[name]
+    return result
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +37,7 @@ def results(request, spark, folders):
     """The frames of the selected tests. A small job leaves most cores idle, so several run at once."""
     cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {(c["name"], c["tables"]): pool.submit(QUERIES[c["name"]], spark, folders[c["tables"]]) for c in cases}
+    yield {(c["name"], c["tables"]): pool.submit(run, c["name"], spark, folders[c["tables"]]) for c in cases}
     pool.shutdown(cancel_futures=True)
 
 
@@ -50,7 +59,7 @@ def test_query_matches_brute_force(results, folders, name, tables):
 
 
 def test_slice_manifest_describes_each_slice_under_its_own_file_name(spark, tables_folder):
-    manifest = selection.slice_manifest(spark, tables_folder)
+    manifest = run("slice_manifest", spark, tables_folder)
     expected = [
         (*key, policy.id, policy.entity == "table", len(rows), NOW, policy.restore_template or None)
         for key, (policy, rows) in World(tables_folder).due(TODAY).items()
@@ -73,7 +82,7 @@ def assert_quantiles(found, groups, quantiles, error):
 def test_slice_size_quantiles_are_within_one_percent_of_their_rank(spark, tables_folder):
     sizes = Counter(row.slice for row in World(tables_folder).hot if row.slice[2])
     groups = {schema: [sizes[key] for key in keys] for schema, keys in grouped(sizes, lambda key: key[0]).items()}
-    found = {row[0]: row[1:] for row in rows_of(statistics.slice_size_quantiles(spark, tables_folder))}
+    found = {row[0]: row[1:] for row in rows_of(run("slice_size_quantiles", spark, tables_folder))}
     assert_quantiles(found, groups, [0.5, 0.9, 0.99], 0.01)
 
 
@@ -83,14 +92,14 @@ def test_arrival_delay_quantiles_are_within_a_thousandth_of_their_rank(spark, ta
 
     calls = [row for row in World(tables_folder, ["call_records"]).hot if row.slice[2] and row.payload["loaded_at"]]
     months = grouped(calls, lambda call: (call.slice[0], call.slice[2].replace(day=1)))
-    found = {row[:2]: row[2:] for row in rows_of(statistics.arrival_delay_quantiles(spark, tables_folder))}
+    found = {row[:2]: row[2:] for row in rows_of(run("arrival_delay_quantiles", spark, tables_folder))}
     assert_quantiles(found, {key: list(map(delay, rows)) for key, rows in months.items()}, [0.5, 0.95, 0.99], 0.001)
 
 
 def test_aged_distinct_estimates_are_within_five_percent(spark, tables_folder):
     calls = [row for row in World(tables_folder, ["call_records"]).hot if str(row.slice[2]) < "2024-02-29"]
     groups = grouped(calls, lambda c: (c.slice[0], str(c.slice[2])[:7])) | grouped(calls, lambda c: (c.slice[0], "all"))
-    found = {row[:2]: row[2:] for row in rows_of(statistics.aged_distinct_estimates(spark, tables_folder))}
+    found = {row[:2]: row[2:] for row in rows_of(run("aged_distinct_estimates", spark, tables_folder))}
     assert found.keys() == groups.keys()
     for key, (count, *estimates) in found.items():
         assert count == len(groups[key])
@@ -102,7 +111,7 @@ def test_aged_distinct_estimates_are_within_five_percent(spark, tables_folder):
 def test_restore_drill_sample_checks_a_twentieth_of_each_policy(spark, tables_folder):
     live = Counter(entry.data_id for entry in World(tables_folder, []).live().values())
     checked = {row[0]: (row[6], row[5]) for row in EXPECTED["restore_reconciliation"](tables_folder)}
-    drawn = rows_of(audits.restore_drill_sample(spark, tables_folder))
+    drawn = rows_of(run("restore_drill_sample", spark, tables_folder))
     assert Counter(row[1] for row in set(drawn)) == {policy: math.ceil(count / 20) for policy, count in live.items()}
     assert all(row[2] == live[row[1]] and row[3:] == checked[row[0]] for row in drawn)
 
@@ -111,16 +120,17 @@ def test_archive_size_model_is_accurate_on_later_days(spark, tables_folder):
     world = World(tables_folder, [])
     sizes = {path: file.size_bytes for path, file in world.files.items() if file.size_bytes}
     later = [e for e in world.catalog.values() if e.file_name in sizes and str(e.content_date) >= "2023-09-01"]
-    found = rows_of(statistics.archive_size_model(spark, tables_folder))
+    found = rows_of(run("archive_size_model", spark, tables_folder))
     assert_same_rows([row[:3] for row in found], [(e.id, e.content_rows, sizes[e.file_name]) for e in later])
     assert stats.median(abs(predicted - size) / size for _, _, size, predicted in found) <= 0.15
 
 
 def test_archive_volume_forecast_covers_twelve_months_of_each_policy(spark, tables_folder):
-    forecast = grouped(rows_of(statistics.archive_volume_forecast(spark, tables_folder)), lambda row: row[0])
+    forecast = grouped(rows_of(run("archive_volume_forecast", spark, tables_folder)), lambda row: row[0])
     policies = World(tables_folder, []).policies
     assert forecast
     for policy_id, months in forecast.items():
         assert len({month[1] for month in months}) == len(months) == 12
         assert all(min(month[2:]) >= 0 for month in months)
         assert policies[policy_id].keep_arch_days >= 0 or not any(month[4] for month in months)
+        assert policies[policy_id].date_clmn in DAY_COLUMNS.values() or not any(month[4] for month in months)

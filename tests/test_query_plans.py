@@ -6,8 +6,9 @@ import pytest
 
 from coldshelf import joins
 from coldshelf.operators.aging import tally_due
+from coldshelf.operators.verification import check_entries
 from coldshelf.queries import all_queries
-from coldshelf.queries.billing import Billing
+from coldshelf.queries.billing import EXPORTED_KINDS, Billing
 
 STORE_REPORTS = [
     "archive_file_inventory",
@@ -40,6 +41,15 @@ def test_reports_on_the_store_read_no_file_and_pair_only_by_keys(spark, tables_f
     assert not re.search("file_data|CartesianProduct|NestedLoop|SinglePartition", plan)
 
 
+def test_no_exchange_carries_the_bytes_of_archives(spark, tables_folder, plan_of):
+    billing = Billing(spark, tables_folder)
+    plan = plan_of(check_entries(billing.catalog.hint("merge"), billing.store, EXPORTED_KINDS))
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    stored_bytes = re.search(r"Scan parquet \nOutput .*(file_data#\d+)", plan)[1]
+    assert "Broadcast" not in plan and any("packed_at" in columns for columns in moved)
+    assert not any(stored_bytes in columns for columns in moved)
+
+
 def test_the_calendar_is_searched_after_rows_are_counted(spark, tables_folder, plan_of):
     plan = plan_of(all_queries()["next_slot_backlog"](spark, tables_folder))
     assert plan.index("partial_count") < plan.index("sequence(")

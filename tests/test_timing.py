@@ -6,7 +6,7 @@ import pytest
 from coldshelf.operators.calendars import Schedule, backlog_per_slot, rows_in_windows, running_on
 from coldshelf.operators.policies import Policies
 from coldshelf.operators.throttle import throttle
-from coldshelf.sources.folders import Folder
+from coldshelf.sources.versioned import VersionedTable
 from coldshelf.streaming.batches import replay
 from coldshelf.streaming.throttle import throttle_stream
 from tests.brute_force import expected
@@ -44,13 +44,14 @@ def test_block_borders_do_not_change_the_throttle(spark, period, block_seconds):
 
 def test_the_stream_throttle_remembers_across_restarts_and_suppresses_stragglers(spark, tmp_path):
     events, straggler = bursts(1), ("flood", datetime(1960, 1, 1), -1)
-    output = Folder.at(spark, str(tmp_path / "passed")).location
+    rows = frame(spark, EVENTS, [*events, straggler])
+    passed = VersionedTable(spark, str(tmp_path / "passed"), rows.schema)
 
     def start(stream, checkpoint):
-        return checkpoint.writer(throttle_stream(stream, "k", "t", "n", 7)).format("parquet").start(output)
+        return throttle_stream(stream, checkpoint, passed, "k", "t", "n", 7)
 
-    replay(frame(spark, EVENTS, [*events, straggler]), "IF(n < 0, 1e15BD::bigint, unix_micros(t))", start)
-    assert_same_rows(rows_of(spark.read.parquet(output)), [event[:3] for event in expected.throttle(events, 7)])
+    replay(rows, "IF(n < 0, 1e15BD::bigint, unix_micros(t))", start, redeliver=1)
+    assert_same_rows(rows_of(passed.read()), [event[:3] for event in expected.throttle(events, 7)])
 
 
 def test_a_window_across_midnight_belongs_to_the_day_it_began(spark):
