@@ -5,6 +5,7 @@ from __future__ import annotations
 import importlib
 import os
 import sqlite3
+import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -18,6 +19,9 @@ from pyspark.sql import types as T
 LEDGER = "coldshelf_ledger"
 """A table in each schema that notes every committed change, so that a retried task does not repeat it."""
 
+STATEMENT_SECONDS = 300
+"""How long a statement may take or wait for a lock, so that one table cannot hold up a run."""
+
 
 def quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
@@ -51,8 +55,24 @@ class Dialect(ABC):
         """Keep other writers from a table until the open transaction ends."""
 
     @abstractmethod
-    def table_body(self, template: str, columns: Sequence[tuple[str, str]]) -> str:
-        """What stands in the brackets of ``CREATE TABLE`` to clone a template with these names and types."""
+    def clone(self, cursor: Any, table: str, template: str, columns: Sequence[tuple[str, str]]) -> None:
+        """Create a table like a template with these names and types, within the open transaction, unless it exists."""
+
+    @abstractmethod
+    def checksum(self, select_list: str) -> str:
+        """An unsigned 32-bit hash of a row's texts."""
+
+    @abstractmethod
+    def delete(self, cursor: Any, rows: str, select_list: str) -> tuple[int, int | None]:
+        """Delete ``FROM <rows>``, and return their count and the sum of their checksums."""
+
+    @abstractmethod
+    def insert(self, cursor: Any, target: str, rows: Sequence[Sequence[str | None]]) -> None:
+        """Load rows of texts into a table with a list of columns."""
+
+    def streaming_cursor(self, connection: Any) -> Any:
+        """A cursor that holds only the rows that are fetched from it."""
+        return connection.cursor()
 
     def as_text(self, column: str, data_type: T.DataType) -> str:
         """A column as archive text. Lists and structs must be stored as JSON."""
@@ -63,14 +83,16 @@ class Dialect(ABC):
 
 @dataclass(frozen=True)
 class Postgres(Dialect):
-    """PostgreSQL, through any DB-API module: for example ``Postgres(partial(psycopg.connect, url))``."""
+    """PostgreSQL, through psycopg 3: for example ``Postgres(partial(psycopg.connect, url))``."""
 
     open_connection: Callable[[], Any]
+    statement_seconds: float = STATEMENT_SECONDS
     placeholder = "%s"
 
     def connect(self, schema: str) -> Any:
         connection = self.open_connection()
-        connection.cursor().execute("SET TIME ZONE 'UTC'; SET DateStyle = 'ISO'")
+        limit = round(self.statement_seconds * 1000)
+        connection.cursor().execute(f"SET TIME ZONE 'UTC'; SET DateStyle = 'ISO'; SET statement_timeout = {limit}")
         connection.commit()
         return connection
 
@@ -95,8 +117,26 @@ class Postgres(Dialect):
     def lock(self, cursor: Any, table: str) -> None:
         cursor.execute(f"LOCK TABLE {table} IN EXCLUSIVE MODE")
 
-    def table_body(self, template: str, columns: Sequence[tuple[str, str]]) -> str:
-        return f"LIKE {self.table(*template.split('.', 1))} INCLUDING ALL"
+    def clone(self, cursor: Any, table: str, template: str, columns: Sequence[tuple[str, str]]) -> None:
+        # Two open transactions cannot see each other's new table, so they take turns.
+        cursor.execute(f"SELECT pg_advisory_xact_lock({zlib.crc32(table.encode())})")
+        cursor.execute(f"CREATE TABLE IF NOT EXISTS {table} (LIKE {self.table(*template.split('.', 1))} INCLUDING ALL)")
+
+    def checksum(self, select_list: str) -> str:
+        return f"('x' || left(md5(ROW({select_list})::text), 8))::bit(32)::bigint"
+
+    def delete(self, cursor: Any, rows: str, select_list: str) -> tuple[int, int | None]:
+        deleted = f"DELETE FROM {rows} RETURNING {self.checksum(select_list)} AS checksum"
+        cursor.execute(f"WITH deleted AS ({deleted}) SELECT count(*), sum(checksum) FROM deleted")
+        return cursor.fetchone()
+
+    def insert(self, cursor: Any, target: str, rows: Sequence[Sequence[str | None]]) -> None:
+        with cursor.copy(f"COPY {target} FROM STDIN") as stream:
+            for row in rows:
+                stream.write_row(row)
+
+    def streaming_cursor(self, connection: Any) -> Any:
+        return connection.cursor("coldshelf_rows")
 
     def as_text(self, column: str, data_type: T.DataType) -> str:
         zoned = f"CAST({column} AS timestamptz)" if isinstance(data_type, T.TimestampType) else column
@@ -107,14 +147,19 @@ class Postgres(Dialect):
 class Sqlite(Dialect):
     """SQLite, with one file per schema in a folder that all executors have mounted. It needs no server.
 
-    Dates and timestamps are stored as archive text in UTC, which sorts in time order.
+    Dates and timestamps are stored as archive text in UTC, which sorts in time order. The time limit applies to
+    waiting for a lock.
     """
 
     folder: str
+    statement_seconds: float = STATEMENT_SECONDS
     placeholder = "?"
 
     def connect(self, schema: str) -> Any:
-        return sqlite3.connect(f"{self.folder}/{quote(schema, safe='')}.db", timeout=3600, isolation_level="IMMEDIATE")
+        path = f"{self.folder}/{quote(schema, safe='')}.db"
+        connection = sqlite3.connect(path, timeout=self.statement_seconds, isolation_level="IMMEDIATE")
+        connection.create_function("crc32", 1, zlib.crc32, deterministic=True)
+        return connection
 
     def table(self, schema: str, name: str) -> str:
         return quoted(name)
@@ -134,8 +179,20 @@ class Sqlite(Dialect):
     def lock(self, cursor: Any, table: str) -> None:
         """A transaction that has written holds the whole file already."""
 
-    def table_body(self, template: str, columns: Sequence[tuple[str, str]]) -> str:
-        return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns)
+    def clone(self, cursor: Any, table: str, template: str, columns: Sequence[tuple[str, str]]) -> None:
+        body = ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns)
+        cursor.execute(f"CREATE TABLE IF NOT EXISTS {table} ({body})")
+
+    def checksum(self, select_list: str) -> str:
+        return f"crc32(CAST(json_array({select_list}) AS blob))"
+
+    def delete(self, cursor: Any, rows: str, select_list: str) -> tuple[int, int | None]:
+        totals = cursor.execute(f"SELECT count(*), sum({self.checksum(select_list)}) FROM {rows}").fetchone()
+        cursor.execute(f"DELETE FROM {rows}")
+        return totals
+
+    def insert(self, cursor: Any, target: str, rows: Sequence[Sequence[str | None]]) -> None:
+        cursor.executemany(f"INSERT INTO {target} VALUES ({', '.join('?' * len(rows[0]))})", rows)
 
     def as_text(self, column: str, data_type: T.DataType) -> str:
         if isinstance(data_type, T.DecimalType):

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from coldshelf.database.source import SqlDatabase
-from coldshelf.functions.sql_text import literal, named
-from coldshelf.joins import collect_settings
+from coldshelf.functions.sql_text import identifier, literal, named
 from coldshelf.operators.policies import Policies, per_policy
 from coldshelf.operators.templates import ORDERED_COLUMNS
-from coldshelf.schemas import BIGINT, BOOLEAN, DATE, STRING, TIMESTAMP, RowKind, struct
+from coldshelf.schemas import BIGINT, BOOLEAN, DATE, STRING, TABLE, TIMESTAMP, RowKind, struct
 
 # SQL type names and the Spark types that hold all their values.
 _SPARK_TYPES = {
@@ -40,33 +41,55 @@ def _kind(columns: dict[str, T.DataType], date_column: str) -> RowKind:
     return RowKind(name, payload.names[0], date_column, payload)
 
 
-def discover_kinds(database: SqlDatabase, policies: Policies) -> list[RowKind]:
-    """One row structure for each distinct set of columns among the policies' tables and templates.
+def _tables(columns: DataFrame) -> DataFrame:
+    return columns.groupBy(*named(schemaname="table_schema", tblname="table_name")).agg(*named(columns=ORDERED_COLUMNS))
 
-    Tables count if a policy's pattern matches their name and they have that policy's date column.
-    """
-    tables = (
-        database.columns(policy.schemaname for policy in policies)
-        .groupBy(*named(schemaname="table_schema", tblname="table_name"))
-        .agg(*named(columns=ORDERED_COLUMNS))
-    )
-    covers = {
-        policy: f"{policies.matches(policy)} OR concat(schemaname, '.', tblname) = {literal(policy.restore_template)}"
-        for policy in policies
-    }
+
+def _kinds_of(tables: DataFrame, declared: Sequence[RowKind]) -> list[RowKind]:
+    """A kind for each distinct set of ``columns``. Those that a table's closest ``kind`` declares keep their type."""
     layouts = (
-        policies.attach(per_policy(tables, covers), "date_clmn")
-        .where("array_contains(columns.column_name, date_clmn)")
+        tables.where("array_contains(columns.column_name, date_clmn)")
         .groupBy(*named(names="columns.column_name", types="columns.data_type"))
-        .agg(*named(date_column="min_by(date_clmn, data_id)"))
+        .agg(*named(date_column="min_by(date_clmn, data_id)", closest="min(kind)"))
     )
+    known = {(kind.name, column.name): column.dataType for kind in declared for column in kind.payload}
     # An archive's header has names only, so tables that differ just in types share a kind, with text where they do.
     payloads: dict[frozenset, dict[str, T.DataType]] = {}
     date_columns = {}
-    for names, types, date_column in sorted(collect_settings(layouts)):
+    for names, types, date_column, closest in sorted(layouts.collect()):
         date_columns.setdefault(frozenset(names), date_column)
         payload = payloads.setdefault(frozenset(names), {})
-        for name, found in zip(names, map(spark_type, types)):
+        for name, sql_type in zip(names, types):
+            found = known.get((closest, name), spark_type(sql_type))
             payload[name] = found if payload.get(name, found) == found else STRING
     kinds = (_kind(payload, date_columns[names]) for names, payload in payloads.items())
     return [kind for kind in kinds if kind.date_column in kind.date_columns]
+
+
+def discover_kinds(database: SqlDatabase, policies: Policies) -> list[RowKind]:
+    """One row structure for each distinct set of columns among the policies' tables and templates.
+
+    Tables count if a policy's pattern matches their name and they have that policy's date column.
+    """
+    tables = _tables(database.columns(policy.schemaname for policy in policies))
+    covers = {
+        policy: f"{policies.matches(policy)} OR concat(schemaname, '.', tblname) = {literal(policy.restore_template)}"
+        for policy in policies
+    }
+    return _kinds_of(policies.attach(per_policy(tables, covers), "date_clmn").selectExpr("*", "'' AS kind"), [])
+
+
+def fitted_to_tables(database: SqlDatabase, columns: DataFrame, work: DataFrame) -> SqlDatabase:
+    """The database with further kinds for those tables of a work list that fit none of its own."""
+    unfit = database.describe(columns).where("NOT fits").join(work, TABLE).join(_tables(columns), TABLE)
+    return database.with_kinds(_kinds_of(unfit, database.kinds))
+
+
+def fitted_to_archives(database: SqlDatabase, entries: DataFrame) -> SqlDatabase:
+    """The database with further kinds for the entries whose stored columns fit none of its own."""
+    layouts = entries.where("column_types IS NOT NULL").groupBy("column_types").agg(*named(day="min(date_column)"))
+    for columns, date_column in sorted(layouts.collect()):
+        payload = T.StructType.fromDDL(", ".join(f"{identifier(name)} {data_type}" for name, data_type in columns))
+        if not any(set(payload.names) <= set(kind.payload.names) for kind in database.kinds):
+            database = database.with_kinds([_kind({column.name: column.dataType for column in payload}, date_column)])
+    return database

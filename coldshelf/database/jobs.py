@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import replace
 from datetime import date, datetime
 from functools import cached_property, partial
@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldshelf.database import statements
-from coldshelf.database.source import CHECKSUM, SqlDatabase, parameters, tables_of
+from coldshelf.database.discovery import fitted_to_archives, fitted_to_tables
+from coldshelf.database.source import CHECKSUM, DAY, MISFIT, SqlDatabase, parameters, tables_of
 from coldshelf.functions.dates import as_utc
 from coldshelf.functions.sql_text import bind_cutoff, choose, literal, named
 from coldshelf.jobs.archive import Archiver, ArchiveReport, ArchiveRequest
 from coldshelf.jobs.journal import Listener, Run, open_run
-from coldshelf.jobs.restore import Restorer, RestoreReport
-from coldshelf.joins import union_all
+from coldshelf.jobs.restore import ROWS_TO_LOAD, Restorer, RestoreReport
+from coldshelf.joins import broadcast_if_small, union_all
 from coldshelf.operators.catalog import restore_selection
 from coldshelf.operators.policies import Policies
 from coldshelf.operators.templates import ORDERED_COLUMNS
@@ -55,7 +56,10 @@ class SqlArchiver(Archiver):
 
     def __init__(self, database: SqlDatabase, run: Run, request: ArchiveRequest):
         super().__init__(run, request)
-        self.database = database
+        self._columns = _declared_columns(database, run, self.policies)
+        listing = tables_of(self._columns)
+        self._selected = run.step("selected", lambda: request.work_list(listing, database.business_tables))
+        self.database = fitted_to_tables(database, self._columns, self._selected)
         self._answers: DataFrame | None = None
 
     def carry_out(self) -> ArchiveReport:
@@ -65,22 +69,41 @@ class SqlArchiver(Archiver):
         return replace(report, slices=_with_refusals(report.slices, self._answers).drop("refusal"))
 
     def select_tables(self) -> DataFrame:
-        columns = _declared_columns(self.database, self.run, self.policies)
-        work = self.request.work_list(tables_of(columns), self.database.business_tables)
-        return work.join(self.database.describe(columns), TABLE)
+        return self._selected.join(self.database.describe(self._columns), TABLE)
 
     @cached_property
     def _days(self) -> DataFrame:
-        tables = self.work.where("fits").withColumnRenamed("date_clmn", "date_column")
+        # A table that still does not fit has no usable date column either.
+        tables = self.work.selectExpr("*", "IF(fits, date_clmn, NULL) AS date_column")
         return self.run.step("days", lambda: self.database.count_days(tables))
 
-    def hot_rows(self) -> HotRows:
-        typed = self.database.typed(self.run.step("extract", lambda: self.database.read_days(self._days)))
+    @cached_property
+    def _extract(self) -> DataFrame:
+        return self.run.step("extract", lambda: self.database.read_days(self._days))
+
+    @cached_property
+    def _typed(self) -> HotRows:
+        typed = self.database.typed(self._extract)
+        steps = [partial(self.run.step, f"typed-{kind.name}", partial(typed.get, kind)) for kind in typed]
+        return dict(zip(typed, side_by_side(self.database.spark, steps)))
 
-        def stored(kind: RowKind) -> DataFrame:
-            return self.run.step(f"typed-{kind.name}", lambda: typed[kind]).selectExpr("*", f"'' AS {DATA_FILE}")
+    @cached_property
+    def _unread(self) -> DataFrame:
+        """The tables and slices that could not be read whole, with the ``reason``."""
+        failures = [part.where("problem IS NOT NULL").select(*SLICE, "problem") for part in (self._days, self._extract)]
+        misfit = *TABLE, f"{DAY} AS content_date", "'bad_value' AS problem"
+        failures += [rows.where(MISFIT).selectExpr(*misfit) for rows in self._typed.values()]
+        return self.run.step("unread", lambda: union_all(failures).groupBy(*SLICE).agg(*named(reason="min(problem)")))
 
-        return dict(zip(typed, side_by_side(self.database.spark, [partial(stored, kind) for kind in typed])))
+    def skipped(self) -> DataFrame:
+        return super().skipped().unionByName(self._unread.join(self.work.select(*TABLE, "data_id"), TABLE))
+
+    def hot_rows(self) -> HotRows:
+        unread = broadcast_if_small(self._unread.selectExpr(*TABLE, f"content_date AS {DAY}"))
+        return {
+            kind: rows.join(unread, unread.columns, "left_anti").selectExpr("*", f"'' AS {DATA_FILE}")
+            for kind, rows in self._typed.items()
+        }
 
     def delete(self, saved: DataFrame) -> DataFrame:
         def send() -> DataFrame:
@@ -131,21 +154,31 @@ class SqlRestorer(Restorer):
                 .groupBy(*TABLE, "kind", "names", "select_list", *named(date_column=f"coalesce(date_column, {usual})"))
                 .agg(*named(cutoff="max(content_date) + 1"))
             )
-            return self.database.read_days(self.database.count_days(tables).join(wanted, SLICE, "left_semi"))
+            days = self.run.step("days", lambda: self.database.count_days(tables))
+            texts = self.database.read_days(days.join(wanted, SLICE, "left_semi"))
+            # Database errors are named with a colon. Rows without a valid day are simply in no slice.
+            uncounted = wanted.join(days.where("contains(problem, ':')").select(*TABLE, "problem"), TABLE)
+            return texts.union(uncounted.to(texts.schema))
 
         return self.database.typed(self.run.step("extract", read))
 
-    def create(self, columns: DataFrame) -> None:
-        tables = columns.groupBy(*TABLE, "template").agg(*named(columns=ORDERED_COLUMNS))
-        self.run.step("cloned", lambda: self.database.change(statements.clone_templates, tables, TABLE))
+    def _unchecked(self) -> DataFrame:
+        """The slices whose hot rows could not be read, so that loading them might double them."""
+        failures = self.run.result_of("extract").where("problem IS NOT NULL")
+        return failures.groupBy(*SLICE).agg(*named(unchecked="min(problem)"))
 
-    def load(self, plan: DataFrame) -> DataFrame:
+    def load(self, plan: DataFrame, new_columns: DataFrame, rows_of: Callable[[RowKind], DataFrame]) -> DataFrame:
         def as_texts(kind: RowKind) -> DataFrame:
-            return self.rows_to_load(plan, kind).selectExpr(*SLICE, "true AS is_row", f"{parameters(kind)} AS texts")
+            return rows_of(kind).selectExpr(*SLICE, "true AS is_row", f"{parameters(kind)} AS texts")
 
         def send() -> DataFrame:
-            slices = _with_ledger_key(self.database, self.run, "load", plan.where(LOADED), SLICE).selectExpr(
-                *SLICE, "false AS is_row", "ledger_key", "content_rows", f"{self.database.payload_names()} AS names"
+            clones = new_columns.groupBy(*TABLE, "template").agg(*named(columns=ORDERED_COLUMNS))
+            facts = "ledger_key", f"{ROWS_TO_LOAD} AS content_rows", f"{self.database.payload_names()} AS names"
+            slices = (
+                _with_ledger_key(self.database, self.run, "load", plan.where(LOADED), SLICE)
+                .selectExpr(*SLICE, "false AS is_row", *facts)
+                .join(clones, TABLE, "left")
+                .join(self._unchecked(), SLICE, "left")
             )
             rows = slices.unionByName(union_all(map(as_texts, self.kinds)), allowMissingColumns=True)
             return self.database.change(statements.load_slices, rows, SLICE, order=["is_row"])
@@ -170,11 +203,12 @@ def archive_database(
 
     Each slice is deleted in a transaction that rolls back unless the deleted rows have the count and the
     checksum of the saved ones; the report then says why in ``problem``. Row conditions must be valid SQL in
-    both Spark and the database. Tables that do not fit their row structure (``fits``) keep their rows.
+    both Spark and the database. A table with columns that no declared kind has is archived with its own. Tables
+    that cannot be read, and slices with a value that does not fit its type, keep their rows and are ``skipped``.
     """
     request = ArchiveRequest(policies, as_of, purge, policy_ids, entity, only_actions)
     arguments = {"database": type(database.dialect).__name__, **request.to_json()}
-    with open_run(root, "archive-database", arguments, listener) as run:
+    with open_run(root, "archive-database", arguments, listener, [policy.id for policy in request.running]) as run:
         return SqlArchiver(database, run, request).carry_out()
 
 
@@ -205,5 +239,5 @@ def restore_database(
     }
     with open_run(root, "restore-database", arguments, listener) as run:
         entries = restore_selection(root.catalog.read(), policies, through, policy_id, entity)
-        restorer = SqlRestorer(database, run, policies, structure)
+        restorer = SqlRestorer(fitted_to_archives(database, entries), run, policies, structure)
         return restorer.carry_out(entries.selectExpr("*", f"{literal(as_of)} AS as_of"))

@@ -7,6 +7,7 @@ from functools import partial
 from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coldshelf.database import statements
@@ -14,15 +15,15 @@ from coldshelf.database.dialects import Dialect, quoted
 from coldshelf.database.statements import Work
 from coldshelf.functions import archive_text
 from coldshelf.functions.sql_text import any_of, array_of, choose, identifier, literal, named, one_of
-from coldshelf.schemas import BIGINT, COLUMNS, STRING, TABLE, RowKind, struct
+from coldshelf.schemas import BIGINT, COLUMNS, SLICE, STRING, TABLE, RowKind, struct
 from coldshelf.session import prepare
 from coldshelf.sources.hot import HotRows
 from coldshelf.sources.tasks import map_rows
 
 RANGE_ROWS = 200_000
-"""A day with more rows is read in several time ranges, by several tasks."""
+"""A day with more rows is read by several tasks: in ranges of time, or by checksum if its rows have none."""
 
-CHECKSUM = "_checksum"
+CHECKSUM, DAY, MISFIT = "_checksum", "_day", "_misfit"
 
 _READ_FROM = ["kind", "date_column", "select_list"]
 
@@ -62,12 +63,15 @@ class SqlDatabase:
         self.business_tables = dict(business_tables or {})
         self.connections = connections
 
+    def with_kinds(self, more: Sequence[RowKind]) -> SqlDatabase:
+        return SqlDatabase(self.spark, self.dialect, [*self.kinds, *more], self.business_tables, self.connections)
+
     def send(
         self, work: Work, items: DataFrame, by: Sequence[str], result: T.StructType, order: Sequence[str] = ()
     ) -> DataFrame:
         """Spread ``items`` over the connections ``by`` some columns. The work is done when the result is computed."""
         spread = items.repartition(self.connections, *by).sortWithinPartitions(*by, *order)
-        return map_rows(spread, partial(statements.per_schema, self.dialect, work), result)
+        return map_rows(spread, partial(statements.per_schema, self.dialect, work), result, statements.items_of)
 
     def change(self, work: Work, items: DataFrame, by: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
         """``send`` for work that answers each item with its keys and the ``problem`` that undid it, if any."""
@@ -118,13 +122,17 @@ class SqlDatabase:
         The database does the counting. A table that it cannot read gives one row with the ``problem``.
         """
         dated = choose("kind", {kind.name: one_of("date_column", kind.date_columns) for kind in self.kinds})
-        readable = tables.where(f"array_contains(names, date_column) AND {dated}").select(*TABLE, *_READ_FROM, "cutoff")
+        is_dated = f"(array_contains(names, date_column) AND {dated}) IS TRUE"
+        readable = tables.where(is_dated).select(*TABLE, *_READ_FROM, "cutoff")
         result = T.StructType([*readable.drop("cutoff").schema, *struct(day=STRING, rows=BIGINT, problem=STRING)])
-        days = self.send(statements.count_days, readable, TABLE, result)
-        return days.selectExpr("* EXCEPT (day)", "try_cast(day AS date) AS content_date")
+        undated = tables.where(f"NOT {is_dated}").selectExpr(*TABLE, "'no_date_column' AS problem").to(result)
+        days = self.send(statements.count_days, readable, TABLE, result).union(undated)
+        return days.selectExpr("* EXCEPT (day)", "try_cast(day AS date) AS content_date").withColumn(
+            "problem", F.expr("coalesce(problem, nvl2(content_date, NULL, 'bad_date'))")
+        )
 
     def read_days(self, days: DataFrame) -> DataFrame:
-        """The rows of counted days, as ``texts`` with their table, ``kind`` and ``checksum``."""
+        """The rows of counted days as ``texts``, with their slice and ``kind``, or a ``problem`` in reading them."""
         timed = {
             kind.name: one_of("date_column", [c.name for c in kind.payload if not isinstance(c.dataType, T.DateType)])
             for kind in self.kinds
@@ -134,27 +142,32 @@ class SqlDatabase:
             inside = f"timestampadd(SECOND, ({number}) * 86400 DIV ranges, CAST(content_date AS timestamp))"
             return f"replace(CAST({inside} AS string), ' 00:00:00', '')"
 
+        parts, is_timed = f"ceil(rows / {RANGE_ROWS})", choose("kind", timed)
+        borders = f"{border('n DIV shares')} AS start", f"{border('n DIV shares + 1')} AS end"
         ranges = (
             days.where("content_date IS NOT NULL")
-            .selectExpr("*", f"IF({choose('kind', timed)}, least(ceil(rows / {RANGE_ROWS}), 86400), 1) AS ranges")
-            .selectExpr("*", "explode(sequence(0, ranges - 1)) AS n")
-            .selectExpr(*TABLE, *_READ_FROM, f"{border('n')} AS start", f"{border('n + 1')} AS end")
+            .selectExpr("*", f"IF({is_timed}, least({parts}, 86400), 1) AS ranges")
+            .selectExpr("*", f"IF({is_timed}, 1, least({parts}, {self.connections})) AS shares")
+            .selectExpr("*", "explode(sequence(0, ranges * shares - 1)) AS n")
+            .selectExpr(*SLICE, *_READ_FROM, *borders, "shares", "n % shares AS share")
         )
-        result = struct(schemaname=STRING, tblname=STRING, kind=STRING, texts=T.ArrayType(STRING), checksum=BIGINT)
-        return self.send(statements.read_ranges, ranges, [*TABLE, "start"], result)
+        chunk = T.ArrayType(struct(texts=T.ArrayType(STRING)))
+        result = T.StructType([*ranges.select(*SLICE, "kind").schema, *struct(chunk=chunk, problem=STRING)])
+        chunks = self.send(statements.read_ranges, ranges, [*TABLE, "start", "share"], result)
+        return chunks.selectExpr("* EXCEPT (chunk)", "inline_outer(chunk)")
 
     def typed(self, texts: DataFrame) -> HotRows:
-        """Read rows as hot tables with a ``CHECKSUM``.
-
-        A row with a value that does not fit its type is left out, so its slice fails the check on deletion.
-        """
+        """Read rows as hot tables with their ``CHECKSUM``, their ``DAY``, and whether a value is a ``MISFIT``."""
 
         def of_kind(kind: RowKind) -> DataFrame:
             columns = [(f"_texts[{n}]", identifier(c.name), c.dataType) for n, c in enumerate(kind.payload)]
             values = [f"{archive_text.from_text(text, type_)} AS {name}" for text, name, type_ in columns]
             misfit = any_of(f"{text} IS NOT NULL AND {name} IS NULL" for text, name, _ in columns)
-            own = texts.where(f"kind = {literal(kind.name)}")
-            rows = own.selectExpr(*TABLE, f"checksum AS {CHECKSUM}", "texts AS _texts").selectExpr("*", *values)
-            return rows.where(f"NOT {misfit}").drop("_texts")
+            return (
+                texts.where(f"kind = {literal(kind.name)} AND problem IS NULL")
+                .selectExpr(*TABLE, f"content_date AS {DAY}", "texts AS _texts")
+                .selectExpr("*", f"bigint(element_at(_texts, -1)) AS {CHECKSUM}", *values)
+                .selectExpr("* EXCEPT (_texts)", f"{misfit} AS {MISFIT}")
+            )
 
         return {kind: of_kind(kind) for kind in self.kinds}

@@ -1,16 +1,21 @@
-"""The statements that tasks send to the database. Each function works off the rows of one schema."""
+"""The statements that tasks send to the database. Each function works off the items of one schema.
+
+An item stands for a table, a slice or a chunk of rows. Counts and checksums are left to the database.
+"""
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable, Iterator
 from contextlib import closing
 from datetime import timedelta
 from functools import partial
-from itertools import groupby, islice
+from itertools import groupby
 from operator import itemgetter, methodcaller
 from typing import Any
 
+import pyarrow as pa
+import pyarrow.compute as pc
+
 from coldshelf.database.dialects import LEDGER, Dialect, quoted
 
 _FETCH_ROWS = 10_000
@@ -29,13 +34,21 @@ def per_schema(dialect: Dialect, work: Work, items: Iterator[dict]) -> Iterator[
             yield from work(dialect, connection, group)
 
 
-def _fetch(cursor: Any) -> Iterator[tuple]:
-    while rows := cursor.fetchmany(_FETCH_ROWS):
-        yield from rows
+def items_of(batch: pa.RecordBatch) -> Iterator[dict]:
+    """A batch's rows as items, except that a run of rows that have ``texts`` is one item with all of these."""
+    if "texts" not in batch.schema.names:
+        yield from batch.to_pylist()
+        return
+    runs = pc.run_end_encode(batch["texts"].is_valid())
+    ends = runs.run_ends.to_pylist()
+    for start, end, has_texts in zip([0, *ends], ends, runs.values.to_pylist()):
+        run = batch[start:end]
+        yield from [run[:1].to_pylist()[0] | {"texts": run["texts"]}] if has_texts else run.to_pylist()
 
 
-def _checksum(texts: tuple) -> int:
-    return zlib.crc32(repr(tuple(texts)).encode())
+def _chunks(cursor: Any) -> Iterator[list[tuple]]:
+    while rows := cursor.fetchmany(_FETCH_ROWS):
+        yield rows
 
 
 def _table(dialect: Dialect, item: dict) -> str:
@@ -72,7 +85,8 @@ def list_columns(dialect: Dialect, connection: Any, schemas: Iterator[dict]) ->
     for item in schemas:
         cursor = connection.cursor()
         dialect.list_columns(cursor, item["schemaname"])
-        yield from (dict(zip(names, (item["schemaname"], *row))) for row in _fetch(cursor) if row[0] != LEDGER)
+        rows = (row for chunk in _chunks(cursor) for row in chunk if row[0] != LEDGER)
+        yield from (dict(zip(names, (item["schemaname"], *row))) for row in rows)
 
 
 def count_days(dialect: Dialect, connection: Any, tables: Iterator[dict]) -> Iterator[dict]:
@@ -91,25 +105,30 @@ def _collect(query: str, into: list, cursor: Any) -> None:
 
 
 def read_ranges(dialect: Dialect, connection: Any, ranges: Iterator[dict]) -> Iterator[dict]:
-    """The rows from ``start`` up to ``end`` as ``texts`` in the order of ``select_list``, with a ``checksum``."""
+    """One ``share`` of the rows from ``start`` up to ``end``, or why they cannot be read.
+
+    Each ``chunk`` is an Arrow table of ``texts`` in the order of ``select_list``, with the checksum as the last.
+    """
     for item in ranges:
-        column, cursor = quoted(item["date_column"]), connection.cursor()
-        cursor.execute(f"""SELECT {item["select_list"]} FROM {_table(dialect, item)}
-            WHERE {column} >= '{item["start"]}' AND {column} < '{item["end"]}'""")
-        for texts in _fetch(cursor):
-            yield {**item, "texts": texts, "checksum": _checksum(texts)}
+        column, checksum = quoted(item["date_column"]), dialect.checksum(item["select_list"])
+        share = f" AND {checksum} % {item['shares']} = {item['share']}" if item["shares"] > 1 else ""
+        try:
+            with closing(dialect.streaming_cursor(connection)) as cursor:
+                cursor.execute(f"""SELECT {item["select_list"]}, CAST({checksum} AS text) FROM {_table(dialect, item)}
+                    WHERE {column} >= '{item["start"]}' AND {column} < '{item["end"]}'{share}""")
+                for chunk in _chunks(cursor):
+                    yield {**item, "chunk": pa.table({"texts": pa.array(chunk, pa.list_(pa.string()))})}
+        except connection.Error as error:
+            yield {**item, "problem": f"{type(error).__name__}: {error}"}
+        connection.rollback()
 
 
 def _delete(dialect: Dialect, item: dict, cursor: Any) -> None:
     if not _is_first_time(dialect, cursor, item):
         return
     column, day = quoted(item["date_column"]), item["content_date"]
-    cursor.execute(f"""DELETE FROM {_table(dialect, item)}
-        WHERE {column} >= '{day}' AND {column} < '{day + timedelta(days=1)}' AND {item["condition"]}
-        RETURNING {item["select_list"]}""")
-    deleted = checksum = 0
-    for texts in _fetch(cursor):
-        deleted, checksum = deleted + 1, checksum + _checksum(texts)
+    due = f"{column} >= '{day}' AND {column} < '{day + timedelta(days=1)}' AND {item['condition']}"
+    deleted, checksum = dialect.delete(cursor, f"{_table(dialect, item)} WHERE {due}", item["select_list"])
     if (deleted, checksum) != (item["due_rows"], item["checksum"]):
         raise Mismatch(f"the {deleted} rows to delete are not the {item['due_rows']} rows saved")
 
@@ -135,34 +154,33 @@ def drop_empty_tables(dialect: Dialect, connection: Any, tables: Iterator[dict])
         yield {**item, "problem": _attempt(connection, partial(_drop_if_empty, dialect, item))}
 
 
-def clone_templates(dialect: Dialect, connection: Any, tables: Iterator[dict]) -> Iterator[dict]:
-    for item in tables:
-        body = dialect.table_body(item["template"], [(c["column_name"], c["data_type"]) for c in item["columns"]])
-        create = f"CREATE TABLE IF NOT EXISTS {_table(dialect, item)} ({body})"
-        yield {**item, "problem": _attempt(connection, methodcaller("execute", create))}
-
-
-def _insert(dialect: Dialect, item: dict, rows: Iterator[dict], cursor: Any) -> None:
+def _insert(dialect: Dialect, item: dict, chunks: Iterator[dict], cursor: Any) -> None:
     if not _is_first_time(dialect, cursor, item):
         return
-    cursor.execute(f"SELECT * FROM {_table(dialect, item)} LIMIT 0")
+    if item.get("unchecked"):
+        raise Mismatch(f"the rows that are there could not be read: {item['unchecked']}")
+    table = _table(dialect, item)
+    if item.get("template"):
+        dialect.clone(cursor, table, item["template"], [(c["column_name"], c["data_type"]) for c in item["columns"]])
+    cursor.execute(f"SELECT * FROM {table} LIMIT 0")
     present = {column[0] for column in cursor.description}
-    kept = [n for n, name in enumerate(item["names"]) if name in present]
-    lacking = [n for n, name in enumerate(item["names"]) if name not in present]
-    insert = f"""INSERT INTO {_table(dialect, item)} ({", ".join(quoted(item["names"][n]) for n in kept)})
-        VALUES ({", ".join([dialect.placeholder] * len(kept))})"""
-    inserted = 0
-    while chunk := [row["texts"] for row in islice(rows, _FETCH_ROWS)]:
-        if any(texts[n] is not None for texts in chunk for n in lacking):
+    kept, inserted = [name for name in item["names"] if name in present], 0
+    for chunk in chunks:
+        columns = {name: pc.list_element(chunk["texts"], n) for n, name in enumerate(item["names"])}
+        if any(values.null_count < len(values) for name, values in columns.items() if name not in present):
             raise Mismatch("the table lacks a column that the archive has values for")
-        cursor.executemany(insert, [[texts[n] for n in kept] for texts in chunk])
+        rows = list(zip(*(columns[name].to_numpy(zero_copy_only=False) for name in kept)))
+        dialect.insert(cursor, f"{table} ({', '.join(map(quoted, kept))})", rows)
         inserted += cursor.rowcount
     if inserted != item["content_rows"]:
         raise Mismatch(f"{inserted} rows were loaded instead of {item['content_rows']}")
 
 
 def load_slices(dialect: Dialect, connection: Any, rows: Iterator[dict]) -> Iterator[dict]:
-    """Insert each slice in one transaction. A slice comes as a row that describes it, then its ``texts``."""
+    """Insert each slice in one transaction, which also clones its table if it names a ``template``.
+
+    A slice comes as an item that describes it, followed by chunks of ``texts``.
+    """
     for _, group in groupby(rows, itemgetter("tblname", "content_date")):
         item = next(group)
         yield {**item, "problem": _attempt(connection, partial(_insert, dialect, item, group))}

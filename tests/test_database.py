@@ -1,10 +1,12 @@
 import sqlite3
 from contextlib import closing
+from unittest.mock import MagicMock
 
+import pyarrow as pa
 import pytest
 
 from coldshelf.database import statements
-from coldshelf.database.dialects import Sqlite
+from coldshelf.database.dialects import Postgres, Sqlite
 from coldshelf.database.jobs import archive_database, restore_database
 from coldshelf.database.source import SqlDatabase
 from coldshelf.jobs.archive import CATALOGUED
@@ -69,7 +71,7 @@ def test_archive_then_restore_gives_the_database_back(live, monkeypatch):
 
 def test_nothing_is_deleted_that_the_archive_does_not_hold(live):
     live.create("till", [row(1, 1), row(2, 2, "as saved"), row(3, 3), row("no number", 3), row(4, 4)])
-    live.create("day20240105", [(*row(5, 5), "only here")], COLUMNS + ", extra text")
+    live.create("day20240105", [(5,)], "sale_id bigint")
 
     def meanwhile(milestone):
         if milestone == CATALOGUED:
@@ -78,9 +80,19 @@ def test_nothing_is_deleted_that_the_archive_does_not_hold(live):
 
     report = live.archive(listener=meanwhile)
     outcomes = by_day(report.slices, "purged_rows", "startswith(problem, 'Mismatch')")
-    assert outcomes == {1: (0, True), 2: (0, True), 3: (0, True), 4: (1, None)}
+    assert outcomes == {1: (0, True), 2: (0, True), 4: (1, None)}
+    skipped = [("till", january(3), "bad_value"), ("day20240105", None, "no_date_column")]
+    assert_same_rows(rows_of(report.skipped, "tblname", "content_date", "reason"), skipped)
     assert (len(live.rows("till")), len(live.rows("day20240105"))) == (5, 1)
-    assert live.shop.entries("purged_at") == {1: None, 2: None, 3: None, 4: NOW}
+    assert live.shop.entries("purged_at") == {1: None, 2: None, 4: NOW}
+
+
+def test_a_table_with_an_extra_column_is_archived_and_restored_with_it(live):
+    wide = [(*row(5, 5), "only here")]
+    live.create("till", wide, COLUMNS + ", extra text")
+    assert by_day(live.archive().slices, "purged_rows") == {5: 1}
+    live.restore()
+    assert live.rows("till") == wide
 
 
 def test_a_slice_that_the_database_rejects_is_rolled_back_whole(live):
@@ -93,18 +105,57 @@ def test_a_slice_that_the_database_rejects_is_rolled_back_whole(live):
         (2, file_of(2, (2, "no column for this")), {}),
         (3, file_of(3, (3, "NULL")), {}),
         (4, file_of(4, (4, "NULL")), {}),
+        (5, file_of(5, (5, "nor for this")), {"tblname": "day5", "data_id": 2, "restore_template": "shop._sales"}),
     )
-    assert by_day(live.restore().slices, "outcome") == {1: "failed", 2: "failed", 3: "restored", 4: "present"}
+    live.create("_sales", [], "sale_id bigint, sold_at text")
+    report = live.restore()
+    assert by_day(report.slices, "outcome") == {1: "failed", 2: "failed", 3: "restored", 4: "present", 5: "failed"}
+    assert report.created.isEmpty() and not live.execute("SELECT 1 FROM sqlite_master WHERE name = 'day5'")
     assert sorted(number for number, _ in live.rows("till")) == [3, 4]
-    assert live.shop.entries("restored_at") == {1: None, 2: None, 3: NOW, 4: NOW}
+    assert live.shop.entries("restored_at") == {1: None, 2: None, 3: NOW, 4: NOW, 5: None}
 
 
 def test_a_retried_task_loads_its_slice_once(live):
     live.create("till", [], "sale_id bigint")
     where = {"schemaname": "shop", "tblname": "till", "content_date": january(1)}
-    task = [{**where, "ledger_key": "k", "names": ["sale_id"], "content_rows": 1}, {**where, "texts": ["7"]}]
+    described = {**where, "ledger_key": "k", "names": ["sale_id"], "content_rows": 1}
+    task = [described, {**where, "texts": pa.array([["7"]])}]
     list(statements.per_schema(live.dialect, statements.open_ledgers, iter([where])))
     for _ in range(2):
         (answer,) = statements.per_schema(live.dialect, statements.load_slices, iter(task))
         assert answer["problem"] is None
     assert live.rows("till") == [(7,)]
+
+
+def test_a_locked_table_is_reported_when_its_time_is_up(live):
+    live.create("till", [])
+    table = {"schemaname": "shop", "tblname": "till", "date_column": "sold_at", "cutoff": january(9)}
+    with closing(sqlite3.connect(live.shop.path / "shop.db")) as other:
+        other.execute("BEGIN EXCLUSIVE")
+        (answer,) = statements.per_schema(Sqlite(str(live.shop.path), 0.05), statements.count_days, iter([table]))
+    assert "locked" in answer["problem"]
+
+
+def sent_to_postgres(work, *items, totals=None):
+    """The first words of each statement, and the commits and rollbacks, that a recording connection gets."""
+    connection = MagicMock(Error=OSError)
+    connection.cursor.return_value = MagicMock(rowcount=1, description=[("n",)], **{"fetchone.return_value": totals})
+    connection.attach_mock(connection.cursor.return_value, "statements")
+    place = {"schemaname": "shop", "tblname": "till", "content_date": january(1), "ledger_key": "k"}
+    list(statements.per_schema(Postgres(lambda: connection), work, (place | item for item in items)))
+    calls = [(name.rpartition(".")[2], arguments) for name, arguments, _ in connection.mock_calls]
+    assert "statement_timeout = 300000" in str(calls)
+    wanted = [(name, arguments) for name, arguments in calls if name in ("execute", "copy", "commit", "rollback")]
+    return [" ".join(arguments[0].split()[:2]) if arguments else name for name, arguments in wanted[2:]]
+
+
+@pytest.mark.parametrize("totals, ending", [((2, 9), "commit"), ((2, 8), "rollback")])
+def test_postgres_adds_up_what_it_deletes(totals, ending):
+    item = {"date_column": "d", "select_list": "n", "condition": "true", "due_rows": 2, "checksum": 9}
+    assert sent_to_postgres(statements.delete_slices, item, totals=totals) == ["INSERT INTO", "WITH deleted", ending]
+
+
+def test_postgres_clones_and_copies_in_one_transaction():
+    item = {"template": "shop._sales", "columns": [], "names": ["n"], "content_rows": 1}
+    sent = sent_to_postgres(statements.load_slices, item, {"texts": pa.array([["7"]])})
+    assert sent[2:] == ["CREATE TABLE", "SELECT *", 'COPY "shop"."till"', "commit"]
