@@ -92,12 +92,14 @@ FILES = struct(
     file_data=BINARY,
     part_of=STRING,
     file_offset=BIGINT,
+    appended=BOOLEAN,
 )
 """The files of an archive store.
 
 A file's bytes are either packed into ``file_data`` or lie under the root at ``file_path``, from
 ``file_offset`` on if that path is a bundle. An entry's ``file_name`` names a single file by its path,
-or all the files that have that name in ``part_of``.
+or all the files that have that name in ``part_of``. A part is ``appended`` if it joined its slice after the
+slice was purged, so its own rows were not.
 """
 
 
