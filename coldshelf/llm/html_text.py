@@ -3,7 +3,8 @@
 A node's density is its characters per tag, discounted for links. The node whose children's densities have the greatest
 sum is the core of the article. The lowest density on its path up to the body is the threshold for further parts: what
 hangs off that path joins the article if it is that dense and carries it on. Elements that declare themselves furniture,
-such as menus, adverts and comments, count as links, so they have no density.
+such as menus, adverts and comments, count as links, so they have no density; the sums of those that declare themselves
+the article, or carry the headline, weigh more.
 """
 
 from __future__ import annotations
@@ -11,14 +12,20 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial
+from itertools import dropwhile, islice, pairwise, takewhile
+from operator import is_not
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldshelf.llm.html_tree import PARAGRAPHS, Node, parse_blocks
+from coldshelf.llm.html_tree import ARTICLE_WORDS, HEADINGS, PARAGRAPHS, Node, parse_blocks
 
-# An unrelated block continues the article only if it has this share of the core's density sum.
+# How many times the density sum of a declared or headlined article counts.
+_ARTICLE_WEIGHT = 4
+
+# A block of another kind continues the article only if it has this share of the core's density and density sum.
 _RIVAL_SHARE = 0.5
 
 # So much of a page's text around its article makes an element a wrapper of the page, whatever it calls itself.
@@ -63,34 +70,70 @@ def _density(node: Node, page_link_share: float) -> float:
     return chars / tags * math.log(plainness) / math.log(base)
 
 
-def _article_parts(nodes: Sequence[Node]) -> set[Node]:
-    """The roots of the subtrees that make up the article."""
-    body, sums, peaks = nodes[0], defaultdict(float), defaultdict(float)
-    density = {node: _density(node, max(body.link_chars, 1) / body.chars) for node in nodes}
-    for node in reversed(nodes):
-        sums[node.parent] += density[node]
-        peaks[node] = max(peaks[node], sums[node] if node.tag not in PARAGRAPHS else 0)
-        peaks[node.parent] = max(peaks[node.parent], peaks[node])
-
-    core = max((node for node in nodes if node.tag not in PARAGRAPHS), key=sums.__getitem__)
-    path = [core]
-    while path[-1] is not body:
-        path.append(path[-1].parent)
-    if whole := next((node for node in path if node.tag == "article"), None):
-        path = path[path.index(whole) :]
-    threshold, on_path = min(map(density.get, path)), {node.parent: node for node in path}
-    headlines = _ancestors_of(nodes, "h1")
-
-    def continues(node: Node, beside: Node) -> bool:
-        if node in headlines and path[0] not in headlines and node.parent is not body and not node.link_chars:
+class _Page:
+    """The density and the density sum of each node of a page that has some plain text."""
+
+    def __init__(self, nodes: Sequence[Node]):
+        self._body, self._children = nodes[0], defaultdict(list)
+        for node in nodes[1:]:
+            if node.chars and not node.furniture:
+                self._children[node.parent].append(node)
+        link_share = max(self._body.link_chars, 1) / self._body.chars
+        self._density = {node: _density(node, link_share) for node in nodes}
+        containers = (node for node in nodes if node.tag and node.tag not in PARAGRAPHS)
+        self._sums = {node: sum(map(self._density.get, self._children[node])) for node in containers}
+        self._headlines = {node for node in nodes if node.tag == "h1" and self._density[node]}
+
+    def _announced(self) -> set[Node]:
+        """The nodes that call themselves the article, hold its headline or directly follow that."""
+        found = {node for node in self._sums if node.tag == "article" or node.names & ARTICLE_WORDS}
+        for parent in {headline.parent for headline in self._headlines}:
+            siblings = self._children[parent]
+            found.update([parent], (after for node, after in pairwise(siblings) if node in self._headlines))
+        # Teasers and comments come in rows of articles, whereas the article proper stands alone.
+        return {node for node in found - {self._body} if node.tag != "article" or self._stands_alone(node)}
+
+    def _stands_alone(self, article: Node) -> bool:
+        articles = (node for node in self._children[article.parent] if node.tag == "article")
+        return len(list(islice(articles, 2))) == 1 or not self._headlines.isdisjoint(self._children[article])
+
+    def _body_path(self) -> list[Node]:
+        """From the node with the greatest density sum up to the body."""
+        announced = self._announced()
+        path = [max(self._sums, key=lambda node: self._sums[node] * (_ARTICLE_WEIGHT if node in announced else 1))]
+        while path[-1] is not self._body:
+            path.append(path[-1].parent)
+        return path
+
+    def _continues(self, node: Node, beside: Node, core: Node) -> bool:
+        """Whether a dense sibling of the core, or of its parent, is more of the same."""
+        if node not in self._sums:
+            return beside is core and node.parent is not self._body
+        if (node.tag, node.names) == (beside.tag, beside.names) and (node.names or node.tag == "section"):
             return True
-        alike = (node.tag, node.names) == (beside.tag, beside.names) and (node.tag == "section" or bool(node.names))
-        prose = beside is path[0] and (node.tag in PARAGRAPHS or beside.tag in ("ul", "ol", "blockquote"))
-        rival = peaks[node] >= _RIVAL_SHARE * sums[core]
-        return not whole and (prose or (density[node] >= threshold and (rival or (alike and beside in path[:2]))))
-
-    offshoots = (node for node in nodes if on_path.get(node.parent, node) is not node)
-    return {path[0], *(node for node in offshoots if continues(node, on_path[node.parent]))}
+        is_rival = all(measure[node] >= _RIVAL_SHARE * measure[core] for measure in (self._density, self._sums))
+        return is_rival and sum(child.tag == "p" for child in self._children[node]) > 1
+
+    def _is_title(self, node: Node) -> bool:
+        if node.parent is self._body:
+            return node in self._headlines
+        return node.tag in HEADINGS or not self._headlines.isdisjoint(self._children[node])
+
+    def article_parts(self) -> set[Node]:
+        """The roots of the subtrees that make up the article."""
+        path = self._body_path()
+        if whole := next((node for node in path if node.tag == "article"), None):
+            return {whole}
+        path = list(dropwhile(lambda node: node.tag in ("blockquote", "dl", "li", "ol", "ul"), path))
+        threshold, parts = min(map(self._density.get, path)), {path[0]}
+        is_titled = any(child.tag in HEADINGS for child in self._children[path[0]][:1])
+        for beside in path[:2]:
+            siblings = self._children[beside.parent]
+            dense = (node for node in siblings if node is not beside and self._density[node] >= threshold)
+            parts.update(node for node in dense if self._continues(node, beside, path[0]))
+            if not is_titled:
+                parts.update(filter(self._is_title, takewhile(partial(is_not, beside), siblings)))
+        return parts
 
 
 def _is_link_list(node: Node) -> bool:
@@ -104,7 +147,7 @@ def main_text(html: str | None) -> str:
     _add_up(nodes)
     if nodes[0].chars == nodes[0].link_chars:
         return ""
-    kept = _article_parts(nodes)
+    kept = _Page(nodes).article_parts()
     for node in nodes:
         if node.parent in kept and not node.furniture and not _is_link_list(node):
             kept.add(node)

@@ -29,7 +29,7 @@ _FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
     " pager pagination popup promo related share sharing side sidebar signup social sponsor sponsored subscribe toolbar"
     " topbar widget".split()
 )
-_ARTICLE_WORDS = frozenset("article entry post story".split())
+ARTICLE_WORDS = frozenset("article entry post story".split())
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -95,9 +95,10 @@ class _TreeBuilder:
         if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
             return names, True
         if (tag == "header" or "header" in names) and tag not in PARAGRAPHS:
-            return names, not (self._open["article"] or self._open["main"] or names & _ARTICLE_WORDS)
-        declared = tag not in ("main", "a") and not self._open["pre"] and not names.isdisjoint(_FURNITURE_WORDS)
-        return names, declared or tag in _FURNITURE_TAGS
+            return names, not (self._open["article"] or self._open["main"] or names & ARTICLE_WORDS)
+        # Posts list their topics as classes, and highlighted code has a class for its comments.
+        is_content = tag in ("main", "a") or (tag == "article" and names & ARTICLE_WORDS) or self._open["pre"]
+        return names, tag in _FURNITURE_TAGS or not (is_content or names.isdisjoint(_FURNITURE_WORDS))
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in _VOID or tag in ("html", "head", "body") or (tag == "svg" and attributes.endswith("/")):

@@ -1,7 +1,9 @@
+import random
+
 import pytest
 
 from coldshelf.llm.html_text import extract_main_text, main_text
-from tests.llm.corpus import assert_extras_kept, with_clashing
+from tests.llm.corpus import assert_extras_kept, prose, with_clashing
 
 # All pages are made up for these tests.
 ONE = "The river rose through the night, and by morning the lower meadows had turned into a shallow lake."
@@ -23,7 +25,7 @@ PAGES = {
         f"Flood {TEXT} End.",
     ),
     "split article": (
-        f'<div>{LINKS}</div><div><div class="a">{BODY * 2}</div><div>{LINKS}</div><div class="b">{BODY * 2}</div></div>',
+        f'{LINKS}<div><div class="a">{BODY * 2}</div><div>{LINKS}</div><div class="b">{BODY * 2}</div></div>',
         " ".join([TEXT] * 4),
     ),
     "sections and lists": (
@@ -51,6 +53,32 @@ def test_main_text(name):
     assert main_text(html) == expected
 
 
+def anonymous_page(rng):
+    """A page in which no tag or class tells what anything is, and the text of its article."""
+
+    def words(low, high):
+        return " ".join(prose(rng, rng.randint(low, high)))
+
+    def box(content, tag="div"):
+        return f'<{tag} class="c{rng.randrange(999)}">{content}</{tag}>'
+
+    title, paragraphs = words(3, 9), [words(8, 90) for _ in range(rng.randint(1, 12))]
+    heading, text = box(title, rng.choice(["h1", "h1", "h2"])), "".join(f"<p>{part}</p>" for part in paragraphs)
+    article = box(heading + rng.choice([text, box(text), box("<br><br>".join(paragraphs))]))
+    author = rng.choice(['<a href="/kim">Kim</a>', "<b>Kim</b>"])
+    comments = box("".join(box(f"{author}<p>{words(5, 50)}</p>") for _ in range(rng.randrange(7))))
+    side = f"<h3>About</h3><p>{words(10, 40)}</p>{LINKS}"
+    as_table = f"<table><tr><td>{side}<td>{article}{comments}</table>"
+    middle = rng.choice([as_table, box(box(article + comments) + box(side)), article + box(side) + comments])
+    return box(LINKS) + box(words(10, 30)) + middle + box(f"<p>{words(5, 20)}</p>"), " ".join([title, *paragraphs])
+
+
+def test_density_alone_finds_nine_articles_in_ten_exactly():
+    rng = random.Random(16)
+    pages = [anonymous_page(rng) for _ in range(500)]
+    assert sum(main_text(html) == expected for html, expected in pages) >= 0.9 * len(pages)
+
+
 def test_odd_rows_and_empty_tables(spark):
     rows = [(1, None), (2, ""), (None, "<p>é😀"), (None, "<p>é😀")]
     pages = with_clashing(spark.createDataFrame(rows, "page_id long, html string")).selectExpr("*", "1 AS text")
