@@ -2,4 +2,5 @@
 
 Nothing else in the library depends on this package. Documents are frames with an integer ``doc_id`` and a ``text``.
 Operators keep the other columns of their input; one that has the name of a result column is replaced by it.
+An empty table gives an empty result with the usual columns.
 """

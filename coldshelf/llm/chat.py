@@ -92,7 +92,7 @@ def _parents(passages: DataFrame, numbered: DataFrame) -> DataFrame:
 
 
 def _euler_tours(tree: DataFrame) -> DataFrame:
-    """The steps into (``2 * id``) and out of (``2 * id + 1``) each message, each pointing ``back`` to the one before."""
+    """The steps into (``2 * id``) and out of (``2 * id + 1``) each message, pointing ``back`` to the one before."""
     children = with_running_total(tree.where("parent IS NOT NULL").select("id", "parent"), "parent", ["id"], "1")
     elders = children.join(children.selectExpr("parent", "before + 1 AS before", "id AS elder"), ["parent", "before"])
     youngest = tree.groupBy("parent").agg(*named(youngest="max(id)")).withColumnRenamed("parent", "id")

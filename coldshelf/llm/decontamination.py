@@ -140,7 +140,7 @@ def find_contamination(
     """
     findings = _findings(docs, benchmark, window_words, containment, min_share, block_words)
     columns = {name: f"fact.{name}" for name in ("n_words", "n_hit", "items", "contaminated")}
-    return annotate(docs, findings.hint("shuffle_hash"), **columns)
+    return annotate(docs, findings, **columns)
 
 
 def drop_contaminated(

@@ -25,7 +25,8 @@ class LabelModel(NamedTuple):
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """For rows of votes (-1, 0 or 1), the probability that the candidate is true. Without a vote for it, 0."""
         evidence = np.log(self.confusion[:, 1] / self.confusion[:, 0])[np.arange(votes.shape[1]), votes + 1]
-        return logistic(np.log(self.prevalence / (1 - self.prevalence)) + evidence.sum(axis=1)) * (votes > 0).any(axis=1)
+        log_odds = np.log(self.prevalence / (1 - self.prevalence)) + evidence.sum(axis=1)
+        return logistic(log_odds) * (votes > 0).any(axis=1)
 
     @classmethod
     def fit(cls, votes: np.ndarray, counts: np.ndarray, prior_share: float = 0.1, steps: int = 200) -> LabelModel:

@@ -68,7 +68,8 @@ def _with_canonical(texts: DataFrame) -> DataFrame:
     words = rf"replace(regexp_replace({stripped}, r'[^ \n\p{{IsAlphabetic}}0-9]+', ' '), '\n', ' \n ')"
     spelling = choose("word", {variant: literal(kept) for variant, kept in _SPELLINGS.items()}, "word")
     has_variant = f"words RLIKE ' (?:{'|'.join(_SPELLINGS)})'"
-    canonical = f"IF({has_variant}, array_join(transform(split(words, ' '), word -> {spelling}), ''), replace(words, ' '))"
+    respelled = f"array_join(transform(split(words, ' '), word -> {spelling}), '')"
+    canonical = f"IF({has_variant}, {respelled}, replace(words, ' '))"
     return texts.selectExpr("* EXCEPT (text)", f"{words} AS words").selectExpr(
         "* EXCEPT (words)", f"{canonical} AS canonical"
     )
@@ -120,4 +121,4 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
         )
     )
     columns = {"licenses": "coalesce(fact.licenses, array())", "category": "fact.category", "scope": "fact.scope"}
-    return annotate(docs, found.hint("shuffle_hash"), **columns)
+    return annotate(docs, found, **columns)

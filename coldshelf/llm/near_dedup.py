@@ -79,7 +79,7 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     """The members of all buckets that have several, with the smallest of them as ``leader``."""
     members = sketches.where("doc_id = original").selectExpr("doc_id", "cost", "explode(buckets) AS bucket")
     leaders = members.groupBy("bucket").agg(*named(leader="min(doc_id)", n="count(*)")).where("n > 1").drop("n")
-    return members.join(leaders.hint("shuffle_hash"), "bucket")
+    return members.join(leaders, "bucket")
 
 
 def _laid_out(texts: DataFrame, block_bytes: int) -> DataFrame:
@@ -122,7 +122,8 @@ def _visiting_guests(members: DataFrame, block_bytes: int) -> DataFrame:
         .withColumnRenamed("block", "site")
     )
     visits = members.join(sites, "bucket").where("only_class IS DISTINCT FROM class_id")
-    return visits.selectExpr("doc_id", "class_id", "least(block, site) AS block", "greatest(block, site) AS other_block")
+    pair = "least(block, site) AS block", "greatest(block, site) AS other_block"
+    return visits.selectExpr("doc_id", "class_id", *pair)
 
 
 def _duplicates(docs: DataFrame, nearness: Nearness) -> DataFrame:

@@ -14,7 +14,6 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from coldshelf.functions.sql_text import literal, named
 from coldshelf.llm.frames import ROW_KEY, annotate, settle
@@ -59,7 +58,7 @@ def _candidates(docs: DataFrame) -> DataFrame:
     """Every candidate's place, votes and feature slots. Its place is the length of all gaps and matches before it."""
     vote_slots = (f"(kind * {len(LABELERS)} + {n}) * 3 + 1 + votes[{n}]" for n in range(len(LABELERS)))
     hashed_slots = (
-        f"{_VOTE_SLOTS} + pmod(hash(kind, {n}, {feature}), {_HASHED_SLOTS})" for n, feature in enumerate(_HASHED_FEATURES)
+        f"{_VOTE_SLOTS} + pmod(hash(kind, {n}, {text}), {_HASHED_SLOTS})" for n, text in enumerate(_HASHED_FEATURES)
     )
     found = (
         docs.selectExpr(*ROW_KEY, f"posexplode(array({', '.join(map(_matches, KINDS))})) AS (kind, matches)")
@@ -100,7 +99,8 @@ def _fit(candidates: DataFrame, max_examples: int) -> PiiModel:
     sample = drawn.where(f"draw < {_constant(rates, 'map<string, double>')}[ballot]").orderBy("draw").take(max_examples)
     slots = np.array([row.slots for row in sample], np.int64).reshape(-1, len(LABELERS) + len(_HASHED_FEATURES))
     penalties = np.repeat([0.01, 2.0], [_VOTE_SLOTS, _HASHED_SLOTS])
-    return PiiModel(reliabilities, fit_logistic(slots, np.array([soft_labels[row.ballot] for row in sample]), penalties))
+    targets = np.array([soft_labels[row.ballot] for row in sample])
+    return PiiModel(reliabilities, fit_logistic(slots, targets, penalties))
 
 
 def train_pii_model(docs: DataFrame, max_examples: int = 50_000) -> PiiModel:
@@ -122,7 +122,6 @@ def _spans(docs: DataFrame, model: PiiModel | None, max_examples: int) -> DataFr
         .where("certain OR stop > covered")
         .groupBy("doc_id", "text_key")
         .agg(*named(spans=f"sort_array(collect_list((start, kind, stop, covered, certain, {name} AS name)))"))
-        .hint("shuffle_hash")
     )
 
 
@@ -138,7 +137,8 @@ def find_pii(docs: DataFrame, model: PiiModel | None = None, max_examples: int =
     texts have no spans.
     """
     listed = "span -> (span.name AS kind, span.start AS start, span.stop AS stop, span.certain AS certain)"
-    return annotate(docs, _spans(docs, model, max_examples), spans=f"transform(coalesce(fact.spans, array()), {listed})")
+    spans = f"transform(coalesce(fact.spans, array()), {listed})"
+    return annotate(docs, _spans(docs, model, max_examples), spans=spans)
 
 
 def mask_pii(docs: DataFrame, model: PiiModel | None = None, max_examples: int = 50_000) -> DataFrame:
@@ -153,7 +153,7 @@ def mask_pii(docs: DataFrame, model: PiiModel | None = None, max_examples: int =
         nearby = f"slice(chunks, int({start} DIV {_CHUNK_CHARS}) + 1, int(({stop} - {start}) DIV {_CHUNK_CHARS}) + 2)"
         return f"substring(array_join({nearby}, ''), {start} % {_CHUNK_CHARS} + 1, {stop} - {start})"
 
-    masked = f"IF(span.start < span.covered, '', {between('span.covered', 'span.start')} || '[' || upper(span.name) || ']')"
-    rest = between("array_max(fact.spans.stop)", "length(doc.text)")
-    rebuilt = f"transform(array({chunks}), chunks -> array_join(transform(fact.spans, span -> {masked}), '') || {rest})[0]"
+    gap, rest = between("span.covered", "span.start"), between("array_max(fact.spans.stop)", "length(doc.text)")
+    masked = f"span -> IF(span.start < span.covered, '', {gap} || '[' || upper(span.name) || ']')"
+    rebuilt = f"transform(array({chunks}), chunks -> array_join(transform(fact.spans, {masked}), '') || {rest})[0]"
     return annotate(docs, _spans(docs, model, max_examples), text=f"IF(fact.spans IS NULL, doc.text, {rebuilt})")

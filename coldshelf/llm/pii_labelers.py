@@ -27,7 +27,7 @@ _STREET_TYPES = "Ave Avenue Blvd Boulevard Court Dr Drive Lane Ln Place Rd Road
 _DOMAINS = "at au be ca ch co com de edu es eu fr gov in info io it jp me mx net nl org ru uk us"
 
 # Words that announce a number or code which belongs to no person.
-_COUNTER_CUES = "build checksum commit digest doi hash invoice isbn md5 order release revision serial sha sha1 sku version"
+_COUNTER_CUES = "build checksum commit digest doi hash invoice isbn md5 order release revision serial sha sku version"
 
 _DIGITS = "regexp_replace(value, '[^0-9]', '')"
 _LUHN_SUM = (
@@ -172,7 +172,8 @@ def _vote(yes: str, no: str) -> str:
 
 def _announced_by(words: str) -> str:
     """One of the words stands before the value, with at most two others in between."""
-    return _has("lower(before)", rf"(?<!\p{{L}}){_either(words)}(?:[^\p{{L}}\n]++\p{{L}}++){{0,2}}[^\p{{L}}\p{{N}}]*+\z")
+    between = r"(?:[^\p{L}\n]++\p{L}++){0,2}[^\p{L}\p{N}]*+"
+    return _has("lower(before)", rf"(?<!\p{{L}}){_either(words)}{between}\z")
 
 
 LABELERS = {

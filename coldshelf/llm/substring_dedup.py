@@ -75,7 +75,6 @@ def _deal_edges(
     marks are summed here and they go to arbitrary buckets, so no passage is frequent enough to flood a task.
     """
     for piece in text_pieces(batches):
-        piece = piece.sort_by("doc_id")
         words = Words.verbatim(piece["text"])
         counts = np.maximum(words.counts - (k - 1), 0)
         at, text = ranges(words.first[:-1], counts), np.repeat(np.arange(len(piece)), counts)
@@ -127,10 +126,12 @@ def _repeated_visits(bucket: pa.Table) -> pa.Table:
 
 def _visits(texts: DataFrame, k: int, passes: int) -> DataFrame:
     text_bytes = texts.selectExpr("sum(octet_length(text))").first()[0] or 0
-    buckets = max(math.ceil(text_bytes / BUCKET_TEXT_BYTES / passes), texts.sparkSession.sparkContext.defaultParallelism)
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    buckets = max(math.ceil(text_bytes / BUCKET_TEXT_BYTES / passes), cores)
+    # In this order a piece's first visit is its earliest, and a task that is run again makes the same pieces.
+    ordered = texts.select("doc_id", "text").sortWithinPartitions("doc_id", "text")
     shares = (
-        texts.select("doc_id", "text")
-        .mapInArrow(partial(_deal_edges, k=k, buckets=buckets, share=share, passes=passes), _BLOCKS)
+        ordered.mapInArrow(partial(_deal_edges, k=k, buckets=buckets, share=share, passes=passes), _BLOCKS)
         .groupBy("bucket")
         .applyInArrow(_repeated_visits, _VISITS)
         for share in range(passes)
@@ -187,7 +188,7 @@ def _digests(texts: DataFrame, passages: DataFrame) -> DataFrame:
         .agg(*named(passages="collect_list((start, n_words))"))
     )
     columns = "doc_id long, text_key long, start int, n_words int, digest binary"
-    return settle(texts.join(wanted.hint("shuffle_hash"), "doc_id").mapInArrow(_digest_passages, columns), "digests")
+    return settle(texts.join(wanted, "doc_id").mapInArrow(_digest_passages, columns), "digests")
 
 
 def _both_ends(spans: DataFrame) -> DataFrame:
@@ -267,4 +268,4 @@ def remove_repeats(docs: DataFrame, k: int = 13, passes: int = 2) -> DataFrame:
     )
     cut = F.arrow_udf(_cut_texts, "text binary, n_words long, n_removed long")("doc.text", "fact.cuts")
     columns = {"text": cut["text"].cast("string"), "n_words": cut["n_words"], "n_removed": cut["n_removed"]}
-    return annotate(docs, cuts.hint("shuffle_hash"), **columns)
+    return annotate(docs, cuts, **columns)

@@ -58,7 +58,8 @@ def _matrix(lists: pa.ListArray, width: int) -> np.ndarray:
     """Lists as rows, cut or filled up with zeros to ``width``."""
     lengths = np.minimum(np.diff(lists.offsets), width)
     matrix = np.zeros((len(lists), width), np.int64)
-    matrix[np.arange(width) < lengths[:, None]] = lists.values.to_numpy()[ranges(lists.offsets.to_numpy()[:-1], lengths)]
+    taken = ranges(lists.offsets.to_numpy()[:-1], lengths)
+    matrix[np.arange(width) < lengths[:, None]] = lists.values.to_numpy()[taken]
     return matrix
 
 
@@ -128,7 +129,7 @@ class _Best:
 
 
 def _expansion(ceilings: np.ndarray, best: _Best) -> Iterator[tuple[int, np.ndarray]]:
-    """Annuli with the queries that visit them next. Each query goes by falling ceiling, until that is below its floor."""
+    """Annuli with the queries that visit them next. Each goes by falling ceiling, until that is below its floor."""
     for annuli in np.argsort(-ceilings, axis=1).T:
         going = ceilings[np.arange(len(annuli)), annuli] >= best.floors
         for annulus in np.unique(annuli[going]):
@@ -175,8 +176,10 @@ class PivotIndex:
         pivots = _pivots(sample, min(math.ceil(math.sqrt(rows) / 8), MAX_PIVOTS))
         pivots = vectors.sparkSession.sparkContext.broadcast(pivots)
 
-        placed = with_running_total(_keyed(vectors, pivots).drop("radii").distinct(), "pivot", ["radius", "vec_id"], "1")
-        shards = placed.selectExpr("*", f"before DIV {math.ceil(shard_values / width)} AS shard").groupBy("pivot", "shard")
+        keyed = _keyed(vectors.distinct(), pivots).drop("radii")
+        placed = with_running_total(keyed, "pivot", ["radius", "vec_id"], "1")
+        shard = f"before DIV {math.ceil(shard_values / width)} AS shard"
+        shards = placed.selectExpr("*", shard).groupBy("pivot", "shard")
         return cls(pivots, settle(shards.applyInArrow(lambda rows: _pack_shard(rows, width), _SHARDS), "shards"))
 
     def _probe(self, probes: DataFrame, k: int) -> DataFrame:

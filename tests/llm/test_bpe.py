@@ -37,7 +37,8 @@ def test_joins_are_exact_for_vocabularies_with_arbitrary_ranks():
     rng = random.Random(8)
     for _ in range(40):
         merged = dict.fromkeys("".join(rng.choices("ab", k=rng.randint(2, 5))).encode() for _ in range(25))
-        vocabulary = Vocabulary({token: rank for rank, token in enumerate([*(bytes([n]) for n in range(256)), *merged])})
+        tokens = [*(bytes([n]) for n in range(256)), *merged]
+        vocabulary = Vocabulary({token: rank for rank, token in enumerate(tokens)})
         texts = ["".join(rng.choices("ab", k=rng.randrange(80))) for _ in range(50)]
         expected = list(map(library_encoding(vocabulary).encode_ordinary, texts))
         assert Encoder(vocabulary).encode(pa.array(texts)).to_pylist() == expected

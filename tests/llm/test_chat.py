@@ -10,12 +10,13 @@ def messages(spark, rows):
 
 def test_quotes_link_replies_and_leave_the_text(spark):
     # These chat turns are made up for the test.
+    nested = "> A wrote:\r\n> > Shall we meet\r\n>> on Friday, or rather next week?\r\n> Next week suits me.\r\nGood."
     rows = [
         (1, 0, "a", "Shall we meet on Friday,\nor rather next week?"),
         (1, 1, "b", "Who brings the maps?\nMine are torn."),
         (1, 2, "c", "Next week suits me."),
         (1, 5, "d", "On Monday, B wrote:\n\n> who brings the MAPS\n\nI do."),
-        (1, 6, "a", "> A wrote:\r\n> > Shall we meet\r\n>> on Friday, or rather next week?\r\n> Next week suits me.\r\nGood."),
+        (1, 6, "a", nested),
         (1, 7, "b", "> A line from elsewhere\nNice: 2 > 1.\n\nBye."),
         (2, 0, "a", "Hello."),
         (2, 1, None, None),

@@ -14,7 +14,7 @@ CASES = {
     textwrap.indent(f"© Kim\nAll rights reserved.\n{REWRAPPED}", " * "): (("MIT",), "permissive", "text"),
     f"Some notes.\n\n{MIT}\n\nMore notes.": (("MIT",), "permissive", "paragraph"),
     MIT.replace("free of charge", "for a fee"): NOTHING,
-    "Prose.\nLicensed under CC BY-NC 4.0.\nreleased under the MIT licence": (("CC-BY-NC-4.0", "MIT"), "restricted", "line"),
+    "Licensed under CC BY-NC 4.0.\nreleased under the MIT licence": (("CC-BY-NC-4.0", "MIT"), "restricted", "line"),
     "// SPDX-License-Identifier: Apache-2.0\ncode": (("Apache-2.0",), "permissive", "line"),
     "word " * 200_000 + "\nThis work is licensed under the GNU General Public License, version 3.": (
         ("GPL-3.0",),

@@ -56,7 +56,8 @@ def certain_spans(text):
 
 def test_certain_spans_match_plain_patterns_on_a_jumble(spark):
     rng = random.Random(11)
-    parts = ["4111 1111 1111 1111", "a@b.c", "1.2.3.4", "+1 (212) 555-0142", "000000", "0255", "256", *"..--  @+_x9é😀\n"]
+    parts = ["4111 1111 1111 1111", "a@b.c", "1.2.3.4", "+1 (212) 555-0142", "000000", "0255", "256"]
+    parts += "..--  @+_x9é😀\n"
     texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(600)] + [None, ""]
     rows = [*enumerate(texts), (0, texts[0]), (1, texts[2]), (None, "a@b.c")]
     result = find_pii(documents(spark, rows))
@@ -96,7 +97,9 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_expectation_maximisation_finds_the_reliable_labelers():
     rng = np.random.default_rng(12)
     truth, accuracies = np.where(rng.random(20_000) < 0.3, 1, -1), np.array([0.97, 0.9, 0.65, 0.6, 0.55])
-    votes = np.where(rng.random((len(truth), 5)) < accuracies, 1, -1) * truth[:, None] * (rng.random((len(truth), 5)) < 0.8)
+    luck, attention = rng.random((2, len(truth), 5))
+    votes = np.where(luck < accuracies, 1, -1) * truth[:, None] * (attention < 0.8)
     model = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True), prior_share=0.001)
     assert model.confusion[:, 1, 2] / 0.8 == pytest.approx(accuracies, abs=0.04)
-    assert np.mean((model.posterior(votes) > 0.5) == (truth > 0)) > np.mean((votes.sum(axis=1) > 0) == (truth > 0)) + 0.03
+    by_majority = np.mean((votes.sum(axis=1) > 0) == (truth > 0))
+    assert np.mean((model.posterior(votes) > 0.5) == (truth > 0)) > by_majority + 0.03

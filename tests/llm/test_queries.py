@@ -86,7 +86,7 @@ def test_personal_data(spark, tables_folder, texts):
 
 
 def test_license_scan_finds_every_notice(spark, tables_folder, texts):
-    notice = re.compile("^(This work is licensed under|Licensed under|Released under|All rights reserved)", re.MULTILINE)
+    notice = re.compile("(?m)^(This work is licensed under|Licensed under|Released under|All rights reserved)")
     found = {row.doc_id: bool(row.licenses) for row in queries.license_scan(spark, tables_folder).collect()}
     assert found == {doc_id: bool(notice.search(text)) for doc_id, text in texts.items()}
 
