@@ -1,7 +1,11 @@
 """From raw documents to token ids: drop toxic, duplicate and contaminated ones, mask personal data, and encode.
 
 Each stage takes a session, the documents that the stage before kept, and the folder of the tables. All but the last
-return the columns of ``documents``.
+return the columns of ``documents``, and pass any others on.
+
+Texts of any length are judged whole, and a null text counts as empty, so one of all the empty documents stays and gets
+no tokens. Rows that share an id stay or go together as duplicates, a row with a null id is nobody's duplicate, and
+nulls in other columns do not matter. Without labels nothing is toxic, and without documents the result is empty.
 """
 
 from __future__ import annotations
