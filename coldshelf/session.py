@@ -16,6 +16,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # One slice can hold much of a table. Split it in joins even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A Python worker needs many times the size of its batch, and keeps the memory for its next task.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 DEFAULT_SETTINGS = {
