@@ -3,8 +3,8 @@
 The join rests on one fact: a token sequence is the encoding of its bytes exactly if every two neighbours are the
 encoding of theirs. (Were it not, some merge would be the first to cross a border between two of them. Until then those
 two tokens' bytes merged in the order in which they do alone, so they would cross it alone too.) Two encodings are
-therefore joined by re-encoding a window around their border, and doubling the window until its first and last token
-come out unchanged: every pair of neighbours then stems from a valid encoding.
+therefore joined by re-encoding a window around their border, and doubling the window until the pairs across its two
+edges re-encode to themselves: every pair of neighbours is then valid, so no token outside can change.
 
 The lower levels of the tree run inside a task and are memoised, since words share their halves. Long texts are cut into
 leaves that are encoded by different tasks, and shuffles join these, level by level.
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import base64
 import math
-from array import array
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -30,13 +30,13 @@ from pyspark.sql import functions as F
 from coldshelf.joins import union_all
 from coldshelf.llm.frames import annotate, settle
 from coldshelf.llm.words import ranges
-from coldshelf.session import task_count
+from coldshelf.session import prepare, task_count
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """The usual split of byte-level vocabularies. No token reaches from one match, or *piece*, into the next."""
 
 _FAN_IN = 16
-_MEMO_ENTRIES = 300_000
+_MEMO_ENTRIES = 170_000
 _MEMO_KEY_LENGTH = 64
 _DECODED_AT_ONCE = 1 << 12
 
@@ -52,7 +52,8 @@ _NODES = pa.schema(
     }
 )
 
-Ids = tuple[int, ...]
+Ids = str
+"""A token sequence with one code point per id. Strings are small, and quick to cut, join and look up."""
 
 
 @dataclass(frozen=True)
@@ -65,6 +66,8 @@ class Vocabulary:
     def __post_init__(self) -> None:
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every single byte")
+        if max(self.ranks.values()) > sys.maxunicode:
+            raise ValueError(f"ranks may be at most {sys.maxunicode}")
 
     @cached_property
     def tokens(self) -> list[bytes]:
@@ -79,8 +82,12 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
 
+def _numbers(ids: Ids) -> np.ndarray:
+    return np.frombuffer(ids.encode("utf-32-le", "surrogatepass"), "<i4")
+
+
 class _Memo(dict):
-    """Remembers a function's results for short arguments, and starts afresh when it is full."""
+    """Remembers a function's results for short arguments. When full, it forgets the later, and so rarer, half."""
 
     def __init__(self, compute: Callable):
         self._compute = compute
@@ -88,7 +95,8 @@ class _Memo(dict):
     def __missing__(self, key):
         value = self._compute(key)
         if len(self) >= _MEMO_ENTRIES:
-            self.clear()
+            for _ in range(_MEMO_ENTRIES // 2):
+                self.popitem()
         if len(key) <= _MEMO_KEY_LENGTH:
             self[key] = value
         return value
@@ -105,6 +113,13 @@ class Stretch(NamedTuple):
     head: int | None
     tail: int | None
 
+    @classmethod
+    def from_row(cls, row: dict) -> Stretch:
+        return cls("".join(map(chr, row["ids"])), row["head"], row["tail"])
+
+    def as_row(self) -> dict:
+        return {"ids": _numbers(self.ids), "head": self.head, "tail": self.tail}
+
 
 class Encoder:
     """One task's encoder. Its results equal those of merging the lowest rank first, leftmost on ties."""
@@ -113,11 +128,11 @@ class Encoder:
         self._ranks, self._tokens = vocabulary.ranks, vocabulary.tokens
         self._split = regex.compile(vocabulary.pattern).findall
         self._halves, self._windows = _Memo(self._by_halves), _Memo(self._re_encoded)
-        self._pieces = _Memo(self._packed_piece)
+        self._pieces = _Memo(self._whole_piece)
 
     def _re_encoded(self, window: Ids) -> Ids:
         """The bytes of some tokens, merged from scratch."""
-        data, rank = b"".join([self._tokens[token] for token in window]), self._ranks.get
+        data, rank = b"".join([self._tokens[ord(token)] for token in window]), self._ranks.get
         parts = [data[at : at + 1] for at in range(len(data))]
         pairs = [rank(data[at : at + 2], math.inf) for at in range(len(data) - 1)]
         while pairs and (lowest := min(pairs)) != math.inf:
@@ -128,31 +143,32 @@ class Encoder:
                 pairs[at - 1] = rank(parts[at - 1] + parts[at], math.inf)
             if at < len(pairs):
                 pairs[at] = rank(parts[at] + parts[at + 1], math.inf)
-        return tuple(map(rank, parts))
+        merged = "".join(map(chr, map(rank, parts)))
+        # Most windows hold, and then key and value in the memo are one object.
+        return window if merged == window else merged
 
     def join(self, left: Ids, right: Ids) -> Ids:
         """The encoding of the bytes of two encodings. It is associative, and the empty encoding is neutral."""
         if not left or not right:
             return left + right
-        back = ahead = 1
+        windows, back, ahead = self._windows, 1, 1
         while True:
-            window = self._windows[left[-back:] + right[:ahead]]
-            if back < len(left) and window[0] != left[-back]:
-                back *= 2
-            elif ahead < len(right) and window[-1] != right[ahead - 1]:
-                ahead *= 2
-            else:
+            window = windows[left[-back:] + right[:ahead]]
+            left_holds = back >= len(left) or windows[pair := left[-back - 1] + window[0]] == pair
+            right_holds = ahead >= len(right) or windows[pair := window[-1] + right[ahead]] == pair
+            if left_holds and right_holds:
                 return left[:-back] + window + right[ahead:]
+            back, ahead = back if left_holds else 2 * back, ahead if right_holds else 2 * ahead
 
     def _by_halves(self, data: bytes) -> Ids:
         if len(data) < 2:
-            return (self._ranks[data],) if data else ()
+            return chr(self._ranks[data]) if data else ""
         return self.join(self._halves[data[: len(data) // 2]], self._halves[data[len(data) // 2 :]])
 
-    def _packed_piece(self, piece: str) -> bytes:
-        """A whole piece's ids as 32-bit numbers. If it is a token, it is that token, even if no merges lead to it."""
+    def _whole_piece(self, piece: str) -> Ids:
+        """A piece that is a token is that token, even if no merges lead to it."""
         data = piece.encode()
-        return array("i", (self._ranks[data],) if data in self._ranks else self._by_halves(data)).tobytes()
+        return chr(self._ranks[data]) if data in self._ranks else self._by_halves(data)
 
     def forget(self) -> None:
         """Free the memos now. They refer back to the encoder, so they would wait for the garbage collector."""
@@ -161,18 +177,17 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of whole texts. At a border between pieces the window is empty, so joining is concatenating."""
-        encoded = [b"".join(map(self._pieces.__getitem__, self._split(text.as_py()))) for text in texts]
-        offsets = np.cumsum([0, *map(len, encoded)]) // 4
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32))
+        encoded = ["".join(map(self._pieces.__getitem__, self._split(text.as_py()))) for text in texts]
+        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, encoded)]), _numbers("".join(encoded)))
 
     def leaf(self, parts: Sequence[bytes]) -> Stretch:
         """The stretch whose borders between pieces are those between ``parts``."""
         head = self._by_halves(parts[0])
         if len(parts) == 1:
             return Stretch(head, None, None)
-        whole = array("i", b"".join([self._pieces[part.decode()] for part in parts[1:-1]]))
+        whole = "".join([self._pieces[part.decode()] for part in parts[1:-1]])
         tail = self._by_halves(parts[-1])
-        return Stretch((*head, *whole, *tail), len(head), len(tail))
+        return Stretch(head + whole + tail, len(head), len(tail))
 
     def reduce(self, stretches: Sequence[Stretch]) -> Stretch:
         """Join neighbouring stretches pairwise. Only the piece that spans a border is touched."""
@@ -231,7 +246,7 @@ class Tokenizer:
     """
 
     def __init__(self, spark: SparkSession, vocabulary: Vocabulary, leaf_bytes: int = 1 << 16):
-        self._spark, self._shared = spark, spark.sparkContext.broadcast(vocabulary)
+        self._spark, self._shared = prepare(spark), spark.sparkContext.broadcast(vocabulary)
         self._leaf_bytes = max(leaf_bytes, *map(len, vocabulary.ranks))
 
     def _encoded_leaves(self, texts: DataFrame) -> DataFrame:
@@ -246,7 +261,7 @@ class Tokenizer:
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             encoder = Encoder(shared.value)
             for [row] in (batch.slice(at, 1).to_pylist() for batch in batches for at in range(len(batch))):
-                yield pa.RecordBatch.from_pylist([row | encoder.leaf(row["parts"])._asdict()], _NODES)
+                yield pa.RecordBatch.from_pylist([row | encoder.leaf(row["parts"]).as_row()], _NODES)
             encoder.forget()
 
         leaves = texts.mapInArrow(cut, "digest string, place long, n_places long, parts array<binary>")
@@ -259,9 +274,9 @@ class Tokenizer:
             if not encoders:
                 encoders.append(Encoder(shared.value))
             rows = children.sort_by("place").to_pylist()
-            joined = encoders[0].reduce([Stretch(tuple(row["ids"]), row["head"], row["tail"]) for row in rows])
+            joined = encoders[0].reduce(list(map(Stretch.from_row, rows)))
             above = {"place": rows[0]["parent"], "n_places": math.ceil(rows[0]["n_places"] / _FAN_IN)}
-            return pa.Table.from_pylist([rows[0] | above | joined._asdict()], _NODES)
+            return pa.Table.from_pylist([rows[0] | above | joined.as_row()], _NODES)
 
         siblings = nodes.selectExpr("*", f"place DIV {_FAN_IN} AS parent").groupBy("digest", "parent")
         return siblings.applyInArrow(join, _NODE_COLUMNS)
