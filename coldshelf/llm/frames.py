@@ -30,7 +30,7 @@ ROW_KEY = ("doc_id", "xxhash64(text) AS text_key")
 
 @contextmanager
 def shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free an action's shuffle files when it ends, rather than at some later garbage collection."""
+    """For frames that are made and run within, free shuffle files at once, not at some later garbage collection."""
     before = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:

@@ -161,9 +161,8 @@ def _epoch(
 
     turn, columns = F.xxhash64("doc_id", F.lit(seed)), "block long, state binary"
     dealt = examples.repartitionById(shards, F.pmod(turn, F.lit(shards)).cast("int")).sortWithinPartitions(turn)
-    blocks = dealt.mapInArrow(learn, columns).groupBy("block").applyInArrow(average, columns)
     with shuffles_freed(examples.sparkSession):
-        averaged = sorted(blocks.collect())
+        averaged = sorted(dealt.mapInArrow(learn, columns).groupBy("block").applyInArrow(average, columns).collect())
     shared.destroy()
     return np.frombuffer(b"".join(row.state for row in averaged), np.float32).reshape(start.shape)
 
