@@ -306,7 +306,8 @@ def run_archive(
     """
     request = ArchiveRequest(policies, as_of, purge, policy_ids, entity, only_actions)
     arguments = {"database": database.folder.location, **request.to_json()}
-    with open_run(root, "archive", arguments, listener, [policy.id for policy in request.running]) as run:
+    held = [policy.id for policy in request.running] if database.takes_parallel_runs else None
+    with open_run(root, "archive", arguments, listener, held) as run:
         return ParquetArchiver(database, run, request).carry_out()
 
 

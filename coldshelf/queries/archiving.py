@@ -14,6 +14,7 @@ from coldshelf.jobs import archive, expire
 from coldshelf.jobs.drills import run_with_stops
 from coldshelf.jobs.journal import Listener
 from coldshelf.jobs.purge import purge_verified
+from coldshelf.jobs.restore import run_restore
 from coldshelf.jobs.scheduled import catch_up, run_scheduled
 from coldshelf.jobs.storage import compact_archives
 from coldshelf.joins import union_all
@@ -21,16 +22,19 @@ from coldshelf.operators.calendars import enabled_schedules
 from coldshelf.operators.catalog import LIVE
 from coldshelf.operators.selection import listed_tables
 from coldshelf.operators.slices import rows_per_slice, rows_per_table, with_totals
+from coldshelf.plans.restore import Structure
 from coldshelf.queries.billing import AS_OF, CALLS, KINDS, RATES, TODAY, Billing, money_sum, record_columns
 from coldshelf.reports.storage import reclaimable
 from coldshelf.schemas import SLICE, TABLE
 from coldshelf.sources.archive_reader import read_rows
 from coldshelf.sources.hot import HotDatabase
+from coldshelf.sources.named_tables import InPlaceDatabase
 from coldshelf.sources.scratch import stage, store_at
 from coldshelf.sources.store import ArchiveRoot
 from coldshelf.sources.versioned import VersionedTable
 
 MONTH_ENDS = [date(2024, 6, 30), date(2024, 7, 31), date(2024, 8, 31)]
+MID_JANUARY = date(2024, 1, 15)
 
 
 def archive_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,6 +133,32 @@ def successive_archive_runs(spark: SparkSession, folder: str) -> DataFrame:
     return catch_up(billing.database_copy(), billing.empty_root(), billing.policies, MONTH_ENDS)
 
 
+def archive_in_place_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive from ordinary monthly tables and restore into them. Gives what their readers find in each partition."""
+    billing = Billing(spark, folder)
+    root = billing.empty_root()
+
+    def survey(database: InPlaceDatabase, moment: str) -> DataFrame:
+        file = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time) AS file"
+        rows = union_all(
+            spark.table(table.name).selectExpr(f"'{kind.name}' AS hot_table", "partition_month", file)
+            for kind, table in zip(KINDS, database.tables.values())
+        )
+        return stage(rows.groupBy(*rows.columns).agg(*named(**{moment: "count(*)"})), "survey")
+
+    with billing.monthly_tables() as database:
+        surveys = [survey(database, "rows_before")]
+        archive.run_archive(database, root, billing.policies, AS_OF, purge=True)
+        surveys.append(survey(database, "rows_after_archive"))
+        run_restore(database, root, billing.policies, MID_JANUARY, AS_OF, structure=Structure.STORED)
+        surveys.append(survey(database, "rows_after_restore"))
+    counts = named(**{moment: f"sum({moment})" for *_, moment in (found.columns for found in surveys)})
+    seen = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), surveys).fillna(0)
+    files = seen.groupBy("hot_table", "partition_month", "file").agg(*counts)
+    untouched = named(untouched="bool_and(rows_before = rows_after_archive AND rows_before = rows_after_restore)")
+    return files.groupBy("hot_table", "partition_month").agg(*counts, *untouched)
+
+
 def concurrent_policy_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Run each policy on its own, all at once, while this month's calls arrive. Gives each policy's final state."""
     billing = Billing(spark, folder)

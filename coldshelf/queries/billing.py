@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, timezone
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from coldshelf import schemas
+from coldshelf.functions.dates import month_of
 from coldshelf.operators.aging import DueRows, apply_policies, due_slices
 from coldshelf.operators.policies import Policies
 from coldshelf.operators.selection import work_list
 from coldshelf.schemas import BIGINT, BINARY, BOOLEAN, DATE, INT, STRING, TABLE, TIMESTAMP, RowKind, struct
-from coldshelf.session import prepare
+from coldshelf.session import prepare, side_by_side, task_count
 from coldshelf.sources.folders import Folder
 from coldshelf.sources.hot import HotDatabase, HotRows
+from coldshelf.sources.named_tables import InPlaceDatabase
 from coldshelf.sources.scratch import scratch_folder
-from coldshelf.sources.store import ArchiveRoot, Store
+from coldshelf.sources.store import PACKED_AT, ArchiveRoot, Store
 
 AS_OF = datetime(2024, 8, 31, tzinfo=timezone.utc)
 """The instant at which the tables were taken."""
@@ -153,7 +157,7 @@ class Billing:
 
     @cached_property
     def store(self) -> Store:
-        return Store.in_parquet(self.table("archive_files"))
+        return Store(self.table("archive_files").selectExpr("*", PACKED_AT))
 
     @cached_property
     def business_tables(self) -> dict[str, DataFrame]:
@@ -183,6 +187,27 @@ class Billing:
             table.link(self.location(name), "given")
         return database
 
+    @contextmanager
+    def monthly_tables(self) -> Iterator[InPlaceDatabase]:
+        """A working copy of the hot tables as ordinary tables by ``partition_month``, whose names go at the end."""
+        folder = scratch_folder(self.spark, "tables")
+        names = {kind: f"{kind.name}_{uuid.uuid4().hex[:12]}" for kind in KINDS}
+
+        def save(kind: RowKind) -> None:
+            rows = self.table(kind.name).selectExpr("*", f"{month_of(kind.date_column)} AS partition_month")
+            writer = rows.repartition(task_count(self.spark), "partition_month").write.partitionBy("partition_month")
+            writer.saveAsTable(names[kind], "parquet", path=(folder / kind.name).location)
+
+        try:
+            side_by_side(self.spark, [partial(save, kind) for kind in KINDS])
+            dated = {name: kind.date_column for kind, name in names.items()}
+            database = InPlaceDatabase(self.spark, folder / "database", dated, self.business_tables)
+            database.listing.link(self.location("table_listing"), "given")
+            yield database
+        finally:
+            for name in names.values():
+                self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
     def empty_root(self) -> ArchiveRoot:
         return ArchiveRoot(self.spark, scratch_folder(self.spark, "archive"))
 

@@ -60,9 +60,9 @@ def _measured(paths: DataFrame, folder: Folder) -> DataFrame:
     return found.selectExpr("*", f"concat({literal(folder.location + '/')}, file_path) AS location")
 
 
-def _retired(folder: Folder, *tables: VersionedTable) -> DataFrame:
-    paths = [folder.relative(Folder(file)) for table in tables for file in table.retired_files()]
-    return _measured(tables[0].spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())})), folder)
+def _retired(table: VersionedTable) -> DataFrame:
+    paths = pa.array([table.folder.relative(Folder(file)) for file in table.retired_files()], pa.string())
+    return _measured(table.spark.createDataFrame(pa.table({"file_path": paths})), table.folder)
 
 
 def reclaimable(root: ArchiveRoot, database: HotDatabase | None = None) -> DataFrame:
@@ -83,9 +83,9 @@ def reclaimable(root: ArchiveRoot, database: HotDatabase | None = None) -> DataF
     unshared = loose.join(files.join(unwanted, "file_name", "left_anti"), "file_path", "left_anti")
     found = {
         "archive": packed.unionByName(_measured(unshared.where(stays_under_root("file_path")), root.folder)),
-        "old_store_version": _retired(root.folder, root.catalog, root.files),
+        "old_store_version": _retired(root.catalog).union(_retired(root.files)),
     }
     if database is not None:
         tables = *database.tables.values(), database.listing, database.columns
-        found["old_hot_version"] = _retired(database.folder, *tables)
+        found["old_hot_version"] = union_all(map(_retired, tables))
     return union_all(part.selectExpr(f"'{role}' AS role", "*") for role, part in found.items())

@@ -103,6 +103,10 @@ class Folder:
         system, path = self._resolve(name)
         return system.get_file_info(path)
 
+    def make(self) -> None:
+        system, path = self._resolve("")
+        system.create_dir(path)
+
     def children(self, name: str = "") -> list[fs.FileInfo]:
         """What lies directly in a subfolder, by name; nothing if it does not exist."""
         system, path = self._resolve(name)

@@ -30,24 +30,26 @@ class HotDatabase:
     those in the session's catalog.
     """
 
+    takes_parallel_runs = True
+
     def __init__(
         self, spark: SparkSession, location: str | Folder, business_tables: Mapping[str, DataFrame] | None = None
     ):
         self.spark = prepare(spark)
         self.folder = Folder.at(spark, location)
         self.business_tables = dict(business_tables or {})
+        self.tables = self._open_tables()
+        self.kinds = list(self.tables)
+        self.listing = VersionedTable(spark, self.folder / "listing", LISTING)
+        self.columns = VersionedTable(spark, self.folder / "columns", COLUMNS)
+
+    def _open_tables(self) -> dict[RowKind, VersionedTable]:
         described = self.folder.read_json("kinds.json")
         if described is None:
             raise FileNotFoundError(f"no hot database at {self.folder.location}")
-        self.kinds = [
-            RowKind(**{**kind, "payload": StructType.fromJson(kind["payload"])}) for kind in described["kinds"]
-        ]
-        self.tables = {
-            kind: VersionedTable(spark, self.folder / "rows" / kind.name, kind.schema, kind.date_column)
-            for kind in self.kinds
-        }
-        self.listing = VersionedTable(spark, self.folder / "listing", LISTING)
-        self.columns = VersionedTable(spark, self.folder / "columns", COLUMNS)
+        kinds = [RowKind(**{**kind, "payload": StructType.fromJson(kind["payload"])}) for kind in described["kinds"]]
+        rows = self.folder / "rows"
+        return {kind: VersionedTable(self.spark, rows / kind.name, kind.schema, kind.date_column) for kind in kinds}
 
     @classmethod
     def create(

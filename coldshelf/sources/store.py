@@ -12,6 +12,14 @@ from coldshelf.session import prepare
 from coldshelf.sources.folders import Folder
 from coldshelf.sources.versioned import VersionedTable
 
+PACKED_AT = """nvl2(file_data,
+    (_metadata.file_path AS holder, _metadata.file_block_start AS split, _metadata.row_index AS row), NULL
+) AS packed_at"""
+"""For rows read straight from Parquet, the address of a packed file.
+
+Readers join and shuffle it in place of the bytes, and fetch these in the task that parses them.
+"""
+
 
 class Store:
     """A fixed set of archive files, described by rows of ``schemas.FILES``.
@@ -25,15 +33,6 @@ class Store:
         self.folder = folder
         self._whole = files
 
-    @classmethod
-    def in_parquet(cls, files: DataFrame, folder: Folder | None = None) -> Store:
-        """A store whose rows are read straight from Parquet. Each packed file then says where it is ``packed_at``.
-
-        Readers join and shuffle that address in place of the bytes, and fetch the bytes in the task that parses them.
-        """
-        address = "(_metadata.file_path AS holder, _metadata.file_block_start AS split, _metadata.row_index AS row)"
-        return cls(files.selectExpr("*", f"nvl2(file_data, {address}, NULL) AS packed_at"), folder)
-
     def narrowed(self, files: DataFrame) -> Store:
         """The store with some of its ``files``, which may have further columns."""
         part = copy.copy(self)
@@ -67,9 +66,9 @@ class ArchiveRoot:
         self.spark = prepare(spark)
         self.folder = Folder.at(spark, location)
         self.catalog = VersionedTable(spark, self.folder / "_catalog", CATALOG, by_month_of="content_date")
-        self.files = VersionedTable(spark, self.folder / "_files", FILES)
+        self.files = VersionedTable(spark, self.folder / "_files", FILES, by_month_of="modified_at")
         self.superseded = VersionedTable(spark, self.folder / "_superseded", struct(superseded_name=STRING))
         self.unlisted = VersionedTable(spark, self.folder / "_unlisted", struct(file_path=STRING))
 
     def store(self) -> Store:
-        return Store.in_parquet(self.files.read(), self.folder)
+        return Store(self.files.scan(None, PACKED_AT), self.folder)

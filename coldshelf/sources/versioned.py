@@ -107,7 +107,8 @@ class VersionedTable:
     def has(self, tag: str) -> bool:
         return any(commit.tag == tag for commit in self._history())
 
-    def _scan(self, files: Sequence[str] | None, *extra: str) -> DataFrame:
+    def scan(self, files: Sequence[str] | None, *extra: str) -> DataFrame:
+        """Rows with ``extra`` columns, which may refer to ``_metadata``."""
         by_base = defaultdict(list)
         for file in self.current().files if files is None else files:
             by_base[_base_path(file)].append(file)
@@ -119,10 +120,10 @@ class VersionedTable:
 
     def read(self, files: Sequence[str] | None = None) -> DataFrame:
         """The current rows, or those in the given files. Later changes do not affect the result."""
-        return self._scan(files)
+        return self.scan(files)
 
     def read_with_files(self, files: Sequence[str] | None = None) -> DataFrame:
-        return self._scan(files, f"_metadata.file_path AS {DATA_FILE}")
+        return self.scan(files, f"_metadata.file_path AS {DATA_FILE}")
 
     def read_added(self, since: Version) -> DataFrame:
         """The rows of the files that came after an earlier version."""

@@ -500,3 +500,15 @@ def concurrent_policy_runs(world):
         saved = [len(result.saved) for result in results.values() if result.policy.id == policy_id and result.saved]
         hot = world.by_table()
         yield policy_id, len(saved), sum(saved), sum(len(hot[table]) for table in tables), len(dropped & set(tables))
+
+
+@expects(empty_archive=True)
+def archive_in_place_job(world):
+    def per_month(rows):
+        return Counter((row.kind, row.slice[2] and row.slice[2].replace(day=1)) for row in rows)
+
+    before = per_month(world.hot)
+    results, _ = world.archive(TODAY)
+    left = per_month(world.hot)
+    back = per_month(row for key, result in results.items() if key[2] <= date(2024, 1, 15) for row in result.saved)
+    return [(*key, rows, left[key], left[key] + back[key], rows == left[key]) for key, rows in before.items()]
