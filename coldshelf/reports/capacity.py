@@ -24,6 +24,11 @@ from coldshelf.sources.store import Store
 _FITTING_PASSES = 3
 
 
+def _median(value: str, times: str) -> str:
+    """The median of doubles cut to three digits, so that its state is small however many values there are."""
+    return f"percentile(double(format_string('%.2e', {value})), 0.5, {times})"
+
+
 def sized_entries(catalog: DataFrame, store: Store) -> DataFrame:
     """The entries, live or not, that have a file with some bytes, with its ``size_bytes``."""
     return catalog.join(store.sizes().where("size_bytes > 0"), "file_name")
@@ -33,7 +38,7 @@ def sized_entries(catalog: DataFrame, store: Store) -> DataFrame:
 class SizeModel:
     """An archive's size as a fixed ``overhead`` plus a number of bytes per row that depends on its schema.
 
-    Both are fitted by exact medians, in turns. Cut files and giant notes then pull on neither, and the same
+    Both are fitted by medians, in turns. Cut files and giant notes then pull on neither, and the same
     examples always give the same model. ``usual_rate`` serves schemas without examples.
     """
 
@@ -43,17 +48,17 @@ class SizeModel:
 
     @classmethod
     def fit(cls, examples: DataFrame) -> SizeModel:
-        """Learn from ``schemaname``, ``content_rows`` and ``size_bytes``. Rounding keeps the medians' state small."""
+        """Learn from ``schemaname``, ``content_rows`` and ``size_bytes``."""
         counts = stage(examples.groupBy("schemaname", "content_rows", "size_bytes").count(), "sizes")
         with_rows = counts.where("content_rows > 0")
 
         def rate(overhead: float) -> str:
-            return f"percentile(round((size_bytes - {overhead}D) / content_rows, 1), 0.5, count * content_rows)"
+            return _median(f"(size_bytes - {overhead}D) / content_rows", "count * content_rows")
 
         overhead = 0.0
         for _ in range(_FITTING_PASSES):
             rates = with_rows.groupBy("schemaname").agg(*named(rate=rate(overhead or 0.0)))
-            rest = "percentile(round(size_bytes - coalesce(rate, 0) * content_rows), 0.5, count)"
+            rest = _median("size_bytes - coalesce(rate, 0) * content_rows", "count")
             overhead = counts.join(rates, "schemaname", "left").selectExpr(rest).first()[0]
         usual = with_rows.selectExpr(rate(overhead or 0.0)).first()[0]
         return cls(overhead, usual or 0.0, with_rows.groupBy("schemaname").agg(*named(rate=rate(overhead or 0.0))))
