@@ -71,12 +71,14 @@ class _TreeBuilder:
         self.nodes = [Node(None, "body")]
         self._current, self._open = self.nodes[0], Counter()
         self._run: list[str] = []
-        self._in_link, self._link_chars, self._links = False, 0, 0
+        self._link_chars = self._links = 0
+        # The block in which the open link began. A link that is never closed ends with it.
+        self._link_block: Node | None = None
 
     def text(self, raw: str) -> None:
         text = unescape(_OVERLONG_NUMBER.sub(r"&#\1", raw)) if "&" in raw else raw
         self._run.append(text)
-        if self._in_link:
+        if self._link_block:
             self._link_chars += len(" ".join(text.split()))
 
     def end_run(self) -> None:
@@ -105,7 +107,8 @@ class _TreeBuilder:
             self._run.append(" " * (tag in ("br", "hr")))
             return
         if tag == "a":
-            self._in_link, self._links = "href" in attributes.lower(), self._links + 1
+            self._link_block = self._current if "href" in attributes.lower() else None
+            self._links += 1
         is_plain = not attributes and tag not in _FURNITURE_TAGS and tag != "header"
         names, furniture = (frozenset(), False) if is_plain else self._describe(tag, attributes)
         if furniture or tag in PARAGRAPHS or tag in _CONTAINERS or self._open[tag]:
@@ -118,16 +121,18 @@ class _TreeBuilder:
 
     def end(self, tag: str) -> None:
         if tag == "a":
-            self._in_link = False
+            self._link_block = None
         if self._open[tag] or tag in PARAGRAPHS or tag in _CONTAINERS:
             self.end_run()
-        while self._open[tag] and self._close() != tag:
-            self._in_link = False
+        still_open = max(self._open[tag] - 1, 0)
+        while self._open[tag] > still_open:
+            self._close()
 
-    def _close(self) -> str:
+    def _close(self) -> None:
         closed, self._current = self._current, self._current.parent
         self._open[closed.tag] -= 1
-        return closed.tag
+        if closed is self._link_block:
+            self._link_block = None
 
 
 def parse_blocks(html: str) -> list[Node]:

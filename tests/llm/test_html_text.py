@@ -39,6 +39,7 @@ PAGES = {
         "unbroken link, a&b <i> é 1 < 2 open last",
     ),
     "hidden": (f'<div>{BODY}<p hidden>no</p><span style="display: none">no</span></div>', TEXT),
+    "unclosed link": (f'<div><a href="/">Home</div><div>{BODY}</div>', TEXT),
     "plain text": ("just words", "just words"),
     "only furniture": (f"<nav>{LINKS}</nav><footer>{ONE}</footer>", ""),
     "deep": ("<div>" * 30_000 + BODY, TEXT),
