@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldshelf.joins import union_all
-from coldshelf.llm.frames import annotate, settle
+from coldshelf.llm.frames import Shared, annotate, settle
 from coldshelf.llm.words import ranges
 from coldshelf.session import prepare, task_count
 
@@ -58,7 +58,7 @@ Ids = str
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Tokens with their ranks, which are also their ids, and the pattern that splits a text into pieces."""
+    """Tokens with their ranks, which are also their ids, and the pattern, without groups, of a text's pieces."""
 
     ranks: dict[bytes, int]
     pattern: str = SPLIT_PATTERN
@@ -246,7 +246,7 @@ class Tokenizer:
     """
 
     def __init__(self, spark: SparkSession, vocabulary: Vocabulary, leaf_bytes: int = 1 << 16):
-        self._spark, self._shared = prepare(spark), spark.sparkContext.broadcast(vocabulary)
+        self._spark, self._shared = prepare(spark), Shared(spark, vocabulary)
         self._leaf_bytes = max(leaf_bytes, *map(len, vocabulary.ranks))
 
     def _encoded_leaves(self, texts: DataFrame) -> DataFrame:

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from functools import cached_property
 from itertools import count
+from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,8 @@ from coldshelf.functions.sql_text import identifier
 from coldshelf.llm.words import run_starts
 from coldshelf.sources.scratch import stage
 
+Value = TypeVar("Value")
+
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 PIECE_BYTES = 2 << 20
@@ -28,6 +33,17 @@ ROW_KEY = ("doc_id", "xxhash64(text) AS text_key")
 """Tells documents apart even where ids are null or repeated."""
 
 
+class Shared(Generic[Value]):
+    """A broadcast of one of this package's objects. Like a task's code, it needs no package on the executors."""
+
+    def __init__(self, spark: SparkSession, value: Value):
+        self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    @cached_property
+    def value(self) -> Value:
+        return cloudpickle.loads(self._pickled.value)
+
+
 @contextmanager
 def shuffles_freed(spark: SparkSession) -> Iterator[None]:
     """For frames that are made and run within, free shuffle files at once, not at some later garbage collection."""

@@ -28,6 +28,8 @@ class Bags(NamedTuple):
     @classmethod
     def of(cls, texts: pa.Array, width: int) -> Bags:
         """Shingles of ``width`` folded words, for up to 16,384 texts. Fewer words, but not none, are one shingle."""
+        if len(texts) > 1 << (64 - _SHINGLE_BITS):
+            raise ValueError(f"{len(texts)} texts are too many for one block")
         words = Words.folded(texts)
         # Each text is followed by blanks, which fill up the only shingle of a short one.
         first = words.first + width * np.arange(len(texts) + 1)

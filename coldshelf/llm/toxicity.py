@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldshelf.llm.frames import packed, settle, shuffles_freed, text_pieces, unpacked
+from coldshelf.llm.frames import Shared, packed, settle, shuffles_freed, text_pieces, unpacked
+from coldshelf.llm.label_model import logistic
 from coldshelf.llm.words import GOLDEN, Words, mix, run_starts
 
 _BLOCK_VALUES = 1 << 15
@@ -67,10 +68,6 @@ class Features:
         return keys >> self.bits, keys & (self.slots - 1)
 
 
-def _probability(margins: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -margins))
-
-
 @dataclass(frozen=True)
 class Ftrl:
     """The optimiser. A slot's learning rate is ``alpha / (beta + sqrt(n))``.
@@ -102,7 +99,7 @@ class Ftrl:
                 sums, values = state.take(touched, axis=0), features.values(touched)
                 weights = self.weights(sums)
                 terms = np.repeat(weights * values, np.diff(firsts, append=len(row)))
-                errors = _probability(np.bincount(row, terms, len(labels))) - labels
+                errors = logistic(np.bincount(row, terms, len(labels))) - labels
                 gradients = np.add.reduceat(errors[row], firsts) * values
                 z, n = sums.T
                 z += gradients - weights * (np.sqrt(n + gradients**2) - np.sqrt(n)) / self.alpha
@@ -127,7 +124,7 @@ class ToxicityModel:
         for piece in text_pieces([pa.record_batch([texts], ["text"])]):
             rows, slots = self.features.of(piece["text"], wanted)
             margins.append(np.bincount(rows, terms[slots], len(piece)))
-        return _probability(np.concatenate(margins))
+        return logistic(np.concatenate(margins))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
@@ -193,7 +190,7 @@ def train_toxicity(
 
 
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession, model)
 
     def scores(texts: pa.Array) -> pa.Array:
         return pa.array(shared.value.scores(texts))
