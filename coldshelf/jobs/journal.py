@@ -16,7 +16,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from coldshelf.sources.folders import Folder
+from coldshelf.sources.folders import NO_CHECKSUM_FILES, Folder
 from coldshelf.sources.store import ArchiveRoot
 
 log = logging.getLogger(__name__)
@@ -98,7 +98,7 @@ class Run:
 
         def store() -> dict:
             frame, target = compute(), self.folder.fresh(name)
-            frame.write.parquet(target.location)
+            frame.write.options(**NO_CHECKSUM_FILES).parquet(target.location)
             return {"folder": self.folder.relative(target), "schema": frame.schema.jsonValue()}
 
         self.remember(name, store)

@@ -138,22 +138,22 @@ def archive_in_place_job(spark: SparkSession, folder: str) -> DataFrame:
     billing = Billing(spark, folder)
     root = billing.empty_root()
 
-    def survey(database: InPlaceDatabase, moment: str) -> DataFrame:
+    def tally(database: InPlaceDatabase, moment: str) -> DataFrame:
         file = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time) AS file"
         rows = union_all(
             spark.table(table.name).selectExpr(f"'{kind.name}' AS hot_table", "partition_month", file)
             for kind, table in zip(KINDS, database.tables.values())
         )
-        return stage(rows.groupBy(*rows.columns).agg(*named(**{moment: "count(*)"})), "survey")
+        return stage(rows.groupBy(*rows.columns).agg(*named(**{moment: "count(*)"})), "tally")
 
     with billing.monthly_tables() as database:
-        surveys = [survey(database, "rows_before")]
+        tallies = [tally(database, "rows_before")]
         archive.run_archive(database, root, billing.policies, AS_OF, purge=True)
-        surveys.append(survey(database, "rows_after_archive"))
+        tallies.append(tally(database, "rows_after_archive"))
         run_restore(database, root, billing.policies, MID_JANUARY, AS_OF, structure=Structure.STORED)
-        surveys.append(survey(database, "rows_after_restore"))
-    counts = named(**{moment: f"sum({moment})" for *_, moment in (found.columns for found in surveys)})
-    seen = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), surveys).fillna(0)
+        tallies.append(tally(database, "rows_after_restore"))
+    counts = named(**{moment: f"sum({moment})" for *_, moment in (found.columns for found in tallies)})
+    seen = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies).fillna(0)
     files = seen.groupBy("hot_table", "partition_month", "file").agg(*counts)
     untouched = named(untouched="bool_and(rows_before = rows_after_archive AND rows_before = rows_after_restore)")
     return files.groupBy("hot_table", "partition_month").agg(*counts, *untouched)

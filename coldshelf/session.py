@@ -25,6 +25,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # One job generates more classes than the default 100, so each stream batch would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Tables are read by lists of files. Looking up a hundred directly is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Unlike the default, this type keeps statistics, so cutoffs can skip row groups of rewritten tables.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

@@ -18,16 +18,13 @@ from coldshelf.joins import broadcast_if_small
 from coldshelf.schemas import BOOLEAN, FILES, SLICE, STRING, RowKind, struct
 from coldshelf.session import task_count
 from coldshelf.sources import file_tasks
-from coldshelf.sources.folders import Folder
+from coldshelf.sources.folders import NO_CHECKSUM_FILES, Folder
 from coldshelf.sources.store import Store
 from coldshelf.sources.tasks import map_rows
 
 MAX_PART_ROWS = 2_000_000
 MIN_PART_ROWS = 10_000
 
-# Gzip has its own checksum, so a mounted file system need not put a .crc file beside every part.
-_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
-
 _CHECKSUMMED = StructType([*FILES, *struct(sha256=STRING)])
 _LISTED = StructType([*FILES, *struct(is_folder=BOOLEAN)])
 
@@ -86,7 +83,7 @@ def write_slices(slices: DataFrame, load: Load, kind: RowKind, target: Folder) -
         spread_slices(slices, load, kind, **_PARTITIONS)
         .select(*_PARTITIONS, *named(**fields))
         .write.partitionBy(*_PARTITIONS)
-        .options(**archive_text.CSV_WRITER_OPTIONS, **_NO_CHECKSUM_FILES, maxRecordsPerFile=2 * MAX_PART_ROWS)
+        .options(**archive_text.CSV_WRITER_OPTIONS, **NO_CHECKSUM_FILES, maxRecordsPerFile=2 * MAX_PART_ROWS)
         .csv(target.location)
     )
 

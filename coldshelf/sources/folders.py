@@ -19,6 +19,9 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+"""Write options. Gzip and Parquet have their own checksums, so a mounted file system need not add .crc files."""
+
 _LOCATION = re.compile(r"(?:([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?)?(/.*|)", re.DOTALL)
 
 _HIDDEN = re.compile(r"(?:^|/)(?:\.|_[^=/]*(?:/|$))")

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from coldshelf.functions.sql_text import identifier
 from coldshelf.joins import union_all
-from coldshelf.sources.folders import Folder, path_of
+from coldshelf.sources.folders import NO_CHECKSUM_FILES, Folder, path_of
 
 DATA_FILE = "_data_file"
 """The column in which ``read_with_files`` gives the URI of each row's Parquet file."""
@@ -160,7 +160,7 @@ class VersionedTable:
         while months != set() and not self.has(tag):
             with self._turn:
                 files = affected(self.current().files)
-                written = self._write(change(self.read(files)), gathered=True)
+                written = self._write(change(self.read(files)))
                 self._commit(Commit(tag, written, files), lambda current: affected(current) == files)
 
     def rewrite(
@@ -182,7 +182,7 @@ class VersionedTable:
                 files = self._successors(named)
                 sizes = self._row_counts(files)
                 remaining = [file for file in sorted(files) if sizes.get(path_of(file), 0) != losses.get(path_of(file))]
-                written = self._write(change(self.read(remaining))) if remaining else []
+                written = self._write(change(self.read(remaining)), gathered=False) if remaining else []
                 removed = sum(sizes.values()) - sum(self._row_counts(written).values())
                 if removed != expect_removed:
                     error = UnexpectedRowCount if files == named else ChangedMeanwhile
@@ -203,7 +203,7 @@ class VersionedTable:
 
     def _successors(self, files: set[str]) -> set[str]:
         """The files that now have what is left of the rows of some files."""
-        for commit in self._history():
+        for commit in [] if files.issubset(self.current().files) else self._history():
             if not files.isdisjoint(commit.removed):
                 if not commit.thinned:
                     raise ChangedMeanwhile(f"{self.folder.location} was edited by {commit.tag}")
@@ -215,13 +215,13 @@ class VersionedTable:
         counts = self.read_with_files(sorted(files)).groupBy(DATA_FILE).count().collect() if files else []
         return {path_of(unquote(uri)): rows for uri, rows in counts}
 
-    def _write(self, rows: DataFrame, gathered: bool = False) -> list[str]:
+    def _write(self, rows: DataFrame, gathered: bool = True) -> list[str]:
         """``gathered`` spends a shuffle on having few files per month."""
         target, rows = self.folder.fresh("data"), rows.to(self.schema)
         if self._time:
             rows = rows.withColumn(_MONTH, self._month)
             rows = (rows.hint("rebalance", _MONTH) if gathered else rows).sortWithinPartitions(_MONTH, self._time)
-        rows.write.parquet(target.location, partitionBy=self._time and _MONTH)
+        rows.write.options(**NO_CHECKSUM_FILES).parquet(target.location, partitionBy=self._time and _MONTH)
         return parquet_files(target)
 
     def _commit(self, commit: Commit, still_fits: Callable[[list[str]], bool] = lambda files: True) -> None:
