@@ -16,11 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldshelf.llm.frames import Shared, packed, settle, shuffles_freed, text_pieces, unpacked
+from coldshelf.functions.sql_text import named
+from coldshelf.llm.frames import Shared, settle, shuffles_freed, text_pieces
 from coldshelf.llm.label_model import logistic
 from coldshelf.llm.words import GOLDEN, Words, mix, run_starts
 
-_BLOCK_VALUES = 1 << 15
+_State = tuple[np.ndarray, np.ndarray]
+"""Some slots, at most all, and the optimiser's two sums for each."""
 
 
 @dataclass(frozen=True)
@@ -86,6 +88,11 @@ class Ftrl:
         z, n = state.T
         return -np.sign(z) * np.maximum(np.abs(z) - self.l1, 0) / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
+    def promising(self, state: np.ndarray) -> np.ndarray:
+        """The slots whose sums are worth keeping for another pass. The others are nowhere near getting a weight."""
+        z, n = state.T
+        return np.flatnonzero(np.maximum(np.abs(z), np.sqrt(n)) > self.l1 / 10)
+
     def learn(self, state: np.ndarray, features: Features, examples: Iterable[pa.RecordBatch]) -> None:
         """Update ``state`` by one pass over rows of ``text`` and ``label``."""
         for piece in text_pieces(examples):
@@ -109,7 +116,7 @@ class Ftrl:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The weights that are not zero, and their slots in ascending order. There are at most ``features.slots``."""
+    """The weights that are not zero, and their slots. There are at most ``features.slots``."""
 
     features: Features
     slots: np.ndarray
@@ -140,28 +147,23 @@ def _examples(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) ->
     return settle(examples, "examples")
 
 
-def _epoch(
-    examples: DataFrame, start: np.ndarray, features: Features, optimiser: Ftrl, shards: int, seed: int
-) -> np.ndarray:
-    """The state after one more pass: shards learn side by side, and a shuffle averages their states block by block."""
+def _epoch(examples: DataFrame, start: _State, features: Features, optimiser: Ftrl, shards: int, seed: int) -> _State:
+    """The state after one more pass: shards learn side by side, and a shuffle averages what they pass on."""
     shared = examples.sparkSession.sparkContext.broadcast(start)
 
     def learn(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state = shared.value.copy()
+        state, (slots, sums) = np.zeros((features.slots, 2), np.float32), shared.value
+        state[slots] = sums
         optimiser.learn(state, features, shard)
-        offsets = np.append(np.arange(0, state.size, _BLOCK_VALUES), state.size)
-        yield pa.record_batch([offsets[:-1], packed(state.ravel(), offsets)], ["block", "state"])
-
-    def average(blocks: pa.Table) -> pa.Table:
-        mean = unpacked(blocks["state"].sort(), np.float32).reshape(len(blocks), -1).mean(axis=0)
-        return pa.table([blocks["block"][:1], packed(mean, [0, len(mean)])], ["block", "state"])
+        slots = optimiser.promising(state)
+        yield pa.record_batch({"slot": slots, "z": state[slots, 0], "n": state[slots, 1]})
 
-    turn, columns = F.xxhash64("doc_id", F.lit(seed)), "block long, state binary"
+    turn = F.xxhash64("doc_id", F.lit(seed))
     dealt = examples.repartitionById(shards, F.pmod(turn, F.lit(shards)).cast("int")).sortWithinPartitions(turn)
+    means = named(z=f"float(sum(z) / {shards})", n=f"float(sum(n) / {shards})")
     with shuffles_freed(examples.sparkSession):
-        averaged = sorted(dealt.mapInArrow(learn, columns).groupBy("block").applyInArrow(average, columns).collect())
-    shared.destroy()
-    return np.frombuffer(b"".join(row.state for row in averaged), np.float32).reshape(start.shape)
+        averaged = dealt.mapInArrow(learn, "slot long, z float, n float").groupBy("slot").agg(*means).toArrow()
+    return averaged["slot"].to_numpy(), np.column_stack([averaged["z"], averaged["n"]])
 
 
 def train_toxicity(
@@ -181,12 +183,11 @@ def train_toxicity(
     """
     examples = _examples(docs, labels, label, max_rows)
     shards = math.ceil(examples.count() / shard_rows)
-    state = np.zeros((features.slots, 2), np.float32)
+    state = np.zeros(0, np.int64), np.zeros((0, 2), np.float32)
     for epoch in range(epochs if shards else 0):
         state = _epoch(examples, state, features, optimiser, shards, seed=epoch)
-    weights = optimiser.weights(state)
-    slots = np.flatnonzero(weights)
-    return ToxicityModel(features, slots, weights[slots])
+    slots, weights = state[0], optimiser.weights(state[1])
+    return ToxicityModel(features, slots[weights != 0], weights[weights != 0])
 
 
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:
