@@ -93,8 +93,12 @@ class Ftrl:
         z, n = state.T
         return np.flatnonzero(np.maximum(np.abs(z), np.sqrt(n)) > self.l1 / 10)
 
-    def learn(self, state: np.ndarray, features: Features, examples: Iterable[pa.RecordBatch]) -> None:
-        """Update ``state`` by one pass over rows of ``text`` and ``label``."""
+    def learn(self, state: np.ndarray, features: Features, examples: Iterable[pa.RecordBatch], last: bool) -> None:
+        """Update ``state`` by one pass over rows of ``text`` and ``label``.
+
+        Common words' weights sway with every step, so the ``last`` pass ends on the mean of ``z`` over its steps.
+        """
+        steps, lateness = 0, np.zeros(len(state), np.float32)
         for piece in text_pieces(examples):
             rows, slots = features.of(piece["text"])
             labels = piece["label"].to_numpy()
@@ -109,9 +113,14 @@ class Ftrl:
                 errors = logistic(np.bincount(row, terms, len(labels))) - labels
                 gradients = np.add.reduceat(errors[row], firsts) * values
                 z, n = sums.T
-                z += gradients - weights * (np.sqrt(n + gradients**2) - np.sqrt(n)) / self.alpha
+                change = gradients - weights * (np.sqrt(n + gradients**2) - np.sqrt(n)) / self.alpha
+                z += change
                 n += gradients**2
                 state[touched] = sums
+                if last:
+                    lateness[touched] += steps * change
+                    steps += 1
+        state[:, 0] -= lateness / max(steps, 1)
 
 
 @dataclass(frozen=True)
@@ -147,14 +156,16 @@ def _examples(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) ->
     return settle(examples, "examples")
 
 
-def _epoch(examples: DataFrame, start: _State, features: Features, optimiser: Ftrl, shards: int, seed: int) -> _State:
+def _epoch(
+    examples: DataFrame, start: _State, features: Features, optimiser: Ftrl, shards: int, seed: int, last: bool
+) -> _State:
     """The state after one more pass: shards learn side by side, and a shuffle averages what they pass on."""
     shared = examples.sparkSession.sparkContext.broadcast(start)
 
     def learn(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state, (slots, sums) = np.zeros((features.slots, 2), np.float32), shared.value
         state[slots] = sums
-        optimiser.learn(state, features, shard)
+        optimiser.learn(state, features, shard, last)
         slots = optimiser.promising(state)
         yield pa.record_batch({"slot": slots, "z": state[slots, 0], "n": state[slots, 1]})
 
@@ -185,7 +196,7 @@ def train_toxicity(
     shards = math.ceil(examples.count() / shard_rows)
     state = np.zeros(0, np.int64), np.zeros((0, 2), np.float32)
     for epoch in range(epochs if shards else 0):
-        state = _epoch(examples, state, features, optimiser, shards, seed=epoch)
+        state = _epoch(examples, state, features, optimiser, shards, seed=epoch, last=epoch == epochs - 1)
     slots, weights = state[0], optimiser.weights(state[1])
     return ToxicityModel(features, slots[weights != 0], weights[weights != 0])
 
