@@ -13,6 +13,7 @@ leaves that are encoded by different tasks, and shuffles join these, level by le
 from __future__ import annotations
 
 import base64
+import gc
 import math
 import sys
 from collections.abc import Callable, Iterator, Sequence
@@ -171,9 +172,12 @@ class Encoder:
         return chr(self._ranks[data]) if data in self._ranks else self._by_halves(data)
 
     def forget(self) -> None:
-        """Free the memos now. They refer back to the encoder, so they would wait for the garbage collector."""
+        """Give back the memos' memory, and that of earlier encoders, since the worker lives on for other tasks."""
         for memo in self._halves, self._windows, self._pieces:
             memo.clear()
+        gc.collect()
+        for pool in pa.default_memory_pool(), pa.system_memory_pool():
+            pool.release_unused()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of whole texts. At a border between pieces the window is empty, so joining is concatenating."""
