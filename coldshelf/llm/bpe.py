@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldshelf.joins import union_all
-from coldshelf.llm.frames import Shared, annotate, settle
+from coldshelf.llm.frames import Shared, annotate, packed, settle
 from coldshelf.llm.words import ranges
 from coldshelf.session import prepare, task_count
 
@@ -294,12 +294,8 @@ class Tokenizer:
                 return union_all(roots)
             nodes = settle(self._parents(nodes), "nodes")
 
-    def encode(self, docs: DataFrame) -> DataFrame:
-        """Add ``ids``, the tokens of the whole ``text``. Special tokens' names in it are ordinary text.
-
-        Every row gives one row, and no other column is looked at. Null and empty texts have no tokens. Bytes that are
-        not UTF-8 are taken as U+FFFD.
-        """
+    def _encoded(self, docs: DataFrame, columns: Callable[[Column], dict[str, Column]]) -> DataFrame:
+        """Add the ``columns`` that are made from each text's ids."""
         shared = self._shared
 
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -310,8 +306,36 @@ class Tokenizer:
         text, is_long = F.expr("make_valid_utf8(coalesce(text, ''))"), f"octet_length(text) > {self._leaf_bytes}"
         short, long = docs.where(f"({is_long}) IS NOT TRUE"), docs.where(is_long)
         roots = self._reduced(long.select(F.sha2("text", 256).alias("digest"), text.alias("text")).distinct())
-        long = annotate(long, roots, on="sha2(doc.text, 256) = fact.digest", ids="fact.ids")
-        return short.withColumn("ids", F.arrow_udf(encode, "array<int>")(text)).union(long)
+        long = annotate(long, roots, on="sha2(doc.text, 256) = fact.digest", **columns(F.col("fact.ids")))
+        return short.withColumns(columns(F.arrow_udf(encode, "array<int>")(text))).union(long)
+
+    def encode(self, docs: DataFrame) -> DataFrame:
+        """Add ``ids``, the tokens of the whole ``text``. Special tokens' names in it are ordinary text.
+
+        Every row gives one row, and no other column is looked at. Null and empty texts have no tokens. Bytes that are
+        not UTF-8 are taken as U+FFFD.
+        """
+        return self._encoded(docs, lambda ids: {"ids": ids})
+
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Like ``encode``, and add the bytes ``decoded`` from the ids, and ``packed_ids`` for training loaders.
+
+        Those are the ids as little-endian unsigned 32-bit integers. Both columns are empty for null and empty texts.
+        A task needs one Python worker for all this, whereas ``decode`` after ``encode`` starts a second.
+        """
+        shared, names = self._shared, ("ids", "packed_ids", "decoded")
+
+        def with_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            decoder = Decoder(shared.value)
+            for lists in batches:
+                packed_ids = packed(np.asarray(lists.values, "<i4"), lists.offsets)
+                yield pa.StructArray.from_arrays([lists, packed_ids, decoder.decode(lists)], names)
+
+        def columns(ids: Column) -> dict[str, Column]:
+            result = F.arrow_udf(with_bytes, "ids array<int>, packed_ids binary, decoded binary")(ids)
+            return {name: result[name] for name in names}
+
+        return self._encoded(docs, columns)
 
     def decode(self, ids: str | Column) -> Column:
         """The bytes of a list of ids, concatenated up a tree of halves.

@@ -7,12 +7,9 @@ text). Bulky results are reported as SHA-256 digests, so that two runs are cheap
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from coldshelf.llm.bpe import Tokenizer, Vocabulary
 from coldshelf.llm.chat import format_chats, link_replies
@@ -70,20 +67,11 @@ def near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicate_classes(read_table(spark, sf_dir, "documents")).select("doc_id", "class_id")
 
 
-def _id_digests(lists: pa.Array) -> pa.Array:
-    ids, offsets = lists.values.to_numpy().astype("<u4"), lists.offsets.to_pylist()
-    return pa.array([hashlib.sha256(ids[a:b]).hexdigest() for a, b in zip(offsets, offsets[1:])], pa.string())
-
-
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's token count, a digest of its ids, and a digest of the bytes that they decode to."""
-    tokenizer = default_tokenizer(spark)
-    return tokenizer.encode(read_table(spark, sf_dir, "documents")).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_id_digests, "string")("ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
-    )
+    encoded = default_tokenizer(spark).round_trip(read_table(spark, sf_dir, "documents"))
+    digests = "sha2(packed_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
+    return encoded.selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", *digests)
 
 
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:

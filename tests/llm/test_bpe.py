@@ -1,5 +1,6 @@
 import os
 import random
+import struct
 from collections import Counter
 
 import pyarrow as pa
@@ -58,6 +59,22 @@ def test_long_texts_are_joined_across_tasks_and_decode_back(spark):
     assert_extras_kept(found, "ids")
 
 
+def test_a_round_trip_needs_one_python_step_for_short_texts_and_one_for_long(spark):
+    vocabulary = read_vocabulary()
+    tokenizer, library = Tokenizer(spark, vocabulary, leaf_bytes=150), library_encoding(vocabulary)
+    rows = [(1, None), (2, ""), (None, "it's  fine 😀"), (4, "a long one, " * 90), (5, "twice"), (5, "twice")]
+    trip = tokenizer.round_trip(documents(spark, rows).selectExpr("*", "7 AS Decoded"))
+    assert trip._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 2
+    found = trip.collect()
+    assert Counter((row.doc_id, row.text) for row in found) == Counter(rows)
+    for row in found:
+        assert row.ids == library.encode_ordinary(row.text or "")
+        assert row.packed_ids == struct.pack(f"<{len(row.ids)}I", *row.ids)
+        assert row.decoded == (row.text or "").encode()
+    assert_extras_kept(found, "ids")
+    assert tokenizer.round_trip(documents(spark, [])).collect() == []
+
+
 def test_empty_tables_and_undecodable_ids(spark):
     tokenizer = Tokenizer(spark, read_vocabulary())
     assert tokenizer.encode(documents(spark, [])).collect() == []
