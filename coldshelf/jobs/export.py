@@ -66,7 +66,7 @@ def list_parts(run: Run, written: DataFrame, inherited: DataFrame | None = None)
         pieces = old.files.where(f"NOT {ECHOED}").selectExpr(
             "* EXCEPT (part_of, appended)", "heir AS part_of", "false AS appended", f"{name} AS target_path"
         )
-        return parts.unionByName(copy_files(pieces, old.folder, root.folder).drop("sha256"))
+        return parts.unionByName(copy_files(old.narrowed(pieces), root.folder).drop("sha256"))
 
     return Store(run.step("parts", find), root.folder)
 

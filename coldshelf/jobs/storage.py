@@ -15,7 +15,7 @@ from coldshelf.jobs.journal import Listener, open_run
 from coldshelf.operators.catalog import LIVE, set_column
 from coldshelf.operators.verification import SOUND, check_entries
 from coldshelf.schemas import SLICE, RowKind
-from coldshelf.sources.archive_writer import checksums, copy_files
+from coldshelf.sources.archive_writer import bundle_files, checksums, copy_files
 from coldshelf.sources.store import ArchiveRoot, Store
 
 FILES_COPIED = "files_copied"
@@ -35,9 +35,10 @@ def move_archives(source: ArchiveRoot, target: ArchiveRoot, *, listener: Listene
         raise FileExistsError(f"{target.folder.location} already has a catalog")
 
     def copy() -> DataFrame:
-        files = source.store().files.join(entries.where(LIVE), "file_name", "left_semi")
+        store = source.store()
+        files = store.files.join(entries.where(LIVE), "file_name", "left_semi")
         pieces = files.where(stays_under_root("file_path")).selectExpr("*", "file_path AS target_path")
-        return copy_files(pieces, source.folder, target.folder, order=["file_offset"])
+        return copy_files(store.narrowed(pieces), target.folder)
 
     def read_back() -> DataFrame:
         same_piece = ["file_path", "coalesce(file_offset, 0) AS position"]
@@ -95,7 +96,7 @@ def compact_archives(root: ArchiveRoot, kinds: Sequence[RowKind], *, listener: L
         wanted = slices.selectExpr("old_file_name AS file_name", "file_name AS heir", "bundle", "volumes")
         volume = "concat(bundle, '-', pmod(xxhash64(file_path), volumes), '.bundle.gz') AS target_path"
         pieces = root.store().named_by(wanted).files.drop("part_of").selectExpr("*", "heir AS part_of", volume)
-        return copy_files(pieces, root.folder, root.folder, order=["part_of", "file_path", "file_offset"])
+        return bundle_files(pieces, root.folder, root.folder, order=["part_of", "file_path", "file_offset"])
 
     with open_run(root, "compact", {}, listener) as run:
         slices = run.step("slices", choose_slices)

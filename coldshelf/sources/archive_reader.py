@@ -71,22 +71,32 @@ def task_layouts(
     return list(map(layout, kinds)), T.StructType([*_FINDINGS, *records])
 
 
+def _without_bytes(keep: Sequence[str]) -> list[str]:
+    names = dict.fromkeys([*keep, *file_tasks.BYTES_SOURCE])
+    return [name if name != "file_data" else "binary(NULL) AS file_data" for name in names]
+
+
+def spread_addresses(store: Store, keep: Sequence[str], together: Sequence[str]) -> DataFrame:
+    """Deal out packed files by their ``packed_at``, and loose ones so that those equal in ``together`` are in a row."""
+    tasks = task_count(store.files.sparkSession)
+    # One task reads a Parquet split, unless the store is too small to keep all tasks busy that way.
+    share = f"packed_at.row % {max(4 * tasks // max(store.holders(), 1), 1)}"
+    place = f"nvl2(packed_at, hash(packed_at.holder, packed_at.split, {share}), hash({', '.join(together)}))"
+    addressed = store.files.selectExpr(*_without_bytes(keep), "packed_at")
+    return addressed.repartition(tasks, *named(place=place)).sortWithinPartitions("packed_at", *together, "file_offset")
+
+
 def spread_files(store: Store, keep: Sequence[str]) -> DataFrame:
     """The files, dealt out over tasks by their paths and addresses. Their bytes are never shuffled.
 
     Packed files without an address are read in the task that scanned them.
     """
-    tasks = task_count(store.files.sparkSession)
+    if "packed_at" in store.files.columns:
+        return spread_addresses(store, keep, together=["file_path", "file_offset"])
     files = store.files.selectExpr(*dict.fromkeys([*keep, *file_tasks.BYTES_SOURCE]))
-    without_bytes = [name if name != "file_data" else "binary(NULL) AS file_data" for name in files.columns]
-    if "packed_at" not in store.files.columns:
-        loose = files.where("file_data IS NULL").selectExpr(*without_bytes)
-        return loose.repartition(tasks, "file_path", "file_offset", *keep).union(files.where("file_data IS NOT NULL"))
-    # One task reads a Parquet split, unless the store is too small to keep all tasks busy that way.
-    share = f"packed_at.row % {max(4 * tasks // max(store.holders(), 1), 1)}"
-    place = f"nvl2(packed_at, hash(packed_at.holder, packed_at.split, {share}), hash(file_path, file_offset))"
-    addressed = store.files.selectExpr(*without_bytes, "packed_at")
-    return addressed.repartition(tasks, *named(place=place)).sortWithinPartitions("packed_at")
+    loose = files.where("file_data IS NULL").selectExpr(*_without_bytes(keep))
+    spread = loose.repartition(task_count(files.sparkSession), "file_path", "file_offset", *keep)
+    return spread.union(files.where("file_data IS NOT NULL"))
 
 
 @dataclass(frozen=True)

@@ -18,6 +18,7 @@ from coldshelf.joins import broadcast_if_small
 from coldshelf.schemas import BOOLEAN, FILES, SLICE, STRING, RowKind, struct
 from coldshelf.session import task_count
 from coldshelf.sources import file_tasks
+from coldshelf.sources.archive_reader import spread_addresses
 from coldshelf.sources.folders import NO_CHECKSUM_FILES, Folder
 from coldshelf.sources.store import Store
 from coldshelf.sources.tasks import map_rows
@@ -28,6 +29,8 @@ MIN_PART_ROWS = 10_000
 _CHECKSUMMED = StructType([*FILES, *struct(sha256=STRING)])
 _LISTED = StructType([*FILES, *struct(is_folder=BOOLEAN)])
 
+_PIECE = ["target_path", "part_of", "appended"]
+
 _PARTITIONS = {
     "archive_month": "int(date_format(content_date, 'yyyyMM'))",
     "archive_slice": f"concat({TABLE_FOLDER}, date_format(content_date, '-yyyyMMdd'))",
@@ -100,21 +103,30 @@ def written_parts(slices: DataFrame, root: Folder) -> DataFrame:
     return descend(folders, root).where("startswith(file_path, concat(part_of, '/part-'))").drop("is_folder")
 
 
-def copy_files(
-    pieces: DataFrame, source: Folder | None, target: Folder, order: Sequence[str] = (), preamble: bytes = b""
-) -> DataFrame:
-    """Copy store files to their ``target_path``. Those that share one are joined into a bundle by ``order``.
+def _concatenated(spread: DataFrame, source: Folder | None, target: Folder, preamble: bytes = b"") -> DataFrame:
+    copies = map_rows(spread, partial(file_tasks.concatenate, source, target, preamble), _CHECKSUMMED)
+    return copies.where(F.isnotnull("sha256"))
+
+
+def copy_files(pieces: Store, target: Folder) -> DataFrame:
+    """Copy files of a root to their ``target_path``, which only the parts of one bundle share. No bytes are shuffled.
 
     Copying happens when the result is computed, so store it once. It has a row of ``schemas.FILES`` per
     piece, which keeps the piece's ``part_of``, with the ``sha256`` of the bytes taken from the source.
     """
+    return _concatenated(spread_addresses(pieces, _PIECE, together=["target_path"]), pieces.folder, target)
+
+
+def bundle_files(
+    pieces: DataFrame, source: Folder | None, target: Folder, order: Sequence[str] = (), preamble: bytes = b""
+) -> DataFrame:
+    """Like ``copy_files``, but any files that share a ``target_path`` are brought together and joined by ``order``."""
     spread = (
         pieces.repartition(task_count(pieces.sparkSession), "target_path")
         .sortWithinPartitions("target_path", *order)
-        .select("target_path", "part_of", "appended", *file_tasks.BYTES_SOURCE)
+        .select(*_PIECE, *file_tasks.BYTES_SOURCE)
     )
-    copies = map_rows(spread, partial(file_tasks.concatenate, source, target, preamble), _CHECKSUMMED)
-    return copies.where(F.isnotnull("sha256"))
+    return _concatenated(spread, source, target, preamble)
 
 
 def checksums(store: Store) -> DataFrame:

@@ -11,7 +11,7 @@ from coldshelf.functions.names import DATED_PATH, slice_of_dated_path
 from coldshelf.functions.sql_text import literal, named
 from coldshelf.schemas import FILES, SLICE, RowKind
 from coldshelf.sources import file_tasks
-from coldshelf.sources.archive_writer import Load, copy_files, descend, spread_slices
+from coldshelf.sources.archive_writer import Load, bundle_files, descend, spread_slices
 from coldshelf.sources.folders import Folder
 from coldshelf.sources.scratch import stage
 from coldshelf.sources.store import Store
@@ -67,6 +67,6 @@ def write_tree(rows: DataFrame, kind: RowKind, location: str | Folder) -> Store:
         .mapInArrow(file_tasks.deflate, "target_path string, file_data binary")
     )
     pieces = members.selectExpr("*", *(f"NULL AS {name}" for name in FILES.names if name != "file_data"))
-    placed = copy_files(pieces, None, target, preamble=gzip.compress(header.encode(), mtime=0))
+    placed = bundle_files(pieces, None, target, preamble=gzip.compress(header.encode(), mtime=0))
     whole = named(size_bytes="max(file_offset + size_bytes)", modified_at="max(modified_at)")
     return Store(stage(placed.groupBy("file_path").agg(*whole).to(FILES), "exported"), target)

@@ -273,7 +273,7 @@ def concatenate(source: Folder | None, target: Folder, preamble: bytes, pieces:
 
     A file that exists already is complete, since it was published by an earlier attempt, and is kept.
     """
-    for path, group in groupby(pieces, itemgetter("target_path")):
+    for path, group in groupby(fetch_packed(pieces), itemgetter("target_path")):
         placed = []
         with pa.MockOutputStream() if target.info(path).is_file else target.publish(path) as sink:
             sink.write(preamble)

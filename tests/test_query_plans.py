@@ -9,6 +9,7 @@ from coldshelf.operators.aging import tally_due
 from coldshelf.operators.verification import check_entries
 from coldshelf.queries import all_queries
 from coldshelf.queries.billing import EXPORTED_KINDS, Billing
+from coldshelf.sources.archive_writer import copy_files
 
 STORE_REPORTS = [
     "archive_file_inventory",
@@ -41,9 +42,18 @@ def test_reports_on_the_store_read_no_file_and_pair_only_by_keys(spark, tables_f
     assert not re.search("file_data|CartesianProduct|NestedLoop|SinglePartition", plan)
 
 
-def test_no_exchange_carries_the_bytes_of_archives(spark, tables_folder, plan_of):
-    billing = Billing(spark, tables_folder)
-    plan = plan_of(check_entries(billing.catalog.hint("merge"), billing.store, EXPORTED_KINDS))
+def checking(billing):
+    return check_entries(billing.catalog.hint("merge"), billing.store, EXPORTED_KINDS)
+
+
+def copying(billing):
+    entries = billing.catalog.selectExpr("file_name", "file_name AS target_path").hint("merge")
+    return copy_files(billing.store.named_by(entries), billing.empty_root().folder)
+
+
+@pytest.mark.parametrize("work", [checking, copying])
+def test_no_exchange_carries_the_bytes_of_archives(spark, tables_folder, plan_of, work):
+    plan = plan_of(work(Billing(spark, tables_folder)))
     moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
     stored_bytes = re.search(r"Scan parquet \nOutput .*(file_data#\d+)", plan)[1]
     assert "Broadcast" not in plan and any("packed_at" in columns for columns in moved)
