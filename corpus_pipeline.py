@@ -46,10 +46,10 @@ def with_personal_data_masked(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ``ids``. ``lossless`` confirms that they decode to the text."""
-    tokenizer = default_tokenizer(prepare(spark))
-    lossless = tokenizer.decode("ids") == F.coalesce("text", F.lit("")).cast("binary")
+    encoded = default_tokenizer(spark).round_trip(docs)
+    lossless = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     columns = {"n_tokens": F.size("ids").cast("long"), "lossless": lossless}
-    return tokenizer.encode(docs).withColumns(columns).drop("text")
+    return encoded.withColumns(columns).drop("text", "packed_ids", "decoded")
 
 
 STAGES = [
