@@ -41,32 +41,43 @@ def _parsed(messages: DataFrame) -> DataFrame:
     )
 
 
-def _numbered(parsed: DataFrame) -> DataFrame:
-    """The distinct messages with an ``id`` that counts through the conversations and their turns."""
-    keys = parsed.selectExpr("key", "conv_id", "turn", "turn IS NULL AS unplaced", "0 AS everything").distinct()
-    counted = with_running_total(keys, "everything", ["conv_id", "unplaced", "turn", "key"], "1")
-    return settle(counted.selectExpr("key", "conv_id", "turn", "before AS id"), "messages")
-
+def _digested(parsed: DataFrame) -> DataFrame:
+    """Replace ``lines`` by the message's own ``text`` and the hashes of its ``passages``, quoted or not.
 
-def _passages(parsed: DataFrame, numbered: DataFrame) -> DataFrame:
-    """Hashes of each paragraph, which survives rewrapping, and of each line, which survives trimming."""
+    These are its paragraphs, which survive rewrapping, and their lines, which survive trimming. A paragraph of one line
+    is both, so it is hashed once and weighs double.
+    """
     is_border = "i IN (0, size(lines)) OR lines[i].blank OR lines[i - 1].blank OR lines[i].depth != lines[i - 1].depth"
-    paragraphs = """transform(slice(borders, 2, size(borders)), (stop, i) -> (
-        lines[borders[i]].depth AS depth,
-        array_join(slice(lines, borders[i] + 1, stop - borders[i]).content, ' ') AS content,
-        lines[borders[i]].blank AS blank))"""
-    normalised = r"regexp_replace(lower(content), r'[\s\p{Punct}\xA0]+', '')"
-    return (
-        parsed.selectExpr("*", f"filter(sequence(0, size(lines)), i -> {is_border}) AS borders")
-        .selectExpr("key", "conv_id", f"inline_outer(concat({paragraphs}, lines))")
-        .where("NOT blank")
-        .selectExpr("key", "conv_id", "depth", f"coalesce(nullif({normalised}, ''), trim(content)) AS passage")
-        .selectExpr("key", "depth", "unhex(md5(to_json((conv_id, passage)))) AS digest", "length(passage) AS weight")
-        .join(numbered.select("key", "id"), "key")
-        .drop("key")
+    runs = "transform(slice(borders, 2, size(borders)), (stop, i) -> slice(lines, borders[i] + 1, stop - borders[i]))"
+    letters = r"regexp_replace(lower(line.content), r'[\s\p{Punct}\xA0]+', '')"
+    normalised = f"line -> (line.depth AS depth, line.content AS content, {letters} AS letters)"
+    paragraphs = f"transform(filter({runs}, run -> NOT run[0].blank), run -> transform(run, {normalised}))"
+
+    def passage(depth: str, letters: str, content: str, times: str) -> str:
+        # Without any letters or digits, the punctuation is all there is to go by.
+        text = f"coalesce(nullif({letters}, ''), trim({content}))"
+        return f"({depth} AS depth, unhex(md5(scope || {text})) AS digest, {times} * length({text}) AS weight)"
+
+    joined = "array_join(run.letters, '')", "array_join(run.content, ' ')"
+    whole = passage("run[0].depth", *joined, times="IF(size(run) = 1, 2, 1)")
+    line = passage("line.depth", "line.letters", "line.content", times="1")
+    passages = f"run -> concat(array({whole}), transform(IF(size(run) = 1, array(), run), line -> {line}))"
+    own_lines = r"array_join(filter(lines, line -> line.depth = 0).content, '\n')"
+    borders = f"filter(sequence(0, size(lines)), i -> {is_border}) AS borders"
+    return parsed.selectExpr("*", borders, "to_json(struct(conv_id)) AS scope").selectExpr(
+        "* EXCEPT (lines, borders, scope)",
+        rf"btrim({own_lines}, '\n') AS text",
+        f"flatten(transform({paragraphs}, {passages})) AS passages",
     )
 
 
+def _numbered(digested: DataFrame) -> DataFrame:
+    """The distinct messages with an ``id`` that counts through the conversations and their turns."""
+    keys = digested.selectExpr("key", "conv_id", "turn", "turn IS NULL AS unplaced", "0 AS everything").distinct()
+    counted = with_running_total(keys, "everything", ["conv_id", "unplaced", "turn", "key"], "1")
+    return settle(counted.selectExpr("key", "conv_id", "turn", "before AS id"), "messages")
+
+
 def _parents(passages: DataFrame, numbered: DataFrame) -> DataFrame:
     """The ``parent`` of every message but the first of its conversation. It is always earlier, so there is no cycle."""
     originals = passages.where("depth = 0").groupBy("digest").agg(*named(source="min(id)"))
@@ -126,14 +137,15 @@ def link_replies(messages: DataFrame) -> DataFrame:
     ``conv_id`` is one conversation, a null text is empty, and other columns are ignored. Quotes of unknown origin are
     removed too.
     """
-    parsed = _parsed(messages.select("conv_id", "turn", "role", "text"))
-    numbered = _numbered(parsed)
-    parents = _parents(settle(_passages(parsed, numbered), "passages"), numbered)
-    parents = parents.join(numbered.selectExpr("id AS parent", "turn AS reply_to"), "parent")
+    digested = settle(_digested(_parsed(messages.select("conv_id", "turn", "role", "text"))), "digested")
+    numbered = _numbered(digested)
+    passages = digested.groupBy("key").agg(*named(passages="first(passages)")).join(numbered, "key")
+    passages = settle(passages.selectExpr("id", "inline(passages)"), "passages")
+    parents = _parents(passages, numbered).join(numbered.selectExpr("id AS parent", "turn AS reply_to"), "parent")
     tree = settle(numbered.join(parents, "id", "left"), "replies")
 
-    own_lines = r"array_join(filter(lines, line -> line.depth = 0).content, '\n')"
-    bodies = parsed.selectExpr("key", "role", rf"btrim({own_lines}, '\n') AS text").repartition("key").distinct()
+    # Grouping by the key alone thins out repeats before the shuffle, and the join then needs no other.
+    bodies = digested.groupBy("key").agg(*named(role="first(role)", text="first(text)"))
     link = f"{array_of(LINKS)}[link] AS link"
     linked = tree.join(_depth_first(tree), "id").join(bodies, "key")
     return linked.selectExpr("conv_id", "position", "depth", "turn", "reply_to", link, "role", "text")

@@ -55,5 +55,13 @@ def test_a_large_thread_is_in_depth_first_order_and_continues_in_parts(spark):
     assert sorted(tied.text.splitlines()) == ["unknown: tie", "user: tie"]
 
 
+def test_the_author_of_most_of_a_quote_wins_and_punctuation_can_be_quoted(spark):
+    # These chat turns are made up for the test.
+    texts = ["a rather long first line", "short\nones", "?!", "> a rather long first line\n>\n> short\n> ones\nok"]
+    rows = [(1, turn, "user", text) for turn, text in enumerate([*texts, "> ?!\nquite", "> ...\nhm"])]
+    linked = link_replies(messages(spark, rows + rows[1:2] * 50)).orderBy("turn").collect()
+    assert [(row.reply_to, row.link) for row in linked[3:]] == [(0, "quote"), (2, "quote"), (4, "turn")]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert format_chats(link_replies(messages(spark, []))).collect() == []
