@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
 from itertools import count
 from typing import Generic, TypeVar
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,10 @@ Value = TypeVar("Value")
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The values that a session's threads found. Whichever leaves last puts back the one that the first found.
+_FOUND_SETTINGS: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_SETTING_LOCK = threading.Lock()
+
 PIECE_BYTES = 2 << 20
 """The text that a task works on at once. Its arrays take some twenty times as much."""
 
@@ -47,12 +53,15 @@ class Shared(Generic[Value]):
 @contextmanager
 def shuffles_freed(spark: SparkSession) -> Iterator[None]:
     """For frames that are made and run within, free shuffle files at once, not at some later garbage collection."""
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    with _SETTING_LOCK:
+        found = _FOUND_SETTINGS.setdefault(spark, [])
+        found.append(spark.conf.get(_FREE_SHUFFLES))
+        spark.conf.set(_FREE_SHUFFLES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        with _SETTING_LOCK:
+            spark.conf.set(_FREE_SHUFFLES, found.pop())
 
 
 def settle(frame: DataFrame, label: str) -> DataFrame:
@@ -61,17 +70,19 @@ def settle(frame: DataFrame, label: str) -> DataFrame:
         return stage(frame, label)
 
 
-def annotate(docs: DataFrame, facts: DataFrame, on: str | None = None, **columns: str | Column) -> DataFrame:
+def annotate(
+    docs: DataFrame, facts: DataFrame, on: str | None = None, text_key: str = "xxhash64(text)", **columns: str | Column
+) -> DataFrame:
     """Add or replace ``columns``. They are computed from ``doc`` and its ``fact``, which is null if it has none.
 
-    Unless ``on`` says otherwise, facts are found by ``ROW_KEY``. Texts are hashed before the join, so they are shuffled
-    only if the result needs them.
+    Unless ``on`` says otherwise, facts are found by ``doc_id`` and ``text_key``, as in ``ROW_KEY``. Texts are hashed
+    before the join, so they are shuffled only if the result needs them.
     """
     kept = {name.lower(): F.col(f"doc.{identifier(name)}") for name in docs.columns}
     added = {name: (F.expr(value) if isinstance(value, str) else value).alias(name) for name, value in columns.items()}
     if on is None:
         key = next(name for number in count() if (name := f"text_key_{number}") not in kept)
-        docs, on = docs.withColumn(key, F.xxhash64("text")), f"doc.doc_id <=> fact.doc_id AND doc.{key} = fact.text_key"
+        docs, on = docs.withColumn(key, F.expr(text_key)), f"doc.doc_id <=> fact.doc_id AND doc.{key} = fact.text_key"
     return docs.alias("doc").join(facts.alias("fact"), F.expr(on), "left").select(*(kept | added).values())
 
 

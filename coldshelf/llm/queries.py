@@ -16,9 +16,13 @@ from coldshelf.llm.chat import format_chats, link_replies
 from coldshelf.llm.decontamination import find_contamination
 from coldshelf.llm.html_text import extract_main_text
 from coldshelf.llm.licenses import scan_licenses
+from coldshelf.llm.line_quality import apply_quality_rules
 from coldshelf.llm.near_dedup import near_duplicate_classes
 from coldshelf.llm.pii import find_pii
+from coldshelf.llm.resampling import importance_ranks
 from coldshelf.llm.substring_dedup import remove_repeats
+from coldshelf.llm.token_alignment import align_tokens, score_links
+from coldshelf.llm.tokenizer_files import TokenizerFile
 from coldshelf.llm.top_k import PivotIndex, quantized
 from coldshelf.llm.toxicity import score_toxicity, train_toxicity
 from coldshelf.session import prepare
@@ -37,6 +41,12 @@ def default_tokenizer(spark: SparkSession, folder: str | None = None) -> Tokeniz
     return Tokenizer(spark, Vocabulary.read(path))
 
 
+def default_tokenizer_pair(folder: str | None = None) -> list[TokenizerFile]:
+    """The 50k byte-level and the 32k SentencePiece tokenizer in ``folder``, or else in ``TOKENIZER_DIR``."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    return [TokenizerFile.read(os.path.join(folder, name)) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+
+
 def training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "labels").where(f"NOT ({HELD_OUT})")
 
@@ -115,3 +125,26 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     scored = score_toxicity(docs, train_toxicity(docs, training_labels(spark, sf_dir)))
     return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "int(score >= 0.5) AS predicted")
+
+
+def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's measures, whether it is kept, and what is left of it without its source's boilerplate lines."""
+    judged = apply_quality_rules(read_table(spark, sf_dir, "documents"), host="source")
+    measures = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    left = "n_removed_lines", "n_kept_words", "sha2(coalesce(text, ''), 256) AS text_sha256"
+    return judged.selectExpr("doc_id", *measures, "base_failed", "kept", *left)
+
+
+def importance_resampling(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark, and its rank in a draw of a tenth of them by that weight."""
+    ranked = importance_ranks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def tokenizer_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens correspond, and how usual their links are."""
+    aligned = align_tokens(read_table(spark, sf_dir, "documents"), *default_tokenizer_pair())
+    sizes = "bigint(size(a_ids)) AS n_a", "bigint(size(b_ids)) AS n_b", "n_groups"
+    digest = "IF(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256"
+    scored = score_links(aligned.selectExpr("doc_id", *sizes, digest, "links"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

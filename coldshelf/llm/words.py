@@ -72,6 +72,11 @@ class Words(NamedTuple):
         """Runs of ASCII letters, digits and non-ASCII characters, in lower case. A null text has no words."""
         return cls._split(pc.utf8_lower(texts), _PUNCTUATION)
 
+    @classmethod
+    def ascii_folded(cls, texts: pa.Array) -> Words:
+        """Like ``folded``, but only A to Z are put in lower case."""
+        return cls._split(texts, _PUNCTUATION.lower())
+
     @classmethod
     def _split(cls, texts: pa.Array, separators: bytes) -> Words:
         encoded = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
@@ -108,6 +113,29 @@ class Words(NamedTuple):
         hashes[long] += np.add.reduceat(placed, np.cumsum(further) - further)
         return hashes
 
+    def ngrams(self, longest: int) -> Words:
+        """All runs of 1 to ``longest`` words of one text, joined by single spaces, in the order of their first word."""
+        lengths, each = self.ends - self.starts, np.arange(len(self.starts))
+        ends, runs = np.cumsum(lengths + 1) - 1, np.minimum(np.repeat(self.first[1:], self.counts) - each, longest)
+        data, first = b" ".join([*self.data.split(), b" " * 8]), np.append(0, np.cumsum(runs))[self.first]
+        return Words(data, np.repeat(ends - lengths, runs), ends[ranges(each, runs)], first)
+
+    def spelled(self, words: np.ndarray) -> Iterator[bytes]:
+        """The bytes of the numbered words."""
+        return map(self.data.__getitem__, map(slice, self.starts[words].tolist(), self.ends[words].tolist()))
+
+    def equal(self, these: np.ndarray, those: np.ndarray) -> np.ndarray:
+        """Whether the numbered words have the same bytes, pair by pair."""
+        here, there = self.starts[these], self.starts[those]
+        lengths = self.ends[these] - here
+        same = (lengths == self.ends[those] - there) & (self._read(here, lengths) == self._read(there, lengths))
+        long = np.flatnonzero(same & (lengths > 8))
+        further = (lengths[long] - 1) // 8
+        pair, skipped = np.repeat(long, further), 8 * ranges(np.ones_like(further), further)
+        rest = lengths[pair] - skipped
+        same[pair[self._read(here[pair] + skipped, rest) != self._read(there[pair] + skipped, rest)]] = False
+        return same
+
     def passage(self, start: int, stop: int) -> bytes:
         """The words ``start`` up to ``stop``, joined by single spaces."""
         text = self.data[self.starts[start] : self.ends[stop - 1]] if start < stop else b""

@@ -11,7 +11,10 @@ import pytest
 
 from coldshelf.llm import queries, sql
 from tests.llm.test_bpe import library_encoding, read_vocabulary
+from tests.llm.test_line_quality import judged
 from tests.llm.test_pii import certain_spans
+from tests.llm.test_resampling import ranked
+from tests.llm.test_token_alignment import aligned, link_figures
 
 
 def column(folder, table, key, name):
@@ -108,3 +111,26 @@ def test_chats_without_quotes_keep_their_messages_in_turn_order(spark, tables_fo
     for chat in chats:
         turns = [message.turn for message in chat.messages if message.turn is not None]
         assert turns == sorted(turns)
+
+
+def test_quality_rules(spark, tables_folder, texts):
+    sources = column(tables_folder, "documents", "doc_id", "source")
+    rows = [(doc_id, sources[doc_id], text) for doc_id, text in sorted(texts.items())]
+    expected = [(row[0], *figures, sha256(left.encode())) for row, (*figures, left) in zip(rows, judged(rows))]
+    assert sorted(queries.quality_rules(spark, tables_folder).collect()) == expected
+
+
+def test_importance_resampling(spark, tables_folder, texts):
+    target = pq.read_table(f"{tables_folder}/benchmark.parquet")["text"].to_pylist()
+    found = queries.importance_resampling(spark, tables_folder)
+    assert {data_type for _, data_type in found.dtypes} == {"bigint"}
+    assert sorted(found.collect()) == ranked(sorted(texts.items()), target)
+
+
+def test_tokenizer_alignment(spark, tables_folder, texts):
+    alignments = {doc_id: aligned(text) for doc_id, text in sorted(texts.items())}
+    figures = link_figures([links for _, _, links, _ in alignments.values()])
+    assert sorted(queries.tokenizer_alignment(spark, tables_folder).collect()) == [
+        (doc_id, len(a), len(b), groups.count("|"), *counts, groups and sha256(groups.encode()))
+        for (doc_id, (a, b, _, groups)), counts in zip(alignments.items(), figures)
+    ]
