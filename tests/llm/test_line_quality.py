@@ -68,7 +68,7 @@ def test_it_equals_a_plain_count(spark, monkeypatch, broadcast_rows):
     found = run(spark, rows)
     expected = [(*row[:2], *figures) for row, figures in zip(rows, judged(rows))]
     assert Counter((*row[:2], *map(row.__getitem__, FIGURES), row.text) for row in found) == Counter(expected)
-    assert {(row.kept, row.n_removed_lines > 0) for row in found if not row.base_failed} >= {(True, True), (False, True)}
+    assert {row.kept for row in found if row.n_removed_lines and not row.base_failed} == {True, False}
 
 
 def test_lines_are_counted_by_host_and_a_count_at_the_limit_passes(spark):
