@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import types as T
@@ -15,12 +16,19 @@ TABLE = ["schemaname", "tblname"]
 SLICE = [*TABLE, "content_date"]
 """Identifies a slice: one source table's rows of one UTC day."""
 
+READ_AS = "read_as"
+"""An optional column of entries and files: the row structure to read them with, where their header fits several."""
+
 
 def struct(**columns: T.DataType) -> T.StructType:
     """A schema of nullable columns, in the order given."""
     return T.StructType([T.StructField(name, data_type) for name, data_type in columns.items()])
 
 
+def schema_from_json(text: str) -> T.StructType:
+    return T.StructType.fromJson(json.loads(text))
+
+
 POLICIES = struct(
     id=BIGINT,
     schemaname=STRING,

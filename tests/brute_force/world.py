@@ -269,8 +269,9 @@ class World:
         """Run the restore job on the entries for which ``wanted`` is true. Returns outcomes and loaded rows."""
         hot = self.by_slice()
         chosen = [key for key, entry in self.live().items() if entry.data_id in self.policies and wanted(key, entry)]
-        results = {key: self.outcome(key, hot[key]) for key in chosen}
-        for key, (outcome, rows) in results.items():
+        results = {}
+        for key in sorted(chosen, key=lambda key: not self.catalog[key].blsingle_tbl_arch):
+            outcome, rows = results[key] = self.outcome(key, hot[key])
             self.hot += rows
             if outcome == "restored":
                 self.listing.add(key[:2])
