@@ -37,15 +37,17 @@ from coldshelf.reports.storage import audit, reclaimable
 from coldshelf.session import build_session
 from coldshelf.sources.folders import Folder
 from coldshelf.sources.hot import HotDatabase
+from coldshelf.sources.named_tables import CatalogDatabase
 from coldshelf.sources.scratch import stage
 from coldshelf.sources.store import ArchiveRoot
 
 _OPTIONS = {
-    "database": {"required": True, "help": "folder of the hot database, postgresql://... or sqlite:FOLDER"},
+    "database": {"required": True, "help": "hot folder, catalog:FOLDER, postgresql://... or sqlite:FOLDER"},
     "root": {"required": True, "help": "folder of the archive"},
     "to": {"required": True, "help": "the new folder to write to"},
     "tables": {"required": True, "help": "folder of the billing tables"},
     "policies": {"required": True, "help": "policy table, as Parquet or as a .json list"},
+    "ignore-case": {"action": "store_true", "help": "let the policies find names that are kept in lower case"},
     "schedules": {"required": True, "help": "schedule table, as Parquet or as a .json list"},
     "as-of": {"required": True, "type": datetime.fromisoformat, "help": "the run's instant; UTC unless it has a zone"},
     "through": {"required": True, "type": date.fromisoformat, "help": "the last day to restore"},
@@ -62,7 +64,7 @@ _OPTIONS = {
 
 def _command(*options: str):
     def declare(method):
-        method.options = options
+        method.options = (*options, "ignore-case") if "policies" in options else options
         return method
 
     return declare
@@ -82,7 +84,8 @@ class Commands:
 
     @cached_property
     def _policies(self) -> Policies:
-        return Policies.from_table(self._settings(self.given.policies, schemas.POLICIES))
+        policies = Policies.from_table(self._settings(self.given.policies, schemas.POLICIES))
+        return policies.ignoring_case() if self.given.ignore_case else policies
 
     def _business_tables(self) -> dict[str, DataFrame]:
         pairs = (pair.split("=", 1) for pair in getattr(self.given, "business_table", []))
@@ -90,6 +93,8 @@ class Commands:
 
     @cached_property
     def _database(self) -> HotDatabase | SqlDatabase:
+        if (folder := self.given.database.removeprefix("catalog:")) != self.given.database:
+            return CatalogDatabase(self.spark, folder, self._policies.schemas, self._business_tables())
         dialect = dialect_of(self.given.database)
         if dialect is None:
             return HotDatabase(self.spark, self.given.database, self._business_tables())
@@ -105,7 +110,7 @@ class Commands:
     def _columns(self) -> DataFrame:
         if self._is_live:
             return stage(self._database.columns(policy.schemaname for policy in self._policies), "columns")
-        return self._database.columns.read()
+        return self._database.declared()
 
     @cached_property
     def _root(self) -> ArchiveRoot:
@@ -130,7 +135,7 @@ class Commands:
     def validate(self) -> DataFrame:
         """Name what would make each policy fail or do nothing."""
         columns = self._columns()
-        listing = tables_of(columns) if self._is_live else self._database.listing.read()
+        listing = tables_of(columns) if self._is_live else self._database.listed()
         return policy_problems(self._policies, listing, columns)
 
     @_command("database", "root", "policies", "as-of", "purge", "policy-id", "entity", "business-table")

@@ -39,7 +39,7 @@ class ArchiveReport:
     ``work`` is its work list and ``dropped`` the tables that it dropped. ``slices`` has a row per due
     slice: its ``action``, ``due_rows``, the ``archived_rows`` read back from its new archive, its
     ``purged_rows``, and the ``problem`` if that archive failed verification. ``skipped`` has the tables that could
-    not be looked at, with the ``reason``, and with a ``content_date`` if that holds for one day only.
+    not be looked at or dropped, with the ``reason``, and with a ``content_date`` if that holds for one day only.
     """
 
     work: DataFrame
@@ -228,13 +228,25 @@ class ParquetArchiver(Archiver):
     def __init__(self, database: HotDatabase, run: Run, request: ArchiveRequest):
         super().__init__(run, request)
         self.database = database
-        self.snapshot = run.remember("snapshot", database.snapshot)
+        self._undropped: list[DataFrame] = []
 
     def select_tables(self) -> DataFrame:
-        return self.request.work_list(self.database.listing.read(), self.database.business_tables)
+        return self.request.work_list(self.database.listed(), self.database.business_tables)
 
     def hot_rows(self) -> HotRows:
-        return self.database.rows_at(self.snapshot)
+        days = f"{literal(date.min)} AS first_day", "cutoff AS last_day"
+        aged = self.work.selectExpr(*TABLE, "date_clmn AS date_column", *days)
+        return self.database.rows_at(self.run.remember("snapshot", partial(self.database.snapshot, aged)))
+
+    def skipped(self) -> DataFrame:
+        """Also the tables that cannot be read, and the emptied ones that could not be dropped."""
+
+        def report(tables: DataFrame, reason: str) -> DataFrame:
+            concerned = self.work.join(tables, TABLE, "left_semi")
+            return concerned.selectExpr(*TABLE, "date(NULL) AS content_date", "data_id", f"'{reason}' AS reason")
+
+        undropped = (report(tables, "not_dropped") for tables in self._undropped)
+        return union_all([super().skipped(), report(self.database.unreadable(), "unsupported_table"), *undropped])
 
     def delete(self, saved: DataFrame) -> DataFrame:
         """Delete the slices whose due rows have the count and fingerprint that their archive was verified by.
@@ -279,11 +291,19 @@ class ParquetArchiver(Archiver):
 
     def drop_emptied(self, candidates: DataFrame) -> DataFrame:
         schemas = [policy.schemaname for policy in self.request.running if policy.whole_table]
-        remaining = rows_per_table(self.database.rows()).where(one_of("schemaname", schemas))
-        emptied = self.run.step("dropped", lambda: candidates.join(remaining, TABLE, "left_anti"))
-        if not emptied.isEmpty():
-            self.database.drop_tables(emptied, self.run.tag("dropped"))
-        return emptied
+
+        def find() -> DataFrame:
+            days = "string(NULL) AS date_column", "date(NULL) AS first_day", "date(NULL) AS last_day"
+            occupied = rows_per_table(self.database.rows(candidates.selectExpr("*", *days)))
+            readable = candidates.join(self.database.unreadable(), TABLE, "left_anti")
+            return readable.join(occupied.where(one_of("schemaname", schemas)), TABLE, "left_anti")
+
+        emptied = self.run.step("dropped", find)
+        if emptied.isEmpty():
+            return emptied
+        dropped = self.database.drop_tables(emptied, self.run.tag("dropped"))
+        self._undropped.append(emptied.join(dropped, TABLE, "left_anti"))
+        return dropped
 
 
 def run_archive(

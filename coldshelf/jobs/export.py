@@ -11,7 +11,7 @@ from coldshelf.functions.sql_text import choose, literal, type_name
 from coldshelf.jobs.journal import Run
 from coldshelf.operators.catalog import NEW_ENTRY_ID, upsert
 from coldshelf.operators.verification import ECHOED, check_entries
-from coldshelf.schemas import SLICE, RowKind
+from coldshelf.schemas import READ_AS, SLICE, RowKind
 from coldshelf.session import side_by_side
 from coldshelf.sources.archive_writer import Load, copy_files, write_slices, written_parts
 from coldshelf.sources.store import Store
@@ -79,7 +79,7 @@ def verify_parts(run: Run, written: DataFrame, parts: Store, kinds: Sequence[Row
     """
 
     def verify() -> DataFrame:
-        entries = written.drop("kind").selectExpr("*", f"{NEW_ENTRY_ID} AS id")
+        entries = written.withColumnRenamed("kind", READ_AS).selectExpr("*", f"{NEW_ENTRY_ID} AS id")
         problem = """CASE WHEN status <> 'ok' THEN status
             WHEN fingerprint <> content_fingerprint THEN 'values_differ' END"""
         return (

@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 BROADCAST_ROWS = 500_000
 """The most rows of per-slice or per-table facts, a few hundred bytes each, that go to every executor."""
@@ -34,3 +37,9 @@ def collect_settings(settings: DataFrame) -> list[Row]:
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
+
+
+def local_frame(spark: SparkSession, rows: Iterable[Iterable], schema: StructType) -> DataFrame:
+    """Names and other metadata as a frame that needs no Python worker."""
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 from functools import cached_property
 from typing import TypeVar
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coldshelf.functions.dates import cutoff_date
 from coldshelf.functions.names import NameFormat
-from coldshelf.functions.sql_text import array_of, choose, literal, one_of, type_name
+from coldshelf.functions.sql_text import array_of, bind_cutoff, choose, literal, one_of, type_name
 from coldshelf.joins import collect_settings
 from coldshelf.schemas import POLICIES
 from coldshelf.session import prepare
@@ -76,6 +76,20 @@ class Policy:
     def selects_by_query(self) -> bool:
         return self.whole_table and self.condition_fmt is not None
 
+    def ignoring_case(self) -> Policy:
+        """The policy for a catalog that keeps all names in lower case."""
+        finder, template, condition = self.tblname_date_fmt_sbstr, self.restore_template, self.condition_fmt
+        if self.selects_by_query:
+            condition = f"SELECT lower(CAST(tblname AS string)) AS tblname FROM {bind_cutoff(condition, ':cutoff')}"
+        return replace(
+            self,
+            schemaname=self.schemaname.lower(),
+            tblname_pattern=f"(?iu){self.tblname_pattern}",
+            condition_fmt=condition,
+            tblname_date_fmt_sbstr=finder and f"(?iu){finder}",
+            restore_template=template and template.lower(),
+        )
+
 
 class Policies:
     """All policies, read once so that a whole run sees the same ones.
@@ -105,6 +119,16 @@ class Policies:
     def __len__(self) -> int:
         return len(self._policies)
 
+    def ignoring_case(self) -> Policies:
+        """Policies whose patterns ignore case, and that name schemas, templates and queried tables in lower case."""
+        return Policies(self.spark, map(Policy.ignoring_case, self))
+
+    @property
+    def schemas(self) -> set[str]:
+        """The schemas of the policies' tables and templates."""
+        templates = (policy.restore_template for policy in self if policy.restore_template)
+        return {policy.schemaname for policy in self} | {template.partition(".")[0] for template in templates}
+
     def among(self, policy_ids: Collection[int] | None = None, entity: str | None = None) -> list[Policy]:
         """The policies that a run is limited to."""
         return [p for p in self if (policy_ids is None or p.id in policy_ids) and entity in (None, p.entity)]

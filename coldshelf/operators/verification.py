@@ -11,7 +11,7 @@ from coldshelf.functions.digests import fingerprint, row_digest
 from coldshelf.functions.sql_text import literal, named
 from coldshelf.joins import broadcast_if_small
 from coldshelf.operators.slices import EntrySlices
-from coldshelf.schemas import SLICE, RowKind
+from coldshelf.schemas import READ_AS, SLICE, RowKind
 from coldshelf.sources.archive_reader import Parsed, check_files, file_verdict, read_rows
 from coldshelf.sources.hot import HotRows
 from coldshelf.sources.scratch import stage
@@ -28,9 +28,13 @@ _STATUS = """CASE WHEN problem = 'missing' OR problem IS NULL AND read_rows IS N
     ELSE 'ok' END AS status"""
 
 
+def _files_of(entries: DataFrame, store: Store) -> Store:
+    return store.named_by(entries.select("id", "file_name", *{READ_AS}.intersection(entries.columns)))
+
+
 def check_entries(entries: DataFrame, store: Store, kinds: Sequence[RowKind], fingerprints: bool = False) -> DataFrame:
     """Read the entries' archives and add ``status``, with the findings of ``check_files`` behind it."""
-    verdicts = check_files(store.named_by(entries.select("id", "file_name")), kinds, ["id"], fingerprints)
+    verdicts = check_files(_files_of(entries, store), kinds, ["id"], fingerprints)
     return entries.join(verdicts, "id", "left").selectExpr("*", _STATUS)
 
 
@@ -63,7 +67,7 @@ def read_entries(
 
 def open_entries(entries: DataFrame, store: Store, kinds: Sequence[RowKind]) -> Parsed:
     """The entries' archives with all their records, each block with the ``id`` of its entry."""
-    return Parsed.of(store.named_by(entries.select("id", "file_name")), kinds, ["id", "appended"], kinds)
+    return Parsed.of(_files_of(entries, store), kinds, ["id", "appended"], kinds)
 
 
 def compare_entries(entries: DataFrame, archives: Parsed, counterparts: Mapping[RowKind, DataFrame]) -> DataFrame:

@@ -14,7 +14,7 @@ from coldshelf.operators.aging import DueRows
 from coldshelf.operators.catalog import with_entry
 from coldshelf.operators.policies import Policies
 from coldshelf.operators.verification import compare_entries, open_entries
-from coldshelf.schemas import SLICE, RowKind
+from coldshelf.schemas import READ_AS, SLICE, RowKind
 from coldshelf.sources.archive_writer import slice_folder
 from coldshelf.sources.scratch import stage
 from coldshelf.sources.store import Store
@@ -68,7 +68,9 @@ def plan_archive(
         for table in tables
         if (spans := {group.data_id: (group.first, group.last) for group in groups if group.kind == table.kind.name})
     }
-    entries = undecided.selectExpr(*SLICE, "id", "old_file_name AS file_name", "catalog_rows AS content_rows")
+    entries = undecided.selectExpr(
+        *SLICE, "id", "old_file_name AS file_name", "catalog_rows AS content_rows", f"kind AS {READ_AS}"
+    )
     archives = open_entries(entries, store, file_kinds or [table.kind for table in tables])
     findings = compare_entries(entries, archives, due_rows).selectExpr(
         *SLICE,

@@ -28,7 +28,6 @@ from coldshelf.reports.storage import reclaimable
 from coldshelf.schemas import SLICE, TABLE
 from coldshelf.sources.archive_reader import read_rows
 from coldshelf.sources.hot import HotDatabase
-from coldshelf.sources.named_tables import InPlaceDatabase
 from coldshelf.sources.scratch import stage, store_at
 from coldshelf.sources.store import ArchiveRoot
 from coldshelf.sources.versioned import VersionedTable
@@ -138,20 +137,20 @@ def archive_in_place_job(spark: SparkSession, folder: str) -> DataFrame:
     billing = Billing(spark, folder)
     root = billing.empty_root()
 
-    def tally(database: InPlaceDatabase, moment: str) -> DataFrame:
+    def tally(moment: str) -> DataFrame:
         file = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time) AS file"
         rows = union_all(
-            spark.table(table.name).selectExpr(f"'{kind.name}' AS hot_table", "partition_month", file)
-            for kind, table in zip(KINDS, database.tables.values())
+            spark.table(name).selectExpr(f"'{kind.name}' AS hot_table", "partition_month", file)
+            for kind, name in names.items()
         )
         return stage(rows.groupBy(*rows.columns).agg(*named(**{moment: "count(*)"})), "tally")
 
-    with billing.monthly_tables() as database:
-        tallies = [tally(database, "rows_before")]
+    with billing.monthly_tables() as (database, names):
+        tallies = [tally("rows_before")]
         archive.run_archive(database, root, billing.policies, AS_OF, purge=True)
-        tallies.append(tally(database, "rows_after_archive"))
+        tallies.append(tally("rows_after_archive"))
         run_restore(database, root, billing.policies, MID_JANUARY, AS_OF, structure=Structure.STORED)
-        tallies.append(tally(database, "rows_after_restore"))
+        tallies.append(tally("rows_after_restore"))
     counts = named(**{moment: f"sum({moment})" for *_, moment in (found.columns for found in tallies)})
     seen = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies).fillna(0)
     files = seen.groupBy("hot_table", "partition_month", "file").agg(*counts)

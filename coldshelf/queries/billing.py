@@ -188,7 +188,7 @@ class Billing:
         return database
 
     @contextmanager
-    def monthly_tables(self) -> Iterator[InPlaceDatabase]:
+    def monthly_tables(self) -> Iterator[tuple[InPlaceDatabase, dict[RowKind, str]]]:
         """A working copy of the hot tables as ordinary tables by ``partition_month``, whose names go at the end."""
         folder = scratch_folder(self.spark, "tables")
         names = {kind: f"{kind.name}_{uuid.uuid4().hex[:12]}" for kind in KINDS}
@@ -203,7 +203,7 @@ class Billing:
             dated = {name: kind.date_column for kind, name in names.items()}
             database = InPlaceDatabase(self.spark, folder / "database", dated, self.business_tables)
             database.listing.link(self.location("table_listing"), "given")
-            yield database
+            yield database, names
         finally:
             for name in names.values():
                 self.spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -5,12 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from coldshelf.functions.names import stays_under_root
 from coldshelf.functions.sql_text import literal, named
-from coldshelf.joins import union_all
+from coldshelf.joins import local_frame, union_all
 from coldshelf.operators.catalog import LIVE
 from coldshelf.operators.ordering import with_running_total
 from coldshelf.operators.policies import Policies
@@ -19,10 +18,11 @@ from coldshelf.schemas import BIGINT, STRING, RowKind, struct
 from coldshelf.session import task_count
 from coldshelf.sources import file_tasks
 from coldshelf.sources.dated_layout import with_path_slice
-from coldshelf.sources.folders import Folder
+from coldshelf.sources.folders import Folder, path_of
 from coldshelf.sources.hot import HotDatabase
 from coldshelf.sources.scratch import stage
 from coldshelf.sources.store import ArchiveRoot, Store
+from coldshelf.sources.table_family import TableFamily
 from coldshelf.sources.tasks import map_rows
 from coldshelf.sources.versioned import VersionedTable
 
@@ -60,9 +60,15 @@ def _measured(paths: DataFrame, folder: Folder) -> DataFrame:
     return found.selectExpr("*", f"concat({literal(folder.location + '/')}, file_path) AS location")
 
 
-def _retired(table: VersionedTable) -> DataFrame:
-    paths = pa.array([table.folder.relative(Folder(file)) for file in table.retired_files()], pa.string())
-    return _measured(table.spark.createDataFrame(pa.table({"file_path": paths})), table.folder)
+def _retired(table: VersionedTable | TableFamily) -> DataFrame:
+    """Paths begin at the table's folder, or for files that lie elsewhere, at the top of their file system."""
+    home = table.folder.location
+    paths = {home: []}
+    for file in table.retired_files():
+        top = home if file.startswith(f"{home}/") else file.removesuffix(path_of(file))
+        paths.setdefault(top, []).append([file.removeprefix(f"{top}/")])
+    frames = {top: local_frame(table.spark, rows, struct(file_path=STRING)) for top, rows in paths.items()}
+    return union_all(_measured(frame, Folder(top)) for top, frame in frames.items())
 
 
 def reclaimable(root: ArchiveRoot, database: HotDatabase | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from coldshelf.functions.archive_text import from_text, spelling_of
 from coldshelf.functions.digests import fingerprint, row_digest
 from coldshelf.functions.sql_text import any_of, choose, first_listed, identifier, literal, named
-from coldshelf.schemas import BIGINT, BINARY, STRING, RowKind, struct
+from coldshelf.schemas import BIGINT, BINARY, READ_AS, STRING, RowKind, struct
 from coldshelf.session import task_count
 from coldshelf.sources import file_tasks
 from coldshelf.sources.scratch import stage
@@ -120,9 +120,10 @@ class Parsed:
         """
         with_rows = [kind for kind in kinds if kind in with_rows or _as_text(kind)]
         layouts, findings = task_layouts(kinds, with_rows)
-        files = spread_files(store, keep)
-        kept = [files.schema[name] for name in keep]
-        result = T.StructType([*kept, *findings])
+        carried = [*keep, *{READ_AS}.intersection(store.files.columns).difference(keep)]
+        files = spread_files(store, carried)
+        kept = [files.schema[name] for name in carried]
+        result = T.StructType([*kept[: len(keep)], *findings])
         inflate, parse = partial(file_tasks.inflate, store.folder), partial(file_tasks.parse, layouts)
 
         def inflate_and_parse(rows: Iterator[dict]) -> Iterator[dict]:

@@ -25,6 +25,7 @@ import pyarrow.compute as pc
 from pyarrow import csv, parquet
 
 from coldshelf.functions.archive_text import NULL_MARKER, SEPARATOR
+from coldshelf.schemas import READ_AS
 from coldshelf.sources.folders import Folder
 
 BLOCK_BYTES = 1 << 20
@@ -192,19 +193,19 @@ class BlockParser:
         self._readers = {layout.kind: _CsvReader(layout.schema) for layout in layouts}
         self._recognized = lru_cache(maxsize=256)(self._recognize)
 
-    def _recognize(self, header: bytes) -> tuple[list[str], Layout, re.Pattern]:
-        """A header's names, and among the layouts whose id column it has, the one that differs least from it."""
+    def _recognize(self, header: bytes, wanted: str | None) -> tuple[list[str], Layout, re.Pattern]:
+        """A header's names, and among the layouts whose id column it has, the wanted one or else the closest."""
         names = _CsvReader(pa.schema([])).read(header).column_names
         fitting = [layout for layout in self._layouts if layout.id_column in names]
         if not fitting or not _WELL_QUOTED.fullmatch(header):
             raise Unreadable("unknown_header")
-        layout = min(fitting, key=lambda layout: len(set(names) ^ set(layout.schema.names)))
+        layout = min(fitting, key=lambda layout: (layout.kind != wanted, len(set(names) ^ set(layout.schema.names))))
         return names, layout, _records_pattern([layout.spellings.get(name) for name in names])
 
-    def parse(self, text: bytes) -> tuple[list[str], Layout, pa.Table]:
+    def parse(self, text: bytes, wanted_kind: str | None = None) -> tuple[list[str], Layout, pa.Table]:
         header = _whole_records(io.BytesIO(text), 0)
         try:
-            names, layout, pattern = self._recognized(header)
+            names, layout, pattern = self._recognized(header, wanted_kind)
             well_spelled = pattern.fullmatch(text, len(header))
             if not well_spelled and not _WELL_QUOTED.fullmatch(text):
                 raise Unreadable("bad_quoting")
@@ -223,8 +224,8 @@ def parse(layouts: Sequence[Layout], blocks: Iterator[dict]) -> Iterator[dict]:
     """
     parser = BlockParser(layouts)
 
-    def findings(text: bytes) -> list[dict]:
-        names, layout, records = parser.parse(text)
+    def findings(block: dict) -> list[dict]:
+        names, layout, records = parser.parse(block["text"], block.get(READ_AS))
         found = [{"kind": layout.kind, "header": names, "records": len(records)}]
         if layout.rows_column and len(records):
             found.append({"kind": layout.kind, "text_bytes": None, layout.rows_column: records})
@@ -232,7 +233,7 @@ def parse(layouts: Sequence[Layout], blocks: Iterator[dict]) -> Iterator[dict]:
 
     for block in blocks:
         try:
-            rows = [{}] if block.get("problem") else findings(block["text"])
+            rows = [{}] if block.get("problem") else findings(block)
         except Unreadable as problem:
             rows = [{"problem": str(problem)}]
         yield from (block | row for row in rows)

@@ -15,7 +15,7 @@ from coldshelf.sources.versioned import VersionedTable
 HotRows = Mapping[RowKind, DataFrame]
 """The rows of all source tables, one frame per row structure."""
 
-Snapshot = Mapping[str, list[str]]
+Snapshot = Mapping[str, list]
 """The data files of each hot table at one time. They never change, so they always give the same rows."""
 
 _LISTED_NAME = ["schemaname", "tblname AS tablename"]
@@ -65,18 +65,39 @@ class HotDatabase:
         folder.create_json("kinds.json", {"kinds": described})
         return cls(spark, folder, business_tables)
 
-    def rows(self) -> HotRows:
+    def listed(self) -> DataFrame:
+        """The source tables that exist."""
+        return self.listing.read()
+
+    def declared(self) -> DataFrame:
+        """The columns of the source tables."""
+        return self.columns.read()
+
+    def unreadable(self) -> DataFrame:
+        """The listed tables whose rows no job can see, and which must therefore not be taken for empty."""
+        return self.spark.sql("SELECT '' AS schemaname, '' AS tblname WHERE false")
+
+    def rows(self, scope: DataFrame | None = None) -> HotRows:
+        """All rows, or at least those in a ``scope``.
+
+        That has source tables, each with a ``date_column`` and its ``first_day`` and ``last_day`` of interest. A null
+        date column stands for the whole table.
+        """
         return {kind: table.read() for kind, table in self.tables.items()}
 
-    def snapshot(self) -> Snapshot:
+    def snapshot(self, scope: DataFrame | None = None) -> Snapshot:
         return {kind.name: table.current().files for kind, table in self.tables.items()}
 
     def rows_at(self, snapshot: Snapshot) -> HotRows:
         """The rows of a snapshot, each with the ``DATA_FILE`` that it lies in."""
         return {kind: table.read_with_files(snapshot[kind.name]) for kind, table in self.tables.items()}
 
-    def drop_tables(self, tables: DataFrame, tag: str) -> None:
-        """Take empty source tables off the listing and forget their columns."""
+    def with_targets(self, screened: DataFrame, by_template: bool) -> DataFrame:
+        """The entries of a restore, with ``READ_AS`` where their table and not their header decides the structure."""
+        return screened
+
+    def drop_tables(self, tables: DataFrame, tag: str) -> DataFrame:
+        """Take empty source tables off the listing and forget their columns. Returns those that are gone."""
         listed, declared = tables.selectExpr(*_LISTED_NAME), tables.selectExpr(*_DECLARED_NAME)
         actions = [lambda: self.listing.update(lambda rows: rows.join(listed, listed.columns, "left_anti"), tag)]
         if self.columns.current().files:
@@ -84,6 +105,7 @@ class HotDatabase:
                 lambda: self.columns.update(lambda rows: rows.join(declared, declared.columns, "left_anti"), tag)
             )
         side_by_side(self.spark, actions)
+        return tables
 
     def create_tables(self, columns: DataFrame, tag: str) -> None:
         """Add source tables, given as one row per table and column with its position and type."""

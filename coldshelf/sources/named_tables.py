@@ -1,141 +1,68 @@
-"""Ordinary tables of the session's catalog as a hot database, worked on as they stand.
+"""Ordinary tables of Spark's catalog as a hot database, worked on as they stand.
 
-A change writes each partition that it touches anew and then points the catalog to the new folder. Whoever reads the
-table by its name sees the result, and other partitions keep their files. The replaced files belong to the table no
-longer, and are ``reclaimable``.
+Tables and their columns are found in the catalog, and those of one shape form a ``TableFamily``, so the number of jobs
+does not depend on the number of tables. Emptied tables are dropped from the catalog, and a restore creates them anew.
+Whoever reads a table by its name sees the result.
 """
 
 from __future__ import annotations
 
-import posixpath
+import hashlib
+import json
 import re
-import shutil
-from collections.abc import Callable, Mapping, Sequence
-from urllib.parse import unquote
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
+from datetime import date
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coldshelf.functions.sql_text import identifier, literal, named, one_of
-from coldshelf.schemas import TABLE, RowKind
-from coldshelf.sources.folders import Folder, path_of
-from coldshelf.sources.hot import HotDatabase
-from coldshelf.sources.versioned import DATA_FILE, ChangedMeanwhile, UnexpectedRowCount, Version
+from coldshelf.functions.sql_text import literal, named
+from coldshelf.joins import local_frame
+from coldshelf.schemas import COLUMNS, LISTING, READ_AS, STRING, TABLE, RowKind, struct
+from coldshelf.session import side_by_side
+from coldshelf.sources.folders import Folder
+from coldshelf.sources.hot import HotDatabase, HotRows, Snapshot
+from coldshelf.sources.metastore import VALID_NAME, Metastore, Partition, Shape, Table
+from coldshelf.sources.table_family import TableFamily, with_files
+from coldshelf.sources.versioned import DATA_FILE
 
-_PARTITION = "_partition"
+_DATED_TYPES = ("date", "timestamp", "timestamp_ntz")
+_ISO_DAY = re.compile(r"\d{4}-\d\d-\d\d(?=$| [\d:.]+$)")
 
 
-class NamedTable:
-    """A Parquet or ORC table with any columns and partitioning, which takes the changes of a ``VersionedTable``.
+class _Family(NamedTuple):
+    shape: Shape
+    date_column: str
+    holder: list[str] | None = None
 
-    Without the columns ``schemaname`` and ``tblname``, it is one source table under its own name. Each change is noted
-    in ``notes`` before the catalog is touched, so one that was stopped halfway is finished by repeating it.
-    """
+    @property
+    def name(self) -> str:
+        """The same in every process, since journals refer to it."""
+        return f"family_{hashlib.sha256(json.dumps(self).encode()).hexdigest()[:12]}"
 
-    def __init__(self, spark: SparkSession, name: str, notes: Folder):
-        self.spark, self.name, self._notes = spark, name, notes
-        facts = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
-        self._format = facts.get("Provider", "").lower()
-        if self._format not in ("parquet", "orc") or "Num Buckets" in facts:
-            raise ValueError(f"{name} is no plain Parquet or ORC table")
-        self.folder = Folder.at(spark, notes.remember("home", lambda: facts["Location"]))
-        columns = spark.catalog.listColumns(name)
-        self._columns = [identifier(column.name) for column in columns]
-        self._partitioning = [column.name for column in columns if column.isPartition]
-        own_name = zip(TABLE, (facts["Database"], facts["Table"]))
-        self._labels = [f"{literal(value)} AS {key}" for key, value in own_name if identifier(key) not in self._columns]
-
-    def current(self) -> Version:
-        self.spark.catalog.refreshTable(self.name)
-        return Version(0, sorted(uri for (uri,) in self.read_with_files().select(DATA_FILE).distinct().collect()))
-
-    def retired_files(self) -> list[str]:
-        """The replaced files under the table's own folder."""
-        done = (self._notes.read_json(f"planned/{note.base_name}") for note in self._notes.data_files("done"))
-        paths = (path_of(unquote(uri)) for plan in done for move in plan["value"] for uri in move["files"])
-        home = f"{path_of(self.folder.location)}/"
-        return [f"{self.folder.location}/{path.removeprefix(home)}" for path in paths if path.startswith(home)]
-
-    def read(self) -> DataFrame:
-        return self.spark.table(self.name).selectExpr(*self._labels, "*")
-
-    def read_with_files(self, files: Sequence[str] | None = None) -> DataFrame:
-        rows = self.spark.table(self.name).selectExpr(*self._labels, "*", f"_metadata.file_path AS {DATA_FILE}")
-        return rows if files is None else rows.where(one_of(DATA_FILE, files))
-
-    def append(self, rows: DataFrame, tag: str, expect_rows: int) -> None:
-        self._replace(rows, lambda present: present.drop(DATA_FILE).unionByName(rows), tag, expect_rows)
-
-    def rewrite(
-        self,
-        removals: Mapping[str, int | None],
-        change: Callable[[DataFrame], DataFrame],
-        tag: str,
-        expect_removed: int,
-    ) -> None:
-        is_named = one_of(DATA_FILE, removals)
 
-        def thinned(present: DataFrame) -> DataFrame:
-            if not set(self.current().files).issuperset(removals):
-                raise ChangedMeanwhile(f"{self.name} was rewritten by another writer")
-            return change(present.where(is_named)).unionByName(present.where(f"NOT {is_named}"), True)
+# Gives plans a schema where there is no table at all.
+_NO_FAMILY = _Family(Shape("parquet", {}, [["day", "date"]], []), "day")
 
-        if removals:
-            self._replace(self.read_with_files(list(removals)), thinned, tag, -expect_removed)
 
-    @property
-    def _values(self) -> str:
-        """A row's partition, as a list of texts."""
-        return f"CAST(array({', '.join(f'string({identifier(n)})' for n in self._partitioning)}) AS array<string>)"
-
-    def _write(self, touching: DataFrame, change: Callable[[DataFrame], DataFrame], growth: int) -> list[dict]:
-        """Write what becomes of the partitions that some rows lie in. Gives each one's old files and new folder."""
-        key, target = f"md5(to_json({self._values}))", (self.folder / "_rewritten").fresh("data")
-        touched = dict(touching.selectExpr(key, self._values).distinct().collect())
-        present = self.read_with_files().where(one_of(key, touched))
-        content = named(files=f"collect_set({DATA_FILE})", rows="count(*)")
-        before = {row.key: row for row in present.groupBy(*named(key=key)).agg(*content).collect()}
-
-        rows = change(present).selectExpr(*self._columns, f"{key} AS {_PARTITION}").drop(*self._partitioning)
-        rows.write.partitionBy(_PARTITION).save(target.location, self._format)
-        written = self.spark.read.load(target.location, self._format, rows.schema).count()
-        if (found := written - sum(row.rows for row in before.values())) != growth:
-            raise UnexpectedRowCount(f"{self.name}: the rows would change by {found} instead of {growth}")
-        return [
-            {
-                "values": values,
-                "files": before[name].files if name in before else [],
-                "folder": f"{target.location}/{_PARTITION}={name}",
-            }
-            for name, values in touched.items()
-        ]
-
-    def _switch(self, values: list[str | None], files: list[str], folder: str) -> None:
-        """Point a partition to its new folder, and copy there any file that has joined the old ones meanwhile."""
-        new = Folder(folder)
-        new.make()
-        pairs = (f"{identifier(name)} = {literal(value)}" for name, value in zip(self._partitioning, values))
-        partition = f"PARTITION ({', '.join(pairs)})" if values else ""
-        if partition and not files:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partition} LOCATION {literal(folder)}")
-        self.spark.sql(f"ALTER TABLE {self.name} {partition} SET LOCATION {literal(folder)}")
-        known = {posixpath.basename(unquote(uri)) for uri in files}
-        for old in map(Folder, {posixpath.dirname(unquote(uri)) for uri in files}):
-            for name in {child.base_name for child in old.data_files() if child.is_file} - known:
-                with old.open(name) as source, new.publish(name) as copy:
-                    shutil.copyfileobj(source, copy)
-
-    def _replace(self, touching: DataFrame, change: Callable[[DataFrame], DataFrame], tag: str, growth: int) -> None:
-        if not self._notes.info(f"done/{tag}.json").is_file:
-            for move in self._notes.remember(f"planned/{tag}", lambda: self._write(touching, change, growth)):
-                self._switch(**move)
-            self._notes.create_json(f"done/{tag}.json", {})
-
-
-class InPlaceDatabase(HotDatabase):
-    """Existing tables, given by name with the column that dates their rows, for the archive and restore jobs.
-
-    Only the listing, the declared columns and notes on changes are kept at ``location``.
+def _may_hold(values: Mapping[str, str | None], column: str | None, first: date, last: date) -> bool:
+    """Whether a partition with these values can have rows whose ``column`` lies in a span of days."""
+    value = values.get(column, "")
+    day = _ISO_DAY.match(value or "")
+    return first.isoformat() <= day[0] <= last.isoformat() if day else value is not None
+
+
+class CatalogDatabase(HotDatabase):
+    """All tables of some schemas, such as ``Policies.schemas``, each a source table under its own name.
+
+    ``location`` takes the partitions that jobs write, so it is part of the tables from then on and belongs on their
+    storage. Plain Parquet and ORC tables with a date or timestamp column can be archived; the others are listed, left
+    alone and reported. A managed table loses its rows but keeps its name and partitions, since dropping them would
+    erase its folder. The catalog keeps names in lower case, for which there is ``Policies.ignoring_case``.
     """
 
     takes_parallel_runs = False
@@ -144,17 +71,195 @@ class InPlaceDatabase(HotDatabase):
         self,
         spark: SparkSession,
         location: str | Folder,
-        date_columns: Mapping[str, str],
+        schemas: Iterable[str],
         business_tables: Mapping[str, DataFrame] | None = None,
     ):
-        self._date_columns = date_columns
+        self._metastore, self._schemas = Metastore(spark), sorted({name.lower() for name in schemas})
         super().__init__(spark, location, business_tables)
 
-    def _open_tables(self) -> dict[RowKind, NamedTable]:
+    def _found(self) -> list[Table]:
+        return [table for name in self._schemas for table in self._metastore.tables(name)]
+
+    def _family_of(self, table: Table) -> _Family | None:
+        dated = [name for name, data_type in table.shape.columns if data_type in _DATED_TYPES]
+        clashes = any(name.lower() in TABLE for name, _ in table.shape.columns)
+        return _Family(table.shape, dated[0]) if table.plain and dated and not clashes else None
+
+    def _members(self, family: _Family) -> list[Table]:
+        return [table for table in self._found() if self._family_of(table) == family]
+
+    def _source_tables(self) -> list[tuple[Table, str | None]]:
+        """The tables that are source tables themselves, each with the name of its family if it has one."""
+        families = ((table, self._family_of(table)) for table in self._found())
+        return [(table, family and family.name) for table, family in families if not (family and family.holder)]
+
+    def _dropped(self) -> dict[tuple[str, str], _Family]:
+        """The family that each table was in when it was last about to be dropped."""
+        notes = (self.folder.read_json(f"drops/{note.base_name}")["value"] for note in self.folder.data_files("drops"))
+        return {tuple(key): _Family(Shape(*shape), *rest) for note in notes for key, _, (shape, *rest) in note}
+
+    def _open_tables(self) -> dict[RowKind, TableFamily]:
+        # A family outlives its last member, so that a stopped run finds it again and its archives stay readable.
+        families = [*filter(None, map(self._family_of, self._found())), *self._dropped().values()] or [_NO_FAMILY]
         tables = {}
-        for name, date_column in self._date_columns.items():
-            label = re.sub(r"\W", "_", name)
-            table = NamedTable(self.spark, name, self.folder / "changes" / label)
-            payload = StructType([column for column in table.read().schema if column.name not in TABLE]).toNullable()
-            tables[RowKind(label, payload.names[0], date_column, payload)] = table
+        for name, family in sorted({family.name: family for family in families}.items()):
+            payload = StructType([column for column in family.shape.schema if column.name not in TABLE])
+            kind, members = RowKind(name, payload.names[0], family.date_column, payload), partial(self._members, family)
+            tables[kind] = TableFamily(self._metastore, kind, family.shape, members, self.folder / name, family.holder)
         return tables
+
+    def _frame(self, rows: Iterable[Iterable], *columns: str) -> DataFrame:
+        return local_frame(self.spark, rows, struct(**dict.fromkeys(columns, STRING)))
+
+    def _kinds_by_table(self) -> dict[tuple[str, str], str | None]:
+        """None for a table that no job can read, as also for one whose shape is newer than this object."""
+        known = {kind.name for kind in self.kinds}
+        return {table.key: name if name in known else None for table, name in self._source_tables()}
+
+    def listed(self) -> DataFrame:
+        return self._frame(self._kinds_by_table(), *LISTING.names).union(super().listed())
+
+    def declared(self) -> DataFrame:
+        columns = (
+            (*table.key, name, position, data_type)
+            for table, _ in self._source_tables()
+            for position, (name, data_type) in enumerate(table.shape.columns, 1)
+        )
+        return local_frame(self.spark, columns, COLUMNS).union(super().declared())
+
+    def unreadable(self) -> DataFrame:
+        return self._frame((key for key, kind in self._kinds_by_table().items() if kind is None), *TABLE)
+
+    def rows(self, scope: DataFrame | None = None) -> HotRows:
+        return {kind: rows.drop(DATA_FILE) for kind, rows in self.rows_at(self.snapshot(scope)).items()}
+
+    def snapshot(self, scope: DataFrame | None = None) -> Snapshot:
+        """The partitions with their files. Tables outside the scope are not looked at, nor partitions of other days."""
+        spans = None if scope is None else self._spans(scope)
+
+        def partitions(family: TableFamily) -> Iterable[Partition]:
+            for partition in family.partitions(None if family.holder else spans):
+                values = dict(zip(family.shape.partitioning, partition.values))
+                owner = None if family.holder else partition.table
+                if spans is None or any(_may_hold(values, *span) for span in spans.get(owner, ())):
+                    yield partition
+
+        return {kind.name: with_files(self.spark, list(partitions(family))) for kind, family in self.tables.items()}
+
+    def _spans(self, scope: DataFrame) -> dict[tuple[str, str] | None, list[tuple]]:
+        """The spans of days per catalog table, and under None those of all source tables that lie in holders."""
+        own = self._frame(self._kinds_by_table(), *TABLE).selectExpr("*", "array(*) AS own")
+        days = named(first="min(first_day)", last="max(last_day)")
+        spans = defaultdict(list)
+        for key, *span in scope.join(own, TABLE, "left").groupBy("own", "date_column").agg(*days).collect():
+            spans[key and tuple(key)].append(span)
+        return spans
+
+    def rows_at(self, snapshot: Snapshot) -> HotRows:
+        return {
+            kind: family.read_with_files([Partition(*noted) for noted in snapshot.get(kind.name, [])])
+            for kind, family in self.tables.items()
+        }
+
+    def with_targets(self, screened: DataFrame, by_template: bool) -> DataFrame:
+        """Add the family that each entry's table is in or would be created in, and refuse it if there is none."""
+        kinds = self._kinds_by_table()
+        if by_template:
+            later = self._frame(((".".join(key), kind) for key, kind in kinds.items()), "current_template", "_later")
+        else:
+            later = self._frame(((*key, family.name) for key, family in self._dropped().items()), *TABLE, "_later")
+        now = self._frame(((*key, kind) for key, kind in kinds.items()), *TABLE, "_now")
+        can_be_named = " AND ".join(f"{name} RLIKE {literal(VALID_NAME)}" for name in TABLE)
+        target = f"CASE WHEN NOT {self._is_own} THEN NULL WHEN listed THEN _now WHEN {can_be_named} THEN _later END"
+        lacking = f"IF(blsingle_tbl_arch AND NOT listed AND {can_be_named}, 'no_template', 'no_table')"
+        return (
+            screened.join(now, TABLE, "left")
+            .join(later, later.columns[:-1], "left")
+            .selectExpr(*screened.columns, f"{target} AS {READ_AS}")
+            .withColumn("refusal", F.expr(f"nvl(refusal, IF({self._is_own} AND {READ_AS} IS NULL, {lacking}, NULL))"))
+        )
+
+    @property
+    def _is_own(self) -> str:
+        """Whether a source table is, or would be, a table of the catalog."""
+        return "true"
+
+    def drop_tables(self, tables: DataFrame, tag: str) -> DataFrame:
+        """Drop those of the tables that are external and still empty, and return the ones that are gone."""
+
+        def plan() -> list:
+            wanted = set(map(tuple, tables.where(self._is_own).select(*TABLE).collect()))
+            readable = {key for key, kind in self._kinds_by_table().items() if kind and key in wanted}
+            return [(t.key, t.uri, self._family_of(t)) for t in self._found() if t.key in readable and t.external]
+
+        planned = {tuple(key): uri for key, uri, _ in self.folder.remember(f"drops/{tag}", plan)}
+        for family in self.tables.values():
+            doomed = {table.key: table for table in family.members() if planned.get(table.key) == table.uri}
+            partitions = with_files(self.spark, family.partitions(doomed))
+            occupied = {partition.table for partition, rows in zip(partitions, family.row_counts(partitions)) if rows}
+            side_by_side(self.spark, [partial(self._metastore.drop, doomed[key]) for key in doomed.keys() - occupied])
+        return self._frame(planned.keys() - self._kinds_by_table(), *TABLE)
+
+    def create_tables(self, columns: DataFrame, tag: str) -> None:
+        """Create tables like their ``template``, or without one, as they were when they were dropped."""
+        template = "template" if "template" in columns.columns else "string(NULL)"
+        dropped, home = self._dropped(), self.folder / "tables"
+
+        def create(schemaname: str, tblname: str, like: str | None) -> None:
+            key = schemaname, tblname
+            self._metastore.create(key, like or dropped[key].shape, (home / schemaname).fresh(f"table-{tblname}"))
+
+        missing = columns.where(self._is_own).selectExpr(*TABLE, template).distinct().collect()
+        side_by_side(self.spark, [partial(create, *table) for table in missing])
+
+
+class InPlaceDatabase(CatalogDatabase):
+    """Just the tables that are given by name, each with the column that dates its rows.
+
+    One that has the columns ``schemaname`` and ``tblname`` holds many source tables. As in a ``HotDatabase``, these
+    exist only in the ``listing``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str | Folder,
+        date_columns: Mapping[str, str],
+        business_tables: Mapping[str, DataFrame] | None = None,
+    ):
+        self._date_columns = {}
+        for name, date_column in date_columns.items():
+            if "/" in name:
+                raise ValueError(
+                    f"{name} is a folder, from which rows can go only by erasing files. Create an external table on it "
+                    "and give its name, or link it into a HotDatabase."
+                )
+            *_, schemaname, tblname = spark.catalog.currentDatabase(), *name.replace("`", "").lower().split(".")
+            self._date_columns[schemaname, tblname] = date_column
+        super().__init__(spark, location, (schemaname for schemaname, _ in self._date_columns), business_tables)
+        usable = {table.key for table in self._found() if self._family_of(table)} | self._dropped().keys()
+        if unusable := sorted(map(".".join, self._date_columns.keys() - usable)):
+            raise ValueError(f"no plain Parquet or ORC table with the given date column: {', '.join(unusable)}")
+
+    def _found(self) -> list[Table]:
+        return [table for key in self._date_columns for table in self._metastore.tables(*key)]
+
+    def _family_of(self, table: Table) -> _Family | None:
+        types, date_column = dict(table.shape.columns), self._date_columns[table.key]
+        if not table.plain or types.get(date_column) not in _DATED_TYPES:
+            return None
+        return _Family(table.shape, date_column, list(table.key) if types.keys() >= set(TABLE) else None)
+
+    @property
+    def _is_own(self) -> str:
+        holders = [tuple(family.holder) for family in self.tables.values() if family.holder]
+        names = [f"array({', '.join(map(literal, key))})" for key in self._date_columns if key not in holders]
+        return f"(array(schemaname, tblname) IN ({', '.join(names)}))" if names else "false"
+
+    def drop_tables(self, tables: DataFrame, tag: str) -> DataFrame:
+        held = HotDatabase.drop_tables(self, tables.where(f"NOT {self._is_own}"), tag)
+        return super().drop_tables(tables, tag).unionByName(held)
+
+    def create_tables(self, columns: DataFrame, tag: str) -> None:
+        HotDatabase.create_tables(self, columns.where(f"NOT {self._is_own}"), tag)
+        super().create_tables(columns, tag)

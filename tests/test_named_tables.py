@@ -5,36 +5,62 @@ import pytest
 from coldshelf.jobs.drills import Stopped
 from coldshelf.operators.policies import Policy
 from coldshelf.reports.storage import reclaimable
-from coldshelf.sources.named_tables import InPlaceDatabase, NamedTable
+from coldshelf.sources.metastore import Metastore
+from coldshelf.sources.named_tables import InPlaceDatabase
+from coldshelf.sources.table_family import PartitionReplaced, TableFamily
 from tests.comparing import assert_same_rows, rows_of
 from tests.shop import frame, january
 
 COLUMNS = "n int, day date, region string"
+DUE, KEPT = [(1, january(1), "a/b 5%"), (2, january(2), None)], [(3, january(20), None)]
 
 
-@pytest.mark.parametrize("partitioning", [[], ["region"]])
-def test_a_stop_amid_the_switch_loses_and_doubles_no_row(shop, monkeypatch, partitioning):
+def till(shop, *partitioning):
     name = f"till_{uuid.uuid4().hex}"
-    due, kept = [(1, january(1), "a/b 5%"), (2, january(2), None)], [(3, january(20), None)]
-    rows = frame(shop.spark, COLUMNS, due + kept).coalesce(1)
+    rows = frame(shop.spark, COLUMNS, DUE + KEPT).coalesce(1)
     rows.write.partitionBy(*partitioning).saveAsTable(name, path=str(shop.path / "my table"))
     shop.database = InPlaceDatabase(shop.spark, str(shop.path / "notes"), {name: "day"})
-    shop.put(shop.database.listing, [("default", name)])
     shop.use(Policy(1, "default", "^till", 17, entity="record", condition_fmt="true", date_clmn="day"))
+    return name
+
 
-    switch, arrival = NamedTable._switch, (4, january(21), None)
+@pytest.mark.parametrize("partitioning", [[], ["region"]])
+def test_a_stop_amid_the_switch_loses_and_doubles_no_row(shop, monkeypatch, partitioning):
+    name = till(shop, *partitioning)
+    types = shop.spark.table(name).dtypes
+    point, arrivals = Metastore.point, [(4, january(21), None), (5, january(22), "a/b 5%")]
 
-    def switch_one_partition(table, **move):
-        frame(shop.spark, COLUMNS, [arrival]).write.insertInto(name)
-        switch(table, **move)
+    def switch_one_partition(metastore, table, targets):
+        frame(shop.spark, COLUMNS, arrivals).write.insertInto(name)
+        point(metastore, table, targets[:1])
         raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(NamedTable, "_switch", switch_one_partition)
+        patch.setattr(Metastore, "point", switch_one_partition)
         shop.archive()
     shop.archive()
-    assert_same_rows(rows_of(shop.spark.table(name)), [*kept, arrival])
+    assert_same_rows(rows_of(shop.spark.table(name)), KEPT + arrivals)
     assert not reclaimable(shop.root, shop.database).where("role = 'old_hot_version'").isEmpty()
     shop.restore()
-    assert shop.spark.table(name).dtypes == rows.dtypes
-    assert_same_rows(rows_of(shop.spark.table(name)), [*due, *kept, arrival])
+    assert shop.spark.table(name).dtypes == types
+    assert_same_rows(rows_of(shop.spark.table(name)), DUE + KEPT + arrivals)
+
+
+def test_a_partition_that_is_overwritten_meanwhile_is_left_alone(shop, monkeypatch):
+    name, write = till(shop, "region"), TableFamily._write
+
+    def write_and_be_overtaken(*arguments):
+        moves = write(*arguments)
+        shop.spark.sql(f"INSERT OVERWRITE {name} PARTITION (region = NULL) VALUES (9, DATE '2024-01-09')")
+        return moves
+
+    monkeypatch.setattr(TableFamily, "_write", write_and_be_overtaken)
+    with pytest.raises(PartitionReplaced):
+        shop.archive()
+    assert_same_rows(rows_of(shop.spark.table(name)), [DUE[0], (9, january(9), None)])
+
+
+@pytest.mark.parametrize("name, message", [("/data/sales", "is a folder"), ("no_such_table", "no plain Parquet")])
+def test_folders_and_unknown_tables_are_refused(spark, tmp_path, name, message):
+    with pytest.raises(ValueError, match=message):
+        InPlaceDatabase(spark, str(tmp_path), {name: "day"})
