@@ -19,6 +19,7 @@ from coldshelf.database.source import SqlDatabase, tables_of
 from coldshelf.jobs import journal
 from coldshelf.jobs.archive import run_archive
 from coldshelf.jobs.catalog import adopt_tree, rebuild_catalog
+from coldshelf.jobs.clustering import purge_costs, recluster
 from coldshelf.jobs.expire import run_expiry
 from coldshelf.jobs.recovery import resume
 from coldshelf.jobs.restore import run_restore
@@ -199,6 +200,14 @@ class Commands:
         """Bundle the daily archives per table and month."""
         return compact_archives(self._root, self._database.kinds).select(*schemas.SLICE, "file_name")
 
+    @_command("database", "policies")
+    def cluster(self) -> DataFrame:
+        """Rewrite the hot files that would make purges expensive, and tell what each day's purge then costs."""
+        if self._is_live:
+            raise SystemExit("coldshelf: a live database lays out its own files")
+        recluster(self._database)
+        return purge_costs(self._database)
+
     @_command("root", "to")
     def move(self) -> DataFrame:
         """Copy the live archives to another root."""

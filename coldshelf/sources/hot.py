@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from coldshelf.schemas import COLUMNS, LISTING, RowKind
 from coldshelf.session import prepare, side_by_side
+from coldshelf.sources.clustering import FILE_ROWS, Clustering
 from coldshelf.sources.folders import Folder
 from coldshelf.sources.versioned import VersionedTable
 
@@ -48,8 +49,12 @@ class HotDatabase:
         if described is None:
             raise FileNotFoundError(f"no hot database at {self.folder.location}")
         kinds = [RowKind(**{**kind, "payload": StructType.fromJson(kind["payload"])}) for kind in described["kinds"]]
-        rows = self.folder / "rows"
-        return {kind: VersionedTable(self.spark, rows / kind.name, kind.schema, kind.date_column) for kind in kinds}
+
+        def table(kind: RowKind) -> VersionedTable:
+            layout = kind.date_column, Clustering(kind.date_column, described.get("file_rows", FILE_ROWS))
+            return VersionedTable(self.spark, self.folder / "rows" / kind.name, kind.schema, *layout)
+
+        return {kind: table(kind) for kind in kinds}
 
     @classmethod
     def create(
@@ -58,11 +63,12 @@ class HotDatabase:
         location: str | Folder,
         kinds: Sequence[RowKind],
         business_tables: Mapping[str, DataFrame] | None = None,
+        file_rows: int = FILE_ROWS,
     ) -> HotDatabase:
-        """Start an empty database for the given row structures."""
+        """Start an empty database for the given row structures, whose files will have at most ``file_rows``."""
         folder = Folder.at(spark, location)
         described = [{**vars(kind), "payload": kind.payload.jsonValue()} for kind in kinds]
-        folder.create_json("kinds.json", {"kinds": described})
+        folder.create_json("kinds.json", {"kinds": described, "file_rows": file_rows})
         return cls(spark, folder, business_tables)
 
     def listed(self) -> DataFrame:

@@ -117,7 +117,7 @@ class TableFamily:
             known = dict(zip(self._addresses(known), known))
             touched = with_files(self.spark, [known.get(at, Partition(*at[:2], at[2:])) for at in addresses])
             total = sum(self.row_counts(touched)) + expect_rows
-            return self._write(touched, self.read(touched).unionByName(rows), total)
+            return self._write(touched, self.read(touched).unionByName(rows), total, gathered=True)
 
         self._change(tag, plan)
 
@@ -180,8 +180,10 @@ class TableFamily:
         placed = stored.selectExpr("*", f"_metadata.file_path AS {DATA_FILE}", f"{folder} AS _folder")
         return placed.join(broadcast_if_small(self._directory(partitions), len(partitions)), "_folder")
 
-    def _write(self, partitions: Sequence[Partition], rows: DataFrame, expect_rows: int) -> list[_Move]:
-        """Write the new content of partitions of any members in one job, and count it."""
+    def _write(
+        self, partitions: Sequence[Partition], rows: DataFrame, expect_rows: int, gathered: bool = False
+    ) -> list[_Move]:
+        """Write and count partitions of any members in one job. ``gathered`` spends a shuffle on having few files."""
         target, written = self.folder.fresh("data"), {}
         if partitions:
             numbers = {address: number for number, address in enumerate(self._addresses(partitions))}
@@ -189,6 +191,7 @@ class TableFamily:
             rows = rows.selectExpr("*", f"{self._address} AS _address")
             rows = rows.join(broadcast_if_small(numbers, len(partitions)), "_address")
             rows = rows.select(*map(identifier, self._stored.names), "_partition")
+            rows = rows.hint("rebalance", "_partition") if gathered else rows
             rows.write.options(**self.shape.options).partitionBy("_partition").save(target.location, self.shape.format)
             stored = self.spark.read.load(target.location, self.shape.format, rows.schema)
             written = dict(stored.groupBy("_partition").count().collect())

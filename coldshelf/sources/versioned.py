@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from coldshelf.functions.sql_text import identifier
 from coldshelf.joins import union_all
+from coldshelf.sources.clustering import Clustering
 from coldshelf.sources.folders import NO_CHECKSUM_FILES, Folder, path_of
 
 DATA_FILE = "_data_file"
@@ -75,11 +76,19 @@ class VersionedTable:
     """A table with any number of readers and writers.
 
     Every change takes a ``tag`` and does nothing if a version with that tag exists, so a step that is
-    repeated after a stop takes effect once. With ``by_month_of``, each written file holds one month of that
-    column in time order, so that changes to some months leave the files of the others alone.
+    repeated after a stop takes effect once. With ``by_month_of``, each written file holds one month of that column
+    in time order, so that changes to some months leave the files of the others alone. A ``clustering`` cuts finer.
     """
 
-    def __init__(self, spark: SparkSession, location: str | Folder, schema: StructType, by_month_of: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str | Folder,
+        schema: StructType,
+        by_month_of: str | None = None,
+        clustering: Clustering | None = None,
+    ):
+        self.clustering = clustering
         self.spark = spark
         self.folder = Folder.at(spark, location)
         self.schema = schema
@@ -141,7 +150,7 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, tag: str, expect_rows: int | None = None) -> None:
         if not self.has(tag):
-            written = self._write(rows)
+            written = self._write(rows, gathered=bool(self.clustering), count=expect_rows)
             if expect_rows is not None and (count := self.read(written).count()) != expect_rows:
                 raise UnexpectedRowCount(f"{self.folder.location}: {count} rows were added instead of {expect_rows}")
             self._commit(Commit(tag, written))
@@ -182,7 +191,8 @@ class VersionedTable:
                 files = self._successors(named)
                 sizes = self._row_counts(files)
                 remaining = [file for file in sorted(files) if sizes.get(path_of(file), 0) != losses.get(path_of(file))]
-                written = self._write(change(self.read(remaining))) if remaining else []
+                left = sum(sizes.values()) - expect_removed
+                written = self._write(change(self.read(remaining)), count=left) if remaining else []
                 removed = sum(sizes.values()) - sum(self._row_counts(written).values())
                 if removed != expect_removed:
                     error = UnexpectedRowCount if files == named else ChangedMeanwhile
@@ -215,13 +225,18 @@ class VersionedTable:
         counts = self.read_with_files(sorted(files)).groupBy(DATA_FILE).count().collect() if files else []
         return {path_of(unquote(uri)): rows for uri, rows in counts}
 
-    def _write(self, rows: DataFrame, gathered: bool = False) -> list[str]:
-        """``gathered`` spends a shuffle on having few files per month."""
-        target, rows = self.folder.fresh("data"), rows.to(self.schema)
+    def _write(self, rows: DataFrame, gathered: bool = False, count: int | None = None) -> list[str]:
+        """``gathered`` spends a shuffle on having few files per month. ``count`` is the number of rows, if known."""
+        target, rows, clustering = self.folder.fresh("data"), rows.to(self.schema), self.clustering
         if self._time:
             rows = rows.withColumn(_MONTH, self._month)
-            rows = (rows.hint("rebalance", _MONTH) if gathered else rows).sortWithinPartitions(_MONTH, self._time)
-        rows.write.options(**NO_CHECKSUM_FILES).parquet(target.location, partitionBy=self._time and _MONTH)
+            if clustering and clustering.needs_ranges(count):
+                rows = clustering.in_ranges(rows, count)
+            elif gathered:
+                rows = rows.hint("rebalance", _MONTH)
+            rows = rows.sortWithinPartitions(_MONTH, *(clustering.order if clustering else []), self._time)
+        writer = rows.write.options(**NO_CHECKSUM_FILES, maxRecordsPerFile=clustering.file_rows if clustering else 0)
+        writer.parquet(target.location, partitionBy=self._time and _MONTH)
         return parquet_files(target)
 
     def _commit(self, commit: Commit, still_fits: Callable[[list[str]], bool] = lambda files: True) -> None:
