@@ -2,28 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType
 
 from coldshelf.functions.sql_text import any_of, within_days
 from coldshelf.session import prepare
+from coldshelf.sources.jdbc import JdbcTable
+from coldshelf.sources.jdbc_ranges import DayRanges
 
 _ONE_DAY = timedelta(days=1)
 
 
-@dataclass(frozen=True)
-class JdbcTable:
-    """A database table. ``properties`` are Spark's JDBC options, such as the user and the fetch size."""
-
-    url: str
-    table: str
-    properties: Mapping[str, str] = field(default_factory=dict)
-
-
 def _spans(days: Iterable[date]) -> list[tuple[date, date]]:
     """The first and last day of each run of consecutive days."""
     spans: list[tuple[date, date]] = []
@@ -38,29 +29,23 @@ def on_days(rows: DataFrame, date_column: str, days: Iterable[date]) -> DataFram
     return rows.where(any_of(within_days(date_column, *span) for span in _spans(days)))
 
 
-def _scan_database(spark: SparkSession, source: JdbcTable, date_column: str, days: Iterable[date]) -> DataFrame:
-    """One task and one range query per day. The database's session must run in UTC."""
-    properties = dict(source.properties)
-    whole = spark.read.jdbc(source.url, source.table, properties=properties)
-    is_date = isinstance(whole.schema[date_column].dataType, DateType)
-    column = '"' + date_column.replace('"', '""') + '"'
-
-    def bound(day: date) -> str:
-        return f"{{d '{day}'}}" if is_date else f"{{ts '{day} 00:00:00'}}"
-
-    predicates = [f"{column} >= {bound(day)} AND {column} < {bound(day + _ONE_DAY)}" for day in sorted(set(days))]
-    if not predicates:
-        return whole.where("false")
-    return spark.read.jdbc(source.url, source.table, predicates=predicates, properties=properties)
-
-
 def scan_days(
-    spark: SparkSession, source: DataFrame | JdbcTable | str, date_column: str, days: Iterable[date]
+    spark: SparkSession,
+    source: DataFrame | JdbcTable | str,
+    date_column: str,
+    days: Iterable[date],
+    task_rows: int | None = None,
+    tie_column: str | None = None,
 ) -> DataFrame:
-    """All columns of the given days. A text ``source`` is a Parquet location if it has a slash, else a table name."""
+    """All columns of the given days. A text ``source`` is a Parquet location if it has a slash, else a table name.
+
+    A database table is read in ranges of about ``task_rows``, so a large day is shared by many tasks. Rows with one
+    and the same time are told apart by the integer ``tie_column``. See ``DayRanges`` for the defaults.
+    """
     prepare(spark)
     if isinstance(source, JdbcTable):
-        return _scan_database(spark, source, date_column, days)
+        predicates = DayRanges(spark, source, date_column, tie_column).predicates(days, task_rows)
+        return source.read(spark, predicates or ["1 = 0"])
     if isinstance(source, str):
         source = spark.read.parquet(source) if "/" in source else spark.table(source)
     return on_days(source, date_column, days)

@@ -1,8 +1,11 @@
+from collections import Counter
 from datetime import datetime
 
 import pytest
 
-from coldshelf.sources.slice_scan import JdbcTable, scan_days
+from coldshelf.queries.billing import CALLS, Billing
+from coldshelf.sources.jdbc import JdbcTable
+from coldshelf.sources.slice_scan import scan_days
 from tests.comparing import assert_same_rows, rows_of
 from tests.shop import frame, january
 
@@ -34,8 +37,44 @@ def test_a_named_table(spark, rows):
     assert_finds_the_days(spark, "scanned_rows")
 
 
-def test_a_database_table_is_read_by_one_task_per_day(spark, rows):
+def test_small_days_of_a_database_table_get_one_task_each(spark, rows):
     table = JdbcTable("jdbc:derby:memory:scans;create=true", "scanned")
     rows.coalesce(1).write.jdbc(table.url, table.table)
     assert_finds_the_days(spark, table)
     assert scan_days(spark, table, "at", DAYS).rdd.getNumPartitions() == 4
+
+
+def task_sizes(rows):
+    return sorted(Counter(rows_of(rows, "spark_partition_id()")).values())
+
+
+def test_the_peak_day_of_the_biggest_carrier_is_read_by_tasks_of_like_size(spark, tables_folder):
+    calls = Billing(spark, tables_folder).table(CALLS.name)
+    days = calls.selectExpr("carrier_id", "date(started_at) AS day").dropna().groupBy("carrier_id", "day").count()
+    carrier, day, total = days.orderBy(days["count"].desc()).first()
+    calls, table = calls.where(f"carrier_id = {carrier}"), JdbcTable("jdbc:derby:memory:scans;create=true", "calls")
+    calls.coalesce(1).write.jdbc(table.url, table.table)
+
+    scanned = scan_days(spark, table, "started_at", [day], task_rows=total // 6 + 1)
+    assert_same_rows(rows_of(scanned), rows_of(scan_days(spark, calls, "started_at", [day])))
+    sizes = task_sizes(scanned)
+    assert len(sizes) == 6 and sizes[-1] <= 1.3 * sizes[0]
+
+
+@pytest.mark.parametrize("column", ["at", "day"])
+def test_rows_of_one_instant_are_cut_by_their_ids_and_none_is_missed(spark, column):
+    burst = [(number**3 if number % 20 else None, datetime(2024, 1, 2, 9, 0, 0, 5)) for number in range(300)]
+    trickle = [(-number, datetime(2024, 1, 2, number // 5, number % 60)) for number in range(100)]
+    table = JdbcTable("jdbc:derby:memory:scans;create=true", f"tied_{column}")
+
+    def insert(pairs):
+        rows = frame(spark, "n long, at timestamp", pairs).selectExpr("*", "date(at) AS day")
+        rows.coalesce(1).write.jdbc(table.url, table.table, "append")
+
+    insert(burst + trickle)
+    scanned = scan_days(spark, table, column, [january(2)], task_rows=100)
+    sizes = task_sizes(scanned)
+    assert len(sizes) == 4 and sizes[-1] <= 1.3 * sizes[0]
+    later = [(number, at) for number in (-(2**63), 2**63 - 1, None) for at in (burst[0][1], datetime(2024, 1, 2, 23))]
+    insert(later)
+    assert_same_rows(rows_of(scanned, "n", "at"), burst + trickle + later)
