@@ -17,14 +17,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from coldshelf.functions.archive_text import from_text, spelling_of
 from coldshelf.functions.digests import fingerprint, row_digest
 from coldshelf.functions.sql_text import any_of, choose, first_listed, identifier, literal, named
-from coldshelf.schemas import BIGINT, BINARY, READ_AS, STRING, RowKind, struct
+from coldshelf.schemas import BIGINT, BINARY, FILES, READ_AS, STRING, RowKind, struct
 from coldshelf.session import task_count
 from coldshelf.sources import file_tasks
 from coldshelf.sources.scratch import stage
 from coldshelf.sources.store import Store
 from coldshelf.sources.tasks import map_rows
 
-_BLOCK = struct(block=BIGINT, text=BINARY, text_bytes=BIGINT, problem=STRING)
+_BLOCK = struct(block=BIGINT, piece=T.ArrayType(BIGINT), text=BINARY, text_bytes=BIGINT, problem=STRING)
 _FINDINGS = struct(kind=STRING, header=T.ArrayType(STRING), records=BIGINT, text_bytes=BIGINT, problem=STRING)
 
 # What Arrow reads directly. Other types arrive as text, for Spark to convert.
@@ -115,8 +115,8 @@ class Parsed:
     def of(cls, store: Store, kinds: Sequence[RowKind], keep: Sequence[str], with_rows: Sequence[RowKind]) -> Parsed:
         """Check the files against all ``kinds``, and return the records of those in ``with_rows``.
 
-        Gzip cannot be split, so one task inflates each file. The blocks of oversized files are then spread over
-        the cluster, because all that follows costs many times more than inflating.
+        An oversized file with an index of its gzip members is inflated by many tasks, and its text is never shuffled.
+        Without one, a single task has to inflate it, and spreads the blocks because all that follows costs far more.
         """
         with_rows = [kind for kind in kinds if kind in with_rows or _as_text(kind)]
         layouts, findings = task_layouts(kinds, with_rows)
@@ -132,9 +132,11 @@ class Parsed:
         if not store.may_have(_OVERSIZED):
             return cls(map_rows(files, inflate_and_parse, result), with_rows, keep)
         usual = map_rows(files.where(f"NOT ({_OVERSIZED})"), inflate_and_parse, result)
-        blocks = map_rows(files.where(_OVERSIZED), inflate, T.StructType([*kept, *_BLOCK]))
+        sources = [FILES[name] for name in file_tasks.BYTES_SOURCE if name not in carried]
+        cut, pieces = partial(file_tasks.cut, store.folder), partial(file_tasks.inflate_pieces, store.folder)
+        blocks = map_rows(files.where(_OVERSIZED), cut, T.StructType([*kept, *sources, *_BLOCK]))
         blocks = blocks.repartition(task_count(files.sparkSession), *keep, "block")
-        return cls(usual.union(map_rows(blocks, parse, result)), with_rows, keep)
+        return cls(usual.union(map_rows(blocks, lambda rows: parse(pieces(rows)), result)), with_rows, keep)
 
     def stored(self) -> Parsed:
         return replace(self, blocks=stage(self.blocks, "parsed"))

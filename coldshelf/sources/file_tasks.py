@@ -13,9 +13,9 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from functools import lru_cache
-from itertools import groupby
+from contextlib import AbstractContextManager, contextmanager
+from functools import lru_cache, partial
+from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import BinaryIO, NamedTuple
 from urllib.parse import unquote
@@ -27,6 +27,7 @@ from pyarrow import csv, parquet
 from coldshelf.functions.archive_text import NULL_MARKER, SEPARATOR
 from coldshelf.schemas import READ_AS
 from coldshelf.sources.folders import Folder
+from coldshelf.sources.gzip_index import index_member, piece_borders
 
 BLOCK_BYTES = 1 << 20
 
@@ -126,23 +127,83 @@ def _blocks(stream: gzip.GzipFile) -> Iterator[dict]:
     yield {"text": text, "text_bytes": stream.tell()}
 
 
+def _inflated(file: dict, opened: AbstractContextManager[BinaryIO]) -> Iterator[dict]:
+    try:
+        with opened as raw, gzip.GzipFile(fileobj=raw, mode="rb") as stream:
+            yield from (file | block for block in _blocks(stream))
+    except FileNotFoundError:
+        yield file | {"problem": "missing"}
+    except EOFError:
+        yield file | {"problem": "cut_gzip"}
+    except (gzip.BadGzipFile, zlib.error):
+        yield file | {"problem": "damaged_gzip"}
+    except Unreadable as problem:
+        yield file | {"problem": str(problem)}
+
+
 def inflate(folder: Folder | None, files: Iterator[dict]) -> Iterator[dict]:
     """Decompress files into blocks, each a ``text`` of the header and some whole records.
 
     A file's last block has its ``text_bytes``. If it is damaged, its last row has the ``problem`` instead.
     """
     for file in fetch_packed(files):
-        try:
-            with open_bytes(folder, file) as raw, gzip.GzipFile(fileobj=raw, mode="rb") as stream:
-                yield from (file | block for block in _blocks(stream))
-        except FileNotFoundError:
-            yield file | {"problem": "missing"}
-        except EOFError:
-            yield file | {"problem": "cut_gzip"}
-        except (gzip.BadGzipFile, zlib.error):
-            yield file | {"problem": "damaged_gzip"}
-        except Unreadable as problem:
-            yield file | {"problem": str(problem)}
+        yield from _inflated(file, open_bytes(folder, file))
+
+
+def _read_range(folder: Folder | None, file: dict, start: int, stop: int) -> bytes:
+    if file["file_data"] is not None:
+        return file["file_data"][start:stop]
+    with folder.open(file["file_path"]) as whole:
+        return whole.read_at(stop - start, (file["file_offset"] or 0) + start)
+
+
+def _indexed_borders(folder: Folder | None, file: dict) -> list[int]:
+    if file["file_data"] is not None:
+        size = len(file["file_data"])
+    elif not (found := folder.info(file["file_path"])).is_file:
+        return []
+    else:
+        size = found.size if file["file_offset"] is None else file["size_bytes"]
+    return piece_borders(partial(_read_range, folder, file), size)
+
+
+def cut(folder: Folder | None, files: Iterator[dict]) -> Iterator[dict]:
+    """Turn large files into rows that other tasks can go on with, each with a ``block`` number of its own.
+
+    A file with an index of its members gives just the ``piece`` to read: the header's end, a start and a stop. If it is
+    packed, these bytes go along, still compressed. Any other file has to be inflated here.
+    """
+    for file in fetch_packed(files):
+        borders, data = _indexed_borders(folder, file), file["file_data"]
+        for start, stop in pairwise(borders):
+            packed = data and data[: borders[0]] + data[start:stop]
+            yield file | {"block": start, "piece": [borders[0], start, stop], "file_data": packed}
+        if not borders:
+            yield from _inflated(file | {"file_data": None}, open_bytes(folder, file))
+
+
+@contextmanager
+def _open_piece(folder: Folder | None, row: dict) -> Iterator[BinaryIO]:
+    header_end, start, stop = row["piece"]
+    read = partial(_read_range, folder, row)
+    yield io.BytesIO(row["file_data"] or read(0, header_end) + read(start, stop))
+
+
+def inflate_pieces(folder: Folder | None, rows: Iterator[dict]) -> Iterator[dict]:
+    """Give the rows of ``cut`` as blocks. The ``text_bytes`` of a file's blocks add up to its own."""
+    for row in rows:
+        if row["piece"] is None:
+            yield row
+            continue
+        header_end, start, _ = row["piece"]
+        for block in _inflated(row, _open_piece(folder, row)):
+            if block["text_bytes"] and start > header_end:
+                block["text_bytes"] -= len(header_of(block["text"]))
+            yield block
+
+
+def header_of(text: bytes) -> bytes:
+    return _whole_records(io.BytesIO(text), 0)
 
 
 class _CsvReader:
@@ -203,7 +264,7 @@ class BlockParser:
         return names, layout, _records_pattern([layout.spellings.get(name) for name in names])
 
     def parse(self, text: bytes, wanted_kind: str | None = None) -> tuple[list[str], Layout, pa.Table]:
-        header = _whole_records(io.BytesIO(text), 0)
+        header = header_of(text)
         try:
             names, layout, pattern = self._recognized(header, wanted_kind)
             well_spelled = pattern.fullmatch(text, len(header))
@@ -272,15 +333,20 @@ def deflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def concatenate(source: Folder | None, target: Folder, preamble: bytes, pieces: Iterator[dict]) -> Iterator[dict]:
     """Write each run of pieces with the same ``target_path`` as one file and tell where each piece went.
 
-    A file that exists already is complete, since it was published by an earlier attempt, and is kept.
+    A file that exists already is complete, since it was published by an earlier attempt, and is kept. After a
+    ``preamble`` with the header line, the pieces are gzip members of whole records, and a large file gets their index.
     """
+
+    def add(piece: dict, sink: pa.NativeFile) -> dict:
+        place = {"file_path": piece["target_path"], "file_offset": sink.tell(), "file_data": None}
+        return {**piece, **_pour(source, piece, sink), **place}
+
     for path, group in groupby(fetch_packed(pieces), itemgetter("target_path")):
-        placed = []
         with pa.MockOutputStream() if target.info(path).is_file else target.publish(path) as sink:
             sink.write(preamble)
-            for piece in group:
-                place = {"file_path": path, "file_offset": sink.tell(), "file_data": None}
-                placed.append({**piece, **_pour(source, piece, sink), **place})
+            placed = [add(piece, sink) for piece in group]
+            if index := preamble and index_member([piece["file_offset"] for piece in placed], BLOCK_BYTES):
+                placed.append(add(placed[-1] | {"file_data": index}, sink))
         modified_at = target.info(path).mtime
         for piece in placed:
             offset = piece["file_offset"] if preamble or len(placed) > 1 else None
