@@ -23,6 +23,8 @@ from coldshelf.session import prepare
 NEVER = -(2**62)
 """Stands for the last second that passed where none has yet."""
 
+BLOCK_SECONDS = 3600
+
 
 def timed_events(events: DataFrame, key: str, time: str) -> DataFrame:
     """The events that have a key and a time, with the time cut down to a whole ``_second``."""
@@ -31,6 +33,17 @@ def timed_events(events: DataFrame, key: str, time: str) -> DataFrame:
     return taken.selectExpr("*", f"unix_seconds(CAST({identifier(time)} AS timestamp)) AS _second")
 
 
+def second_blocks(events: DataFrame, key: str, time: str, tiebreak: str, length: int) -> DataFrame:
+    """Per ``key`` and ``block`` of time, its ``seconds`` in order, each with its ``first`` event and its ``events``."""
+    return (
+        timed_events(events, key, time)
+        .groupBy(*named(key=identifier(key), second="_second"))
+        .agg(*named(first=f"min({struct_of([time, tiebreak])})", events="count(*)"))
+        .groupBy("key", *named(block=f"second - pmod(second, {length})"))
+        .agg(*named(seconds="sort_array(collect_list(struct(second, first, events)))"))
+    )
+
+
 def _carried_seconds(blocks: DataFrame, period: int, length: int) -> DataFrame:
     """Per block, the second that passed last before it. Blocks that are quiet at both ends take no part."""
     at_border = blocks.selectExpr("key", "block", "seconds.second AS times").where(
@@ -52,7 +65,7 @@ def _carried_seconds(blocks: DataFrame, period: int, length: int) -> DataFrame:
 
 
 def throttle(
-    events: DataFrame, key: str, time: str, tiebreak: str, period: int, block_seconds: int = 3600
+    events: DataFrame, key: str, time: str, tiebreak: str, period: int, block_seconds: int = BLOCK_SECONDS
 ) -> DataFrame:
     """The events that come more than ``period`` whole seconds after the last one that passed for their key.
 
@@ -61,13 +74,7 @@ def throttle(
     if period < 0:
         raise ValueError("the period cannot be negative")
     length = max(block_seconds, period + 1)
-    blocks = (
-        timed_events(events, key, time)
-        .groupBy(*named(key=identifier(key), second="_second"))
-        .agg(*named(first=f"min({struct_of([time, tiebreak])})", events="count(*)"))
-        .groupBy("key", *named(block=f"second - pmod(second, {length})"))
-        .agg(*named(seconds="sort_array(collect_list(struct(second, first, events)))"))
-    )
+    blocks = second_blocks(events, key, time, tiebreak, length)
     passed = f"""aggregate(seconds.second, array(coalesce(carried, {NEVER}L)),
         (passed, t) -> IF(t > element_at(passed, -1) + {period}, array_append(passed, t), passed))"""
     owned = "transform(seconds, s -> struct(array_max(filter(passed, p -> p <= s.second)) AS owner, s.first, s.events))"

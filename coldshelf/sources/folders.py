@@ -85,6 +85,14 @@ class Folder:
         """A subfolder that no one has used before."""
         return self / f"{label}-{uuid.uuid4().hex[:12]}"
 
+    @contextmanager
+    def temporary(self, label: str) -> Iterator[Folder]:
+        """A ``fresh`` subfolder for the caller to make, which is removed again unless the caller fails."""
+        own = self.fresh(label)
+        yield own
+        system, path = own._resolve("")
+        system.delete_dir(path)
+
     def relative(self, inner: Folder) -> str:
         """The path from this folder to one inside it."""
         return inner.location.removeprefix(self.location + "/")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coldshelf.sources.folders import Folder, hadoop_path
@@ -45,3 +48,13 @@ def store_at(frame: DataFrame, folder: Folder) -> DataFrame:
 def stage(frame: DataFrame, label: str = "stage") -> DataFrame:
     """Compute a frame once and cut its lineage."""
     return store_at(frame, scratch_folder(frame.sparkSession, label))
+
+
+@contextmanager
+def held(frame: DataFrame) -> Iterator[DataFrame]:
+    """Compute a frame and cache it for a moment. Unlike ``stage`` it leaves nothing behind, as a stream needs."""
+    try:
+        frame.persist().count()
+        yield frame
+    finally:
+        frame.unpersist()

@@ -15,7 +15,7 @@ from coldshelf.joins import broadcast_if_small
 from coldshelf.operators.catalog import LIVE
 from coldshelf.operators.slices import sliced
 from coldshelf.schemas import BIGINT, BOOLEAN, DATE, SLICE, STRING, TIMESTAMP, RowKind, struct
-from coldshelf.sources.scratch import stage
+from coldshelf.sources.scratch import held
 from coldshelf.sources.store import ArchiveRoot
 from coldshelf.sources.versioned import VersionedTable
 from coldshelf.streaming.batches import Checkpoint
@@ -76,7 +76,8 @@ def watch_late_rows(
         concerned = entries.join(broadcast_if_small(arrivals.select(*SLICE).distinct()), SLICE, "left_semi")
         late = arrivals.join(concerned, SLICE).where("loaded_at > archived_at")
         figures = named(late_rows="count(*)", first_loaded_at="min(loaded_at)", last_loaded_at="max(loaded_at)")
-        fresh = stage(late.groupBy(*SLICE, "archive_live").agg(*figures), "late")
-        table.update(lambda known: known.unionByName(fresh).groupBy(*SLICE, "archive_live").agg(*totals), tag, fresh)
+        keys = [*SLICE, "archive_live"]
+        with held(late.groupBy(*keys).agg(*figures)) as fresh:
+            table.update(lambda known: known.unionByName(fresh).groupBy(*keys).agg(*totals), tag, fresh)
 
     return checkpoint.for_each_batch(rows, apply)

@@ -1,35 +1,69 @@
-"""The event throttle on a stream. Its state is one number per key: the last second that passed."""
+"""The event throttle on a stream. Spark's state store keeps one number per key: the last second that passed.
+
+Spark allows no aggregation ahead of a stateful function in one stream, and without one, all events of a flooding key
+would go to a single Python worker. So two streams are chained. The first reduces each batch in the JVM to one event per
+key and second. The second takes just the numbers of these seconds through the state of their keys.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from coldshelf.functions.sql_text import identifier, named
-from coldshelf.operators.throttle import NEVER, throttle, timed_events
+from coldshelf.functions.sql_text import identifier
+from coldshelf.operators.throttle import BLOCK_SECONDS, NEVER, second_blocks
 from coldshelf.schemas import BIGINT, struct
+from coldshelf.sources.scratch import held, store_at
 from coldshelf.sources.versioned import VersionedTable
 from coldshelf.streaming.batches import Checkpoint
 
 
+def _passing_seconds(blocks: DataFrame, period: int) -> DataFrame:
+    """The ``key`` and ``second`` of each event that passes. A key holds eight bytes for each second of the batch."""
+
+    def advance(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        seconds = np.sort(np.concatenate([times for chunk in chunks for times in chunk["times"]]))
+        last, passed = state.get[0] if state.exists else NEVER, []
+        while (following := seconds.searchsorted(last + period, "right")) < len(seconds):
+            passed.append(last := int(seconds[following]))
+        if passed:
+            state.update((last,))
+            yield pd.DataFrame({"key": [key[0]] * len(passed), "second": passed})
+
+    result = StructType([blocks.schema["key"], *struct(second=BIGINT)])
+    by_key = blocks.selectExpr("key", "seconds.second AS times").groupBy("key")
+    return by_key.applyInPandasWithState(advance, result, struct(last=BIGINT), "append", GroupStateTimeout.NoTimeout)
+
+
 def throttle_stream(
     events: DataFrame, checkpoint: Checkpoint, passed: VersionedTable, key: str, time: str, tiebreak: str, period: int
 ) -> StreamingQuery:
     """Append to ``passed`` the events that come more than ``period`` whole seconds after the last that passed.
 
-    Each batch goes through ``operators.throttle``, less the events that its keys' stored seconds still hide, so a
-    flooding key is spread over tasks. If batches come in time order, the result is that of one batch. An event older
-    than its key's last passed one is suppressed.
+    A batch reads and writes the state of its own keys only. If batches come in time order, the result is that of
+    ``operators.throttle``. An event older than its key's last passed one is suppressed, so no state ever expires, and
+    a batch that comes a second time passes nothing.
     """
-    schema = StructType([events.schema[key], *struct(_last=BIGINT)])
-    state = VersionedTable(passed.spark, checkpoint.folder / "last-seconds", schema)
-
-    def apply(batch: DataFrame, tag: str) -> None:
-        seeded = timed_events(batch, key, time).join(state.read(), key, "left")
-        fresh = seeded.where(f"_second > coalesce(_last, {NEVER}L) + {period}").drop("_second", "_last")
-        passed.append(throttle(fresh, key, time, tiebreak, period), tag)
-        seconds = timed_events(passed.read_tagged(tag), key, time).selectExpr(identifier(key), "_second AS _last")
-        state.update(lambda known: known.union(seconds).groupBy(identifier(key)).agg(*named(_last="max(_last)")), tag)
+    if period < 0:
+        raise ValueError("the period cannot be negative")
+    relay, keyed = checkpoint.folder / "relay", Checkpoint(checkpoint.folder / "keys")
+
+    def apply(batch: DataFrame, _tag: str) -> None:
+        def emit(seconds: DataFrame, tag: str) -> None:
+            # Computing the seconds is what stores the new state, so it must happen even if the events are stored.
+            with held(seconds):
+                firsts = blocks.selectExpr("key", "inline(seconds)").join(seconds, ["key", "second"], "left_semi")
+                passed.append(firsts.selectExpr(f"key AS {identifier(key)}", "first.*"), tag)
+
+        with relay.temporary("batch") as folder:
+            blocks = store_at(second_blocks(batch, key, time, tiebreak, BLOCK_SECONDS), folder)
+            relayed = passed.spark.readStream.schema(blocks.schema).parquet(f"{relay.location}/*")
+            keyed.for_each_batch(_passing_seconds(relayed, period), emit).awaitTermination()
 
     return checkpoint.for_each_batch(events, apply)
