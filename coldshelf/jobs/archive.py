@@ -115,6 +115,9 @@ class Archiver(ABC):
     to purge.
     """
 
+    all_or_none: Sequence[str] = ()
+    """Slices that are equal in these columns are archived together or not at all."""
+
     def __init__(self, run: Run, request: ArchiveRequest):
         self.run = run
         self.request = request
@@ -184,7 +187,11 @@ class Archiver(ABC):
 
     def _plan(self) -> DataFrame:
         root, due = self.run.root, _per_slice(self.census("census", self.tables))
-        return plan_archive(due, self.tables, root.catalog.read(), root.store(), self.policies, self.request.today)
+        plan = plan_archive(due, self.tables, root.catalog.read(), root.store(), self.policies, self.request.today)
+        if not self.all_or_none:
+            return plan
+        obstacle = f"min(IF({WRITES_ARCHIVE}, NULL, action)) OVER (PARTITION BY {', '.join(self.all_or_none)})"
+        return plan.selectExpr("* EXCEPT (action)", f"coalesce({obstacle}, action) AS action")
 
     def _save(self, slices: DataFrame) -> DataFrame:
         """Write, verify and catalog the slices, and return them with ``read_rows`` and ``problem``."""
@@ -207,7 +214,7 @@ class Archiver(ABC):
         merged = written.where("action = 'merge'") if any(share.merges for share in shares) else None
         parts = list_parts(self.run, written, merged)
         self.run.reached(FILES_WRITTEN)
-        receipts = verify_parts(self.run, written, parts, list(loads))
+        receipts = verify_parts(self.run, written, parts, list(loads), self.all_or_none)
         catalog_slices(self.run, receipts, list(loads))
         self.run.reached(CATALOGUED)
         return receipts

@@ -71,17 +71,23 @@ def list_parts(run: Run, written: DataFrame, inherited: DataFrame | None = None)
     return Store(run.step("parts", find), root.folder)
 
 
-def verify_parts(run: Run, written: DataFrame, parts: Store, kinds: Sequence[RowKind]) -> DataFrame:
+def verify_parts(
+    run: Run, written: DataFrame, parts: Store, kinds: Sequence[RowKind], all_or_none: Sequence[str] = ()
+) -> DataFrame:
     """Read everything back and add ``read_rows`` and a ``problem`` to each written slice.
 
     The problem is null only if the files hold ``content_rows`` rows with the ``content_fingerprint``. Then
-    the slice's ``old_file_name`` is superseded, and otherwise the files just written are.
+    the slice's ``old_file_name`` is superseded, and otherwise the files just written are. Slices that are equal in the
+    columns ``all_or_none`` fail together.
     """
 
     def verify() -> DataFrame:
         entries = written.withColumnRenamed("kind", READ_AS).selectExpr("*", f"{NEW_ENTRY_ID} AS id")
         problem = """CASE WHEN status <> 'ok' THEN status
             WHEN fingerprint <> content_fingerprint THEN 'values_differ' END"""
+        if all_or_none:
+            failures = f"count({problem}) OVER (PARTITION BY {', '.join(all_or_none)})"
+            problem = f"coalesce({problem}, IF({failures} > 0, 'other_part_failed', NULL))"
         return (
             check_entries(entries, parts, kinds, fingerprints=True)
             .selectExpr(*entries.columns, "kind", "read_rows", f"{problem} AS problem")

@@ -23,7 +23,7 @@ SOUND = "status = 'ok'"
 ECHOED = "((appended AND echo_rows > 0) IS TRUE)"
 """The file joined its archive after the purge, and its rows are known to be hot as well."""
 
-_STATUS = """CASE WHEN problem = 'missing' OR problem IS NULL AND read_rows IS NULL THEN 'missing'
+STATUS = """CASE WHEN problem = 'missing' OR problem IS NULL AND read_rows IS NULL THEN 'missing'
     WHEN problem IS NOT NULL THEN 'unreadable' WHEN read_rows <> content_rows THEN 'count_mismatch'
     ELSE 'ok' END AS status"""
 
@@ -35,7 +35,7 @@ def _files_of(entries: DataFrame, store: Store) -> Store:
 def check_entries(entries: DataFrame, store: Store, kinds: Sequence[RowKind], fingerprints: bool = False) -> DataFrame:
     """Read the entries' archives and add ``status``, with the findings of ``check_files`` behind it."""
     verdicts = check_files(_files_of(entries, store), kinds, ["id"], fingerprints)
-    return entries.join(verdicts, "id", "left").selectExpr("*", _STATUS)
+    return entries.join(verdicts, "id", "left").selectExpr("*", STATUS)
 
 
 def archived_rows(checked: DataFrame, store: Store, kind: RowKind, keep: Sequence[str] = SLICE) -> DataFrame:
@@ -57,7 +57,7 @@ def read_entries(
     """Read the sound entries of one kind, opening each file once. ``other_kinds`` do not count as unreadable."""
     kinds, carried = [kind, *other_kinds], list(dict.fromkeys(["id", *keep]))
     parsed = Parsed.of(store.named_by(entries.select("file_name", *carried)), kinds, carried, [kind]).stored()
-    checked = entries.join(parsed.verdicts(kinds, ["id"]), "id", "left").selectExpr("*", _STATUS)
+    checked = entries.join(parsed.verdicts(kinds, ["id"]), "id", "left").selectExpr("*", STATUS)
     reason = f"""CASE WHEN NOT {SOUND} THEN coalesce(problem, status)
         WHEN kind <> {literal(kind.name)} THEN 'other_kind' WHEN read_rows = 0 THEN 'header_only' END"""
     skipped = stage(checked.selectExpr(*entries.columns, f"{reason} AS reason").where("reason IS NOT NULL"), "skipped")
@@ -102,7 +102,7 @@ def compare_entries(entries: DataFrame, archives: Parsed, counterparts: Mapping[
     )
     counts = both.groupBy(*row).agg(*named(**{n: f"sum({n})" for n in ("records", "archived", "late", "found")}))
     verdicts = counts.groupBy("id").agg(*comparison)
-    return entries.join(verdicts, "id", "left").fillna(0, ["found_rows", "same_rows"]).selectExpr("*", _STATUS)
+    return entries.join(verdicts, "id", "left").fillna(0, ["found_rows", "same_rows"]).selectExpr("*", STATUS)
 
 
 def compare_with_hot(entries: DataFrame, archives: Parsed, hot: HotRows) -> DataFrame:

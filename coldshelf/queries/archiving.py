@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import threading
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coldshelf.functions.dates import month_of
 from coldshelf.functions.sql_text import first_listed, literal, named
 from coldshelf.jobs import archive, expire
 from coldshelf.jobs.drills import run_with_stops
+from coldshelf.jobs.erasure import erase_values
 from coldshelf.jobs.journal import Listener
+from coldshelf.jobs.linked import LINKED_DAY, LinkedTables, archive_linked, restore_linked
 from coldshelf.jobs.purge import purge_verified
 from coldshelf.jobs.restore import run_restore
 from coldshelf.jobs.scheduled import catch_up, run_scheduled
@@ -22,8 +25,9 @@ from coldshelf.operators.calendars import enabled_schedules
 from coldshelf.operators.catalog import LIVE
 from coldshelf.operators.selection import listed_tables
 from coldshelf.operators.slices import rows_per_slice, rows_per_table, with_totals
+from coldshelf.operators.verification import check_entries
 from coldshelf.plans.restore import Structure
-from coldshelf.queries.billing import AS_OF, CALLS, KINDS, RATES, TODAY, Billing, money_sum, record_columns
+from coldshelf.queries.billing import AS_OF, CALLS, HALF_YEAR, KINDS, RATES, TODAY, Billing, money_sum, record_columns
 from coldshelf.reports.storage import reclaimable
 from coldshelf.schemas import SLICE, TABLE
 from coldshelf.sources.archive_reader import read_rows
@@ -34,6 +38,7 @@ from coldshelf.sources.versioned import VersionedTable
 
 MONTH_ENDS = [date(2024, 6, 30), date(2024, 7, 31), date(2024, 8, 31)]
 MID_JANUARY = date(2024, 1, 15)
+ORDERS_AS_OF, ORDERS_WANTED_THROUGH = datetime(1998, 8, 31), date(1996, 6, 15)
 
 
 def archive_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,6 +222,45 @@ def reclaimable_files(spark: SparkSession, folder: str) -> DataFrame:
     return freed.selectExpr("file_name AS file_path", "size_bytes", "freed_by", "entry_id")
 
 
+def linked_tables_archive_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive half-year-old orders with their lines, and restore the oldest. Gives where each month's rows end up."""
+    billing = Billing(spark, folder)
+    root, tables = billing.empty_root(), {}
+    for name in ("orders", "lineitem"):
+        tables[name] = VersionedTable(spark, scratch_folder(spark, name), billing.table(name).schema)
+        tables[name].link(billing.location(name), "given")
+    links = {"lineitem": {"l_orderkey": "o_orderkey"}}
+    linked = LinkedTables("sales", tables, "orders", "o_orderdate", links, HALF_YEAR)
+    archive_linked(linked, root, ORDERS_AS_OF, purge=True)
+    restore_linked(linked, root, ORDERS_WANTED_THROUGH, ORDERS_AS_OF)
+
+    read_back = check_entries(root.catalog.read(), root.store(), linked.kinds)
+    hot = union_all(rows.selectExpr("tblname", LINKED_DAY, "0", "1") for rows in linked.rows().values())
+    found = read_back.selectExpr("tblname", "content_date", "read_rows AS archived", "0 AS hot").union(hot)
+    totals = {
+        f"{place}_{label}": f"sum(IF(tblname = '{name}', {place}, 0))"
+        for place in ("archived", "hot")
+        for label, name in zip(("orders", "lines"), tables)
+    }
+    return found.groupBy(*named(order_month=month_of("content_date"))).agg(*named(**totals))
+
+
+def number_erasure_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase the calls from and to every number that got a refund. Gives what each table lost, hot and archived."""
+    billing = Billing(spark, folder)
+    database, root = billing.database_copy([CALLS, RATES]), billing.root_copy()
+    numbers = billing.table(CALLS.name).where("charge < 0").select("caller")
+    report = erase_values(database, root, CALLS, ["caller", "callee"], numbers)
+
+    searched = root.catalog.read().join(report.entries.select("id", "matches"), "id")
+    totals = named(slices_rewritten="count_if(matches > 0)", archived_removed="sum(matches)")
+    read_back = check_entries(searched, root.store(), [CALLS])
+    archived = read_back.groupBy(*TABLE).agg(*totals, *named(archived_left="sum(read_rows)"))
+    left = database.tables[CALLS].read().groupBy(*TABLE).agg(*named(hot_left="count(*)"))
+    removed = report.hot.withColumnRenamed("removed_rows", "hot_removed")
+    return removed.join(left, TABLE, "full").join(archived, TABLE, "full").fillna(0)
+
+
 def expire_job(spark: SparkSession, folder: str) -> DataFrame:
     """Expire the archives past their keep period. Gives each entry afterwards and whether its file is left."""
     billing = Billing(spark, folder)

@@ -159,10 +159,11 @@ class Parsed:
         converted = records.selectExpr("*", f"{_payload('record', kind)} AS payload")
         return converted.selectExpr("*", f"{_misfit('record', 'payload', kind)} AS misfit")
 
-    def records(self, digests: bool) -> DataFrame:
+    def records(self, digests: bool, *extra: str) -> DataFrame:
         """Rows that describe a file or a block: ``kind``, ``header``, ``records``, ``text_bytes``, ``problem``.
 
-        With ``digests`` there is also a row per record, with two independent digests of its values.
+        With ``digests`` there is also a row per record, with two independent digests of its values. ``extra`` columns
+        can refer to it as ``row_<n>``.
         """
         needed = {n: kind for n, kind in enumerate(self.kinds) if digests or _as_text(kind)}
         rows = self.blocks
@@ -184,6 +185,7 @@ class Parsed:
             f"IF({misfit}, 'bad_value', problem) AS problem",
             f"{digest(0)} AS digest",
             f"{digest(1)} AS second_digest",
+            *extra,
         )
 
     def verdicts(self, kinds: Sequence[RowKind], by: Sequence[str], fingerprints: bool = False) -> DataFrame:

@@ -37,6 +37,9 @@ _LONGEST_RECORD = 1 << 30
 BYTES_SOURCE = ["file_path", "file_offset", "size_bytes", "file_data"]
 """The columns that ``open_bytes`` needs."""
 
+RECORD_TEXT = "_record"
+"""A layout with a column of this name gets there each record as it stands in the file, with its line end."""
+
 PROBLEMS = (
     "missing",
     "empty",
@@ -238,6 +241,7 @@ class _CsvReader:
 
 _ANY_FIELD = r'(?:"[^"]*+")++|[^;"\r\n]*+'
 _WELL_QUOTED = re.compile(rf"(?:(?:{_ANY_FIELD})(?:;|\r?\n|\Z))*+".encode())
+_RECORD = re.compile(rb'(?:[^"\n]++|"[^"]*+")*+\n')
 
 
 def _records_pattern(spellings: Sequence[str | None]) -> re.Pattern:
@@ -275,6 +279,9 @@ class BlockParser:
             raise Unreadable("ragged_record" if "CSV parse error" in str(error) else "bad_value") from error
         if not well_spelled:
             raise Unreadable("bad_value")
+        if RECORD_TEXT in records.column_names:
+            lines = pa.array(_RECORD.findall(text.removesuffix(b"\n") + b"\n", len(header)), pa.binary())
+            records = records.set_column(records.column_names.index(RECORD_TEXT), RECORD_TEXT, lines.view(pa.string()))
         return names, layout, records
 
 

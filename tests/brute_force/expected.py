@@ -512,3 +512,21 @@ def archive_in_place_job(world):
     left = per_month(world.hot)
     back = per_month(row for key, result in results.items() if key[2] <= date(2024, 1, 15) for row in result.saved)
     return [(*key, rows, left[key], left[key] + back[key], rows == left[key]) for key, rows in before.items()]
+
+
+@expects(kinds=CALLS)
+def number_erasure_job(world):
+    numbers = {row.payload["caller"] for row in world.hot if (row.payload["charge"] or 0) < 0} - {None}
+
+    def matches(rows):
+        return sum(row.payload["caller"] in numbers or row.payload["callee"] in numbers for row in rows)
+
+    def is_call_file(entry):
+        return read_archive(world.files[entry.file_name].file_data).kind == "call_records"
+
+    hot = world.by_table()
+    searched = grouped([found for found in world.sound() if is_call_file(found[1])], lambda found: found[0][:2])
+    for table in hot.keys() | searched.keys():
+        lost, archived = [matches(rows) for *_, rows in searched[table]], [len(rows) for *_, rows in searched[table]]
+        hot_counts = matches(hot[table]), len(hot[table]) - matches(hot[table])
+        yield *table, *hot_counts, sum(map(bool, lost)), sum(lost), sum(archived) - sum(lost)

@@ -193,4 +193,9 @@ class OddBilling:
         times, values = zip(*events, (None, 1.0))
         columns = {"event_id": [1] * len(times), "ts": times, "value": values}
         pq.write_table(pa.table(columns), folder / "events.parquet")
+        days = [date(1996, 6, 15), date(1996, 6, 16), date(1998, 2, 27), date(1998, 2, 28)]
+        orders = {"o_orderkey": range(5), "o_orderdate": [*map(self.instant, days), None]}
+        pq.write_table(pa.table(orders), folder / "orders.parquet")
+        lines = {"l_orderkey": [0, 0, 1, 3, 4, 9], "l_tax": [0.1, 0.1, float("nan"), None, -0.0, 1e300]}
+        pq.write_table(pa.table(lines), folder / "lineitem.parquet")
         return str(folder)
