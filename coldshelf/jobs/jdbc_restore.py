@@ -17,7 +17,7 @@ from coldshelf.joins import local_frame
 from coldshelf.operators.catalog import restore_selection
 from coldshelf.operators.policies import Policies
 from coldshelf.plans.restore import LOADED, Structure
-from coldshelf.schemas import BIGINT, COLUMNS, LISTING, SLICE, STRING, TABLE, RowKind, struct
+from coldshelf.schemas import BIGINT, COLUMNS, LISTING, STRING, TABLE, RowKind, struct
 from coldshelf.session import task_count
 from coldshelf.sources.hot import HotRows
 from coldshelf.sources.jdbc import JdbcTable
@@ -51,9 +51,8 @@ class JdbcRestorer(Restorer):
         load = StagedLoad(self.spark, self.target, self.kind.payload.names, name)
 
         def number_rows() -> DataFrame:
-            rows = rows_of(self.kind).join(slices.select(*SLICE, "id"), SLICE)
             numbers = f"id AS {SLICE_NUMBER}", f"monotonically_increasing_id() AS {ROW_NUMBER}"
-            return rows.selectExpr("payload.*", *numbers)
+            return rows_of(self.kind).selectExpr("payload.*", *numbers)
 
         def stage() -> None:
             load.stage(run.step("numbered", number_rows).repartition(task_count(self.spark), ROW_NUMBER))
