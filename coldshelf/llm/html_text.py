@@ -1,164 +1,226 @@
 """The main text of web pages by composite text density (Sun, Song and Liao, 2011).
 
 A node's density is its characters per tag, discounted for links. The node whose children's densities have the greatest
-sum is the core of the article. The lowest density on its path up to the body is the threshold for further parts: what
-hangs off that path joins the article if it is that dense and carries it on. Elements that declare themselves furniture,
-such as menus, adverts and comments, count as links, so they have no density; the sums of those that declare themselves
-the article, or carry the headline, weigh more.
+sum is the core of the article, and of equal sums the first in the page. The lowest density on the core's path up to the
+body is the threshold: what hangs off that path joins the article if it is that dense and carries it on, however short
+it is, and a box of links inside the article goes if it is not.
+
+Markup only tips the scales. Furniture, such as menus and footers, counts as links. An element with a suspicious name,
+such as ``sidebar``, does so for its ancestors, but its own text still competes, at a discount. The sums of elements
+that declare themselves the article, or carry its headline, weigh more.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import dropwhile, islice, pairwise, takewhile
+from itertools import dropwhile, pairwise, takewhile
 from operator import is_not
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldshelf.llm.html_tree import ARTICLE_WORDS, HEADINGS, PARAGRAPHS, Node, parse_blocks
-
-# How many times the density sum of a declared or headlined article counts.
-_ARTICLE_WEIGHT = 4
-
-# A block of another kind continues the article only if it has this share of the core's density and density sum.
-_RIVAL_SHARE = 0.5
-
-# So much of a page's text around its article makes an element a wrapper of the page, whatever it calls itself.
-_WRAPPER_SHARE = 0.7
+from coldshelf.llm.html_tree import HEADINGS, PARAGRAPHS, Node, parse_blocks
 
-# A container with so much of its text in links is a list of links.
-_LINK_LIST_SHARE = 0.75
+# How many times more a declared or headlined article counts, and how many times less a suspect.
+_MARKUP_WEIGHT = 4
 
+# The most characters of the name and date above a reader's comment.
+_BYLINE_CHARS = 60
 
-def _ancestors_of(nodes: Sequence[Node], *tags: str) -> set[Node]:
-    """The nodes with one of the tags, and all that contain them."""
-    found = set()
-    for node in reversed(nodes):
-        if node.tag in tags or node in found:
-            found.update((node, node.parent))
-    return found
+# Containers that structure prose, and so are never an article by themselves.
+_WITHIN_PROSE = frozenset("blockquote dl figure li ol ul".split())
 
 
-def _add_up(nodes: Sequence[Node]) -> None:
-    """Turn each node's counts into those of its subtree, and hand furniture down to its descendants."""
-    body, inner = nodes[0], nodes[1:]
-    for node in reversed(inner):
-        node.parent.chars += node.chars
-    around_article = _ancestors_of(nodes, "main", "article", "h1") & _ancestors_of(nodes, "p")
-    for node in inner:
-        wraps = node in around_article and node.chars >= _WRAPPER_SHARE * body.chars and not node.is_comments
-        node.furniture = node.parent.furniture or (node.furniture and not wraps)
-    for node in reversed(inner):
-        if node.furniture:
-            node.link_chars, node.link_tags = node.chars, node.tags
-        node.parent.link_chars += node.link_chars
-        node.parent.tags += node.tags
-        node.parent.link_tags += node.link_tags
+def add_up(nodes: Sequence[Node]) -> None:
+    """Turn each node's counts into those of its subtree, in which furniture and suspects count as links."""
+    for node in reversed(nodes[1:]):
+        parent, is_apart = node.parent, node.furniture or node.suspect
+        parent.chars += node.chars
+        parent.tags += node.tags
+        parent.link_chars += node.chars if is_apart else node.link_chars
+        parent.link_tags += node.tags if is_apart else node.link_tags
 
 
-def _density(node: Node, page_link_share: float) -> float:
-    if node.chars == node.link_chars:
+def density(node: Node, body: Node) -> float:
+    if node.furniture or node.chars == node.link_chars:
         return 0.0
-    chars, tags = node.chars, max(node.tags, 1)
+    chars, tags, link_share = node.chars, max(node.tags, 1), max(body.link_chars, 1) / body.chars
     plainness = chars / max(node.link_chars, 1) * tags / max(node.link_tags, 1)
-    base = math.log(chars / (chars - node.link_chars) * node.link_chars + page_link_share * chars + math.e)
+    base = math.log(chars / (chars - node.link_chars) * node.link_chars + link_share * chars + math.e)
     return chars / tags * math.log(plainness) / math.log(base)
 
 
+def _is_container(node: Node) -> bool:
+    return bool(node.tag) and node.tag not in PARAGRAPHS
+
+
+def _has_plain_text(node: Node) -> bool:
+    return node.chars > node.link_chars and not node.furniture
+
+
 class _Page:
-    """The density and the density sum of each node of a page that has some plain text."""
+    """The nodes of a page that have text, with their densities."""
 
     def __init__(self, nodes: Sequence[Node]):
         self._body, self._children = nodes[0], defaultdict(list)
-        for node in nodes[1:]:
-            if node.chars and not node.furniture:
+        self._nodes = [node for node in nodes if node.chars and not node.furniture]
+        for node in self._nodes[1:]:
+            if not node.suspect:
                 self._children[node.parent].append(node)
-        link_share = max(self._body.link_chars, 1) / self._body.chars
-        self._density = {node: _density(node, link_share) for node in nodes}
-        containers = (node for node in nodes if node.tag and node.tag not in PARAGRAPHS)
+        self._density = {node: density(node, self._body) for node in self._nodes}
+        containers = (node for node in self._nodes if _is_container(node) and _has_plain_text(node))
         self._sums = {node: sum(map(self._density.get, self._children[node])) for node in containers}
-        self._headlines = {node for node in nodes if node.tag == "h1" and self._density[node]}
+        self._headlines = {node for node in self._nodes if node.tag == "h1" and _has_plain_text(node)}
+        self._headed = {node for node in self._sums if self._is_headed(node)}
+        self._in_article = self._within(lambda node: node.tag == "article")
+        self._comments = self._find_comments()
+
+    def _within(self, is_top: Callable[[Node], bool]) -> set[Node]:
+        found = set()
+        for node in self._nodes:
+            if node.parent in found or is_top(node):
+                found.add(node)
+        return found
+
+    def _is_headed(self, node: Node) -> bool:
+        """Whether a node has both a heading and other text."""
+        children = filter(_has_plain_text, self._children[node])
+        return {child.tag in HEADINGS or child.tag == "header" for child in children} == {True, False}
+
+    def _is_thread(self, node: Node) -> bool:
+        """Whether a node is a row of like boxes that have bylines, or that stand outside of anything with a heading."""
+        boxes = [child for child in self._children[node] if child.tag not in HEADINGS]
+        are_alike = all(box.tag == boxes[0].tag and box not in self._headed for box in boxes)
+        if len(boxes) < 2 or node in self._in_article or not are_alike:
+            return False
+        contents = [self._children[box] for box in boxes]
+        signed = (len(content) > 1 and content[0].chars <= _BYLINE_CHARS for content in contents)
+        is_astray = boxes[0].tag != "li" and node not in self._headed and node.parent not in self._headed
+        return boxes[0].tag in ("article", "div", "li") and (is_astray or all(signed))
+
+    def _find_comments(self) -> set[Node]:
+        """What is named as comments, and the threads that follow a post. Neither holds the headline."""
+        has_headline, after_post, tops = set(self._headlines), set(), set()
+        for node in reversed(self._nodes):
+            if node in has_headline:
+                has_headline.add(node.parent)
+        for node in self._nodes:
+            if node.is_comments or (node.parent in after_post and self._is_thread(node)):
+                tops.add(node)
+            elif not node.suspect and (node in self._headed or (node.tag == "p" and node.parent in self._headed)):
+                after_post.add(node.parent)
+        return self._within((tops - has_headline).__contains__)
 
     def _announced(self) -> set[Node]:
         """The nodes that call themselves the article, hold its headline or directly follow that."""
-        found = {node for node in self._sums if node.tag == "article" or node.names & ARTICLE_WORDS}
-        for parent in {headline.parent for headline in self._headlines}:
-            siblings = self._children[parent]
-            found.update([parent], (after for node, after in pairwise(siblings) if node in self._headlines))
+        found = {node for node in self._sums if node.is_article}
+        holders = {headline.parent for headline in self._headlines}
+        for parent in holders:
+            found.update([parent], (after for node, after in pairwise(self._children[parent]) if node.tag == "h1"))
         # Teasers and comments come in rows of articles, whereas the article proper stands alone.
-        return {node for node in found - {self._body} if node.tag != "article" or self._stands_alone(node)}
+        rows = Counter(node.parent for node in self._sums if node.tag == "article")
+        in_rows = {node for node in found - holders if node.tag == "article" and rows[node.parent] > 1}
+        return found - in_rows - {self._body}
 
-    def _stands_alone(self, article: Node) -> bool:
-        articles = (node for node in self._children[article.parent] if node.tag == "article")
-        return len(list(islice(articles, 2))) == 1 or not self._headlines.isdisjoint(self._children[article])
+    def _core(self) -> Node | None:
+        suspected, announced = self._within(lambda node: node.suspect), self._announced() - self._comments
+        declared = {n for n in announced - suspected if n.is_article and (n in self._headed or self._holds_headline(n))}
+        in_declared = self._within(declared.__contains__)
 
-    def _body_path(self) -> list[Node]:
-        """From the node with the greatest density sum up to the body."""
-        announced = self._announced()
-        path = [max(self._sums, key=lambda node: self._sums[node] * (_ARTICLE_WEIGHT if node in announced else 1))]
-        while path[-1] is not self._body:
-            path.append(path[-1].parent)
-        return path
+        def competes(node: Node) -> bool:
+            if declared or node in self._comments:
+                return node in in_declared and node not in self._comments and node not in suspected
+            # A notice or advert is a single block of text.
+            return node not in suspected or len(self._children[node]) > 1
 
-    def _continues(self, node: Node, beside: Node, core: Node) -> bool:
-        """Whether a dense sibling of the core, or of its parent, is more of the same."""
-        if node not in self._sums:
-            return beside is core and node.parent is not self._body
-        if (node.tag, node.names) == (beside.tag, beside.names) and (node.names or node.tag == "section"):
-            return True
-        is_rival = all(measure[node] >= _RIVAL_SHARE * measure[core] for measure in (self._density, self._sums))
-        return is_rival and sum(child.tag == "p" for child in self._children[node]) > 1
+        def weight(node: Node) -> float:
+            return self._sums[node] * _MARKUP_WEIGHT ** ((node in announced) - (node in suspected))
+
+        return max(filter(competes, self._sums), key=weight, default=None)
+
+    def _holds_headline(self, node: Node) -> bool:
+        return not self._headlines.isdisjoint(self._children[node])
 
-    def _is_title(self, node: Node) -> bool:
-        if node.parent is self._body:
+    def _is_title(self, node: Node, untitled: bool) -> bool:
+        if node in self._headlines or node.parent is self._body:
             return node in self._headlines
-        return node.tag in HEADINGS or not self._headlines.isdisjoint(self._children[node])
-
-    def article_parts(self) -> set[Node]:
-        """The roots of the subtrees that make up the article."""
-        path = self._body_path()
-        if whole := next((node for node in path if node.tag == "article"), None):
-            return {whole}
-        path = list(dropwhile(lambda node: node.tag in ("blockquote", "dl", "li", "ol", "ul"), path))
-        threshold, parts = min(map(self._density.get, path)), {path[0]}
-        is_titled = any(child.tag in HEADINGS for child in self._children[path[0]][:1])
-        for beside in path[:2]:
-            siblings = self._children[beside.parent]
-            dense = (node for node in siblings if node is not beside and self._density[node] >= threshold)
-            parts.update(node for node in dense if self._continues(node, beside, path[0]))
-            if not is_titled:
-                parts.update(filter(self._is_title, takewhile(partial(is_not, beside), siblings)))
-        return parts
-
-
-def _is_link_list(node: Node) -> bool:
-    is_container = node.tag and node.tag not in PARAGRAPHS and node.tag not in ("td", "tr")
-    return bool(is_container) and node.link_tags > 1 and node.link_chars >= _LINK_LIST_SHARE * node.chars
+        return self._holds_headline(node) or (untitled and node.tag in HEADINGS)
+
+    def _continues(self, node: Node, beside: Node, is_titled: bool) -> bool:
+        """Whether a sibling of a node on the path is more of the same. A part with a title of its own is complete."""
+        if not _is_container(node):
+            return node.parent is not self._body and not is_titled
+        if (node.tag, node.classes) == (beside.tag, beside.classes) and (node.classes or node.tag == "section"):
+            return True
+        parts = [node] if node.tag in _WITHIN_PROSE else self._children[node]
+        is_prose = all(not _is_container(part) or part.tag in _WITHIN_PROSE and not part.link_tags for part in parts)
+        return is_prose and any(part.tag for part in parts) and node.parent is not self._body and not is_titled
+
+    def _parts(self, path: Sequence[Node], threshold: float) -> set[Node]:
+        """The core, and what hangs off its path and belongs with it."""
+        core, parts = path[0], {path[0]}
+        has_headline = self._holds_headline(core)
+        is_titled = has_headline or any(child.tag in HEADINGS for child in self._children[core][:1])
+        for height, (beside, parent) in enumerate(pairwise(path)):
+            is_inside, siblings = parent in self._in_article, self._children[parent]
+            if not is_inside and (beside.tag == "article" or height > 1):
+                break
+            earlier = takewhile(partial(is_not, beside), siblings)
+            titles = [] if has_headline else [node for node in earlier if self._is_title(node, not is_titled)]
+            # Without any link, a low density only means short lines.
+            dense = (node for node in siblings if self._density[node] >= threshold or not node.link_tags)
+            if is_inside:
+                joining = [*dense, *(node for node in siblings if not _is_container(node))]
+            else:
+                joining = [node for node in dense if self._continues(node, beside, is_titled and not titles)]
+            parts.update(titles, (node for node in joining if node is not beside))
+            has_headline, is_titled = has_headline or bool(titles), is_titled or bool(titles) or height == 0
+        return parts - self._comments
+
+    def _stays(self, node: Node, core: Node, threshold: float) -> bool:
+        """Whether a node inside a part of the article is kept."""
+        if node in self._comments:
+            return False
+        if node.suspect:
+            return len(self._children[node]) > 1 and self._density[node] >= _MARKUP_WEIGHT * self._density[core]
+        is_box = _is_container(node) and node.tag not in ("td", "tr")
+        is_mostly_links = node.link_tags > 1 and 2 * node.link_chars > node.chars
+        return not (is_box and is_mostly_links and self._density[node] <= threshold)
+
+    def article(self) -> list[Node]:
+        """The nodes of the article, in page order."""
+        path = [self._core()]
+        if path[0] is None:
+            return []
+        # A suspect that holds the article stands in for the body.
+        while path[-1] is not self._body and not path[-1].suspect:
+            path.append(path[-1].parent)
+        path = list(dropwhile(lambda node: node.tag in _WITHIN_PROSE, path[:-1])) + path[-1:]
+        threshold = min(map(self._density.get, path))
+        kept = self._parts(path, threshold)
+        for node in self._nodes:
+            if node.parent in kept and self._stays(node, path[0], threshold):
+                kept.add(node)
+        return [node for node in self._nodes if node in kept]
 
 
 def main_text(html: str | None) -> str:
     """The blocks of a page's article in page order, joined by single spaces."""
     nodes = parse_blocks(html or "")
-    _add_up(nodes)
-    if nodes[0].chars == nodes[0].link_chars:
-        return ""
-    kept = _Page(nodes).article_parts()
-    for node in nodes:
-        if node.parent in kept and not node.furniture and not _is_link_list(node):
-            kept.add(node)
-    return " ".join(node.text for node in nodes if node.text and node in kept)
+    add_up(nodes)
+    return " ".join(node.text for node in _Page(nodes).article() if node.text)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add ``text``, the main text of the whole ``html``, and ``n_chars``, its code points. Nothing is shuffled.
 
     Every row gives one row. Null and empty pages, and those with nothing but links and furniture, give an empty text.
-    Broken markup is read as far as it goes, and neither length nor depth is limited.
+    Of two blocks that tie, the earlier is the article. Broken markup is read as far as it goes, and neither length nor
+    depth is limited.
     """
 
     def extract(pages: pa.Array) -> pa.Array:

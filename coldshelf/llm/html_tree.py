@@ -20,20 +20,24 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"}, "p": PARAGRAPHS | _CONTAINERS}
 _ENDED_BY |= dict.fromkeys(("td", "th"), {"td", "th", "tr"}) | dict.fromkeys(HEADINGS, HEADINGS | {"p"})
 
-# Tags, and words in a class, id or role, by which an element declares itself to be no part of an article.
-_FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav object select svg video".split())
-_COMMENT_WORDS = frozenset("comment comments discussion disqus replies reply respond responses".split())
-_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
+# Tags that are no part of an article, and words in a class, id or role that suggest the same.
+_FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer menu nav object select svg video".split())
+_COMMENT_WORDS = frozenset("comment comments disqus replies reply respond".split())
+_CHAPTER_OR_COMMENT_WORDS = frozenset(["discussion", "responses"])
+_FURNITURE_WORDS = _COMMENT_WORDS | _CHAPTER_OR_COMMENT_WORDS | frozenset(
     "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs complementary consent"
     " contentinfo cookie cookies copyright foot footer gdpr masthead menu modal nav navbar navigation newsletter notice"
     " pager pagination popup promo related share sharing side sidebar signup social sponsor sponsored subscribe toolbar"
     " topbar widget".split()
 )
-ARTICLE_WORDS = frozenset("article entry post story".split())
+
+# Words by which an element calls itself the article, unless others say that it is only its top or a pointer to it.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_TOP_WORDS = frozenset("head header heading hero intro lead meta preview teaser title".split())
 
 _MARKUP = re.compile(
     r"""<(?:
-        (script|style|title|textarea|noscript|template|iframe)(?=[\s/>]).*?(?:</\1[^>]*+>?|\Z)
+        (script|style|title|textarea|noscript|template|iframe)(?=[\s/>])(?![^<>]*+(?<=/)>).*?(?:</\1[^>]*+>?|\Z)
       | !(?=--).*?(?:-->|\Z)
       | [!?][^>]*+>?
       | (/?)([a-z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?
@@ -49,13 +53,19 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 @dataclass(eq=False)
 class Node:
-    """A block, or a run of ``text`` in one, which has no ``tag``. The counts are its own until they are added up."""
+    """A block, or a run of ``text`` in one, which has no ``tag``. The counts are its own until they are added up.
+
+    ``classes`` has the words of its class and role, and ``names`` those of its id too. ``furniture`` is hidden or lies
+    in a tag that is never article text. A ``suspect`` is a form, or merely named like furniture.
+    """
 
     parent: Node | None
     tag: str = ""
+    classes: frozenset[str] = frozenset()
     names: frozenset[str] = frozenset()
     text: str = ""
     furniture: bool = False
+    suspect: bool = False
     chars: int = 0
     link_chars: int = 0
     tags: int = 1
@@ -63,7 +73,21 @@ class Node:
 
     @property
     def is_comments(self) -> bool:
-        return not self.names.isdisjoint(_COMMENT_WORDS)
+        return self.suspect and not self.names.isdisjoint(_COMMENT_WORDS)
+
+    @property
+    def is_article(self) -> bool:
+        return self.tag == "article" or (bool(self.names & _ARTICLE_WORDS) and self.names.isdisjoint(_TOP_WORDS))
+
+    @property
+    def may_be_chapter(self) -> bool:
+        """Whether only its id is suspect, and could have been made from a title, as ``side-effects`` could."""
+        is_title = not self.names <= _FURNITURE_WORDS - _CHAPTER_OR_COMMENT_WORDS
+        return is_title and self.tag != "form" and self.classes.isdisjoint(_FURNITURE_WORDS) and not self.is_comments
+
+
+def _words(*values: str) -> frozenset[str]:
+    return frozenset(word.lower() for value in values for word in _NAME_WORD.findall(value))
 
 
 class _TreeBuilder:
@@ -71,7 +95,7 @@ class _TreeBuilder:
         self.nodes = [Node(None, "body")]
         self._current, self._open = self.nodes[0], Counter()
         self._run: list[str] = []
-        self._link_chars = self._links = 0
+        self._link_chars = self._links = self._inline_tags = 0
         # The block in which the open link began. A link that is never closed ends with it.
         self._link_block: Node | None = None
 
@@ -83,24 +107,25 @@ class _TreeBuilder:
 
     def end_run(self) -> None:
         if text := " ".join("".join(self._run).split()):
-            tags = self._links + (self._current.tag not in PARAGRAPHS)
-            counts = {"link_chars": min(self._link_chars, len(text)), "tags": tags, "link_tags": self._links}
-            self.nodes.append(Node(self._current, text=text, chars=len(text), **counts))
-        self._run, self._link_chars, self._links = [], 0, 0
-
-    def _describe(self, tag: str, raw_attributes: str) -> tuple[frozenset[str], bool]:
-        """The words that name an element, and whether it says that it is furniture or hidden."""
-        attributes = {name.lower(): value for name, value in _ATTRIBUTE.findall(raw_attributes)}
+            block, tags = self._current, self._inline_tags + (self._current.tag not in PARAGRAPHS)
+            counts = {"link_chars": min(self._link_chars, len(text)), "tags": tags, "link_tags": min(self._links, tags)}
+            self.nodes.append(Node(block, text=text, furniture=block.furniture, chars=len(text), **counts))
+        self._run, self._link_chars, self._links, self._inline_tags = [], 0, 0, 0
+
+    def _describe(self, node: Node, raw_attributes: str) -> None:
+        """Give an element the words that name it, and tell whether it is furniture or a suspect."""
+        tag, attributes = node.tag, {name.lower(): value for name, value in _ATTRIBUTE.findall(raw_attributes)}
+        node.names = node.classes = _words(attributes.get("class", ""), attributes.get("role", ""))
         # The id of a heading or anchor is mostly made from its title, and says nothing about its kind.
-        naming = ("class", "role") if tag in HEADINGS or tag == "span" else ("class", "role", "id")
-        names = frozenset(word.lower() for key in naming for word in _NAME_WORD.findall(attributes.get(key, "")))
-        if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
-            return names, True
-        if (tag == "header" or "header" in names) and tag not in PARAGRAPHS:
-            return names, not (self._open["article"] or self._open["main"] or names & ARTICLE_WORDS)
+        if tag not in HEADINGS and tag != "span":
+            node.names |= _words(attributes.get("id", ""))
+        is_hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
+        in_post = self._open["article"] or self._open["main"] or (node.names | self._current.names) & _ARTICLE_WORDS
+        node.furniture = is_hidden or tag in _FURNITURE_TAGS or (tag == "header" and not in_post)
         # Posts list their topics as classes, and highlighted code has a class for its comments.
-        is_content = tag in ("main", "a") or (tag == "article" and names & ARTICLE_WORDS) or self._open["pre"]
-        return names, tag in _FURNITURE_TAGS or not (is_content or names.isdisjoint(_FURNITURE_WORDS))
+        is_content = tag in ("main", "a") or (tag == "article" and node.names & _ARTICLE_WORDS) or self._open["pre"]
+        is_page_top = "header" in node.names and tag not in PARAGRAPHS and not in_post
+        node.suspect = tag == "form" or is_page_top or not (is_content or node.names.isdisjoint(_FURNITURE_WORDS))
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in _VOID or tag in ("html", "head", "body") or (tag == "svg" and attributes.endswith("/")):
@@ -109,15 +134,25 @@ class _TreeBuilder:
         if tag == "a":
             self._link_block = self._current if "href" in attributes.lower() else None
             self._links += 1
-        is_plain = not attributes and tag not in _FURNITURE_TAGS and tag != "header"
-        names, furniture = (frozenset(), False) if is_plain else self._describe(tag, attributes)
-        if furniture or tag in PARAGRAPHS or tag in _CONTAINERS or self._open[tag]:
-            self.end_run()
-            while tag in _ENDED_BY.get(self._current.tag, ()):
-                self._close()
-            self._current = Node(self._current, tag, names, furniture=furniture)
-            self.nodes.append(self._current)
-            self._open[tag] += 1
+        node = Node(None, tag)
+        if attributes or tag in _FURNITURE_TAGS or tag in ("form", "header"):
+            self._describe(node, attributes)
+        if node.furniture or node.suspect or tag in PARAGRAPHS or tag in _CONTAINERS or self._open[tag]:
+            self._open_block(node)
+        else:
+            self._inline_tags += 1
+
+    def _open_block(self, node: Node) -> None:
+        self.end_run()
+        while node.tag in _ENDED_BY.get(self._current.tag, ()):
+            self._close()
+        node.parent = parent = self._current
+        node.furniture |= parent.furniture
+        if node.tag == "p" and parent.suspect and (parent.tag == "section" or self._open["article"]):
+            parent.suspect = not parent.may_be_chapter
+        self._current = node
+        self.nodes.append(node)
+        self._open[node.tag] += 1
 
     def end(self, tag: str) -> None:
         if tag == "a":

@@ -1,8 +1,11 @@
+import math
 import random
+import time
 
 import pytest
 
-from coldshelf.llm.html_text import extract_main_text, main_text
+from coldshelf.llm.html_text import add_up, density, extract_main_text, main_text
+from coldshelf.llm.html_tree import parse_blocks
 from tests.llm.corpus import assert_extras_kept, prose, with_clashing
 
 # All pages are made up for these tests.
@@ -33,6 +36,42 @@ PAGES = {
         f"T {TEXT} {TEXT} a b c d",
     ),
     "page inside a form": (f'<form><div class="has-sidebar"><h1>T</h1>{BODY}</div></form>', f"T {TEXT}"),
+    "subtitled page inside a form": (f"<form>{LINKS}<div><h2>T</h2>{BODY}</div></form>", f"T {TEXT}"),
+    **{
+        f"article with the class {name}": (f'{LINKS}<div class="{name}"><h2>T</h2>{BODY}</div><p>By us', f"T {TEXT}")
+        for name in ("post category-social", "content no-sidebar")
+    },
+    **{
+        f"chapter with the id {name}": (
+            f'<article><h1>T</h1>{BODY}<section id="{name}"><h2>S</h2><p>Short.</section>'
+            f'<section id="comments"><h2>Comments</h2>{BODY}</section></article>',
+            f"T {TEXT} S Short.",
+        )
+        for name in ("discussion", "side-effects", "related-work")
+    },
+    "suspect body of an article": (
+        f'<article><h1>T</h1><p>By Kim</p><div class="text has-ads">{BODY}</div></article>',
+        f"T By Kim {TEXT}",
+    ),
+    "long and short section": (
+        f'{LINKS}<main><h1>T</h1><section id="a"><h2>A</h2>{BODY}<p>{ONE}</p></section><section id="b"><p>End.',
+        f"T A {TEXT} {ONE} End.",
+    ),
+    "self-closed title": (f"<article><p>{ONE}</p><svg><title/><style /></svg><p>{TWO}</p></article>", TEXT),
+    **{
+        f"short post in <{post}> above comments like {comment}": (
+            f"{LINKS}<{post}><h1>T</h1><p>Hello all.</p></{post.split()[0]}><div>{comment.format(BODY) * 3}</div>",
+            "T Hello all.",
+        )
+        for post, comment in [
+            ("article", "{}"),
+            ('div class="post"', "{}"),
+            ("div", "<div>{}</div>"),
+            ("div", "<div><b>Kim</b>{}</div>"),
+        ]
+    },
+    "notice above a tiny article": (f'<div class="cookie"><p>{TEXT}</p></div><div><h1>T</h1><p>Hi</div>', "T Hi"),
+    "tie": ("".join(f"<div>{f'<p>{word * 40}</p>' * 9}</div>{LINKS}" for word in "ab"), " ".join(["a" * 40] * 9)),
     "inline markup": (
         '<article><p><b>un</b>broken <a href="/" title="a>b">link</a>,<br>a&amp;b &lt;i&gt; &#233;\n 1 < 2<!-- <p>x -->'
         "<p><b>open<p>last</article>",
@@ -80,6 +119,39 @@ def test_density_alone_finds_nine_articles_in_ten_exactly():
     assert sum(main_text(html) == expected for html, expected in pages) >= 0.9 * len(pages)
 
 
+def test_densities_equal_a_recursive_count():
+    rng, blocks = random.Random(17), []
+
+    def block(depth):
+        """Markup with its characters, tags, link characters and link tags."""
+        blocks.append(counts := [0, 1, 0, 0])
+        if not depth or rng.random() < 0.3:
+            plain, links, bold = rng.randint(1, 99), rng.randrange(3), rng.randrange(3)
+            counts[:] = plain + 4 * links + bold, 1 + links + bold, 4 * links, links
+            return f"<p>{'x' * plain}{'<a href=/>link</a>' * links}{'<b>x</b>' * bold}</p>", counts
+        markup, inner = zip(*(block(depth - 1) for _ in range(rng.randint(1, 4))))
+        counts[:] = map(sum, zip(counts, *inner))
+        return f"<div>{''.join(markup)}</div>", counts
+
+    html, (page_chars, _, page_link_chars, _) = block(5)
+    expected = [
+        c / t * math.log(c / (lc or 1) * t / (lt or 1), math.log(c / (c - lc) * lc + share * c + math.e))
+        for share in [page_link_chars / page_chars]
+        for c, t, lc, lt in blocks
+    ]
+    add_up(nodes := parse_blocks(html))
+    assert len(blocks) > 30 and [density(node, nodes[0]) for node in nodes[1:] if node.tag] == pytest.approx(expected)
+
+
+def test_many_sibling_articles_take_linear_time():
+    def seconds(count):
+        start = time.process_time()
+        main_text("<p>x</p>" * count + f"<article>{BODY}</article>" * count)
+        return time.process_time() - start
+
+    assert seconds(16_000) < 24 * seconds(2000)
+
+
 def test_odd_rows_and_empty_tables(spark):
     rows = [(1, None), (2, ""), (None, "<p>é😀"), (None, "<p>é😀")]
     pages = with_clashing(spark.createDataFrame(rows, "page_id long, html string")).selectExpr("*", "1 AS text")
