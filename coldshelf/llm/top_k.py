@@ -7,7 +7,8 @@ pivot is at least ``gap = max(near - d, d - far, 0)`` away from all of an annulu
     query . vector  <=  (|query|^2 + max |vector|^2 - gap^2) / 2.
 
 A query first searches its home shard. The k-th score found there is a floor, and it travels on only to shards whose
-ceiling reaches that floor. Within a shard it expands annuli by falling ceiling, and stops at the first below its floor.
+ceiling reaches that floor: first to the few most promising, which raise the floor, and then to any that are left.
+Within a shard it expands annuli by falling ceiling, and stops at the first below its floor.
 """
 
 from __future__ import annotations
@@ -15,12 +16,14 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from coldshelf.functions.sql_text import named
 from coldshelf.joins import broadcast_if_small
@@ -32,8 +35,12 @@ MAX_PIVOTS = 1024
 
 _ANNULI_PER_SHARD = 16
 _KMEANS_STEPS = 5
+_PROMISING_SHARDS = 3
 _NO_SCORE = np.iinfo(np.int64).min
 
+# A score that does not fit a long counts as this or its negative, and is an error if it has to be returned.
+_OVERFLOW = np.iinfo(np.int64).max
+
 # Ceilings are computed in floating point, and raised by this share of the squared norms to stay on the safe side.
 _SLACK = 1e-6
 
@@ -42,24 +49,29 @@ _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.in
 
 
 def quantized(embedding: str, scale: int) -> Column:
-    """``floor(scale * x)`` of each component. One that is null, not finite or beyond a long becomes null."""
-    scaled = F.transform(embedding, lambda x: x.cast("double") * scale)
-    return F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**63, F.floor(x)))
+    """``floor(scale * x)`` of each component, as a double, so that it can be of any size. Null if not finite."""
+
+    def whole(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.when(F.abs(scaled) < 2.0**52, F.floor(scaled).cast("double")).when(F.abs(x) < math.inf, scaled)
+
+    return F.transform(embedding, whole)
 
 
-def _usable(vectors: DataFrame) -> DataFrame:
-    """Rows whose scores are defined and fit a long. ``square`` is the squared norm."""
-    square = "aggregate(vector, 0D, (total, x) -> total + double(x) * x) AS square"
-    rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<long>) AS vector", square)
-    return rows.where("vec_id IS NOT NULL AND square < 9.2E18")
+def _usable(vectors: DataFrame, component: str) -> DataFrame:
+    """Rows whose scores are defined. ``square`` is the squared norm."""
+    square = "aggregate(vector, 0D, (total, x) -> total + double(x) * x)"
+    checked = f"IF({square} < 1E300, {square}, raise_error(concat('the norm of vector ', vec_id, ' exceeds 1e150')))"
+    rows = vectors.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
+    typed = rows.selectExpr("bigint(vec_id) AS vec_id", f"CAST(vector AS array<{component}>) AS vector")
+    return typed.selectExpr("*", f"{checked} AS square")
 
 
 def _matrix(lists: pa.ListArray, width: int) -> np.ndarray:
     """Lists as rows, cut or filled up with zeros to ``width``."""
-    lengths = np.minimum(np.diff(lists.offsets), width)
-    matrix = np.zeros((len(lists), width), np.int64)
-    taken = ranges(lists.offsets.to_numpy()[:-1], lengths)
-    matrix[np.arange(width) < lengths[:, None]] = lists.values.to_numpy()[taken]
+    lengths, values = np.minimum(np.diff(lists.offsets), width), lists.values.to_numpy()
+    matrix = np.zeros((len(lists), width), values.dtype)
+    matrix[np.arange(width) < lengths[:, None]] = values[ranges(lists.offsets.to_numpy()[:-1], lengths)]
     return matrix
 
 
@@ -131,45 +143,56 @@ class _Best:
 def _expansion(ceilings: np.ndarray, best: _Best) -> Iterator[tuple[int, np.ndarray]]:
     """Annuli with the queries that visit them next. Each goes by falling ceiling, until that is below its floor."""
     for annuli in np.argsort(-ceilings, axis=1).T:
-        going = ceilings[np.arange(len(annuli)), annuli] >= best.floors
+        going = np.maximum(ceilings[np.arange(len(annuli)), annuli], -_OVERFLOW) >= best.floors
         for annulus in np.unique(annuli[going]):
             yield annulus, np.flatnonzero(going & (annuli == annulus))
 
 
+def _scores(queries: np.ndarray, vectors: np.ndarray, bound: float) -> np.ndarray:
+    """Exact inner products, in the fastest arithmetic in which no partial sum below ``bound`` is rounded."""
+    if bound < 2**62:
+        exact = np.float64 if bound < 2**53 else np.int64
+        return (queries.astype(exact, copy=False) @ vectors.astype(exact, copy=False).T).astype(np.int64)
+    unbounded = np.frompyfunc(int, 1, 1)
+    return np.clip(unbounded(queries) @ unbounded(vectors).T, -_OVERFLOW, _OVERFLOW).astype(np.int64)
+
+
 def _search_shard(probes: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     ids, radii = unpacked(shard["ids"], np.int64), unpacked(shard["radii"], np.float64)
-    vectors = unpacked(shard["vectors"], np.int64).reshape(len(ids), -1)
+    vectors = unpacked(shard["vectors"], probes["vector"].type.value_type.to_pandas_dtype()).reshape(len(ids), -1)
     queries = _matrix(probes["vector"].combine_chunks(), vectors.shape[1])
     size = math.ceil(len(ids) / _ANNULI_PER_SHARD)
     starts, radius = np.arange(0, len(ids), size), probes["radius"].to_numpy()[:, None]
-    gaps = np.maximum(np.maximum(radii[starts] - radius, radius - np.maximum.reduceat(radii, starts)), 0)
+    near, far = radii[starts] * (1 - _SLACK), np.maximum.reduceat(radii, starts) * (1 + _SLACK)
+    gaps = np.maximum(np.maximum(near - radius, radius - far), 0)
     squares = _squares(queries)[:, None] + np.maximum.reduceat(_squares(vectors), starts)
-    if squares.max() < 2**53:
-        # Doubles multiply far faster, and are exact this far.
-        queries, vectors = queries.astype(np.float64), vectors.astype(np.float64)
 
     best = _Best(probes["query_id"].to_numpy(), probes["floor"].fill_null(_NO_SCORE).to_numpy(), k)
     for annulus, visitors in _expansion((squares * (1 + _SLACK) - gaps**2) / 2, best):
         members = slice(starts[annulus], starts[annulus] + size)
-        best.offer(visitors, ids[members], (queries[visitors] @ vectors[members].T).astype(np.int64))
+        scores = _scores(queries[visitors], vectors[members], squares[visitors, annulus].max())
+        best.offer(visitors, ids[members], scores)
     return best.table()
 
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """An index of rows with a ``vec_id`` and an integer ``vector``; see ``quantized`` for floats.
+    """An index of rows with a ``vec_id`` and a ``vector`` of whole numbers; see ``quantized`` for floats.
 
-    A row takes no part, as a candidate or a query, if its id or vector is null, a component is null, or its inner
-    product with itself overflows a long. Shorter vectors count as filled up with zeros. Other columns are ignored.
+    A row takes no part, as a candidate or a query, if its id or vector is null or a component is null. All others do,
+    however large; a norm beyond 1e150 is an error. Shorter vectors count as filled up with zeros. Other columns are
+    ignored.
     """
 
     pivots: Broadcast
     shards: DataFrame
+    component: str
 
     @classmethod
     def build(cls, vectors: DataFrame, shard_values: int = 1 << 22, sample_values: int = 1 << 20) -> PivotIndex:
         """Index every row. Only the pivots are fitted on a sample, of at most ``sample_values`` components."""
-        vectors = _usable(vectors)
+        component = "long" if isinstance(vectors.schema["vector"].dataType.elementType, IntegralType) else "double"
+        vectors = _usable(vectors, component)
         rows, width = vectors.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first()
         sample = vectors.orderBy(F.xxhash64("vec_id")).limit(math.ceil(sample_values / max(width, 64)))
         sample = _matrix(sample.select("vector").toArrow()["vector"].combine_chunks(), width)
@@ -180,47 +203,63 @@ class PivotIndex:
         placed = with_running_total(keyed, "pivot", ["radius", "vec_id"], "1")
         shard = f"before DIV {math.ceil(shard_values / width)} AS shard"
         shards = placed.selectExpr("*", shard).groupBy("pivot", "shard")
-        return cls(pivots, settle(shards.applyInArrow(lambda rows: _pack_shard(rows, width), _SHARDS), "shards"))
-
-    def _probe(self, probes: DataFrame, k: int) -> DataFrame:
-        """Bring each shard together with each block of the queries that want it."""
-        meeting = ["pivot", "shard", "block"]
-        probes = probes.select(*meeting, "query_id", "vector", "radius", "floor")
-        wanted = probes.selectExpr("pivot", "shard", "block AS wanted_by").distinct()
-        shards = self.shards.join(wanted, ["pivot", "shard"]).selectExpr(
-            "pivot AS own_pivot", "shard AS own_shard", "wanted_by", "ids", "vectors", "radii"
-        )
-        both = probes.groupBy(*meeting).cogroup(shards.groupBy("own_pivot", "own_shard", "wanted_by"))
+        shards = shards.applyInArrow(lambda rows: _pack_shard(rows, width), _SHARDS)
+        return cls(pivots, settle(shards, "shards"), component)
+
+    def _copies(self, probes: DataFrame, block_rows: int) -> DataFrame:
+        """How many ``blocks`` the queries that want a shard make, and so how many copies of it are needed."""
+        return probes.groupBy("pivot", "shard").agg(*named(blocks=f"ceil(count(*) / {block_rows})"))
+
+    def _probe(self, probes: DataFrame, queries: DataFrame, k: int, block_rows: int) -> DataFrame:
+        """Bring each shard together with each block of its own probes. No other shard is moved."""
+        place = ["pivot", "shard"]
+        probes = settle(probes.select("query_id", *place, "radius", "floor"), "probes")
+        copies = self._copies(probes, block_rows)
+        probes = probes.join(queries.select("query_id", "vector"), "query_id").join(copies, place)
+        probes = probes.selectExpr("*", "pmod(xxhash64(query_id), blocks) AS block")
+        own = "pivot AS own_pivot", "shard AS own_shard", "explode(sequence(0L, blocks - 1)) AS own_block"
+        shards = self.shards.join(copies, place).selectExpr(*own, "ids", "vectors", "radii")
+        both = probes.groupBy(*place, "block").cogroup(shards.groupBy("own_pivot", "own_shard", "own_block"))
         return both.applyInArrow(lambda a, b: _search_shard(a, b, k), "query_id long, vec_id long, score long")
 
     def search(self, queries: DataFrame, k: int, block_rows: int = 2048) -> DataFrame:
         """Each query's ``k`` highest inner products, or all if there are fewer: query_id, rank, vec_id, score.
 
         Ties go to the smaller id, and rows with the query's own id are no candidates. Repeated rows count once; of
-        several queries with one id, the least vector is used. A task holds about ``block_rows`` queries at a time.
+        several queries with one id, the least vector is used. A task holds about ``block_rows`` queries at a time. It
+        is an error if a score that belongs in the result does not fit a long.
         """
-        queries = _usable(queries).groupBy("vec_id").agg(*named(least="min((vector, square))"))
+        queries = _usable(queries, self.component).groupBy("vec_id").agg(*named(least="min((vector, square))"))
         queries = settle(_keyed(queries.selectExpr("vec_id AS query_id", "least.*"), self.pivots), "queries")
-        blocks = math.ceil(max(queries.count(), 1) / block_rows)
-        queries = queries.withColumn("block", F.expr(f"pmod(xxhash64(query_id), {blocks})"))
         directory = broadcast_if_small(self.shards.select("pivot", "shard", "near", "far", "max_square"))
-        gap = "greatest(near - radius, radius - far, 0)"
+        gap = f"greatest(near * {1 - _SLACK}D - radius, radius - far * {1 + _SLACK}D, 0)"
+        ceiling = f"greatest(((square + max_square) * {1 + _SLACK}D - pow({gap}, 2)) / 2, -{_OVERFLOW}D)"
 
         # Among equally near shards, as in a large group of copies, queries spread by hash.
         nearest = named(home_pivot="min(pivot)", home=f"min_by(shard, ({gap}, xxhash64(query_id, shard)))")
-        queries = queries.join(queries.join(directory, "pivot").groupBy("query_id").agg(*nearest), "query_id")
-        at_home = settle(self._probe(queries.selectExpr("*", "home AS shard", "bigint(NULL) AS floor"), k), "home")
-
-        floors = at_home.groupBy("query_id").agg(*named(floor=f"IF(count(*) = {k}, min(score), NULL)"))
-        ceiling = f"((square + max_square) * {1 + _SLACK}D - pow({gap}, 2)) / 2"
-        travellers = (
-            queries.join(floors, "query_id", "left")
-            .drop("pivot", "radius")
-            .selectExpr("*", "posexplode(radii) AS (pivot, radius)")
-            .drop("radii")
-            .join(directory, "pivot")
-            .where(f"(pivot != home_pivot OR shard != home) AND (floor IS NULL OR {ceiling} >= floor)")
-        )
-        rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
-        found = at_home.unionByName(self._probe(travellers, k))
-        return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
+        housed = queries.join(queries.join(directory, "pivot").groupBy("query_id").agg(*nearest), "query_id")
+
+        def travel(found: DataFrame, turns: str) -> DataFrame:
+            """A rising floor cuts off only the last turns, so the others keep their numbers from round to round."""
+            floors = _ranked(found).where(f"rank = {k}").selectExpr("query_id", "score AS floor")
+            turn = f"row_number() OVER (PARTITION BY query_id ORDER BY {ceiling} DESC, pivot, shard) AS turn"
+            return (
+                housed.join(floors, "query_id", "left")
+                .selectExpr("query_id", "square", "home_pivot", "home", "floor", "posexplode(radii) AS (pivot, radius)")
+                .join(directory, "pivot")
+                .where(f"(pivot != home_pivot OR shard != home) AND (floor IS NULL OR {ceiling} >= floor)")
+                .selectExpr("*", turn)
+                .where(f"turn {turns}")
+            )
+
+        probe = partial(self._probe, queries=queries, k=k, block_rows=block_rows)
+        found = settle(probe(housed.selectExpr("*", "home AS shard", "bigint(NULL) AS floor")), "home")
+        found = found.union(settle(probe(travel(found, f"<= {_PROMISING_SHARDS}")), "promising"))
+        found = found.union(probe(travel(found, f"> {_PROMISING_SHARDS}")))
+        overflow = "raise_error(concat('the score of vectors ', query_id, ' and ', vec_id, ' does not fit a long'))"
+        score = f"IF(abs(score) < {_OVERFLOW}, score, {overflow}) AS score"
+        return _ranked(found).where(f"rank <= {k}").selectExpr("query_id", "rank", "vec_id", score)
+
+
+def _ranked(found: DataFrame) -> DataFrame:
+    return found.selectExpr("*", "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank")

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from coldshelf.llm.top_k import PivotIndex, _Best, _expansion, quantized
 from tests.llm.corpus import with_clashing
@@ -16,21 +17,41 @@ def test_clusters_copies_and_uneven_norms_match_brute_force(spark, scale):
     rng = np.random.default_rng(10)
     points = rng.integers(-300, 300, (12, 4))[rng.integers(12, size=900)] + rng.integers(-9, 9, (900, 4))
     points[::3] = points[0]
-    vectors = dict(enumerate((points * scale).tolist())) | {-7: [0, 0, 0, 0], -14: [5], -21: []}
-    rows = [*vectors.items(), (0, vectors[0]), (None, [1, 2]), (7000, None), (7007, [1, None]), (7014, [2**40])]
+    vectors = dict(enumerate((points * scale).tolist())) | {-7: [0, 0, 0, 0], -14: [5], -21: [], 7001: [2**32]}
+    rows = [*vectors.items(), (0, vectors[0]), (None, [1, 2]), (7000, None), (7007, [1, None])]
     frame = with_clashing(spark.createDataFrame(rows, "vec_id long, vector array<long>"))
     found = PivotIndex.build(frame, shard_values=400).search(frame.where("vec_id % 7 = 0"), k=5, block_rows=50)
     assert sorted(map(tuple, found.collect())) == sorted(brute_force(vectors, [n for n in vectors if n % 7 == 0], 5))
 
 
 def test_few_vectors_give_all_there_are_and_unusable_ones_none(spark):
-    rows = [(0, [0.5, -0.001]), (1, [1.0, 1.0]), (2, [float("nan"), 0.0]), (3, [float("inf"), 0.0]), (4, [3e38, 0.0])]
+    rows = [(0, [0.5, -0.001]), (1, [1.0, 1.0]), (2, [float("nan"), 0.0]), (3, [float("inf"), 0.0])]
     frame = spark.createDataFrame(rows, "vec_id long, e array<float>").withColumn("vector", quantized("e", 256))
     found = PivotIndex.build(frame).search(frame, k=5).collect()
     assert sorted(map(tuple, found)) == [(0, 1, 1, 127 * 256), (1, 1, 0, 127 * 256)]
     assert PivotIndex.build(frame.limit(0)).search(frame, k=5).collect() == []
 
 
+def test_vectors_of_any_size_take_part_and_only_a_returned_overflow_is_an_error(spark):
+    rows = [(0, [1.0, 0.0]), (1, [2e7, 0.0]), (2, [0.5, 0.0]), (3, [0.75, 3e38]), (4, [-3e38, 0.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, e array<float>").withColumn("vector", quantized("e", 256))
+    found = PivotIndex.build(frame).search(frame.where("vec_id = 0"), k=4)
+    assert found.where("rank < 4").collect() == [(0, 1, 1, 2 * 10**7 * 2**16), (0, 2, 3, 3 * 2**14), (0, 3, 2, 2**15)]
+    with pytest.raises(PySparkException, match="vectors 0 and 4 does not fit"):
+        found.collect()
+
+
+def test_a_shard_is_copied_only_as_often_as_its_own_probes_need(spark, monkeypatch):
+    rng = np.random.default_rng(11)
+    points = 10_000 * np.eye(6, dtype=int)[np.arange(3000) % 6] + rng.integers(-9, 9, (3000, 6))
+    frame = spark.createDataFrame(enumerate(points.tolist()), "vec_id long, vector array<long>").coalesce(2)
+    index, copies, rounds = PivotIndex.build(frame), PivotIndex._copies, []
+    monkeypatch.setattr(PivotIndex, "_copies", lambda *given: rounds.append(copies(*given)) or rounds[-1])
+    found = index.search(frame.where("vec_id % 5 = 0"), k=3, block_rows=60).collect()
+    assert sorted(found) == list(brute_force(dict(enumerate(points.tolist())), range(0, 3000, 5), 3))
+    assert sum(row.blocks for row in rounds[0].collect()) <= 600 // 60 + index.shards.count()
+
+
 def test_expansion_stops_at_the_first_annulus_below_the_floor():
     best = _Best(np.array([1]), floors=np.array([50]), k=1)
     assert [annulus for annulus, _ in _expansion(np.array([[10.0, 90.0, 50.0, 49.0]]), best)] == [1, 2]
