@@ -8,12 +8,13 @@ If ``needed`` of a window's ``n`` tokens must match, one of any ``n - needed + 1
 rarest in the corpus, are joined to the documents' shingles. A match fixes where the window would start; length and
 position rule out those that do not fit, and the rest are verified word by word.
 
-The corpus is never shuffled: the windows go to it, in blocks of bounded size, and each block scans it twice.
+One scan of the corpus counts how rare the shingles are, and needs only their hashes. Windows with a shingle that the
+corpus lacks drop out, which most do, and a second scan probes for the rest. If even these are too many to broadcast,
+it shuffles hashes and offsets instead, and a third scan meets the words of just the candidates.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
@@ -21,11 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldshelf.functions.sql_text import array_of, named
-from coldshelf.joins import BROADCAST_ROWS, broadcast_if_small, union_all
+from coldshelf.joins import BROADCAST_ROWS, broadcast_if_small
 from coldshelf.llm.frames import ROW_KEY, annotate, settle
 
 SHINGLE_WORDS = 3
 
+# So many bare hashes take the room of one broadcast word with its share of a window's other columns.
+_HASHES_PER_WORD = 4
+
 # Words are runs of digits, ASCII letters and all non-ASCII characters. Only A to Z are put in lower case.
 _WORDS = (
     f"regexp_extract_all(translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'),"
@@ -59,14 +63,18 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     )
 
 
-def _prefix_tokens(windows: DataFrame, corpus: DataFrame, containment: float) -> DataFrame:
+def _prefix_tokens(windows: DataFrame, corpus: DataFrame, containment: float, broadcast_words: int) -> DataFrame:
     """Each window's rarest tokens, so many that every match has one of them."""
     tokens = _with_shingles(
         windows.selectExpr("*", "size(words) - width + 1 AS n_tokens").selectExpr(
             "*", f"CAST(ceil({containment}BD * n_tokens) AS int) AS needed"
         )
     )
-    counts = corpus.join(F.broadcast(tokens.select("shingle").distinct()), "shingle").groupBy("shingle").count()
+    hashes = settle(tokens.select("shingle").distinct(), "shingles")
+    if hashes.count() <= _HASHES_PER_WORD * broadcast_words:
+        counts = corpus.join(F.broadcast(hashes), "shingle").groupBy("shingle").count()
+    else:
+        counts = corpus.groupBy("shingle").count()
     rarity = "row_number() OVER (PARTITION BY window_id ORDER BY count NULLS FIRST, shingle, at) AS rarity"
     return (
         tokens.join(counts, "shingle", "left")
@@ -76,8 +84,8 @@ def _prefix_tokens(windows: DataFrame, corpus: DataFrame, containment: float) ->
     )
 
 
-def _occurrences(corpus: DataFrame, prefixes: DataFrame, containment: float) -> DataFrame:
-    """A row for each ``hit``, and one for each document, so that its words are counted in the same scan."""
+def _hit(containment: float) -> str:
+    """Where a window lies, if it fits and is contained in the ``words`` around a token that matched ``at``."""
     start, length, width = "at - offset", "size(wanted)", "size(wanted) - n_tokens + 1"
     fits = f"size(words) >= {length} AND {start} BETWEEN 0 AND size(words) - {length}"
     if containment == 1:
@@ -85,30 +93,45 @@ def _occurrences(corpus: DataFrame, prefixes: DataFrame, containment: float) ->
     else:
         shared = f"filter(sequence(1, n_tokens), i -> slice(words, {start} + i, {width}) = slice(wanted, i, {width}))"
         contained = f"size({shared}) >= needed"
-    hit = f"IF(IF({fits}, {contained}, false), ({start} AS start, {start} + {length} AS stop, window_id), NULL) AS hit"
+    return f"IF(IF({fits}, {contained}, false), ({start} AS start, {start} + {length} AS stop, window_id), NULL) AS hit"
+
+
+def _occurrences(corpus: DataFrame, prefixes: DataFrame, containment: float) -> DataFrame:
+    """A row for each ``hit``, and one for each document, so that its words are counted in the same scan."""
     return (
         corpus.join(F.broadcast(prefixes), "shingle", "left")
         .where("at = 0 OR window_id IS NOT NULL")
-        .selectExpr("doc_id", "text_key", "size(words) AS n_words", "at", hit)
+        .selectExpr("doc_id", "text_key", "size(words) AS n_words", "at", _hit(containment))
         .where("at = 0 OR hit IS NOT NULL")
         .select("doc_id", "text_key", "n_words", "hit.*")
     )
 
 
+def _shuffled_occurrences(docs: DataFrame, corpus: DataFrame, prefixes: DataFrame, containment: float) -> DataFrame:
+    """Like ``_occurrences``, for any number of prefixes. Adaptive execution splits the join of a hot shingle."""
+    places = corpus.selectExpr("doc_id AS id", "text_key AS key", "size(words) AS length", "at", "shingle")
+    candidates = places.join(prefixes, "shingle").where("at - offset BETWEEN 0 AND length - size(wanted)")
+    return (
+        docs.selectExpr(*ROW_KEY, f"{_WORDS} AS words")
+        .join(candidates, F.expr("doc_id <=> id AND text_key = key"), "left")
+        .selectExpr("doc_id", "text_key", "size(words) AS n_words", _hit(containment))
+        .select("doc_id", "text_key", "n_words", "hit.*")
+    )
+
+
 def _findings(
-    docs: DataFrame, benchmark: DataFrame, window_words: int, containment: float, min_share: float, block_words: int
+    docs: DataFrame, benchmark: DataFrame, window_words: int, containment: float, min_share: float, broadcast_words: int
 ) -> DataFrame:
     if not 0 < containment <= 1:
         raise ValueError("containment must be above 0 and at most 1")
     item_windows = settle(_item_windows(benchmark, window_words), "windows")
     windows = item_windows.drop("item_id").distinct().selectExpr("*", f"least(size(words), {SHINGLE_WORDS}) AS width")
-    n_words, widths = windows.selectExpr("coalesce(sum(size(words)), 1)", "collect_set(width)").first()
-    corpus = _corpus_shingles(docs, widths or [SHINGLE_WORDS])
-
-    n_blocks = math.ceil(n_words / block_words)
-    blocks = (windows.where(f"pmod(xxhash64(window_id), {n_blocks}) = {block}") for block in range(n_blocks))
-    prefixes = (settle(_prefix_tokens(block, corpus, containment), "prefixes") for block in blocks)
-    hits = union_all(_occurrences(corpus, block, containment) for block in prefixes)
+    corpus = _corpus_shingles(docs, windows.selectExpr("collect_set(width)").first()[0] or [SHINGLE_WORDS])
+    prefixes = settle(_prefix_tokens(windows, corpus, containment, broadcast_words), "prefixes")
+    if prefixes.count() * window_words <= broadcast_words:
+        hits = _occurrences(corpus, prefixes, containment)
+    else:
+        hits = _shuffled_occurrences(docs, corpus, prefixes, containment)
 
     earlier = "PARTITION BY doc_id, text_key ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return (
@@ -126,19 +149,19 @@ def find_contamination(
     window_words: int = 13,
     containment: float = 1.0,
     min_share: float = 0.05,
-    block_words: int = BROADCAST_ROWS,
+    broadcast_words: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit`` (words inside an occurrence of a window), ``items`` and ``contaminated``.
 
     ``benchmark`` has ``item_id`` and ``text``; an item of fewer than ``window_words`` is one window. ``items`` lists
     those with an occurring window, and a document is contaminated if at least ``min_share`` of its words are hit.
-    About ``block_words`` words of windows are broadcast at a time.
+    At most ``broadcast_words`` words of windows are broadcast, which has no effect on the result.
 
     Every row gives one row, judged by its own whole text, whether or not its id is null or repeated. Null and empty
     texts have no words, on either side. An item with a null id hits words but is not listed. Repeated items count
     once, and an empty benchmark contaminates nothing.
     """
-    findings = _findings(docs, benchmark, window_words, containment, min_share, block_words)
+    findings = _findings(docs, benchmark, window_words, containment, min_share, broadcast_words)
     columns = {name: f"fact.{name}" for name in ("n_words", "n_hit", "items", "contaminated")}
     return annotate(docs, findings, **columns)
 
@@ -149,10 +172,10 @@ def drop_contaminated(
     window_words: int = 13,
     containment: float = 1.0,
     min_share: float = 0.05,
-    block_words: int = BROADCAST_ROWS,
+    broadcast_words: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """The rows that ``find_contamination`` does not call contaminated, unchanged."""
-    findings = _findings(docs, benchmark, window_words, containment, min_share, block_words)
+    findings = _findings(docs, benchmark, window_words, containment, min_share, broadcast_words)
     contaminated = settle(findings.where("contaminated").select("doc_id", "text_key"), "contaminated")
     same_row = F.expr("doc.doc_id <=> fact.doc_id AND xxhash64(doc.text) = fact.text_key")
     return docs.alias("doc").join(broadcast_if_small(contaminated).alias("fact"), same_row, "left_anti")

@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from coldshelf.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.corpus import assert_extras_kept, documents, prose, runs_python
@@ -29,8 +30,8 @@ def benchmark(spark, items):
     return spark.createDataFrame(items, "item_id long, text string")
 
 
-@pytest.mark.parametrize("block_words", [10**6, 500])
-def test_hits_match_brute_force(spark, block_words):
+@pytest.mark.parametrize("broadcast_words", [10**6, 0])
+def test_hits_match_brute_force(spark, broadcast_words):
     rng = random.Random(3)
     a, b = prose(rng, 40), prose(rng, 13)
     items = [(1, " ".join(a)), (1, " ".join(a)), (10, " ".join(a[5:25])), (9, "-".join(b).upper()), (2, "Éa ÉB")]
@@ -40,7 +41,7 @@ def test_hits_match_brute_force(spark, block_words):
     texts += ["ÉA, Éb", "éa éb", "SOLO", "ha " * 12, "ha " * 300, "No id here.", "p q r s 😀", "q r s", None, "", "..."]
     rows = [*enumerate(texts), (3, texts[3]), (4, texts[5]), (None, texts[6])]
 
-    result = find_contamination(documents(spark, rows), benchmark(spark, items), block_words=block_words)
+    result = find_contamination(documents(spark, rows), benchmark(spark, items), broadcast_words=broadcast_words)
     found = result.collect()
     results = Counter((row.doc_id, row.n_words, row.n_hit, tuple(row["items"]), row.contaminated) for row in found)
     assert results == Counter(brute_force(*row, items) for row in rows)
@@ -48,6 +49,27 @@ def test_hits_match_brute_force(spark, block_words):
     assert not runs_python(result)
 
 
+def test_twenty_thousand_items_take_as_many_scans_as_twenty(spark):
+    rng = random.Random(8)
+    items = [(number, " ".join(prose(rng, 20))) for number in range(20_000)]
+    text, scans = f"{items[7][1]} and {items[7000][1]}", spark.sparkContext.accumulator(0)
+
+    @F.udf("string", useArrow=False)
+    def counted_text(_):
+        scans.add(1)
+        return text
+
+    docs = spark.range(0, 1, 1, 1).select(F.col("id").alias("doc_id"), counted_text("id").alias("text"))
+    counts = []
+    for suite in (items[:20], items):
+        scans.value = 0
+        [found] = find_contamination(docs, benchmark(spark, suite)).drop("text").collect()
+        assert (*found[:3], tuple(found[3]), found[4]) == brute_force(0, text, suite)
+        counts.append(scans.value)
+    # Two scans find the hits, and one more may attach them to the rows.
+    assert counts in ([2, 2], [3, 3])
+
+
 def test_lower_containment_tolerates_one_changed_word(spark):
     item = "a b c d e f g h i j k l m"
     docs = documents(spark, [(1, item), (2, item.replace("g", "x")), (3, item.replace("d", "x").replace("j", "y"))])
