@@ -7,6 +7,11 @@ No pair of texts is ever a row. Texts that share a band bucket are laid out in b
 compares the texts of a block, skips those it has already connected, and returns a forest. That settles groups of near
 copies of any size in linear work. Then only buckets that still have several classes in several blocks are open; each of
 their texts visits the blocks in which it has a bucket mate of another class, so that no link is lost.
+
+Pages of one template share buckets without being near copies, and would all visit each other. A lossless filter spares
+them that. Let a text's *oddness* be the weight of the shingles that no other class has, over that of the rest. Then the
+similarity of two texts is at most 1 / (1 + the sum of their oddnesses), and only texts that this bound allows to have a
+link are moved.
 """
 
 from __future__ import annotations
@@ -60,6 +65,18 @@ class Nearness:
             columns = piece["doc_id"], digests, [len(text) + ROW_BYTES for text in texts], buckets
             yield pa.record_batch(list(columns), ["doc_id", "digest", "cost", "buckets"])
 
+    def weigh(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each text's shingles with their share of its weight."""
+        for piece in text_pieces(batches):
+            bags = Bags.of(piece["text"], self.shingle_words)
+            owners = piece.drop_columns("text").take(bags.owners)
+            shingles, shares = pa.array(bags.shingles.view(np.int64)), pa.array(bags.shares())
+            yield owners.append_column("shingle", shingles).append_column("share", shares)
+
+    def may_link(self, oddness: str) -> str:
+        """Whether a text can be linked to one with the given oddness."""
+        return f"(1 + oddness + {oddness}) * {self.threshold - 1000 * _ROUNDING}D <= 1"
+
     def connect(self, meeting: pa.Table) -> pa.Table:
         """Links that join the classes of some texts as all their verified pairs would."""
         bags = Bags.of(meeting["text"].combine_chunks(), self.shingle_words)
@@ -103,27 +120,49 @@ def _home_guests(blocks: DataFrame) -> DataFrame:
     return guests.selectExpr("*", "block AS other_block")
 
 
+def _still_open(members: DataFrame) -> DataFrame:
+    mixed = named(is_open="min(class_id) < max(class_id) AND min(block) < max(block)")
+    return members.join(members.groupBy("bucket").agg(*mixed).where("is_open"), "bucket").drop("is_open")
+
+
 def _open_members(members: DataFrame, blocks: DataFrame, classes: DataFrame) -> DataFrame:
     """The members of buckets in which texts of different classes may not have met yet."""
     known = blocks.join(classes, F.expr("doc_id = node"), "left")
-    members = members.join(known.selectExpr("doc_id", "block", "coalesce(root, doc_id) AS class_id"), "doc_id")
-    mixed = named(is_open="min(class_id) < max(class_id) AND min(block) < max(block)")
-    return members.join(members.groupBy("bucket").agg(*mixed).where("is_open"), "bucket").drop("block", "is_open")
+    known = known.selectExpr("doc_id", "block", "coalesce(root, doc_id) AS class_id")
+    return _still_open(members.join(known, "doc_id"))
+
+
+def _hopeful_members(members: DataFrame, texts: DataFrame, nearness: Nearness) -> DataFrame:
+    """The open members, with their ``oddness``, for which the least odd text of their bucket leaves hope of a link."""
+    owned = texts.join(members.select("doc_id", "class_id").distinct(), "doc_id")
+    owned = owned.selectExpr("doc_id", "class_id", "xxhash64(text) AS text_key", "text")
+    shingles = owned.mapInArrow(nearness.weigh, "doc_id long, class_id long, text_key long, shingle long, share double")
+    private = shingles.groupBy("shingle").agg(*named(is_private="min(class_id) = max(class_id)")).where("is_private")
+    oddnesses = (
+        shingles.join(private, "shingle", "left")
+        .groupBy("doc_id", "text_key")
+        .agg(*named(shared=f"greatest(sum(IF(is_private, 0, share)), {_ROUNDING}D)"))
+        .groupBy("doc_id")
+        .agg(*named(oddness="1 / max(shared) - 1"))
+    )
+    members = members.join(settle(oddnesses, "oddness"), "doc_id")
+    least = members.groupBy("bucket").agg(*named(least="min(oddness)"))
+    return _still_open(members.join(least, "bucket").where(nearness.may_link("least"))).drop("block", "least")
 
 
-def _visiting_guests(members: DataFrame, block_bytes: int) -> DataFrame:
-    """Each text meets every block in which one of its buckets has a text of another class."""
+def _visiting_guests(members: DataFrame, nearness: Nearness) -> DataFrame:
+    """Each text meets every block in which one of its buckets has a text of another class that it might link to."""
     leaders = members.groupBy("class_id").agg(*named(leader="min(leader)"))
     texts = members.groupBy("doc_id", "class_id").agg(*named(cost="max(cost)")).join(leaders, "class_id")
-    members = members.join(_laid_out(texts, block_bytes).select("doc_id", "block"), "doc_id")
+    members = members.join(_laid_out(texts, nearness.block_bytes).select("doc_id", "block"), "doc_id")
     sites = (
         members.groupBy("bucket", "block")
-        .agg(*named(only_class="IF(min(class_id) = max(class_id), min(class_id), NULL)"))
+        .agg(*named(only_class="IF(min(class_id) = max(class_id), min(class_id), NULL)", least="min(oddness)"))
         .withColumnRenamed("block", "site")
     )
     visits = members.join(sites, "bucket").where("only_class IS DISTINCT FROM class_id")
     pair = "least(block, site) AS block", "greatest(block, site) AS other_block"
-    return visits.selectExpr("doc_id", "class_id", *pair)
+    return visits.where(nearness.may_link("least")).selectExpr("doc_id", "class_id", *pair)
 
 
 def _duplicates(docs: DataFrame, nearness: Nearness) -> DataFrame:
@@ -144,7 +183,9 @@ def _duplicates(docs: DataFrame, nearness: Nearness) -> DataFrame:
     links = [classes, sketches.selectExpr("doc_id AS node", "original AS root")]
     members = settle(_open_members(members, blocks, classes), "open")
     if not members.isEmpty():
-        links.append(_links(_visiting_guests(members, nearness.block_bytes), texts, nearness))
+        members = settle(_hopeful_members(members, texts, nearness), "hopeful")
+    if not members.isEmpty():
+        links.append(_links(_visiting_guests(members, nearness), texts, nearness))
     return broadcast_if_small(connected_components(union_all(links)))
 
 

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from coldshelf.llm import near_dedup
 from coldshelf.llm.components import connected_components
 from coldshelf.llm.near_dedup import Nearness, drop_near_duplicates, near_duplicate_classes
 from coldshelf.llm.probminhash import Bags, Comparer
@@ -58,6 +59,24 @@ def test_classes_match_brute_force_whatever_the_blocks(spark, block_bytes):
     assert dict(found) == components(texts, links)
 
 
+def test_pages_of_one_template_are_not_sent_to_each_other(spark, monkeypatch):
+    rng, links, moved = random.Random(9), near_dedup._links, []
+    template = prose(rng, 300)
+    pages = [template + prose(rng, 60) for _ in range(600)]
+    pages.append(edited(rng, pages[0], 1))
+
+    def counting(guests, *others):
+        moved.append(guests.distinct().count())
+        return links(guests, *others)
+
+    monkeypatch.setattr(near_dedup, "_links", counting)
+    docs = documents(spark, enumerate(map(" ".join, pages)))
+    found = near_duplicate_classes(docs, Nearness(block_bytes=60_000)).where("doc_id <> class_id")
+    assert found.select("doc_id", "class_id").collect() == [(600, 0)]
+    # The pages fill some thirty blocks, so without the filter each would be moved about as often.
+    assert sum(moved) <= 4 * len(pages)
+
+
 def test_odd_rows(spark):
     long = prose(random.Random(6), 400_000, 10**6)
     rows = [(1, None), (2, ""), (3, "***"), (4, "###"), (5, "Très bien"), (6, "TRÈS,  bien!"), (6, "TRÈS,  bien!")]
