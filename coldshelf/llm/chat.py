@@ -1,8 +1,9 @@
 """Turning messages that quote each other into reply-ordered chats without quotes. Only built-in functions are used.
 
-Lines are quoted by ``>``, once per level. Every paragraph and line is normalised and hashed, and the quoted ones are
-joined to the message that first wrote them. That tells what each message answers. The reply trees are then put in
-depth-first order by ranking their Euler tours with pointer jumping, so no step holds a whole conversation in one task.
+Lines are quoted by ``>``, once per level, except in fenced code. Every paragraph and line is normalised and hashed, and
+the quoted ones are joined to the message that wrote them. That tells what each message answers. The reply trees are
+then put in depth-first order by ranking their Euler tours with pointer jumping, so no step holds a whole conversation
+in one task.
 """
 
 from __future__ import annotations
@@ -23,15 +24,18 @@ LINKS = ("quote", "nested_quote", "turn")
 
 # A line such as "On Monday, Kim wrote:", in English, German, French or Spanish.
 _ATTRIBUTION = r"(?i)(?:\bwrote|\bwrites|\bschrieb\b.{0,80}|\ba écrit|\bescribió) ?:\s*$"
+_BEFORE_FENCE = r"\n(?= {0,3}(?:`{3,}[^`\n]*+(?:\n|\z)|~{3}))"
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
     """Messages with a ``key`` and their ``lines``. An attribution that announces a deeper quote counts as blank."""
     marker = r"regexp_extract(line, r'^(?:[ \t]*+>)++', 0)"
-    split = rf"""transform(split(coalesce(text, ''), r'\r\n?|\n'), line -> (
-        regexp_count({marker}, '>') AS depth,
-        substring(line, length({marker}) + 1) AS content,
-        line NOT RLIKE r'[^\s>]' AS blank))"""
+    # Cut before each fence, every second stretch is code. The line feed in front gives one line too many.
+    stretches = rf"split('\n' || regexp_replace(coalesce(text, ''), r'\r\n?', '\n'), {literal(_BEFORE_FENCE)})"
+    split = rf"""filter(flatten(transform({stretches}, (stretch, number) -> transform(split(stretch, '\n'), line -> (
+        IF(number % 2 = 1, 0, regexp_count({marker}, '>')) AS depth,
+        IF(number % 2 = 1, line, substring(line, length({marker}) + 1)) AS content,
+        line NOT RLIKE r'[^\s>]' AS blank)))), (line, i) -> i > 0)"""
     announces = "get(lines, i + IF(get(lines, i + 1).blank, 2, 1)).depth > line.depth"
     is_attribution = f"{announces} AND line.content RLIKE {literal(_ATTRIBUTION)}"
     marked = f"IF({is_attribution}, (line.depth + 1 AS depth, '' AS content, true AS blank), line)"
@@ -80,10 +84,15 @@ def _numbered(digested: DataFrame) -> DataFrame:
 
 def _parents(passages: DataFrame, numbered: DataFrame) -> DataFrame:
     """The ``parent`` of every message but the first of its conversation. It is always earlier, so there is no cycle."""
-    originals = passages.where("depth = 0").groupBy("digest").agg(*named(source="min(id)"))
+    written = passages.where("depth = 0")
+    originals = written.groupBy("digest").agg(*named(first="min(id)"))
+    authors = written.selectExpr("digest", "id AS in_line", "id AS author").distinct()
     sources = (
         passages.where("depth > 0")
+        .selectExpr("*", "id - depth AS in_line")
         .join(originals, "digest")
+        .join(authors, ["digest", "in_line"], "left")
+        .selectExpr("id", "depth", "weight", "coalesce(author, first) AS source")
         .where("source < id")
         .groupBy("id", "depth", "source")
         .agg(*named(weight="sum(weight)"))
@@ -133,6 +142,9 @@ def link_replies(messages: DataFrame) -> DataFrame:
     has several authors, the one with most of it wins, then the latest. ``position`` counts from 0 in reply order, in
     which answers follow their message, earliest first, and ``depth`` is the distance from the first message.
 
+    A passage that was written more than once is taken to come from the message as many turns back as it is levels deep,
+    if that one has it, and else from the first.
+
     Repeated rows count once. Different messages with one turn are ordered by a hash, and null turns come last. Null
     ``conv_id`` is one conversation, a null text is empty, and other columns are ignored. Quotes of unknown origin are
     removed too.

@@ -39,6 +39,16 @@ def test_quotes_link_replies_and_leave_the_text(spark):
     ]
 
 
+def test_fenced_code_stays_and_a_repeated_text_keeps_its_place(spark):
+    # These chat turns are made up for the test.
+    texts = ["Try:\n```python\n>>> 1+1\n2\n```\nand ```this```", "Yes.", "Sure?", "Yes.", "```\n> unclosed"]
+    quotes = ["", *("> " + text.replace("\n", "\n> ") + "\n" for text in texts)]
+    rows = [(1, turn, "a", quotes[turn] + text) for turn, text in enumerate(texts)]
+    rows[0] = 1, 0, "a", f"{texts[0]}\n> from elsewhere"
+    found = link_replies(messages(spark, rows)).orderBy("position").select("reply_to", "link", "text").collect()
+    assert found == [(None, None, texts[0]), *((turn, "quote", text) for turn, text in enumerate(texts[1:]))]
+
+
 def test_a_large_thread_is_in_depth_first_order_and_continues_in_parts(spark):
     rng = random.Random(13)
     parents = {turn: rng.choice([0, turn - 1, turn - 1, rng.randrange(turn)]) for turn in range(1, 120)}
