@@ -1,21 +1,73 @@
-"""The licences that are recognised out of the box: the wording of short ones, and one-line notices made by rule."""
+"""The licences that are recognised out of the box: short wordings, digests of long ones, and notices made by rule."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import product
 
 CATEGORIES = ("public_domain", "permissive", "weak_copyleft", "copyleft", "restricted", "proprietary")
 """From the freest to the strictest."""
 
+NO_LICENSE = "all-rights-reserved"
+
+# The entire standard texts of long licences: the first characters, the length and the SHA-256 of the canonical form,
+# without copyright lines and, where the text has any, with them.
+LONG_LICENSES = {
+    ("Apache-2.0", "permissive"): [
+        ("apachelicensever", 8286, "6143bef1d1029e4b1164eb0883da072914e5829c61c7fe5315220d8aab1a5ee6"),
+        ("apachelicensever", 8320, "94682a8b2cc23ae3196ba3470083d5c6c2cc56d0d320c2bd256c5c7de2182566"),
+    ],
+    ("CC0-1.0", "public_domain"): [
+        ("creativecommonsl", 5610, "06e7a72726f77ea1bb6cde2266878eb83b45a3cff7fe529cb8d9b9f4a9e52188"),
+    ],
+    ("GFDL-1.2", "copyleft"): [
+        ("gnufreedocumenta", 16269, "091d3d8b9fecc67ae1858f4c2d21c09ef1757c90b3919f795c6e8ff6e83f8019"),
+        ("gnufreedocumenta", 16338, "54ce4755fe9ad7adffb6f696283f15c64101950ab326e91679d1ff1e921304ef"),
+    ],
+    ("GFDL-1.3", "copyleft"): [
+        ("gnufreedocumenta", 18287, "02c039ff6013ec01dc618dc26d1a2106e605e7a23bdcda805cc1b3543d57ba83"),
+        ("gnufreedocumenta", 18364, "0202951e87d81a237a1fcb56d9ef0cf2bf5aff46ad0ae4aeb5b1abb72c00af5f"),
+    ],
+    ("GPL-1.0", "copyleft"): [
+        ("gnugeneralpublic", 9699, "652eeefe4542a613bbc824b2d3125883eeb0dba3f1a7500aaf53e3f42c7a7609"),
+        ("gnugeneralpublic", 9764, "bb6582fc5547e0009d3a4cd3cceede38a1df89b11a8da64ed955471e4bebac14"),
+    ],
+    ("GPL-2.0", "copyleft"): [
+        ("gnugeneralpublic", 14143, "a74f1eeb28b124d61f4b41d1dfdae0bbf57f0626948953dde2fcf7105aed65f5"),
+        ("gnugeneralpublic", 14212, "6f0cbd3f83f56816e6b130b99bc9170e127d0d298744f93d0cc1ac3624ab9cc9"),
+    ],
+    ("GPL-3.0", "copyleft"): [
+        ("gnugeneralpublic", 27723, "f1c58b3b6ae9cddab1a787a6f5d9a6d65b0f1b47d5d7e0bef0ec522397af3f00"),
+        ("gnugeneralpublic", 27798, "3c82c38a18506adb63a51c730d3f3965e5f7cc41d76aa226afb3587ff1f087d4"),
+    ],
+    ("LGPL-2.0", "weak_copyleft"): [
+        ("gnulibrarygenera", 19931, "29707cf9e35d2c823e79cc5767a98cd6b33ca3b39982078cfb16747790f527f6"),
+        ("gnulibrarygenera", 19996, "4a8b5a0f05993d1a29bd816a081ca471b6541b19adf50d19e0a19de3cd747059"),
+    ],
+    ("LGPL-2.1", "weak_copyleft"): [
+        ("gnulessergeneral", 20817, "9399a25c7bf3d1056abba0b7bd3666aa103743270f45e1eff943cf42f74c2e3f"),
+        ("gnulessergeneral", 20886, "0f61ca844ecbd9ccd37b43ffcab6bbeb6801465bb2711373a9f6e319aef8d95e"),
+    ],
+    ("LGPL-3.0", "weak_copyleft"): [
+        ("gnulessergeneral", 5874, "9da940a5cdd0ef8c6da67bf24cbe851115f32bfcb87aa56b7dec93a85f943e6d"),
+        ("gnulessergeneral", 5923, "492b82ddc82a49b3cbdd582f892fb219b5f5cf9860b5b438db730e41b7b54695"),
+    ],
+    ("MPL-1.1", "weak_copyleft"): [
+        ("mozillapubliclic", 18679, "94ff42a0ae3e7e9c907d3cfdddf16d991c10dc22cc8214498902fd03bdc34847"),
+    ],
+    ("MPL-2.0", "weak_copyleft"): [
+        ("mozillapubliclic", 11916, "b203b68ce18fc8813145291e137d23b974d9d04de13b0366be0bb4431a2d1cb1"),
+    ],
+}
+
 # The standard wording of short licences and licence headers, as their stewards publish it.
-_MIT_GRANT = """
+MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
 persons to whom the Software is furnished to do so, subject to the following conditions:
-"""
-MIT = f"""{_MIT_GRANT}
+
 The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
 Software.
 
@@ -92,7 +144,7 @@ _CC_CATEGORIES = {"BY": "permissive", "BY-SA": "copyleft"} | dict.fromkeys(
 
 def _licenses() -> Iterator[tuple[str, str, list[str], list[str]]]:
     """Each licence's SPDX identifier, category, names and wordings."""
-    yield "MIT", "permissive", ["MIT License", "MIT License (MIT)"], [MIT, _MIT_GRANT]
+    yield "MIT", "permissive", ["MIT License", "MIT License (MIT)"], [MIT]
     yield "ISC", "permissive", ["ISC License"], [_ISC.format(condition=_ISC_CONDITION)]
     yield "0BSD", "permissive", ["BSD Zero Clause License"], [_ISC.format(condition="")]
     yield "BSD-2-Clause", "permissive", ["BSD 2-Clause License"], [_BSD.format(third_clause="")]
@@ -101,7 +153,7 @@ def _licenses() -> Iterator[tuple[str, str, list[str], list[str]]]:
     yield "Apache-2.0", "permissive", apache_names, [_APACHE_HEADER, _APACHE_GRANT]
     yield "MPL-2.0", "weak_copyleft", ["Mozilla Public License 2.0"], [_MPL_HEADER]
     yield "CC0-1.0", "public_domain", ["CC0", "CC0 1.0 Universal"], []
-    yield "Unlicense", "public_domain", [], ["This is free and unencumbered software released into the public domain."]
+    yield "Unlicense", "public_domain", [], []
     for family, version in _GNU_VERSIONS:
         title, short = f"GNU {_GNU_TITLES[family]} Public License", version.removesuffix(".0")
         names = [f"{title}, version {short}", f"{title} v{version}", f"{family}v{short}", f"GNU {family}v{short}"]
@@ -122,10 +174,11 @@ def built_in_licenses() -> Iterator[dict]:
     """Each licence with its ``names`` for notices, and its ``texts``: the wordings with and without a title."""
     for license_id, category, names, wordings in _licenses():
         titles = ["", *names, *(f"The {name}" for name in names)]
+        bulleted = (re.sub(r"(?m)^\d\. ", "* ", wording) for wording in wordings)
         yield {
             "license": license_id,
             "category": category,
             "names": [license_id, f"{license_id} License", *names],
-            "texts": [f"{title}\n{wording}" for title, wording in product(titles, wordings)],
+            "texts": [f"{title}\n{wording}" for title, wording in product(titles, sorted({*wordings, *bulleted}))],
         }
-    yield {"license": "all-rights-reserved", "category": "proprietary", "names": [], "texts": ["All rights reserved."]}
+    yield {"license": NO_LICENSE, "category": "proprietary", "names": [], "texts": ["All rights reserved."]}

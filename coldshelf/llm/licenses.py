@@ -1,9 +1,10 @@
 """Recognising licences by the digest of their canonical form, after the SPDX matching guidelines.
 
-The canonical form has no case, punctuation, white space, list markers or copyright lines, and one spelling of each
-word. Texts and known licences go through the same expression and meet in a hash join on SHA-256. The entire text is
-looked up, and so is each entire paragraph and line, which finds notices inside other text. A match is never fuzzy: one
-changed word, or a mention in the middle of a line, is none.
+The canonical form has no case, punctuation, white space or copyright lines, and one spelling of each word. Texts and
+known licences go through the same expression and meet in a hash join on SHA-256. The entire text is looked up, also
+with its copyright lines, since rewrapping blurs where these end. If it is no licence, what counts is its paragraphs and
+lines, and the runs of lines that begin like a long licence and are as long. A match is never fuzzy: one changed word, a
+part of a licence, or a mention in the middle of a line, is none.
 """
 
 from __future__ import annotations
@@ -12,11 +13,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from coldshelf.functions.sql_text import array_of, choose, first_listed, literal, named
-from coldshelf.joins import broadcast_if_small
+from coldshelf.joins import broadcast_if_small, local_frame
 from coldshelf.llm.frames import ROW_KEY, annotate, settle
-from coldshelf.llm.license_texts import CATEGORIES, built_in_licenses, notice_openings
+from coldshelf.llm.license_texts import CATEGORIES, LONG_LICENSES, NO_LICENSE, built_in_licenses, notice_openings
+from coldshelf.schemas import INT, STRING, struct
 
 SCOPES = ("text", "paragraph", "line")
+"""A run of several paragraphs or lines counts as a paragraph."""
+
+KNOWN = struct(license=STRING, category=STRING, text=STRING, opening=STRING, length=INT, digest=STRING)
+"""A licence is known by its ``text``, or by the start, the length and the digest of its canonical form."""
+
+OPENING_CHARS = 16
+MIN_RUN_CHARS = 120
 
 # Spellings that mean the same in a licence, and the one that is kept.
 _SPELLINGS = {
@@ -58,14 +67,18 @@ _COPYRIGHT_LINE = (
     rf"{_DECORATION}(?:copyright[ :]*+(?:©|\(c\)|[0-9]{{4}}|[\[<{{])|©|\(c\) *+[0-9]{{4}})[^\n]*+"
     rf"(?:\n{_DECORATION}all rights reserved)?"
 )
-_LIST_MARKER = rf"{_DECORATION}\(?(?:[0-9]{{1,2}}|[a-h]|i{{1,3}})[.)] ++(?=\p{{L}})"
 
 
 def _with_canonical(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by ``canonical``, which still has its line breaks."""
-    noise = literal(rf"\n(?:{_COPYRIGHT_LINE}|{_LIST_MARKER})")
-    stripped = rf"replace(regexp_replace('\n' || lower(text), {noise}, '\n'), '&', ' and ')"
-    words = rf"replace(regexp_replace({stripped}, r'[^ \n\p{{IsAlphabetic}}0-9]+', ' '), '\n', ' \n ')"
+    """Replace ``text`` by ``canonical``, which still has its line breaks.
+
+    A text with copyright lines gives a second row, in which these are kept ``verbatim``.
+    """
+    stripped = rf"regexp_replace(text, {literal(f'\n{_COPYRIGHT_LINE}')}, '\n')"
+    texts = texts.selectExpr("* EXCEPT (text)", r"'\n' || lower(text) AS text").selectExpr(
+        "* EXCEPT (text)", f"posexplode(array_distinct(array({stripped}, text))) AS (verbatim, text)"
+    )
+    words = r"replace(regexp_replace(replace(text, '&', ' and '), r'[^ \n\p{IsAlphabetic}0-9]+', ' '), '\n', ' \n ')"
     spelling = choose("word", {variant: literal(kept) for variant, kept in _SPELLINGS.items()}, "word")
     has_variant = f"words RLIKE ' (?:{'|'.join(_SPELLINGS)})'"
     respelled = f"array_join(transform(split(words, ' '), word -> {spelling}), '')"
@@ -80,10 +93,43 @@ def _digest(canonical: str) -> str:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in rows of ``license``, ``category`` and ``text``. Add rows to recognise more."""
+    """The built-in rows of ``KNOWN``. Add rows to recognise more."""
     licenses = spark.createDataFrame(pa.Table.from_pylist(list(built_in_licenses())))
     notices = f"flatten(transform(names, name -> transform({array_of(notice_openings())}, opening -> opening || name)))"
-    return licenses.selectExpr("license", "category", f"explode(concat(texts, {notices})) AS text")
+    worded = licenses.selectExpr("license", "category", f"explode(concat(texts, {notices})) AS text")
+    digested = ((name, category, None, *form) for (name, category), forms in LONG_LICENSES.items() for form in forms)
+    return worded.to(KNOWN).union(local_frame(spark, digested, KNOWN))
+
+
+def _digests(known: DataFrame) -> DataFrame:
+    flat = r"replace(canonical, '\n')"
+    worded = _with_canonical(known.select("license", "category", "text")).selectExpr(
+        "license", "category", f"left({flat}, {OPENING_CHARS})", f"length({flat})", _digest("canonical")
+    )
+    return settle(known.drop("text").union(worded).dropna(subset=["license", "digest"]).distinct(), "licenses")
+
+
+def _units(docs: DataFrame, digests: DataFrame) -> DataFrame:
+    """The ``digest`` of everything in a document that could be a licence, with the ``level`` of its scope."""
+    long = digests.where(f"length >= {MIN_RUN_CHARS}").groupBy("opening").agg(*named(lengths="collect_set(length)"))
+    levels = r"slice(array(array(canonical), split(canonical, '\n\n+'), lines), 1, IF(verbatim = 1, 1, 3))"
+
+    def run(length: int | str) -> str:
+        return f"left(array_join(slice(lines, place + 1, {length}), ''), {length})"
+
+    opening = f"IF(length(left(unit, {OPENING_CHARS})) < {OPENING_CHARS}, {run(OPENING_CHARS)}, unit)"
+    return (
+        _with_canonical(docs.selectExpr(*ROW_KEY, "text"))
+        .selectExpr("*", r"array_remove(split(canonical, '\n'), '') AS lines")
+        .selectExpr("doc_id", "text_key", "lines", f"posexplode({levels}) AS (level, units)")
+        .selectExpr("* EXCEPT (units)", "posexplode(units) AS (place, unit)")
+        .selectExpr("*", f"IF(level = 2, left({opening}, {OPENING_CHARS}), NULL) AS opening")
+        .join(broadcast_if_small(long), "opening", "left")
+        .selectExpr("*", "explode(concat(array(0), coalesce(lengths, array()))) AS length")
+        .selectExpr(
+            "doc_id", "text_key", "IF(length > 0, 1, level) AS level", _digest(f"IF(length > 0, {run('length')}, unit)")
+        )
+    )
 
 
 def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,27 +144,21 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
     Every row gives one row, judged by its own whole text, whether or not its id is null or repeated. Without a match,
     as for null and empty texts, the list is empty and the other two are null. Known rows without a name or without any
-    canonical text are ignored, and licences with one wording are all reported.
+    canonical text are ignored, and licences with one wording are all reported. If the entire text is a licence, notices
+    inside it are not reported, and "All rights reserved" counts only where no licence is found.
     """
-    known = known_licenses(docs.sparkSession) if known is None else known.select("license", "category", "text")
-    digests = _with_canonical(known).selectExpr("license", "category", _digest("canonical"))
-    digests = settle(digests.dropna(subset=["license", "digest"]).distinct(), "licenses")
-
-    units = r"array(array(canonical), split(canonical, '\n\n+'), split(canonical, '\n'))"
+    digests = _digests((known_licenses(docs.sparkSession) if known is None else known).to(KNOWN))
+    matches = _units(docs, digests).join(broadcast_if_small(digests.drop("opening", "length")), "digest")
+    findings = named(
+        licenses="sort_array(collect_set(license))",
+        category=first_listed("category", CATEGORIES[::-1]),
+        scope=f"{array_of(SCOPES)}[min(level)]",
+    )
     found = (
-        _with_canonical(docs.selectExpr(*ROW_KEY, "text"))
-        .selectExpr("doc_id", "text_key", f"posexplode({units}) AS (level, units)")
-        .selectExpr("doc_id", "text_key", "level", "explode(units) AS unit")
-        .selectExpr("doc_id", "text_key", "level", _digest("unit"))
-        .join(broadcast_if_small(digests), "digest")
+        matches.groupBy("doc_id", "text_key", *named(rank=f"IF(license = '{NO_LICENSE}', 2, least(level, 1))"))
+        .agg(*findings)
         .groupBy("doc_id", "text_key")
-        .agg(
-            *named(
-                licenses="sort_array(collect_set(license))",
-                category=first_listed("category", CATEGORIES[::-1]),
-                scope=f"{array_of(SCOPES)}[min(level)]",
-            )
-        )
+        .agg(*named(**{name: f"min_by({name}, rank)" for name in ("licenses", "category", "scope")}))
     )
     columns = {"licenses": "coalesce(fact.licenses, array())", "category": "fact.category", "scope": "fact.scope"}
     return annotate(docs, found, **columns)

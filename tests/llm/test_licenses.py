@@ -1,11 +1,19 @@
+import hashlib
 import textwrap
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import cache
+from pathlib import Path
 
+import pytest
+import regex
+
+from coldshelf.llm import license_texts, licenses
 from coldshelf.llm.license_texts import MIT
 from coldshelf.llm.licenses import read_licenses, scan_licenses
 from tests.llm.corpus import assert_extras_kept, documents
 
 NOTHING = (), None, None
+BSD = license_texts._BSD.format(third_clause="")
 REWRAPPED = textwrap.fill(MIT.upper().replace("SUBLICENSE", "SUB-LICENCE").replace('"', "“"), 50)
 
 # The copyright holders are made up for this test.
@@ -21,6 +29,10 @@ CASES = {
         "copyleft",
         "line",
     ),
+    f"Copyright 2031 Kim\n\nAll rights reserved.\n\n{MIT}": (("MIT",), "permissive", "paragraph"),
+    MIT.split("\n\n")[0] + "\n\nIt may not be used commercially.": NOTHING,
+    f"{BSD}int main;": (("BSD-2-Clause",), "permissive", "paragraph"),
+    BSD.replace("1. ", "- ").replace("2. ", "- "): (("BSD-2-Clause",), "permissive", "text"),
     "All rights reserved.": (("all-rights-reserved",), "proprietary", "text"),
     "This is not released under the MIT License.": NOTHING,
     "Copyright 2031 Example Ltd": NOTHING,
@@ -29,6 +41,63 @@ CASES = {
 }
 
 
+def canonical_forms(text):
+    """The canonical lines of a text without, and with, its copyright lines."""
+    for form in (regex.sub(f"\n{licenses._COPYRIGHT_LINE}", "\n", f"\n{text}".lower()), text.lower()):
+        lines = (regex.findall(r"[\p{Alphabetic}0-9]+", line) for line in form.replace("&", " and ").split("\n"))
+        yield ["".join(licenses._SPELLINGS.get(word, word) for word in line) for line in lines]
+
+
+def digest(lines):
+    return hashlib.sha256("".join(lines).encode()).hexdigest()
+
+
+@cache
+def known_digests():
+    known, lengths = defaultdict(set), set()
+    for key, forms in license_texts.LONG_LICENSES.items():
+        for _, length, hashed in forms:
+            known[hashed].add(key)
+            lengths.add(length)
+    for entry in license_texts.built_in_licenses():
+        notices = [start + name for start in license_texts.notice_openings() for name in entry["names"]]
+        for text in entry["texts"] + notices:
+            for lines in canonical_forms(text):
+                known[digest(lines)].add((entry["license"], entry["category"]))
+                lengths.add(len("".join(lines)))
+    return dict(known), {length for length in lengths if length >= licenses.MIN_RUN_CHARS}
+
+
+def scanned(text):
+    """The licences, category and scope of a text, by trying every run of lines."""
+    (known, lengths), (lines, verbatim) = known_digests(), canonical_forms(text or "")
+    rests = ["".join(lines[start:]) for start in range(len(lines))]
+    runs = [rest[:length] for rest in rests for length in lengths if length <= len(rest)]
+    units = [[lines, verbatim], [part.split() for part in "\n".join(lines).split("\n\n")] + list(zip(runs)), zip(lines)]
+    hits = [(level, *key) for level, parts in enumerate(units) for part in parts for key in known.get(digest(part), ())]
+    granted = [hit for hit in hits if hit[1] != license_texts.NO_LICENSE]
+    if not (hits := [hit for hit in granted if hit[0] == 0] or granted or hits):
+        return NOTHING
+    levels, names, categories = zip(*hits)
+    return tuple(sorted({*names})), max(categories, key=license_texts.CATEGORIES.index), licenses.SCOPES[min(levels)]
+
+
+def test_the_plain_version_agrees_on_the_cases():
+    assert {text: scanned(text) for text in CASES} == CASES
+
+
+def test_entire_standard_texts_match_however_they_are_wrapped(spark):
+    folder, names = Path("/usr/share/common-licenses"), [name for name, _ in license_texts.LONG_LICENSES]
+    files = [folder / (name.removesuffix(".0") if "GPL" in name else name) for name in names]
+    if not all(file.is_file() for file in files):
+        pytest.skip("this system has no copies of the standard licences")
+    texts = [file.read_text() for file in files]
+    rewrapped = [textwrap.fill(" ".join(text.split()), 53, break_long_words=False) for text in texts]
+    found = scan_licenses(documents(spark, enumerate([*texts, *rewrapped, f"Notes.\n{texts[0]}\nMore."]))).collect()
+    expected = [([name], "text") for name in names * 2] + [([names[0]], "paragraph")]
+    assert [(row.licenses, row.scope) for row in sorted(found)] == expected
+
+
 def test_canonical_forms_match_and_changed_words_do_not(spark):
     rows = [*enumerate(CASES), (0, "All rights reserved."), *[(None, "All rights reserved.")] * 2]
     found = scan_licenses(documents(spark, rows)).collect()
