@@ -4,14 +4,18 @@ import hashlib
 import html
 import re
 import struct
+from collections import Counter, defaultdict
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
 
 from coldshelf.llm import queries, sql
+from coldshelf.llm.html_text import main_text
 from tests.llm.test_bpe import library_encoding, read_vocabulary
+from tests.llm.test_licenses import scanned
 from tests.llm.test_line_quality import judged
+from tests.llm.test_near_dedup import components, probability_jaccard, shingles
 from tests.llm.test_pii import certain_spans
 from tests.llm.test_resampling import ranked
 from tests.llm.test_token_alignment import aligned, link_figures
@@ -59,12 +63,19 @@ def test_bpe_round_trip(spark, tables_folder, texts):
     ]
 
 
-def test_near_dedup_joins_copies(spark, tables_folder, texts):
-    classes = dict(queries.near_dedup(spark, tables_folder).collect())
-    assert classes.keys() == texts.keys()
-    assert len({(text, classes[doc_id]) for doc_id, text in texts.items()}) == len(set(texts.values()))
-    assert all(classes[root] == root <= doc_id for doc_id, root in classes.items())
-    assert len(texts) / 2 < len(set(classes.values())) < len(set(texts.values()))
+def test_near_dedup_equals_a_comparison_of_all_pairs(spark, tables_folder, texts):
+    words = {doc_id: re.findall("[a-z0-9\x80-\U0010ffff]+", text.lower()) for doc_id, text in texts.items()}
+    bags = {doc_id: shingles(own) or Counter([tuple(own) or texts[doc_id]]) for doc_id, own in words.items()}
+    owners, shared = defaultdict(list), Counter()
+    for doc_id, bag in bags.items():
+        total = bag.total()
+        for shingle, weight in bag.items():
+            shared.update({(other, doc_id): weight / total for other in owners[shingle]})
+            owners[shingle].append(doc_id)
+    # No pair is more similar than the share of either's weight that lies on common shingles.
+    possible = (pair for pair, share in shared.items() if share > 0.79)
+    links = [pair for pair in possible if probability_jaccard(*map(bags.get, pair)) >= 0.8 - 1e-9]
+    assert dict(queries.near_dedup(spark, tables_folder).collect()) == components(texts, links)
 
 
 def test_page_texts_are_the_articles(spark, tables_folder):
@@ -72,7 +83,9 @@ def test_page_texts_are_the_articles(spark, tables_folder):
         inner = re.search("<article>(.*)</article>", page, re.DOTALL)[1] if page else ""
         return " ".join(html.unescape(re.sub("<[^>]+>", " ", inner)).split())
 
-    expected = {page_id: article(page) for page_id, page in column(tables_folder, "pages", "page_id", "html").items()}
+    pages = column(tables_folder, "pages", "page_id", "html")
+    expected = {page_id: article(page) for page_id, page in pages.items()}
+    assert {key: main_text(page and page.replace("article>", "div>")) for key, page in pages.items()} == expected
     assert dict(queries.page_texts(spark, tables_folder).select("page_id", "text").collect()) == expected
 
 
@@ -90,8 +103,9 @@ def test_personal_data(spark, tables_folder, texts):
 
 def test_license_scan_finds_every_notice(spark, tables_folder, texts):
     notice = re.compile("(?m)^(This work is licensed under|Licensed under|Released under|All rights reserved)")
-    found = {row.doc_id: bool(row.licenses) for row in queries.license_scan(spark, tables_folder).collect()}
-    assert found == {doc_id: bool(notice.search(text)) for doc_id, text in texts.items()}
+    found = {row.doc_id: (tuple(row[1]), *row[2:]) for row in queries.license_scan(spark, tables_folder).collect()}
+    assert found == {doc_id: scanned(text) for doc_id, text in texts.items()}
+    assert all(bool(found[doc_id][0]) == bool(notice.search(text)) for doc_id, text in texts.items())
 
 
 def test_toxicity_ranks_held_out_documents(spark, tables_folder, texts):

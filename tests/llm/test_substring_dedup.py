@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from coldshelf import joins
 from coldshelf.llm import substring_dedup
 from coldshelf.llm.substring_dedup import remove_repeats, repeated_spans
 from coldshelf.llm.words import mix, window_hashes
@@ -64,3 +65,12 @@ def test_a_repeat_is_one_span_and_the_rest_keeps_its_layout(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(documents(spark, []), passes=1).collect() == []
+
+
+def test_a_passage_that_a_third_of_the_documents_share_without_any_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
+    session, rng = spark.newSession(), random.Random(15)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    passage = prose(rng, 60)
+    texts = (prose(rng, 5) + passage * (number % 3 == 0) + prose(rng, 15) for number in range(900))
+    assert_exact(session, list(enumerate(map(" ".join, texts))), k=13)

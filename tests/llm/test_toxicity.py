@@ -1,6 +1,12 @@
+import math
 import random
+from collections import Counter
 
-from coldshelf.llm.toxicity import Features, drop_toxic, score_toxicity, train_toxicity
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
+
+from coldshelf.llm.toxicity import Features, Ftrl, drop_toxic, score_toxicity, train_toxicity
 from tests.llm.corpus import assert_extras_kept, documents, prose
 
 SMALL = Features(bits=18)
@@ -38,3 +44,29 @@ def test_without_examples_nothing_is_rejected(spark):
     assert score_toxicity(docs, model).first().score == 0.5
     assert drop_toxic(docs, model).count() == 1
     assert score_toxicity(docs.limit(0), model).collect() == []
+
+
+def test_the_weights_are_those_of_a_plain_ftrl_proximal(spark):
+    rng, (alpha, beta, l1, l2) = random.Random(14), (0.5, 1.0, 0.6, 0.1)
+    labels = {number: int(number % 3 == 0) for number in range(40)}
+    texts = {number: " ".join(prose(rng, 8, 30) + ["grr"] * label) for number, label in labels.items()}
+    docs, z, n = documents(spark, texts.items()), Counter(), Counter()
+
+    def weight(slot, z):
+        return -math.copysign(max(abs(z[slot]) - l1, 0), z[slot]) / ((beta + math.sqrt(n[slot])) / alpha + l2)
+
+    summed = Counter()
+    for row in docs.orderBy(F.xxhash64("doc_id", F.lit(0))).collect():
+        slots = SMALL.of(pa.array([row.text]))[1]
+        present = {slot: (x, weight(slot, z)) for slot, x in zip(slots.tolist(), SMALL.values(slots))}
+        error = 1 / (1 + math.exp(-sum(x * w for x, w in present.values()))) - labels[row.doc_id]
+        for slot, (x, w) in present.items():
+            z[slot] += error * x - w * (math.sqrt(n[slot] + (error * x) ** 2) - math.sqrt(n[slot])) / alpha
+            n[slot] += (error * x) ** 2
+        summed.update(z)
+    mean = {slot: total / len(texts) for slot, total in summed.items()}
+
+    given = spark.createDataFrame(list(labels.items()), "doc_id long, toxic int")
+    model = train_toxicity(docs, given, epochs=1, features=SMALL, optimiser=Ftrl(alpha, beta, l1, l2, step_rows=1))
+    expected = {slot: weight(slot, mean) for slot in mean if weight(slot, mean)}
+    assert expected and dict(zip(model.slots.tolist(), model.weights.tolist())) == pytest.approx(expected, abs=1e-4)
