@@ -45,7 +45,10 @@ def with_personal_data_masked(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ``ids``. ``lossless`` confirms that they decode to the text."""
+    """Replace each text by its token ``ids``. ``lossless`` confirms that they decode to the text.
+
+    Columns named ``packed_ids`` or ``decoded`` are taken for the encoder's own, and go with the text.
+    """
     encoded = default_tokenizer(spark).round_trip(docs)
     lossless = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     columns = {"n_tokens": F.size("ids").cast("long"), "lossless": lossless}
