@@ -8,7 +8,6 @@ of the files that come and go. Only one writer can get a number; the others look
 from __future__ import annotations
 
 import re
-import threading
 from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from contextlib import suppress
@@ -21,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from coldshelf.functions.sql_text import identifier
 from coldshelf.joins import union_all
+from coldshelf.sources.claims import claimed
 from coldshelf.sources.clustering import Clustering
 from coldshelf.sources.folders import NO_CHECKSUM_FILES, Folder, path_of
 
@@ -31,9 +31,6 @@ _MONTH = "_month"
 _MONTH_FOLDER = re.compile(f"/{_MONTH}=([^/]+)/[^/]+$")
 _PARTITION_FOLDERS = re.compile("(?:/[^/=]+=[^/]*)+/[^/]+$")
 
-# Threads of one process queue up to replace files, instead of all writing and all but one starting over.
-_TURNS: dict[str, threading.Lock] = {}
-
 
 class Version(NamedTuple):
     number: int
@@ -167,7 +164,7 @@ class VersionedTable:
             return [file for file, folder in folders if months is None or not folder or folder[1] in months]
 
         while months != set() and not self.has(tag):
-            with self._turn:
+            with claimed(self.folder.location, lambda: ["all files"]):
                 files = affected(self.current().files)
                 written = self._write(change(self.read(files)), gathered=True)
                 self._commit(Commit(tag, written, files), lambda current: affected(current) == files)
@@ -187,8 +184,7 @@ class VersionedTable:
         losses = {path_of(unquote(uri)): rows for uri, rows in removals.items()}
         named = {file for commit in self._history() for file in commit.added if path_of(file) in losses}
         while removals and not self.has(tag):
-            with self._turn:
-                files = self._successors(named)
+            with claimed(self.folder.location, lambda: self._successors(named)) as files:
                 sizes = self._row_counts(files)
                 remaining = [file for file in sorted(files) if sizes.get(path_of(file), 0) != losses.get(path_of(file))]
                 left = sum(sizes.values()) - expect_removed
@@ -203,10 +199,6 @@ class VersionedTable:
         if files := self.current().files:
             self._commit(Commit(tag, removed=files))
 
-    @property
-    def _turn(self) -> threading.Lock:
-        return _TURNS.setdefault(self.folder.location, threading.Lock())
-
     @property
     def _month(self) -> Column:
         return F.expr(f"coalesce(string(year({self._time}) * 100 + month({self._time})), 'none')")
