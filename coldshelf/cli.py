@@ -20,12 +20,14 @@ from coldshelf.jobs import journal
 from coldshelf.jobs.archive import run_archive
 from coldshelf.jobs.catalog import adopt_tree, rebuild_catalog
 from coldshelf.jobs.clustering import purge_costs, recluster
+from coldshelf.jobs.erasure import erase_values
 from coldshelf.jobs.expire import run_expiry
 from coldshelf.jobs.recovery import resume
 from coldshelf.jobs.restore import run_restore
 from coldshelf.jobs.salvage import salvage_archives
 from coldshelf.jobs.scheduled import run_scheduled
 from coldshelf.jobs.storage import compact_archives, move_archives
+from coldshelf.joins import union_all
 from coldshelf.operators.calendars import enabled_schedules
 from coldshelf.operators.catalog import LIVE, list_entries
 from coldshelf.operators.policies import Policies
@@ -59,6 +61,8 @@ _OPTIONS = {
     "structure": {"type": Structure, "choices": list(Structure), "default": Structure.TEMPLATE},
     "purge": {"action": "store_true", "help": "delete archived rows; without it the run only copies"},
     "business-table": {"action": "append", "default": [], "metavar": "NAME=PARQUET", "help": "for policy queries"},
+    "values": {"required": True, "help": "Parquet table with the values to erase in its first column"},
+    "column": {"required": True, "action": "append", "help": "a column to search; can be given more than once"},
     "name": {"required": True, "choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
 
@@ -200,6 +204,18 @@ class Commands:
         """Bundle the daily archives per table and month."""
         return compact_archives(self._root, self._database.kinds).select(*schemas.SLICE, "file_name")
 
+    @_command("database", "root", "policies", "values", "column")
+    def erase(self) -> DataFrame:
+        """Remove rows with given values from hot tables and archives, and list the files that may still hold some."""
+        columns, values = self.given.column, self.spark.read.parquet(self.given.values)
+        searched = {kind: [name for name in columns if name in kind.payload.names] for kind in self._database.kinds}
+        if self._is_live or set(columns).difference(*searched.values()):
+            raise SystemExit("coldshelf: erasing needs hot or catalog tables that have the columns")
+        stopped = [run.request["arguments"].get("kind") for run in journal.Run.unfinished(self._root)]
+        kinds = sorted(filter(searched.get, searched), key=lambda kind: kind.name not in stopped)
+        reports = [erase_values(self._database, self._root, kind, searched[kind], values) for kind in kinds]
+        return union_all(report.residue for report in reports).distinct()
+
     @_command("database", "policies")
     def cluster(self) -> DataFrame:
         """Rewrite the hot files that would make purges expensive, and tell what each day's purge then costs."""

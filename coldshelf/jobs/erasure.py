@@ -73,7 +73,7 @@ class _Eraser:
 
     def search_archives(self) -> DataFrame:
         """Read every live archive once, for its ``status``, its ``matches`` and the fingerprint of its other rows."""
-        kinds, live = self.database.kinds, self.root.catalog.read().where(LIVE)
+        kinds, live = list(dict.fromkeys([self.kind, *self.database.kinds])), self.root.catalog.read().where(LIVE)
         entries = live.selectExpr("id", *SLICE, "file_name", "content_rows", f"{literal(self.kind.name)} AS {READ_AS}")
         files = self.root.store().named_by(entries.select("id", "file_name", READ_AS))
         records = self.marked(Parsed.of(files, kinds, ["id"], [self.kind]).records(True, "row_0"), "row_0.")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coldshelf.functions.dates import month_of
 from coldshelf.functions.sql_text import first_listed, literal, named
 from coldshelf.jobs import archive, expire
+from coldshelf.jobs.clustering import purge_costs, recluster
 from coldshelf.jobs.drills import run_with_stops
 from coldshelf.jobs.erasure import erase_values
 from coldshelf.jobs.journal import Listener
@@ -31,8 +32,9 @@ from coldshelf.queries.billing import AS_OF, CALLS, HALF_YEAR, KINDS, RATES, TOD
 from coldshelf.reports.storage import reclaimable
 from coldshelf.schemas import SLICE, TABLE
 from coldshelf.sources.archive_reader import read_rows
+from coldshelf.sources.clustering import FILE_ROWS
 from coldshelf.sources.hot import HotDatabase
-from coldshelf.sources.scratch import stage, store_at
+from coldshelf.sources.scratch import scratch_folder, stage, store_at
 from coldshelf.sources.store import ArchiveRoot
 from coldshelf.sources.versioned import VersionedTable
 
@@ -124,6 +126,19 @@ def purge_slices(spark: SparkSession, folder: str) -> DataFrame:
     return removed.join(left, TABLE, "full").fillna(0)
 
 
+def hot_file_clustering(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster the calls in fifty files or more. Gives the rows that each day's purge rewrites, before and after."""
+    billing = Billing(spark, folder)
+    file_rows = min(billing.table(CALLS.name).count() // 50 + 1, FILE_ROWS)
+    database = HotDatabase.create(spark, scratch_folder(spark, "database"), [CALLS], file_rows=file_rows)
+    database.tables[CALLS].link(billing.location(CALLS.name), "given")
+    day = ["schemaname", "content_date"]
+    before = purge_costs(database).selectExpr(*day, "rewritten_rows AS rewritten_before")
+    recluster(database)
+    after = purge_costs(database).selectExpr(*day, "own_rows AS hot_rows", "rewritten_rows AS rewritten_after")
+    return before.join(after, day).select(*day, "hot_rows", "rewritten_before", "rewritten_after")
+
+
 def scheduled_run_job(spark: SparkSession, folder: str) -> DataFrame:
     """The daily run: archive under the policies scheduled for today, then expire. Gives totals per policy."""
     billing = Billing(spark, folder)

@@ -69,6 +69,13 @@ def test_slice_manifest_describes_each_slice_under_its_own_file_name(spark, tabl
     assert rows_of(manifest, "count(DISTINCT file_name)") == [(len(expected),)]
 
 
+def test_hot_file_clustering_keeps_every_row_and_leaves_a_day_two_files_to_rewrite(spark, tables_folder):
+    calls = World(tables_folder, ["call_records"], empty_archive=True).hot
+    found = rows_of(run("hot_file_clustering", spark, tables_folder))
+    assert {row[:2]: row[2] for row in found} == Counter(call.slice[::2] for call in calls if call.slice[2])
+    assert max(row[4] for row in found) <= 2 * (len(calls) // 50 + 1) < max(row[3] for row in found)
+
+
 def assert_quantiles(found, groups, quantiles, error):
     assert found.keys() == groups.keys()
     for key, (count, greatest, *estimates) in found.items():
