@@ -8,8 +8,6 @@ whole tokens on both sides.
 
 from __future__ import annotations
 
-import re
-from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -24,6 +22,7 @@ from coldshelf.functions.sql_text import named, struct_of
 from coldshelf.joins import BROADCAST_ROWS
 from coldshelf.llm.frames import Shared, settle, text_pieces
 from coldshelf.llm.tokenizer_files import Encoder, TokenizerFile
+from coldshelf.llm.words import run_starts
 
 _ALIGNMENT = {
     "a_ids": "array<int>",
@@ -36,25 +35,6 @@ _LINK_FIGURES = ("n_links", "n_best", "count_sum")
 
 _PIECE_BYTES = 1 << 18
 _LINKS_PER_ROW = 256
-_REMEMBERED_BYTES = 32 << 20
-_BYTES_PER_ENTRY = 160
-
-_AFTER_WORD = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
-
-
-class _WordIds(dict):
-    """The packed ids of the words met lately. Most words repeat, and need not be encoded again."""
-
-    def __init__(self, encoder: Encoder):
-        self._encode, self._size = encoder.encode, 0
-
-    def __missing__(self, word: str) -> bytes:
-        if self._size > _REMEMBERED_BYTES:
-            self.clear()
-            self._size = 0
-        self[word] = ids = array("i", self._encode(word)).tobytes()
-        self._size += _BYTES_PER_ENTRY + len(word) + len(ids)
-        return ids
 
 
 class _Tokens(NamedTuple):
@@ -66,20 +46,20 @@ class _Tokens(NamedTuple):
 
     def starts(self, side: str) -> pd.DataFrame:
         texts = np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
-        return pd.DataFrame({"doc": texts, "start": np.append(0, self.ends)[:-1], side: np.arange(len(self.ids))})
+        columns = {"doc": texts, "start": np.append(0, self.ends)[:-1], side: np.arange(len(self.ids))}
+        return pd.DataFrame(columns, copy=False)
 
 
 class _Side:
     def __init__(self, encoder: Encoder):
-        self.wordwise, self._known = encoder.wordwise, _WordIds(encoder)
+        self._encode = encoder.encode
         self._bytes = pa.array(encoder.token_bytes, pa.binary())
         self._lengths = pc.binary_length(self._bytes).to_numpy()
         self._decimals = pa.array(map(str, range(len(self._bytes))), pa.string())
 
-    def encode(self, texts: list[list[str]]) -> pa.ListArray:
-        packed = [b"".join(map(self._known.__getitem__, words)) for words in texts]
-        first = np.cumsum([0, *map(len, packed)]) // 4
-        return pa.ListArray.from_arrays(first, np.frombuffer(b"".join(packed), np.int32))
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        ids = list(map(self._encode, texts))
+        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)]), np.concatenate(ids))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self._bytes.take(ids.values)), b"")
@@ -94,24 +74,24 @@ class _Side:
         return pc.binary_join(pa.ListArray.from_arrays(np.append(0, last + 1), self._decimals.take(tokens.ids)), ",")
 
 
-def _links(a: _Tokens, b: _Tokens) -> pd.DataFrame:
-    """The overlapping tokens ``a`` and ``b`` of each ``doc``, in text order. Each overlap has a start of its own."""
+def _links(a: _Tokens, b: _Tokens) -> list[np.ndarray]:
+    """The text, the A token and the B token of each overlap, in text order."""
     a_starts, b_starts = a.starts("a"), b.starts("b")
     directions = [pd.merge_asof(*pair, on="start", by="doc") for pair in ((a_starts, b_starts), (b_starts, a_starts))]
-    both = pd.concat(directions).sort_values("start", kind="stable")
-    return both[np.diff(both["start"], prepend=-1) > 0]
+    both = {name: np.concatenate([found[name].to_numpy(np.int64) for found in directions]) for name in directions[0]}
+    # Each overlap has a start of its own, and is found from both sides if both of its tokens start there.
+    order = np.argsort(both["start"], kind="stable")
+    distinct = order[run_starts(both["start"][order])]
+    return [both[name][distinct] for name in ("doc", "a", "b")]
 
 
 def _align(texts: pa.Array, side_a: _Side, side_b: _Side) -> pa.StructArray:
     spaced = [f" {text}" if text else "" for text in texts.to_pylist()]
-    split = _AFTER_WORD.split if side_a.wordwise and side_b.wordwise else lambda text: [text]
-    words, given = [split(text) if text else [] for text in spaced], pa.array(spaced, pa.binary())
-    a_ids, b_ids = side_a.encode(words), side_b.encode(words)
+    a_ids, b_ids, given = side_a.encode(spaced), side_b.encode(spaced), pa.array(spaced, pa.binary())
     lossless = np.asarray(pc.and_(pc.equal(side_a.decode(a_ids), given), pc.equal(side_b.decode(b_ids), given)))
     a, b = side_a.tokens(a_ids, lossless), side_b.tokens(b_ids, lossless)
 
-    links = _links(a, b)
-    doc, in_a, in_b = (links[name].to_numpy(np.int64) for name in ("doc", "a", "b"))
+    doc, in_a, in_b = _links(a, b)
     closes = a.ends[in_a] == b.ends[in_b]
     groups = pc.binary_join_element_wise(side_a.spell(a, in_a[closes]), side_b.spell(b, in_b[closes]), "|")
     first_link, first_group = (np.searchsorted(owners, np.arange(len(texts) + 1)) for owners in (doc, doc[closes]))

@@ -7,57 +7,82 @@ from __future__ import annotations
 
 import json
 import re
+import unicodedata
 from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 from typing import NamedTuple
 
+import numpy as np
+import sentencepiece
+import tiktoken
+import tokenizers
+
+from coldshelf.llm.bpe import SPLIT_PATTERN
+
 _SPACE_MARK = "▁"
 
 # A byte-level vocabulary spells these bytes as the like-numbered characters, and the others as those from U+0100 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
+_LONG_RUN = re.compile(r"(?<!\S)\S{1000}|(?<!\s)\s{1000}")
+
 
 class Encoder(NamedTuple):
-    """``encode`` takes a text that begins with a space. If ``wordwise``, no token joins a word to a later space."""
+    """``encode`` takes a text that begins with a space."""
 
-    encode: Callable[[str], list[int]]
+    encode: Callable[[str], np.ndarray]
     token_bytes: list[bytes]
-    wordwise: bool
 
 
-def _byte_level(content: bytes) -> Encoder:
-    from tokenizers import Tokenizer
+def _is_ranked(description: dict) -> bool:
+    """Whether a tokenizer is plain byte-level BPE whose ids follow the order of its merges."""
+    model, splitter = description["model"], description["pre_tokenizer"] or {}
+    if description["normalizer"] or not splitter.get("use_regex") or model.get("type") != "BPE" or model["dropout"]:
+        return False
+    merged = [model["vocab"].get("".join(pair)) for pair in model["merges"]]
+    return all(token["special"] for token in description["added_tokens"]) and merged == [*range(256, 256 + len(merged))]
+
+
+def _is_ordinary(text: str) -> bool:
+    """False for long runs, which tiktoken is slow on, and for characters that Unicode versions may disagree about."""
+    is_assigned = text.isascii() or all(unicodedata.ucd_3_2_0.category(letter) != "Cn" for letter in set(text))
+    return is_assigned and (len(text) < 10_000 or not _LONG_RUN.search(text))
+
 
-    tokenizer = Tokenizer.from_buffer(content)
+def _byte_level(content: bytes) -> Encoder:
+    tokenizer = tokenizers.Tokenizer.from_buffer(content)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
     hidden = sorted(set(range(256)).difference(_PRINTABLE_BYTES))
     as_latin = {0x100 + place: byte for place, byte in enumerate(hidden)}
     entries = (tokenizer.id_to_token(number) or "" for number in range(max(tokenizer.get_vocab().values()) + 1))
-    splitter = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
-    only_special = all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-    return Encoder(
-        lambda text: tokenizer.encode(text, add_special_tokens=False).ids,
-        [entry.translate(as_latin).encode("latin-1", "replace") for entry in entries],
-        bool(splitter.get("use_regex")) and tokenizer.normalizer is None and only_special,
-    )
+    token_bytes = [entry.translate(as_latin).encode("latin-1", "replace") for entry in entries]
 
+    # Where it gives the same ids, tiktoken does the work, since it keeps no offsets and is several times as fast.
+    description, fast = json.loads(tokenizer.to_str()), None
+    if _is_ranked(description):
+        ranks = dict(zip(token_bytes, range(256 + len(description["model"]["merges"]))))
+        fast = tiktoken.Encoding("ranked", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-def _sentence_piece(content: bytes) -> Encoder:
-    from sentencepiece import SentencePieceProcessor
+    def encode(text: str) -> np.ndarray:
+        if fast and _is_ordinary(text):
+            return np.array(fast.encode_ordinary(text), np.int32)
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
 
-    model = SentencePieceProcessor(model_proto=content)
-    pieces = model.id_to_piece(list(range(model.get_piece_size())))
+    return Encoder(encode, token_bytes)
+
+
+def _sentence_piece(content: bytes) -> Encoder:
+    model = sentencepiece.SentencePieceProcessor(model_proto=content)
     adds_space = model.encode("a", out_type=str)[0].startswith(_SPACE_MARK)
     return Encoder(
-        lambda text: model.encode(text[adds_space:]),
+        lambda text: np.array(model.encode(text[adds_space:]), np.int32),
         [
             bytes.fromhex(piece[3:5]) if model.is_byte(number) else piece.replace(_SPACE_MARK, " ").encode()
-            for number, piece in enumerate(pieces)
+            for number, piece in enumerate(model.id_to_piece(list(range(model.get_piece_size()))))
         ],
-        not any(re.search(f"[^{_SPACE_MARK}]{_SPACE_MARK}", piece) for piece in pieces),
     )
 
 

@@ -65,7 +65,7 @@ def rows():
     bits = [" ", " ", "  ", "\n", "\t", "\r", " ", "\x1c", "\x85", "\0", "'s", "'", "the", "unbelievably", "12345"]
     bits += ["é", "é", "漢字", "🦀", "<s>", "</s>", "<unk>", "<|endoftext|>", "<0x41>", "...", "Ω", "﻿"]
     texts = ["".join(rng.choices(bits, k=rng.randint(1, 25))) for _ in range(400)]
-    texts += [None, "", " ", "a ", "a  ", "has the mark ▁ itself", "x" * 5000, "so long a text, " * 30_000]
+    texts += [None, "", " ", "a ", "a  ", "has the mark ▁ itself", "x" * 20_000, "so long a text, " * 30_000]
     return [*enumerate(texts), (None, "no id"), (0, texts[0])]
 
 
