@@ -28,12 +28,11 @@ class Clustering:
     def order(self) -> list[Column]:
         return [F.col("schemaname"), F.col(identifier(self.date_column)).cast("date"), F.col("tblname")]
 
-    def needs_ranges(self, count: int | None) -> bool:
+    def needs_ranges(self, count: int) -> bool:
         """Rows that would fit into one file cost a purge no more than that, wherever they lie."""
-        return count is None or count > self.file_rows
+        return count > self.file_rows
 
-    def in_ranges(self, rows: DataFrame, count: int | None) -> DataFrame:
+    def in_ranges(self, rows: DataFrame, count: int) -> DataFrame:
         """A task for each file. A giant slice is cut by the tasks that its rows come from, which a retry repeats."""
-        tasks = [] if count is None else [math.ceil(count / self.file_rows)]
         traced = rows.withColumn("_origin", F.spark_partition_id())
-        return traced.repartitionByRange(*tasks, *self.order, "_origin").drop("_origin")
+        return traced.repartitionByRange(math.ceil(count / self.file_rows), *self.order, "_origin").drop("_origin")

@@ -108,7 +108,7 @@ class TableFamily:
         replaced = (move.old for tag in done for move in self._planned(tag, list))
         return sorted({file for old in replaced if old.uri not in in_use for file in old.file_locations})
 
-    def append(self, rows: DataFrame, tag: str, expect_rows: int) -> None:
+    def append(self, rows: DataFrame, tag: str, expect_rows: int, gathered: bool = False) -> None:
         """Add rows to members. Of the partitions that exist already, only those that gain rows are rewritten."""
 
         def plan() -> list[_Move]:
@@ -117,7 +117,7 @@ class TableFamily:
             known = dict(zip(self._addresses(known), known))
             touched = with_files(self.spark, [known.get(at, Partition(*at[:2], at[2:])) for at in addresses])
             total = sum(self.row_counts(touched)) + expect_rows
-            return self._write(touched, self.read(touched).unionByName(rows), total, gathered=True)
+            return self._write(touched, self.read(touched).unionByName(rows), total, gathered)
 
         self._change(tag, plan)
 

@@ -145,9 +145,9 @@ class VersionedTable:
         if not self.has(tag):
             self._commit(Commit(tag, parquet_files(Folder.at(self.spark, source))))
 
-    def append(self, rows: DataFrame, tag: str, expect_rows: int | None = None) -> None:
+    def append(self, rows: DataFrame, tag: str, expect_rows: int | None = None, gathered: bool = False) -> None:
         if not self.has(tag):
-            written = self._write(rows, gathered=bool(self.clustering), count=expect_rows)
+            written = self._write(rows, gathered, expect_rows)
             if expect_rows is not None and (count := self.read(written).count()) != expect_rows:
                 raise UnexpectedRowCount(f"{self.folder.location}: {count} rows were added instead of {expect_rows}")
             self._commit(Commit(tag, written))
@@ -222,7 +222,7 @@ class VersionedTable:
         target, rows, clustering = self.folder.fresh("data"), rows.to(self.schema), self.clustering
         if self._time:
             rows = rows.withColumn(_MONTH, self._month)
-            if clustering and clustering.needs_ranges(count):
+            if clustering and clustering.needs_ranges(count := rows.count() if count is None else count):
                 rows = clustering.in_ranges(rows, count)
             elif gathered:
                 rows = rows.hint("rebalance", _MONTH)
