@@ -115,7 +115,8 @@ def _units(docs: DataFrame, digests: DataFrame) -> DataFrame:
     levels = r"slice(array(array(canonical), split(canonical, '\n\n+'), lines), 1, IF(verbatim = 1, 1, 3))"
 
     def run(length: int | str) -> str:
-        return f"left(array_join(slice(lines, place + 1, {length}), ''), {length})"
+        """So many characters from a line on. If the text ends earlier, the padding keeps them from matching."""
+        return f"rpad(array_join(slice(lines, place + 1, {length}), ''), {length}, '?')"
 
     opening = f"IF(length(left(unit, {OPENING_CHARS})) < {OPENING_CHARS}, {run(OPENING_CHARS)}, unit)"
     return (
