@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from coldshelf.functions.sql_text import named, struct_of
 from coldshelf.joins import BROADCAST_ROWS
-from coldshelf.llm.frames import Shared, settle, text_pieces
+from coldshelf.llm.frames import Shared, packed, settle, text_pieces
 from coldshelf.llm.tokenizer_files import Encoder, TokenizerFile
-from coldshelf.llm.words import run_starts
+from coldshelf.llm.words import ranges, run_starts
 
 _ALIGNMENT = {
     "a_ids": "array<int>",
@@ -33,7 +33,9 @@ _ALIGNMENT = {
 }
 _LINK_FIGURES = ("n_links", "n_best", "count_sum")
 
-_PIECE_BYTES = 1 << 18
+_ENCODED_BYTES = 1 << 23
+_ALIGNED_BYTES = 1 << 18
+_WORDS_PER_CALL = 64
 _LINKS_PER_ROW = 256
 
 
@@ -50,23 +52,65 @@ class _Tokens(NamedTuple):
         return pd.DataFrame(columns, copy=False)
 
 
+def _is_visible(codes: np.ndarray) -> np.ndarray:
+    return (codes > 0x20) & (codes < 0x7F)
+
+
+class _SpacedTexts:
+    """Texts with a space in front, cut into ``words`` before each inner space after a visible ASCII character."""
+
+    def __init__(self, texts: pa.Array):
+        encoded = [b" " + text if text else b"" for text in texts.cast(pa.binary()).to_pylist()]
+        codes, borders = np.frombuffer(b"".join(encoded), np.uint8), np.cumsum([0, *map(len, encoded)])
+        is_cut = np.zeros(len(codes) + 1, bool)
+        is_cut[1:-1] = (codes[1:] == 0x20) & _is_visible(codes[:-1])
+        is_cut[borders - 1] = False
+        is_cut[borders] = True
+        cuts = np.flatnonzero(is_cut)
+        self.whole, self.first_word = packed(codes, borders), np.searchsorted(cuts, borders)
+        self.words = packed(codes, cuts).dictionary_encode()
+
+    def distinct_words(self) -> tuple[pa.Array, np.ndarray]:
+        """Short texts that have each word once and would be cut in the same way, and the words' offsets in them."""
+        offsets = np.append(0, np.cumsum(pc.binary_length(self.words.dictionary)))
+        codes = np.frombuffer(self.words.dictionary.buffers()[2], np.uint8)
+        is_last = ~_is_visible(codes[offsets[1:] - 1])
+        is_last[::-_WORDS_PER_CALL] = True
+        return packed(codes, np.append(0, offsets[1:][is_last])), offsets
+
+
 class _Side:
     def __init__(self, encoder: Encoder):
-        self._encode = encoder.encode
+        self._encode, self._wordwise = encoder.encode, encoder.wordwise
         self._bytes = pa.array(encoder.token_bytes, pa.binary())
         self._lengths = pc.binary_length(self._bytes).to_numpy()
         self._decimals = pa.array(map(str, range(len(self._bytes))), pa.string())
 
-    def encode(self, texts: list[str]) -> pa.ListArray:
-        ids = list(map(self._encode, texts))
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        ids = [self._encode(text.decode()) for text in texts.to_pylist()]
         return pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)]), np.concatenate(ids))
 
+    def encode(self, texts: _SpacedTexts) -> pa.ListArray:
+        """Most words repeat, so where that cannot change the ids, each is encoded only once."""
+        if not self._wordwise or not len(texts.words):
+            return self._encode_each(texts.whole)
+        runs, offsets = texts.distinct_words()
+        encoded = self._encode_each(runs)
+        if not self.decode(encoded).equals(runs):
+            return self._encode_each(texts.whole)
+        ids, words = encoded.values.to_numpy(), texts.words.indices.to_numpy()
+        first = np.searchsorted(np.append(0, np.cumsum(self._lengths[ids])), offsets)
+        counts = np.diff(first)[words]
+        borders = np.append(0, np.cumsum(counts))[texts.first_word]
+        return pa.ListArray.from_arrays(borders, ids[ranges(first[words], counts)])
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
-        return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self._bytes.take(ids.values)), b"")
+        offsets = ids.offsets.to_numpy()
+        return pc.binary_join(pa.ListArray.from_arrays(offsets - offsets[0], self._bytes.take(ids.flatten())), b"")
 
     def tokens(self, ids: pa.ListArray, wanted: np.ndarray) -> _Tokens:
         counts = np.diff(ids.offsets)
-        kept = ids.values.to_numpy()[np.repeat(wanted, counts)]
+        kept = ids.flatten().to_numpy()[np.repeat(wanted, counts)]
         return _Tokens(kept, np.append(0, np.cumsum(counts * wanted)), np.cumsum(self._lengths[kept]))
 
     def spell(self, tokens: _Tokens, last: np.ndarray) -> pa.Array:
@@ -85,16 +129,15 @@ def _links(a: _Tokens, b: _Tokens) -> list[np.ndarray]:
     return [both[name][distinct] for name in ("doc", "a", "b")]
 
 
-def _align(texts: pa.Array, side_a: _Side, side_b: _Side) -> pa.StructArray:
-    spaced = [f" {text}" if text else "" for text in texts.to_pylist()]
-    a_ids, b_ids, given = side_a.encode(spaced), side_b.encode(spaced), pa.array(spaced, pa.binary())
+def _align(encoded: pa.RecordBatch, side_a: _Side, side_b: _Side) -> pa.StructArray:
+    given, a_ids, b_ids = encoded.columns
     lossless = np.asarray(pc.and_(pc.equal(side_a.decode(a_ids), given), pc.equal(side_b.decode(b_ids), given)))
     a, b = side_a.tokens(a_ids, lossless), side_b.tokens(b_ids, lossless)
 
     doc, in_a, in_b = _links(a, b)
     closes = a.ends[in_a] == b.ends[in_b]
     groups = pc.binary_join_element_wise(side_a.spell(a, in_a[closes]), side_b.spell(b, in_b[closes]), "|")
-    first_link, first_group = (np.searchsorted(owners, np.arange(len(texts) + 1)) for owners in (doc, doc[closes]))
+    first_link, first_group = (np.searchsorted(owners, np.arange(len(given) + 1)) for owners in (doc, doc[closes]))
     places = (in_a - a.first[doc]).astype(np.int32), (in_b - b.first[doc]).astype(np.int32)
     described = pa.StructArray.from_arrays([*places, a.ids[in_a], b.ids[in_b]], ["a", "b", "a_id", "b_id"])
     columns = [
@@ -107,6 +150,13 @@ def _align(texts: pa.Array, side_a: _Side, side_b: _Side) -> pa.StructArray:
     return pa.StructArray.from_arrays(columns, list(_ALIGNMENT))
 
 
+def _alignments(batches: Iterator[pa.Array], a: _Side, b: _Side) -> Iterator[pa.StructArray]:
+    for piece in text_pieces((pa.record_batch({"text": texts}) for texts in batches), _ENCODED_BYTES):
+        texts = _SpacedTexts(piece["text"])
+        encoded = pa.record_batch({"text": texts.whole, "a": a.encode(texts), "b": b.encode(texts)})
+        yield from (_align(part, a, b) for part in text_pieces([encoded], _ALIGNED_BYTES))
+
+
 def align_tokens(docs: DataFrame, a: TokenizerFile, b: TokenizerFile) -> DataFrame:
     """Encode a space and each whole ``text`` with both tokenizers, and add how their tokens correspond.
 
@@ -119,9 +169,7 @@ def align_tokens(docs: DataFrame, a: TokenizerFile, b: TokenizerFile) -> DataFra
     files = Shared(docs.sparkSession, (a, b))
 
     def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        sides = [_Side(file.load()) for file in files.value]
-        for piece in text_pieces((pa.record_batch({"text": texts}) for texts in batches), _PIECE_BYTES):
-            yield _align(piece["text"], *sides)
+        yield from _alignments(batches, *(_Side(file.load()) for file in files.value))
 
     result = ", ".join(f"{name} {data_type}" for name, data_type in _ALIGNMENT.items())
     alignment = F.arrow_udf(align, result)(F.try_validate_utf8("text"))

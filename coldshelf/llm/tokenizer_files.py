@@ -29,10 +29,11 @@ _LONG_RUN = re.compile(r"(?<!\S)\S{1000}|(?<!\s)\s{1000}")
 
 
 class Encoder(NamedTuple):
-    """``encode`` takes a text that begins with a space."""
+    """``encode`` takes a text that begins with a space. If ``wordwise``, no token joins a word to a later space."""
 
     encode: Callable[[str], np.ndarray]
     token_bytes: list[bytes]
+    wordwise: bool
 
 
 def _is_ranked(description: dict) -> bool:
@@ -71,18 +72,20 @@ def _byte_level(content: bytes) -> Encoder:
             return np.array(fast.encode_ordinary(text), np.int32)
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
 
-    return Encoder(encode, token_bytes)
+    return Encoder(encode, token_bytes, wordwise=fast is not None)
 
 
 def _sentence_piece(content: bytes) -> Encoder:
     model = sentencepiece.SentencePieceProcessor(model_proto=content)
     adds_space = model.encode("a", out_type=str)[0].startswith(_SPACE_MARK)
+    pieces = model.id_to_piece(list(range(model.get_piece_size())))
     return Encoder(
         lambda text: np.array(model.encode(text[adds_space:]), np.int32),
         [
             bytes.fromhex(piece[3:5]) if model.is_byte(number) else piece.replace(_SPACE_MARK, " ").encode()
-            for number, piece in enumerate(model.id_to_piece(list(range(model.get_piece_size()))))
+            for number, piece in enumerate(pieces)
         ],
+        wordwise=not any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces),
     )
 
 

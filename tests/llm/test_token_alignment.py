@@ -70,6 +70,7 @@ def rows():
 
 
 def test_it_equals_both_libraries_on_whole_texts(spark, rows):
+    # The batch with a lossy text is encoded text by text, and the others by their distinct words.
     found = align_tokens(documents(spark, rows).selectExpr("*", "1 AS Links"), *default_tokenizer_pair()).collect()
     assert [row[:2] for row in found] == rows
     for row in found:
