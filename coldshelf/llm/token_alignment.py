@@ -176,6 +176,25 @@ def align_tokens(docs: DataFrame, a: TokenizerFile, b: TokenizerFile) -> DataFra
     return docs.withColumns({name: alignment[name] for name in _ALIGNMENT})
 
 
+def _pair_counts(links: DataFrame) -> DataFrame:
+    """The ``count`` of each ``pair``, which has the B id in its upper half, and whether it is that id's ``best``."""
+    counts = links.groupBy("pair").count().selectExpr("*", "shiftright(pair, 32) AS b_id")
+    highest = counts.groupBy("b_id").agg(*named(highest="max(count)", total="sum(count)"))
+    return counts.join(highest, "b_id").selectExpr("pair", "count", "int(count = highest) AS best", "total")
+
+
+def vocabulary_map(aligned: DataFrame) -> DataFrame:
+    """How B's vocabulary translates into A's: a row for each ``b_id`` and ``a_id`` that the corpus links.
+
+    ``count`` is the number of their links, and ``share`` their part of all links of the B id. The shares are weights
+    by which to carry embeddings or probabilities over. ``best`` marks the highest count of a B id, ties included.
+    Repeated rows count each time, and rows without links add nothing. Only sums per task are shuffled.
+    """
+    links = aligned.selectExpr("inline(links)").selectExpr("shiftleft(bigint(b_id), 32) + a_id AS pair")
+    ids = "int(shiftright(pair, 32)) AS b_id", f"int(pair % {1 << 32}) AS a_id"
+    return _pair_counts(links).selectExpr(*ids, "count", "count / total AS share", "best = 1 AS best")
+
+
 def score_links(aligned: DataFrame, broadcast_pairs: int = BROADCAST_ROWS) -> DataFrame:
     """Replace each row's ``links`` by how usual they are in the whole corpus.
 
@@ -199,9 +218,7 @@ def score_links(aligned: DataFrame, broadcast_pairs: int = BROADCAST_ROWS) -> Da
     links = stored.selectExpr("row", "b_ids", "posexplode(a_ids)")
     links = links.selectExpr("row", "shiftleft(bigint(b_ids[pos]), 32) + col AS pair")
 
-    counts = links.groupBy("pair").count().selectExpr("*", "shiftright(pair, 32) AS b_id")
-    highest = counts.groupBy("b_id").agg(*named(highest="max(count)"))
-    pairs = settle(counts.join(highest, "b_id").selectExpr("pair", "count", "int(count = highest) AS best"), "pairs")
+    pairs = settle(_pair_counts(links).drop("total"), "pairs")
     n_pairs, n_links = pairs.selectExpr("count(*)", "sum(count)").first()
     is_frequent = f"count > {0 if n_pairs <= broadcast_pairs else n_links // broadcast_pairs}"
 

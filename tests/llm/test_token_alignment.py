@@ -2,7 +2,7 @@ import base64
 import os
 import random
 from bisect import bisect_left, bisect_right
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import cache
 from itertools import accumulate, pairwise
 from pathlib import Path
@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from coldshelf.llm.queries import default_tokenizer_pair
-from coldshelf.llm.token_alignment import align_tokens, score_links
+from coldshelf.llm.token_alignment import align_tokens, score_links, vocabulary_map
 from tests.llm.corpus import assert_extras_kept, documents
 
 
@@ -89,6 +89,15 @@ def test_counts_cover_the_corpus_however_few_pairs_are_broadcast(spark, rows, br
     assert_extras_kept(found)
 
 
+def test_the_vocabulary_map_has_every_linked_pair_with_its_share(spark, rows):
+    counts, by_b = Counter(link[2:] for _, text in rows for link in aligned(text)[2]), defaultdict(list)
+    for (_, b), count in counts.items():
+        by_b[b].append(count)
+    expected = [(b, a, n, n / sum(by_b[b]), n == max(by_b[b])) for (a, b), n in counts.items()]
+    found = vocabulary_map(align_tokens(documents(spark, rows), *default_tokenizer_pair()))
+    assert sorted(found.collect()) == sorted(expected)
+
+
 def test_tied_pairs_are_all_best(spark):
     links = [([(1, 9), (2, 9), (3, 9)],), ([(1, 9), (2, 9)],), (None,)]
     found = score_links(spark.createDataFrame(links, "links array<struct<a_id:int,b_id:int>>")).collect()
@@ -96,4 +105,5 @@ def test_tied_pairs_are_all_best(spark):
 
 
 def test_an_empty_table(spark):
-    assert score_links(align_tokens(documents(spark, []), *default_tokenizer_pair())).collect() == []
+    nothing = align_tokens(documents(spark, []), *default_tokenizer_pair())
+    assert score_links(nothing).collect() == vocabulary_map(nothing).collect() == []
