@@ -41,6 +41,8 @@ def texts(tables_folder):
         (queries.substring_dedup, sql.WORDS_LEFT_AFTER_REPEATS),
         (queries.decontamination, sql.BENCHMARK_HITS),
         (queries.nearest_vectors, sql.HIGHEST_INNER_PRODUCTS),
+        (queries.quality_rules, sql.TEXTS_WITHOUT_BOILERPLATE),
+        (queries.importance_resampling, sql.IMPORTANCE_RANKS),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
