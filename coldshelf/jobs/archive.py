@@ -241,7 +241,7 @@ class ParquetArchiver(Archiver):
         return self.request.work_list(self.database.listed(), self.database.business_tables)
 
     def hot_rows(self) -> HotRows:
-        days = f"{literal(date.min)} AS first_day", "cutoff AS last_day"
+        days = f"{literal(date.min)} AS first_day", "cutoff - 1 AS last_day"
         aged = self.work.selectExpr(*TABLE, "date_clmn AS date_column", *days)
         return self.database.rows_at(self.run.remember("snapshot", partial(self.database.snapshot, aged)))
 
