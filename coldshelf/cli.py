@@ -51,6 +51,7 @@ _OPTIONS = {
     "tables": {"required": True, "help": "folder of the billing tables"},
     "policies": {"required": True, "help": "policy table, as Parquet or as a .json list"},
     "ignore-case": {"action": "store_true", "help": "let the policies find names that are kept in lower case"},
+    "partition-day": {"action": "append", "default": [], "metavar": "NAME=SQL", "help": "a date from partition values"},
     "schedules": {"required": True, "help": "schedule table, as Parquet or as a .json list"},
     "as-of": {"required": True, "type": datetime.fromisoformat, "help": "the run's instant; UTC unless it has a zone"},
     "through": {"required": True, "type": date.fromisoformat, "help": "the last day to restore"},
@@ -66,10 +67,12 @@ _OPTIONS = {
     "name": {"required": True, "choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
 
+_COMPANIONS = {"policies": "ignore-case", "database": "partition-day"}
+
 
 def _command(*options: str):
     def declare(method):
-        method.options = (*options, "ignore-case") if "policies" in options else options
+        method.options = (*options, *filter(None, map(_COMPANIONS.get, options)))
         return method
 
     return declare
@@ -99,7 +102,8 @@ class Commands:
     @cached_property
     def _database(self) -> HotDatabase | SqlDatabase:
         if (folder := self.given.database.removeprefix("catalog:")) != self.given.database:
-            return CatalogDatabase(self.spark, folder, self._policies.schemas, self._business_tables())
+            days = dict(pair.split("=", 1) for pair in self.given.partition_day)
+            return CatalogDatabase(self.spark, folder, self._policies.schemas, self._business_tables(), days)
         dialect = dialect_of(self.given.database)
         if dialect is None:
             return HotDatabase(self.spark, self.given.database, self._business_tables())

@@ -7,11 +7,14 @@ so only external ones are ever dropped.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator, Sequence
+import uuid
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 from typing import NamedTuple
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -23,15 +26,34 @@ VALID_NAME = r"\A[a-z0-9_]+\z"
 """The names of schemas and tables that the catalog keeps as they are."""
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_WORKING_PREFIX = "coldshelf_working_"
+_TABLE_IN_PLAN = re.compile(r"SubqueryAlias spark_catalog\.`?(\w+)`?\.`?(\w+)")
+
+# The classes by which Hive reads the formats that Spark can also read and write itself.
+_HIVE_FORMATS = {
+    "org.apache.hadoop.hive.ql.io.parquet.serde.ParquetHiveSerDe": "parquet",
+    "org.apache.hadoop.hive.ql.io.orc.OrcSerde": "orc",
+}
+
+
+def _clause(keywords: str, items: Iterable[str]) -> str:
+    listed = ", ".join(items)
+    return listed and f" {keywords} ({listed})"
 
 
 class Shape(NamedTuple):
-    """What tables must share to be read by one scan. ``columns`` are pairs of a name and a type."""
+    """What tables must share to be read by one scan and changed by one write.
+
+    ``columns`` are pairs of a name and a type. ``buckets`` has their ``count``, the columns that rows are hashed ``by``
+    and those that they are ``sorted_by``. ``hive`` marks a table that was made with ``STORED AS``.
+    """
 
     format: str
     options: dict[str, str]
     columns: list[list[str]]
     partitioning: list[str]
+    buckets: dict | None = None
+    hive: bool = False
 
     @property
     def column_list(self) -> str:
@@ -41,9 +63,22 @@ class Shape(NamedTuple):
     def schema(self) -> StructType:
         return StructType.fromDDL(self.column_list)
 
+    @property
+    def definition(self) -> str:
+        """What follows the name in ``CREATE TABLE``."""
+        options = (f"{literal(name)} = {literal(value)}" for name, value in self.options.items())
+        text = f"({self.column_list}) {'STORED AS' if self.hive else 'USING'} {self.format}"
+        text += _clause("TBLPROPERTIES" if self.hive else "OPTIONS", options)
+        text += _clause("PARTITIONED BY", map(identifier, self.partitioning))
+        if self.buckets:
+            text += _clause("CLUSTERED BY", map(identifier, self.buckets["by"]))
+            text += _clause("SORTED BY", map(identifier, self.buckets["sorted_by"]))
+            text += f" INTO {self.buckets['count']} BUCKETS"
+        return text
+
 
 class Table(NamedTuple):
-    """A table is ``plain`` if it is unbucketed Parquet or ORC and the catalog knows its partitions."""
+    """A table is ``plain`` if it is Parquet or ORC, the catalog knows its partitions, and any buckets are Spark's."""
 
     schemaname: str
     tblname: str
@@ -94,6 +129,25 @@ def _uri(storage) -> str | None:
     return re.sub(r"^(\w+):///", r"\1:/", location.get().toString()).rstrip("/") if location.isDefined() else None
 
 
+def _buckets(table) -> dict | None:
+    spec = table.bucketSpec()
+    if spec.isEmpty():
+        return None
+    by, sorted_by = list(_each(spec.get().bucketColumnNames())), list(_each(spec.get().sortColumnNames()))
+    return {"count": spec.get().numBuckets(), "by": by, "sorted_by": sorted_by}
+
+
+def _file_format(table) -> tuple[str, dict[str, str], bool]:
+    """A table's format, the options of its files, and whether it is a Hive table, which keeps both elsewhere."""
+    provider, storage = table.provider(), table.storage()
+    name = provider.get().lower() if provider.isDefined() else ""
+    if hive := name == "hive" and storage.serde().isDefined():
+        name = _HIVE_FORMATS.get(storage.serde().get(), name)
+    settings = {pair._1().lower(): pair._2() for pair in _each((table if hive else storage).properties())}
+    wanted = (key for key in sorted(settings) if (key.startswith(f"{name}.") if hive else key != "path"))
+    return name, {key: settings[key] for key in wanted}, hive
+
+
 class Metastore:
     """The session catalog. It is read through its own interface, since SQL tells one partition's folder at a time."""
 
@@ -109,23 +163,37 @@ class Metastore:
         if not self._catalog.databaseExists(schemaname):
             return []
         names = self._catalog.listTables(schemaname, pattern, False)
-        return list(map(self._described, _each(self._catalog.getTablesByName(names))))
+        found = map(self._described, _each(self._catalog.getTablesByName(names)))
+        return [table for table in found if not table.tblname.startswith(_WORKING_PREFIX)]
 
     def _described(self, table) -> Table:
-        name, provider, storage = table.identifier(), table.provider(), table.storage()
+        name, (file_format, options, hive) = table.identifier(), _file_format(table)
         schema = schema_from_json(self._text_types.replaceCharVarcharWithStringInSchema(table.schema()).json())
-        options = {pair._1().lower(): pair._2() for pair in _each(storage.properties())}
-        shape = Shape(
-            provider.get().lower() if provider.isDefined() else "",
-            {key: options[key] for key in sorted(options.keys() - {"path"})},
-            [[column.name, type_name(column.dataType)] for column in schema],
-            list(_each(table.partitionColumnNames())),
-        )
+        columns = [[column.name, type_name(column.dataType)] for column in schema]
+        shape = Shape(file_format, options, columns, list(_each(table.partitionColumnNames())), _buckets(table), hive)
         is_known = not shape.partitioning or table.tracksPartitionsInCatalog()
-        plain = shape.format in ("parquet", "orc") and table.bucketSpec().isEmpty() and is_known
+        plain = shape.format in ("parquet", "orc") and not (hive and shape.buckets) and is_known
         purge = table.properties().get("external.table.purge")
         external = table.tableType().name() == "EXTERNAL" and (purge.isEmpty() or purge.get().lower() != "true")
-        return Table(name.database().get(), name.table(), _uri(storage), shape, plain, external)
+        return Table(name.database().get(), name.table(), _uri(table.storage()), shape, plain, external)
+
+    def read_by_views(self, tables: Collection[tuple[str, str]]) -> set[tuple[str, str]]:
+        """Those of the tables that a stored view of any schema reads. A view that is broken already reads none."""
+        names, stored, read = {tblname for _, tblname in tables}, self._catalog.externalCatalog(), set()
+        for schemaname in _each(stored.listDatabases()):
+            for view in _each(stored.listViews(schemaname, "*")):
+                text = stored.getTable(schemaname, view).viewText().get()
+                if names.intersection(re.findall(r"\w+", text.lower())):
+                    read.update(self._sources_of(full_name(schemaname, view)))
+        return read.intersection(tables)
+
+    def _sources_of(self, view: str) -> list[tuple[str, str]]:
+        try:
+            self.spark.table(view)
+        except AnalysisException:
+            return []
+        [(plan,)] = self.spark.sql(f"EXPLAIN EXTENDED TABLE {view}").collect()
+        return [(schemaname.lower(), tblname.lower()) for schemaname, tblname in _TABLE_IN_PLAN.findall(plan)]
 
     def partitions(self, table: Table) -> list[Partition]:
         if not table.shape.partitioning:
@@ -183,12 +251,16 @@ class Metastore:
 
     def create(self, key: Sequence[str], like: str | Shape, folder: Folder) -> None:
         """Unless it exists, make an external table in an empty folder, like a ``schema.table`` or with a shape."""
-        if isinstance(like, str):
-            definition = f"LIKE {full_name(*like.split('.', 1))}"
-        else:
-            options = ", ".join(f"{literal(name)} = {literal(value)}" for name, value in like.options.items())
-            partitioning = ", ".join(map(identifier, like.partitioning))
-            definition = f"({like.column_list}) USING {like.format}"
-            definition += (options and f" OPTIONS ({options})") + (partitioning and f" PARTITIONED BY ({partitioning})")
+        definition = f"LIKE {full_name(*like.split('.', 1))}" if isinstance(like, str) else like.definition
         folder.make()
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {full_name(*key)} {definition} LOCATION {literal(folder.location)}")
+
+    @contextmanager
+    def working_table(self, schemaname: str, shape: Shape, folder: Folder) -> Iterator[str]:
+        """The name of a short-lived external table, whose files stay. No job ever takes it for a source table."""
+        key = schemaname, _WORKING_PREFIX + uuid.uuid4().hex
+        self.create(key, shape, folder)
+        try:
+            yield full_name(*key)
+        finally:
+            self.spark.sql(f"DROP TABLE {full_name(*key)}")

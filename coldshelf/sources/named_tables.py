@@ -12,17 +12,19 @@ import json
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
+from contextlib import suppress
 from datetime import date
-from functools import partial
+from functools import cache, partial
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coldshelf.functions.sql_text import literal, named
+from coldshelf.functions.sql_text import identifier, literal, named
 from coldshelf.joins import local_frame
-from coldshelf.schemas import COLUMNS, LISTING, READ_AS, STRING, TABLE, RowKind, struct
+from coldshelf.schemas import COLUMNS, DATE, LISTING, READ_AS, STRING, TABLE, RowKind, struct
 from coldshelf.session import side_by_side
 from coldshelf.sources.folders import Folder
 from coldshelf.sources.hot import HotDatabase, HotRows, Snapshot
@@ -38,11 +40,18 @@ class _Family(NamedTuple):
     shape: Shape
     date_column: str
     holder: list[str] | None = None
+    partition_days: dict[str, str] | None = None
 
     @property
     def name(self) -> str:
         """The same in every process, since journals refer to it."""
-        return f"family_{hashlib.sha256(json.dumps(self).encode()).hexdigest()[:12]}"
+        return f"family_{hashlib.sha256(json.dumps(self, sort_keys=True).encode()).hexdigest()[:12]}"
+
+    @property
+    def kind(self) -> RowKind:
+        days = struct(**dict.fromkeys(sorted(self.partition_days or ()), DATE))
+        payload = StructType([*(column for column in self.shape.schema if column.name not in TABLE), *days])
+        return RowKind(self.name, payload.names[0], self.date_column, payload)
 
 
 # Gives plans a schema where there is no table at all.
@@ -56,13 +65,28 @@ def _may_hold(values: Mapping[str, str | None], column: str | None, first: date,
     return first.isoformat() <= day[0] <= last.isoformat() if day else value is not None
 
 
+def _computable(spark: SparkSession, days: Mapping[str, str], columns: Iterable[tuple[str, str]]) -> dict[str, str]:
+    """Those of the expressions that give a date from just these columns."""
+    values, fitting = ", ".join(f"CAST(NULL AS {data_type}) AS {identifier(name)}" for name, data_type in columns), {}
+    for name, day in sorted(days.items()) if values else ():
+        with suppress(AnalysisException):
+            if spark.sql(f"SELECT {day} FROM (SELECT {values})").schema[0].dataType == DATE:
+                fitting[name] = day
+    return fitting
+
+
 class CatalogDatabase(HotDatabase):
     """All tables of some schemas, such as ``Policies.schemas``, each a source table under its own name.
 
     ``location`` takes the partitions that jobs write, so it is part of the tables from then on and belongs on their
-    storage. Plain Parquet and ORC tables with a date or timestamp column can be archived; the others are listed, left
-    alone and reported. A managed table loses its rows but keeps its name and partitions, since dropping them would
-    erase its folder. The catalog keeps names in lower case, for which there is ``Policies.ignoring_case``.
+    storage. Parquet and ORC tables with a date or timestamp column can be archived, and keep their buckets; the others
+    are listed, left alone and reported. A managed table loses its rows but keeps its name and partitions, since
+    dropping them would erase its folder. The catalog keeps names in lower case, for which there is
+    ``Policies.ignoring_case``.
+
+    Many tables have their day only in the texts or numbers that name their partitions. ``partition_days`` gives these
+    date columns for policies to use, as in ``{"dt_day": "try_to_date(dt, 'yyyyMMdd')"}``. A table gets each one that
+    its partition columns suffice for, unless it has a column of that name. A partition whose day is null is never due.
     """
 
     takes_parallel_runs = False
@@ -73,17 +97,28 @@ class CatalogDatabase(HotDatabase):
         location: str | Folder,
         schemas: Iterable[str],
         business_tables: Mapping[str, DataFrame] | None = None,
+        partition_days: Mapping[str, str] | None = None,
     ):
         self._metastore, self._schemas = Metastore(spark), sorted({name.lower() for name in schemas})
+        self._days_from = cache(partial(_computable, spark, partition_days or {}))
         super().__init__(spark, location, business_tables)
 
     def _found(self) -> list[Table]:
         return [table for name in self._schemas for table in self._metastore.tables(name)]
 
+    def _partition_days(self, shape: Shape) -> dict[str, str]:
+        days = self._days_from(tuple(tuple(column) for column in shape.columns if column[0] in shape.partitioning))
+        taken = {name.lower() for name, _ in shape.columns}
+        return {name: day for name, day in days.items() if name.lower() not in taken}
+
+    def _columns(self, shape: Shape) -> list[list[str]]:
+        return [*shape.columns, *([name, "date"] for name in self._partition_days(shape))]
+
     def _family_of(self, table: Table) -> _Family | None:
-        dated = [name for name, data_type in table.shape.columns if data_type in _DATED_TYPES]
-        clashes = any(name.lower() in TABLE for name, _ in table.shape.columns)
-        return _Family(table.shape, dated[0]) if table.plain and dated and not clashes else None
+        dated = [name for name, data_type in self._columns(table.shape) if data_type in _DATED_TYPES]
+        if not table.plain or not dated or any(name.lower() in TABLE for name, _ in table.shape.columns):
+            return None
+        return _Family(table.shape, dated[0], partition_days=self._partition_days(table.shape))
 
     def _members(self, family: _Family) -> list[Table]:
         return [table for table in self._found() if self._family_of(table) == family]
@@ -103,9 +138,10 @@ class CatalogDatabase(HotDatabase):
         families = [*filter(None, map(self._family_of, self._found())), *self._dropped().values()] or [_NO_FAMILY]
         tables = {}
         for name, family in sorted({family.name: family for family in families}.items()):
-            payload = StructType([column for column in family.shape.schema if column.name not in TABLE])
-            kind, members = RowKind(name, payload.names[0], family.date_column, payload), partial(self._members, family)
-            tables[kind] = TableFamily(self._metastore, kind, family.shape, members, self.folder / name, family.holder)
+            kind, members, folder = family.kind, partial(self._members, family), self.folder / name
+            tables[kind] = TableFamily(
+                self._metastore, kind, family.shape, members, folder, family.holder, family.partition_days
+            )
         return tables
 
     def _frame(self, rows: Iterable[Iterable], *columns: str) -> DataFrame:
@@ -123,7 +159,7 @@ class CatalogDatabase(HotDatabase):
         columns = (
             (*table.key, name, position, data_type)
             for table, _ in self._source_tables()
-            for position, (name, data_type) in enumerate(table.shape.columns, 1)
+            for position, (name, data_type) in enumerate(self._columns(table.shape), 1)
         )
         return local_frame(self.spark, columns, COLUMNS).union(super().declared())
 
@@ -138,8 +174,8 @@ class CatalogDatabase(HotDatabase):
         spans = None if scope is None else self._spans(scope)
 
         def partitions(family: TableFamily) -> Iterable[Partition]:
-            for partition in family.partitions(None if family.holder else spans):
-                values = dict(zip(family.shape.partitioning, partition.values))
+            known = family.partitions(None if family.holder else spans)
+            for partition, values in zip(known, family.labels(known)):
                 owner = None if family.holder else partition.table
                 if spans is None or any(_may_hold(values, *span) for span in spans.get(owner, ())):
                     yield partition
@@ -185,12 +221,13 @@ class CatalogDatabase(HotDatabase):
         return "true"
 
     def drop_tables(self, tables: DataFrame, tag: str) -> DataFrame:
-        """Drop those of the tables that are external and still empty, and return the ones that are gone."""
+        """Drop those of the tables that are external, still empty and read by no view. Returns the ones now gone."""
 
         def plan() -> list:
             wanted = set(map(tuple, tables.where(self._is_own).select(*TABLE).collect()))
             readable = {key for key, kind in self._kinds_by_table().items() if kind and key in wanted}
-            return [(t.key, t.uri, self._family_of(t)) for t in self._found() if t.key in readable and t.external]
+            unused = readable - self._metastore.read_by_views(readable)
+            return [(t.key, t.uri, self._family_of(t)) for t in self._found() if t.key in unused and t.external]
 
         planned = {tuple(key): uri for key, uri, _ in self.folder.remember(f"drops/{tag}", plan)}
         for family in self.tables.values():

@@ -67,6 +67,7 @@ class TableFamily:
 
     Each member is a source table under its own name. Only a ``holder``, which has the columns ``schemaname`` and
     ``tblname`` itself, holds many, and it is then the only member. New partitions and notes go to ``folder``.
+    ``partition_days`` are further columns, computed once per partition from its values and never stored in a table.
     """
 
     def __init__(
@@ -77,9 +78,10 @@ class TableFamily:
         members: Callable[[], list[Table]],
         folder: Folder,
         holder: Sequence[str] | None = None,
+        partition_days: Mapping[str, str] | None = None,
     ):
         self.spark, self.kind, self.shape, self.folder, self.holder = metastore.spark, kind, shape, folder, holder
-        self.members, self._metastore = members, metastore
+        self.members, self._metastore, self._partition_days = members, metastore, partition_days or {}
         self._stored = StructType([column for column in shape.schema if column.name not in shape.partitioning])
 
     def partitions(self, tables: Collection[tuple[str, str]] | None = None) -> list[Partition]:
@@ -87,6 +89,15 @@ class TableFamily:
         members = (table for table in self.members() if tables is None or table.key in tables)
         return [partition for table in members for partition in self._metastore.partitions(table)]
 
+    def labels(self, partitions: Sequence[Partition]) -> list[dict[str, str | None]]:
+        """Each partition's values and days, as texts by column. No file is looked at."""
+        labels = [dict(zip(self.shape.partitioning, partition.values)) for partition in partitions]
+        if self._partition_days:
+            texts = (f"string({identifier(name)})" for name in self._partition_days)
+            for number, *days in self._directory(partitions).selectExpr("_partition", *texts).collect():
+                labels[number].update(zip(self._partition_days, days))
+        return labels
+
     def read_with_files(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
         """The current rows, or those in the files of some partitions. Later changes do not affect the result."""
         partitions = with_files(self.spark, self.partitions()) if partitions is None else partitions
@@ -168,7 +179,8 @@ class TableFamily:
             f"CAST(texts[{place}] AS {types[name]}) AS {identifier(name)}"
             for place, name in enumerate([*TABLE, *self.shape.partitioning])
         ]
-        return listed.selectExpr("_partition", "binary(uri) AS _folder", *labels[len(self.holder or ()) :])
+        labelled = listed.selectExpr("_partition", "binary(uri) AS _folder", *labels[len(self.holder or ()) :])
+        return labelled.selectExpr("*", *(f"{day} AS {identifier(name)}" for name, day in self._partition_days.items()))
 
     def _addresses(self, partitions: Sequence[Partition]) -> list[tuple]:
         return [tuple(address) for (address,) in self._directory(partitions).selectExpr(self._address).collect()]
@@ -191,14 +203,30 @@ class TableFamily:
             rows = rows.selectExpr("*", f"{self._address} AS _address")
             rows = rows.join(broadcast_if_small(numbers, len(partitions)), "_address")
             rows = rows.select(*map(identifier, self._stored.names), "_partition")
-            rows = rows.hint("rebalance", "_partition") if gathered else rows
-            rows.write.options(**self.shape.options).partitionBy("_partition").save(target.location, self.shape.format)
+            self._save(self._gathered(rows) if gathered else rows, partitions[0].schemaname, target)
             stored = self.spark.read.load(target.location, self.shape.format, rows.schema)
             written = dict(stored.groupBy("_partition").count().collect())
         if (found := sum(written.values())) != expect_rows:
             raise UnexpectedRowCount(f"{self.kind.name}: the partitions would have {found} rows, not {expect_rows}")
         return [_Move(p, f"{target.location}/_partition={n}", written.get(n, 0)) for n, p in enumerate(partitions)]
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of each partition and bucket together, as far as they fit into one task."""
+        if not (buckets := self.shape.buckets):
+            return rows.hint("rebalance", "_partition")
+        bucket = f"pmod(hash({', '.join(map(identifier, buckets['by']))}), {buckets['count']}) AS _bucket"
+        return rows.selectExpr("*", bucket).hint("rebalance", "_partition", "_bucket").drop("_bucket")
+
+    def _save(self, rows: DataFrame, schemaname: str, target: Folder) -> None:
+        if not self.shape.buckets:
+            rows.write.options(**self.shape.options).partitionBy("_partition").save(target.location, self.shape.format)
+            return
+        # Spark names and sorts files by bucket only when it writes to a table.
+        columns = [column for column in self.shape.columns if column[0] in self._stored.names]
+        shape = self.shape._replace(columns=[*columns, ["_partition", "int"]], partitioning=["_partition"])
+        with self._metastore.working_table(schemaname, shape, target) as name:
+            rows.write.insertInto(name)
+
     def _planned(self, tag: str, plan: Callable[[], list[_Move]]) -> list[_Move]:
         return [_Move(Partition(*old), *rest) for old, *rest in self.folder.remember(f"planned/{tag}", plan)]
 

@@ -8,11 +8,12 @@ from tests.shop import Shop
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="the folder in TEST_DATA_DIR that the queries run on")
+    parser.addoption("--catalog", default="in-memory", choices=["in-memory", "hive"], help="hive runs embedded")
     parser.addoption("--seed", default=1, type=int, help="the seed of the made-up billing tables")
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark(request, tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     session = build_session(
         {
@@ -22,6 +23,9 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(home / "checkpoints"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
+            "spark.sql.catalogImplementation": request.config.getoption("--catalog"),
+            "spark.hadoop.javax.jdo.option.ConnectionURL": "jdbc:derby:memory:metastore;create=true",
+            "spark.hadoop.hive.exec.scratchdir": str(home / "hive"),
             "spark.log.level": "OFF",
         }
     )
