@@ -14,12 +14,14 @@ from coldshelf.operators.catalog import SHOULD_BE_HOT, restore_selection
 from coldshelf.operators.policies import Policies
 from coldshelf.operators.selection import listed_tables
 from coldshelf.operators.slices import with_totals
+from coldshelf.plans.restore import LOADED
 from coldshelf.schemas import TABLE
 from coldshelf.sources.store import Store
 
 ALL_POLICIES = 0
 
 _SCOPES = f"explode(array_distinct(array(data_id, {ALL_POLICIES}))) AS scope"
+_TURN = "struct(requested_at AS as_of, request_id)"
 
 
 def _meet_requests(days: DataFrame, requests: DataFrame) -> DataFrame:
@@ -34,11 +36,33 @@ def requested_entries(requests: DataFrame, catalog: DataFrame, policies: Policie
     first = (
         _meet_requests(days.selectExpr("*", _SCOPES), requests)
         .groupBy(*days.columns)
-        .agg(*named(first="min(struct(requested_at AS as_of, request_id))"))
+        .agg(*named(first=f"min({_TURN})"))
     )
     return entries.join(first.selectExpr(*days.columns, "first.*"), days.columns)
 
 
+def in_request_order(plan: DataFrame, requests: DataFrame) -> DataFrame:
+    """Amend a restore plan for several requests, so that it does what serving them one by one would do.
+
+    Records cannot go into a table that only a later request re-creates. They fall to the first request from then on
+    that covers them, and have ``no_table`` if there is none.
+    """
+    turn = "struct(as_of, request_id)"
+    created = plan.where(f"{LOADED} AND blsingle_tbl_arch AND NOT listed").groupBy(*TABLE)
+    too_early = (
+        plan.where("NOT listed AND NOT blsingle_tbl_arch AND outcome <> 'already_hot'")
+        .join(created.agg(*named(creation=f"min({turn})")), TABLE)
+        .where(f"{turn} < creation")
+        .selectExpr("id", "content_date", "creation", _SCOPES)
+    )
+    put_off = _meet_requests(too_early, requests).groupBy("id")
+    put_off = put_off.agg(*named(heir=f"min(IF({_TURN} >= creation, {_TURN}, NULL))"))
+    amended = {name: F.expr(f"nvl(heir.{name}, {name})") for name in ("as_of", "request_id")}
+    amended["outcome"] = F.expr("IF(unclaimed, 'no_table', outcome)")
+    marked = plan.join(put_off.selectExpr("*", "heir IS NULL AS unclaimed"), "id", "left")
+    return marked.withColumns(amended).select(*plan.columns)
+
+
 def size_requests(
     requests: DataFrame, catalog: DataFrame, store: Store, listing: DataFrame, policies: Policies
 ) -> DataFrame:

@@ -65,7 +65,7 @@ def replay(
     folder = scratch_folder(spark, "replay")
     inbox, checkpoint = (folder / "inbox").location, folder / "checkpoint"
     shares = ", ".join(f"{number / batches}D" for number in range(1, batches))
-    borders = rows.selectExpr(f"percentile_approx({arrival}, array({shares}), 100)").first()[0] or []
+    borders = (shares and rows.selectExpr(f"percentile_approx({arrival}, array({shares}), 100)").first()[0]) or []
     batch_number = " + ".join(["0", *(f"IF({arrival} > {border}, 1, 0)" for border in borders)])
 
     def work_off(listener: Listener | None = None) -> None:

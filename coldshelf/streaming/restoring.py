@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from coldshelf.jobs.journal import Run, open_run
 from coldshelf.jobs.restore import ParquetRestorer
 from coldshelf.operators.policies import Policies
-from coldshelf.plans.requests import requested_entries
+from coldshelf.plans.requests import in_request_order, requested_entries
 from coldshelf.schemas import BIGINT, DATE, STRING, TIMESTAMP, struct
+from coldshelf.sources.archive_reader import Parsed
 from coldshelf.sources.hot import HotDatabase
 from coldshelf.sources.store import ArchiveRoot
 from coldshelf.sources.versioned import VersionedTable
@@ -26,8 +29,22 @@ _SERVED = struct(
 )
 
 
+class _RequestRestorer(ParquetRestorer):
+    """One restore run for all ``requests`` of a batch."""
+
+    def __init__(self, database: HotDatabase, run: Run, policies: Policies, requests: DataFrame):
+        super().__init__(database, run, policies)
+        self.requests = requests
+
+    def plan(self, screened: DataFrame, archives: Parsed) -> DataFrame:
+        at_once = partial(super().plan, screened, archives)
+        if screened.where("NOT listed AND NOT blsingle_tbl_arch AND refusal IS NULL").isEmpty():
+            return at_once()
+        return in_request_order(self.run.step("plan-at-once", at_once), self.requests)
+
+
 def served_requests(root: ArchiveRoot) -> VersionedTable:
-    """The ``outcome`` of each slice that a batch covered, with the first request in the batch to ask for it."""
+    """The ``outcome`` of each slice that a batch covered, with the first request in the batch that could have it."""
     return VersionedTable(root.spark, root.folder / "_served", _SERVED)
 
 
@@ -36,8 +53,8 @@ def serve_requests(
 ) -> StreamingQuery:
     """Restore what arriving requests ask for.
 
-    All requests of a batch are served by one restore run, so overlapping ones share their scans. A slice's
-    hold starts at the time of the first request that covers it.
+    All requests of a batch are served by one restore run, so overlapping ones share their scans. The result is that of
+    serving them one by one, wherever the batches end: a slice's hold starts at the first request that can restore it.
     """
     served = served_requests(root)
 
@@ -46,6 +63,6 @@ def serve_requests(
             return
         with open_run(root, "restore-batch", {"batch": tag}) as run:
             entries = requested_entries(batch, root.catalog.read(), policies)
-            served.append(ParquetRestorer(database, run, policies).carry_out(entries).slices, tag)
+            served.append(_RequestRestorer(database, run, policies, batch).carry_out(entries).slices, tag)
 
     return checkpoint.for_each_batch(requests, apply)
