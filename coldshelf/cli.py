@@ -26,7 +26,7 @@ from coldshelf.jobs.recovery import resume
 from coldshelf.jobs.restore import run_restore
 from coldshelf.jobs.salvage import salvage_archives
 from coldshelf.jobs.scheduled import run_scheduled
-from coldshelf.jobs.storage import compact_archives, move_archives
+from coldshelf.jobs.storage import compact_archives, move_archives, split_archives
 from coldshelf.joins import union_all
 from coldshelf.operators.calendars import enabled_schedules
 from coldshelf.operators.catalog import LIVE, list_entries
@@ -208,6 +208,11 @@ class Commands:
         """Bundle the daily archives per table and month."""
         return compact_archives(self._root, self._database.kinds).select(*schemas.SLICE, "file_name")
 
+    @_command("database", "root", "policies")
+    def split(self) -> DataFrame:
+        """Cut large gzip files from elsewhere into parts that many tasks can read."""
+        return split_archives(self._root, self._database.kinds).select(*schemas.SLICE, "file_name")
+
     @_command("database", "root", "policies", "values", "column")
     def erase(self) -> DataFrame:
         """Remove rows with given values from hot tables and archives, and list the files that may still hold some."""

@@ -1,8 +1,8 @@
-"""Housekeeping of the store: moving it to another root, and bundling its small files."""
+"""Housekeeping of the store: moving it to another root, bundling its small files and splitting its large ones."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,11 +11,11 @@ from coldshelf.functions.dates import month_of
 from coldshelf.functions.names import TABLE_FOLDER, stays_under_root
 from coldshelf.functions.sql_text import literal, named
 from coldshelf.jobs.export import admit_parts, verify_parts
-from coldshelf.jobs.journal import Listener, open_run
+from coldshelf.jobs.journal import Listener, Run, open_run
 from coldshelf.operators.catalog import LIVE, set_column
 from coldshelf.operators.verification import SOUND, check_entries
 from coldshelf.schemas import SLICE, RowKind
-from coldshelf.sources.archive_writer import bundle_files, checksums, copy_files
+from coldshelf.sources.archive_writer import bundle_files, checksums, copy_files, slice_folder, split_files
 from coldshelf.sources.store import ArchiveRoot, Store
 
 FILES_COPIED = "files_copied"
@@ -23,6 +23,9 @@ FILES_COPIED = "files_copied"
 BUNDLE_TEXT_BYTES = 4 << 30
 """A month with more uncompressed text than this is bundled into several volumes."""
 
+PART_BYTES = 16 << 20
+"""Files larger than this are split, into parts with about as much uncompressed text."""
+
 
 def move_archives(source: ArchiveRoot, target: ArchiveRoot, *, listener: Listener | None = None) -> DataFrame:
     """Copy the live archives byte for byte to an empty root, under the same paths. ``source`` is only read.
@@ -65,6 +68,26 @@ def move_archives(source: ArchiveRoot, target: ArchiveRoot, *, listener: Listene
         return outcome.where(LIVE)
 
 
+def _sound_contents(entries: DataFrame, root: ArchiveRoot, kinds: Sequence[RowKind], *extra: str) -> DataFrame:
+    """Those of the entries that are sound, with what any other form of their archives must hold."""
+    checked = check_entries(entries, root.store(), kinds, fingerprints=True).where(SOUND)
+    contents = "kind", "content_rows", "fingerprint AS content_fingerprint", "file_name AS old_file_name"
+    return checked.selectExpr(*SLICE, *contents, *extra)
+
+
+def _replace_files(
+    run: Run, slices: DataFrame, write: Callable[[], DataFrame], kinds: Sequence[RowKind], change: str
+) -> DataFrame:
+    """Write the slices' new files, and point to them those entries whose contents can be read back from them."""
+    parts = Store(run.step("parts", write), run.root.folder)
+    run.reached(FILES_COPIED)
+    moved = verify_parts(run, slices, parts, kinds).where("problem IS NULL")
+    admit_parts(run)
+    repoint = partial(set_column, slices=moved, column="file_name", value="file_name")
+    run.root.catalog.update(repoint, run.tag(change), months_of=moved)
+    return moved
+
+
 def compact_archives(root: ArchiveRoot, kinds: Sequence[RowKind], *, listener: Listener | None = None) -> DataFrame:
     """Join the sound daily archives into one bundle per table and month, and return the entries that moved.
 
@@ -77,20 +100,9 @@ def compact_archives(root: ArchiveRoot, kinds: Sequence[RowKind], *, listener: L
         loose = root.catalog.read().where(f"{LIVE} AND NOT startswith(file_name, 'bundles/')")
         month_bytes = f"sum(text_bytes) OVER (PARTITION BY schemaname, tblname, {month_of('content_date')})"
         bundle = f"concat({literal(f'bundles/{run.name}/')}, date_format(content_date, 'yyyyMM/'), {TABLE_FOLDER})"
-        return (
-            check_entries(loose, root.store(), kinds, fingerprints=True)
-            .where(SOUND)
-            .selectExpr(
-                *SLICE,
-                "kind",
-                "content_rows",
-                "fingerprint AS content_fingerprint",
-                "file_name AS old_file_name",
-                f"{bundle} AS bundle",
-                f"ceil({month_bytes} / {BUNDLE_TEXT_BYTES}) AS volumes",
-            )
-            .selectExpr("*", "concat(bundle, '/', date_format(content_date, 'dd')) AS file_name")
-        )
+        volumes = f"ceil({month_bytes} / {BUNDLE_TEXT_BYTES}) AS volumes"
+        sound = _sound_contents(loose, root, kinds, f"{bundle} AS bundle", volumes)
+        return sound.selectExpr("*", "concat(bundle, '/', date_format(content_date, 'dd')) AS file_name")
 
     def write_bundles() -> DataFrame:
         wanted = slices.selectExpr("old_file_name AS file_name", "file_name AS heir", "bundle", "volumes")
@@ -100,10 +112,28 @@ def compact_archives(root: ArchiveRoot, kinds: Sequence[RowKind], *, listener: L
 
     with open_run(root, "compact", {}, listener) as run:
         slices = run.step("slices", choose_slices)
-        parts = Store(run.step("parts", write_bundles), root.folder)
-        run.reached(FILES_COPIED)
-        moved = verify_parts(run, slices, parts, kinds).where("problem IS NULL")
-        admit_parts(run)
-        repoint = partial(set_column, slices=moved, column="file_name", value="file_name")
-        root.catalog.update(repoint, run.tag("bundled"), months_of=moved)
-        return moved
+        return _replace_files(run, slices, write_bundles, kinds, "bundled")
+
+
+def split_archives(
+    root: ArchiveRoot, kinds: Sequence[RowKind], part_bytes: int = PART_BYTES, *, listener: Listener | None = None
+) -> DataFrame:
+    """Cut the sound archives that came from elsewhere as large gzip files into parts, and return their entries.
+
+    Such a file can be inflated by only one task, which then holds up every restore and check. Its parts are read side
+    by side. They keep its header and its records byte for byte, also columns that the table no longer has. Entries
+    point to their parts only after they have been read back from them; the large files are then left to the expiry job.
+    """
+
+    def choose_slices() -> DataFrame:
+        large = root.store().files.where(f"size_bytes > {part_bytes:d} AND NOT endswith(file_path, '.csv.gz')")
+        entries = root.catalog.read().where(LIVE).join(large, "file_name", "left_semi")
+        return _sound_contents(entries, root, kinds, f"{slice_folder(literal(f'parts/{run.name}'))} AS file_name")
+
+    def write_parts() -> DataFrame:
+        old = root.store().named_by(slices.selectExpr("old_file_name AS file_name", "file_name AS heir"))
+        return split_files(old.narrowed(old.files.selectExpr("* EXCEPT (part_of)", "heir AS part_of")), part_bytes)
+
+    with open_run(root, "split", {"part_bytes": part_bytes}, listener) as run:
+        slices = run.step("slices", choose_slices)
+        return _replace_files(run, slices, write_parts, kinds, "split")

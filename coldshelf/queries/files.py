@@ -13,7 +13,7 @@ from coldshelf.jobs.append import NO_POLICY, append_slices, archive_table, read_
 from coldshelf.jobs.convert import import_dated_tree, upgrade_old_archives
 from coldshelf.jobs.journal import open_run
 from coldshelf.jobs.salvage import salvage_archives
-from coldshelf.jobs.storage import compact_archives, move_archives
+from coldshelf.jobs.storage import compact_archives, move_archives, split_archives
 from coldshelf.joins import union_all
 from coldshelf.operators.aging import aged_rows
 from coldshelf.operators.catalog import LIVE
@@ -36,6 +36,7 @@ from coldshelf.schemas import SLICE, TABLE, RowKind
 from coldshelf.sources.archive_reader import check_files, read_rows
 from coldshelf.sources.dated_layout import dated_files, write_tree
 from coldshelf.sources.scratch import scratch_folder
+from coldshelf.sources.store import ArchiveRoot
 
 EVENTS_AS_OF = datetime(2024, 2, 1)
 EVENTS_AGE = (17, "DAY")
@@ -146,20 +147,33 @@ def archive_storage_move(spark: SparkSession, folder: str) -> DataFrame:
     return moved.select("id", "file_name", "copied", "copied_bytes", "copy_sha256")
 
 
+def _read_back(root: ArchiveRoot, entries: DataFrame, by: list[str]) -> DataFrame:
+    """The rows and the money in the entries' archives."""
+
+    def amounts(kind: RowKind) -> DataFrame:
+        files = root.store().named_by(entries.where(entries["kind"] == kind.name).select("file_name", *by))
+        return read_rows(files, kind, by).selectExpr(*by, f"payload.{AMOUNT[kind]} AS amount")
+
+    totals = named(content_rows="count(*)", amount_sum=money_sum("amount"))
+    return union_all(map(amounts, EXPORTED_KINDS)).groupBy(*by).agg(*totals)
+
+
 def archive_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Bundle the daily archives per table and month. Gives each bundle's days and the totals read back from it."""
     root = Billing(spark, folder).root_copy()
     bundle = [*TABLE, "content_month"]
     moved = compact_archives(root, EXPORTED_KINDS).selectExpr("*", f"{month_of('content_date')} AS content_month")
+    days = named(slices="count(*)", first_date="min(content_date)", last_date="max(content_date)")
+    return with_totals(moved.groupBy(*bundle).agg(*days), _read_back(root, moved, bundle), bundle)
 
-    def amounts(kind: RowKind) -> DataFrame:
-        files = root.store().named_by(moved.where(moved["kind"] == kind.name).select("file_name", *bundle))
-        return read_rows(files, kind, bundle).selectExpr(*bundle, f"payload.{AMOUNT[kind]} AS amount")
 
-    days = named(slices="count(*)", first_date="min(content_date)", last_date="max(content_date)")
-    totals = named(content_rows="count(*)", amount_sum=money_sum("amount"))
-    read_back = union_all(map(amounts, EXPORTED_KINDS)).groupBy(*bundle).agg(*totals)
-    return with_totals(moved.groupBy(*bundle).agg(*days), read_back, bundle)
+def oversized_archive_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Split the archives of over twice the mean file size. Gives each one's parts and the totals read back."""
+    root = Billing(spark, folder).root_copy()
+    (mean_bytes,) = root.store().files.selectExpr("nvl(sum(size_bytes), 0) DIV greatest(count(*), 1)").first()
+    split = split_archives(root, EXPORTED_KINDS, part_bytes=max(2 * mean_bytes, 1))
+    parts = root.store().named_by(split.select("file_name", *SLICE)).files.groupBy(*SLICE).agg(*named(parts="count(*)"))
+    return with_totals(parts, _read_back(root, split, SLICE), SLICE)
 
 
 def archive_salvage_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,10 +15,10 @@ from coldshelf.functions.digests import row_digest
 from coldshelf.functions.names import TABLE_FOLDER
 from coldshelf.functions.sql_text import identifier, named
 from coldshelf.joins import broadcast_if_small
-from coldshelf.schemas import BOOLEAN, FILES, SLICE, STRING, RowKind, struct
+from coldshelf.schemas import BIGINT, BINARY, BOOLEAN, FILES, SLICE, STRING, RowKind, struct
 from coldshelf.session import task_count
 from coldshelf.sources import file_tasks
-from coldshelf.sources.archive_reader import spread_addresses
+from coldshelf.sources.archive_reader import spread_addresses, spread_files
 from coldshelf.sources.folders import NO_CHECKSUM_FILES, Folder
 from coldshelf.sources.store import Store
 from coldshelf.sources.tasks import map_rows
@@ -30,6 +30,7 @@ _CHECKSUMMED = StructType([*FILES, *struct(sha256=STRING)])
 _LISTED = StructType([*FILES, *struct(is_folder=BOOLEAN)])
 
 _PIECE = ["target_path", "part_of", "appended"]
+_CUT_TEXT = struct(stem=STRING, block=BIGINT, text_bytes=BIGINT, text=BINARY)
 
 _PARTITIONS = {
     "archive_month": "int(date_format(content_date, 'yyyyMM'))",
@@ -129,6 +130,29 @@ def bundle_files(
     return _concatenated(spread, source, target, preamble)
 
 
+def split_files(pieces: Store, part_bytes: int) -> DataFrame:
+    """Cut files into parts with the header and about ``part_bytes`` of whole records, in their ``part_of`` folder.
+
+    One task has to inflate a file, but many compress and write its parts. The result is like that of ``copy_files``.
+    """
+    origin = "md5(concat_ws('@', file_path, file_offset))"
+    stems = pieces.files.selectExpr("*", f"concat(part_of, IF(appended, '/late-', '/part-'), {origin}) AS stem")
+    inflate = partial(file_tasks.inflate, pieces.folder, block_bytes=part_bytes)
+    parts = (
+        map_rows(spread_files(pieces.narrowed(stems), ["stem"]), inflate, _CUT_TEXT)
+        .where("text IS NOT NULL")
+        .selectExpr("format_string('%s-%016d.csv.gz', stem, nvl(block, text_bytes)) AS target_path", "text AS line")
+        .repartition(task_count(stems.sparkSession), "target_path")
+        .mapInArrow(file_tasks.deflate, "target_path string, file_data binary")
+    )
+    described = named(
+        part_of="regexp_replace(target_path, '/[^/]+$', '')",
+        appended="target_path RLIKE '/late-[^/]+$'",
+        file_offset="bigint(NULL)",
+    )
+    return _concatenated(parts.select("*", *described), None, pieces.folder)
+
+
 def checksums(store: Store) -> DataFrame:
     """Rows of ``schemas.FILES`` with the ``size_bytes`` and ``sha256`` found by reading each file."""
     files = store.files.select(*FILES.names).repartition(task_count(store.files.sparkSession), "file_path")

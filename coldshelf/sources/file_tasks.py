@@ -118,22 +118,22 @@ def _whole_records(stream: BinaryIO, size: int) -> bytes:
     return bytes(text)
 
 
-def _blocks(stream: gzip.GzipFile) -> Iterator[dict]:
+def _blocks(stream: gzip.GzipFile, size: int) -> Iterator[dict]:
     if not stream.peek(1):
         yield {"problem": "empty"}
         return
     header = _whole_records(stream, 0).removesuffix(b"\n") + b"\n"
-    text = header + _whole_records(stream, BLOCK_BYTES)
+    text = header + _whole_records(stream, size)
     while stream.peek(1):
         yield {"text": text, "block": stream.tell()}
-        text = header + _whole_records(stream, BLOCK_BYTES)
+        text = header + _whole_records(stream, size)
     yield {"text": text, "text_bytes": stream.tell()}
 
 
-def _inflated(file: dict, opened: AbstractContextManager[BinaryIO]) -> Iterator[dict]:
+def _inflated(file: dict, opened: AbstractContextManager[BinaryIO], block_bytes: int | None = None) -> Iterator[dict]:
     try:
         with opened as raw, gzip.GzipFile(fileobj=raw, mode="rb") as stream:
-            yield from (file | block for block in _blocks(stream))
+            yield from (file | block for block in _blocks(stream, block_bytes or BLOCK_BYTES))
     except FileNotFoundError:
         yield file | {"problem": "missing"}
     except EOFError:
@@ -144,13 +144,13 @@ def _inflated(file: dict, opened: AbstractContextManager[BinaryIO]) -> Iterator[
         yield file | {"problem": str(problem)}
 
 
-def inflate(folder: Folder | None, files: Iterator[dict]) -> Iterator[dict]:
+def inflate(folder: Folder | None, files: Iterator[dict], block_bytes: int | None = None) -> Iterator[dict]:
     """Decompress files into blocks, each a ``text`` of the header and some whole records.
 
     A file's last block has its ``text_bytes``. If it is damaged, its last row has the ``problem`` instead.
     """
     for file in fetch_packed(files):
-        yield from _inflated(file, open_bytes(folder, file))
+        yield from _inflated(file, open_bytes(folder, file), block_bytes)
 
 
 def _read_range(folder: Folder | None, file: dict, start: int, stop: int) -> bytes:

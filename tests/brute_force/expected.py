@@ -1,5 +1,7 @@
 """The expected rows of each query that SQL cannot state, under the query's name."""
 
+import gzip
+import re
 from collections import Counter
 from datetime import date, timedelta
 from types import SimpleNamespace
@@ -337,6 +339,17 @@ def archive_compaction(world):
         yield *bundle, len(days), min(days), max(days), len(rows), total(rows)
 
 
+@expects(kinds=[])
+def oversized_archive_split(world):
+    limit = 2 * (sum(file.size_bytes for file in world.files.values()) // len(world.files))
+    for key, entry, rows in world.sound():
+        if (file := world.files[entry.file_name]).size_bytes > limit:
+            parts, filled = 1, 0
+            for record in re.findall(rb'(?:[^"\n]|"[^"]*")+\n?', gzip.decompress(file.file_data))[1:]:
+                parts, filled = (parts + 1, len(record)) if filled > limit else (parts, filled + len(record))
+            yield *key, parts, len(rows), total(rows)
+
+
 @expects(kinds=[])
 def common_column_projection(world):
     for key, entry, rows in world.sound():
