@@ -6,6 +6,7 @@ so only external ones are ever dropped.
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Collection, Iterable, Iterator, Sequence
@@ -63,12 +64,15 @@ class Shape(NamedTuple):
     def schema(self) -> StructType:
         return StructType.fromDDL(self.column_list)
 
+    @property
+    def option_clause(self) -> str:
+        options = (f"{literal(name)} = {literal(value)}" for name, value in self.options.items())
+        return _clause("TBLPROPERTIES" if self.hive else "OPTIONS", options)
+
     @property
     def definition(self) -> str:
         """What follows the name in ``CREATE TABLE``."""
-        options = (f"{literal(name)} = {literal(value)}" for name, value in self.options.items())
-        text = f"({self.column_list}) {'STORED AS' if self.hive else 'USING'} {self.format}"
-        text += _clause("TBLPROPERTIES" if self.hive else "OPTIONS", options)
+        text = f"({self.column_list}) {'STORED AS' if self.hive else 'USING'} {self.format}{self.option_clause}"
         text += _clause("PARTITIONED BY", map(identifier, self.partitioning))
         if self.buckets:
             text += _clause("CLUSTERED BY", map(identifier, self.buckets["by"]))
@@ -78,7 +82,7 @@ class Shape(NamedTuple):
 
 
 class Table(NamedTuple):
-    """A table is ``plain`` if it is Parquet or ORC, the catalog knows its partitions, and any buckets are Spark's."""
+    """A ``plain`` table is Parquet or ORC without Hive's buckets or transactions, and its partitions are known."""
 
     schemaname: str
     tblname: str
@@ -123,10 +127,14 @@ def _each(collection) -> Iterator:
     return (items.next() for _ in range(collection.size()))
 
 
-def _uri(storage) -> str | None:
+def _uri(location: str | None) -> str | None:
     """A folder's URI as it is spelled in the paths that a scan reports."""
-    location = storage.locationUri()
-    return re.sub(r"^(\w+):///", r"\1:/", location.get().toString()).rstrip("/") if location.isDefined() else None
+    return location and re.sub(r"^(\w+):///", r"\1:/", location).rstrip("/")
+
+
+def _is_set(table, name: str) -> bool:
+    value = table.properties().get(name)
+    return value.isDefined() and value.get().lower() == "true"
 
 
 def _buckets(table) -> dict | None:
@@ -157,25 +165,35 @@ class Metastore:
         self.spark = spark
         self._catalog = spark._jsparkSession.sessionState().catalog()
         self._text_types = spark._jvm.org.apache.spark.sql.catalyst.util.CharVarcharUtils
+        self._last_seen: dict[str, tuple[object, Table]] = {}
 
     def tables(self, schemaname: str, pattern: str = "*") -> list[Table]:
         """The tables and views of a schema; none if it does not exist."""
         if not self._catalog.databaseExists(schemaname):
             return []
         names = self._catalog.listTables(schemaname, pattern, False)
-        found = map(self._described, _each(self._catalog.getTablesByName(names)))
+        found = map(self._recognized, _each(self._catalog.getTablesByName(names)))
         return [table for table in found if not table.tblname.startswith(_WORKING_PREFIX)]
 
+    def _recognized(self, table) -> Table:
+        """Describing a table takes dozens of calls into the JVM, so it is repeated only if the table has changed."""
+        name = table.qualifiedName()
+        if name not in self._last_seen or not table.equals(self._last_seen[name][0]):
+            self._last_seen[name] = table, self._described(table)
+        return self._last_seen[name][1]
+
     def _described(self, table) -> Table:
         name, (file_format, options, hive) = table.identifier(), _file_format(table)
         schema = schema_from_json(self._text_types.replaceCharVarcharWithStringInSchema(table.schema()).json())
         columns = [[column.name, type_name(column.dataType)] for column in schema]
         shape = Shape(file_format, options, columns, list(_each(table.partitionColumnNames())), _buckets(table), hive)
         is_known = not shape.partitioning or table.tracksPartitionsInCatalog()
-        plain = shape.format in ("parquet", "orc") and not (hive and shape.buckets) and is_known
-        purge = table.properties().get("external.table.purge")
-        external = table.tableType().name() == "EXTERNAL" and (purge.isEmpty() or purge.get().lower() != "true")
-        return Table(name.database().get(), name.table(), _uri(table.storage()), shape, plain, external)
+        needs_hive = hive and (shape.buckets or _is_set(table, "transactional"))
+        plain = shape.format in ("parquet", "orc") and not needs_hive and is_known
+        external = table.tableType().name() == "EXTERNAL" and not _is_set(table, "external.table.purge")
+        location = table.storage().locationUri()
+        uri = _uri(location.get().toString()) if location.isDefined() else None
+        return Table(name.database().get(), name.table(), uri, shape, plain, external)
 
     def read_by_views(self, tables: Collection[tuple[str, str]]) -> set[tuple[str, str]]:
         """Those of the tables that a stored view of any schema reads. A view that is broken already reads none."""
@@ -199,13 +217,19 @@ class Metastore:
         if not table.shape.partitioning:
             return [Partition(*table.key, [], table.uri)]
 
-        def described(partition) -> Partition:
-            values = map(partition.spec().apply, table.shape.partitioning)
+        def described(partition: dict) -> Partition:
+            values = (partition["spec"][name] for name in table.shape.partitioning)
             values = [None if value == _NULL_PARTITION else value for value in values]
-            return Partition(*table.key, values, _uri(partition.storage()))
+            return Partition(*table.key, values, _uri(partition["storage"]["locationUri"]))
 
         found = self._catalog.externalCatalog().listPartitions(*table.key, self._no_filter)
-        return list(map(described, _each(found)))
+        return list(map(described, json.loads(self._json_writer.writeValueAsString(found))))
+
+    @cached_property
+    def _json_writer(self):
+        """Brings all partitions of a table out of the JVM in one call."""
+        jackson = self.spark._jvm.com.fasterxml.jackson
+        return jackson.databind.ObjectMapper().registerModule(jackson.module.scala.DefaultScalaModule())
 
     @cached_property
     def _no_filter(self):
@@ -251,10 +275,15 @@ class Metastore:
 
     def create(self, key: Sequence[str], like: str | Shape, folder: Folder) -> None:
         """Unless it exists, make an external table in an empty folder, like a ``schema.table`` or with a shape."""
-        definition = f"LIKE {full_name(*like.split('.', 1))}" if isinstance(like, str) else like.definition
+        definition = self._like(*like.split(".", 1)) if isinstance(like, str) else like.definition
         folder.make()
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {full_name(*key)} {definition} LOCATION {literal(folder.location)}")
 
+    def _like(self, schemaname: str, tblname: str) -> str:
+        """``LIKE`` alone would leave out the properties in which a Hive table keeps the options of its files."""
+        options = (table.shape.option_clause for table in self.tables(schemaname, tblname) if table.shape.hive)
+        return f"LIKE {full_name(schemaname, tblname)}{''.join(options)}"
+
     @contextmanager
     def working_table(self, schemaname: str, shape: Shape, folder: Folder) -> Iterator[str]:
         """The name of a short-lived external table, whose files stay. No job ever takes it for a source table."""
