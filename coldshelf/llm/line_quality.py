@@ -1,8 +1,9 @@
 """Quality rules by cross-document line frequency: cut a host's boilerplate, and reject what is then depleted.
 
-A first scan hashes each document's normalised lines. The hashes are counted by host, in distinct documents, and those
-above the limits are handed back to the documents that have them. A second scan removes these lines and measures the
-texts. Only hashes are counted, and they are summed up before they are shuffled, so a host or a line may be of any size.
+A first scan hashes each document's normalised lines. The hashes are counted by host, in distinct documents. A second
+scan removes the lines above the limits and measures the texts. The most common of these lines go to every executor, and
+any others are handed back to their documents by a join, which thus has no hot key. Only hashes are counted, and they
+are summed up before they are shuffled, so a host or a line may be of any size.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,9 @@ from coldshelf.joins import broadcast_if_small
 from coldshelf.llm.frames import annotate, settle, text_pieces
 from coldshelf.llm.words import GOLDEN, Words, mix, window_hashes
 
+BROADCAST_LINES = 2_000_000
+"""The most boilerplate lines, 16 bytes each, that go to every executor."""
+
 _WHITE_SPACE, _SYMBOLS = b" \t\n\v\f\r", b"#*$%&|<>"
 _NUMBER = re.compile(rb"[0-9]+")
 _NO_PUNCTUATION = bytes(byte if byte >= 0x80 or chr(byte).isalnum() or byte == 0x0A else 0x20 for byte in range(256))
@@ -77,13 +82,15 @@ def _repeated_words(words: Words, width: int) -> np.ndarray:
     return np.diff(np.append(0, np.cumsum(np.cumsum(depth) > 0))[words.first])
 
 
-def _cleaned(text: str | None, boilerplate: list[int] | None) -> dict:
-    """A text's measures that need no word windows, and the text without the lines that have the given hashes."""
+def _cleaned(text: str | None, *boilerplate: np.ndarray | None) -> dict:
+    """A text's measures that need no word windows, and the text without the lines in any sorted array of hashes."""
     raw = (text or "").encode()
     lines = kept = raw.split(b"\n")
     worded = [line for line in lines if line.strip()]
-    if unwanted := set(boilerplate or ()):
-        kept = [line for line, key in zip(lines, line_hashes(text), strict=True) if key not in unwanted]
+    if text and (unwanted := [hashes for hashes in boilerplate if hashes is not None and len(hashes)]):
+        keys = np.array([key or 0 for key in line_hashes(text)], np.int64)
+        absent = [hashes.take(hashes.searchsorted(keys), mode="clip") != keys for hashes in unwanted]
+        kept = list(compress(lines, np.logical_and.reduce(absent).tolist()))
     left = b"\n".join(kept)
     return {
         "word_chars": len(text or "") - len(raw) + len(raw.translate(None, _WHITE_SPACE)),
@@ -95,42 +102,59 @@ def _cleaned(text: str | None, boilerplate: list[int] | None) -> dict:
     }
 
 
-def _examine(texts: pa.Array, boilerplate: pa.Array, width: int) -> Iterator[pa.Array]:
+def _examine(batch: pa.RecordBatch, hosts: np.ndarray, lines: np.ndarray, width: int) -> Iterator[pa.Array]:
+    """Clean each ``text`` of the common ``lines`` of its ``host`` and of its own ``rare`` ones, and measure it."""
     result = pa.struct({**dict.fromkeys(_MEASURES, pa.int64()), "text": pa.string()})
-    for piece in text_pieces([pa.record_batch({"text": texts, "boilerplate": boilerplate})]):
+    for piece in text_pieces([batch]):
         words = Words.verbatim(piece["text"])
-        rows = map(_cleaned, piece["text"].to_pylist(), piece["boilerplate"].to_pylist())
+        spans = (hosts.searchsorted(piece["host"].to_numpy(), side).tolist() for side in ("left", "right"))
+        common = (lines[start:stop] for start, stop in zip(*spans))
+        rows = map(_cleaned, piece["text"].to_pylist(), common, piece["rare"].to_numpy(zero_copy_only=False))
         counts = zip(rows, words.counts.tolist(), _repeated_words(words, width).tolist())
         yield pa.array([row | {"n_words": total, "n_repeat_words": again} for row, total, again in counts], result)
 
 
-def _host_key(host: str) -> str:
-    return f"xxhash64(isnull({identifier(host)}), {identifier(host)})"
+def _host_key(host: str, qualifier: str = "") -> str:
+    column = qualifier + identifier(host)
+    return f"xxhash64(isnull({column}), {column})"
 
 
 def _document_key(host: str) -> str:
     return f"xxhash64({_host_key(host)}, text)"
 
 
-def _boilerplate(docs: DataFrame, host: str, rules: QualityRules) -> DataFrame:
-    """The documents that have lines above the limits, with the hashes of these ``lines``."""
+def _profiles(docs: DataFrame, host: str) -> DataFrame:
+    """Each distinct document with the hashes of its ``host`` and of its distinct ``lines``."""
     hashes = F.arrow_udf(_distinct_lines, "array<long>")(F.make_valid_utf8("text")).alias("lines")
     keyed = docs.select("doc_id", *named(text_key=_document_key(host), host=_host_key(host)), hashes)
-    profiles = settle(keyed.distinct(), "lines")
-    lines = profiles.selectExpr("doc_id", "text_key", "host", "explode(lines) AS line")
+    return settle(keyed.distinct(), "lines")
+
 
+def _boilerplate(profiles: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each ``host`` and ``line`` above the limits, with the number of its ``documents``."""
+    lines = profiles.selectExpr("host", "explode(lines) AS line")
     hosts = profiles.groupBy("host").agg(*named(host_documents="count(*)"))
     counted = lines.groupBy("host", "line").agg(*named(documents="count(*)"))
     shared = counted.where(f"documents >= {min(rules.min_documents, rules.max_documents + 1)}").join(hosts, "host")
     above = f"documents > {rules.max_documents} OR documents > {rules.max_host_share}BD * host_documents"
-    frequent = settle(shared.where(above).select("host", "line"), "frequent-lines")
+    return settle(shared.where(above).select("host", "line", "documents"), "boilerplate")
+
 
-    found = lines.join(broadcast_if_small(frequent), ["host", "line"])
-    found = settle(found.groupBy("doc_id", "text_key").agg(*named(lines="collect_list(line)")), "boilerplate")
-    return broadcast_if_small(found, found.selectExpr("coalesce(sum(size(lines)), 0)").first()[0])
+def _by_document(profiles: DataFrame, boilerplate: DataFrame) -> DataFrame:
+    """The documents that have some of the boilerplate, with the sorted hashes of these ``lines``."""
+    n_lines, occurrences = boilerplate.selectExpr("count(*)", "sum(documents)").first()
+    found = (
+        profiles.selectExpr("doc_id", "text_key", "host", "explode(lines) AS line")
+        .join(broadcast_if_small(boilerplate, n_lines), ["host", "line"])
+        .groupBy("doc_id", "text_key")
+        .agg(*named(lines="sort_array(collect_list(line))"))
+    )
+    return broadcast_if_small(settle(found, "rare-lines"), occurrences) if n_lines else found.limit(0)
 
 
-def apply_quality_rules(docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
+def apply_quality_rules(
+    docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules(), broadcast_lines: int = BROADCAST_LINES
+) -> DataFrame:
     """Replace ``text`` by what is left without its host's boilerplate, and add measures and verdicts.
 
     Words are what stands between ASCII white space, and lines end at line feeds. Of the text as given, it adds
@@ -142,16 +166,27 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", rules: QualityRul
     id, host and text count as one document, be the id null or not, and rows without a host form a host of their own.
     A count that is exactly at a limit passes. Boilerplate leaves all of its documents, so of a large group of copies
     on one host none is kept: remove duplicates first if one should be.
-    """
 
-    def examine(texts: pa.Array, boilerplate: pa.Array) -> pa.Array:
-        return pa.concat_arrays(list(_examine(texts, boilerplate, rules.repeat_words)))
+    ``broadcast_lines`` changes only the plan. Up to so many distinct boilerplate lines, the texts meet no join at all.
+    """
+    profiles = _profiles(docs, host)
+    boilerplate = _boilerplate(profiles, rules)
+    n_lines, occurrences = boilerplate.selectExpr("count(*)", "sum(documents)").first()
+    is_common = "true" if n_lines <= broadcast_lines else f"documents > {occurrences // broadcast_lines}"
+    listed = boilerplate.where(is_common).select("host", "line").toArrow()
+    listed = listed.sort_by([(name, "ascending") for name in listed.column_names])
+    common = docs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in listed.columns])
+    rare = _by_document(profiles, boilerplate.where(f"NOT {is_common}"))
+
+    def examine(texts: pa.Array, hosts: pa.Array, lines: pa.Array) -> pa.Array:
+        batch = pa.record_batch({"text": texts, "host": hosts, "rare": lines})
+        return pa.concat_arrays(list(_examine(batch, *common.value, rules.repeat_words)))
 
     result = ", ".join([*(f"{name} long" for name in _MEASURES), "text string"])
-    found = F.arrow_udf(examine, result)(F.make_valid_utf8("doc.text"), "fact.lines")
+    found = F.arrow_udf(examine, result)(F.make_valid_utf8("doc.text"), F.expr(_host_key(host, "doc.")), "fact.lines")
     words, left = found["n_words"], found["n_kept_words"]
     failed = (words < rules.min_words) | (found["n_repeat_words"] > F.expr(f"{rules.max_repeat_share}BD") * words)
     depleted = (left < rules.min_words) | (left < F.expr(f"{rules.min_kept_share}BD") * words)
     columns = {name: found[name] for name in ("text", *_MEASURES)}
     columns |= {"base_failed": failed, "kept": ~failed & ~depleted}
-    return annotate(docs, _boilerplate(docs, host, rules), text_key=_document_key(host), **columns)
+    return annotate(docs, rare, text_key=_document_key(host), **columns)

@@ -7,7 +7,7 @@ from fractions import Fraction
 import pytest
 
 from coldshelf import joins
-from coldshelf.llm.line_quality import QualityRules, apply_quality_rules
+from coldshelf.llm.line_quality import BROADCAST_LINES, QualityRules, apply_quality_rules
 from tests.llm.corpus import assert_extras_kept, prose, with_clashing
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -51,8 +51,8 @@ def run(spark, rows, **options):
     return found
 
 
-@pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 0])
-def test_it_equals_a_plain_count(spark, monkeypatch, broadcast_rows):
+@pytest.mark.parametrize("broadcast_lines, broadcast_rows", [(BROADCAST_LINES, 0), (10, joins.BROADCAST_ROWS), (1, 0)])
+def test_it_equals_a_plain_count(spark, monkeypatch, broadcast_lines, broadcast_rows):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     rng = random.Random(1)
     stock = [" ".join(prose(rng, rng.randint(1, 30))).replace("w", rng.choice("abcdefg")) for _ in range(12)]
@@ -65,7 +65,7 @@ def test_it_equals_a_plain_count(spark, monkeypatch, broadcast_rows):
     rows = [(n, rng.choice(hosts), "\n".join(line() for _ in range(rng.randint(1, 12)))) for n in range(150)]
     rows += [(200, "big", None), (201, None, ""), (None, "big", "a b\x1c \x00"), (202, "big", "ab cd\n" * 300_000)]
     rows += [rows[0]] * 12 + [(1, "big", "the same id again")]
-    found = run(spark, rows)
+    found = run(spark, rows, broadcast_lines=broadcast_lines)
     expected = [(*row[:2], *figures) for row, figures in zip(rows, judged(rows))]
     assert Counter((*row[:2], *map(row.__getitem__, FIGURES), row.text) for row in found) == Counter(expected)
     assert {row.kept for row in found if row.n_removed_lines and not row.base_failed} == {True, False}
@@ -82,5 +82,15 @@ def test_lines_are_counted_by_host_and_a_count_at_the_limit_passes(spark):
     assert [row.doc_id for row in found if not row.kept] == [4]
 
 
+def test_texts_meet_no_join_however_many_share_a_line(spark, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    own = "translate(string(id), '0123456789', 'abcdefghij')"
+    docs = spark.range(500).selectExpr("id AS doc_id", "'site' AS source", f"{own} || '\\nHome | Contact' AS text")
+    cleaned = apply_quality_rules(docs)
+    assert cleaned.selectExpr("min(n_removed_lines)", "max(n_kept_words)").first() == (1, 1)
+    cleaned.explain()
+    assert not re.search("Join|Exchange", capsys.readouterr().out)
+
+
 def test_an_empty_table(spark):
     assert run(spark, []) == []
