@@ -10,9 +10,10 @@ import json
 import os
 import posixpath
 import re
+import shutil
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import Any
 
 import pyarrow as pa
@@ -29,6 +30,8 @@ _HIDDEN = re.compile(r"(?:^|/)(?:\.|_[^=/]*(?:/|$))")
 # Hadoop URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+_COPY_BYTES = 8 << 20
+
 
 def path_of(location: str) -> str:
     """A full location without its scheme and host, which can be spelled in several ways."""
@@ -153,6 +156,20 @@ class Folder:
         else:
             system.move(unfinished, path)
 
+    def copy_to(self, target: Folder, name: str) -> None:
+        """Give another folder a copy of a file, which appears there only when it is complete."""
+        with self.open(name) as source, target.publish(name) as copy:
+            shutil.copyfileobj(source, copy, _COPY_BYTES)
+
+    def deliver(self, target: Folder, name: str) -> None:
+        """Bring a file that was written for another folder there, by renaming it where possible. It can be repeated."""
+        (system, path), (target_system, target_path) = self._resolve(name), target._resolve(name)
+        if not target.info(name).is_file and system.equals(target_system):
+            with suppress(OSError):
+                system.move(path, target_path)
+        if not target.info(name).is_file:
+            self.copy_to(target, name)
+
     def read_json(self, name: str) -> dict | None:
         """A small document, or None if there is none."""
         if not self.info(name).is_file:

@@ -214,6 +214,7 @@ class Metastore:
         return [(schemaname.lower(), tblname.lower()) for schemaname, tblname in _TABLE_IN_PLAN.findall(plan)]
 
     def partitions(self, table: Table) -> list[Partition]:
+        """A partitioned table that someone has just dropped has none."""
         if not table.shape.partitioning:
             return [Partition(*table.key, [], table.uri)]
 
@@ -222,7 +223,12 @@ class Metastore:
             values = [None if value == _NULL_PARTITION else value for value in values]
             return Partition(*table.key, values, _uri(partition["storage"]["locationUri"]))
 
-        found = self._catalog.externalCatalog().listPartitions(*table.key, self._no_filter)
+        try:
+            found = self._catalog.externalCatalog().listPartitions(*table.key, self._no_filter)
+        except AnalysisException:
+            if self.spark.catalog.tableExists(full_name(*table.key)):
+                raise
+            return []
         return list(map(described, json.loads(self._json_writer.writeValueAsString(found))))
 
     @cached_property

@@ -87,9 +87,9 @@ class CatalogDatabase(HotDatabase):
     Many tables have their day only in the texts or numbers that name their partitions. ``partition_days`` gives these
     date columns for policies to use, as in ``{"dt_day": "try_to_date(dt, 'yyyyMMdd')"}``. A table gets each one that
     its partition columns suffice for, unless it has a column of that name. A partition whose day is null is never due.
-    """
 
-    takes_parallel_runs = False
+    Each table belongs to one policy, so archive runs of different policies can be under way at the same time.
+    """
 
     def __init__(
         self,
@@ -287,6 +287,11 @@ class InPlaceDatabase(CatalogDatabase):
             return None
         return _Family(table.shape, date_column, list(table.key) if types.keys() >= set(TABLE) else None)
 
+    @property
+    def takes_parallel_runs(self) -> bool:
+        """The source tables in a holder share its partitions, whatever their policies."""
+        return not any(family.holder for family in self.tables.values())
+
     @property
     def _is_own(self) -> str:
         holders = [tuple(family.holder) for family in self.tables.values() if family.holder]

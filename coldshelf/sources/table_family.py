@@ -1,15 +1,15 @@
 """Catalog tables of one shape, read by one scan and changed by one write, however many they are.
 
-A change writes the partitions that it touches anew, notes what it is about to do, and only then alters the catalog, so
-one that was stopped halfway is finished by repeating it. A partition that loses all its rows is neither read nor
-written: it just leaves its table. No file is ever changed or removed. Those that are replaced become ``reclaimable``.
+A change writes its files aside, notes what it is about to do, and only then alters the tables, so one that was stopped
+halfway is finished by repeating it. New rows only add files. A file that loses all its rows is not read, and a
+partition that does just leaves its table. A table's file is never changed or removed, so a partition that keeps some
+rows moves to a new folder, with copies of its untouched files. The old ones become ``reclaimable``.
 """
 
 from __future__ import annotations
 
 import posixpath
-import shutil
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -38,11 +38,15 @@ class PartitionReplaced(RuntimeError):
 
 
 class _Move(NamedTuple):
-    """A partition as it was read, and the new ``location`` of the ``rows`` that it is to have."""
+    """A partition as it was read, and the new ``location`` of the ``rows`` that it is to have.
+
+    If the files there are named as ``added``, the partition stays where it is and they join its own.
+    """
 
     old: Partition
     location: str
     rows: int
+    added: Sequence[str] = ()
 
 
 def _list_folders(rows: Iterable[dict]) -> Iterator[dict]:
@@ -50,18 +54,45 @@ def _list_folders(rows: Iterable[dict]) -> Iterator[dict]:
         yield row | {"files": [child.base_name for child in Folder(row["location"]).data_files() if child.is_file]}
 
 
-def with_files(spark: SparkSession, partitions: Sequence[Partition]) -> list[Partition]:
-    """The partitions with the files that their folders hold now."""
-    folders = [{"location": location} for location in {partition.location for partition in partitions} - {None}]
+def _files_in(spark: SparkSession, locations: Collection[str]) -> dict[str, list[str]]:
+    """The names of the files in each folder."""
+    folders = [{"location": location} for location in locations]
     if len(folders) > _FOLDERS_WITHOUT_JOB:
         spread = local_frame(spark, map(dict.values, folders), struct(location=STRING)).repartition(task_count(spark))
         listed = map_rows(spread, _list_folders, struct(location=STRING, files=_TEXTS)).collect()
     else:
         listed = _list_folders(folders)
-    files = {row["location"]: row["files"] for row in listed}
+    return {row["location"]: row["files"] for row in listed}
+
+
+def with_files(spark: SparkSession, partitions: Sequence[Partition]) -> list[Partition]:
+    """The partitions with the files that their folders hold now."""
+    files = _files_in(spark, {partition.location for partition in partitions} - {None})
     return [partition._replace(files=files.get(partition.location, [])) for partition in partitions]
 
 
+def _transfer(
+    spark: SparkSession, how: Callable[[Folder, Folder, str], None], files: Sequence[tuple[str, str, str]]
+) -> None:
+    """Let tasks copy or deliver files, each given by its folder, its target folder and its name."""
+
+    def work(rows: Iterable[dict]) -> Iterator[dict]:
+        for row in rows:
+            how(Folder(row["source"]), Folder(row["target"]), row["name"])
+            yield row
+
+    if files:
+        listed = local_frame(spark, files, struct(source=STRING, target=STRING, name=STRING))
+        spread = listed.repartition(min(len(files), task_count(spark)))
+        map_rows(spread, work, struct(name=STRING)).write.format("noop").mode("append").save()
+
+
+def _only(partition: Partition, paths: Collection[str]) -> Partition:
+    """The partition with just those of its files that are among the paths."""
+    folder = path_of(partition.location)
+    return partition._replace(files=[name for name in partition.files if f"{folder}/{name}" in paths])
+
+
 class TableFamily:
     """The ``members`` as one hot table, which takes the changes of a ``VersionedTable``.
 
@@ -120,15 +151,16 @@ class TableFamily:
         return sorted({file for old in replaced if old.uri not in in_use for file in old.file_locations})
 
     def append(self, rows: DataFrame, tag: str, expect_rows: int, gathered: bool = False) -> None:
-        """Add rows to members. Of the partitions that exist already, only those that gain rows are rewritten."""
+        """Add rows to members. A partition that exists already gains files, and its own are not opened."""
 
         def plan() -> list[_Move]:
             addresses = [tuple(address) for (address,) in rows.selectExpr(self._address).distinct().collect()]
             known = self.partitions({address[:2] for address in addresses})
             known = dict(zip(self._addresses(known), known))
-            touched = with_files(self.spark, [known.get(at, Partition(*at[:2], at[2:])) for at in addresses])
-            total = sum(self.row_counts(touched)) + expect_rows
-            return self._write(touched, self.read(touched).unionByName(rows), total, gathered)
+            touched = [known.get(address, Partition(*address[:2], address[2:])) for address in addresses]
+            moves = self._write(touched, rows, expect_rows, (), gathered)
+            written = _files_in(self.spark, {move.location for move in moves if move.old.uri})
+            return [move._replace(added=written.get(move.location, ())) for move in moves]
 
         self._change(tag, plan)
 
@@ -142,27 +174,28 @@ class TableFamily:
         """Apply ``change`` to the files that ``removals`` names, each with the rows that it loses if that is known."""
         losses = {path_of(unquote(uri)): rows or 0 for uri, rows in removals.items()}
 
-        def part(partition: Partition, named: bool) -> Partition:
-            folder = path_of(partition.location)
-            return partition._replace(files=[n for n in partition.files if (f"{folder}/{n}" in losses) == named])
-
         def plan() -> list[_Move]:
-            lost = defaultdict(int)
-            for path, rows in losses.items():
-                lost[posixpath.dirname(path)] += rows
-            touched = with_files(self.spark, [p for p in self.partitions() if path_of(p.location) in lost])
+            folders = set(map(posixpath.dirname, losses))
+            touched = with_files(self.spark, [p for p in self.partitions() if path_of(p.location) in folders])
             if not losses.keys() <= {path_of(file) for partition in touched for file in partition.file_locations}:
                 raise ChangedMeanwhile(f"a table of {self.kind.name} was rewritten by another writer")
-            sizes, emptied, thinned = self.row_counts(touched), [], []
-            for partition, size in zip(touched, sizes):
-                (emptied if size == lost[path_of(partition.location)] else thinned).append(partition)
-            named, others = (self.read([part(partition, named) for partition in thinned]) for named in (True, False))
-            moves = self._write(thinned, change(named).unionByName(others), sum(sizes) - expect_removed)
+            sizes, emptied, thinned = self._file_rows(touched), [], []
+            lasting = {path for path, size in sizes.items() if size != losses.get(path, 0)}
+            for partition in touched:
+                (thinned if _only(partition, lasting).files else emptied).append(partition)
+            changing = lasting.intersection(losses)
+            rows = change(self.read([_only(partition, changing) for partition in thinned]))
+            moves = self._write(thinned, rows, sizes.total() - expect_removed, lasting - changing)
             return moves + [_Move(partition, self.folder.fresh("empty").location, 0) for partition in emptied]
 
         if removals:
             self._change(tag, plan)
 
+    def _file_rows(self, partitions: Sequence[Partition]) -> Counter[str]:
+        """The rows of each file, by its footer. They count once for every partition that has the file."""
+        counts = self._scan(partitions).groupBy(DATA_FILE).count().collect()
+        return Counter({path_of(unquote(uri)): rows for uri, rows in counts})
+
     @property
     def _address(self) -> str:
         """A row's table and partition values, as a list of texts."""
@@ -193,10 +226,19 @@ class TableFamily:
         return placed.join(broadcast_if_small(self._directory(partitions), len(partitions)), "_folder")
 
     def _write(
-        self, partitions: Sequence[Partition], rows: DataFrame, expect_rows: int, gathered: bool = False
+        self,
+        partitions: Sequence[Partition],
+        rows: DataFrame,
+        expect_rows: int,
+        copied: Collection[str],
+        gathered: bool = False,
     ) -> list[_Move]:
-        """Write and count partitions of any members in one job. ``gathered`` spends a shuffle on having few files."""
+        """Fill and count new folders for partitions of any members, with rows and with their ``copied`` files.
+
+        ``gathered`` spends a shuffle on having few files.
+        """
         target, written = self.folder.fresh("data"), {}
+        homes = [f"{target.location}/_partition={number}" for number in range(len(partitions))]
         if partitions:
             numbers = {address: number for number, address in enumerate(self._addresses(partitions))}
             numbers = local_frame(self.spark, numbers.items(), struct(_address=_TEXTS, _partition=INT))
@@ -204,11 +246,13 @@ class TableFamily:
             rows = rows.join(broadcast_if_small(numbers, len(partitions)), "_address")
             rows = rows.select(*map(identifier, self._stored.names), "_partition")
             self._save(self._gathered(rows) if gathered else rows, partitions[0].schemaname, target)
+            kept = ((_only(partition, copied), home) for partition, home in zip(partitions, homes) if partition.files)
+            _transfer(self.spark, Folder.copy_to, [(p.location, home, name) for p, home in kept for name in p.files])
             stored = self.spark.read.load(target.location, self.shape.format, rows.schema)
             written = dict(stored.groupBy("_partition").count().collect())
         if (found := sum(written.values())) != expect_rows:
             raise UnexpectedRowCount(f"{self.kind.name}: the partitions would have {found} rows, not {expect_rows}")
-        return [_Move(p, f"{target.location}/_partition={n}", written.get(n, 0)) for n, p in enumerate(partitions)]
+        return [_Move(partition, homes[number], written.get(number, 0)) for number, partition in enumerate(partitions)]
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Bring the rows of each partition and bucket together, as far as they fit into one task."""
@@ -234,19 +278,23 @@ class TableFamily:
         if self.folder.info(f"done/{tag}.json").is_file:
             return
         moves, tables = self._planned(tag, plan), {table.key: table for table in self.members()}
-        targets = defaultdict(list)
-        for move in self._still_to_do(moves, tables):
+        pending, targets = list(self._still_to_do(moves, tables)), defaultdict(list)
+        added = [(move.location, move.old.location, name) for move in pending for name in move.added]
+        _transfer(self.spark, Folder.deliver, added)
+        for move in pending:
             leaves = not move.rows and move.old.values and tables[move.old.table].external
             targets[move.old.table].append((move.old, None if leaves else self._made(move)))
         side_by_side(self.spark, [partial(self._metastore.point, tables[key], targets[key]) for key in targets])
-        for move, found in zip(moves, with_files(self.spark, [move.old for move in moves])):
+        moved = [move for move in moves if not move.added]
+        for move, found in zip(moved, with_files(self.spark, [move.old for move in moved])):
             if latecomers := set(found.files).difference(move.old.files):
                 self._carry_over(tables[move.old.table], move, latecomers)
         self.folder.create_json(f"done/{tag}.json", {})
 
     @staticmethod
     def _made(move: _Move) -> Folder:
-        folder = Folder(move.location)
+        """Where to point a partition. Even pointing it to its own folder makes the catalog drop its stale size."""
+        folder = Folder(move.old.location if move.added else move.location)
         if not move.rows:
             folder.make()
         return folder
@@ -265,7 +313,5 @@ class TableFamily:
         """Copy files that joined a partition's old folder during the change to where the partition is now."""
         current = [p.location for p in self._metastore.partitions(table) if p.values == move.old.values]
         target = Folder(current[0] if current else move.location)
-        for name in names:
-            with Folder(move.old.location).open(name) as source, target.publish(name) as copy:
-                shutil.copyfileobj(source, copy)
+        _transfer(self.spark, Folder.copy_to, [(move.old.location, target.location, name) for name in names])
         self._metastore.point(table, [] if current else [(move.old._replace(uri=None), target)])
