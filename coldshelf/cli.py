@@ -14,20 +14,18 @@ from pyspark.sql.types import StructType
 from coldshelf import schemas
 from coldshelf.database.dialects import dialect_of
 from coldshelf.database.discovery import discover_kinds
-from coldshelf.database.jobs import archive_database, restore_database
 from coldshelf.database.source import SqlDatabase, tables_of
 from coldshelf.jobs import journal
-from coldshelf.jobs.archive import run_archive
+from coldshelf.jobs.by_database import Database, archive_job_for, restore_job_for
 from coldshelf.jobs.catalog import adopt_tree, rebuild_catalog
 from coldshelf.jobs.clustering import purge_costs, recluster
 from coldshelf.jobs.erasure import erase_values
 from coldshelf.jobs.expire import run_expiry
 from coldshelf.jobs.recovery import resume
-from coldshelf.jobs.restore import run_restore
 from coldshelf.jobs.salvage import salvage_archives
 from coldshelf.jobs.scheduled import run_scheduled
 from coldshelf.jobs.storage import compact_archives, move_archives, split_archives
-from coldshelf.joins import union_all
+from coldshelf.joins import local_frame, union_all
 from coldshelf.operators.calendars import enabled_schedules
 from coldshelf.operators.catalog import LIVE, list_entries
 from coldshelf.operators.policies import Policies
@@ -40,12 +38,13 @@ from coldshelf.reports.storage import audit, reclaimable
 from coldshelf.session import build_session
 from coldshelf.sources.folders import Folder
 from coldshelf.sources.hot import HotDatabase
+from coldshelf.sources.jdbc_database import JdbcDatabase, TableKinds, declared_columns, distinct_kinds
 from coldshelf.sources.named_tables import CatalogDatabase
 from coldshelf.sources.scratch import stage
 from coldshelf.sources.store import ArchiveRoot
 
 _OPTIONS = {
-    "database": {"required": True, "help": "hot folder, catalog:FOLDER, postgresql://... or sqlite:FOLDER"},
+    "database": {"required": True, "help": "hot folder, catalog:FOLDER, jdbc:..., postgresql://... or sqlite:FOLDER"},
     "root": {"required": True, "help": "folder of the archive"},
     "to": {"required": True, "help": "the new folder to write to"},
     "tables": {"required": True, "help": "folder of the billing tables"},
@@ -100,7 +99,9 @@ class Commands:
         return {name: self.spark.read.parquet(location) for name, location in pairs}
 
     @cached_property
-    def _database(self) -> HotDatabase | SqlDatabase:
+    def _database(self) -> Database:
+        if self.given.database.startswith("jdbc:"):
+            return JdbcDatabase(self.spark, self.given.database, business_tables=self._business_tables())
         if (folder := self.given.database.removeprefix("catalog:")) != self.given.database:
             days = dict(pair.split("=", 1) for pair in self.given.partition_day)
             return CatalogDatabase(self.spark, folder, self._policies.schemas, self._business_tables(), days)
@@ -114,9 +115,21 @@ class Commands:
 
     @property
     def _is_live(self) -> bool:
-        return isinstance(self._database, SqlDatabase)
+        return not isinstance(self._database, HotDatabase)
+
+    @cached_property
+    def _jdbc_tables(self) -> TableKinds | None:
+        if isinstance(self._database, JdbcDatabase):
+            return self._database.kinds_of(self._database.tables(self._policies.schemas))
+        return None
+
+    @property
+    def _kinds(self) -> Sequence[schemas.RowKind]:
+        return self._database.kinds if self._jdbc_tables is None else distinct_kinds(self._jdbc_tables)
 
     def _columns(self) -> DataFrame:
+        if self._jdbc_tables is not None:
+            return declared_columns(self.spark, self._jdbc_tables)
         if self._is_live:
             return stage(self._database.columns(policy.schemaname for policy in self._policies), "columns")
         return self._database.declared()
@@ -138,13 +151,16 @@ class Commands:
         if self.given.catalog:
             return adopt_tree(self._root, self.spark.read.parquet(self.given.catalog))
         adopt_tree(self._root)
-        return rebuild_catalog(self._root, self._database.kinds, self._policies, self._columns())
+        return rebuild_catalog(self._root, self._kinds, self._policies, self._columns())
 
     @_command("database", "policies")
     def validate(self) -> DataFrame:
         """Name what would make each policy fail or do nothing."""
         columns = self._columns()
-        listing = tables_of(columns) if self._is_live else self._database.listed()
+        if self._jdbc_tables is not None:
+            listing = local_frame(self.spark, self._jdbc_tables, schemas.LISTING)
+        else:
+            listing = tables_of(columns) if self._is_live else self._database.listed()
         return policy_problems(self._policies, listing, columns)
 
     @_command("database", "root", "policies", "as-of", "purge", "policy-id", "entity", "business-table")
@@ -152,7 +168,7 @@ class Commands:
         """Export, verify and catalog what is due, and purge it if asked."""
         given = self.given
         limits = {"policy_ids": None if given.policy_id is None else [given.policy_id], "entity": given.entity}
-        job = archive_database if self._is_live else run_archive
+        job = archive_job_for(self._database)
         return job(self._database, self._root, self._policies, given.as_of, purge=given.purge, **limits).slices
 
     @_command("database", "root", "policies", "through", "as-of", "policy-id", "entity", "structure")
@@ -160,7 +176,7 @@ class Commands:
         """Bring archived days back into their tables."""
         given = self.given
         options = {"policy_id": given.policy_id, "entity": given.entity, "structure": given.structure}
-        job = restore_database if self._is_live else run_restore
+        job = restore_job_for(self._database)
         report = job(self._database, self._root, self._policies, given.through, given.as_of, **options)
         return report.slices.select(*schemas.SLICE, "outcome", "loaded_rows", "problem")
 
@@ -184,14 +200,14 @@ class Commands:
     @_command("database", "root", "policies")
     def verify(self) -> DataFrame:
         """Read all live archives and list those that could not be restored."""
-        checked = check_entries(self._root.catalog.read().where(LIVE), self._root.store(), self._database.kinds)
+        checked = check_entries(self._root.catalog.read().where(LIVE), self._root.store(), self._kinds)
         return checked.where("status <> 'ok'").select(*schemas.SLICE, "status", "problem")
 
     @_command("database", "root", "policies", "to")
     def salvage(self) -> DataFrame:
         """Write the intact records of unreadable archives to a folder, and list what was set aside."""
         root, target = self._root, Folder.at(self.spark, self.given.to)
-        return salvage_archives(root.catalog.read(), root.store(), self._database.kinds, target).quarantine
+        return salvage_archives(root.catalog.read(), root.store(), self._kinds, target).quarantine
 
     @_command("root", "policies")
     def audit(self) -> DataFrame:
@@ -206,18 +222,18 @@ class Commands:
     @_command("database", "root", "policies")
     def compact(self) -> DataFrame:
         """Bundle the daily archives per table and month."""
-        return compact_archives(self._root, self._database.kinds).select(*schemas.SLICE, "file_name")
+        return compact_archives(self._root, self._kinds).select(*schemas.SLICE, "file_name")
 
     @_command("database", "root", "policies")
     def split(self) -> DataFrame:
         """Cut large gzip files from elsewhere into parts that many tasks can read."""
-        return split_archives(self._root, self._database.kinds).select(*schemas.SLICE, "file_name")
+        return split_archives(self._root, self._kinds).select(*schemas.SLICE, "file_name")
 
     @_command("database", "root", "policies", "values", "column")
     def erase(self) -> DataFrame:
         """Remove rows with given values from hot tables and archives, and list the files that may still hold some."""
         columns, values = self.given.column, self.spark.read.parquet(self.given.values)
-        searched = {kind: [name for name in columns if name in kind.payload.names] for kind in self._database.kinds}
+        searched = {kind: [name for name in columns if name in kind.payload.names] for kind in self._kinds}
         if self._is_live or set(columns).difference(*searched.values()):
             raise SystemExit("coldshelf: erasing needs hot or catalog tables that have the columns")
         stopped = [run.request["arguments"].get("kind") for run in journal.Run.unfinished(self._root)]

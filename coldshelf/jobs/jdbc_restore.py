@@ -1,27 +1,28 @@
-"""Restoring a source table's archives into an existing database table, through Spark's JDBC source."""
+"""Restoring archives into database tables through Spark's JDBC source, and re-creating the dropped ones."""
 
 from __future__ import annotations
 
-import uuid
+from abc import abstractmethod
 from collections.abc import Callable
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from coldshelf.functions.dates import as_utc
-from coldshelf.functions.sql_text import literal
+from coldshelf.functions.sql_text import literal, named
 from coldshelf.jobs.journal import Listener, Run, open_run
 from coldshelf.jobs.restore import ROWS_TO_LOAD, Restorer, RestoreReport
 from coldshelf.joins import local_frame
 from coldshelf.operators.catalog import restore_selection
 from coldshelf.operators.policies import Policies
 from coldshelf.plans.restore import LOADED, Structure
-from coldshelf.schemas import BIGINT, COLUMNS, LISTING, STRING, TABLE, RowKind, struct
+from coldshelf.schemas import BIGINT, COLUMNS, LISTING, READ_AS, STRING, TABLE, RowKind, struct
 from coldshelf.session import task_count
 from coldshelf.sources.hot import HotRows
-from coldshelf.sources.jdbc import JdbcTable
-from coldshelf.sources.jdbc_loading import ROW_NUMBER, SLICE_NUMBER, StagedLoad
+from coldshelf.sources.jdbc import JdbcTable, working_name
+from coldshelf.sources.jdbc_database import JdbcDatabase, Key, Span, TableKinds, declared_columns, distinct_kinds
+from coldshelf.sources.jdbc_loading import ROW_NUMBER, SLICE_NUMBER, SliceLoad, StagedLoad
 from coldshelf.sources.slice_scan import scan_days
 from coldshelf.sources.store import ArchiveRoot
 
@@ -29,45 +30,135 @@ ROWS_STAGED, SLICES_PUBLISHED = "rows_staged", "slices_published"
 
 
 class JdbcRestorer(Restorer):
-    """A restore run into one database table. A slice that the database rolls back has the outcome ``failed``."""
+    """A restore run with one staging table for each row structure, however many tables share it.
 
-    def __init__(self, target: JdbcTable, source_table: tuple[str, str], kind: RowKind, run: Run, policies: Policies):
-        super().__init__(run, [kind], policies, Structure.STORED)
-        self.target, self.source_table, self.kind, self.spark = target, source_table, kind, run.root.spark
+    A slice that the database rolls back has the outcome ``failed``.
+    """
 
-    def metadata(self) -> tuple[DataFrame, DataFrame]:
-        return local_frame(self.spark, [self.source_table], LISTING), local_frame(self.spark, [], COLUMNS)
+    target: JdbcTable
+    """A table of the database, whose connection settings serve for all."""
 
-    def hot_rows(self, screened: DataFrame) -> HotRows:
-        days = [day for (day,) in screened.where("refusal IS NULL").select("content_date").collect()]
-        names = (f"{literal(value)} AS {name}" for name, value in zip(TABLE, self.source_table))
-        return {self.kind: scan_days(self.spark, self.target, self.kind.date_column, days).selectExpr(*names, "*")}
+    @abstractmethod
+    def slice_load(self, entry: Row) -> SliceLoad:
+        """Where the ``rows`` of a planned entry go."""
 
     def load(self, plan: DataFrame, new_columns: DataFrame, rows_of: Callable[[RowKind], DataFrame]) -> DataFrame:
-        run, slices = self.run, plan.where(LOADED)
-        if slices.isEmpty():
-            return plan
-        name = run.remember("working-tables", lambda: f"coldshelf_{uuid.uuid4().hex[:10]}")
-        load = StagedLoad(self.spark, self.target, self.kind.payload.names, name)
+        slices, failures = plan.where(LOADED), []
+        needed = {name for (name,) in slices.select("kind").distinct().collect()}
+        for kind in (kind for kind in self.kinds if kind.name in needed):
+            failures += self._load_kind(kind, slices.where(f"kind = {literal(kind.name)}"), rows_of(kind))
+        if unknown := needed.difference(kind.name for kind in self.kinds):
+            raise LookupError(f"the tables of {', '.join(unknown)} were altered since the run began; abandon it")
+        failures = local_frame(plan.sparkSession, failures, struct(id=BIGINT, failure=STRING))
+        final = {"outcome": F.expr("nvl2(failure, 'failed', outcome)"), "problem": F.coalesce("failure", "problem")}
+        return plan.join(failures, "id", "left").withColumns(final).drop("failure")
+
+    def _load_kind(self, kind: RowKind, slices: DataFrame, rows: DataFrame) -> list[tuple[int, str]]:
+        run, spark = self.run, rows.sparkSession
+        load = StagedLoad(spark, self.target, kind.payload.names, run.remember(f"working-{kind.name}", working_name))
 
         def number_rows() -> DataFrame:
             numbers = f"id AS {SLICE_NUMBER}", f"monotonically_increasing_id() AS {ROW_NUMBER}"
-            return rows_of(self.kind).selectExpr("payload.*", *numbers)
+            return rows.selectExpr("payload.*", *numbers)
 
         def stage() -> None:
-            load.stage(run.step("numbered", number_rows).repartition(task_count(self.spark), ROW_NUMBER))
+            load.stage(run.step(f"numbered-{kind.name}", number_rows).repartition(task_count(spark), ROW_NUMBER))
             run.reached(ROWS_STAGED)
 
         def publish() -> list[tuple[int, str]]:
-            problems = load.publish(slices.selectExpr("id", ROWS_TO_LOAD).toLocalIterator())
+            entries = slices.selectExpr("id", f"{ROWS_TO_LOAD} AS rows", *TABLE, "listed", "current_template")
+            problems = load.publish(map(self.slice_load, entries.toLocalIterator()))
             run.reached(SLICES_PUBLISHED)
             return list(problems.items())
 
-        run.remember("staged", stage)
-        failures = local_frame(self.spark, run.remember("published", publish), struct(id=BIGINT, failure=STRING))
+        run.remember(f"staged-{kind.name}", stage)
+        failures = run.remember(f"published-{kind.name}", publish)
         load.discard()
-        final = {"outcome": F.expr("nvl2(failure, 'failed', outcome)"), "problem": F.coalesce("failure", "problem")}
-        return plan.join(failures, "id", "left").withColumns(final).drop("failure")
+        return failures
+
+
+class _TableRestorer(JdbcRestorer):
+    """Loads one source table into an existing table of any name."""
+
+    def __init__(self, target: JdbcTable, source_table: Key, kind: RowKind, run: Run, policies: Policies):
+        super().__init__(run, [kind], policies, Structure.STORED)
+        self.target, self.source_table, self.kind, self.spark = target, source_table, kind, run.root.spark
+
+    def metadata(self) -> tuple[DataFrame, DataFrame]:
+        return local_frame(self.spark, [self.source_table], LISTING), local_frame(self.spark, [], COLUMNS)
+
+    def hot_rows(self, screened: DataFrame) -> HotRows:
+        days = [day for (day,) in screened.where("refusal IS NULL").select("content_date").collect()]
+        names = (f"{literal(value)} AS {name}" for name, value in zip(TABLE, self.source_table))
+        return {self.kind: scan_days(self.spark, self.target, self.kind.date_column, days).selectExpr(*names, "*")}
+
+    def slice_load(self, entry: Row) -> SliceLoad:
+        return SliceLoad(entry.id, entry.rows)
+
+
+class _DatabaseRestorer(JdbcRestorer):
+    """Loads each source table under its own name. ``tables`` are those of them that exist, and the templates."""
+
+    def __init__(self, database: JdbcDatabase, tables: TableKinds, run: Run, policies: Policies, structure: Structure):
+        super().__init__(run, distinct_kinds(tables), policies, structure)
+        self.database, self.tables, self.target, self.spark = database, tables, database.any_table, database.spark
+
+    def metadata(self) -> tuple[DataFrame, DataFrame]:
+        return local_frame(self.spark, self.tables, LISTING), declared_columns(self.spark, self.tables)
+
+    def screen(self, entries: DataFrame, listing: DataFrame, columns: DataFrame) -> DataFrame:
+        """Also add the structure that each entry's table has or would get, and refuse it if there is none."""
+        kinds = [(*key, ".".join(key), kind.name) for key, kind in self.tables.items() if kind]
+        kinds = local_frame(self.spark, kinds, struct(**dict.fromkeys([*TABLE, "current_template", "_kind"], STRING)))
+        screened = super().screen(entries, listing, columns)
+        return (
+            screened.join(kinds.selectExpr(*TABLE, "_kind AS _now"), TABLE, "left")
+            .join(kinds.selectExpr("current_template", "_kind AS _later"), "current_template", "left")
+            .selectExpr(*screened.columns, f"IF(listed, _now, _later) AS {READ_AS}")
+            .withColumn("refusal", F.expr(f"nvl(refusal, nvl2({READ_AS}, NULL, 'no_table'))"))
+        )
+
+    def hot_rows(self, screened: DataFrame) -> HotRows:
+        days = named(first="min(content_date)", last="max(content_date)")
+        spans = screened.where("refusal IS NULL AND listed").groupBy(*TABLE, "date_column").agg(*days)
+        return self.database.scan([Span(*span) for span in spans.collect()]).rows
+
+    def slice_load(self, entry: Row) -> SliceLoad:
+        template = None if entry.listed else self.database.table(*entry.current_template.split(".", 1)).table
+        return SliceLoad(entry.id, entry.rows, self.database.table(entry.schemaname, entry.tblname).table, template)
+
+
+def restore_jdbc_database(
+    database: JdbcDatabase,
+    root: ArchiveRoot,
+    policies: Policies,
+    through: date | None,
+    as_of: datetime,
+    *,
+    policy_id: int | None = None,
+    entity: str | None = None,
+    structure: Structure = Structure.TEMPLATE,
+    listener: Listener | None = None,
+) -> RestoreReport:
+    """``jobs.restore.run_restore`` for the tables of a database.
+
+    A dropped table is cloned from its template in the transaction of its first slice, so it comes back only with rows.
+    Stored column types are Spark's and cannot stand in for a template here.
+    """
+    if Structure(structure) is Structure.STORED:
+        raise ValueError("a database table can be re-created only from a template")
+    as_of = as_utc(as_of)
+    selection = {"through": through, "as_of": as_of, "policy_id": policy_id, "entity": entity, "structure": structure}
+    arguments = {"database": database.identity, "policies": policies.to_json(), **selection}
+    with open_run(root, "restore-jdbc-database", arguments, listener) as run:
+        entries = restore_selection(root.catalog.read(), policies, through, policy_id, entity)
+        dated = {"date_column": f"nvl(date_column, {policies.setting('date_clmn')})", "as_of": literal(as_of)}
+        entries = entries.withColumns({name: F.expr(value) for name, value in dated.items()})
+        wanted = set()
+        for *key, old, current in entries.select(*TABLE, "restore_template", "current_template").distinct().collect():
+            wanted |= {tuple(key), *(tuple(template.split(".", 1)) for template in (old, current) if template)}
+        tables = database.kinds_of(wanted.intersection(database.tables({key[0] for key in wanted})))
+        return _DatabaseRestorer(database, tables, run, policies, structure).carry_out(entries)
 
 
 def restore_to_jdbc(
@@ -99,4 +190,4 @@ def restore_to_jdbc(
     with open_run(root, "restore-jdbc", arguments, listener) as run:
         current = restore_selection(root.catalog.read(), policies, through).join(entries.select("id"), "id")
         appended = current.withColumns({"blsingle_tbl_arch": F.lit(False), "as_of": F.expr(literal(as_of))})
-        return JdbcRestorer(target, (schemaname, tblname), kind, run, policies).carry_out(appended)
+        return _TableRestorer(target, (schemaname, tblname), kind, run, policies).carry_out(appended)

@@ -6,21 +6,24 @@ from datetime import date, datetime
 from functools import partial
 
 from coldshelf.database.jobs import archive_database, restore_database
-from coldshelf.database.source import SqlDatabase
 from coldshelf.jobs.archive import run_archive
+from coldshelf.jobs.by_database import Database
 from coldshelf.jobs.expire import mark_expired, run_expiry
+from coldshelf.jobs.jdbc_archive import archive_jdbc_database
+from coldshelf.jobs.jdbc_restore import restore_jdbc_database
 from coldshelf.jobs.journal import RootBusy, Run
 from coldshelf.jobs.purge import purge_verified, repair_double_restores
 from coldshelf.jobs.restore import run_restore
 from coldshelf.operators.policies import Policies
-from coldshelf.sources.hot import HotDatabase
 from coldshelf.sources.store import ArchiveRoot
 
 _JOBS = {
     "archive": run_archive,
     "archive-database": archive_database,
+    "archive-jdbc-database": archive_jdbc_database,
     "restore": run_restore,
     "restore-database": restore_database,
+    "restore-jdbc-database": restore_jdbc_database,
     "expire": run_expiry,
     "mark-expired": mark_expired,
     "purge": purge_verified,
@@ -28,7 +31,7 @@ _JOBS = {
 }
 
 
-def resume(root: ArchiveRoot, database: HotDatabase | SqlDatabase | None = None) -> list[Run]:
+def resume(root: ArchiveRoot, database: Database | None = None) -> list[Run]:
     """Finish the root's stopped runs with the policies and arguments that they began with, and return them.
 
     ``database`` is needed for runs that had one. Jobs that were given frames are resumed by calling them again.
@@ -39,7 +42,7 @@ def resume(root: ArchiveRoot, database: HotDatabase | SqlDatabase | None = None)
     return stopped
 
 
-def _start_again(run: Run, database: HotDatabase | SqlDatabase | None) -> None:
+def _start_again(run: Run, database: Database | None) -> None:
     root = run.root
     job, arguments = run.request["job"], run.request["arguments"]
     if job not in _JOBS or ("database" in arguments and database is None):

@@ -8,10 +8,9 @@ from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 
-from coldshelf.database.jobs import archive_database
-from coldshelf.database.source import SqlDatabase
 from coldshelf.functions.sql_text import literal, named, one_of
 from coldshelf.jobs.archive import run_archive
+from coldshelf.jobs.by_database import Database, archive_job_for
 from coldshelf.jobs.expire import run_expiry
 from coldshelf.jobs.recovery import resume
 from coldshelf.joins import union_all
@@ -27,7 +26,7 @@ log = logging.getLogger(__name__)
 
 
 def run_scheduled(
-    database: HotDatabase | SqlDatabase,
+    database: Database,
     root: ArchiveRoot,
     policies: Policies,
     schedules: Sequence[Schedule],
@@ -50,8 +49,7 @@ def run_scheduled(
         log.warning("finished the stopped run %s first", stopped.name)
     as_of = datetime.combine(run_date, time())
     running = running_on(root.spark, schedules, run_date)
-    archive = archive_database if isinstance(database, SqlDatabase) else run_archive
-    archived = archive(database, root, policies, as_of, purge=purge, policy_ids=running).slices
+    archived = archive_job_for(database)(database, root, policies, as_of, purge=purge, policy_ids=running).slices
     expired = run_expiry(root, policies, as_of).expired
 
     report = policies.ids().selectExpr("data_id", f"{one_of('data_id', sorted(running))} AS ran")

@@ -2,20 +2,50 @@
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row, SparkSession
 
+# Constants of java.sql: two isolation levels, and the delete rules RESTRICT and NO ACTION of a foreign key.
+_REPEATABLE_READ, _SERIALIZABLE = 4, 8
+_HARMLESS_DELETE_RULES = {"1", "3"}
+
+REJECTIONS = ("22", "23", "42")
+"""SQLSTATE classes that concern one table or slice: data exception, constraint violation, name or access rule."""
+
+_TABLE_TYPES = ("TABLE", "PARTITIONED TABLE")
+
+
+def sql_state(error: Py4JJavaError, *classes: str) -> str:
+    """The SQLSTATE of an error if it is in one of the classes. Any other error is raised again."""
+    cause = error.java_exception
+    state = cause.getSQLState() if "getSQLState" in dir(cause) else None
+    if not (state or "").startswith(classes):
+        raise error
+    return state
+
+
+class WrongCount(Exception):
+    """A statement changed more or fewer rows than it should have."""
+
 
 class Connection:
-    """Runs statements whose rows stay inside the database."""
+    """Runs statements whose rows stay inside the database, and reads its metadata."""
 
     def __init__(self, connection):
         self._connection = connection
         connection.setAutoCommit(False)
 
+    def repeat_reads(self) -> None:
+        """From now on, a transaction cannot delete a row that someone has changed since it read that row."""
+        is_offered = self._connection.getMetaData().supportsTransactionIsolationLevel(_REPEATABLE_READ)
+        self._connection.setTransactionIsolation(_REPEATABLE_READ if is_offered else _SERIALIZABLE)
+
     @contextmanager
     def transaction(self) -> Iterator[None]:
         try:
@@ -25,14 +55,91 @@ class Connection:
             raise
         self._connection.commit()
 
-    def execute(self, statement: str) -> int:
+    @contextmanager
+    def savepoint(self) -> Iterator[None]:
+        """A part of a transaction that can fail by itself."""
+        mark = self._connection.setSavepoint()
+        try:
+            yield
+        except Exception:
+            self._connection.rollback(mark)
+            raise
+
+    def execute(self, statement: str, expect_rows: int | None = None) -> int:
         """The number of rows that a statement changed."""
         with closing(self._connection.createStatement()) as handle:
-            return handle.executeLargeUpdate(statement)
+            changed = handle.executeLargeUpdate(statement)
+        if expect_rows not in (None, changed):
+            raise WrongCount(f"{changed} rows instead of {expect_rows}")
+        return changed
 
-    def finds(self, query: str) -> bool:
+    def first(self, query: str) -> list[str | None] | None:
+        """The first row of a query, as texts."""
         with closing(self._connection.createStatement()) as handle:
-            return handle.executeQuery(query).next()
+            handle.setMaxRows(1)
+            rows = handle.executeQuery(query)
+            return next(_texts(rows, range(1, rows.getMetaData().getColumnCount() + 1)), None)
+
+    def finds(self, query: str) -> bool:
+        return self.first(query) is not None
+
+    def has_table(self, table: str) -> bool:
+        """Whether a table can be queried. Like the metadata calls, this is a transaction of its own."""
+        try:
+            with self.transaction():
+                self.first(f"SELECT 1 FROM {table} WHERE 1 = 0")
+        except Py4JJavaError as error:
+            return not sql_state(error, "42")
+        return True
+
+    def tables(self, schemaname: str) -> list[str]:
+        """The tables of a schema, without its views."""
+        with self.transaction():
+            found = self._connection.getMetaData().getTables(None, schemaname, "%", None)
+            found = list(_texts(found, ["TABLE_SCHEM", "TABLE_NAME", "TABLE_TYPE"]))
+        return [name for schema, name, sort in found if schema == schemaname and sort in _TABLE_TYPES]
+
+    def cascades(self, schemaname: str, tblname: str) -> bool:
+        """Whether a foreign key makes deleting from a table remove or change other rows too."""
+        with self.transaction():
+            keys = self._connection.getMetaData().getExportedKeys(None, schemaname, tblname)
+            return not {rule for (rule,) in _texts(keys, ["DELETE_RULE"])} <= _HARMLESS_DELETE_RULES
+
+
+def _texts(rows, columns: Sequence[int | str]) -> Iterator[list[str | None]]:
+    while rows.next():
+        yield [rows.getString(column) for column in columns]
+
+
+class Receipts:
+    """A working table that notes the slices that are done, in the very transactions that do them."""
+
+    def __init__(self, connection: Connection, name: str):
+        self._connection, self.table = connection, f"{name}_done"
+
+    def create(self) -> None:
+        self._connection.execute(f"CREATE TABLE {self.table} (slice_number DECIMAL(19) PRIMARY KEY)")
+
+    def __contains__(self, number: int) -> bool:
+        return self._connection.finds(f"SELECT 1 FROM {self.table} WHERE slice_number = {number:d}")
+
+    def add(self, number: int) -> None:
+        self._connection.execute(f"INSERT INTO {self.table} VALUES ({number:d})")
+
+    def discard(self, *other_working_tables: str) -> None:
+        """Call it only once the outcome is stored elsewhere."""
+        for table in filter(self._connection.has_table, [*other_working_tables, self.table]):
+            with self._connection.transaction():
+                self._connection.execute(f"DROP TABLE {table}")
+
+
+def working_name() -> str:
+    """A new name for the working tables of one run."""
+    return f"coldshelf_{uuid.uuid4().hex[:10]}"
+
+
+def is_working_table(tblname: str) -> bool:
+    return bool(re.fullmatch("coldshelf_[0-9a-f]{10}_(rows|done)", tblname.lower()))
 
 
 @dataclass(frozen=True)

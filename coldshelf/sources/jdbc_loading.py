@@ -9,35 +9,23 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import replace
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from coldshelf.sources.jdbc import Connection, JdbcTable
+from coldshelf.sources.jdbc import REJECTIONS, Connection, JdbcTable, Receipts, WrongCount, sql_state
 
 SLICE_NUMBER, ROW_NUMBER, _COPY = "_slice", "_row", "_copy"
 
-# SQLSTATE classes for which a slice's own values are to blame: data exception, constraint violation.
-_REJECTIONS = ("22", "23")
 
+class SliceLoad(NamedTuple):
+    """A staged slice. It can go to another ``table`` with the same columns, cloned from a ``template`` if missing."""
 
-class _WrongCount(Exception):
-    """Rolls a slice's transaction back."""
-
-
-def _state(error: Py4JJavaError) -> str:
-    return error.java_exception.getSQLState() or ""
-
-
-def _exists(connection: Connection, table: str) -> bool:
-    try:
-        with connection.transaction():
-            connection.finds(f"SELECT 1 FROM {table} WHERE 1 = 0")
-    except Py4JJavaError as error:
-        if not _state(error).startswith("42"):
-            raise
-        return False
-    return True
+    number: int
+    rows: int
+    table: str | None = None
+    template: str | None = None
 
 
 class StagedLoad:
@@ -45,7 +33,7 @@ class StagedLoad:
 
     def __init__(self, spark: SparkSession, target: JdbcTable, columns: Iterable[str], name: str):
         self._spark, self._target = spark, target
-        self._staging, self._receipts = replace(target, table=f"{name}_rows"), f"{name}_done"
+        self._staging, self._name = replace(target, table=f"{name}_rows"), name
         self._columns = ", ".join(target.quoted(spark, column) for column in columns)
         self._keys = [target.quoted(spark, column) for column in (SLICE_NUMBER, ROW_NUMBER, _COPY)]
 
@@ -55,40 +43,44 @@ class StagedLoad:
         marked = rows.selectExpr("*", f"double(reflect('java.lang.Math', 'random')) AS {_COPY}")
         marked.write.jdbc(self._staging.url, self._staging.table, "append", dict(self._staging.properties))
 
-    def publish(self, slices: Iterable[tuple[int, int]]) -> dict[int, str]:
-        """Move each slice, given by its number and its rows, into the target. Returns why some were rolled back."""
+    def publish(self, slices: Iterable[tuple]) -> dict[int, str]:
+        """Move each slice, given as a ``SliceLoad``, into its table. Returns why some were rolled back."""
         with self._target.connect(self._spark) as connection:
-            if not _exists(connection, self._receipts):
-                staging = self._staging.table
+            receipts, staging = Receipts(connection, self._name), self._staging.table
+            if not connection.has_table(receipts.table):
                 with connection.transaction():
-                    connection.execute(f"CREATE TABLE {self._receipts} (slice_number DECIMAL(19) PRIMARY KEY)")
+                    receipts.create()
                     connection.execute(f"CREATE INDEX {staging}_key ON {staging} ({', '.join(self._keys)})")
-            problems = ((number, self._move(connection, number, rows)) for number, rows in slices)
+            loads = (SliceLoad(*described) for described in slices)
+            problems = ((load.number, self._move(connection, receipts, load)) for load in loads)
             return {number: problem for number, problem in problems if problem}
 
-    def _move(self, connection: Connection, number: int, rows: int) -> str | None:
-        staging, (part, row, copy) = self._staging.table, self._keys
+    def _move(self, connection: Connection, receipts: Receipts, load: SliceLoad) -> str | None:
+        table, staging, (part, row, copy) = load.table or self._target.table, self._staging.table, self._keys
         earlier_copy = f"b.{part} = a.{part} AND b.{row} = a.{row} AND b.{copy} < a.{copy}"
-        insert = f"""INSERT INTO {self._target.table} ({self._columns}) SELECT {self._columns} FROM {staging} a
-            WHERE a.{part} = {number:d} AND NOT EXISTS (SELECT 1 FROM {staging} b WHERE {earlier_copy})"""
+        insert = f"""INSERT INTO {table} ({self._columns}) SELECT {self._columns} FROM {staging} a
+            WHERE a.{part} = {load.number:d} AND NOT EXISTS (SELECT 1 FROM {staging} b WHERE {earlier_copy})"""
+        is_missing = load.template and not connection.has_table(table)
         try:
             with connection.transaction():
-                if not connection.finds(f"SELECT 1 FROM {self._receipts} WHERE slice_number = {number:d}"):
-                    connection.execute(f"INSERT INTO {self._receipts} VALUES ({number:d})")
-                    if connection.execute(insert) != rows:
-                        raise _WrongCount
-        except _WrongCount:
+                if load.number not in receipts:
+                    receipts.add(load.number)
+                    if is_missing:
+                        connection.execute(self._clone(table, load.template))
+                    connection.execute(insert, load.rows)
+        except WrongCount:
             return "count_mismatch"
         except Py4JJavaError as error:
-            if not _state(error).startswith(_REJECTIONS):
-                raise
-            return f"rejected: {_state(error)}"
+            return f"rejected: {sql_state(error, *REJECTIONS)}"
         return None
 
+    def _clone(self, table: str, template: str) -> str:
+        """Standard SQL copies the columns with their order and types. PostgreSQL can copy keys and indexes too."""
+        if self._target.url.startswith("jdbc:postgresql:"):
+            return f"CREATE TABLE {table} (LIKE {template} INCLUDING ALL)"
+        return f"CREATE TABLE {table} AS SELECT * FROM {template} WITH NO DATA"
+
     def discard(self) -> None:
         """Drop the working tables. Call it only once the outcome is stored elsewhere."""
         with self._target.connect(self._spark) as connection:
-            for table in (self._staging.table, self._receipts):
-                if _exists(connection, table):
-                    with connection.transaction():
-                        connection.execute(f"DROP TABLE {table}")
+            Receipts(connection, self._name).discard(self._staging.table)

@@ -74,11 +74,17 @@ def _spell_instant(microseconds: int) -> str:
     return f"{{ts '{datetime.min + timedelta(microseconds=microseconds)}'}}"
 
 
+def even_share(spark: SparkSession, rows: int) -> int:
+    """How many of so many rows a task should read to keep the whole cluster busy."""
+    return min(max(rows // task_count(spark), MIN_TASK_ROWS), MAX_TASK_ROWS)
+
+
 class DayRanges:
     """Plans the predicates of one table. ``tie_column`` defaults to its first integer column."""
 
     def __init__(self, spark: SparkSession, source: JdbcTable, date_column: str, tie_column: str | None = None):
-        self._spark, self._source, schema = spark, source, source.read(spark).schema
+        self._spark, self._source = spark, source
+        self.schema = schema = source.read(spark).schema
         is_date = isinstance(schema[date_column].dataType, DateType)
         self._day_length = 1 if is_date else _DAY_MICROSECONDS
         self._time = _Axis(source.quoted(spark, date_column), _spell_day if is_date else _spell_instant)
@@ -87,16 +93,28 @@ class DayRanges:
 
     def predicates(self, days: Iterable[date], task_rows: int | None = None) -> list[str]:
         """At least one for each day. By default, ``task_rows`` is such that the days keep the whole cluster busy."""
-        starts = ((day - date.min).days * self._day_length for day in sorted(set(days)))
-        days = self._counted(self._time, [_Cell(start, start + self._day_length) for start in starts])
-        even_share = sum(day.rows for day in days) // task_count(self._spark)
-        task_rows = task_rows or min(max(even_share, MIN_TASK_ROWS), MAX_TASK_ROWS)
+        days = self._counted(self._time, [self._days(day, day) for day in sorted(set(days))])
+        task_rows = task_rows or even_share(self._spark, sum(day.rows for day in days))
         places = self._histogram([day for day in days if day.rows > task_rows], max(task_rows // _CELLS_PER_TASK, 1))
         by_day = groupby(places, lambda place: place[0].instant // self._day_length * self._day_length)
         cuts = {start: _even_cuts(list(places), task_rows) for start, places in by_day}
         ranges = (pair for day in days for pair in pairwise([_Cut(day.low), *cuts.get(day.low, []), _Cut(day.high)]))
         return [self._predicate(*pair) for pair in ranges]
 
+    def span(self, first: date, last: date) -> str:
+        """One predicate for all the days from the first to the last."""
+        return self._time.between(*self._days(first, last)[:2])
+
+    def span_parts(self, first: date, last: date, rows: int, task_rows: int) -> list[str]:
+        """The ``span``, which has about so many ``rows``, in even parts. Small days share one; large ones are cut."""
+        whole, cuts = self._days(first, last)._replace(rows=rows), []
+        if rows > task_rows:
+            cuts = _even_cuts(list(self._histogram([whole], max(task_rows // _CELLS_PER_TASK, 1))), task_rows)
+        return [self._predicate(*pair) for pair in pairwise([_Cut(whole.low), *cuts, _Cut(whole.high)])]
+
+    def _days(self, first: date, last: date) -> _Cell:
+        return _Cell((first - date.min).days * self._day_length, ((last - date.min).days + 1) * self._day_length)
+
     def _counted(self, axis: _Axis, cells: Sequence[_Cell]) -> list[_Cell]:
         """Ordered cells with their rows. Only the counts leave the database."""
 
