@@ -190,3 +190,29 @@ def apply_quality_rules(
     columns = {name: found[name] for name in ("text", *_MEASURES)}
     columns |= {"base_failed": failed, "kept": ~failed & ~depleted}
     return annotate(docs, rare, text_key=_document_key(host), **columns)
+
+
+def _spellings(texts: pa.Array, wanted: pa.Array) -> pa.Array:
+    """For each text, a line of it for each of its wanted hashes."""
+    lines = (dict(zip(line_hashes(text), text.split("\n"))) for text in texts.to_pylist())
+    spelled = [[by_hash[key] for key in keys] for by_hash, keys in zip(lines, wanted.to_pylist())]
+    return pa.array(spelled, pa.list_(pa.string()))
+
+
+def list_boilerplate(docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
+    """What ``apply_quality_rules`` would remove, so that its limits can be judged before they are applied.
+
+    Gives a row for each ``host`` and boilerplate line, with the number of its ``documents`` and the ``line`` as one of
+    them spells it. Documents are counted in the same way, so null texts, repeated rows and empty tables add nothing.
+    Only that one document of each line is split into lines again.
+    """
+    profiles = _profiles(docs, host)
+    lines = profiles.selectExpr("host", "explode(lines) AS line", "text_key")
+    witnesses = lines.groupBy("host", "line").agg(*named(text_key="min(text_key)"))
+    wanted = _boilerplate(profiles, rules).join(witnesses, ["host", "line"]).groupBy("text_key")
+    wanted = settle(wanted.agg(*named(lines="collect_list(struct(line, documents))")), "witnesses")
+    texts = docs.select(*named(text_key=_document_key(host), host=identifier(host), text="make_valid_utf8(text)"))
+    texts = texts.join(broadcast_if_small(wanted.select("text_key")), "text_key", "left_semi").distinct()
+    spelled = F.arrow_udf(_spellings, "array<string>")("text", "lines.line").alias("line")
+    listed = texts.join(wanted, "text_key").select("host", spelled, "lines.documents")
+    return listed.selectExpr("host", "inline(arrays_zip(line, documents))")

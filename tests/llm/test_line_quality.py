@@ -7,7 +7,7 @@ from fractions import Fraction
 import pytest
 
 from coldshelf import joins
-from coldshelf.llm.line_quality import BROADCAST_LINES, QualityRules, apply_quality_rules
+from coldshelf.llm.line_quality import BROADCAST_LINES, QualityRules, apply_quality_rules, list_boilerplate
 from tests.llm.corpus import assert_extras_kept, prose, with_clashing
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -92,5 +92,14 @@ def test_texts_meet_no_join_however_many_share_a_line(spark, monkeypatch, capsys
     assert not re.search("Join|Exchange", capsys.readouterr().out)
 
 
+def test_the_list_of_boilerplate_has_each_removed_line_once(spark):
+    rows = [(n, "a", f"{'x' * (n + 1)}\nHome | Contact\n\n© {2000 + n} ACME\nHOME contact") for n in range(12)]
+    rows += [(n, None, f"© {n} Acme") for n in range(3)] + [(20, "b", "Home | Contact"), (21, "a", None), *rows[:5]]
+    docs = with_clashing(spark.createDataFrame(rows, "doc_id long, line string, text string").coalesce(2))
+    found = [(host, normalised(line), documents) for host, line, documents in list_boilerplate(docs, "line").collect()]
+    assert Counter(found) == Counter([("a", "home contact", 12), ("a", "© 0 acme", 12), (None, "© 0 acme", 3)])
+    assert list_boilerplate(docs.limit(0), "line").collect() == []
+
+
 def test_an_empty_table(spark):
     assert run(spark, []) == []
