@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable
 
 import numpy as np
-import xxhash
 
 from coldshelf.llm.words import Words
 
@@ -18,10 +16,10 @@ class NgramTable:
     half full. One stays in a slot only if its bytes are those of the slot's n-gram, so equal keys merge nothing.
     """
 
-    def __init__(self, grams: Words, n_buckets: int, key_of: Callable[[bytes], int] = xxhash.xxh64_intdigest):
+    def __init__(self, grams: Words, n_buckets: int, keys: np.ndarray | None = None):
         self._grams, self._n_buckets = grams, n_buckets
         waiting = np.arange(len(grams.starts))
-        wanted = np.fromiter(map(key_of, grams.spelled(waiting)), np.uint64, len(waiting))
+        wanted = grams.xxhash64() if keys is None else keys
         capacity = 1 << (2 * len(wanted)).bit_length()
         owners, self.keys = np.full(capacity, -1), np.zeros(capacity, np.uint64)
         self.slots = (wanted & np.uint64(capacity - 1)).view(np.int64)

@@ -8,6 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 _SPACE = ord(" ")
 
@@ -19,6 +20,12 @@ _PUNCTUATION = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else _SPACE for
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+# The five primes of XXH64, and the length from which it reads its input in stripes.
+_P1, _P2, _P3, _P4, _P5 = np.array(
+    [0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64
+)
+_STRIPE_BYTES = 32
+
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -32,6 +39,10 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def _rotated(values: np.ndarray, bits: int) -> np.ndarray:
+    return values << bits | values >> 64 - bits
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """``arange(start, start + length)`` of each pair, concatenated."""
     return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
@@ -113,8 +124,30 @@ class Words(NamedTuple):
         hashes[long] += np.add.reduceat(placed, np.cumsum(further) - further)
         return hashes
 
+    def xxhash64(self) -> np.ndarray:
+        """XXH64 of each word, with seed 0. Nearly all are shorter than a stripe, and take its steps together."""
+        lengths = self.ends - self.starts
+        keys, long = lengths.view(np.uint64) + _P5, np.flatnonzero(lengths >= 8)
+        for done in range(0, _STRIPE_BYTES - 8, 8):
+            lanes = _rotated(self._read(self.starts[long] + done, 8) * _P2, 31) * _P1
+            keys[long] = _rotated(keys[long] ^ lanes, 27) * _P1 + _P4
+            long = long[lengths[long] >= done + 16]
+        tails, half = self._read(self.starts + (lengths & ~7), 8), np.flatnonzero(lengths & 4 > 0)
+        keys[half] = _rotated(keys[half] ^ (tails[half] & 0xFFFFFFFF) * _P1, 23) * _P2 + _P3
+        tails[half] >>= 32
+        for byte in range(3):
+            more = np.flatnonzero(lengths & 3 > byte)
+            keys[more] = _rotated(keys[more] ^ (tails[more] >> 8 * byte & 0xFF) * _P5, 11) * _P1
+        keys = (keys ^ keys >> 33) * _P2
+        keys = (keys ^ keys >> 29) * _P3
+        keys ^= keys >> 32
+        keys[long] = np.fromiter(map(xxhash.xxh64_intdigest, self.spelled(long)), np.uint64, len(long))
+        return keys
+
     def ngrams(self, longest: int) -> Words:
         """All runs of 1 to ``longest`` words of one text, joined by single spaces, in the order of their first word."""
+        if longest == 1:
+            return self
         lengths, each = self.ends - self.starts, np.arange(len(self.starts))
         ends, runs = np.cumsum(lengths + 1) - 1, np.minimum(np.repeat(self.first[1:], self.counts) - each, longest)
         data, first = b" ".join([*self.data.split(), b" " * 8]), np.append(0, np.cumsum(runs))[self.first]

@@ -5,6 +5,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
@@ -54,11 +55,21 @@ def figures(found):
     return Counter((row.doc_id, row.n_features, row.weight, row.score, row["rank"]) for row in found)
 
 
+def test_the_keys_are_xxhash64_at_every_length():
+    rng = random.Random(3)
+    texts = [" ".join("".join(rng.choices("az09é", k=length)) for length in range(1, 70)) for _ in range(20)]
+    grams = Words.ascii_folded(pa.array([*texts, None, "abcdefgh"]))
+    table = NgramTable(grams, 7)
+    assert table.keys[table.slots].tolist() == list(map(xxhash.xxh64_intdigest, grams.spelled(slice(None))))
+    assert len(Words.ascii_folded(pa.array([""])).xxhash64()) == 0
+
+
 @pytest.mark.parametrize("key_of", [xxhash.xxh64_intdigest, len, lambda gram: 2**64 - 1])
 def test_the_table_keeps_different_ngrams_apart_whatever_their_keys(key_of):
     texts = ["a b A b abcdefgh1 abcdefgh2 abcdefgh", None, "", f"{'x' * 40}y {'x' * 40}z é É b", "solo"]
     grams = Words.ascii_folded(pa.array(texts)).ngrams(3)
-    table, spelled = NgramTable(grams, 7, key_of), list(grams.spelled(slice(None)))
+    spelled = list(grams.spelled(slice(None)))
+    table = NgramTable(grams, 7, np.fromiter(map(key_of, spelled), np.uint64))
     counts = Counter(gram for text in texts for gram in grams_of(text, 3))
     assert Counter(spelled) == counts and len(set(table.slots)) == len(counts)
     assert table.counts[table.slots].tolist() == [counts[gram] for gram in spelled]
