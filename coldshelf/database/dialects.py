@@ -32,10 +32,17 @@ class Dialect(ABC):
 
     placeholder: str
 
+    shards = 1
+    """The number of parts that each schema is kept in. A table lies in part ``crc32(lower(name)) % shards``."""
+
     @abstractmethod
     def connect(self, schema: str) -> Any:
         """A DB-API connection in UTC that can reach the schema and opens transactions implicitly."""
 
+    def connect_shard(self, schema: str, shard: int) -> Any:
+        """Such a connection for the tables of one shard."""
+        return self.connect(schema)
+
     @abstractmethod
     def table(self, schema: str, name: str) -> str: ...
 
@@ -149,14 +156,21 @@ class Sqlite(Dialect):
 
     Dates and timestamps are stored as archive text in UTC, which sorts in time order. The time limit applies to
     waiting for a lock.
+
+    SQLite goes through all tables of a file to create or drop one, and takes one writer per file. A large schema is
+    therefore best kept in several files, its ``shards``. A row condition can then name no other table.
     """
 
     folder: str
     statement_seconds: float = STATEMENT_SECONDS
+    shards: int = 1
     placeholder = "?"
 
     def connect(self, schema: str) -> Any:
-        path = f"{self.folder}/{quote(schema, safe='')}.db"
+        return self.connect_shard(schema, 0)
+
+    def connect_shard(self, schema: str, shard: int) -> Any:
+        path = f"{self.folder}/{quote(schema, safe='')}{f'@{shard}' if shard else ''}.db"
         connection = sqlite3.connect(path, timeout=self.statement_seconds, isolation_level="IMMEDIATE")
         connection.create_function("crc32", 1, zlib.crc32, deterministic=True)
         return connection

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from coldshelf.database import statements
 from coldshelf.database.dialects import Dialect, quoted
-from coldshelf.database.statements import Work
+from coldshelf.database.statements import SHARD, Work
 from coldshelf.functions import archive_text
 from coldshelf.functions.sql_text import any_of, array_of, choose, identifier, literal, named, one_of
 from coldshelf.schemas import BIGINT, COLUMNS, SLICE, STRING, TABLE, RowKind, struct
@@ -67,20 +67,36 @@ class SqlDatabase:
         return SqlDatabase(self.spark, self.dialect, [*self.kinds, *more], self.business_tables, self.connections)
 
     def send(
-        self, work: Work, items: DataFrame, by: Sequence[str], result: T.StructType, order: Sequence[str] = ()
+        self,
+        work: Work,
+        items: DataFrame,
+        by: Sequence[str],
+        result: T.StructType,
+        order: Sequence[str] = (),
+        whole_shards: bool = False,
     ) -> DataFrame:
-        """Spread ``items`` over the connections ``by`` some columns. The work is done when the result is computed."""
-        spread = items.repartition(self.connections, *by).sortWithinPartitions(*by, *order)
+        """Spread ``items`` over the connections ``by`` some columns. The work is done when the result is computed.
+
+        With ``whole_shards``, no two connections share a shard. An item that names no table goes to every shard.
+        """
+        shards, place = self.dialect.shards, ["schemaname", SHARD]
+        shard = f"crc32(lower(tblname)) % {shards}" if "tblname" in by else f"explode(sequence(0, {shards - 1}))"
+        spread = (
+            items.selectExpr("*", f"{shard} AS {SHARD}")
+            .repartition(self.connections, *(place if whole_shards else by))
+            .sortWithinPartitions(SHARD, *by, *order)
+        )
         return map_rows(spread, partial(statements.per_schema, self.dialect, work), result, statements.items_of)
 
     def change(self, work: Work, items: DataFrame, by: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
         """``send`` for work that answers each item with its keys and the ``problem`` that undid it, if any."""
-        return self.send(work, items, by, T.StructType([*items.select(*by).schema, *struct(problem=STRING)]), order)
+        result = T.StructType([*items.select(*by).schema, *struct(problem=STRING)])
+        return self.send(work, items, by, result, order)
 
     def columns(self, schemas: Iterable[str]) -> DataFrame:
         """The declared columns of all tables in the given schemas, with the database's own type names."""
         wanted = self.spark.sql(f"SELECT explode({array_of(sorted(set(schemas)))}) AS schemaname")
-        return self.send(statements.list_columns, wanted, ["schemaname"], COLUMNS)
+        return self.send(statements.list_columns, wanted, ["schemaname"], COLUMNS, whole_shards=True)
 
     def describe(self, columns: DataFrame) -> DataFrame:
         """Per table: its column ``names``, its ``kind``, how to select its payload, and whether that ``fits``.

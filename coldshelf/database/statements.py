@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator
 from contextlib import closing
 from datetime import timedelta
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter, methodcaller
 from typing import Any
 
@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 
 from coldshelf.database.dialects import LEDGER, Dialect, quoted
 
+SHARD = "_shard"
+
 _FETCH_ROWS = 10_000
 
 Work = Callable[[Dialect, Any, Iterator[dict]], Iterator[dict]]
@@ -28,22 +30,23 @@ class Mismatch(Exception):
 
 
 def per_schema(dialect: Dialect, work: Work, items: Iterator[dict]) -> Iterator[dict]:
-    """Run ``work`` with one connection for each run of items with the same ``schemaname``."""
-    for schema, group in groupby(items, itemgetter("schemaname")):
-        with closing(dialect.connect(schema)) as connection:
+    """Run ``work`` with one connection for each run of items with the same ``schemaname`` and ``SHARD``."""
+    for place, group in groupby(items, lambda item: (item["schemaname"], item.get(SHARD) or 0)):
+        with closing(dialect.connect_shard(*place)) as connection:
             yield from work(dialect, connection, group)
 
 
 def items_of(batch: pa.RecordBatch) -> Iterator[dict]:
-    """A batch's rows as items, except that a run of rows that have ``texts`` is one item with all of these."""
+    """A batch's rows as items, except that a run of rows that differ only in their ``texts`` is one item with all."""
     if "texts" not in batch.schema.names:
         yield from batch.to_pylist()
         return
-    runs = pc.run_end_encode(batch["texts"].is_valid())
-    ends = runs.run_ends.to_pylist()
-    for start, end, has_texts in zip([0, *ends], ends, runs.values.to_pylist()):
-        run = batch[start:end]
-        yield from [run[:1].to_pylist()[0] | {"texts": run["texts"]}] if has_texts else run.to_pylist()
+    texts, facts = batch["texts"], batch.drop_columns("texts")
+    keys = [texts.is_valid(), *(column for column in facts.columns if not pa.types.is_nested(column.type))]
+    borders = {end for key in keys for end in pc.run_end_encode(key).run_ends.to_pylist()}
+    borders = sorted({0, *borders, *pc.indices_nonzero(texts.is_null()).to_pylist()})
+    for item, (start, end) in zip(facts.take(pa.array(borders[:-1], pa.int64())).to_pylist(), pairwise(borders)):
+        yield item | {"texts": texts[start:end] if texts[start].is_valid else None}
 
 
 def _chunks(cursor: Any) -> Iterator[list[tuple]]:
