@@ -35,6 +35,9 @@ class Dialect(ABC):
     shards = 1
     """The number of parts that each schema is kept in. A table lies in part ``crc32(lower(name)) % shards``."""
 
+    single_writer = False
+    """Whether a transaction keeps all other writers from its whole shard."""
+
     @abstractmethod
     def connect(self, schema: str) -> Any:
         """A DB-API connection in UTC that can reach the schema and opens transactions implicitly."""
@@ -165,6 +168,7 @@ class Sqlite(Dialect):
     statement_seconds: float = STATEMENT_SECONDS
     shards: int = 1
     placeholder = "?"
+    single_writer = True
 
     def connect(self, schema: str) -> Any:
         return self.connect_shard(schema, 0)

@@ -89,9 +89,12 @@ class SqlDatabase:
         return map_rows(spread, partial(statements.per_schema, self.dialect, work), result, statements.items_of)
 
     def change(self, work: Work, items: DataFrame, by: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-        """``send`` for work that answers each item with its keys and the ``problem`` that undid it, if any."""
+        """``send`` for work that answers each item with its keys and the ``problem`` that undid it, if any.
+
+        Where a shard takes one writer, more would only wait, and read all its definitions again whenever one changes.
+        """
         result = T.StructType([*items.select(*by).schema, *struct(problem=STRING)])
-        return self.send(work, items, by, result, order)
+        return self.send(work, items, by, result, order, whole_shards=self.dialect.single_writer)
 
     def columns(self, schemas: Iterable[str]) -> DataFrame:
         """The declared columns of all tables in the given schemas, with the database's own type names."""
