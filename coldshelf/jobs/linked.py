@@ -7,10 +7,12 @@ purged first and restored last, so even amid a stopped run no detail row is with
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import cached_property, partial
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +23,13 @@ from coldshelf.functions.sql_text import identifier, literal, named
 from coldshelf.jobs.archive import Archiver, ArchiveReport, ArchiveRequest
 from coldshelf.jobs.journal import Listener, Run, open_run
 from coldshelf.jobs.restore import ROWS_TO_LOAD, TABLE_LOADED, Restorer, RestoreReport
-from coldshelf.joins import broadcast_if_small, local_frame
+from coldshelf.joins import broadcast_if_small, is_small, local_frame
 from coldshelf.operators.catalog import restore_selection
 from coldshelf.operators.policies import Policies, Policy
 from coldshelf.operators.selection import listed_tables
 from coldshelf.plans.restore import LOADED, STAMPED, Structure
-from coldshelf.schemas import COLUMNS, DATE, LISTING, READ_AS, SLICE, TABLE, RowKind, struct
+from coldshelf.schemas import COLUMNS, DATE, LISTING, READ_AS, SLICE, STRING, TABLE, RowKind, struct
+from coldshelf.sources.folders import path_of
 from coldshelf.sources.hot import HotRows, Snapshot
 from coldshelf.sources.scratch import stage
 from coldshelf.sources.store import ArchiveRoot
@@ -36,6 +39,16 @@ LINKED_DAY = "linked_day"
 TABLE_PURGED = "table_purged"
 
 
+class Dating(NamedTuple):
+    """What adds ``LINKED_DAY`` to a table's rows, and whether it ``shuffles`` them for that."""
+
+    add_day: Callable[[DataFrame], DataFrame]
+    shuffles: bool = False
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return self.add_day(rows)
+
+
 @dataclass(frozen=True)
 class LinkedTables:
     """Named ``tables``, of which the ``parent`` is dated by its ``date_column``.
@@ -83,19 +96,21 @@ class LinkedTables:
     def snapshot(self) -> Snapshot:
         return {name: table.current().files for name, table in self.tables.items()}
 
-    def dating(self, snapshot: Snapshot, wanted: str = "true") -> dict[str, Callable[[DataFrame], DataFrame]]:
+    def dating(self, snapshot: Snapshot, wanted: str = "true") -> dict[str, Dating]:
         """For each table, what adds ``LINKED_DAY`` to its rows. Details get only the days that are ``wanted``."""
         day = f"CAST({identifier(self.date_column)} AS date)"
         parents = self.tables[self.parent].read(snapshot[self.parent])
 
-        def through(link: Mapping[str, str]) -> Callable[[DataFrame], DataFrame]:
+        def through(link: Mapping[str, str]) -> Dating:
             keys = parents.groupBy(*named(**{own: identifier(theirs) for own, theirs in link.items()}))
             days = keys.agg(*named(**{LINKED_DAY: f"IF(count({day}) = count(*), max({day}), NULL)"})).where(wanted)
-            days = broadcast_if_small(stage(days, "days"))
-            return lambda rows: rows.join(days, list(link), "left")
+            days = stage(days, "days")
+            count = days.count()
+            facts = broadcast_if_small(days, count)
+            return Dating(lambda rows: rows.join(facts, list(link), "left"), shuffles=not is_small(count))
 
         dated = {name: through(link) for name, link in self.links.items()}
-        return {self.parent: lambda rows: rows.selectExpr("*", f"{day} AS {LINKED_DAY}"), **dated}
+        return {self.parent: Dating(lambda rows: rows.selectExpr("*", f"{day} AS {LINKED_DAY}")), **dated}
 
     def rows(self, snapshot: Snapshot | None = None, dating: Mapping[str, Callable] | None = None) -> HotRows:
         """Each table's rows with their source table, their ``LINKED_DAY`` and their ``DATA_FILE``."""
@@ -120,20 +135,33 @@ class _LinkedArchiver(Archiver):
     def select_tables(self) -> DataFrame:
         return self.request.work_list(self.linked.listing, {})
 
+    @cached_property
+    def _dated(self) -> dict[str, DataFrame]:
+        """Each table's rows with their days. Where these take a shuffle, one serves census, export and purge."""
+        dated = {kind.name: rows for kind, rows in self.linked.rows(self.snapshot, self.dating).items()}
+        return {name: stage(rows, "dated") if self.dating[name].shuffles else rows for name, rows in dated.items()}
+
     def hot_rows(self) -> HotRows:
-        return self.linked.rows(self.snapshot, self.dating)
+        return {kind: self._dated[kind.name] for kind in self.linked.kinds}
 
     def delete(self, saved: DataFrame) -> DataFrame:
         days = broadcast_if_small(saved.selectExpr(f"content_date AS {LINKED_DAY}").distinct())
         census = self.census("census", self.tables).join(saved, SLICE, "left_semi")
 
-        def remaining(name: str, rows: DataFrame) -> DataFrame:
-            return self.dating[name](rows).join(days, LINKED_DAY, "left_anti")
+        def remaining(name: str, uris: Collection[str], rows: DataFrame) -> DataFrame:
+            # The stored rows stand for the files only as long as no one else has taken rows out of these.
+            current = set(map(path_of, self.linked.tables[name].current().files))
+            if self.dating[name].shuffles and current.issuperset(path_of(unquote(uri)) for uri in uris):
+                files = local_frame(self.policies.spark, zip(uris), struct(**{DATA_FILE: STRING}))
+                dated = self._dated[name].join(broadcast_if_small(files, len(uris)), DATA_FILE, "left_semi")
+            else:
+                dated = self.dating[name](rows)
+            return dated.join(days, LINKED_DAY, "left_anti")
 
         for name in reversed(self.dating):
             losses = dict(census.where(f"tblname = {literal(name)}").groupBy(DATA_FILE).sum("due_rows").collect())
             table = self.linked.tables[name]
-            table.rewrite(losses, partial(remaining, name), self.run.tag("purged"), sum(losses.values()))
+            table.rewrite(losses, partial(remaining, name, losses), self.run.tag("purged"), sum(losses.values()))
             self.run.reached(TABLE_PURGED)
         return saved
 
