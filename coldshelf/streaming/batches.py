@@ -12,11 +12,17 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from coldshelf.jobs.drills import StopAt
 from coldshelf.jobs.journal import Listener
-from coldshelf.sources.folders import Folder
+from coldshelf.session import PLAIN_TIMESTAMPS, configured
+from coldshelf.sources.folders import NO_CHECKSUM_FILES, Folder
 from coldshelf.sources.scratch import scratch_folder
 
 BATCH_APPLIED = "batch_applied"
 
+_BATCH = "_replay_batch"
+
+# Tasks cannot share a row group, and most rows of a batch come from a few of the table's files.
+_ROW_GROUP_BYTES = 8 << 20
+
 
 @dataclass(frozen=True)
 class Checkpoint:
@@ -48,6 +54,16 @@ class Checkpoint:
         return self.writer(stream, mode).foreachBatch(handle).start()
 
 
+def _write_batches(rows: DataFrame, batch_number: str, batches: int, target: Folder) -> list[Folder]:
+    """Write each batch to a folder of its own, in one scan. A task keeps a file open for each, so it need not sort."""
+    # Spark falls back on sorting as soon as this limit is reached.
+    open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(batches + 1)}
+    with configured(rows.sparkSession, PLAIN_TIMESTAMPS | open_files):
+        writer = rows.selectExpr("*", f"{batch_number} AS {_BATCH}").write.options(**NO_CHECKSUM_FILES)
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(target.location, partitionBy=_BATCH)
+    return [target / f"{_BATCH}={number}" for number in range(batches)]
+
+
 def replay(
     rows: DataFrame,
     arrival: str,
@@ -63,17 +79,22 @@ def replay(
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
-    inbox, checkpoint = (folder / "inbox").location, folder / "checkpoint"
+    inbox, checkpoint = folder / "inbox", folder / "checkpoint"
     shares = ", ".join(f"{number / batches}D" for number in range(1, batches))
     borders = (shares and rows.selectExpr(f"percentile_approx({arrival}, array({shares}), 100)").first()[0]) or []
     batch_number = " + ".join(["0", *(f"IF({arrival} > {border}, 1, 0)" for border in borders)])
 
     def work_off(listener: Listener | None = None) -> None:
-        stream = spark.readStream.schema(rows.schema).parquet(inbox)
+        stream = spark.readStream.schema(rows.schema).parquet(inbox.location, recursiveFileLookup=True)
         start(stream, Checkpoint(checkpoint, listener=listener)).awaitTermination()
 
-    for number in range(len(borders) + 1):
-        rows.where(f"{batch_number} = {number}").write.mode("append").parquet(inbox)
+    for number, waiting in enumerate(_write_batches(rows, batch_number, len(borders) + 1, folder / "batches")):
+        if not waiting.data_files():
+            rows.limit(0).write.parquet(waiting.location)
+        arrived = inbox / str(number)
+        arrived.make()
+        for file in waiting.data_files():
+            waiting.deliver(arrived, file.base_name)
         if number == redeliver:
             stop = StopAt(BATCH_APPLIED)
             try:
